@@ -18,25 +18,28 @@ NOISE_FLOOR = 1e-12
 NOISE_PER_TERM = 4e-16
 
 
-def moment_terms(a: Column, b: Column) -> dict[str, Column]:
-    """What two aligned ratings add to each of ``MOMENTS``; nothing if either is null."""
-    aligned = a.isNotNull() & b.isNotNull()
-    terms = (F.lit(1), a, b, a * a, b * b, a * b)
-    return {name: F.when(aligned, term).otherwise(0) for name, term in zip(MOMENTS, terms)}
+def moment_terms(a: str, b: str) -> dict[str, Column]:
+    """What two columns of aligned ratings add to each of ``MOMENTS``; 0 if either is null."""
+    terms = ("1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")
+    return {
+        name: F.expr(f"if({a} IS NULL OR {b} IS NULL, 0, {term})")
+        for name, term in zip(MOMENTS, terms)
+    }
 
 
-def moment_sums(a: Column, b: Column) -> list[Column]:
+def moment_sums(a: str, b: str) -> list[Column]:
     """Aggregates: the ``MOMENTS`` of two columns of aligned ratings."""
     return [F.sum(term).alias(name) for name, term in moment_terms(a, b).items()]
 
 
 def pearson() -> Column:
     """The correlation that a row's ``MOMENTS`` describe, in [-1, 1]; 0 for a constant side."""
-    n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = map(F.col, MOMENTS)
-    spread_a = n * sum_aa - sum_a * sum_a
-    spread_b = n * sum_bb - sum_b * sum_b
-    noise = n * (NOISE_FLOOR + NOISE_PER_TERM * n)
-    varies = (spread_a > noise * sum_aa) & (spread_b > noise * sum_bb)
-    weight = F.try_divide(n * sum_ab - sum_a * sum_b, F.sqrt(spread_a * spread_b))
-    usable = varies & ~F.isnan(weight) & (F.abs(weight) >= MIN_WEIGHT)
-    return F.when(usable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight))).otherwise(0.0)
+    spread_a, spread_b = (f"(n_shared * sum_{x}{x} - sum_{x} * sum_{x})" for x in "ab")
+    noise = f"n_shared * ({NOISE_FLOOR} + {NOISE_PER_TERM} * n_shared)"
+    covariance = "n_shared * sum_ab - sum_a * sum_b"
+    weight = f"try_divide({covariance}, sqrt({spread_a} * {spread_b}))"
+    return F.expr(f"""
+        CASE WHEN {spread_a} > {noise} * sum_aa AND {spread_b} > {noise} * sum_bb
+                  AND abs(nanvl({weight}, 0D)) >= {MIN_WEIGHT}
+             THEN greatest(-1D, least(1D, {weight}))
+             ELSE 0D END""")

@@ -15,11 +15,10 @@ from tastemesh.operators.audience import similar_items
 from tastemesh.operators.evaluation import error_report, prediction_errors
 from tastemesh.operators.holdout import HoldOut, holdout_train, holdout_truth
 from tastemesh.operators.item_based import predict_item_based
-from tastemesh.operators.neighborhood import Neighborhood
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
 from tastemesh.plans.lineage import materialize
-from tastemesh.schema import ITEMS, RATING_KEY, USERS
+from tastemesh.schema import RATING_KEY
 from tastemesh.sources.csv_files import read_last_ratings, read_requests
 from tastemesh.sources.sinks import write_predictions
 from tastemesh.sources.tables import publish_table
@@ -60,16 +59,15 @@ def _model_based(inputs: Inputs) -> DataFrame:
 
 
 def _user_based(inputs: Inputs) -> DataFrame:
-    return predict_user_based(Neighborhood.fit(inputs.holdout.train, USERS), inputs.requests)
+    return predict_user_based(inputs.holdout.train, inputs.requests)
 
 
 def _item_based(inputs: Inputs) -> DataFrame:
-    return predict_item_based(Neighborhood.fit(inputs.ratings, ITEMS), inputs.requests)
+    return predict_item_based(inputs.ratings, inputs.requests)
 
 
 def _item_based_lsh(inputs: Inputs) -> DataFrame:
-    model = Neighborhood.fit_listed(inputs.ratings, ITEMS, similar_items(inputs.ratings))
-    return predict_item_based(model, inputs.requests)
+    return predict_item_based(inputs.ratings, inputs.requests, similar_items(inputs.ratings))
 
 
 METHODS: dict[str, Callable[[Inputs], DataFrame]] = {

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.vectors import dot
@@ -14,12 +14,13 @@ from tastemesh.operators.holdout import HoldOut
 from tastemesh.operators.ratings import bare_ratings, degrees, of_side
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.ranking import ranged_row_numbers
-from tastemesh.plans.skew import SkewedKey, every_part, lookup, part_of
+from tastemesh.plans.skew import SkewedKey, lookup, part_of
 from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS
 from tastemesh.settings import RATINGS_PER_SHARD
 from tastemesh.sources.tables import empty_table
 
+CODE_BUCKETS = 8191
+
 # MLlib's blocks hold between these numbers of ratings, and otherwise follow the number of cores.
 MIN_RATINGS_PER_BLOCK = 100_000
 MAX_RATINGS_PER_BLOCK = 30_000_000
@@ -36,25 +37,26 @@ class AlsTrainer:
     def __init__(self, train: DataFrame) -> None:
         self.spark = train.sparkSession
         self.train = materialize(bare_ratings(train))
-        n_shards = F.ceil(F.col("n_ratings") / RATINGS_PER_SHARD.get(self.spark))
-        ids = materialize(degrees(self.train)).withColumn("n_shards", n_shards)
-        shards = ids.withColumn("shard", every_part(F.col("n_shards")))
-        codes, keys, (n_ends, most_shards) = concurrently(
-            self.spark,
-            lambda: ranged_row_numbers(shards, ["side"], ["id", "shard"], "code"),
-            lambda: SkewedKey.measure_each(self.train, *RATING_KEY),
-            ids.agg(F.sum("n_ratings"), F.max("n_shards")).fillna(0).first,
-        )
+        self.codes = materialize(self._assign_codes())
+        n_ends, most_shards = self.codes.agg(F.sum("n_ratings"), F.max("n_shards")).fillna(0).first()
         self.n_ratings = n_ends // 2
         self.is_sharded = most_shards > 1
-        self.codes = materialize(codes.where("shard = 0"))
-        self.coded = materialize(self._encode(keys))
+        self.coded = self._encode()
+
+    def _assign_codes(self) -> DataFrame:
+        """Number the ids within hash buckets, and interleave the buckets. This needs no sort."""
+        n_shards = F.ceil(F.col("n_ratings") / RATINGS_PER_SHARD.get(self.spark))
+        ids = degrees(self.train).withColumns(
+            {"n_shards": n_shards, "bucket": part_of(CODE_BUCKETS, "id")}
+        )
+        taken = F.sum("n_shards").over(Window.partitionBy("side", "bucket").orderBy("id"))
+        return ids.withColumn("code", (taken - n_shards) * CODE_BUCKETS + F.col("bucket"))
 
-    def _encode(self, keys: Sequence[SkewedKey]) -> DataFrame:
+    def _encode(self) -> DataFrame:
         coded = self.train
-        for side, key in zip(SIDES, keys):
+        for side, key in zip(SIDES, SkewedKey.measure_each(self.train, *RATING_KEY)):
             codes = of_side(self.codes, side).select(side.id, "code", "n_shards")
-            code = F.col("code") + part_of(F.col("n_shards"), side.other)
+            code = F.col("code") + part_of(F.col("n_shards"), side.other) * CODE_BUCKETS
             coded = lookup(coded, codes, key).withColumn(side.name, code).drop("code", "n_shards")
         return coded.select(USERS.name, ITEMS.name, "rating")
 

@@ -19,7 +19,13 @@ from tastemesh.plans.branches import concurrently, map_concurrently
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.copies import pairs_in_link
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import pair_totals, shared_tokens, with_anchors, with_both_ends
+from tastemesh.plans.pairing import (
+    is_anchor,
+    pair_totals,
+    shared_tokens,
+    with_anchors,
+    with_both_ends,
+)
 from tastemesh.plans.ranking import top_k
 from tastemesh.plans.reports import aggregate_rows
 from tastemesh.plans.skew import lookup, with_totals
@@ -98,17 +104,14 @@ def top_similar_items(rows: DataFrame, k: int = 10) -> DataFrame:
     make a list. The result is exact, and a user who rated everything costs linear time.
     """
     members = materialize(as_entries(interactions(rows), ITEMS))
-    entries = materialize(
-        with_anchors(members).select("id", "token", "size", F.col("anchor.token").alias("anchor"))
-    )
-    is_anchor = F.col("token") == F.col("anchor")
+    entries = materialize(with_anchors(members))
     order = [F.desc("jaccard"), "id_b"]
 
     counted = pair_totals(
         entries,
         [F.count("*").alias("n_paired")],
-        carry=["size_a", "size_b", F.expr("int(anchor_a = anchor_b) AS n_anchors")],
-        passive=is_anchor,
+        carry=["size_a", "size_b", F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")],
+        passive=is_anchor(),
     )
     paired = (
         counted.withColumn("n_intersection", F.col("n_paired") + F.col("n_anchors"))
@@ -116,7 +119,7 @@ def top_similar_items(rows: DataFrame, k: int = 10) -> DataFrame:
         .selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "jaccard")
     )
 
-    anchored = entries.where(is_anchor)
+    anchored = entries.where(is_anchor())
     smallest = (
         top_k(anchored, ["token"], ["size", "id"], k + 1)
         .groupBy("token")

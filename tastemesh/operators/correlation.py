@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms, pearson
 from tastemesh.operators.ratings import as_entries, bare_ratings
+from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import (
+    is_anchor,
     pair_totals,
     shared_tokens,
     token_pairs,
     with_anchors,
     with_both_ends,
 )
-from tastemesh.plans.ranking import row_numbers
+from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import Side
 
 
@@ -26,17 +28,20 @@ def co_ratings(ratings: DataFrame, side: Side) -> DataFrame:
     )
 
 
+def weight_columns() -> dict[str, Column]:
+    """From a pair's moments: each side's mean over the shared entries, and their correlation."""
+    return {
+        "mean_a": F.expr("sum_a / n_shared"),
+        "mean_b": F.expr("sum_b / n_shared"),
+        "similarity": pearson(),
+    }
+
+
 def similarities(moments: DataFrame, side: Side) -> DataFrame:
-    """Per pair of moments: ``n_shared``, ``mean_a``, ``mean_b`` and the Pearson ``similarity``."""
-    n_shared = F.col("n_shared")
-    return moments.select(
-        "id_a",
-        "id_b",
-        n_shared,
-        (F.col("sum_a") / n_shared).alias("mean_a"),
-        (F.col("sum_b") / n_shared).alias("mean_b"),
-        pearson().alias("similarity"),
-    ).withColumnsRenamed(side.pair_names)
+    """Per pair, such as ``(item_a, item_b)``: ``n_shared`` and the ``weight_columns``."""
+    weights = weight_columns()
+    weighed = moments.withColumns(weights).select("id_a", "id_b", "n_shared", *weights)
+    return weighed.withColumnsRenamed(side.pair_names)
 
 
 def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
@@ -48,19 +53,21 @@ def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFra
     entries = _stored_entries(ratings, side)
     if min_shared <= 1:
         return pair_totals(entries, _rating_moments())
-    moments = _anchored_moments(_anchored_entries(entries, min_shared), F.lit(False))
-    return moments.where(F.col("n_shared") >= min_shared)
+    anchored = with_anchors(entries, "rating").where(F.col("size") >= min_shared)
+    streams = pair_streams(materialize(anchored.drop("size")), is_anchor())
+    moments = union_all(map(anchored_moments, streams))
+    return moments.where(F.col("n_shared") >= min_shared).select("id_a", "id_b", *MOMENTS)
 
 
-def panel_moments(ratings: DataFrame, side: Side, panel_size: int) -> DataFrame:
-    """An approximation of ``pair_moments`` that forms at most ``panel_size`` pairs per rating.
+def anchored_moments(stream: PairStream, *carry: Column) -> DataFrame:
+    """The moments of pairs whose anchors were passive, with a common anchor added back.
 
-    For users, an item's panel is its most active raters, and the item counts for a pair only if
-    one of the two is on it or it is the most popular item of both. Smaller items count in full.
+    Its two ratings are kept as ``common_a`` and ``common_b``, and so are the ``carry`` values.
     """
-    entries = _anchored_entries(_stored_entries(ratings, side), 2, "size")
-    seated = row_numbers(entries, "token", [F.desc("size"), "id"], "seat").drop("size")
-    return _anchored_moments(materialize(seated), F.col("seat") > panel_size)
+    common = (F.expr(f"if(anchor_a = anchor_b, anchor_rating_{x}, NULL) common_{x}") for x in "ab")
+    paired = stream.pairs.groupBy(*TILE_PAIR, *common, *carry).agg(*_rating_moments())
+    terms = moment_terms("common_a", "common_b")
+    return paired.withColumns({name: F.col(name) + terms[name] for name in MOMENTS})
 
 
 def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFrame:
@@ -77,26 +84,4 @@ def _stored_entries(ratings: DataFrame, side: Side) -> DataFrame:
 
 
 def _rating_moments() -> list[Column]:
-    return moment_sums(F.col("rating_a"), F.col("rating_b"))
-
-
-def _anchored_entries(entries: DataFrame, min_size: int, *columns: str) -> DataFrame:
-    useful = (F.col("size") >= min_size) & (F.col("popularity") > 1)
-    anchor = ["anchor.token AS anchor_token", "anchor.rating AS anchor_rating"]
-    anchored = with_anchors(entries, "rating").where(useful)
-    return materialize(anchored.selectExpr("id", "token", "rating", *anchor, *columns))
-
-
-def _anchored_moments(entries: DataFrame, also_passive: Column) -> DataFrame:
-    """Sum the paired entries, then add the anchor of the pairs that have the same one."""
-    same_anchor = F.col("anchor_token_a") == F.col("anchor_token_b")
-    paired = pair_totals(
-        entries,
-        _rating_moments(),
-        carry=[F.when(same_anchor, F.col(f"anchor_rating_{end}")).alias(end) for end in "ab"],
-        passive=(F.col("token") == F.col("anchor_token")) | also_passive,
-    )
-    anchor_terms = moment_terms(F.col("a"), F.col("b"))
-    return paired.select(
-        "id_a", "id_b", *((F.col(name) + anchor_terms[name]).alias(name) for name in MOMENTS)
-    )
+    return moment_sums("rating_a", "rating_b")

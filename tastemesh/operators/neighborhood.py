@@ -1,4 +1,4 @@
-"""The neighborhood model behind both user-based and item-based collaborative filtering."""
+"""A stored neighborhood model, for neighbor lists, recommendations and serving."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
 from tastemesh.functions.numeric import comparable, rounded
-from tastemesh.operators.correlation import (
-    listed_moments,
-    pair_moments,
-    panel_moments,
-    similarities,
-)
-from tastemesh.operators.profiling import with_training_stats
+from tastemesh.operators.correlation import listed_moments, pair_moments, similarities
+from tastemesh.operators.evidence import EVIDENCE_COLUMNS
 from tastemesh.operators.ratings import bare_ratings
+from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import as_stored, materialize
 from tastemesh.plans.ranking import row_numbers, top_k
 from tastemesh.plans.skew import SkewedKey, fan_out, lookup
@@ -54,12 +50,6 @@ class Neighborhood:
         ratings = materialize(bare_ratings(ratings))
         return cls._of_moments(ratings, side, listed_moments(ratings, side, pairs))
 
-    @classmethod
-    def fit_capped(cls, ratings: DataFrame, side: Side, panel_size: int = 100) -> Self:
-        """Approximate ``fit`` at a cost that is linear in the ratings; see ``panel_moments``."""
-        ratings = materialize(bare_ratings(ratings))
-        return cls._of_moments(ratings, side, panel_moments(ratings, side, panel_size))
-
     @classmethod
     def _of_moments(cls, ratings: DataFrame, side: Side, moments: DataFrame) -> Self:
         return cls(side, ratings, materialize(similarities(moments, side).where("similarity != 0")))
@@ -99,14 +89,11 @@ class Neighborhood:
         return top_k(self.neighbors().where("similarity > 0"), [self.side.id], closest_first(), k)
 
     def evidence(self, requests: DataFrame) -> DataFrame:
-        """For each distinct request, the neighbors that have a say in it.
-
-        These are the user's neighbors who rated the item, or the item's neighbors that the user
-        rated: one row each with ``neighbor_id``, ``neighbor_mean``, ``similarity`` and ``rating``.
+        """``find_evidence`` for distinct requests, from the stored weights.
 
-        That is the intersection of a neighbor list and a rating list. Each request walks the
-        shorter of its two and looks the entries up in the other, so requests for a hot id cost no
-        more than the list of the other id.
+        A request's evidence is the intersection of a neighbor list and a rating list. Each request
+        walks the shorter of its two and looks the entries up in the other, so a request for a hot
+        id costs no more than the list of its other id.
         """
         own, other = self.side.id, self.side.other
         a, b = self.side.pair_names.values()
@@ -123,9 +110,7 @@ class Neighborhood:
         along_neighbors = fan_out(
             routed.where("NOT few_ratings").drop("few_ratings"), self.neighbors(), own
         ).join(rated, ["neighbor_id", other])
-
-        columns = [*RATING_KEY, "neighbor_id", "neighbor_mean", "similarity", "rating"]
-        return along_ratings.select(*columns).unionByName(along_neighbors.select(*columns))
+        return union_all(path.select(EVIDENCE_COLUMNS) for path in (along_ratings, along_neighbors))
 
     def _route(self, requests: DataFrame) -> DataFrame:
         """The requests for which both lists exist, and whether the rating list is the shorter."""
@@ -136,20 +121,6 @@ class Neighborhood:
         sized = lookup(lookup(requests, n_neighbors, by_own), n_ratings, by_other)
         return materialize(sized.selectExpr(*RATING_KEY, "n_ratings <= n_neighbors AS few_ratings"))
 
-    def unpredictable_pairs(self, requests: DataFrame) -> DataFrame:
-        """The distinct requests without any evidence, and the ``reason``."""
-        reason = (
-            F.when(F.col("n_user") == 0, "unknown_user")
-            .when(F.col("n_item") == 0, "unknown_item")
-            .otherwise("no_neighbor")
-        )
-        answered = self.evidence(requests).select(*RATING_KEY).distinct()
-        return (
-            with_training_stats(requests, self.ratings)
-            .join(answered, RATING_KEY, "left_anti")
-            .select(*RATING_KEY, reason.alias("reason"))
-        )
-
     def best_unseen(self, scored: DataFrame, k: int) -> DataFrame:
         """Each user's ``k`` highest ``score`` among the items that they have not rated."""
         unseen = scored.join(self.ratings, RATING_KEY, "left_anti")

@@ -4,37 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import rounded
+from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.neighborhood import Neighborhood, closest_first
-from tastemesh.operators.ratings import mean_ratings, overall_mean
+from tastemesh.operators.ratings import bare_ratings, mean_ratings, overall_mean
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.ranking import top_k
 from tastemesh.plans.skew import fan_out, lookup
 from tastemesh.schema import RATING_KEY, USERS
 
 
-def predict_user_based(model: Neighborhood, requests: DataFrame, k: int | None = None) -> DataFrame:
+def predict_user_based(
+    train: DataFrame, requests: DataFrame, k: int | None = None, panel_size: int | None = None
+) -> DataFrame:
     """``prediction``, ``n_neighbors`` and ``is_fallback`` for each distinct request.
 
     The prediction is ``mean(u) + sum(w * (rating - neighbor_mean)) / sum(|w|)``, unclipped, over
     all neighbors who rated the item or over the ``k`` closest. Without any, it falls back to the
-    user's mean, and for an unknown user to the mean of all ratings.
+    user's mean, and for an unknown user to the mean of all ratings. A ``panel_size`` makes the
+    search for neighbors approximate; see ``find_evidence``.
     """
-    evidence = model.evidence(requests)
+    train = materialize(bare_ratings(train))
+    evidence = find_evidence(train, requests, USERS, panel_size)
     if k is not None:
         evidence = top_k(evidence, RATING_KEY, closest_first(), k)
-    return predict_from_evidence(model, requests, evidence)
+    return predict_from_evidence(train, requests, evidence)
 
 
-def predict_from_evidence(
-    model: Neighborhood, requests: DataFrame, evidence: DataFrame
-) -> DataFrame:
-    """``predict_user_based`` over a chosen part of the model's ``evidence``."""
+def predict_from_evidence(train: DataFrame, requests: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``predict_user_based`` from given evidence, such as that of a stored ``Neighborhood``."""
     votes = evidence.groupBy(*RATING_KEY).agg(
         _weighted_deviation().alias("deviation"), F.count("*").alias("n_neighbors")
     )
-    base = F.coalesce("mean_rating", overall_mean(model.ratings))
+    base = F.coalesce("mean_rating", overall_mean(train))
     return (
-        lookup(requests, mean_ratings(model.ratings, USERS), "user_id", "left")
+        lookup(requests, mean_ratings(train, USERS), "user_id", "left")
         .join(votes, RATING_KEY, "left")
         .select(
             *RATING_KEY,

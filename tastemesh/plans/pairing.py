@@ -2,52 +2,56 @@
 
 All functions take *entries*: one row per ``id`` and ``token``, with any further columns. In a
 pair, each column appears twice, suffixed ``_a`` for the lower id and ``_b`` for the higher.
-
-A self-join on the token would give a popular token to one task and then shuffle every pair.
-Instead, ids are hashed into blocks, a token's entries are packed into one *cell* per block, and
-two cells meet in the *tile* of their two blocks. A token is thereby spread over all tiles, while
-all tokens of one pair fall into the same tile. Pairs are summed in the task that unpacks them.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
-from tastemesh.plans.skew import (
-    MAX_HOT_KEYS,
-    SkewedKey,
-    every_part,
-    fan_out,
-    lookup,
-    part_of,
-    with_totals,
-)
-from tastemesh.settings import HOT_KEY_ROWS, PAIRS_PER_TILE
-
-MAX_CELL_ENTRIES = 4096
-MAX_TILE_TASKS = 200_000
+from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup, with_totals
+from tastemesh.plans.tiling import TILE_PAIR, pair_streams
 
 
 def with_anchors(entries: DataFrame, *carried: str) -> DataFrame:
-    """Add each token's ``popularity``, each id's ``size``, and each id's ``anchor``.
+    """Add each id's ``size`` and its ``anchor``: its most popular token, if it has a popular one.
 
-    The anchor is a struct of the id's most popular token and that entry's ``carried`` columns.
-    Two ids that share several tokens share at least one that anchors neither. Searches that need
+    Two ids that share several tokens share at least one that anchors neither. A search that needs
     two shared tokens can therefore make anchors passive, which leaves the most popular token of
-    all without any pair, and read a common anchor off the pairs found through other tokens.
+    all without any pair, and read a common anchor off the pairs that it finds through the others.
+
+    Each ``carried`` column's non-null value at the anchor is added as ``anchor_<column>``.
     """
-    by_token, by_id = SkewedKey.measure_each(entries, "token", "id")
-    counted = with_totals(entries, by_token, popularity=F.count("*"))
-    anchor = F.max(F.struct("popularity", "token", *carried))
-    return with_totals(counted, by_id, size=F.count("*"), anchor=anchor)
+    popular = (
+        entries.groupBy("token")
+        .count()
+        .orderBy(F.desc("count"), "token")
+        .limit(MAX_HOT_KEYS)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("chart"))
+        .select(F.posexplode("chart.token").alias("place", "token"))
+    )
+    at_anchor = {
+        f"anchor_{name}": F.expr(f"min_by({name}, 2 * place + int({name} IS NULL))")
+        for name in carried
+    }
+    return with_totals(
+        entries.join(F.broadcast(popular), "token", "left"),
+        SkewedKey.measure(entries, "id"),
+        size=F.count("*"),
+        anchor=F.min_by("token", "place"),
+        **at_anchor,
+    ).drop("place")
+
+
+def is_anchor() -> Column:
+    """Whether an entry from ``with_anchors`` is its id's anchor."""
+    return F.col("token") == F.col("anchor")
 
 
 def token_pairs(entries: DataFrame) -> DataFrame:
     """One row for each token and each two ids that have it."""
-    return union_all(_unpacked_tiles(entries, F.lit(False))).drop("_tile")
+    return union_all(stream.pairs for stream in pair_streams(entries)).drop("tile")
 
 
 def pair_totals(
@@ -67,13 +71,12 @@ def pair_totals(
         passive: Marks entries that are not paired with each other.
         where: Keeps only some of the paired entries.
     """
-    streams = _unpacked_tiles(entries, F.lit(False) if passive is None else passive)
     return union_all(
-        (pairs if where is None else pairs.where(where))
-        .groupBy("_tile", "id_a", "id_b", *carry)
+        (stream.pairs if where is None else stream.pairs.where(where))
+        .groupBy(*TILE_PAIR, *carry)
         .agg(*aggregates)
-        .drop("_tile")
-        for pairs in streams
+        .drop("tile")
+        for stream in pair_streams(entries, passive)
     )
 
 
@@ -109,117 +112,3 @@ def shared_tokens(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         *(pick(f"{name}_small", f"{name}_large").alias(f"{name}_a") for name in values),
         *(pick(f"{name}_large", f"{name}_small").alias(f"{name}_b") for name in values),
     )
-
-
-def _unpacked_tiles(entries: DataFrame, passive: Column) -> list[DataFrame]:
-    """The paired entries, as one or two frames that have no pair of ids in common."""
-    spark = entries.sparkSession
-    columns = [name for name in entries.columns if name != "token"]
-    size, idle = F.count("*"), F.count_if(passive)
-    tokens = entries.groupBy("token").agg(
-        size.alias("size"), ((size * (size - 1.0) - idle * (idle - 1.0)) / 2).alias("n_pairs")
-    )
-    load = _measure_load(tokens)
-    n_blocks = _block_count(spark, load)
-
-    # A tile cannot be split, so two ids that may share more tokens than fit one are kept out of
-    # the tiles. Their pairs are pre-aggregated where the cells meet.
-    budget = PAIRS_PER_TILE.get(spark)
-    by_id = SkewedKey(("id",))
-    if load.n_paired_tokens > budget:
-        by_id = SkewedKey.measure(entries, "id", above=budget)
-
-    cells = (
-        _with_salt_counts(entries, tokens, load, n_blocks)
-        .groupBy(
-            "token",
-            "_n_salts",
-            part_of(n_blocks, "id").alias("block"),
-            passive.alias("passive"),
-            by_id.is_hot.alias("hot"),
-        )
-        .agg(F.collect_list(F.struct(*columns)).alias("cell"))
-    )
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TILE_TASKS)
-    tile = F.expr(f"cast((block_r * (block_r + 1L) div 2 + block_l) % {n_tasks} AS int)")
-    met = _meet_cells(cells).withColumn("_tile", tile)
-    if len(by_id.hot_hashes) < 2:
-        return [_unpack(met.repartitionById(n_tasks, "_tile"), columns)]
-    both_hot = F.col("hot_l") & F.col("hot_r")
-    tiled = met.where(~both_hot).repartitionById(n_tasks, "_tile")
-    return [_unpack(tiled, columns), _unpack(met.where(both_hot), columns)]
-
-
-def _measure_load(tokens: DataFrame) -> Row:
-    paired = F.col("n_pairs") > 0
-    load = tokens.agg(
-        F.sum("n_pairs").alias("n_pairs"),
-        F.count_if(paired).alias("n_paired_tokens"),
-        F.max("size").alias("largest_token"),
-        F.max(F.when(paired, F.col("size"))).alias("largest_paired_token"),
-    )
-    return load.fillna(0).first()
-
-
-def _block_count(spark: SparkSession, load: Row) -> int:
-    """Enough blocks for tiles of the configured size and for cells of bounded size."""
-    n_tiles = min(load.n_pairs / PAIRS_PER_TILE.get(spark), MAX_TILE_TASKS)
-    return max(
-        1,
-        math.ceil(math.sqrt(2 * n_tiles)),
-        math.ceil(load.largest_paired_token / MAX_CELL_ENTRIES),
-    )
-
-
-def _with_salt_counts(entries: DataFrame, tokens: DataFrame, load: Row, n_blocks: int) -> DataFrame:
-    """Add how many tasks pair each token's cells, and leave out large tokens without a pair."""
-    budget = HOT_KEY_ROWS.get(entries.sparkSession)
-    if load.largest_token * n_blocks <= budget:
-        return entries.withColumn("_n_salts", F.lit(1))
-    n_salts = F.least(F.ceil(F.col("size") * n_blocks / budget), F.lit(n_blocks))
-    large = (
-        tokens.where(F.col("size") * n_blocks > budget)
-        .orderBy(F.desc("size"), "token")
-        .limit(MAX_HOT_KEYS)
-        .select("token", F.when(F.col("n_pairs") > 0, n_salts).otherwise(0).alias("_n_salts"))
-    )
-    return (
-        entries.join(F.broadcast(large), "token", "left")
-        .fillna(1, subset="_n_salts")
-        .where(F.col("_n_salts") > 0)
-    )
-
-
-def _meet_cells(cells: DataFrame) -> DataFrame:
-    """Every two cells of a token, unless both are passive.
-
-    Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones.
-    """
-
-    def suffixed(suffix: str) -> list[Column]:
-        return [F.col(name).alias(f"{name}_{suffix}") for name in ("block", "hot", "cell")]
-
-    left = cells.select(
-        "token",
-        F.col("passive").cast("int").alias("lane"),
-        (F.col("block") % F.col("_n_salts")).cast("int").alias("salt"),
-        *suffixed("l"),
-    )
-    right = cells.withColumn("lane", every_part(F.when(F.col("passive"), 1).otherwise(2))).select(
-        "token", "lane", every_part(F.col("_n_salts")).alias("salt"), *suffixed("r")
-    )
-    return left.join(right, ["token", "lane", "salt"]).where("block_l <= block_r")
-
-
-def _unpack(met: DataFrame, columns: Sequence[str]) -> DataFrame:
-    pairs = (
-        met.select("*", F.inline("cell_l").alias(*(f"{name}_l" for name in columns)))
-        .select("*", F.inline("cell_r").alias(*(f"{name}_r" for name in columns)))
-        .where("block_l < block_r OR id_l < id_r")
-    )
-    return pairs.selectExpr(
-        "_tile",
-        "token",
-        *(f"if(id_l < id_r, {name}_l, {name}_r) AS {name}_a" for name in columns),
-        *(f"if(id_l < id_r, {name}_r, {name}_l) AS {name}_b" for name in columns),
-    )

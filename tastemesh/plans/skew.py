@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import map_concurrently
-from tastemesh.settings import HOT_KEY_ROWS, shuffle_width
+from tastemesh.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES, shuffle_width
 
 # Bounds everything that is collected or broadcast here. A key that is not among this many
 # heaviest holds less than 1/MAX_HOT_KEYS of the rows and takes the ordinary path.
@@ -22,6 +22,16 @@ MAX_HOT_KEYS = 4096
 SALTS_PER_PARTITION = 4
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the optimizer's size estimate, which rests on file sizes, is within the limit.
+
+    The estimate allows for joins but not for generators, so it must not be relied on after one
+    that has no fixed bound.
+    """
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+
+
 @dataclass(frozen=True)
 class SkewedKey:
     """Key columns together with the hashes of their overly frequent values.
@@ -36,6 +46,8 @@ class SkewedKey:
     @classmethod
     def measure(cls, rows: DataFrame, *columns: str, above: int | None = None) -> Self:
         """Count the rows per key now, and keep the keys with more than ``above``."""
+        if is_small(rows):
+            return cls(columns)
         hot = (
             rows.groupBy(F.xxhash64(*columns).alias("key_hash"))
             .count()
@@ -48,6 +60,8 @@ class SkewedKey:
     @classmethod
     def measure_each(cls, rows: DataFrame, *columns: str) -> list[Self]:
         """One measurement for each of several single-column keys."""
+        if is_small(rows):
+            return [cls((name,)) for name in columns]
         return map_concurrently(rows.sparkSession, lambda name: cls.measure(rows, name), columns)
 
     @classmethod
@@ -111,11 +125,20 @@ def with_totals(rows: DataFrame, key: str | SkewedKey, **aggregates: Column) ->
 
 
 def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner many-to-many join that is balanced by the size of its output.
+    """Inner many-to-many join of two stored tables, balanced by the size of its output.
 
-    A key with a large output is cut into a grid: each side is split into parts, and each part
-    meets every part of the other side under a join key of its own. Both inputs are read twice.
+    If one side is small, it is broadcast, and the rows of the other stay scattered.
     """
+    if is_small(right):
+        scattered = left.repartition(shuffle_width(left.sparkSession), *left.columns)
+        return scattered.join(F.broadcast(right), key)
+    if is_small(left):
+        return F.broadcast(left).join(right, key)
+    return _grid_join(left, right, key)
+
+
+def _grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Split both sides of each heavy key into parts, and join every two under a key of their own."""
     spark = left.sparkSession
     budget, width = HOT_KEY_ROWS.get(spark), shuffle_width(spark)
     n_left, n_right = F.col("n_left"), F.col("n_right")

@@ -5,7 +5,7 @@ The user-based queries hold the requested ratings out. The item-based ones use a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import baseline, correlation, item_based, user_based
+from tastemesh.operators import baseline, correlation, evidence, item_based, user_based
 from tastemesh.operators.audience import similar_items
 from tastemesh.operators.holdout import holdout_train
 from tastemesh.operators.neighborhood import Neighborhood
@@ -15,6 +15,8 @@ from tastemesh.plans.lineage import fresh_path, materialize
 from tastemesh.queries import preparation
 from tastemesh.queries.inputs import load_holdout, load_ratings, load_ratings_and_requests
 from tastemesh.schema import ITEM_PAIR, ITEMS, SIDES, USERS, Side
+from tastemesh.sources import sinks
+from tastemesh.sources.csv_files import PREDICTIONS_CSV, read_results
 from tastemesh.sources.tables import publish_table
 
 NEIGHBORHOOD_SIZE = 20
@@ -45,6 +47,11 @@ def item_similarity_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.similarities(moments, ITEMS).select(*ITEM_WEIGHT_COLUMNS)
 
 
+def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph of correlated items, with an edge in each direction for every nonzero weight."""
+    return Neighborhood.fit(load_ratings(spark, data_dir), ITEMS).neighbors()
+
+
 def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's full list of neighbors in training, ordered by signed similarity."""
     model = Neighborhood.fit(preparation.holdout_train(spark, data_dir), USERS)
@@ -55,9 +62,9 @@ def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_item_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each item's 20 best positively correlated neighbors as a table for serving."""
-    neighbors = _ranking_model(spark, data_dir).closest_neighbors(NEIGHBORHOOD_SIZE)
+    closest = _ranking_model(spark, data_dir).closest_neighbors(NEIGHBORHOOD_SIZE)
     return publish_table(
-        neighbors.select("item_id", "neighbor_id", "rank", "similarity", "n_shared"),
+        closest.select("item_id", "neighbor_id", "rank", "similarity", "n_shared"),
         f"{output or fresh_path(spark, 'item-model')}/neighbors",
     )
 
@@ -65,35 +72,40 @@ def top_item_neighbors(spark: SparkSession, data_dir: str, output: str | None =
 def predict_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from all correlated users who rated the item."""
     holdout = load_holdout(spark, data_dir)
-    return user_based.predict_user_based(Neighborhood.fit(holdout.train, USERS), holdout.requests)
+    return user_based.predict_user_based(holdout.train, holdout.requests)
+
+
+def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the user-based predictions as sorted text, and return the files' content."""
+    path = f"{output or fresh_path(spark, 'export')}/predictions"
+    sinks.write_predictions(materialize(predict_user_based(spark, data_dir)), path)
+    return read_results(spark, path, PREDICTIONS_CSV)
 
 
 def predict_user_based_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from only the 20 most similar users who rated the item."""
     holdout = load_holdout(spark, data_dir)
-    model = Neighborhood.fit(holdout.train, USERS)
-    predictions = user_based.predict_user_based(model, holdout.requests, k=NEIGHBORHOOD_SIZE)
+    predictions = user_based.predict_user_based(holdout.train, holdout.requests, NEIGHBORHOOD_SIZE)
     return predictions.drop("is_fallback")
 
 
 def predict_user_based_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ``predict_user_based`` by meeting neighbors through 100 raters per item."""
     holdout = load_holdout(spark, data_dir)
-    model = Neighborhood.fit_capped(holdout.train, USERS, panel_size=100)
-    return user_based.predict_user_based(model, holdout.requests)
+    return user_based.predict_user_based(holdout.train, holdout.requests, panel_size=100)
 
 
 def predict_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from the user's other ratings, weighted by item correlation."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
-    return item_based.predict_item_based(Neighborhood.fit(ratings, ITEMS), requests)
+    return item_based.predict_item_based(ratings, requests)
 
 
 def predict_item_based_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from only the items with nearly the same audience."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
-    model = Neighborhood.fit_listed(ratings, ITEMS, similar_items(ratings))
-    return item_based.predict_item_based(model, requests).drop("n_neighbors")
+    predictions = item_based.predict_item_based(ratings, requests, similar_items(ratings))
+    return predictions.drop("n_neighbors")
 
 
 def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +114,7 @@ def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     visible = {USERS: holdout_train(ratings, requests), ITEMS: ratings}
 
     def unanswered(side: Side) -> DataFrame:
-        pairs = Neighborhood.fit(visible[side], side).unpredictable_pairs(requests)
+        pairs = evidence.unpredictable_pairs(visible[side], requests, side)
         return pairs.selectExpr(f"'{side.name}_based' AS method", "*")
 
     return union_all(map_concurrently(spark, unanswered, SIDES))
@@ -111,7 +123,7 @@ def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rated items that weigh most in each prediction: "because you rated ..."."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
-    return item_based.explain_item_predictions(Neighborhood.fit(ratings, ITEMS), requests)
+    return item_based.explain_item_predictions(ratings, requests)
 
 
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from tastemesh.operators.item_index import ItemIndex
 from tastemesh.plans.lineage import fresh_path, materialize
 from tastemesh.queries.inputs import load_history
 from tastemesh.schema import ITEM_PAIR
-from tastemesh.sources.sinks import write_pair_list
+from tastemesh.sources import sinks
+from tastemesh.sources.csv_files import SIMILAR_PAIRS_CSV, read_results
 from tastemesh.sources.tables import read_table
 
 
@@ -42,11 +43,18 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.similar_items(load_history(spark, data_dir))
 
 
+def write_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the similar items as sorted text, and return the files' content."""
+    path = f"{output or fresh_path(spark, 'export')}/pairs"
+    sinks.write_similar_pairs(materialize(similar_items(spark, data_dir)), path)
+    return read_results(spark, path, SIMILAR_PAIRS_CSV)
+
+
 def similar_items_exact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every pair with a Jaccard similarity of at least 0.5, also written as a pair file."""
     found = audience.similar_items_exact(load_history(spark, data_dir))
     pairs = materialize(found.select(*ITEM_PAIR, "jaccard"))
-    write_pair_list(pairs, f"{output or fresh_path(spark, 'exact-search')}/pairs")
+    sinks.write_pair_list(pairs, f"{output or fresh_path(spark, 'exact-search')}/pairs")
     return pairs
 
 

@@ -19,8 +19,11 @@ class Setting:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.tastemesh.hotKeyRows", 50_000)
 
+# An input of at most this many stored bytes may be broadcast, and is not searched for hot keys.
+SMALL_INPUT_BYTES = Setting("spark.tastemesh.smallInputBytes", 8 * 1024 * 1024)
+
 # Co-rating pairs that one task generates and sums.
-PAIRS_PER_TILE = Setting("spark.tastemesh.pairsPerTile", 500_000)
+PAIRS_PER_TILE = Setting("spark.tastemesh.pairsPerTile", 1_000_000)
 
 # An LSH bucket with more distinct sets than this is searched by the exact prefix join.
 CROWDED_BUCKET = Setting("spark.tastemesh.crowdedBucket", 256)

@@ -7,7 +7,7 @@ The files are scanned as text because Spark's CSV reader skips empty lines, take
 for data, and cannot say on which line a value stood. Large files are still split among tasks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ class CsvLayout:
 RATINGS_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double")))
 USER_ITEM_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint")))
 PAIRS_CSV = CsvLayout((("item_a", "bigint"), ("item_b", "bigint")), has_header=False)
+SIMILAR_PAIRS_CSV = CsvLayout((*PAIRS_CSV.schema, ("jaccard", "double")), has_header=False)
+PREDICTIONS_CSV = CsvLayout((*USER_ITEM_CSV.schema, ("prediction", "double")), has_header=False)
 
 
 class MalformedLineError(ValueError):
@@ -52,10 +54,15 @@ class MalformedLineError(ValueError):
 
 
 def read_ratings(
-    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    header: bool = True,
 ) -> DataFrame:
     """``(user_id, item_id, rating)`` for every good line, repeats included."""
-    return read_csv(spark, path, RATINGS_CSV, quarantine, strict).select(*RATINGS_CSV.columns)
+    layout = replace(RATINGS_CSV, has_header=header)
+    return read_csv(spark, path, layout, quarantine, strict).select(*layout.columns)
 
 
 def read_last_ratings(
@@ -67,10 +74,14 @@ def read_last_ratings(
 
 
 def read_requests(
-    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    header: bool = True,
 ) -> DataFrame:
     """The distinct ``(user_id, item_id)`` pairs, with the number of their lines as ``n_lines``."""
-    rows = read_csv(spark, path, USER_ITEM_CSV, quarantine, strict)
+    rows = read_csv(spark, path, replace(USER_ITEM_CSV, has_header=header), quarantine, strict)
     return rows.groupBy(*RATING_KEY).agg(F.count("*").alias("n_lines"))
 
 
@@ -81,6 +92,12 @@ def read_truth_pairs(
     return unordered_pairs(read_csv(spark, path, PAIRS_CSV, quarantine, strict))
 
 
+def read_results(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Read back what ``sources.sinks`` wrote. It is well formed, so Spark's own reader will do."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in layout.schema)
+    return spark.read.csv(path, schema, ignoreLeadingWhiteSpace=True, mode="FAILFAST")
+
+
 def unordered_pairs(pairs: DataFrame) -> DataFrame:
     """Put the lower item first, and drop repeats, self pairs and pairs with a null."""
     return (

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import utc_date
+from tastemesh.operators import item_based, user_based
 from tastemesh.operators.als import train_als
 from tastemesh.operators.evaluation import error_measures, prediction_errors
 from tastemesh.operators.factor_model import AlsSettings, ModelStore
-from tastemesh.operators.item_based import predict_item_based
 from tastemesh.operators.neighborhood import Neighborhood
 from tastemesh.operators.rating_store import RatingStore, event_fault
 from tastemesh.operators.ratings import bare_ratings, interactions
-from tastemesh.operators.user_based import predict_user_based
 from tastemesh.plans.lineage import materialize
 from tastemesh.schema import ITEMS, RATING_KEY, USERS, Side
 from tastemesh.sources.keyed_table import KeyedTable
@@ -45,8 +44,9 @@ class ScoreRequestsJob(NeighborhoodJob):
         return self._table("answers", schema, RATING_KEY)
 
     def commit(self, version: int, batch: DataFrame) -> None:
-        unanswered = interactions(batch).join(self._answers.read(), RATING_KEY, "left_anti")
-        self._answers.upsert(version, predict_item_based(self._model(), materialize(unanswered)))
+        new = materialize(interactions(batch).join(self._answers.read(), RATING_KEY, "left_anti"))
+        evidence = self._model().evidence(new)
+        self._answers.upsert(version, item_based.predict_from_evidence(new, evidence))
 
     def result(self) -> DataFrame:
         return self._answers.read()
@@ -71,7 +71,8 @@ class ErrorMonitorJob(NeighborhoodJob):
 
     def commit(self, version: int, batch: DataFrame) -> None:
         sums = ("n_scored", "n_fallback", "squared_sum")
-        predictions = predict_user_based(self._model(), materialize(interactions(batch)))
+        model, pairs = self._model(), materialize(interactions(batch))
+        predictions = user_based.predict_from_evidence(model.ratings, pairs, model.evidence(pairs))
         errors = prediction_errors(predictions, batch)
         added = materialize(errors.groupBy("received_on").agg(*error_measures(*sums)))
         totals = (
