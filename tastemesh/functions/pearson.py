@@ -43,3 +43,8 @@ def pearson() -> Column:
                   AND abs(nanvl({weight}, 0D)) >= {MIN_WEIGHT}
              THEN greatest(-1D, least(1D, {weight}))
              ELSE 0D END""")
+
+
+def weighted_mean(vote: Column) -> Column:
+    """Aggregate: the neighbors' votes, weighted by their signed ``similarity``."""
+    return F.sum(F.col("similarity") * vote) / F.sum(F.abs("similarity"))

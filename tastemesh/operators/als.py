@@ -65,19 +65,21 @@ class AlsTrainer:
         if not self.n_ratings:
             return FactorModel(empty_table(self.spark, FACTOR_SCHEMA), settings)
         n_blocks = self._block_count()
+        # The model is symmetric, but MLlib starts from random vectors for what it calls users.
+        # Starting from the items converges sooner: the popular ones align all users at once.
         fitted = ALS(
             rank=settings.rank,
             regParam=settings.reg,
             maxIter=settings.iterations,
             seed=settings.seed,
-            userCol=USERS.name,
-            itemCol=ITEMS.name,
+            userCol=ITEMS.name,
+            itemCol=USERS.name,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
         ).fit(self.coded)
         by_code = union_all(
             vectors.selectExpr(f"'{side.name}' AS side", "id AS code", "features")
-            for side, vectors in zip(SIDES, (fitted.userFactors, fitted.itemFactors))
+            for side, vectors in ((ITEMS, fitted.userFactors), (USERS, fitted.itemFactors))
         )
         factors = self.codes.join(by_code, ["side", "code"])
         model = FactorModel(

@@ -19,14 +19,7 @@ from tastemesh.plans.branches import concurrently, map_concurrently
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.copies import pairs_in_link
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import (
-    is_anchor,
-    pair_totals,
-    shared_tokens,
-    with_anchors,
-    with_both_ends,
-)
-from tastemesh.plans.ranking import top_k
+from tastemesh.plans.pairing import pair_totals, shared_tokens, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
 from tastemesh.plans.skew import lookup, with_totals
 from tastemesh.schema import ITEM_PAIR, ITEMS, USERS
@@ -43,7 +36,7 @@ def similar_items(
     ``n_intersection``, ``n_union`` and ``jaccard`` are exact, so no pair is false. A pair of
     similarity 0.5 is missed with a probability of 0.3% under the default banding.
     """
-    family = SetFamily.of(rows, ITEMS)
+    family = SetFamily.of(rows, ITEMS, hashes=banding.hashes)
     return family.pairs(family.lsh_links(threshold, banding))
 
 
@@ -96,54 +89,6 @@ def _item_overlaps(counted: DataFrame) -> DataFrame:
     return counted.withColumnsRenamed(ITEMS.pair_names).select(*ITEM_PAIR, *overlap_columns())
 
 
-def top_similar_items(rows: DataFrame, k: int = 10) -> DataFrame:
-    """``(item_id, neighbor_id, rank, jaccard)``: each item's ``k`` most similar, ties by id.
-
-    Items are not paired through their anchor, their most active rater. Among items that share
-    nothing else, smaller audiences are more similar, so only each anchor's ``k + 1`` smallest can
-    make a list. The result is exact, and a user who rated everything costs linear time.
-    """
-    members = materialize(as_entries(interactions(rows), ITEMS))
-    entries = materialize(with_anchors(members))
-    order = [F.desc("jaccard"), "id_b"]
-
-    counted = pair_totals(
-        entries,
-        [F.count("*").alias("n_paired")],
-        carry=["size_a", "size_b", F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")],
-        passive=is_anchor(),
-    )
-    paired = (
-        counted.withColumn("n_intersection", F.col("n_paired") + F.col("n_anchors"))
-        .select("id_a", "id_b", *overlap_columns())
-        .selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "jaccard")
-    )
-
-    anchored = entries.where(is_anchor())
-    smallest = (
-        top_k(anchored, ["token"], ["size", "id"], k + 1)
-        .groupBy("token")
-        .agg(F.collect_list(F.struct("id", "size")).alias("smallest"))
-    )
-    through_anchor = (
-        lookup(anchored, smallest, "token")
-        .selectExpr("id AS id_a", "size AS size_a", "inline(smallest) AS (id_b, size_b)")
-        .where("id_a != id_b")
-        .selectExpr("id_a", "id_b", "1 / (size_a + size_b - 1) AS jaccard")
-    )
-
-    shortlist = (
-        top_k(paired, ["id_a"], order, k)
-        .drop("rank")
-        .unionByName(through_anchor)
-        .groupBy("id_a", "id_b")
-        .agg(F.max("jaccard").alias("jaccard"))
-    )
-    return top_k(shortlist, ["id_a"], order, k).selectExpr(
-        "id_a AS item_id", "id_b AS neighbor_id", "rank", "jaccard"
-    )
-
-
 def identical_audiences(rows: DataFrame) -> DataFrame:
     """Items whose raters are exactly those of another item, grouped under the lowest id."""
     copies = SetFamily.of(rows, ITEMS).sets.where("n_copies > 1")

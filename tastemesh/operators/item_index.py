@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemesh.functions.minhash import DEFAULT_BANDING, Banding, merge_signatures
 from tastemesh.operators.audience import THRESHOLD

@@ -16,24 +16,30 @@ from tastemesh.functions.numeric import total
 from tastemesh.operators.ratings import with_both_ids
 from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import concurrently
-from tastemesh.plans.copies import expand_links, leaders, pairs_in_link, self_links, with_leaders
+from tastemesh.plans.copies import (
+    LINK_ENDS,
+    expand_links,
+    leaders,
+    pairs_in_link,
+    self_links,
+    with_leaders,
+)
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
-from tastemesh.plans.skew import SkewedKey, with_totals
-from tastemesh.schema import ITEM_PAIR, ITEMS
+from tastemesh.plans.skew import SkewedKey, cluster, with_totals
+from tastemesh.schema import ITEM_PAIR, ITEMS, RATING_KEY
 from tastemesh.sources.csv_files import unordered_pairs
 
 SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
 
 
 def minhash_signatures(rows: DataFrame, hashes: HashFamily = DEFAULT_HASHES) -> DataFrame:
-    """``(item_id, signature)`` over each item's raters. Also works on a stream.
-
-    A minimum ignores repeats and is pre-aggregated, so this is one shuffle of one row per item.
-    """
-    signature = hashes.signature("user_id").alias("signature")
-    return with_both_ids(rows).groupBy("item_id").agg(signature)
+    """``(item_id, signature)`` over each item's raters, from a table or a stream."""
+    pairs = with_both_ids(rows).select(*RATING_KEY)
+    if not pairs.isStreaming:
+        pairs = cluster(pairs, "item_id")
+    return pairs.groupBy("item_id").agg(hashes.signature("user_id").alias("signature"))
 
 
 def lsh_bands(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -72,14 +78,14 @@ def lsh_band_sweep(
     if len(hashes) > 63:
         raise ValueError("a band sweep takes at most 63 hashes")
     layouts = [Banding(hashes, n_bands) for n_bands in band_counts]
-    family, signed = _signed_family(rows, hashes)
+    family = SetFamily.of(rows, ITEMS, hashes=hashes)
     position_mask = F.expr("bit_or(shiftleft(1L, token.band)) AS mask")
     agreeing, true_links = concurrently(
         rows.sparkSession,
-        lambda: _bucket_links(signed, Banding(hashes, len(hashes)), position_mask),
+        lambda: _bucket_links(family.sets, Banding(hashes, len(hashes)), position_mask),
         lambda: materialize(family.exact_links(threshold)),
     )
-    candidates = agreeing.unionByName(self_links(signed, F.lit(-1).alias("mask")))
+    candidates = agreeing.unionByName(self_links(family.sets, F.lit(-1).alias("mask")))
     weight = pairs_in_link()
     links = candidates.select("id_a", "id_b", "mask", weight.alias("as_candidate")).join(
         true_links.select("id_a", "id_b", weight.alias("as_true")), ["id_a", "id_b"], "full"
@@ -101,22 +107,18 @@ def lsh_band_sweep(
 
 def lsh_recall_curve(rows: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """Per tenth of Jaccard similarity: the ``observed`` and ``expected`` share of candidates."""
-    family, signed = _signed_family(rows, banding.hashes)
+    family = SetFamily.of(rows, ITEMS, hashes=banding.hashes)
     overlapping, candidates = concurrently(
         rows.sparkSession,
         family.overlapping_links,
-        lambda: materialize(
-            _bucket_links(signed, banding, F.count("*").alias("n_bands")).select(
-                "id_a", "id_b", "n_bands"
-            )
-        ),
+        lambda: materialize(_bucket_links(family.sets, banding, F.count("*").alias("n_bands"))),
     )
     weight = pairs_in_link()
     is_candidate = F.col("n_bands").isNotNull() | (F.col("id_a") == F.col("id_b"))
     n_pairs, n_candidates = F.sum(weight), total(F.when(is_candidate, weight))
     expected = F.sum(weight * banding.selection_probability(F.col("jaccard")))
     return (
-        overlapping.join(candidates, ["id_a", "id_b"], "left")
+        overlapping.join(candidates, LINK_ENDS, "left")
         .groupBy(F.expr("cast(10 * n_intersection div n_union AS int) AS level"))
         .agg(
             n_pairs.alias("n_pairs"),
@@ -132,14 +134,6 @@ def _group_equal_signatures(signatures: DataFrame) -> DataFrame:
     return materialize(with_leaders(signed, "signature"))
 
 
-def _signed_family(rows: DataFrame, hashes: HashFamily) -> tuple[SetFamily, DataFrame]:
-    """The item sets, and the leader of each group of equal ones with its signature."""
-    family = SetFamily.of(rows, ITEMS)
-    signatures = family.members.groupBy("id").agg(hashes.signature("token").alias("signature"))
-    groups = leaders(family.sets).select("id", "leader", "n_copies")
-    return family, materialize(groups.join(signatures, "id"))
-
-
 def _bucket_links(signed: DataFrame, banding: Banding, aggregate: Column) -> DataFrame:
     """Links between leaders that share a bucket, aggregated over the buckets that they share."""
     entries = (

@@ -1,4 +1,4 @@
-"""A stored neighborhood model, for neighbor lists, recommendations and serving."""
+"""Lists of correlated neighbors, and a stored model that serves requests from them."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
-from tastemesh.functions.numeric import comparable, rounded
+from tastemesh.functions.numeric import comparable
 from tastemesh.operators.correlation import listed_moments, pair_moments, similarities
 from tastemesh.operators.evidence import EVIDENCE_COLUMNS
 from tastemesh.operators.ratings import bare_ratings
@@ -24,9 +24,43 @@ def closest_first() -> list[Column]:
     return [comparable(F.col("similarity")).desc(), F.col("neighbor_id")]
 
 
+def neighbors(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
+    """Each id's neighbors: the ids of the same side with which its correlation is not zero.
+
+    A row has ``neighbor_id``, the neighbor's mean over the shared entries as ``neighbor_mean``,
+    ``similarity`` and ``n_shared``.
+    """
+    return _both_ways(_weights(pair_moments(ratings, side, min_shared), side), side)
+
+
+def rank_neighbors(ratings: DataFrame, side: Side) -> DataFrame:
+    """All ``neighbors``, numbered by ``rank`` from the closest."""
+    weights = materialize(_weights(pair_moments(ratings, side), side))
+    return row_numbers(_both_ways(weights, side), side.id, closest_first(), "rank")
+
+
+def closest_neighbors(ratings: DataFrame, side: Side, k: int, min_shared: int = 2) -> DataFrame:
+    """Up to ``k`` positively correlated ``neighbors`` of each id, with their ``rank``."""
+    positive = neighbors(ratings, side, min_shared).where("similarity > 0")
+    return top_k(positive, [side.id], closest_first(), k)
+
+
+def _weights(moments: DataFrame, side: Side) -> DataFrame:
+    return similarities(moments, side).where("similarity != 0")
+
+
+def _both_ways(weights: DataFrame, side: Side) -> DataFrame:
+    a, b = side.pair_names.values()
+    return weights.selectExpr(
+        f"stack(2, {a}, {b}, mean_b, {b}, {a}, mean_a) AS ({side.id}, neighbor_id, neighbor_mean)",
+        "similarity",
+        "n_shared",
+    )
+
+
 @dataclass(frozen=True)
 class Neighborhood:
-    """Ratings together with the correlations between their users or between their items.
+    """Stored ratings and stored weights, from which any number of requests can be answered.
 
     Attributes:
         side: Whether neighbors are users or items.
@@ -39,55 +73,29 @@ class Neighborhood:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, side: Side, min_shared: int = 2) -> Self:
-        """Correlate all pairs that share at least ``min_shared`` entries."""
-        ratings = materialize(bare_ratings(ratings))
-        return cls._of_moments(ratings, side, pair_moments(ratings, side, max(min_shared, 2)))
-
-    @classmethod
-    def fit_listed(cls, ratings: DataFrame, side: Side, pairs: DataFrame) -> Self:
+    def of_pairs(cls, ratings: DataFrame, side: Side, pairs: DataFrame) -> Self:
         """Correlate only the given pairs, such as the result of ``similar_items``."""
         ratings = materialize(bare_ratings(ratings))
-        return cls._of_moments(ratings, side, listed_moments(ratings, side, pairs))
+        return cls(side, ratings, materialize(_weights(listed_moments(ratings, side, pairs), side)))
 
     @classmethod
-    def _of_moments(cls, ratings: DataFrame, side: Side, moments: DataFrame) -> Self:
-        return cls(side, ratings, materialize(similarities(moments, side).where("similarity != 0")))
-
-    def save(self, path: str) -> None:
-        """Write the model as two tables. The weights come last and mark it as complete."""
-        publish_table(self.ratings, f"{path}/ratings")
-        publish_table(self.weights, f"{path}/weights")
+    def build(cls, ratings: DataFrame, side: Side, path: str) -> Self:
+        """Correlate all pairs and write the model to a folder. The weights are written last."""
+        ratings = publish_table(bare_ratings(ratings), f"{path}/ratings")
+        weights = publish_table(_weights(pair_moments(ratings, side), side), f"{path}/weights")
+        return cls(side, ratings, weights)
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether ``save`` ran to its end at this path."""
+    def is_built(spark: SparkSession, path: str) -> bool:
+        """Whether ``build`` ran to its end in this folder."""
         return is_committed(spark, f"{path}/weights")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, side: Side) -> Self:
-        """Read a model that ``save`` wrote."""
+    def load(cls, spark: SparkSession, side: Side, path: str) -> Self:
+        """Read a model that ``build`` wrote."""
         tables = (spark.read.parquet(f"{path}/{name}") for name in ("ratings", "weights"))
         return cls(side, *map(as_stored, tables))
 
-    def neighbors(self) -> DataFrame:
-        """Each weight in both directions, with the neighbor's mean over the shared entries."""
-        a, b = self.side.pair_names.values()
-        return self.weights.selectExpr(
-            f"stack(2, {a}, {b}, mean_b, {b}, {a}, mean_a) "
-            f"AS ({self.side.id}, neighbor_id, neighbor_mean)",
-            "similarity",
-            "n_shared",
-        )
-
-    def ranked_neighbors(self) -> DataFrame:
-        """All ``neighbors``, numbered by ``rank`` from the closest."""
-        return row_numbers(self.neighbors(), self.side.id, closest_first(), "rank")
-
-    def closest_neighbors(self, k: int) -> DataFrame:
-        """Up to ``k`` positively correlated ``neighbors`` of each id, with their ``rank``."""
-        return top_k(self.neighbors().where("similarity > 0"), [self.side.id], closest_first(), k)
-
     def evidence(self, requests: DataFrame) -> DataFrame:
         """``find_evidence`` for distinct requests, from the stored weights.
 
@@ -98,31 +106,25 @@ class Neighborhood:
         own, other = self.side.id, self.side.other
         a, b = self.side.pair_names.values()
         rated = self.ratings.withColumnRenamed(own, "neighbor_id")
-        routed = self._route(requests)
+        edges = _both_ways(self.weights, self.side)
+        routed = self._route(requests, edges)
 
-        is_a = F.col(own) < F.col("neighbor_id")
         along_ratings = (
             fan_out(routed.where("few_ratings").drop("few_ratings"), rated, other)
             .withColumns({a: F.least(own, "neighbor_id"), b: F.greatest(own, "neighbor_id")})
             .join(self.weights, [a, b])
-            .withColumn("neighbor_mean", F.when(is_a, F.col("mean_b")).otherwise(F.col("mean_a")))
+            .withColumn("neighbor_mean", F.expr(f"if(neighbor_id = {a}, mean_a, mean_b)"))
+        )
+        along_edges = fan_out(routed.where("NOT few_ratings").drop("few_ratings"), edges, own).join(
+            rated, ["neighbor_id", other]
         )
-        along_neighbors = fan_out(
-            routed.where("NOT few_ratings").drop("few_ratings"), self.neighbors(), own
-        ).join(rated, ["neighbor_id", other])
-        return union_all(path.select(EVIDENCE_COLUMNS) for path in (along_ratings, along_neighbors))
+        return union_all(path.select(EVIDENCE_COLUMNS) for path in (along_ratings, along_edges))
 
-    def _route(self, requests: DataFrame) -> DataFrame:
+    def _route(self, requests: DataFrame, edges: DataFrame) -> DataFrame:
         """The requests for which both lists exist, and whether the rating list is the shorter."""
         own, other = self.side.id, self.side.other
         by_own, by_other = SkewedKey.measure_each(requests, own, other)
-        n_neighbors = self.neighbors().groupBy(own).agg(F.count("*").alias("n_neighbors"))
+        n_edges = edges.groupBy(own).agg(F.count("*").alias("n_edges"))
         n_ratings = self.ratings.groupBy(other).agg(F.count("*").alias("n_ratings"))
-        sized = lookup(lookup(requests, n_neighbors, by_own), n_ratings, by_other)
-        return materialize(sized.selectExpr(*RATING_KEY, "n_ratings <= n_neighbors AS few_ratings"))
-
-    def best_unseen(self, scored: DataFrame, k: int) -> DataFrame:
-        """Each user's ``k`` highest ``score`` among the items that they have not rated."""
-        unseen = scored.join(self.ratings, RATING_KEY, "left_anti")
-        best = top_k(unseen, ["user_id"], [comparable(F.col("score")).desc(), "item_id"], k)
-        return best.select(*RATING_KEY, "rank", rounded("score").alias("score"))
+        sized = lookup(lookup(requests, n_edges, by_own), n_ratings, by_other)
+        return materialize(sized.selectExpr(*RATING_KEY, "n_ratings <= n_edges AS few_ratings"))

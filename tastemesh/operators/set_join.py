@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.minhash import Banding
+from tastemesh.functions.minhash import Banding, HashFamily
 from tastemesh.functions.sets import (
     BITMAP_WORDS,
     as_fraction,
@@ -25,7 +25,7 @@ from tastemesh.plans.copies import LINK_ENDS, expand_links, leaders, self_links,
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, shared_tokens
 from tastemesh.plans.ranking import row_numbers
-from tastemesh.plans.skew import SkewedKey, lookup, with_totals
+from tastemesh.plans.skew import SkewedKey, cluster, lookup, with_totals
 from tastemesh.schema import Side
 from tastemesh.settings import CROWDED_BUCKET
 
@@ -49,23 +49,28 @@ class SetFamily:
     Attributes:
         side: Whose sets these are.
         members: One ``(id, token)`` row per element.
-        sets: One row per set, with its ``size``, bitmap, ``leader`` and ``n_copies``.
+        by_id: The sets that are too large for one task.
+        sets: One row per set: ``size``, bitmap, ``leader``, ``n_copies`` and any ``signature``.
     """
 
     side: Side
     members: DataFrame
+    by_id: SkewedKey
     sets: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, side: Side, min_size: int = 1) -> Self:
-        """Gather the sets in any rows with ``user_id`` and ``item_id``."""
-        members = materialize(as_entries(interactions(rows), side))
-        summaries = (
-            members.groupBy("id")
-            .agg(F.count("*").alias("size"), fingerprint("token").alias("print"), *bitmap("token"))
-            .where(F.col("size") >= min_size)
-        )
-        return cls(side, members, materialize(with_leaders(summaries, "print").drop("print")))
+    def of(
+        cls, rows: DataFrame, side: Side, min_size: int = 1, hashes: HashFamily | None = None
+    ) -> Self:
+        """Gather the sets in any rows with ``user_id`` and ``item_id``, signed if given hashes."""
+        by_id = SkewedKey.measure(as_entries(rows, side), "id")
+        members = materialize(cluster(as_entries(interactions(rows), side), by_id))
+        summary = [F.count("*").alias("size"), fingerprint("token").alias("print"), *bitmap("token")]
+        if hashes:
+            summary.append(hashes.signature("token").alias("signature"))
+        summaries = members.groupBy("id").agg(*summary).where(F.col("size") >= min_size)
+        sets = materialize(with_leaders(summaries, "print").drop("print"))
+        return cls(side, members, by_id, sets)
 
     def pairs(self, links: DataFrame) -> DataFrame:
         """All pairs behind the links, under this side's names such as ``item_a < item_b``."""
@@ -73,10 +78,9 @@ class SetFamily:
 
     def overlapping_links(self) -> DataFrame:
         """Every link with at least one shared token."""
-        entries = lookup(self.members, leaders(self.sets).select("id", "size", "n_copies"), "id")
-        counted = pair_totals(
-            materialize(entries), [F.count("*").alias("n_intersection")], carry=PAIR_FACTS
-        )
+        facts = leaders(self.sets).select("id", "size", "n_copies")
+        entries = materialize(lookup(self.members, facts, self.by_id))
+        counted = pair_totals(entries, [F.count("*").alias("n_intersection")], carry=PAIR_FACTS)
         return self._as_links(counted)
 
     def exact_links(self, threshold: float) -> DataFrame:
@@ -84,15 +88,12 @@ class SetFamily:
         return self._verify(self._prefix_candidates(leaders(self.sets), threshold), threshold)
 
     def lsh_links(self, threshold: float, banding: Banding) -> DataFrame:
-        """The links that reach the threshold and share an LSH bucket.
+        """The links that reach the threshold and share an LSH bucket. The sets must be signed.
 
         A hot token with small hash values draws unrelated sets into one bucket. The sets in such
         crowded buckets are not paired off but go through the exact join, which misses nothing.
         """
-        summaries = leaders(self.sets).select(*SUMMARY)
-        signature = banding.hashes.signature("token").alias("signature")
-        signed = materialize(self.members.groupBy("id").agg(signature).join(summaries, "id"))
-        placed = signed.select(*SUMMARY, banding.bands()).select(*SUMMARY, bucket_id())
+        placed = leaders(self.sets).select(*SUMMARY, banding.bands()).select(*SUMMARY, bucket_id())
         shared = materialize(with_totals(placed, "bucket", n_sets=F.count("*")).where("n_sets > 1"))
         is_crowded = F.col("n_sets") > CROWDED_BUCKET.get(shared.sparkSession)
 
@@ -120,7 +121,7 @@ class SetFamily:
         """
         ratio = as_fraction(threshold)
         p, q = ratio.numerator, ratio.denominator
-        by_id, by_token = SkewedKey.measure_each(self.members, "id", "token")
+        by_id, by_token = self.by_id, SkewedKey.measure(self.members, "token")
         entries = lookup(self.members, sets.select("id"), by_id, "left_semi")
         # Tokens of only one set would come first and can match nothing.
         entries = with_totals(entries, by_token, frequency=F.count("*")).where("frequency > 1")

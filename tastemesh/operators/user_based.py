@@ -1,15 +1,16 @@
 """User-based collaborative filtering: a user's mean, moved by how their neighbors deviated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import rounded
+from tastemesh.functions.pearson import weighted_mean
 from tastemesh.operators.evidence import find_evidence
-from tastemesh.operators.neighborhood import Neighborhood, closest_first
+from tastemesh.operators.neighborhood import closest_first
 from tastemesh.operators.ratings import bare_ratings, mean_ratings, overall_mean
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.ranking import top_k
-from tastemesh.plans.skew import fan_out, lookup
+from tastemesh.plans.skew import lookup
 from tastemesh.schema import RATING_KEY, USERS
 
 
@@ -33,7 +34,8 @@ def predict_user_based(
 def predict_from_evidence(train: DataFrame, requests: DataFrame, evidence: DataFrame) -> DataFrame:
     """``predict_user_based`` from given evidence, such as that of a stored ``Neighborhood``."""
     votes = evidence.groupBy(*RATING_KEY).agg(
-        _weighted_deviation().alias("deviation"), F.count("*").alias("n_neighbors")
+        weighted_mean(F.expr("rating - neighbor_mean")).alias("deviation"),
+        F.count("*").alias("n_neighbors"),
     )
     base = F.coalesce("mean_rating", overall_mean(train))
     return (
@@ -46,23 +48,3 @@ def predict_from_evidence(train: DataFrame, requests: DataFrame, evidence: DataF
             F.col("deviation").isNull().alias("is_fallback"),
         )
     )
-
-
-def recommend_user_based(model: Neighborhood, k: int = 10, n_neighbors: int = 20) -> DataFrame:
-    """Each user's ``k`` best unseen items, predicted from their closest ``n_neighbors``."""
-    circle = materialize(
-        model.closest_neighbors(n_neighbors)
-        .join(mean_ratings(model.ratings, USERS), "user_id")
-        .select("user_id", "mean_rating", "neighbor_id", "neighbor_mean", "similarity")
-    )
-    scored = (
-        fan_out(circle, model.ratings.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
-        .groupBy(*RATING_KEY)
-        .agg((F.first("mean_rating") + _weighted_deviation()).alias("score"))
-    )
-    return model.best_unseen(scored, k)
-
-
-def _weighted_deviation() -> Column:
-    weight = F.col("similarity")
-    return F.sum(weight * (F.col("rating") - F.col("neighbor_mean"))) / F.sum(F.abs(weight))

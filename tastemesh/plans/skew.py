@@ -23,13 +23,13 @@ SALTS_PER_PARTITION = 4
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which rests on file sizes, is within the limit.
+    """Whether all tables that a frame reads hold at most ``SMALL_INPUT_BYTES`` together.
 
-    The estimate allows for joins but not for generators, so it must not be relied on after one
-    that has no fixed bound.
+    This starts no job. A source of unknown size counts as large.
     """
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -98,13 +98,28 @@ def lookup(
     key = SkewedKey.of(rows, key)
     if not key.hot_hashes:
         return rows.join(table, list(key.columns), how)
-    width = SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    n_salts = F.when(key.is_hot, width).otherwise(1)
+    n_salts = _salt_count(rows, key)
     salted = rows.withColumn("_salt", part_of(n_salts, *rows.columns))
     copied = table.withColumn("_salt", every_part(n_salts))
     return salted.join(copied, [*key.columns, "_salt"], how).drop("_salt")
 
 
+def cluster(rows: DataFrame, key: str | SkewedKey) -> DataFrame:
+    """Bring the rows of each key into one partition, and those of a hot key into several.
+
+    This pays before an aggregate that is much wider than its input rows. Scattered rows would
+    each be shuffled as a partial aggregate of their own.
+    """
+    key = SkewedKey.of(rows, key)
+    if not key.hot_hashes:
+        return rows.repartition(*key.columns)
+    return rows.repartition(*key.columns, part_of(_salt_count(rows, key), *rows.columns))
+
+
+def _salt_count(rows: DataFrame, key: SkewedKey) -> Column:
+    return F.when(key.is_hot, SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)).otherwise(1)
+
+
 def with_totals(rows: DataFrame, key: str | SkewedKey, **aggregates: Column) -> DataFrame:
     """Add aggregates over its group to every row. Keys must not be null.
 

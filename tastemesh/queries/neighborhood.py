@@ -5,10 +5,17 @@ The user-based queries hold the requested ratings out. The item-based ones use a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import baseline, correlation, evidence, item_based, user_based
+from tastemesh.operators import (
+    baseline,
+    correlation,
+    evidence,
+    item_based,
+    neighborhood,
+    recommendation,
+    user_based,
+)
 from tastemesh.operators.audience import similar_items
 from tastemesh.operators.holdout import holdout_train
-from tastemesh.operators.neighborhood import Neighborhood
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.branches import map_concurrently, union_all
 from tastemesh.plans.lineage import fresh_path, materialize
@@ -49,20 +56,20 @@ def item_similarity_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph of correlated items, with an edge in each direction for every nonzero weight."""
-    return Neighborhood.fit(load_ratings(spark, data_dir), ITEMS).neighbors()
+    return neighborhood.neighbors(load_ratings(spark, data_dir), ITEMS)
 
 
 def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's full list of neighbors in training, ordered by signed similarity."""
-    model = Neighborhood.fit(preparation.holdout_train(spark, data_dir), USERS)
-    return model.ranked_neighbors().select(
-        "user_id", "neighbor_id", "rank", "similarity", "neighbor_mean"
-    )
+    ranked = neighborhood.rank_neighbors(preparation.holdout_train(spark, data_dir), USERS)
+    return ranked.select("user_id", "neighbor_id", "rank", "similarity", "neighbor_mean")
 
 
 def top_item_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each item's 20 best positively correlated neighbors as a table for serving."""
-    closest = _ranking_model(spark, data_dir).closest_neighbors(NEIGHBORHOOD_SIZE)
+    closest = neighborhood.closest_neighbors(
+        load_ratings(spark, data_dir), ITEMS, NEIGHBORHOOD_SIZE, recommendation.MIN_SHARED_RATERS
+    )
     return publish_table(
         closest.select("item_id", "neighbor_id", "rank", "similarity", "n_shared"),
         f"{output or fresh_path(spark, 'item-model')}/neighbors",
@@ -128,14 +135,13 @@ def explain_item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen items for each user, from the training ratings of their 20 closest users."""
-    train = preparation.holdout_train(spark, data_dir)
-    return user_based.recommend_user_based(Neighborhood.fit(train, USERS))
+    return recommendation.recommend_user_based(preparation.holdout_train(spark, data_dir))
 
 
 def recommend_item_based(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ten unseen items for each user, from the closest neighbors of their items."""
     return publish_table(
-        item_based.recommend_item_based(_ranking_model(spark, data_dir)),
+        recommendation.recommend_item_based(load_ratings(spark, data_dir)),
         f"{output or fresh_path(spark, 'item-based')}/recommendations",
     )
 
@@ -144,7 +150,3 @@ def predict_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from the mean and two offsets: the yardstick that the other methods have to beat."""
     holdout = load_holdout(spark, data_dir)
     return baseline.predict_bias_baseline(holdout.train, holdout.requests)
-
-
-def _ranking_model(spark: SparkSession, data_dir: str) -> Neighborhood:
-    return Neighborhood.fit(load_ratings(spark, data_dir), ITEMS, item_based.MIN_SHARED_FOR_RANKING)

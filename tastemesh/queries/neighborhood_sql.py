@@ -58,6 +58,11 @@ SELECT item_a, item_b, n_shared, similarity
 FROM found JOIN weights ON item_id = item_a AND neighbor_id = item_b
 """
 
+NEIGHBORS_SQL = f"""
+WITH {RATED}, {ITEM_WEIGHTS}
+SELECT item_id, neighbor_id, neighbor_mean, similarity, n_shared FROM weights WHERE similarity <> 0
+"""
+
 RANK_NEIGHBORS_SQL = f"""
 WITH {HOLDOUT}, {USER_WEIGHTS}
 SELECT user_id, neighbor_id, row_number() OVER (PARTITION BY user_id {CLOSEST_FIRST}) AS rank,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import audience, lsh
+from tastemesh.operators import audience, lsh, shelves
 from tastemesh.operators.item_index import ItemIndex
 from tastemesh.plans.lineage import fresh_path, materialize
 from tastemesh.queries.inputs import load_history
@@ -82,7 +82,7 @@ def lsh_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten items with the most similar audience, for a "more like this" shelf."""
-    return audience.top_similar_items(load_history(spark, data_dir))
+    return shelves.top_similar_items(load_history(spark, data_dir))
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

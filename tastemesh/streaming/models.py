@@ -26,11 +26,11 @@ class NeighborhoodJob(StreamingJob):
 
     def prepare(self, ratings: DataFrame) -> None:
         """Fit and store the model, unless an earlier run has done so."""
-        if not Neighborhood.is_saved(self.spark, f"{self.path}/model"):
-            Neighborhood.fit(ratings, self.side).save(f"{self.path}/model")
+        if not Neighborhood.is_built(self.spark, f"{self.path}/model"):
+            Neighborhood.build(ratings, self.side, f"{self.path}/model")
 
     def _model(self) -> Neighborhood:
-        return Neighborhood.load(self.spark, f"{self.path}/model", self.side)
+        return Neighborhood.load(self.spark, self.side, f"{self.path}/model")
 
 
 class ScoreRequestsJob(NeighborhoodJob):
