@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.jobs import comparison, prediction, similarity, validation
 from tastemesh.queries.catalog import find_queries
 from tastemesh.session import build_session
-from tastemesh.sources.csv_files import MalformedLineError
+from tastemesh.sources.lines import MalformedLineError
 from tastemesh.sources.tables import publish_table
 
 # For each command: its job, and the prediction methods whose reports it prints.

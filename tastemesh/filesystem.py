@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file last, once all of a folder's part files are in place.
 COMMIT_MARKER = "_SUCCESS"
+WRITE_COMMIT_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

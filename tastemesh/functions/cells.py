@@ -34,10 +34,10 @@ class Boxes(NamedTuple):
     length: np.ndarray
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, rank: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
     """An Arrow column of vectors as one matrix row each."""
     flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
-    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, rank)
+    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, n_dims)
 
 
 def jittered(vectors: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ def fingerprint(token: str) -> Column:
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(F.lit("low"), token)).alias("low"),
         F.bit_xor(F.xxhash64(token, F.lit("high"))).alias("high"),
-    )
+    ).alias("fingerprint")
 
 
 def bitmap(token: str) -> list[Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
-from tastemesh.sources.csv_files import PAIRS_CSV, RATINGS_CSV, USER_ITEM_CSV, file_report, scan_csv
+from tastemesh.sources.csv_files import PAIRS_CSV, RATINGS_CSV, USER_ITEM_CSV, scan_csv
+from tastemesh.sources.lines import file_report
 from tastemesh.sources.tables import publish_table
 
 
@@ -27,13 +28,15 @@ def validate_files_job(
         "requests": (requests, USER_ITEM_CSV),
         "expected_pairs": (expected_pairs, PAIRS_CSV),
     }
-    parsed = {name: scan_csv(spark, path, layout) for name, (path, layout) in inputs.items() if path}
-    return publish_table(validate_sources(parsed, strict), f"{output}/report")
+    sources = {
+        name: scan_csv(spark, path, layout) for name, (path, layout) in inputs.items() if path
+    }
+    return publish_table(validate_sources(sources, strict), f"{output}/report")
 
 
-def validate_sources(parsed: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
-    """The ``file_report`` of several sets of parsed lines, with their names as ``source``."""
+def validate_sources(sources: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+    """The ``file_report`` of several sets of classified lines, with their names as ``source``."""
     return union_all(
         file_report(lines, strict).select(F.lit(source).alias("source"), "*")
-        for source, lines in parsed.items()
+        for source, lines in sources.items()
     )

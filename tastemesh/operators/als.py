@@ -38,9 +38,9 @@ class AlsTrainer:
         self.spark = train.sparkSession
         self.train = materialize(bare_ratings(train))
         self.codes = materialize(self._assign_codes())
-        n_ends, most_shards = self.codes.agg(F.sum("n_ratings"), F.max("n_shards")).fillna(0).first()
-        self.n_ratings = n_ends // 2
-        self.is_sharded = most_shards > 1
+        self.n_ratings, self.is_sharded = self.codes.selectExpr(
+            "sum(n_ratings) FILTER (WHERE side = 'user')", "any(n_shards > 1)"
+        ).first()
         self.coded = self._encode()
 
     def _assign_codes(self) -> DataFrame:
@@ -87,7 +87,7 @@ class AlsTrainer:
         )
         if self.is_sharded:
             for side in (USERS, ITEMS, USERS):
-                model = model.updated(model.solve(side, self.train))
+                model = model.refitted(side, self.train)
         return model
 
     def _block_count(self) -> int:

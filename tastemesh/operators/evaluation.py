@@ -126,8 +126,8 @@ def ranking_metrics(
             *(F.count_if(F.col("rank") <= k).alias(f"hits_{k}") for k in cutoffs),
         )
     )
-    catalog = holdout.train.select("item_id").distinct()
-    items = catalog.join(lists.groupBy("item_id").agg(F.min("rank").alias("rank")), "item_id", "left")
+    best_ranks = lists.groupBy("item_id").agg(F.min("rank").alias("rank"))
+    items = holdout.train.select("item_id").distinct().join(best_ranks, "item_id", "left")
 
     def row(k: int) -> dict[str, Column]:
         hits = F.col(f"hits_{k}")

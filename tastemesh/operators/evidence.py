@@ -46,7 +46,8 @@ def find_evidence(
 
     stored = materialize(anchored.drop("size"))
     evidence = union_all(map(_weighed_meetings, pair_streams(stored, passive, is_request)))
-    return evidence.withColumnsRenamed({"id": side.id, "token": side.other}).select(EVIDENCE_COLUMNS)
+    names = {"id": side.id, "token": side.other}
+    return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
 
 def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:

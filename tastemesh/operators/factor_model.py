@@ -123,11 +123,13 @@ class FactorModel:
             .agg(F.count("*").alias("n_ratings"), fit.alias("features"))
         )
 
-    def updated(self, factors: DataFrame) -> Self:
-        """This model with some factors replaced or added."""
-        factors = materialize(factors)
-        kept = self.factors.join(factors, FACTOR_KEY, "left_anti")
-        return replace(self, factors=materialize(kept.unionByName(factors)))
+    def refitted(self, side: Side, ratings: DataFrame) -> Self:
+        """This model with the vectors that ``solve`` gives in place of the old ones."""
+        solved = self.solve(side, ratings).selectExpr(*FACTOR_KEY, "features AS solved")
+        factors = self.factors.join(solved, FACTOR_KEY, "left").select(
+            *FACTOR_KEY, "n_ratings", F.coalesce("solved", "features").alias("features")
+        )
+        return replace(self, factors=materialize(factors))
 
     def newcomer_ratings(self, ratings: DataFrame) -> DataFrame:
         """The ratings that unknown users gave to known items."""
@@ -154,7 +156,7 @@ class FactorModel:
         )
         for _ in range(sweeps):
             for side, rows in zip(SIDES, affected):
-                model = model.updated(model.solve(side, rows))
+                model = model.refitted(side, rows)
         return model
 
 

@@ -18,12 +18,12 @@ LOTTERY_TICKETS = 1_000_000
 
 def holdout_truth(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The ratings of the requested pairs."""
-    return bare_ratings(ratings).join(interactions(requests), RATING_KEY, "left_semi")
+    return bare_ratings(ratings).join(requests, RATING_KEY, "left_semi")
 
 
 def holdout_train(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The ratings of all other pairs."""
-    return bare_ratings(ratings).join(interactions(requests), RATING_KEY, "left_anti")
+    return bare_ratings(ratings).join(requests, RATING_KEY, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,12 @@ class HoldOut:
 
     @classmethod
     def of_requests(cls, ratings: DataFrame, requests: DataFrame) -> Self:
-        """Hold out the ratings of the requested pairs."""
-        distinct_requests, train = map_concurrently(
-            ratings.sparkSession,
-            materialize,
-            [interactions(requests), holdout_train(ratings, requests)],
+        """Hold out the ratings of the requested pairs. Requests may repeat or hold nulls."""
+        distinct = interactions(requests)
+        stored, train = map_concurrently(
+            ratings.sparkSession, materialize, [distinct, holdout_train(ratings, distinct)]
         )
-        return cls(distinct_requests, train, holdout_truth(ratings, distinct_requests))
+        return cls(stored, train, holdout_truth(ratings, stored))
 
     @classmethod
     def of_split(cls, split: DataFrame) -> Self:

@@ -139,6 +139,6 @@ def _bucket_links(signed: DataFrame, banding: Banding, aggregate: Column) -> Dat
     entries = (
         leaders(signed)
         .select("id", "n_copies", banding.bands())
-        .select("id", "n_copies", F.struct("band", "band_key").alias("token"))
+        .select("id", "n_copies", F.expr("band || string(band_key) AS token"))
     )
     return pair_totals(entries, [aggregate], carry=["n_copies_a", "n_copies_b"])

@@ -65,11 +65,11 @@ class SetFamily:
         """Gather the sets in any rows with ``user_id`` and ``item_id``, signed if given hashes."""
         by_id = SkewedKey.measure(as_entries(rows, side), "id")
         members = materialize(cluster(as_entries(interactions(rows), side), by_id))
-        summary = [F.count("*").alias("size"), fingerprint("token").alias("print"), *bitmap("token")]
+        summary = [F.count("*").alias("size"), fingerprint("token"), *bitmap("token")]
         if hashes:
             summary.append(hashes.signature("token").alias("signature"))
         summaries = members.groupBy("id").agg(*summary).where(F.col("size") >= min_size)
-        sets = materialize(with_leaders(summaries, "print").drop("print"))
+        sets = materialize(with_leaders(summaries, "fingerprint").drop("fingerprint"))
         return cls(side, members, by_id, sets)
 
     def pairs(self, links: DataFrame) -> DataFrame:

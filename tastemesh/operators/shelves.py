@@ -31,7 +31,8 @@ def top_similar_items(rows: DataFrame, k: int = 10) -> DataFrame:
         _through_the_anchor_alone(entries, k),
         distinct_sets.selectExpr("id", "id AS neighbor_id", "1D AS jaccard"),
     ]
-    links = union_all(contenders).groupBy("id", "neighbor_id").agg(F.max("jaccard").alias("jaccard"))
+    highest = F.max("jaccard").alias("jaccard")
+    links = union_all(contenders).groupBy("id", "neighbor_id").agg(highest)
     shelves = _share_among_copies(materialize(_best(links, k + 1).select(LINK)), family.sets, k)
     return shelves.selectExpr("id AS item_id", "neighbor_id", "rank", "jaccard")
 
@@ -89,5 +90,5 @@ def _share_among_copies(links: DataFrame, sets: DataFrame, k: int) -> DataFrame:
         .groupBy(F.col("id").alias("leader"))
         .agg(F.collect_list(F.struct("neighbor_id", "jaccard")).alias("shelf"))
     )
-    shared = lookup(sets.select("id", "leader"), shelves, "leader").selectExpr("id", "inline(shelf)")
-    return _best(shared.where("id != neighbor_id"), k)
+    shared = lookup(sets.select("id", "leader"), shelves, "leader")
+    return _best(shared.selectExpr("id", "inline(shelf)").where("id != neighbor_id"), k)

@@ -23,8 +23,8 @@ from tastemesh.plans.skew import every_part, lookup, part_of
 from tastemesh.settings import VECTORS_PER_CELL, shuffle_width
 
 # These bound what is collected and broadcast: 2**MAX_DEPTH cells, and the sample that shapes them.
-MAX_DEPTH = 15
-SAMPLE_PER_CELL = 64
+MAX_DEPTH = 14
+SAMPLE_PER_CELL = 16
 
 QUERIES_PER_TASK = 8192
 SCORES_PER_STEP = 1_000_000
@@ -37,28 +37,28 @@ MARGIN = 1e-12
 
 
 def top_dot_products(
-    queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame
+    queries: DataFrame, targets: DataFrame, n_dims: int, k: int, excluded: DataFrame
 ) -> DataFrame:
     """``(query_id, target_id, score, rank)``: each query's ``k`` targets of highest dot product.
 
     Args:
         queries: ``query_id`` and ``vector``.
         targets: ``target_id`` and ``vector``.
-        rank: The length of the vectors.
+        n_dims: The length of the vectors.
         k: Targets per query.
         excluded: The ``(query_id, target_id)`` pairs that must not be returned.
     """
     spark = queries.sparkSession
     targets = targets.withColumns(
-        {"length": F.sqrt(dot("vector", "vector", rank)), "hash": F.xxhash64("target_id")}
+        {"length": F.sqrt(dot("vector", "vector", n_dims)), "hash": F.xxhash64("target_id")}
     )
-    splits, long_above = _learn_cells(targets, rank)
-    home = _cell_of(splits, rank)
+    splits, long_above = _learn_cells(targets, n_dims)
+    home = _cell_of(splits, n_dims)
     cell = F.when(F.col("length") > long_above, LONGEST_CELL).otherwise(home)
     placed = materialize(targets.select("target_id", "vector", "length", cell.alias("cell")))
     levels, barred = concurrently(
         spark,
-        lambda: _bounding_boxes(placed, len(splits), rank),
+        lambda: _bounding_boxes(placed, len(splits), n_dims),
         lambda: materialize(
             lookup(excluded, placed.select("target_id", "cell"), "target_id")
             .groupBy("query_id", "cell")
@@ -66,59 +66,64 @@ def top_dot_products(
         ),
     )
 
-    first_visits = queries.withColumn("hash", F.xxhash64("query_id")).select(
-        "query_id",
-        "vector",
-        F.lit(-math.inf).alias("floor"),
-        F.explode(F.array(F.lit(LONGEST_CELL), home)).alias("cell"),
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["query_id"], [F.desc("score"), "target_id"], k)
+
+    def visit(visits: DataFrame) -> DataFrame:
+        return _score_visits(visits, placed, barred, n_dims, k)
+
+    at_home = materialize(
+        queries.withColumn("hash", F.xxhash64("query_id")).select(
+            "query_id", "vector", F.lit(-math.inf).alias("floor"), home.alias("cell")
+        )
     )
-    first_visits = materialize(first_visits)
-    order = [F.desc("score"), "target_id"]
-    first = materialize(top_k(_visit(first_visits, placed, barred, rank, k), ["query_id"], order, k))
+    likely_cells = F.explode(F.array("cell", F.lit(LONGEST_CELL)))
+    first = materialize(best(visit(at_home.withColumn("cell", likely_cells))))
 
     floors = first.where(F.col("rank") == k).select("query_id", "score")
-    homes = first_visits.where(F.col("cell") != LONGEST_CELL).join(floors, "query_id", "left")
-    raised = homes.withColumn("floor", F.greatest("floor", F.col("score") + MARGIN)).drop("score")
-    later = _visit(materialize(_further_visits(raised, levels, rank)), placed, barred, rank, k)
-    return top_k(first.drop("rank").unionByName(later), ["query_id"], order, k)
+    raised = at_home.join(floors, "query_id", "left").withColumn(
+        "floor", F.greatest("floor", F.col("score") + MARGIN)
+    )
+    later = visit(materialize(_further_visits(raised, levels, n_dims)))
+    return best(first.drop("rank").unionByName(later))
 
 
-def _learn_cells(targets: DataFrame, rank: int) -> tuple[list[cells.Split], float]:
+def _learn_cells(targets: DataFrame, n_dims: int) -> tuple[list[cells.Split], float]:
     """The tree of cells, and the length above which a target belongs to ``LONGEST_CELL``."""
     spark = targets.sparkSession
     cell_size, n_targets = VECTORS_PER_CELL.get(spark), max(targets.count(), 1)
     depth = min(max(math.ceil(math.log2(n_targets / cell_size)), 0), MAX_DEPTH)
     n_sampled = SAMPLE_PER_CELL << depth
     drawn = targets.sample(min(n_sampled / n_targets, 1.0), seed=0).limit(2 * n_sampled)
-    longest = targets.orderBy(F.desc("length")).limit(cell_size)
-    sample, (shortest_long,) = concurrently(spark, drawn.toArrow, longest.agg(F.min("length")).first)
-    points = cells.jittered(cells.as_matrix(sample["vector"], rank), sample["hash"].to_numpy())
+    longest = targets.orderBy(F.desc("length")).limit(cell_size).agg(F.min("length"))
+    sample, (shortest_long,) = concurrently(spark, drawn.toArrow, longest.first)
+    points = cells.jittered(cells.as_matrix(sample["vector"], n_dims), sample["hash"].to_numpy())
     return cells.learn_splits(points, depth), (shortest_long or 0.0) + MARGIN
 
 
-def _cell_of(splits: list[cells.Split], rank: int) -> Column:
+def _cell_of(splits: list[cells.Split], n_dims: int) -> Column:
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-        points = cells.jittered(cells.as_matrix(vectors, rank), hashes.to_numpy())
+        points = cells.jittered(cells.as_matrix(vectors, n_dims), hashes.to_numpy())
         return pa.array(cells.locate(points, splits), pa.int32())
 
     return cell_of("vector", "hash")
 
 
-def _bounding_boxes(placed: DataFrame, depth: int, rank: int) -> list[cells.Boxes]:
-    axes = [F.col("vector")[axis].cast("double") for axis in range(rank)]
+def _bounding_boxes(placed: DataFrame, depth: int, n_dims: int) -> list[cells.Boxes]:
+    axes = [F.col("vector")[axis].cast("double") for axis in range(n_dims)]
     occupied = (
         placed.where(F.col("cell") != LONGEST_CELL)
         .groupBy("cell")
         .agg(F.array(*map(F.min, axes), *map(F.max, axes), F.max("length")).alias("box"))
         .toArrow()
     )
-    boxes = np.full((2**depth, 2 * rank + 1), np.nan)
-    boxes[occupied["cell"].to_numpy()] = cells.as_matrix(occupied["box"], 2 * rank + 1)
-    return cells.enclose(cells.Boxes(boxes[:, :rank], boxes[:, rank:-1], boxes[:, -1]))
+    boxes = np.full((2**depth, 2 * n_dims + 1), np.nan)
+    boxes[occupied["cell"].to_numpy()] = cells.as_matrix(occupied["box"], 2 * n_dims + 1)
+    return cells.enclose(cells.Boxes(boxes[:, :n_dims], boxes[:, n_dims:-1], boxes[:, -1]))
 
 
-def _further_visits(homes: DataFrame, levels: list[cells.Boxes], rank: int) -> DataFrame:
+def _further_visits(homes: DataFrame, levels: list[cells.Boxes], n_dims: int) -> DataFrame:
     """Send each query to the cells, other than its home, that may beat its floor."""
     step = max(SCORES_PER_STEP >> len(levels), 1)
 
@@ -126,7 +131,7 @@ def _further_visits(homes: DataFrame, levels: list[cells.Boxes], rank: int) -> D
         for batch in batches:
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
-                vectors, floors = cells.as_matrix(part["vector"], rank), part["floor"].to_numpy()
+                vectors, floors = cells.as_matrix(part["vector"], n_dims), part["floor"].to_numpy()
                 row, cell = cells.promising_cells(vectors, floors, levels)
                 elsewhere = cell != part["cell"].to_numpy()[row]
                 visitors = part.drop_columns("cell").take(row[elsewhere])
@@ -136,23 +141,26 @@ def _further_visits(homes: DataFrame, levels: list[cells.Boxes], rank: int) -> D
     return homes.mapInArrow(route, homes.schema)
 
 
-def _visit(visits: DataFrame, placed: DataFrame, barred: DataFrame, rank: int, k: int) -> DataFrame:
+def _score_visits(
+    visits: DataFrame, placed: DataFrame, barred: DataFrame, n_dims: int, k: int
+) -> DataFrame:
     """Score each visit against its cell. A busy cell is copied to as many tasks as it needs."""
 
     def score(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("target_id")
-        ids, targets = residents["target_id"].to_numpy(), cells.as_matrix(residents["vector"], rank)
-        found = [pa.table({"query_id": ids[:0], "target_id": ids[:0], "score": np.empty(0)})]
+        ids = residents["target_id"].to_numpy()
+        targets = cells.as_matrix(residents["vector"], n_dims)
+        names = ["query_id", "target_id", "score"]
+        found = [pa.table([ids[:0], ids[:0], np.empty(0)], names)]
         for part in visitors.to_batches(max(SCORES_PER_STEP // max(len(ids), 1), 1)):
-            queries = cells.as_matrix(part["vector"], rank)
+            queries = cells.as_matrix(part["vector"], n_dims)
             scores = queries @ targets.T
             barred_rows = part["barred"].value_parent_indices().to_numpy()
             scores[barred_rows, np.searchsorted(ids, part["barred"].flatten().to_numpy())] = -np.inf
             row, column = cells.best_columns(scores, part["floor"].to_numpy(), k)
             # The matrix product may give equal vectors scores that differ in the last bit.
             exact = (queries[row] * targets[column]).sum(axis=1)
-            query_ids = part["query_id"].take(row)
-            found.append(pa.table({"query_id": query_ids, "target_id": ids[column], "score": exact}))
+            found.append(pa.table([part["query_id"].take(row), ids[column], exact], names))
         return pa.concat_tables(found)
 
     n_parts = F.col("n_parts")

@@ -153,7 +153,7 @@ def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Split both sides of each heavy key into parts, and join every two under a key of their own."""
+    """Split both sides of each heavy key into parts, and give every two parts their own key."""
     spark = left.sparkSession
     budget, width = HOT_KEY_ROWS.get(spark), shuffle_width(spark)
     n_left, n_right = F.col("n_left"), F.col("n_right")

@@ -1,6 +1,7 @@
 """The results of ``queries.evaluation``, stated in DuckDB SQL."""
 
 from tastemesh.queries.inputs_sql import (
+    COUNTS,
     ERROR,
     HOLDOUT,
     RATED,
@@ -76,9 +77,7 @@ FROM errors LEFT JOIN (SELECT user_id, count(*) AS n FROM train GROUP BY 1) USIN
 GROUP BY 1
 """
 
-REPORT_MEASURES = f"""
-count(prediction) AS n_scored, count(*) FILTER (is_fallback) AS n_fallback,
-[{BUCKETS}] AS buckets, {RMSE} AS rmse"""
+REPORT_MEASURES = f"{COUNTS}, [{BUCKETS}] AS buckets, {RMSE} AS rmse"
 
 EVALUATION_REPORT_SQL = f"""
 WITH {HOLDOUT}, {overlaps("item_overlaps", "train")},

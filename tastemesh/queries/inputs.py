@@ -19,12 +19,14 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(load_history(spark, data_dir))
 
 
+def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct requests that name a user and an item."""
+    return interactions(read_table(spark, data_dir, "requests"))
+
+
 def load_ratings_and_requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """All current ratings and the distinct requests, both stored for repeated use."""
-    frames = [
-        bare_ratings(load_ratings(spark, data_dir)),
-        interactions(read_table(spark, data_dir, "requests")),
-    ]
+    frames = [bare_ratings(load_ratings(spark, data_dir)), load_requests(spark, data_dir)]
     return map_concurrently(spark, materialize, frames)
 
 

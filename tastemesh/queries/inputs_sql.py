@@ -41,7 +41,8 @@ latest_events AS (
 
 ERROR = "round(abs(prediction - rating), 9)"
 RMSE = f"sqrt(avg({ERROR} ** 2))"
-SCORE = f"count(prediction) AS n_scored, count(*) FILTER (is_fallback) AS n_fallback, {RMSE} AS rmse"
+COUNTS = "count(prediction) AS n_scored, count(*) FILTER (is_fallback) AS n_fallback"
+SCORE = f"{COUNTS}, {RMSE} AS rmse"
 
 
 def parsed_lines(name: str, table: str, n_fields: int, has_header: bool) -> str:
@@ -113,7 +114,8 @@ def user_based(name: str, train: str, requested: str, k: int | None = None) -> s
 {name} AS (
     SELECT user_id, item_id,
            round(coalesce(min(mean_rating), (SELECT avg(rating) FROM {train}))
-                 + coalesce(sum(similarity * deviation) / sum(abs(similarity)), 0), 9) AS prediction,
+                 + coalesce(sum(similarity * deviation) / sum(abs(similarity)), 0), 9)
+               AS prediction,
            count(similarity) AS n_neighbors, count(similarity) = 0 AS is_fallback
     FROM {requested}
     LEFT JOIN (SELECT user_id, avg(rating) AS mean_rating FROM {train} GROUP BY 1) USING (user_id)

@@ -138,7 +138,9 @@ def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.recommend_user_based(preparation.holdout_train(spark, data_dir))
 
 
-def recommend_item_based(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_item_based(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish ten unseen items for each user, from the closest neighbors of their items."""
     return publish_table(
         recommendation.recommend_item_based(load_ratings(spark, data_dir)),

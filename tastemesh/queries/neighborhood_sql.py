@@ -115,8 +115,8 @@ shares AS (
     FROM predicted_evidence
 )
 SELECT user_id, item_id, neighbor_id,
-       (row_number() OVER (
-           PARTITION BY user_id, item_id ORDER BY abs(contribution) DESC, neighbor_id))::INT AS rank,
+       (row_number() OVER (PARTITION BY user_id, item_id
+                           ORDER BY abs(contribution) DESC, neighbor_id))::INT AS rank,
        similarity, rating, contribution
 FROM shares QUALIFY rank <= 3
 """

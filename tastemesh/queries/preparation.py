@@ -6,9 +6,10 @@ from tastemesh.jobs.validation import validate_sources
 from tastemesh.operators import holdout, matrix, profiling, ratings
 from tastemesh.plans.branches import map_concurrently
 from tastemesh.plans.lineage import fresh_path, materialize
-from tastemesh.queries.inputs import load_history, load_holdout, load_ratings
+from tastemesh.queries.inputs import load_history, load_holdout, load_ratings, load_requests
 from tastemesh.schema import ITEMS, USERS
 from tastemesh.sources import csv_files
+from tastemesh.sources.lines import classify_table
 from tastemesh.sources.sinks import write_requests
 from tastemesh.sources.tables import read_table
 
@@ -25,12 +26,11 @@ def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = Fals
     With ``strict``, raise ``MalformedLineError`` at the first malformed line instead.
     """
 
-    def parse(table: str) -> DataFrame:
-        lines = csv_files.with_first_lines(read_table(spark, data_dir, table))
-        return csv_files.parse_lines(lines, LINE_TABLES[table])
+    def classify(table: str) -> DataFrame:
+        return classify_table(read_table(spark, data_dir, table), LINE_TABLES[table])
 
-    parsed = dict(zip(LINE_TABLES, map_concurrently(spark, parse, LINE_TABLES)))
-    return validate_sources(parsed, strict)
+    classified = dict(zip(LINE_TABLES, map_concurrently(spark, classify, LINE_TABLES)))
+    return validate_sources(classified, strict)
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +55,12 @@ def utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual ratings of the requested pairs, to score predictions against."""
-    requests = read_table(spark, data_dir, "requests")
-    return holdout.holdout_truth(load_ratings(spark, data_dir), requests)
+    return holdout.holdout_truth(load_ratings(spark, data_dir), load_requests(spark, data_dir))
 
 
 def holdout_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of the pairs that are not requested: a training set without leaks."""
-    requests = read_table(spark, data_dir, "requests")
-    return holdout.holdout_train(load_ratings(spark, data_dir), requests)
+    return holdout.holdout_train(load_ratings(spark, data_dir), load_requests(spark, data_dir))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +98,9 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.request_coverage(load_holdout(spark, data_dir))
 
 
-def holdout_random_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def holdout_random_split(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Mark a repeatable fifth of the ratings as tests, and write them as request files."""
     split = materialize(holdout.random_split(load_ratings(spark, data_dir)))
     write_requests(split.where("is_test"), f"{output or fresh_path(spark, 'split')}/requests")

@@ -19,7 +19,9 @@ def stream_user_means(spark: SparkSession, data_dir: str, output: str | None = N
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 
 
-def stream_item_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_item_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily activity per item, late events included, to spot trending and hot items."""
     job = ItemActivityJob(spark, output or fresh_path(spark, "item-activity"))
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
@@ -33,7 +35,9 @@ def stream_minhash_signatures(
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
 
 
-def stream_similar_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_similar_items(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The similar item pairs, added and retired as audiences grow."""
     job = SimilarItemsJob(spark, output or fresh_path(spark, "similar-items"))
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
@@ -48,7 +52,9 @@ def stream_score_requests(
     return job.catch_up(stream_table(spark, data_dir, "requests"))
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The daily error of user-based predictions on arriving ratings, to see the model go stale."""
     job = ErrorMonitorJob(spark, output or fresh_path(spark, "error-monitor"))
     job.prepare(load_ratings(spark, data_dir))

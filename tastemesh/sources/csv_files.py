@@ -1,42 +1,18 @@
-"""Positional CSV files of ratings, requests and item pairs.
+"""Readers for CSV files of ratings, requests, item pairs and results.
 
-Fields are split at every comma, without quoting, and those beyond a layout's columns are ignored.
-A file's first line is its header, and so is every copy of that line in the same file.
-
-The files are scanned as text because Spark's CSV reader skips empty lines, takes repeated headers
-for data, and cannot say on which line a value stood. Large files are still split among tasks.
+A ``path`` is a file, a folder or a glob. Malformed lines give no row: they are written as a table
+to ``quarantine`` if that is given, and with ``strict`` the first raises ``MalformedLineError``.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.functions.parsing import parse_id, parse_rating
-from tastemesh.plans.lineage import materialize
-from tastemesh.plans.skew import lookup
 from tastemesh.schema import ITEM_PAIR, RATING_KEY
+from tastemesh.sources.lines import CsvLayout, classify_scan, good_rows, parse_scan, with_origin
 from tastemesh.sources.tables import FILES_PER_BATCH
 
-FAULTS = ("short", "bad_id", "bad_rating")
-STATUSES = ("header", *FAULTS, "good")
-
-# For each column type: its parser, and the fault of a line that the parser rejects.
-FIELD_TYPES = {"bigint": (parse_id, "bad_id"), "double": (parse_rating, "bad_rating")}
-
-
-@dataclass(frozen=True)
-class CsvLayout:
-    """The names and types of a file's leading fields, and whether it starts with a header."""
-
-    schema: tuple[tuple[str, str], ...]
-    has_header: bool = True
-
-    @property
-    def columns(self) -> list[str]:
-        return [name for name, _ in self.schema]
-
-
 RATINGS_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double")))
 USER_ITEM_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint")))
 PAIRS_CSV = CsvLayout((("item_a", "bigint"), ("item_b", "bigint")), has_header=False)
@@ -44,15 +20,6 @@ SIMILAR_PAIRS_CSV = CsvLayout((*PAIRS_CSV.schema, ("jaccard", "double")), has_he
 PREDICTIONS_CSV = CsvLayout((*USER_ITEM_CSV.schema, ("prediction", "double")), has_header=False)
 
 
-class MalformedLineError(ValueError):
-    """A strict read met a line that is neither a header nor good."""
-
-    def __init__(self, file_name: str, line_no: int, fault: str) -> None:
-        super().__init__(f"{file_name}, line {line_no}: {fault.replace('_', ' ')}")
-        self.file_name = file_name
-        self.line_no = line_no
-
-
 def read_ratings(
     spark: SparkSession,
     path: str,
@@ -120,125 +87,20 @@ def read_csv(
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The good lines of a file, folder or glob, typed, with ``file_name`` and ``line_no``.
-
-    Malformed lines are written as a table to ``quarantine``, if it is given. With ``strict``,
-    the first of them raises ``MalformedLineError``.
-    """
-    return good_rows(scan_csv(spark, path, layout), layout, quarantine, strict)
+    """The layout's columns of every good line, with its ``file_name`` and ``line_no``."""
+    return good_rows(scan_csv(spark, path, layout), quarantine, strict)
 
 
 def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Every line of the files, as ``parse_lines`` gives it."""
-    text = _with_origin(spark.read.text(path, lineSep="\n"))
-    return parse_lines(number_lines(with_serial(text)), layout)
+    """Every line of the files, classified."""
+    text = with_origin(spark.read.text(path, lineSep="\n"))
+    return classify_scan(parse_scan(text, layout), layout)
 
 
-def stream_text(
+def stream_csv(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that arrive in a folder, in batches for ``with_serial`` and ``number_lines``."""
+    """The lines of the files that arrive in a folder. Pass each batch to ``parse_scan``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one seen would be ignored.
-    return _with_origin(reader.option("maxFileAge", "36500d").text(folder, lineSep="\n"))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def with_serial(text: DataFrame) -> DataFrame:
-    """Let each task count the lines of its file splits as it reads them."""
-    return text.withColumn("serial", F.monotonically_increasing_id())
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn ``serial`` into ``line_no`` and add the file's ``first_line``.
-
-    A table with one row per split says how many lines come before it, so no task has to see a
-    whole file.
-    """
-    split = ["file_path", "split_start"]
-    lines = materialize(text)
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    splits = materialize(
-        lines.groupBy(*split)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.max("serial").alias("last_serial"),
-            F.min_by("line_text", "serial").alias("opening"),
-        )
-        .select(
-            *split,
-            (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"),
-            F.first("opening").over(so_far).alias("first_line"),
-        )
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(splits, split).select("file_name", line_no, "line_text", "first_line")
-
-
-def with_first_lines(lines: DataFrame) -> DataFrame:
-    """Add ``first_line`` to a table of ``(file_name, line_no, line_text)``."""
-    first = lines.where(F.col("line_no") == 1).selectExpr("file_name", "line_text AS first_line")
-    return lookup(lines, first, "file_name", "left")
-
-
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the layout's columns and a ``status``: the first of ``STATUSES`` that fits the line."""
-    n_columns = len(layout.schema)
-    fields = F.col("fields")
-    is_header = F.lit(layout.has_header) & (F.col("line_text") == F.col("first_line"))
-    status = F.when(is_header, "header").when(F.size(fields) < n_columns, "short")
-    values = {}
-    for position, (name, data_type) in enumerate(layout.schema):
-        parse, fault = FIELD_TYPES[data_type]
-        values[name] = parse(F.get(fields, position))
-        status = status.when(F.col(name).isNull(), fault)
-    return (
-        lines.withColumn("fields", F.split("line_text", ",", n_columns + 1))
-        .withColumns(values)
-        .withColumn("status", status.otherwise("good"))
-        .drop("fields", "first_line")
-    )
-
-
-def good_rows(
-    parsed: DataFrame, layout: CsvLayout, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Set the malformed lines aside, or stop at one, and return the good ones."""
-    if quarantine:
-        malformed = parsed.where(_is_malformed()).drop(*layout.columns)
-        malformed.write.mode("overwrite").parquet(quarantine)
-    if strict:
-        require_well_formed(parsed)
-    return parsed.where(F.col("status") == "good").select(*layout.columns, "file_name", "line_no")
-
-
-def require_well_formed(parsed: DataFrame) -> None:
-    """Raise ``MalformedLineError`` for the first malformed line, if there is one."""
-    malformed = parsed.where(_is_malformed()).select("file_name", "line_no", "status")
-    if first := malformed.orderBy("file_name", "line_no").first():
-        raise MalformedLineError(*first)
-
-
-def file_report(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """Per file: its lines by status, its first malformed line, and whether it has none."""
-    if strict:
-        require_well_formed(parsed)
-    report = parsed.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES),
-        F.min(F.when(_is_malformed(), F.col("line_no"))).alias("first_bad_line"),
-    )
-    return report.withColumn("passes", F.col("first_bad_line").isNull())
-
-
-def _is_malformed() -> Column:
-    return F.col("status").isin(*FAULTS)
+    return with_origin(reader.option("maxFileAge", "36500d").text(folder, lineSep="\n"))

@@ -11,7 +11,7 @@ from tastemesh.filesystem import committed_children
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import as_stored
 from tastemesh.plans.ranking import top_k
-from tastemesh.sources.tables import empty_table
+from tastemesh.sources.tables import empty_table, publish_table
 
 SNAPSHOT, DELTA = "snapshot", "delta"
 
@@ -84,6 +84,12 @@ class KeyedTable:
             else:
                 self._write(changes, version, DELTA)
 
+    def upsert_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
+        """``upsert`` the rows that are new or, in these columns, higher than the stored row."""
+        held = self.read().select(*self.key, F.struct(*order).alias("_held"))
+        wins = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+        self.upsert(version, rows.join(held, list(self.key), "left").where(wins))
+
     def _patch(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes.select(*self.key), list(self.key), "left_anti")
         return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(kept)
@@ -105,4 +111,4 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self._folder(version, kind))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(version, kind))
+        publish_table(rows, self._folder(version, kind))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh import schema
+from tastemesh.filesystem import WRITE_COMMIT_MARKER
 from tastemesh.plans.lineage import as_stored
 
 TABLE_SCHEMAS = {
@@ -50,5 +51,5 @@ def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
 
 def publish_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").option(WRITE_COMMIT_MARKER, True).parquet(path)
     return as_stored(frame.sparkSession.read.schema(frame.schema).parquet(path))

@@ -9,16 +9,16 @@ from tastemesh.operators.ratings import mean_ratings
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.skew import lookup
 from tastemesh.schema import RATING_KEY, USERS
-from tastemesh.sources import csv_files
-from tastemesh.sources.csv_files import RATINGS_CSV
+from tastemesh.sources.csv_files import RATINGS_CSV, last_lines
 from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.lines import classify_scan, good_rows, parse_scan
 from tastemesh.streaming.job import StreamingJob
 
 LATE_AFTER_MICROSECONDS = 3600 * 1_000_000
 
 
 class RatingFilesJob(StreamingJob):
-    """From ``csv_files.stream_text`` to the rating and ``file_name`` of each pair's last line.
+    """From ``csv_files.stream_csv`` to the rating and ``file_name`` of each pair's last line.
 
     Lines are ordered by file name and line number, not by arrival. Malformed lines go to the
     ``quarantine`` folder.
@@ -30,16 +30,12 @@ class RatingFilesJob(StreamingJob):
         return self._table("ratings", schema, RATING_KEY)
 
     def _receive(self, batch: DataFrame) -> DataFrame:
-        return super()._receive(csv_files.with_serial(batch))
+        return super()._receive(parse_scan(batch, RATINGS_CSV))
 
     def commit(self, version: int, batch: DataFrame) -> None:
-        parsed = csv_files.parse_lines(csv_files.number_lines(batch), RATINGS_CSV)
-        rows = csv_files.good_rows(parsed, RATINGS_CSV, f"{self.path}/quarantine/version={version}")
-        position = F.struct("file_name", "line_no")
-        held = self._ratings.read().select(*RATING_KEY, position.alias("held"))
-        wins = F.col("held").isNull() | (position > F.col("held"))
-        winners = csv_files.last_lines(rows).join(held, RATING_KEY, "left").where(wins)
-        self._ratings.upsert(version, winners)
+        quarantine = f"{self.path}/quarantine/version={version}"
+        rows = good_rows(classify_scan(batch, RATINGS_CSV), quarantine)
+        self._ratings.upsert_newer(version, last_lines(rows), ["file_name", "line_no"])
 
     def result(self) -> DataFrame:
         return self._ratings.read().drop("line_no")

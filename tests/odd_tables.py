@@ -36,12 +36,14 @@ def _stars():
 
 
 def _time():
-    return NEW_YEAR + timedelta(days=_random.choice([-400, -30, 0, 0, 90]), hours=_random.randint(-2, 2))
+    days = _random.choice([-400, -30, 0, 0, 90])
+    return NEW_YEAR + timedelta(days, hours=_random.randint(-2, 2))
 
 
 def _history():
     pairs = [(user, HOT_ITEM) for user in USERS] + [(user, WARM_ITEM) for user in USERS[:35]]
-    pairs += [(user, item) for user in USERS for item in _random.sample(ITEMS, _random.randint(0, 9))]
+    for user in USERS:
+        pairs += [(user, item) for item in _random.sample(ITEMS, _random.randint(0, 9))]
     pairs += [(HOT_USER, item) for item in [*ITEMS, *range(300, 312)]]
     pairs += [(item + 200, item) for item in range(303, 312)]
     pairs += [(user, copy) for user in (1, 2, 3) for copy in range(100, 125)]
@@ -57,7 +59,8 @@ def _history():
 
 HISTORY = _history()
 RATED_PAIRS = [row[:2] for row in HISTORY]
-REQUESTS = [*_random.choices(RATED_PAIRS, k=130), (None, 1), (1, None), (777, 1), (1, 777), (7, 777)]
+REQUESTS = [*_random.choices(RATED_PAIRS, k=130), (None, 1), (1, None)]
+REQUESTS += [(777, 1), (1, 777), (7, 777)]
 REQUESTS += [pair for pair in RATED_PAIRS if pair[0] == 20] + [(777, 777), (30, 100), (900, 1)]
 JUDGED = [(100, 101), (101, 100), (249, 250), (HOT_ITEM, WARM_ITEM), (HIGHEST_ID, LOWEST_ID)]
 JUDGED += [(5, 5), (None, 1), (1, 777), (777, 778), (300, 303), (239, 100)]
@@ -125,7 +128,8 @@ def write_rows(path: Path, table: str, rows) -> None:
     fields = [field.split() for field in TABLE_SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, tables) -> str:

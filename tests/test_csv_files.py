@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tastemesh.functions.parsing import parse_id, parse_rating
 from tastemesh.schema import PAIR_SCHEMA, REQUEST_SCHEMA
 from tastemesh.sources import csv_files, sinks
+from tastemesh.sources.lines import MalformedLineError
 from tests.support import assert_same_rows, by_key, rows_of, text_lines
 
 IDS = {"007": 7, "+7": 7, " \t-7\r": -7, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
-NOT_IDS = ["", "7.0", "7 7", "1e3", "7L", "-", "NULL", '"7"', "٧", "7 ", "7 ", "7\0"]
-NOT_IDS += [str(2**63)]
+NOT_IDS = ["", "7.0", "7 7", "1e3", "7L", "-", "NULL", '"7"', "7\0", str(2**63)]
+NOT_IDS += ["\N{ARABIC-INDIC DIGIT SEVEN}", "7\N{NO-BREAK SPACE}", "7\N{LINE SEPARATOR}"]
 RATINGS = {"4": 4.0, "4.": 4.0, ".5": 0.5, "3.5e+00": 3.5, " -1E2\x0b": -100.0, "1e-999": 0.0}
 NOT_RATINGS = ["", ".", "NaN", "Infinity", "inf", "1e999", "4d", "0x1p2", "1e", "n/a", "3½", "1_0"]
 
 
 @pytest.mark.parametrize(
-    ("parse", "accepted", "rejected"), [(parse_id, IDS, NOT_IDS), (parse_rating, RATINGS, NOT_RATINGS)]
+    ("parse", "accepted", "rejected"),
+    [(parse_id, IDS, NOT_IDS), (parse_rating, RATINGS, NOT_RATINGS)],
 )
 def test_field_parsers(spark, parse, accepted, rejected):
     expected = accepted | dict.fromkeys(rejected)
@@ -41,7 +43,7 @@ def test_headers_are_per_file_and_malformed_lines_are_quarantined(spark, tmp_pat
 
 
 def test_line_numbers_and_headers_hold_across_the_splits_of_a_file(spark, tmp_path):
-    lines = ["0,0,9" if number % 50 == 1 else f"1,{number % 3},{number}" for number in range(1, 400)]
+    lines = ["0,0,9" if n % 50 == 1 else f"1,{n % 3},{n}" for n in range(1, 400)]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"user,item,stars\n1,0,2\n"))
     session = spark.newSession()
@@ -64,7 +66,7 @@ def test_a_strict_read_names_the_first_malformed_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user,item,stars\n1,2,3\n")
     assert csv_files.read_ratings(spark, str(tmp_path), strict=True).count() == 1
     (tmp_path / "b.csv").write_text("user,item,stars\n1,2,3\n1,2,many\n1\n")
-    with pytest.raises(csv_files.MalformedLineError, match="b.csv, line 3: bad rating"):
+    with pytest.raises(MalformedLineError, match="b.csv, line 3: bad rating"):
         csv_files.read_ratings(spark, str(tmp_path), strict=True)
 
 
@@ -77,7 +79,8 @@ def test_results_are_written_in_numeric_order_and_replace_earlier_ones(strained,
 
     expected = ["-5, 1099511627776, -2.5", "2, 2, ", "2, 10, 1.0E-9", "10, 1, 0.3333333333333333"]
     assert text_lines(path) == expected
-    assert set(rows_of(csv_files.read_results(strained, path, csv_files.PREDICTIONS_CSV))) == set(rows)
+    read_back = csv_files.read_results(strained, path, csv_files.PREDICTIONS_CSV)
+    assert set(rows_of(read_back)) == set(rows)
 
 
 def test_request_and_pair_files_can_be_read_back(strained, tmp_path):

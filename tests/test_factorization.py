@@ -46,7 +46,8 @@ def test_a_planted_matrix_is_recovered_with_and_without_shards(request, session)
     split = planted_split(request.getfixturevalue(session))
     trainer = als.AlsTrainer(split.train)
     assert trainer.is_sharded == (session == "strained")
-    predictions, truth = by_key(trainer.fit(AlsSettings()).predict(split.requests)), by_key(split.truth)
+    predictions = by_key(trainer.fit(AlsSettings()).predict(split.requests))
+    truth = by_key(split.truth)
     assert predictions.keys() == truth.keys()
     assert brute_force.rmse(predictions, truth) < 0.3 * statistics.pstdev(truth.values())
 
@@ -60,7 +61,8 @@ def test_the_saved_model_scores_exactly_the_warm_requests(spark, odd_dir, tmp_pa
     assert {key: n_ratings for key, (n_ratings, _) in factors.items()} == counts
     assert scored.keys() == WARM
     for (user, item), (prediction, rating) in scored.items():
-        assert prediction == pytest.approx(np.dot(factors["user", user][1], factors["item", item][1]))
+        product = np.dot(factors["user", user][1], factors["item", item][1])
+        assert prediction == pytest.approx(product)
         assert rating == RATINGS.get((user, item))
 
 
@@ -119,7 +121,8 @@ def test_similar_items_have_the_highest_cosines(spark, odd_dir):
     directions = {item: np.divide(vector, np.linalg.norm(vector) or 1) for item, *_, vector in rows}
     assert len(rows) == 10 * len({item for _, item in RATINGS})
     for item, rank, neighbor, cosine, _ in rows:
-        cosines = {other: directions[item] @ directions[other] for other in directions if other != item}
+        cosines = {other: directions[item] @ directions[other] for other in directions}
+        del cosines[item]
         best = sorted(cosines.values())[-rank]
         assert (cosine, cosines[neighbor]) == pytest.approx((best, best))
 

@@ -71,7 +71,7 @@ def test_item_based_job_returns_both_variants(spark, ratings, requests, tmp_path
         assert returned == pytest.approx(EXPECTED[method], abs=1e-9)
 
 
-def test_comparison_reports_the_errors_of_the_written_predictions(spark, ratings, requests, tmp_path):
+def test_comparison_reports_the_errors_of_what_it_wrote(spark, ratings, requests, tmp_path):
     report = by_key(comparison.compare_methods_job(spark, ratings, requests, f"{tmp_path}/out"), 1)
     assert report.keys() == prediction.METHODS.keys()
     for method, (n_requested, n_scored, buckets, rmse, rmse_requested) in report.items():
@@ -101,7 +101,8 @@ def test_comparison_redoes_only_unfinished_or_stale_methods(
 
     def rerun():
         calls.clear()
-        assert comparison.compare_methods_job(spark, ratings, requests, f"{tmp_path}/out").count() == 2
+        report = comparison.compare_methods_job(spark, ratings, requests, f"{tmp_path}/out")
+        assert report.count() == 2
         return sorted(calls)
 
     for module in (prediction, comparison):

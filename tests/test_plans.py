@@ -52,9 +52,8 @@ def test_lookup_spreads_a_hot_key(strained, skewed):
 
 def test_group_totals_and_row_numbers_equal_windows(skewed):
     group = Window.partitionBy("key")
-    expected = skewed.withColumns(
-        {"total": F.sum("value").over(group), "n": F.row_number().over(group.orderBy(F.desc("value")))}
-    )
+    number = F.row_number().over(group.orderBy(F.desc("value")))
+    expected = skewed.withColumns({"total": F.sum("value").over(group), "n": number})
     totaled = skew.with_totals(skewed, "key", total=F.sum("value"))
     numbered = ranking.row_numbers(totaled, "key", [F.desc("value")], "n")
     assert_same_rows(rows_of(numbered), rows_of(expected))
@@ -144,7 +143,8 @@ def test_top_dot_products_equal_a_full_comparison(strained, unit_length):
         return strained.createDataFrame(enumerate(vectors.tolist()), [name, "vector"])
 
     excluded = strained.createDataFrame(np.argwhere(barred).tolist(), ["query_id", "target_id"])
-    found = top_dot_products(frame(queries, "query_id"), frame(targets, "target_id"), 3, 5, excluded)
+    sides = frame(queries, "query_id"), frame(targets, "target_id")
+    found = top_dot_products(*sides, n_dims=3, k=5, excluded=excluded)
 
     scores = np.where(barred, -np.inf, queries @ targets.T)
     best = -np.sort(-scores, axis=1)[:, :5]

@@ -102,8 +102,8 @@ def test_new_items_are_matched_to_known_ones_only(strained, odd_dir):
 def test_a_panel_that_seats_everyone_is_exact(strained, odd_dir):
     split = inputs.load_holdout(strained, odd_dir)
     predictions = predict_user_based(split.train, split.requests, panel_size=1000)
-    expected = brute_force.user_based(TRAIN, REQUESTED)
-    assert by_key(predictions.drop("n_neighbors", "is_fallback")) == pytest.approx(expected, abs=1e-8)
+    values = by_key(predictions.drop("n_neighbors", "is_fallback"))
+    assert values == pytest.approx(brute_force.user_based(TRAIN, REQUESTED), abs=1e-8)
 
 
 def test_capped_predictions_are_nearly_as_accurate(spark, larger_dir):

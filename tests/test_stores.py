@@ -22,7 +22,7 @@ def table(spark, tmp_path):
 
 
 def rows(spark, keys, value):
-    return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id key", f"{value} value")
+    return spark.range(keys.start, keys.stop).selectExpr("id AS key", f"{value} AS value")
 
 
 def events(spark, *changes):

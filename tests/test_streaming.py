@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tastemesh.queries import streams, streams_sql
 from tastemesh.queries.inputs import load_ratings
 from tastemesh.queries.maintenance_sql import MERGE_RATING_EVENTS_SQL
-from tastemesh.sources.csv_files import stream_text
+from tastemesh.sources.csv_files import stream_csv
 from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.tables import stream_table
 from tastemesh.streaming.models import AlsRefreshJob, ErrorMonitorJob, ScoreRequestsJob
@@ -97,7 +97,7 @@ def test_the_factor_model_follows_the_merged_ratings(
 def test_the_last_line_wins_whatever_the_order_of_arrival(spark, tmp_path, run_with_a_stop):
     (tmp_path / "in").mkdir()
     job = RatingFilesJob(spark, f"{tmp_path}/job")
-    files = stream_text(spark, f"{tmp_path}/in", files_per_batch=1)
+    files = stream_csv(spark, f"{tmp_path}/in", files_per_batch=1)
     # The corrupt lines are made up for the test.
     (tmp_path / "in/b.csv").write_text("1,1,9\n1,1,1\n1,1,2\n1,1,9\n2,2,1\noops\n")
     assert by_key(job.catch_up(files)) == {(1, 1): (2, "b.csv"), (2, 2): (1, "b.csv")}

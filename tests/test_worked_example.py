@@ -112,4 +112,5 @@ def test_error_buckets_are_closed_on_the_left(spark):
 def test_only_pairs_in_both_sets_are_true_positives(spark):
     found = spark.createDataFrame([(10, 20), (10, 30), (20, 50)], PAIR_SCHEMA)
     listed = spark.createDataFrame(list(SIMILAR), PAIR_SCHEMA)
-    assert rows_of(evaluation.pair_precision_recall(found, listed)) == [(3, 7, 2, 1, 5, 2 / 3, 2 / 7)]
+    report = evaluation.pair_precision_recall(found, listed)
+    assert rows_of(report) == [(3, 7, 2, 1, 5, 2 / 3, 2 / 7)]
