@@ -64,13 +64,9 @@ class Banding:
         """Signature values per band."""
         return len(self.hashes) // self.n_bands
 
-    def bands(self, signature: str = "signature") -> Column:
-        """Generator: one ``(band, band_key)`` row for each band of a signature."""
-        runs = (
-            f"slice(`{signature}`, {band * self.width + 1}, {self.width})"
-            for band in range(self.n_bands)
-        )
-        return F.posexplode(F.expr(f"array({', '.join(runs)})")).alias("band", "band_key")
+    def band_key(self, signature: Column | str, band: Column) -> Column:
+        """The signature values of one band, counted from 0."""
+        return F.slice(signature, band * self.width + 1, self.width)
 
     def selection_probability(self, jaccard: Column) -> Column:
         """The chance that ideal hashes put two sets of this similarity in a common bucket."""

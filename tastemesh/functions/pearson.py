@@ -20,16 +20,19 @@ NOISE_PER_TERM = 4e-16
 
 def moment_terms(a: str, b: str) -> dict[str, Column]:
     """What two columns of aligned ratings add to each of ``MOMENTS``; 0 if either is null."""
-    terms = ("1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")
     return {
         name: F.expr(f"if({a} IS NULL OR {b} IS NULL, 0, {term})")
-        for name, term in zip(MOMENTS, terms)
+        for name, term in _products(a, b).items()
     }
 
 
 def moment_sums(a: str, b: str) -> list[Column]:
-    """Aggregates: the ``MOMENTS`` of two columns of aligned ratings."""
-    return [F.sum(term).alias(name) for name, term in moment_terms(a, b).items()]
+    """Aggregates: the ``MOMENTS`` of two columns of aligned ratings without nulls."""
+    return [F.expr(f"sum({term}) AS {name}") for name, term in _products(a, b).items()]
+
+
+def _products(a: str, b: str) -> dict[str, str]:
+    return dict(zip(MOMENTS, ("1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")))
 
 
 def pearson() -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tastemesh.functions.minhash import DEFAULT_BANDING, Banding
 from tastemesh.functions.numeric import total
 from tastemesh.functions.sets import overlap_columns, reaches
-from tastemesh.operators.evaluation import confusion_columns
-from tastemesh.operators.ratings import as_entries, interactions
+from tastemesh.operators.evaluation import confusion
+from tastemesh.operators.ratings import as_entries, interactions, unordered_pairs
 from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import concurrently, map_concurrently
 from tastemesh.plans.components import connected_components
@@ -23,7 +23,6 @@ from tastemesh.plans.pairing import pair_totals, shared_tokens, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
 from tastemesh.plans.skew import lookup, with_totals
 from tastemesh.schema import ITEM_PAIR, ITEMS, USERS
-from tastemesh.sources.csv_files import unordered_pairs
 
 THRESHOLD = 0.5
 
@@ -74,7 +73,7 @@ def listed_pair_jaccard(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _listed_overlaps(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    listed = materialize(unordered_pairs(pairs).toDF("id_a", "id_b"))
+    listed = unordered_pairs(pairs).toDF("id_a", "id_b")
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     sized = materialize(with_both_ends(listed, sizes, "left").fillna(0))
     counts = (
@@ -119,19 +118,16 @@ def threshold_sweep(
         lambda: family.exact_links(min(percentages) / 100),
         lambda: _listed_overlaps(family.members, pairs),
     )
-    overlap = [F.col("n_intersection"), F.col("n_union")]
-    tallies = links.select(*overlap, pairs_in_link().alias("found")).unionByName(
-        listed.select(*overlap, F.lit(1).alias("listed")), allowMissingColumns=True
+    n_intersection, n_union = F.col("n_intersection"), F.col("n_union")
+    tallies = links.select(n_intersection, n_union, pairs_in_link().alias("found")).unionByName(
+        listed.select(n_intersection, n_union, F.lit(1).alias("listed")), allowMissingColumns=True
     )
 
     def row(percentage: int) -> dict[str, Column]:
-        similar = reaches(*overlap, percentage / 100)
+        similar = (n_union > 0) & reaches(n_intersection, n_union, percentage / 100)
         n_found, tp = (total(F.when(similar, F.col(name))) for name in ("found", "listed"))
-        return {"threshold_pct": F.lit(percentage)} | confusion_columns(tp, n_found, n_listed)
+        return {"threshold_pct": F.lit(percentage), **confusion(tp, n_found, total("listed"))}
 
-    # Two items without raters have an empty union, which must not count as similar.
-    tallies = tallies.withColumn("n_union", F.greatest("n_union", F.lit(1)))
-    n_listed = total("listed")
     return aggregate_rows(tallies, map(row, percentages))
 
 

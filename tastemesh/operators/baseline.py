@@ -10,6 +10,9 @@ from tastemesh.plans.lineage import materialize
 from tastemesh.plans.skew import SkewedKey, lookup
 from tastemesh.schema import ITEMS, RATING_KEY, USERS, Side
 
+# The sweeps of one plan share its shuffles of the ratings. Longer plans take long to optimize.
+SWEEPS_PER_PLAN = 5
+
 
 def predict_bias_baseline(
     train: DataFrame, requests: DataFrame, sweeps: int = 10, damping: float = 5.0
@@ -36,8 +39,10 @@ def predict_bias_baseline(
         )
 
     with_user_bias = train.withColumn("user_bias", F.lit(0.0))
-    for _ in range(sweeps):
-        items = materialize(refit(ITEMS, with_user_bias, "user_bias"))
+    for sweep in range(1, sweeps + 1):
+        items = refit(ITEMS, with_user_bias, "user_bias")
+        if sweep % SWEEPS_PER_PLAN == 0:
+            items = materialize(items)
         users = refit(USERS, lookup(train, items, by_item), "item_bias")
         with_user_bias = lookup(train, users, by_user)
 

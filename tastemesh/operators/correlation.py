@@ -28,20 +28,22 @@ def co_ratings(ratings: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def weight_columns() -> dict[str, Column]:
-    """From a pair's moments: each side's mean over the shared entries, and their correlation."""
-    return {
-        "mean_a": F.expr("sum_a / n_shared"),
-        "mean_b": F.expr("sum_b / n_shared"),
-        "similarity": pearson(),
-    }
+def with_weights(moments: DataFrame) -> DataFrame:
+    """Add the means over the shared entries, ``mean_a`` and ``mean_b``, and the ``similarity``."""
+    # The generator keeps later filters from being pushed into the formula. Each would get a copy
+    # of it, and the generated method would outgrow what the JVM compiles.
+    return moments.select(
+        "*",
+        F.expr("sum_a / n_shared AS mean_a"),
+        F.expr("sum_b / n_shared AS mean_b"),
+        F.explode(F.array(pearson())).alias("similarity"),
+    )
 
 
 def similarities(moments: DataFrame, side: Side) -> DataFrame:
-    """Per pair, such as ``(item_a, item_b)``: ``n_shared`` and the ``weight_columns``."""
-    weights = weight_columns()
-    weighed = moments.withColumns(weights).select("id_a", "id_b", "n_shared", *weights)
-    return weighed.withColumnsRenamed(side.pair_names)
+    """Per pair, such as ``(item_a, item_b)``: ``n_shared`` and what ``with_weights`` adds."""
+    columns = ["id_a", "id_b", "n_shared", "mean_a", "mean_b", "similarity"]
+    return with_weights(moments).select(columns).withColumnsRenamed(side.pair_names)
 
 
 def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:

@@ -143,7 +143,7 @@ def ranking_metrics(
     return aggregate_rows(users.unionByName(items, allowMissingColumns=True), map(row, cutoffs))
 
 
-def confusion_columns(tp: Column, n_found: Column, n_listed: Column) -> dict[str, Column]:
+def confusion(tp: Column, n_found: Column, n_listed: Column) -> dict[str, Column]:
     """True and false positives, false negatives, precision and recall; null for a zero divisor."""
     return {
         "tp": tp,
@@ -161,4 +161,4 @@ def pair_precision_recall(found: DataFrame, listed: DataFrame) -> DataFrame:
     )
     sizes = {"n_found": F.count("found"), "n_listed": F.count("listed")}
     tp = F.count_if(F.col("found") & F.col("listed"))
-    return aggregate_rows(both, [sizes | confusion_columns(tp, **sizes)])
+    return aggregate_rows(both, [sizes | confusion(tp, **sizes)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.correlation import anchored_moments, weight_columns
+from tastemesh.operators.correlation import anchored_moments, with_weights
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
 from tastemesh.plans.branches import union_all
@@ -78,8 +78,7 @@ def _weighed_meetings(stream: PairStream) -> DataFrame:
         F.expr("anchor_asked_b AND anchor_rating_a IS NOT NULL AS b_asks_anchor"),
     )
     weights = (
-        moments.where("n_shared > 1")
-        .withColumns(weight_columns())
+        with_weights(moments.where("n_shared > 1"))
         .where("similarity != 0")
         .selectExpr("*", "stack(3, 'probes', 'a', 'b') AS asker")
         .where(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.functions.minhash import DEFAULT_BANDING, Banding, merge_signatures
 from tastemesh.operators.audience import THRESHOLD
-from tastemesh.operators.lsh import SIGNATURE_SCHEMA, minhash_signatures
+from tastemesh.operators.lsh import SIGNATURE_SCHEMA, minhash_signatures, with_buckets
 from tastemesh.operators.ratings import interactions
-from tastemesh.operators.set_join import SetFamily, bucket_id
+from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import concurrently
 from tastemesh.plans.copies import expand_links_between
 from tastemesh.plans.lineage import materialize
@@ -79,11 +79,8 @@ class ItemIndex:
 
     def _raters_near(self, signatures: DataFrame) -> DataFrame:
         """The raters of the known items that share a bucket with one of the signatures."""
-
-        def buckets(signed: DataFrame) -> DataFrame:
-            return signed.select("item_id", self.banding.bands()).select("item_id", bucket_id())
-
-        probed = buckets(signatures).select("bucket").distinct()
-        nearby = lookup(buckets(self._signatures.read()), probed, "bucket", "left_semi")
+        probed = with_buckets(signatures, self.banding).select("bucket").distinct()
+        known = with_buckets(self._signatures.read(), self.banding)
+        nearby = lookup(known, probed, "bucket", "left_semi")
         items = materialize(nearby.select("item_id").distinct())
         return lookup(self._raters.read(), items, "item_id", "left_semi")

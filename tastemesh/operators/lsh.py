@@ -1,8 +1,6 @@
-"""The steps of MinHash search over item audiences, and reports for choosing its settings."""
+"""The steps of MinHash search over item audiences: signatures, buckets and candidates."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.minhash import (
@@ -12,24 +10,12 @@ from tastemesh.functions.minhash import (
     HashFamily,
     agreement,
 )
-from tastemesh.functions.numeric import total
-from tastemesh.operators.ratings import with_both_ids
-from tastemesh.operators.set_join import SetFamily
-from tastemesh.plans.branches import concurrently
-from tastemesh.plans.copies import (
-    LINK_ENDS,
-    expand_links,
-    leaders,
-    pairs_in_link,
-    self_links,
-    with_leaders,
-)
+from tastemesh.operators.ratings import unordered_pairs, with_both_ids
+from tastemesh.plans.copies import expand_links, leaders, self_links, with_leaders
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, with_both_ends
-from tastemesh.plans.reports import aggregate_rows
-from tastemesh.plans.skew import SkewedKey, cluster, with_totals
+from tastemesh.plans.skew import SkewedKey, cluster, every_part, with_totals
 from tastemesh.schema import ITEM_PAIR, ITEMS, RATING_KEY
-from tastemesh.sources.csv_files import unordered_pairs
 
 SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
 
@@ -44,101 +30,45 @@ def minhash_signatures(rows: DataFrame, hashes: HashFamily = DEFAULT_HASHES) ->
 
 def lsh_bands(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """``(item_id, band, band_key, bucket_size)``: each item's bucket in each band."""
-    bands = materialize(signatures).select("item_id", banding.bands())
+    bands = with_bands(materialize(signatures), banding).drop("signature")
     bucket = SkewedKey.measure(bands, "band", "band_key")
     return with_totals(bands, bucket, bucket_size=F.count("*"))
 
 
 def lsh_candidates(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """``(item_a, item_b, n_bands)`` for every pair that shares a bucket, however large."""
-    signed = _group_equal_signatures(signatures)
-    links = _bucket_links(signed, banding, F.count("*").cast("int").alias("n_bands"))
-    links = links.unionByName(self_links(signed, F.lit(banding.n_bands).alias("n_bands")))
-    return expand_links(links, signed).withColumnsRenamed(ITEMS.pair_names)
+    signed = materialize(signatures).withColumnRenamed("item_id", "id")
+    grouped = materialize(with_leaders(signed, "signature"))
+    between_groups = pair_totals(
+        bucket_entries(leaders(grouped), banding, "n_copies").drop("band"),
+        [F.count("*").cast("int").alias("n_bands")],
+        carry=["n_copies_a", "n_copies_b"],
+    )
+    links = between_groups.unionByName(self_links(grouped, F.lit(banding.n_bands).alias("n_bands")))
+    return expand_links(links, grouped).withColumnsRenamed(ITEMS.pair_names)
 
 
-def estimate_pair_jaccard(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(item_a, item_b, estimate)`` for the listed pairs whose items both have a signature."""
-    listed = materialize(unordered_pairs(pairs).toDF("id_a", "id_b"))
-    signed = with_both_ends(listed, materialize(signatures).withColumnRenamed("item_id", "id"))
-    estimate = agreement("signature_a", "signature_b").alias("estimate")
-    return signed.withColumnsRenamed(ITEMS.pair_names).select(*ITEM_PAIR, estimate)
+def with_bands(signed: DataFrame, banding: Banding) -> DataFrame:
+    """Repeat each row for every ``band`` of its ``signature``, with that band's ``band_key``."""
+    banded = signed.withColumn("band", every_part(banding.n_bands))
+    return banded.withColumn("band_key", banding.band_key("signature", F.col("band")))
 
 
-def lsh_band_sweep(
-    rows: DataFrame,
-    band_counts: Sequence[int] = (40, 20, 10, 8, 5),
-    threshold: float = 0.5,
-    hashes: HashFamily = DEFAULT_HASHES,
-) -> DataFrame:
-    """Per number of ``bands``: the candidates it yields, and how many true pairs are among them.
-
-    One pass records at which positions each pair's signatures agree, which decides all layouts.
-    """
-    if len(hashes) > 63:
-        raise ValueError("a band sweep takes at most 63 hashes")
-    layouts = [Banding(hashes, n_bands) for n_bands in band_counts]
-    family = SetFamily.of(rows, ITEMS, hashes=hashes)
-    position_mask = F.expr("bit_or(shiftleft(1L, token.band)) AS mask")
-    agreeing, true_links = concurrently(
-        rows.sparkSession,
-        lambda: _bucket_links(family.sets, Banding(hashes, len(hashes)), position_mask),
-        lambda: materialize(family.exact_links(threshold)),
-    )
-    candidates = agreeing.unionByName(self_links(family.sets, F.lit(-1).alias("mask")))
-    weight = pairs_in_link()
-    links = candidates.select("id_a", "id_b", "mask", weight.alias("as_candidate")).join(
-        true_links.select("id_a", "id_b", weight.alias("as_true")), ["id_a", "id_b"], "full"
-    )
+def with_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
+    """``with_bands``, with band and key hashed into one ``bucket``. Buckets may rarely collide."""
+    hashed = with_bands(signed, banding).withColumn("bucket", F.xxhash64("band", "band_key"))
+    return hashed.drop("signature", "band", "band_key")
 
-    def row(layout: Banding) -> dict[str, Column]:
-        runs = ((2**layout.width - 1) << band * layout.width for band in range(layout.n_bands))
-        selected = F.expr(" OR ".join(f"(mask & {run}L) = {run}L" for run in runs))
-        return {
-            "bands": F.lit(layout.n_bands),
-            "n_candidates": total(F.when(selected, F.col("as_candidate"))),
-            "n_true": total("as_true"),
-            "n_found": total(F.when(selected, F.col("as_true"))),
-        }
-
-    sweep = aggregate_rows(links, map(row, layouts))
-    return sweep.withColumn("pair_recall", F.try_divide("n_found", "n_true"))
-
-
-def lsh_recall_curve(rows: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
-    """Per tenth of Jaccard similarity: the ``observed`` and ``expected`` share of candidates."""
-    family = SetFamily.of(rows, ITEMS, hashes=banding.hashes)
-    overlapping, candidates = concurrently(
-        rows.sparkSession,
-        family.overlapping_links,
-        lambda: materialize(_bucket_links(family.sets, banding, F.count("*").alias("n_bands"))),
-    )
-    weight = pairs_in_link()
-    is_candidate = F.col("n_bands").isNotNull() | (F.col("id_a") == F.col("id_b"))
-    n_pairs, n_candidates = F.sum(weight), total(F.when(is_candidate, weight))
-    expected = F.sum(weight * banding.selection_probability(F.col("jaccard")))
-    return (
-        overlapping.join(candidates, LINK_ENDS, "left")
-        .groupBy(F.expr("cast(10 * n_intersection div n_union AS int) AS level"))
-        .agg(
-            n_pairs.alias("n_pairs"),
-            n_candidates.alias("n_candidates"),
-            (n_candidates / n_pairs).alias("observed"),
-            (expected / n_pairs).alias("expected"),
-        )
-    )
 
+def bucket_entries(signed: DataFrame, banding: Banding, *columns: str) -> DataFrame:
+    """For each ``id`` and ``band``, an entry whose token names the bucket exactly."""
+    token = "band || string(band_key) AS token"
+    return with_bands(signed, banding).selectExpr("id", "band", token, *columns)
 
-def _group_equal_signatures(signatures: DataFrame) -> DataFrame:
-    signed = materialize(signatures).withColumnRenamed("item_id", "id")
-    return materialize(with_leaders(signed, "signature"))
 
-
-def _bucket_links(signed: DataFrame, banding: Banding, aggregate: Column) -> DataFrame:
-    """Links between leaders that share a bucket, aggregated over the buckets that they share."""
-    entries = (
-        leaders(signed)
-        .select("id", "n_copies", banding.bands())
-        .select("id", "n_copies", F.expr("band || string(band_key) AS token"))
-    )
-    return pair_totals(entries, [aggregate], carry=["n_copies_a", "n_copies_b"])
+def estimate_pair_jaccard(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(item_a, item_b, estimate)`` for the listed pairs whose items both have a signature."""
+    listed = unordered_pairs(pairs).toDF("id_a", "id_b")
+    signed = with_both_ends(listed, materialize(signatures).withColumnRenamed("item_id", "id"))
+    estimate = agreement("signature_a", "signature_b").alias("estimate")
+    return signed.withColumnsRenamed(ITEMS.pair_names).select(*ITEM_PAIR, estimate)

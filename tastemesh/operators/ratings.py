@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import is_finite
-from tastemesh.schema import RATING_KEY, SIDES, Side
+from tastemesh.schema import ITEM_PAIR, RATING_KEY, SIDES, Side
 
 
 def with_both_ids(rows: DataFrame) -> DataFrame:
@@ -21,6 +21,15 @@ def interactions(rows: DataFrame) -> DataFrame:
     return with_both_ids(rows).select(*RATING_KEY).distinct()
 
 
+def unordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Put the lower item first, and drop repeats, self pairs and pairs with a null."""
+    return (
+        pairs.where(F.col("item_a") != F.col("item_b"))
+        .select(F.least(*ITEM_PAIR).alias("item_a"), F.greatest(*ITEM_PAIR).alias("item_b"))
+        .distinct()
+    )
+
+
 def current_ratings(history: DataFrame) -> DataFrame:
     """Each pair's latest finite ``rating``, its ``rated_at``, and the pair's usable ``n_rows``.
 

@@ -8,17 +8,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import comparable, rounded
+from tastemesh.functions.numeric import comparable, rounded, total
 from tastemesh.functions.pearson import weighted_mean
 from tastemesh.operators.neighborhood import closest_neighbors
 from tastemesh.operators.ratings import bare_ratings, mean_ratings
 from tastemesh.plans.branches import map_concurrently
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.ranking import top_k
+from tastemesh.plans.sizing import task_count
 from tastemesh.plans.skew import fan_out, part_of
-from tastemesh.plans.tiling import MAX_CELL_ENTRIES, MAX_TILE_TASKS
+from tastemesh.plans.tiling import MAX_CELL_ENTRIES
 from tastemesh.schema import ITEMS, RATING_KEY, USERS
-from tastemesh.settings import PAIRS_PER_TILE, shuffle_width
 
 # Item correlations over fewer shared raters are too often 1 by chance to rank neighbors by.
 MIN_SHARED_RATERS = 5
@@ -35,7 +35,7 @@ def recommend_user_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20)
         )
     )
     offers = ratings.withColumnRenamed("user_id", "source")
-    return _best_unseen(ratings, sources, offers, F.expr("rating + shift"), k, n_neighbors)
+    return _best_unseen(ratings, sources, offers, F.expr("rating + shift"), k)
 
 
 def recommend_item_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20) -> DataFrame:
@@ -45,16 +45,11 @@ def recommend_item_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20)
     offers = closest_neighbors(ratings, ITEMS, n_neighbors, MIN_SHARED_RATERS).selectExpr(
         "item_id AS source", "neighbor_id AS item_id", "similarity"
     )
-    return _best_unseen(ratings, sources, offers, F.col("rating"), k, n_neighbors)
+    return _best_unseen(ratings, sources, offers, F.col("rating"), k)
 
 
 def _best_unseen(
-    ratings: DataFrame,
-    sources: DataFrame,
-    offers: DataFrame,
-    vote: Column,
-    k: int,
-    votes_per_rating: int,
+    ratings: DataFrame, sources: DataFrame, offers: DataFrame, vote: Column, k: int
 ) -> DataFrame:
     """Gather for each user the items that their sources offer, and rank them by weighted vote.
 
@@ -66,15 +61,17 @@ def _best_unseen(
     activity = ratings.groupBy("user_id").count()
     n_ratings, most_ratings = activity.agg(F.sum("count"), F.max("count")).fillna(1).first()
     item_slice = part_of(math.ceil(most_ratings / MAX_CELL_ENTRIES), "item_id").alias("slice")
-    n_tasks = math.ceil(n_ratings * votes_per_rating / PAIRS_PER_TILE.get(spark))
-
     offer = F.struct(*offers.drop("source").columns)
     packed = offers.groupBy("source", item_slice).agg(F.collect_list(offer).alias("offers"))
-    delivered = fan_out(*map_concurrently(spark, materialize, [sources, packed]), "source")
+    sources, packed = map_concurrently(spark, materialize, [sources, packed])
+    demand = sources.groupBy("source").count().join(packed, "source")
+    (n_votes,) = demand.agg(total(F.col("count") * F.size("offers"))).first()
+
+    delivered = fan_out(sources, packed, "source")
     seen = ratings.select("user_id", item_slice, F.array(F.struct("item_id")).alias("offers"))
     scored = (
         delivered.unionByName(seen, allowMissingColumns=True)
-        .repartition(max(min(n_tasks, MAX_TILE_TASKS), shuffle_width(spark)), "user_id", "slice")
+        .repartition(task_count(spark, n_votes + n_ratings), "user_id", "slice")
         .select("*", F.inline("offers"))
         .groupBy("user_id", "slice", "item_id")
         .agg(weighted_mean(vote).alias("score"), F.expr("every(source IS NOT NULL) AS unseen"))

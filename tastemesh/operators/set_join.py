@@ -7,7 +7,7 @@ sets, discard most candidates by size and bitmap, and count the overlap of the r
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.minhash import Banding, HashFamily
@@ -20,6 +20,7 @@ from tastemesh.functions.sets import (
     overlap_columns,
     reaches,
 )
+from tastemesh.operators.lsh import with_buckets
 from tastemesh.operators.ratings import as_entries, interactions
 from tastemesh.plans.copies import LINK_ENDS, expand_links, leaders, self_links, with_leaders
 from tastemesh.plans.lineage import materialize
@@ -34,11 +35,6 @@ PAIR_FACTS = ["size_a", "size_b", "n_copies_a", "n_copies_b"]
 CANDIDATE = ["id_a", "id_b", *PAIR_FACTS]
 
 
-def bucket_id() -> Column:
-    """One number for a ``band`` and ``band_key``. A collision only adds a candidate."""
-    return F.xxhash64("band", "band_key").alias("bucket")
-
-
 @dataclass(frozen=True)
 class SetFamily:
     """The sets of one side of the rating matrix.
@@ -76,12 +72,14 @@ class SetFamily:
         """All pairs behind the links, under this side's names such as ``item_a < item_b``."""
         return expand_links(links, self.sets).withColumnsRenamed(self.side.pair_names)
 
-    def overlapping_links(self) -> DataFrame:
-        """Every link with at least one shared token."""
-        facts = leaders(self.sets).select("id", "size", "n_copies")
-        entries = materialize(lookup(self.members, facts, self.by_id))
-        counted = pair_totals(entries, [F.count("*").alias("n_intersection")], carry=PAIR_FACTS)
-        return self._as_links(counted)
+    def leader_members(self, *columns: str) -> DataFrame:
+        """The members of one set per group, with the given columns of ``sets``."""
+        return lookup(self.members, leaders(self.sets).select("id", *columns), self.by_id)
+
+    def self_overlaps(self) -> DataFrame:
+        """The links within groups, with ``size_a``, ``size_b`` and ``n_intersection``."""
+        sizes = (F.col("size").alias(name) for name in ("size_a", "size_b", "n_intersection"))
+        return self_links(self.sets, *sizes)
 
     def exact_links(self, threshold: float) -> DataFrame:
         """Every link that reaches the threshold."""
@@ -93,7 +91,7 @@ class SetFamily:
         A hot token with small hash values draws unrelated sets into one bucket. The sets in such
         crowded buckets are not paired off but go through the exact join, which misses nothing.
         """
-        placed = leaders(self.sets).select(*SUMMARY, banding.bands()).select(*SUMMARY, bucket_id())
+        placed = with_buckets(leaders(self.sets), banding).select(*SUMMARY, "bucket")
         shared = materialize(with_totals(placed, "bucket", n_sets=F.count("*")).where("n_sets > 1"))
         is_crowded = F.col("n_sets") > CROWDED_BUCKET.get(shared.sparkSession)
 
@@ -149,15 +147,5 @@ class SetFamily:
             .groupBy(*CANDIDATE)
             .agg(F.count("*").alias("n_intersection"))
         )
-        similar = reaches(F.col("n_intersection"), F.col("n_union"), threshold)
-        return self._as_links(counted).where(similar)
-
-    def _as_links(self, counted: DataFrame) -> DataFrame:
-        size = F.col("size")
-        within_groups = self_links(
-            self.sets,
-            size.alias("n_intersection"),
-            size.alias("n_union"),
-            F.lit(1.0).alias("jaccard"),
-        )
-        return counted.select(*LINK_ENDS, *overlap_columns()).unionByName(within_groups)
+        links = counted.unionByName(self.self_overlaps()).select(*LINK_ENDS, *overlap_columns())
+        return links.where(reaches(F.col("n_intersection"), F.col("n_union"), threshold))

@@ -23,13 +23,11 @@ def top_similar_items(rows: DataFrame, k: int = 10) -> DataFrame:
     work: items are not paired through their anchor, and a group shares one list.
     """
     family = SetFamily.of(rows, ITEMS)
-    distinct_sets = leaders(family.sets).select("id")
-    members = lookup(family.members, distinct_sets, family.by_id, "left_semi")
-    entries = materialize(with_anchors(members))
+    entries = materialize(with_anchors(family.leader_members()))
     contenders = [
         _best(_through_other_raters(entries), k).select(LINK),
         _through_the_anchor_alone(entries, k),
-        distinct_sets.selectExpr("id", "id AS neighbor_id", "1D AS jaccard"),
+        leaders(family.sets).selectExpr("id", "id AS neighbor_id", "1D AS jaccard"),
     ]
     highest = F.max("jaccard").alias("jaccard")
     links = union_all(contenders).groupBy("id", "neighbor_id").agg(highest)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import pairs_among
+from tastemesh.plans.sizing import shuffle_width
 from tastemesh.plans.skew import every_part, part_of, with_totals
-from tastemesh.settings import shuffle_width
 
 LINK_ENDS = ["id_a", "id_b", "n_copies_a", "n_copies_b"]
 

@@ -19,8 +19,9 @@ from tastemesh.functions.vectors import dot
 from tastemesh.plans.branches import concurrently
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.ranking import top_k
+from tastemesh.plans.sizing import shuffle_width
 from tastemesh.plans.skew import every_part, lookup, part_of
-from tastemesh.settings import VECTORS_PER_CELL, shuffle_width
+from tastemesh.settings import VECTORS_PER_CELL
 
 # These bound what is collected and broadcast: 2**MAX_DEPTH cells, and the sample that shapes them.
 MAX_DEPTH = 14

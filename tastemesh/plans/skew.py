@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import map_concurrently
-from tastemesh.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES, shuffle_width
+from tastemesh.plans.sizing import is_small, shuffle_width
+from tastemesh.settings import HOT_KEY_ROWS
 
 # Bounds everything that is collected or broadcast here. A key that is not among this many
 # heaviest holds less than 1/MAX_HOT_KEYS of the rows and takes the ordinary path.
@@ -22,16 +23,6 @@ MAX_HOT_KEYS = 4096
 SALTS_PER_PARTITION = 4
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all tables that a frame reads hold at most ``SMALL_INPUT_BYTES`` together.
-
-    This starts no job. A source of unknown size counts as large.
-    """
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
-
-
 @dataclass(frozen=True)
 class SkewedKey:
     """Key columns together with the hashes of their overly frequent values.

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.plans.sizing import MAX_TASKS, pair_capacity, task_count
 from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, part_of
-from tastemesh.settings import HOT_KEY_ROWS, PAIRS_PER_TILE
+from tastemesh.settings import HOT_KEY_ROWS
 
 TILE_PAIR = ["tile", "id_a", "id_b"]
 
 MAX_CELL_ENTRIES = 4096
-MAX_TILE_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def pair_streams(
     if probe is not None:
         probed = tiling.meet(tiling.pack(flagged.where("_probe"), columns), cells)
         probes = [_by_id(_unpack(met, columns), columns) for met in tiling.distribute(probed)]
-    return list(map(PairStream, pairs, probes, [tiling.n_tasks < MAX_TILE_TASKS, False]))
+    return list(map(PairStream, pairs, probes, [tiling.n_tasks < MAX_TASKS, False]))
 
 
 class _Tiling:
@@ -73,7 +73,6 @@ class _Tiling:
 
     def __init__(self, flagged: DataFrame) -> None:
         spark = flagged.sparkSession
-        budget = PAIRS_PER_TILE.get(spark)
         tokens = _pairs_per_token(flagged)
         n_pairs, n_paired_tokens, largest, largest_paired = tokens.selectExpr(
             "zeroifnull(sum(n_pairs))",
@@ -82,17 +81,17 @@ class _Tiling:
             "zeroifnull(max(n_entries) FILTER (WHERE n_pairs > 0))",
         ).first()
         self.n_blocks = max(
-            math.ceil(math.sqrt(2 * min(n_pairs / budget, MAX_TILE_TASKS))),
+            math.ceil(math.sqrt(2 * task_count(spark, n_pairs))),
             math.ceil(largest_paired / MAX_CELL_ENTRIES),
             1,
         )
-        self.n_tasks = min(self.n_blocks * (self.n_blocks + 1) // 2, MAX_TILE_TASKS)
+        self.n_tasks = min(self.n_blocks * (self.n_blocks + 1) // 2, MAX_TASKS)
 
         # A tile cannot be split. Two ids that may share more tokens than fit into one are kept
         # out of the tiles, and their pairs are pre-aggregated and shuffled in the usual way.
         self.by_id = SkewedKey(("id",))
-        if n_paired_tokens > budget:
-            self.by_id = SkewedKey.measure(flagged, "id", above=budget)
+        if n_paired_tokens > (capacity := pair_capacity(spark)):
+            self.by_id = SkewedKey.measure(flagged, "id", above=capacity)
 
         # Meeting copies each cell once per block. For a large token, several tasks share that.
         self.salts = None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import audience, lsh, shelves
+from tastemesh.operators import audience, lsh, lsh_tuning, shelves
 from tastemesh.operators.item_index import ItemIndex
 from tastemesh.plans.lineage import fresh_path, materialize
 from tastemesh.queries.inputs import load_history
@@ -72,12 +72,12 @@ def pair_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate count and recall of five band layouts, to choose among them."""
-    return lsh.lsh_band_sweep(load_history(spark, data_dir))
+    return lsh_tuning.lsh_band_sweep(load_history(spark, data_dir))
 
 
 def lsh_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether banding selects pairs as often as theory says, by level of similarity."""
-    return lsh.lsh_recall_curve(load_history(spark, data_dir))
+    return lsh_tuning.lsh_recall_curve(load_history(spark, data_dir))
 
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

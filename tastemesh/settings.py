@@ -22,8 +22,8 @@ HOT_KEY_ROWS = Setting("spark.tastemesh.hotKeyRows", 50_000)
 # An input of at most this many stored bytes may be broadcast, and is not searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.tastemesh.smallInputBytes", 8 * 1024 * 1024)
 
-# Co-rating pairs that one task generates and sums.
-PAIRS_PER_TILE = Setting("spark.tastemesh.pairsPerTile", 1_000_000)
+# The most pairs that one task unpacks and aggregates, if its memory allows that many.
+PAIRS_PER_TASK = Setting("spark.tastemesh.pairsPerTask", 4_000_000)
 
 # An LSH bucket with more distinct sets than this is searched by the exact prefix join.
 CROWDED_BUCKET = Setting("spark.tastemesh.crowdedBucket", 256)
@@ -33,8 +33,3 @@ RATINGS_PER_SHARD = Setting("spark.tastemesh.ratingsPerShard", 10_000_000)
 
 # Vectors in one cell of the nearest-vector search.
 VECTORS_PER_CELL = Setting("spark.tastemesh.vectorsPerCell", 512)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a stage whose output is far larger than its input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

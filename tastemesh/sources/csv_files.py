@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.schema import ITEM_PAIR, RATING_KEY
+from tastemesh.operators.ratings import unordered_pairs
+from tastemesh.schema import RATING_KEY
 from tastemesh.sources.lines import CsvLayout, classify_scan, good_rows, parse_scan, with_origin
 from tastemesh.sources.tables import FILES_PER_BATCH
 
@@ -65,15 +66,6 @@ def read_results(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame
     return spark.read.csv(path, schema, ignoreLeadingWhiteSpace=True, mode="FAILFAST")
 
 
-def unordered_pairs(pairs: DataFrame) -> DataFrame:
-    """Put the lower item first, and drop repeats, self pairs and pairs with a null."""
-    return (
-        pairs.where(F.col("item_a") != F.col("item_b"))
-        .select(F.least(*ITEM_PAIR).alias("item_a"), F.greatest(*ITEM_PAIR).alias("item_b"))
-        .distinct()
-    )
-
-
 def last_lines(rows: DataFrame) -> DataFrame:
     """Keep each user and item's row with the highest ``file_name``, then ``line_no``."""
     last = F.max(F.struct("file_name", "line_no", "rating")).alias("last")

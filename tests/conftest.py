@@ -34,7 +34,7 @@ def strained(spark):
     limits = {
         settings.SMALL_INPUT_BYTES: 0,
         settings.HOT_KEY_ROWS: 20,
-        settings.PAIRS_PER_TILE: 400,
+        settings.PAIRS_PER_TASK: 400,
         settings.CROWDED_BUCKET: 3,
         settings.RATINGS_PER_SHARD: 60,
         settings.VECTORS_PER_CELL: 8,

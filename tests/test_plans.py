@@ -89,7 +89,7 @@ def test_pair_totals_do_not_depend_on_the_tiling(spark, pairs_per_tile):
         if token_a == token_b and not (idle_a and idle_b)
     )
     session = spark.newSession()
-    session.conf.set(settings.PAIRS_PER_TILE.key, pairs_per_tile)
+    session.conf.set(settings.PAIRS_PER_TASK.key, pairs_per_tile)
     session.conf.set(settings.HOT_KEY_ROWS.key, 20)
     entries = session.createDataFrame(rows, "id bigint, token bigint, idle boolean")
     assert by_key(pairing.pair_totals(entries, [F.count("*")], passive=F.col("idle"))) == expected
