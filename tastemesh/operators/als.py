@@ -19,6 +19,7 @@ from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS
 from tastemesh.settings import RATINGS_PER_SHARD
 from tastemesh.sources.tables import empty_table
 
+# A prime, so that the shards of one id fall into different blocks of MLlib.
 CODE_BUCKETS = 8191
 
 # MLlib's blocks hold between these numbers of ratings, and otherwise follow the number of cores.
@@ -29,7 +30,7 @@ MAX_RATINGS_PER_BLOCK = 30_000_000
 class AlsTrainer:
     """Training ratings in the form that MLlib needs, ready for any number of fits.
 
-    MLlib takes only 32-bit ids, so every id is given a dense code. It also keeps all ratings of an
+    MLlib takes only 32-bit ids, so every id is given a compact code. It also keeps all ratings of an
     id in one task. An id with more than ``RATINGS_PER_SHARD`` ratings therefore gets several codes
     that share its ratings, and is fitted as a whole again afterwards.
     """
@@ -44,7 +45,7 @@ class AlsTrainer:
         self.coded = self._encode()
 
     def _assign_codes(self) -> DataFrame:
-        """Number the ids within hash buckets, and interleave the buckets. This needs no sort."""
+        """Number the ids within hash buckets, and interleave the buckets. No global sort is needed."""
         n_shards = F.ceil(F.col("n_ratings") / RATINGS_PER_SHARD.get(self.spark))
         ids = degrees(self.train).withColumns(
             {"n_shards": n_shards, "bucket": part_of(CODE_BUCKETS, "id")}

@@ -11,7 +11,7 @@ from tastemesh.plans.skew import SkewedKey, lookup
 from tastemesh.schema import ITEMS, RATING_KEY, USERS, Side
 
 # The sweeps of one plan share its shuffles of the ratings. Longer plans take long to optimize.
-SWEEPS_PER_PLAN = 5
+SWEEPS_PER_PLAN = 2
 
 
 def predict_bias_baseline(

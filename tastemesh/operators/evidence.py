@@ -67,36 +67,17 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
 
 
 def _weighed_meetings(stream: PairStream) -> DataFrame:
-    """Attach each pair's weight to its meetings of a request with a rating.
-
-    Meetings at a common anchor are never formed, so each weight spawns those itself.
-    """
-    moments = anchored_moments(
-        stream,
-        F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor"),
-        F.expr("anchor_asked_a AND anchor_rating_b IS NOT NULL AS a_asks_anchor"),
-        F.expr("anchor_asked_b AND anchor_rating_a IS NOT NULL AS b_asks_anchor"),
-    )
-    weights = (
-        with_weights(moments.where("n_shared > 1"))
-        .where("similarity != 0")
-        .selectExpr("*", "stack(3, 'probes', 'a', 'b') AS asker")
-        .where(
-            "asker = 'probes' "
-            "OR anchor IS NOT NULL AND if(asker = 'a', a_asks_anchor, b_asks_anchor)"
-        )
-    )
+    """Attach each pair's weight to the tokens that one of the two asks for and the other rated."""
     probes = stream.probes.select(*TILE_PAIR, "token", "rating_a", "rating_b")
     probes = probes.toDF(*(f"probe_{name}" for name in probes.columns))
-    matches = [F.col(name) == F.col(f"probe_{name}") for name in TILE_PAIR]
-    met = weights.join(
-        probes.hint("shuffle_hash") if stream.is_bounded else probes,
-        [*matches, F.col("asker") == "probes"],
-        "left",
-    )
+    if stream.is_bounded:
+        probes = probes.hint("shuffle_hash")
+    same_pair = [F.col(name) == F.col(f"probe_{name}") for name in TILE_PAIR]
     return (
-        met.where("asker != 'probes' OR probe_token IS NOT NULL")
-        .selectExpr("*", "if(asker = 'probes', probe_rating_a IS NULL, asker = 'a') AS a_asks")
+        _weights_by_use(stream)
+        .join(probes, [*same_pair, F.col("anchor_asker").isNull()], "left")
+        .where("anchor_asker IS NOT NULL OR probe_token IS NOT NULL")
+        .withColumn("a_asks", F.expr("coalesce(anchor_asker = id_a, probe_rating_a IS NULL)"))
         .selectExpr(
             "if(a_asks, id_a, id_b) AS id",
             "coalesce(probe_token, anchor) AS token",
@@ -106,3 +87,26 @@ def _weighed_meetings(stream: PairStream) -> DataFrame:
             "coalesce(probe_rating_a, probe_rating_b, if(a_asks, common_b, common_a)) AS rating",
         )
     )
+
+
+def _weights_by_use(stream: PairStream) -> DataFrame:
+    """Each nonzero weight once for the pair's probes, with a null ``anchor_asker``.
+
+    A request for the pair's common anchor is passive and so forms no probe. The weight is repeated
+    for each of the two ids that makes such a request, with that id as ``anchor_asker``.
+    """
+    moments = anchored_moments(
+        stream,
+        F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor"),
+        F.col("anchor_asked_a"),
+        F.col("anchor_asked_b"),
+    )
+    return (
+        with_weights(moments.where("n_shared > 1"))
+        .where("similarity != 0")
+        .selectExpr("*", "stack(3, NULL, id_a, id_b) AS anchor_asker")
+        .where("""
+            anchor_asker IS NULL
+            OR anchor_asker = id_a AND anchor_asked_a AND common_b IS NOT NULL
+            OR anchor_asker = id_b AND anchor_asked_b AND common_a IS NOT NULL""")
+    )

@@ -61,9 +61,11 @@ def with_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
 
 
 def bucket_entries(signed: DataFrame, banding: Banding, *columns: str) -> DataFrame:
-    """For each ``id`` and ``band``, an entry whose token names the bucket exactly."""
+    """An entry with ``id`` and ``band`` for each bucket that an id shares with another."""
     token = "band || string(band_key) AS token"
-    return with_bands(signed, banding).selectExpr("id", "band", token, *columns)
+    entries = with_bands(signed, banding).selectExpr("id", "band", token, *columns)
+    shared = with_totals(entries, "token", n_ids=F.count("*")).where("n_ids > 1")
+    return materialize(shared.drop("n_ids"))
 
 
 def estimate_pair_jaccard(signatures: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def lsh_recall_curve(rows: DataFrame, banding: Banding = DEFAULT_BANDING) -> Dat
     raters = family.leader_members("size", "n_copies").withColumn("token", F.expr("string(token)"))
     buckets = bucket_entries(leaders(family.sets), banding, "size", "n_copies")
     between_groups = pair_totals(
-        materialize(buckets.unionByName(raters, allowMissingColumns=True)),
+        buckets.unionByName(materialize(raters), allowMissingColumns=True),
         [F.expr("count_if(band_a IS NULL) AS n_intersection"), F.count("band_a").alias("n_bands")],
         carry=PAIR_FACTS,
     )

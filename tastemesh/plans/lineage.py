@@ -17,6 +17,10 @@ from tastemesh.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Broadcasts are decided by file size. Snappy alone shrinks data at most about twentyfold, so a
+# small file is a small table, whereas dictionary encoding can hide any number of repetitive rows.
+SCRATCH_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
 _stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -48,7 +52,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
         return frame
     spark = spark or frame.sparkSession
     path = fresh_path(spark, "scratch")
-    frame.write.parquet(path)
+    frame.write.options(**SCRATCH_FORMAT).parquet(path)
     if (scoped := _scoped_tables.get()) is not None:
         scoped.append(path)
     else:

@@ -145,45 +145,39 @@ def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def _grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Split both sides of each heavy key into parts, and give every two parts their own key."""
-    spark = left.sparkSession
-    budget, width = HOT_KEY_ROWS.get(spark), shuffle_width(spark)
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    work = F.greatest(n_left * 1.0 * n_right, n_left, n_right)
-
-    def parts(rows: Column) -> Column:
-        return F.least(F.ceil(rows / budget), F.lit(SALTS_PER_PARTITION * width))
-
-    matches = F.least(F.greatest(n_right, F.lit(1)), F.lit(budget))
-    grids = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .unionByName(right.select(key, F.lit(False).alias("is_left")))
-        .groupBy(key)
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where(work > budget)
-        .orderBy(work.desc(), key)
-        .limit(MAX_HOT_KEYS)
-        .select(
-            key,
-            F.struct(parts(n_left * matches).alias("left"), parts(n_right).alias("right")).alias(
-                "_grid"
-            ),
-        )
-    )
+    grids = F.broadcast(_heavy_key_grids(left, right, key))
+    square = [key, "_left", "_right"]
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"_grid.{side}", F.lit(1)) for side in (own, other))
+        n_own, n_other = (F.coalesce(f"n{side}", F.lit(1)) for side in (own, other))
         return (
-            rows.join(F.broadcast(grids), key, "left")
+            rows.join(grids, key, "left")
             .where(n_other > 0)
-            .select(
-                *rows.columns,
-                part_of(n_own, *rows.columns).alias(f"_{own}"),
-                every_part(n_other).alias(f"_{other}"),
-            )
-            .repartition(width, key, "_left", "_right")
+            .withColumns({own: part_of(n_own, *rows.columns), other: every_part(n_other)})
+            .drop("n_left", "n_right")
+            .repartition(shuffle_width(rows.sparkSession), *square)
         )
 
-    joined = place(left, "left", "right").join(
-        place(right, "right", "left"), [key, "_left", "_right"]
-    )
+    joined = place(left, "_left", "_right").join(place(right, "_right", "_left"), square)
     return joined.drop("_left", "_right")
+
+
+def _heavy_key_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """For at most ``MAX_HOT_KEYS`` keys: the number of parts on each side, 0 for an empty side."""
+    budget = HOT_KEY_ROWS.get(left.sparkSession)
+    most_parts = SALTS_PER_PARTITION * shuffle_width(left.sparkSession)
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    matches_per_part = f"least(greatest(right_rows, 1), {budget})"
+    return (
+        sides.groupBy(key)
+        .agg(F.expr("count_if(is_left) left_rows"), F.expr("count_if(NOT is_left) right_rows"))
+        .withColumn("work", F.expr("greatest(1D * left_rows * right_rows, left_rows, right_rows)"))
+        .where(F.col("work") > budget)
+        .orderBy(F.desc("work"), key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(
+            key,
+            f"least(ceil(left_rows * {matches_per_part} / {budget}), {most_parts}) AS n_left",
+            f"least(ceil(right_rows / {budget}), {most_parts}) AS n_right",
+        )
+    )

@@ -6,14 +6,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.operators import audience, evaluation, holdout, profiling
+from tastemesh.operators.item_based import predict_item_based
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.queries import evaluation as evaluation_queries
 from tastemesh.queries import inputs, neighborhood, preparation, similarity
 from tastemesh.queries.evaluation_sql import PREDICTION_ERRORS_SQL, RMSE_SQL
 from tastemesh.sources.csv_files import read_requests
 from tests import brute_force
-from tests.odd_tables import EVENTS, HISTORY, RATED_PAIRS, REQUESTS
+from tests.odd_tables import EVENTS, HISTORY, HOT_ITEM, RATED_PAIRS, REQUESTS, WARM_ITEM
 from tests.support import by_key, rows_of, sql_rows
 
 RATINGS = brute_force.current_ratings(HISTORY)
@@ -106,6 +108,18 @@ def test_a_panel_that_seats_everyone_is_exact(strained, odd_dir):
     assert values == pytest.approx(brute_force.user_based(TRAIN, REQUESTED), abs=1e-8)
 
 
+def test_two_hot_items_are_correlated_outside_the_tiles(strained, odd_dir):
+    session = strained.newSession()
+    session.conf.set(settings.SMALL_INPUT_BYTES.key, 0)
+    session.conf.set(settings.PAIRS_PER_TASK.key, 30)
+    items = [HOT_ITEM, WARM_ITEM, 1, 2]
+    frames = inputs.load_ratings_and_requests(session, odd_dir)
+    ratings, requests = (frame.where(F.col("item_id").isin(items)) for frame in frames)
+    values = by_key(predict_item_based(ratings, requests).drop("n_neighbors", "is_fallback"))
+    expected = brute_force.item_based(by_key(ratings), rows_of(requests))
+    assert values == pytest.approx(expected, abs=1e-8)
+
+
 def test_capped_predictions_are_nearly_as_accurate(spark, larger_dir):
     predictions = by_key(neighborhood.predict_user_based_capped(spark, larger_dir))
     truth = by_key(preparation.holdout_truth(spark, larger_dir))
