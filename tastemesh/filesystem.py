@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_SUCCESS"
 WRITE_COMMIT_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+SPARK_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
@@ -25,3 +27,14 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     filesystem, pattern = resolve(spark, f"{folder}/*/{COMMIT_MARKER}")
     markers = filesystem.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or holds only what Spark writes."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return
+    n_entries = len(filesystem.listStatus(location))
+    n_from_spark = len(filesystem.globStatus(location.suffix(f"/{SPARK_OUTPUT_NAMES}")) or [])
+    if n_entries > n_from_spark:
+        raise FileExistsError(f"{path} is not replaced: it holds files that Spark did not write")

@@ -30,9 +30,9 @@ MAX_RATINGS_PER_BLOCK = 30_000_000
 class AlsTrainer:
     """Training ratings in the form that MLlib needs, ready for any number of fits.
 
-    MLlib takes only 32-bit ids, so every id is given a compact code. It also keeps all ratings of an
-    id in one task. An id with more than ``RATINGS_PER_SHARD`` ratings therefore gets several codes
-    that share its ratings, and is fitted as a whole again afterwards.
+    MLlib takes only 32-bit ids, so every id is given a compact code. It also keeps all ratings of
+    an id in one task. An id with more than ``RATINGS_PER_SHARD`` ratings therefore gets several
+    codes that share its ratings, and is fitted as a whole again afterwards.
     """
 
     def __init__(self, train: DataFrame) -> None:
@@ -45,7 +45,7 @@ class AlsTrainer:
         self.coded = self._encode()
 
     def _assign_codes(self) -> DataFrame:
-        """Number the ids within hash buckets, and interleave the buckets. No global sort is needed."""
+        """Number the ids within hash buckets and interleave the buckets, to avoid a global sort."""
         n_shards = F.ceil(F.col("n_ratings") / RATINGS_PER_SHARD.get(self.spark))
         ids = degrees(self.train).withColumns(
             {"n_shards": n_shards, "bucket": part_of(CODE_BUCKETS, "id")}

@@ -15,7 +15,7 @@ from tastemesh.plans.nearest import top_dot_products
 from tastemesh.plans.skew import SkewedKey, lookup
 from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS, Side
 from tastemesh.sources.keyed_table import KeyedTable
-from tastemesh.sources.tables import single_row
+from tastemesh.sources.tables import replace_output, single_row
 
 FACTOR_KEY = ["side", "id"]
 FACTOR_SCHEMA = "side string, id bigint, n_ratings bigint, features array<float>"
@@ -183,7 +183,7 @@ class ModelStore:
         """Publish a complete model, by default as the next version."""
         if self.latest_version() < 0:
             settings = single_row(self.spark, asdict(model.settings))
-            settings.write.mode("overwrite").json(f"{self.path}/settings")
+            replace_output(settings, f"{self.path}/settings", "json")
         elif model.settings != self._settings():
             raise ValueError(f"{self.path} holds models with other settings: {self._settings()}")
         version = self.latest_version() + 1 if version is None else version

@@ -1,11 +1,15 @@
 """Top-k lists of unseen items from the two neighborhood methods.
 
-Both return ``(user_id, item_id, rank, score)``, ranked by score with ties by lower item.
+Both return ``(user_id, item_id, rank, score)``, ranked by score with ties by lower item. In both,
+each user has *sources* (close users, or rated items), each source *offers* items, and every offer
+that reaches a user is a weighted vote for its item.
 """
 
 import math
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import comparable, rounded, total
@@ -14,68 +18,130 @@ from tastemesh.operators.neighborhood import closest_neighbors
 from tastemesh.operators.ratings import bare_ratings, mean_ratings
 from tastemesh.plans.branches import map_concurrently
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.ranking import top_k
+from tastemesh.plans.ranking import row_numbers, top_k
 from tastemesh.plans.sizing import task_count
-from tastemesh.plans.skew import fan_out, part_of
-from tastemesh.plans.tiling import MAX_CELL_ENTRIES
+from tastemesh.plans.skew import fan_out, lookup, part_of
 from tastemesh.schema import ITEMS, RATING_KEY, USERS
+from tastemesh.settings import HOT_KEY_ROWS
 
 # Item correlations over fewer shared raters are too often 1 by chance to rank neighbors by.
 MIN_SHARED_RATERS = 5
 
+MAX_RATINGS_PER_SLICE = 4096
+
 
 def recommend_user_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20) -> DataFrame:
     """Score the items of a user's closest neighbors as user-based prediction would."""
-    ratings = materialize(bare_ratings(ratings))
+    ballot = _Ballot.of(ratings)
+    users = mean_ratings(ballot.ratings, USERS)
     sources = (
-        closest_neighbors(ratings, USERS, n_neighbors)
-        .join(mean_ratings(ratings, USERS), "user_id")
+        closest_neighbors(ballot.ratings, USERS, n_neighbors)
+        .join(users, "user_id")
         .selectExpr(
             "user_id", "neighbor_id AS source", "similarity", "mean_rating - neighbor_mean AS shift"
         )
     )
-    offers = ratings.withColumnRenamed("user_id", "source")
-    return _best_unseen(ratings, sources, offers, F.expr("rating + shift"), k)
+    offers = ballot.ratings.withColumnRenamed("user_id", "source")
+    vote = F.expr("rating + shift")
+    if ballot.most_ratings <= HOT_KEY_ROWS.get(ratings.sparkSession):
+        return ballot.best_unseen(sources, offers, vote, k)
+
+    sources = materialize(_with_depth(sources, users, k))
+    ordinary = sources.where("depth IS NULL").drop("depth")
+    return ballot.best_unseen(ordinary, offers, vote, k, _votes_of_hot_sources(sources, offers))
 
 
 def recommend_item_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20) -> DataFrame:
     """Score the closest neighbors of a user's items as item-based prediction would."""
-    ratings = materialize(bare_ratings(ratings))
-    sources = ratings.withColumnRenamed("item_id", "source")
-    offers = closest_neighbors(ratings, ITEMS, n_neighbors, MIN_SHARED_RATERS).selectExpr(
+    ballot = _Ballot.of(ratings)
+    sources = ballot.ratings.withColumnRenamed("item_id", "source")
+    offers = closest_neighbors(ballot.ratings, ITEMS, n_neighbors, MIN_SHARED_RATERS).selectExpr(
         "item_id AS source", "neighbor_id AS item_id", "similarity"
     )
-    return _best_unseen(ratings, sources, offers, F.col("rating"), k)
+    return ballot.best_unseen(sources, offers, F.col("rating"), k)
+
+
+@dataclass(frozen=True)
+class _Ballot:
+    """Stored ratings, with their number and that of the most active user."""
+
+    ratings: DataFrame
+    n_ratings: int
+    most_ratings: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> Self:
+        stored = materialize(bare_ratings(ratings))
+        activity = stored.groupBy("user_id").count()
+        return cls(stored, *activity.agg(F.sum("count"), F.max("count")).fillna(1).first())
+
+    def best_unseen(
+        self,
+        sources: DataFrame,
+        offers: DataFrame,
+        vote: Column,
+        k: int,
+        more_votes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Rank the items that each user's sources offer and that the user has not rated.
+
+        Offers travel to their users as packed lists, so the votes are unpacked, summed and cut
+        down to ``k`` in one task without being shuffled. The catalog is divided into as many slices
+        as keep the lists and the votes of the most active user small.
+        """
+        spark = self.ratings.sparkSession
+        n_slices = math.ceil(self.most_ratings / MAX_RATINGS_PER_SLICE)
+        item_slice = part_of(n_slices, "item_id").alias("slice")
+        packed_offers = F.collect_list(F.struct(*offers.drop("source").columns)).alias("offers")
+        sources, packs = map_concurrently(
+            spark, materialize, [sources, offers.groupBy("source", item_slice).agg(packed_offers)]
+        )
+        demand = sources.groupBy("source").count().join(packs, "source")
+        (n_votes,) = demand.agg(total(F.col("count") * F.size("offers"))).first()
+
+        delivered = fan_out(sources, packs, "source")
+        if more_votes is not None:
+            packed_votes = more_votes.groupBy(*sources.columns, item_slice).agg(packed_offers)
+            delivered = delivered.unionByName(packed_votes)
+        seen = self.ratings.select("user_id", item_slice, F.expr("array(struct(item_id)) offers"))
+        scored = (
+            delivered.unionByName(seen, allowMissingColumns=True)
+            .repartition(task_count(spark, n_votes + self.n_ratings), "user_id", "slice")
+            .select("*", F.inline("offers"))
+            .groupBy("user_id", "slice", "item_id")
+            .agg(weighted_mean(vote).alias("score"), F.expr("every(source IS NOT NULL) AS unseen"))
+            .where("unseen")
+        )
+        best = top_k(scored, ["user_id"], [comparable(F.col("score")).desc(), "item_id"], k)
+        return best.select(*RATING_KEY, "rank", rounded("score").alias("score"))
 
 
-def _best_unseen(
-    ratings: DataFrame, sources: DataFrame, offers: DataFrame, vote: Column, k: int
-) -> DataFrame:
-    """Gather for each user the items that their sources offer, and rank them by weighted vote.
+def _with_depth(sources: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """Add a ``depth`` to a hot source that outweighs all else that its user has, null otherwise.
 
-    A source's offers travel to its users as packed lists, so the votes are unpacked, summed and
-    cut down to ``k`` in one task without being shuffled. The catalog is divided into as many
-    slices as keep the lists and the votes of the most active user small.
+    Items that only this source offers rank by its rating. Among its ``depth`` best, at least ``k``
+    are neither rated by the user nor offered by another source, so no later one can make the list.
     """
-    spark = ratings.sparkSession
-    activity = ratings.groupBy("user_id").count()
-    n_ratings, most_ratings = activity.agg(F.sum("count"), F.max("count")).fillna(1).first()
-    item_slice = part_of(math.ceil(most_ratings / MAX_CELL_ENTRIES), "item_id").alias("slice")
-    offer = F.struct(*offers.drop("source").columns)
-    packed = offers.groupBy("source", item_slice).agg(F.collect_list(offer).alias("offers"))
-    sources, packed = map_concurrently(spark, materialize, [sources, packed])
-    demand = sources.groupBy("source").count().join(packed, "source")
-    (n_votes,) = demand.agg(total(F.col("count") * F.size("offers"))).first()
-
-    delivered = fan_out(sources, packed, "source")
-    seen = ratings.select("user_id", item_slice, F.array(F.struct("item_id")).alias("offers"))
-    scored = (
-        delivered.unionByName(seen, allowMissingColumns=True)
-        .repartition(task_count(spark, n_votes + n_ratings), "user_id", "slice")
-        .select("*", F.inline("offers"))
-        .groupBy("user_id", "slice", "item_id")
-        .agg(weighted_mean(vote).alias("score"), F.expr("every(source IS NOT NULL) AS unseen"))
-        .where("unseen")
+    sizes = users.selectExpr("user_id AS source", "n_ratings AS n_offers")
+    n_offers = F.col("n_offers")
+    depth = k + F.col("n_ratings") + F.sum(n_offers).over(Window.partitionBy("user_id")) - n_offers
+    outweighs = n_offers > F.greatest(depth, F.lit(HOT_KEY_ROWS.get(users.sparkSession)))
+    return (
+        lookup(materialize(sources), sizes, "source")
+        .join(users, "user_id")
+        .select(*sources.columns, F.when(outweighs, depth).alias("depth"))
+    )
+
+
+def _votes_of_hot_sources(sources: DataFrame, offers: DataFrame) -> DataFrame:
+    """The votes that matter: on the source's best items, and on what other sources offer too."""
+    hot = sources.where("depth IS NOT NULL")
+    hot_offers = materialize(lookup(offers, hot.select("source").distinct(), "source"))
+    chart = row_numbers(hot_offers, "source", [F.desc("rating"), "item_id"], "place")
+    leading = hot.withColumn("place", F.explode(F.sequence(F.lit(1), "depth"))).join(
+        chart, ["source", "place"]
     )
-    best = top_k(scored, ["user_id"], [comparable(F.col("score")).desc(), "item_id"], k)
-    return best.select(*RATING_KEY, "rank", rounded("score").alias("score"))
+    rivals = sources.where("depth IS NULL").join(hot.select("user_id"), "user_id", "left_semi")
+    contested = fan_out(rivals.select("user_id", "source"), offers.drop("rating"), "source")
+    wanted = leading.select(*RATING_KEY).union(contested.select(*RATING_KEY)).distinct()
+    return wanted.join(hot, "user_id").join(hot_offers, ["source", "item_id"])

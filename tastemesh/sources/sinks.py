@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tastemesh.schema import ITEM_PAIR, RATING_KEY
+from tastemesh.sources.tables import replace_output
 
 # Result files separate their fields by a comma and a space.
 RESULT_SEPARATOR = ", "
@@ -36,4 +37,4 @@ def write_requests(requests: DataFrame, path: str) -> None:
 def _write_sorted(
     rows: DataFrame, order: Sequence[str], path: str, separator: str = ",", header: bool = False
 ) -> None:
-    rows.orderBy(*order).write.mode("overwrite").csv(path, sep=separator, header=header)
+    replace_output(rows.orderBy(*order), path, "csv", sep=separator, header=header)

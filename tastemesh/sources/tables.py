@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh import schema
-from tastemesh.filesystem import WRITE_COMMIT_MARKER
+from tastemesh.filesystem import WRITE_COMMIT_MARKER, require_replaceable
 from tastemesh.plans.lineage import as_stored
 
 TABLE_SCHEMAS = {
@@ -49,7 +49,14 @@ def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def replace_output(frame: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
+    """Write a folder in place of an earlier run's output, finished or not, and of nothing else."""
+    require_replaceable(frame.sparkSession, path)
+    writer = frame.write.mode("overwrite").option(WRITE_COMMIT_MARKER, True)
+    writer.save(path, file_format, **options)
+
+
 def publish_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
-    frame.write.mode("overwrite").option(WRITE_COMMIT_MARKER, True).parquet(path)
+    replace_output(frame, path, "parquet")
     return as_stored(frame.sparkSession.read.schema(frame.schema).parquet(path))

@@ -83,6 +83,14 @@ def test_results_are_written_in_numeric_order_and_replace_earlier_ones(strained,
     assert set(rows_of(read_back)) == set(rows)
 
 
+@pytest.mark.parametrize("target", ["", "/ratings.csv"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "ratings.csv").write_text("user,item,stars\n")
+    with pytest.raises(FileExistsError):
+        sinks.write_pair_list(spark.createDataFrame([(1, 2)], PAIR_SCHEMA), f"{tmp_path}{target}")
+    assert (tmp_path / "ratings.csv").is_file()
+
+
 def test_request_and_pair_files_can_be_read_back(strained, tmp_path):
     rows = [(number, number + 1) for number in range(-20, 20)]
     sinks.write_requests(strained.createDataFrame(rows, REQUEST_SCHEMA), f"{tmp_path}/requests")

@@ -1,6 +1,7 @@
 """Splits, sketches, approximate searches and exports, against brute force or their guarantees."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.operators import audience, evaluation, holdout, profiling
 from tastemesh.operators.item_based import predict_item_based
+from tastemesh.operators.recommendation import recommend_user_based
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.queries import evaluation as evaluation_queries
 from tastemesh.queries import inputs, neighborhood, preparation, similarity
 from tastemesh.queries.evaluation_sql import PREDICTION_ERRORS_SQL, RMSE_SQL
+from tastemesh.schema import RATING_KEY
 from tastemesh.sources.csv_files import read_requests
 from tests import brute_force
 from tests.odd_tables import EVENTS, HISTORY, HOT_ITEM, RATED_PAIRS, REQUESTS, WARM_ITEM
-from tests.support import by_key, rows_of, sql_rows
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
 RATINGS = brute_force.current_ratings(HISTORY)
 REQUESTED = {pair for pair in REQUESTS if None not in pair}
@@ -120,6 +123,20 @@ def test_two_hot_items_are_correlated_outside_the_tiles(strained, odd_dir):
     assert values == pytest.approx(expected, abs=1e-8)
 
 
+def test_a_hot_neighbor_is_read_only_as_far_as_it_matters(spark, strained):
+    chance = random.Random(6)
+    stars = {(0, item): chance.randint(1, 10) / 2 for item in range(300)}
+    for user in range(1, 30):
+        stars |= {(user, item): chance.randint(1, 10) / 2 for item in chance.sample(range(14), 5)}
+    rows = [(*pair, rating) for pair, rating in stars.items()]
+    in_full, pruned = (
+        rows_of(recommend_user_based(session.createDataFrame(rows, [*RATING_KEY, "rating"]), 5, 8))
+        for session in (spark, strained)
+    )
+    assert any(item >= 14 for _, item, _, _ in in_full)
+    assert_same_rows(pruned, in_full)
+
+
 def test_capped_predictions_are_nearly_as_accurate(spark, larger_dir):
     predictions = by_key(neighborhood.predict_user_based_capped(spark, larger_dir))
     truth = by_key(preparation.holdout_truth(spark, larger_dir))
