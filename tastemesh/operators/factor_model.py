@@ -106,9 +106,8 @@ class FactorModel:
             k,
             excluded=directions.selectExpr("item_id AS query_id", "item_id AS target_id"),
         )
-        return nearest.selectExpr(
-            "query_id AS item_id", "rank", "target_id AS neighbor_id", "score AS cosine"
-        )
+        cosine = "greatest(-1D, least(1D, score)) AS cosine"
+        return nearest.selectExpr("query_id AS item_id", "rank", "target_id AS neighbor_id", cosine)
 
     def solve(self, side: Side, ratings: DataFrame) -> DataFrame:
         """Factors for one side's ids in ``ratings`` that best fit the other side's vectors.

@@ -109,7 +109,8 @@ def _files(prefix, header, rows):
         f"{prefix} 10+.csv": [*header, *lines[:half], *header, *ODD_LINES],
         f"_{prefix}-2.csv.gz": [f"{line}\r" for line in [*lines[half:], lines[half], lines[0]]],
     }
-    return [(name, *line) for name, text in texts.items() for line in enumerate(text, start=1)]
+    numbered = [(name, *line) for name, text in texts.items() for line in enumerate(text, start=1)]
+    return [*numbered, (f"{prefix}-fragment.csv", 7, "8,9,1.5")]
 
 
 TABLES = {

@@ -1,11 +1,23 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
 
+@contextmanager
+def running_ahead(run, cases):
+    """Futures of ``run(case)`` by case. On tiny tables, one Spark job leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(frame):
     """A frame's rows as tuples of plain Python values."""
     return _tuples(frame.toArrow())

@@ -14,7 +14,7 @@ from tastemesh.queries import factorization, preparation
 from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
 from tests import brute_force
 from tests.odd_tables import HISTORY, REQUESTS
-from tests.support import by_key, rows_of
+from tests.support import by_key, rows_of, running_ahead
 
 RATINGS = brute_force.current_ratings(HISTORY)
 REQUESTED = {pair for pair in REQUESTS if None not in pair}
@@ -23,6 +23,33 @@ N_USER, N_ITEM = (Counter(ids) for ids in zip(*TRAIN))
 WARM = {(user, item) for user, item in REQUESTED if N_USER[user] and N_ITEM[item]}
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir, sample_dir, outputs):
+    """Gives a query's result by name. A query that stores something does so under its name."""
+    arguments = {
+        "predict_als": [odd_dir, f"{outputs}/predict_als"],
+        "train_als": [sample_dir, f"{outputs}/train_als"],
+        "predict_als_with_fallback": [odd_dir],
+        "als_parameter_search": [odd_dir],
+        "als_convergence": [odd_dir],
+        "recommend_als": [odd_dir],
+        "als_similar_items": [odd_dir],
+        "als_fold_in_users": [odd_dir, f"{outputs}/als_fold_in_users"],
+        "blend_predictors": [sample_dir, f"{outputs}/blend_predictors"],
+    }
+
+    def run(name):
+        return materialize(getattr(factorization, name)(spark, *arguments[name]))
+
+    with running_ahead(run, arguments) as futures:
+        yield lambda name: futures[name].result()
+
+
 def planted_split(spark):
     """A matrix of rank 2 with large ids, in which one item is rated by every user."""
     chance = np.random.default_rng(4)
@@ -52,9 +79,9 @@ def test_a_planted_matrix_is_recovered_with_and_without_shards(request, session)
     assert brute_force.rmse(predictions, truth) < 0.3 * statistics.pstdev(truth.values())
 
 
-def test_the_saved_model_scores_exactly_the_warm_requests(spark, odd_dir, tmp_path):
-    scored = by_key(factorization.predict_als(spark, odd_dir, str(tmp_path)))
-    factors = by_key(ModelStore(spark, f"{tmp_path}/model").load().factors)
+def test_the_saved_model_scores_exactly_the_warm_requests(spark, result_of, outputs):
+    scored = by_key(result_of("predict_als"))
+    factors = by_key(ModelStore(spark, f"{outputs}/predict_als/model").load().factors)
 
     counts = {("user", id_): n for id_, n in N_USER.items()}
     counts |= {("item", id_): n for id_, n in N_ITEM.items()}
@@ -66,19 +93,19 @@ def test_the_saved_model_scores_exactly_the_warm_requests(spark, odd_dir, tmp_pa
         assert rating == RATINGS.get((user, item))
 
 
-def test_the_model_fits_its_training_ratings(spark, sample_dir, tmp_path):
-    factors = by_key(factorization.train_als(spark, sample_dir, str(tmp_path)).drop("n_ratings"))
+def test_the_model_fits_its_training_ratings(spark, sample_dir, result_of, outputs):
+    factors = by_key(result_of("train_als").drop("n_ratings"))
     train = by_key(preparation.holdout_train(spark, sample_dir))
     fitted = {(u, i): np.dot(factors["user", u], factors["item", i]) for u, i in train}
     assert brute_force.rmse(fitted, train) < 0.7 * statistics.pstdev(train.values())
 
-    store = ModelStore(spark, f"{tmp_path}/model")
+    store = ModelStore(spark, f"{outputs}/train_als/model")
     with pytest.raises(ValueError, match="other settings"):
         store.save(FactorModel(store.load().factors, AlsSettings(rank=3)))
 
 
-def test_cold_requests_fall_back_to_training_means(spark, odd_dir):
-    answers = by_key(factorization.predict_als_with_fallback(spark, odd_dir))
+def test_cold_requests_fall_back_to_training_means(result_of):
+    answers = by_key(result_of("predict_als_with_fallback"))
     assert answers.keys() == REQUESTED
     assert {pair for pair, (source, _) in answers.items() if source == "model"} == WARM
     for user, item in REQUESTED - WARM:
@@ -88,25 +115,25 @@ def test_cold_requests_fall_back_to_training_means(spark, odd_dir):
         assert answers[user, item] == (source, pytest.approx(mean))
 
 
-def test_parameter_search_marks_the_lowest_held_out_error(spark, odd_dir):
-    rows = factorization.als_parameter_search(spark, odd_dir).collect()
+def test_parameter_search_marks_the_lowest_held_out_error(result_of):
+    rows = result_of("als_parameter_search").collect()
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.rmse)]
     assert {row.n_scored for row in rows} == {len(WARM & RATINGS.keys())}
     fit = {(row.rank, row.reg): row.train_rmse for row in rows}
     assert all(fit[rank, 0.01] < fit[rank, 0.1] < fit[rank, 1.0] for rank in (5, 10))
 
 
-def test_the_loss_falls_with_every_iteration_count(spark, odd_dir):
-    trace = sorted(factorization.als_convergence(spark, odd_dir).collect())
+def test_the_loss_falls_with_every_iteration_count(result_of):
+    trace = sorted(result_of("als_convergence").collect())
     assert [row.iterations for row in trace] == [1, 2, 4, 8, 12, 20]
     assert all(earlier.loss > later.loss for earlier, later in zip(trace, trace[1:]))
     assert all(row.loss > len(TRAIN) * row.train_rmse**2 for row in trace)
 
 
-def test_recommendations_are_the_best_unseen_items(spark, odd_dir):
+def test_recommendations_are_the_best_unseen_items(spark, odd_dir, result_of):
     model = als.train_als(preparation.current_ratings(spark, odd_dir))
     users, items = (by_key(model.vectors(side), 1) for side in (USERS, ITEMS))
-    published = factorization.recommend_als(spark, odd_dir)
+    published = result_of("recommend_als")
     lists = by_key(published.select("user_id", "rank", "item_id", "score"))
     assert len(lists) == 10 * len(users)
     for user, taste in users.items():
@@ -116,8 +143,8 @@ def test_recommendations_are_the_best_unseen_items(spark, odd_dir):
             assert (score, unseen[item]) == pytest.approx((best, best), rel=1e-3)
 
 
-def test_similar_items_have_the_highest_cosines(spark, odd_dir):
-    rows = rows_of(factorization.als_similar_items(spark, odd_dir))
+def test_similar_items_have_the_highest_cosines(result_of):
+    rows = rows_of(result_of("als_similar_items"))
     directions = {item: np.divide(vector, np.linalg.norm(vector) or 1) for item, *_, vector in rows}
     assert len(rows) == 10 * len({item for _, item in RATINGS})
     for item, rank, neighbor, cosine, _ in rows:
@@ -127,9 +154,9 @@ def test_similar_items_have_the_highest_cosines(spark, odd_dir):
         assert (cosine, cosines[neighbor]) == pytest.approx((best, best))
 
 
-def test_folding_in_adds_ridge_solutions_and_leaves_the_rest(spark, odd_dir, tmp_path):
-    rows = rows_of(factorization.als_fold_in_users(spark, odd_dir, str(tmp_path)))
-    store = ModelStore(spark, f"{tmp_path}/model")
+def test_folding_in_adds_ridge_solutions_and_leaves_the_rest(spark, result_of, outputs):
+    rows = rows_of(result_of("als_fold_in_users"))
+    store = ModelStore(spark, f"{outputs}/als_fold_in_users/model")
     before, after = (by_key(store.load(version).factors) for version in (0, 1))
     newcomers = {row[0] for row in rows}
     assert newcomers
@@ -142,9 +169,9 @@ def test_folding_in_adds_ridge_solutions_and_leaves_the_rest(spark, odd_dir, tmp
         assert tastes[0] == pytest.approx(np.linalg.solve(system, items.T @ stars), abs=1e-5)
 
 
-def test_the_blend_applies_its_saved_mix_and_beats_the_mean(spark, sample_dir, tmp_path):
-    blended = by_key(factorization.blend_predictors(spark, sample_dir, str(tmp_path)))
-    mix = spark.read.parquet(f"{tmp_path}/mix").select(*blend.TERMS).first()
+def test_the_blend_applies_its_saved_mix_and_beats_the_mean(spark, sample_dir, result_of, outputs):
+    blended = by_key(result_of("blend_predictors"))
+    mix = spark.read.parquet(f"{outputs}/blend_predictors/mix").select(*blend.TERMS).first()
     for *inputs, prediction in blended.values():
         assert prediction == pytest.approx(np.dot(mix, [1, *inputs]))
 

@@ -5,12 +5,11 @@ The odd tables run in the strained session, so they also exercise salting, tilin
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tastemesh.queries.catalog import find_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running_ahead
 
 
 def stated_sql(query):
@@ -30,16 +29,14 @@ def setups(spark, strained, sample_dir, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, setups):
-    """Runs the selected cases ahead, several at a time, since each leaves most cores idle."""
-
-    def run(name, tables):
+    def run(case):
+        name, tables = case
         return QUERIES[name](*setups[tables]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with running_ahead(run, cases) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])

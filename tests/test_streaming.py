@@ -17,74 +17,84 @@ from tastemesh.streaming.models import AlsRefreshJob, ErrorMonitorJob, ScoreRequ
 from tastemesh.streaming.ratings import ItemActivityJob, RatingFilesJob, UserMeansJob
 from tastemesh.streaming.similarity import SignaturesJob, SimilarItemsJob
 from tests import brute_force, odd_tables
-from tests.support import assert_matches_sql, by_key, sql_rows
-
-
-@pytest.fixture
-def run_with_a_stop(monkeypatch):
-    """Fails the stream just after a table has committed the second batch, then runs it again."""
-    write = KeyedTable._write
+from tests.support import assert_matches_sql, by_key, running_ahead, sql_rows
+
+TABLE_OF_JOB = {
+    AlsRefreshJob: "rating_events",
+    SimilarItemsJob: "ratings",
+    ErrorMonitorJob: "rating_events",
+    ScoreRequestsJob: "requests",
+    UserMeansJob: "rating_events",
+    ItemActivityJob: "rating_events",
+    SignaturesJob: "ratings",
+}
+SQL_OF_JOB = {
+    ErrorMonitorJob: streams_sql.STREAM_ERROR_MONITOR_SQL,
+    ScoreRequestsJob: streams_sql.STREAM_SCORE_REQUESTS_SQL,
+    UserMeansJob: streams_sql.STREAM_USER_MEANS_SQL,
+    ItemActivityJob: streams_sql.STREAM_ITEM_ACTIVITY_SQL,
+    SignaturesJob: streams_sql.STREAM_MINHASH_SIGNATURES_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def run_with_a_stop():
+    """Fails a stream just after a table has committed the second batch, then runs it again."""
+    write, doomed = KeyedTable._write, []
 
     def write_then_stop(table, rows, version, kind):
         write(table, rows, version, kind)
-        if version == 2:
+        if version == 2 and table.path.startswith(tuple(doomed)):
             raise RuntimeError("stopped for the test")
 
     def run(job, stream):
-        with monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "_write", write_then_stop)
-            with pytest.raises(StreamingQueryException, match="stopped for the test"):
-                job.catch_up(stream)
+        doomed.append(job.path)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            job.catch_up(stream)
+        doomed.remove(job.path)
         assert not job.result().isEmpty()
         return job.catch_up(stream)
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "_write", write_then_stop)
+        yield run
 
 
-@pytest.fixture
-def in_three_batches(spark, tmp_path):
-    def stream(table):
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory, run_with_a_stop):
+    """Gives the job of a class after it has read its odd table in three batches."""
+
+    def run(job_class):
+        folder, table = root / job_class.__name__, TABLE_OF_JOB[job_class]
         for part in range(3):
-            path = tmp_path / f"input/{table}.parquet/{part}.parquet"
-            odd_tables.write_rows(path, table, odd_tables.TABLES[table][part::3])
-        return stream_table(spark, f"{tmp_path}/input", table, files_per_batch=1)
-
-    return stream
-
-
-@pytest.mark.parametrize(
-    ("job_class", "table", "sql"),
-    [
-        (UserMeansJob, "rating_events", streams_sql.STREAM_USER_MEANS_SQL),
-        (ItemActivityJob, "rating_events", streams_sql.STREAM_ITEM_ACTIVITY_SQL),
-        (SignaturesJob, "ratings", streams_sql.STREAM_MINHASH_SIGNATURES_SQL),
-        (ScoreRequestsJob, "requests", streams_sql.STREAM_SCORE_REQUESTS_SQL),
-        (ErrorMonitorJob, "rating_events", streams_sql.STREAM_ERROR_MONITOR_SQL),
-    ],
-    ids=["user means", "item activity", "signatures", "scoring", "error monitor"],
-)
-def test_the_result_is_that_of_the_whole_input(
-    spark, odd_dir, tmp_path, run_with_a_stop, in_three_batches, job_class, table, sql
-):
-    job = job_class(spark, f"{tmp_path}/job")
-    if hasattr(job, "prepare"):
-        job.prepare(load_ratings(spark, odd_dir))
-    assert_matches_sql(run_with_a_stop(job, in_three_batches(table)).toArrow(), sql, odd_dir)
-
-
-def test_similar_pairs_are_added_and_retired(spark, tmp_path, run_with_a_stop, in_three_batches):
-    job = SimilarItemsJob(spark, f"{tmp_path}/job")
-    final = by_key(run_with_a_stop(job, in_three_batches("ratings")))
+            rows = odd_tables.TABLES[table][part::3]
+            odd_tables.write_rows(folder / f"{table}.parquet/{part}.parquet", table, rows)
+        job = job_class(spark, f"{folder}/job")
+        if hasattr(job, "prepare"):
+            job.prepare(load_ratings(spark, odd_dir))
+        run_with_a_stop(job, stream_table(spark, str(folder), table, files_per_batch=1))
+        return job
+
+    root = tmp_path_factory.mktemp("streams")
+    with running_ahead(run, TABLE_OF_JOB) as futures:
+        yield lambda job_class: futures[job_class].result()
+
+
+@pytest.mark.parametrize("job_class", SQL_OF_JOB)
+def test_the_result_is_that_of_the_whole_input(finished, odd_dir, job_class):
+    assert_matches_sql(finished(job_class).result().toArrow(), SQL_OF_JOB[job_class], odd_dir)
+
+
+def test_similar_pairs_are_added_and_retired(spark, finished):
+    job = finished(SimilarItemsJob)
+    final = by_key(job.result())
     assert final == brute_force.similar_items(odd_tables.RATED_PAIRS)
-    assert by_key(spark.read.parquet(f"{tmp_path}/job/pairs/*1-snapshot")).keys() - final.keys()
+    assert by_key(spark.read.parquet(f"{job.path}/pairs/*1-snapshot")).keys() - final.keys()
 
 
-def test_the_factor_model_follows_the_merged_ratings(
-    spark, odd_dir, tmp_path, run_with_a_stop, in_three_batches
-):
-    job = AlsRefreshJob(spark, f"{tmp_path}/job")
-    job.prepare(load_ratings(spark, odd_dir))
-    factors = by_key(run_with_a_stop(job, in_three_batches("rating_events")))
+def test_the_factor_model_follows_the_merged_ratings(finished, odd_dir):
+    job = finished(AlsRefreshJob)
+    factors = by_key(job.result())
     assert job.models.latest_version() == 3
 
     merged = {row[:2]: row[2] for row in sql_rows(MERGE_RATING_EVENTS_SQL, odd_dir)}
