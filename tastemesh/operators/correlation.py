@@ -56,7 +56,7 @@ def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFra
     if min_shared <= 1:
         return pair_totals(entries, _rating_moments())
     anchored = with_anchors(entries, "rating").where(F.col("size") >= min_shared)
-    streams = pair_streams(materialize(anchored.drop("size")), is_anchor())
+    streams = pair_streams(materialize(anchored.drop("size")).withColumn("passive", is_anchor()))
     moments = union_all(map(anchored_moments, streams))
     return moments.where(F.col("n_shared") >= min_shared).select("id_a", "id_b", *MOMENTS)
 

@@ -27,25 +27,28 @@ def find_evidence(
 
     Requests travel through the tiles as entries without a rating. The task that correlates two
     ids thus also sees where one asks for what the other has rated, and only those meetings leave
-    it. For a few requests at a time, a stored ``Neighborhood`` is cheaper.
+    it. Ids without a request are mostly not paired with each other. For many small batches of
+    requests, a stored ``Neighborhood`` is cheaper.
 
     ``panel_size`` trades exactness for a cost that is linear in the input. An item's panel is that
     many of its most active raters, and two users meet through it only if one is on the panel or it
     is the most popular item of both.
     """
-    is_request = F.col("rating").isNull()
     entries = as_entries(ratings, side, "rating").unionByName(
-        as_entries(requests, side, F.lit(True).alias("asked")), allowMissingColumns=True
+        as_entries(requests, side, F.lit(True).alias("probe")), allowMissingColumns=True
+    )
+    flagged = (
+        with_anchors(entries, "rating", "probe", n_ratings=F.count("rating"))
+        .where("n_ratings > 1")
+        .withColumns({"passive": is_anchor(), "bystander": F.expr("n_ratings = size")})
     )
-    anchored = with_anchors(entries, "rating", "asked").where("size > 1").drop("asked")
-    passive = is_anchor()
     if panel_size is not None:
-        order = [is_request, F.desc("size"), "id"]
-        anchored = row_numbers(materialize(anchored), "token", order, "seat")
-        passive |= F.col("seat") > panel_size
+        order = [F.asc_nulls_first("probe"), F.desc("n_ratings"), "id"]
+        seated = row_numbers(materialize(flagged), "token", order, "seat")
+        flagged = seated.withColumn("passive", F.col("passive") | (F.col("seat") > panel_size))
 
-    stored = materialize(anchored.drop("size"))
-    evidence = union_all(map(_weighed_meetings, pair_streams(stored, passive, is_request)))
+    streams = pair_streams(materialize(flagged.drop("size", "n_ratings", "seat")))
+    evidence = union_all(map(_weighed_meetings, streams))
     names = {"id": side.id, "token": side.other}
     return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
@@ -98,8 +101,8 @@ def _weights_by_use(stream: PairStream) -> DataFrame:
     moments = anchored_moments(
         stream,
         F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor"),
-        F.col("anchor_asked_a"),
-        F.col("anchor_asked_b"),
+        F.col("anchor_probe_a"),
+        F.col("anchor_probe_b"),
     )
     return (
         with_weights(moments.where("n_shared > 1"))
@@ -107,6 +110,6 @@ def _weights_by_use(stream: PairStream) -> DataFrame:
         .selectExpr("*", "stack(3, NULL, id_a, id_b) AS anchor_asker")
         .where("""
             anchor_asker IS NULL
-            OR anchor_asker = id_a AND anchor_asked_a AND common_b IS NOT NULL
-            OR anchor_asker = id_b AND anchor_asked_b AND common_a IS NOT NULL""")
+            OR anchor_asker = id_a AND anchor_probe_a AND common_b IS NOT NULL
+            OR anchor_asker = id_b AND anchor_probe_b AND common_a IS NOT NULL""")
     )

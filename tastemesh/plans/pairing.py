@@ -14,14 +14,15 @@ from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup, with_
 from tastemesh.plans.tiling import TILE_PAIR, pair_streams
 
 
-def with_anchors(entries: DataFrame, *carried: str) -> DataFrame:
+def with_anchors(entries: DataFrame, *carried: str, **totals: Column) -> DataFrame:
     """Add each id's ``size`` and its ``anchor``: its most popular token, if it has a popular one.
 
     Two ids that share several tokens share at least one that anchors neither. A search that needs
     two shared tokens can therefore make anchors passive, which leaves the most popular token of
     all without any pair, and read a common anchor off the pairs that it finds through the others.
 
-    Each ``carried`` column's non-null value at the anchor is added as ``anchor_<column>``.
+    Each ``carried`` column's non-null value at the anchor is added as ``anchor_<column>``, and
+    ``totals`` are further aggregates over an id's entries.
     """
     popular = (
         entries.groupBy("token")
@@ -41,6 +42,7 @@ def with_anchors(entries: DataFrame, *carried: str) -> DataFrame:
         size=F.count("*"),
         anchor=F.min_by("token", "place"),
         **at_anchor,
+        **totals,
     ).drop("place")
 
 
@@ -71,12 +73,14 @@ def pair_totals(
         passive: Marks entries that are not paired with each other.
         where: Keeps only some of the paired entries.
     """
+    if passive is not None:
+        entries = entries.withColumn("passive", passive)
     return union_all(
         (stream.pairs if where is None else stream.pairs.where(where))
         .groupBy(*TILE_PAIR, *carry)
         .agg(*aggregates)
         .drop("tile")
-        for stream in pair_streams(entries, passive)
+        for stream in pair_streams(entries)
     )
 
 

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.sizing import MAX_TASKS, pair_capacity, task_count
@@ -19,6 +19,7 @@ from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, part_of
 from tastemesh.settings import HOT_KEY_ROWS
 
 TILE_PAIR = ["tile", "id_a", "id_b"]
+FLAGS = ("passive", "probe", "bystander")
 
 MAX_CELL_ENTRIES = 4096
 
@@ -41,29 +42,31 @@ class PairStream:
     is_bounded: bool
 
 
-def pair_streams(
-    entries: DataFrame, passive: Column | None = None, probe: Column | None = None
-) -> list[PairStream]:
+def pair_streams(entries: DataFrame) -> list[PairStream]:
     """Pair the entries of each token. No pair of ids occurs in more than one of the streams.
 
-    Args:
-        entries: At most one regular entry and one probe per ``id`` and ``token``. The frame is
-            read more than once, so it should be cheap to compute.
-        passive: Marks entries that do not meet other passive ones.
-        probe: Marks entries that do not meet each other, and whose meetings are kept apart.
+    ``entries`` holds at most one regular entry and one probe per ``id`` and ``token``. It is read
+    more than once, so it should be cheap to compute. Three optional boolean columns, in which null
+    counts as false, restrict the meetings:
+
+    - ``passive`` entries do not meet each other.
+    - ``probe`` entries do not meet each other, and their meetings are kept apart.
+    - ``bystander`` marks ids whose pairs with each other are not needed. Cells that hold nothing
+      else do not meet, so such pairs may be missing or incomplete.
     """
-    columns = [name for name in entries.columns if name != "token"]
-    flagged = entries.withColumns({"_passive": _as_flag(passive), "_probe": _as_flag(probe)})
+    columns = [name for name in entries.columns if name not in ("token", *FLAGS)]
+    given = {name: F.coalesce(name, F.lit(False)) for name in FLAGS if name in entries.columns}
+    flagged = entries.withColumns(dict.fromkeys(FLAGS, F.lit(False)) | given)
     tiling = _Tiling(flagged)
 
-    cells = tiling.pack(flagged.where("NOT _probe"), columns)
+    cells = tiling.pack(flagged.where("NOT probe"), columns)
     pairs = [
         _by_id(_unpack(met, columns).where("block_l < block_r OR id_l < id_r"), columns)
         for met in tiling.distribute(tiling.meet(cells, cells).where("block_l <= block_r"))
     ]
     probes = [None] * len(pairs)
-    if probe is not None:
-        probed = tiling.meet(tiling.pack(flagged.where("_probe"), columns), cells)
+    if "probe" in given:
+        probed = tiling.meet(tiling.pack(flagged.where("probe"), columns), cells)
         probes = [_by_id(_unpack(met, columns), columns) for met in tiling.distribute(probed)]
     return list(map(PairStream, pairs, probes, [tiling.n_tasks < MAX_TASKS, False]))
 
@@ -113,32 +116,34 @@ class _Tiling:
             flagged = flagged.join(F.broadcast(self.salts), "token", "left").where(n_salts > 0)
         return flagged.groupBy(
             "token",
-            "_passive",
+            "passive",
             n_salts.alias("n_salts"),
             F.zeroifnull(part_of(self.n_blocks, "id")).alias("block"),
             self.by_id.is_hot.alias("hot"),
-        ).agg(F.collect_list(F.struct(*columns)).alias("cell"))
+        ).agg(F.collect_list(F.struct(*columns)).alias("cell"), F.every("bystander").alias("idle"))
 
     def meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Every left and right cell of a token, with their ``tile``, unless both are passive.
 
-        Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones.
+        Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones. The
+        keys are made non-nullable so that no side gets a null filter and both reuse one shuffle.
         """
 
         def suffixed(suffix: str) -> list[str]:
-            return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "cell")]
+            return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "idle", "cell")]
 
         left = left.selectExpr(
-            "token", "int(_passive) AS lane", "zeroifnull(block % n_salts) AS salt", *suffixed("l")
+            "token", "int(passive) AS lane", "zeroifnull(block % n_salts) AS salt", *suffixed("l")
         )
         right = (
-            right.withColumn("lane", every_part(F.expr("if(_passive, 1, 2)")))
+            right.withColumn("lane", every_part(F.expr("if(passive, 1, 2)")))
             .withColumn("salt", every_part(F.col("n_salts")))
             .selectExpr("token", "lane", "salt", *suffixed("r"))
         )
         low, high = "least(block_l, block_r)", "greatest(block_l, block_r)"
         tile = F.expr(f"int(({high} * ({high} + 1L) div 2 + {low}) % {self.n_tasks})")
-        return left.join(right, ["token", "lane", "salt"]).withColumn("tile", F.zeroifnull(tile))
+        met = left.join(right, ["token", "lane", "salt"]).where("NOT (idle_l AND idle_r)")
+        return met.withColumn("tile", F.zeroifnull(tile))
 
     def distribute(self, met: DataFrame) -> list[DataFrame]:
         """The met cells in one task per tile, and apart from them any of two hot ids."""
@@ -148,14 +153,10 @@ class _Tiling:
         return [tiled, met.where("hot_l AND hot_r")]
 
 
-def _as_flag(condition: Column | None) -> Column:
-    return F.lit(False) if condition is None else F.coalesce(condition, F.lit(False))
-
-
 def _pairs_per_token(flagged: DataFrame) -> DataFrame:
-    regular, passive = "count_if(NOT _probe)", "count_if(NOT _probe AND _passive)"
+    regular, passive = "count_if(NOT probe)", "count_if(NOT probe AND passive)"
     among = f"({regular} * ({regular} - 1D) - {passive} * ({passive} - 1D)) / 2"
-    between = f"1D * count_if(_probe) * {regular} - 1D * count_if(_probe AND _passive) * {passive}"
+    between = f"1D * count_if(probe) * {regular} - 1D * count_if(probe AND passive) * {passive}"
     return flagged.groupBy("token").agg(
         F.count("*").alias("n_entries"), F.expr(f"{among} + {between}").alias("n_pairs")
     )

@@ -105,10 +105,17 @@ def test_one_large_token_is_paired_evenly_and_its_pairs_are_not_shuffled(straine
 
 def test_a_token_that_every_id_has_forms_no_pair_once_it_is_the_anchor(spark):
     entries = spark.range(20_000).selectExpr("id", "explode(array(-1, id div 2)) AS token")
-    (stream,) = tiling.pair_streams(pairing.with_anchors(entries), pairing.is_anchor())
+    anchored = pairing.with_anchors(entries).withColumn("passive", pairing.is_anchor())
+    (stream,) = tiling.pair_streams(anchored)
     assert stream.pairs.count() == 10_000
 
 
+def test_tokens_of_bystanders_alone_form_no_pair(spark):
+    entries = spark.range(900).selectExpr("id", "id div 3 AS token", "id != 4 AS bystander")
+    (stream,) = tiling.pair_streams(entries)
+    assert sorted(rows_of(stream.pairs.select("id_a", "id_b"))) == [(3, 4), (3, 5), (4, 5)]
+
+
 def test_links_expand_to_all_copies(strained):
     things = strained.range(203).selectExpr("id", "if(id < 200, 0, id div 2) AS content")
     grouped = copies.with_leaders(things, "content")
