@@ -26,7 +26,7 @@ def bitmap(token: str) -> list[Column]:
     ]
 
 
-def as_fraction(threshold: float) -> Fraction:
+def _as_fraction(threshold: float) -> Fraction:
     """A Jaccard threshold as the ratio that its decimal digits state."""
     if not 0 < threshold <= 1:
         raise ValueError(f"a Jaccard threshold must be above 0 and at most 1, not {threshold}")
@@ -35,7 +35,7 @@ def as_fraction(threshold: float) -> Fraction:
 
 def reaches(n_intersection: Column, n_union: Column, threshold: float) -> Column:
     """Whether ``n_intersection / n_union`` is at least the threshold."""
-    ratio = as_fraction(threshold)
+    ratio = _as_fraction(threshold)
     return n_intersection * ratio.denominator >= n_union * ratio.numerator
 
 

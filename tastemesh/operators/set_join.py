@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tastemesh.functions.minhash import Banding, HashFamily
 from tastemesh.functions.sets import (
     BITMAP_WORDS,
-    as_fraction,
     bitmap,
     fingerprint,
     may_reach,
@@ -24,9 +23,9 @@ from tastemesh.operators.lsh import with_buckets
 from tastemesh.operators.ratings import as_entries, interactions
 from tastemesh.plans.copies import LINK_ENDS, expand_links, leaders, self_links, with_leaders
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import pair_totals, shared_tokens
+from tastemesh.plans.pairing import shared_tokens
 from tastemesh.plans.ranking import row_numbers
-from tastemesh.plans.skew import SkewedKey, cluster, lookup, with_totals
+from tastemesh.plans.skew import SkewedKey, cluster, fan_out, lookup, with_totals
 from tastemesh.schema import Side
 from tastemesh.settings import CROWDED_BUCKET
 
@@ -95,21 +94,13 @@ class SetFamily:
         shared = materialize(with_totals(placed, "bucket", n_sets=F.count("*")).where("n_sets > 1"))
         is_crowded = F.col("n_sets") > CROWDED_BUCKET.get(shared.sparkSession)
 
-        left, right = (
-            shared.where(~is_crowded).select(
-                "bucket", *(F.col(name).alias(f"{name}_{end}") for name in SUMMARY)
-            )
-            for end in "ab"
-        )
-        candidates = (
-            left.join(right, "bucket")
-            .where((F.col("id_a") < F.col("id_b")) & may_reach(threshold))
-            .select(*CANDIDATE)
-        )
+        roomy = shared.where(~is_crowded)
+        bucket_mates = _as_end(roomy, "a", "bucket").join(_as_end(roomy, "b", "bucket"), "bucket")
+        candidates = _plausible(bucket_mates, threshold)
         if not (crowd := shared.where(is_crowded)).isEmpty():
             in_crowd = self._prefix_candidates(crowd.select(*SUMMARY).distinct(), threshold)
             candidates = candidates.unionByName(in_crowd)
-        return self._verify(candidates.distinct(), threshold)
+        return self._verify(candidates, threshold)
 
     def _prefix_candidates(self, sets: DataFrame, threshold: float) -> DataFrame:
         """Prefix and position filtering (Xiao, Wang, Lin and Yu, 2008).
@@ -117,35 +108,39 @@ class SetFamily:
         With tokens ordered from rare to common, two similar sets must share one of the first few.
         Common tokens come last, so they pair only sets that consist of little else.
         """
-        ratio = as_fraction(threshold)
-        p, q = ratio.numerator, ratio.denominator
-        by_id, by_token = self.by_id, SkewedKey.measure(self.members, "token")
-        entries = lookup(self.members, sets.select("id"), by_id, "left_semi")
+        by_token = SkewedKey.measure(self.members, "token")
+        entries = lookup(self.members, sets.select("id"), self.by_id, "left_semi")
         # Tokens of only one set would come first and can match nothing.
         entries = with_totals(entries, by_token, frequency=F.count("*")).where("frequency > 1")
-        # An entry's ``rest`` counts it and the more common tokens of its set.
-        entries = row_numbers(entries, by_id, [F.desc("frequency"), "token"], "rest")
+        # An entry's ``rest`` counts it and the more common tokens of its set. That is the most
+        # that two sets can share if this is the first token that they share.
+        entries = row_numbers(entries, self.by_id, [F.desc("frequency"), "token"], "rest")
+        entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY), self.by_id)
+
         rest, size = F.col("rest"), F.col("size")
-        prefixes = lookup(entries.drop("frequency"), sets.select(*SUMMARY), by_id).where(
-            rest * q >= size * p
-        )
+        as_larger = materialize(entries.where(reaches(rest, size, threshold)))
+        as_smaller = as_larger.where(reaches(rest, 2 * size - rest, threshold))
+        met = fan_out(_as_end(as_larger, "b", "token"), _as_end(as_smaller, "a", "token"), "token")
         most_shared = F.least("rest_a", "rest_b")
-        least_united = F.col("size_a") + F.col("size_b") - most_shared
-        candidates = pair_totals(
-            materialize(prefixes),
-            [F.count("*")],
-            carry=PAIR_FACTS,
-            # Too late to start a match with a set that is at least as large.
-            passive=rest * (p + q) < size * 2 * p,
-            where=reaches(most_shared, least_united, threshold) & may_reach(threshold),
-        )
-        return candidates.select(*CANDIDATE)
+        in_reach = reaches(most_shared, F.col("size_a") + F.col("size_b") - most_shared, threshold)
+        return _plausible(met.where(in_reach), threshold)
 
     def _verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         counted = (
-            shared_tokens(materialize(candidates), self.members)
+            shared_tokens(materialize(candidates.distinct()), self.members)
             .groupBy(*CANDIDATE)
             .agg(F.count("*").alias("n_intersection"))
         )
         links = counted.unionByName(self.self_overlaps()).select(*LINK_ENDS, *overlap_columns())
         return links.where(reaches(F.col("n_intersection"), F.col("n_union"), threshold))
+
+
+def _as_end(entries: DataFrame, end: str, key: str) -> DataFrame:
+    """Suffix all columns but the join key for one end of a pair."""
+    return entries.toDF(*(name if name == key else f"{name}_{end}" for name in entries.columns))
+
+
+def _plausible(met: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that size and bitmap do not rule out, with the smaller set as ``a``."""
+    smaller_first = F.expr("size_a < size_b OR size_a = size_b AND id_a < id_b")
+    return met.where(smaller_first & may_reach(threshold)).select(*CANDIDATE)

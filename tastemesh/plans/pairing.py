@@ -62,7 +62,6 @@ def pair_totals(
     *,
     carry: Sequence[Column | str] = (),
     passive: Column | None = None,
-    where: Column | None = None,
 ) -> DataFrame:
     """Aggregate the shared tokens of each pair ``(id_a, id_b)``.
 
@@ -71,15 +70,11 @@ def pair_totals(
         aggregates: Computed over the pair's tokens.
         carry: Values that are the same for all tokens of a pair and are kept in the result.
         passive: Marks entries that are not paired with each other.
-        where: Keeps only some of the paired entries.
     """
     if passive is not None:
         entries = entries.withColumn("passive", passive)
     return union_all(
-        (stream.pairs if where is None else stream.pairs.where(where))
-        .groupBy(*TILE_PAIR, *carry)
-        .agg(*aggregates)
-        .drop("tile")
+        stream.pairs.groupBy(*TILE_PAIR, *carry).agg(*aggregates).drop("tile")
         for stream in pair_streams(entries)
     )
 

@@ -4,16 +4,18 @@ A self-join on the token would give a popular token to one task and then shuffle
 Instead, ids are hashed into blocks, a token's entries are packed into one *cell* per block, and
 two cells meet in the *tile* of their two blocks. A token is thereby spread over all tiles, while
 all tokens of one pair fall into the same tile. Each tile is one task, so pairs can be aggregated
-and joined where they are unpacked, and are never shuffled.
+and joined where they are unpacked, and only the cells are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.plans.lineage import materialize
 from tastemesh.plans.sizing import MAX_TASKS, pair_capacity, task_count
 from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, part_of
 from tastemesh.settings import HOT_KEY_ROWS
@@ -33,8 +35,8 @@ class PairStream:
 
     Attributes:
         pairs: The meetings of two regular entries.
-        probes: The meetings of a probe with a regular entry.
-        is_bounded: Whether a tile's distinct pairs are few enough for a hash table.
+        probes: The meetings of a probe with a regular entry, if there are probes.
+        is_bounded: Whether a tile is small enough for a hash table that cannot spill.
     """
 
     pairs: DataFrame
@@ -57,24 +59,39 @@ def pair_streams(entries: DataFrame) -> list[PairStream]:
     columns = [name for name in entries.columns if name not in ("token", *FLAGS)]
     given = {name: F.coalesce(name, F.lit(False)) for name in FLAGS if name in entries.columns}
     flagged = entries.withColumns(dict.fromkeys(FLAGS, F.lit(False)) | given)
-    tiling = _Tiling(flagged)
+    tiling = _Tiling.plan(flagged)
+    cells = materialize(tiling.pack(flagged, columns))
 
-    cells = tiling.pack(flagged.where("NOT probe"), columns)
+    regular = cells.where("NOT probe")
     pairs = [
         _by_id(_unpack(met, columns).where("block_l < block_r OR id_l < id_r"), columns)
-        for met in tiling.distribute(tiling.meet(cells, cells).where("block_l <= block_r"))
+        for met in tiling.distribute(_meet(regular, regular).where("block_l <= block_r"))
     ]
     probes = [None] * len(pairs)
     if "probe" in given:
-        probed = tiling.meet(tiling.pack(flagged.where("probe"), columns), cells)
-        probes = [_by_id(_unpack(met, columns), columns) for met in tiling.distribute(probed)]
+        probed = tiling.distribute(_meet(cells.where("probe"), regular))
+        probes = [_by_id(_unpack(met, columns), columns) for met in probed]
     return list(map(PairStream, pairs, probes, [tiling.n_tasks < MAX_TASKS, False]))
 
 
+@dataclass(frozen=True)
 class _Tiling:
-    """A division of ids into blocks, sized by counting the pairs beforehand."""
+    """A division of ids into blocks.
+
+    Attributes:
+        n_blocks: Enough for tiles that fit a task and for cells of bounded size.
+        by_id: The ids that may share more tokens than fit into a tile.
+        large_tokens: For at most ``MAX_HOT_KEYS`` tokens, the ``n_salts`` tasks that share the
+            meeting of their cells; 0 if they form no pair.
+    """
+
+    n_blocks: int
+    by_id: SkewedKey
+    large_tokens: DataFrame | None
 
-    def __init__(self, flagged: DataFrame) -> None:
+    @classmethod
+    def plan(cls, flagged: DataFrame) -> Self:
+        """Count the pairs that the entries will form, and size everything by that."""
         spark = flagged.sparkSession
         tokens = _pairs_per_token(flagged)
         n_pairs, n_paired_tokens, largest, largest_paired = tokens.selectExpr(
@@ -83,70 +100,54 @@ class _Tiling:
             "zeroifnull(max(n_entries))",
             "zeroifnull(max(n_entries) FILTER (WHERE n_pairs > 0))",
         ).first()
-        self.n_blocks = max(
-            math.ceil(math.sqrt(2 * task_count(spark, n_pairs))),
-            math.ceil(largest_paired / MAX_CELL_ENTRIES),
-            1,
+        n_blocks = math.ceil(
+            max(math.sqrt(2 * task_count(spark, n_pairs)), largest_paired / MAX_CELL_ENTRIES)
         )
-        self.n_tasks = min(self.n_blocks * (self.n_blocks + 1) // 2, MAX_TASKS)
 
-        # A tile cannot be split. Two ids that may share more tokens than fit into one are kept
-        # out of the tiles, and their pairs are pre-aggregated and shuffled in the usual way.
-        self.by_id = SkewedKey(("id",))
+        by_id = SkewedKey(("id",))
         if n_paired_tokens > (capacity := pair_capacity(spark)):
-            self.by_id = SkewedKey.measure(flagged, "id", above=capacity)
-
-        # Meeting copies each cell once per block. For a large token, several tasks share that.
-        self.salts = None
-        entries_per_salt = HOT_KEY_ROWS.get(spark) / self.n_blocks
-        if largest > entries_per_salt:
-            n_salts = f"least(ceil(n_entries / {entries_per_salt}D), {self.n_blocks})"
-            self.salts = (
-                tokens.where(F.col("n_entries") > entries_per_salt)
-                .orderBy(F.desc("n_entries"), "token")
-                .limit(MAX_HOT_KEYS)
-                .selectExpr("token", f"if(n_pairs > 0, {n_salts}, 0) AS n_salts")
-            )
+            by_id = SkewedKey.measure(flagged, "id", above=capacity)
+
+        # Meeting copies each entry once per block.
+        entries_per_salt = HOT_KEY_ROWS.get(spark) / n_blocks
+        if largest <= entries_per_salt:
+            return cls(n_blocks, by_id, None)
+        n_salts = f"least(ceil(n_entries / {entries_per_salt}D), {n_blocks})"
+        large_tokens = (
+            tokens.where(F.col("n_entries") > entries_per_salt)
+            .orderBy(F.desc("n_entries"), "token")
+            .limit(MAX_HOT_KEYS)
+            .selectExpr("token", f"if(n_pairs > 0, {n_salts}, 0) AS n_salts")
+        )
+        return cls(n_blocks, by_id, large_tokens)
+
+    @property
+    def n_tasks(self) -> int:
+        return min(self.n_blocks * (self.n_blocks + 1) // 2, MAX_TASKS)
 
     def pack(self, flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One cell per token, block and kind of entry. Large tokens without a pair get none."""
         n_salts = F.lit(1)
-        if self.salts is not None:
+        if self.large_tokens is not None:
             n_salts = F.coalesce("n_salts", F.lit(1))
-            flagged = flagged.join(F.broadcast(self.salts), "token", "left").where(n_salts > 0)
-        return flagged.groupBy(
-            "token",
-            "passive",
-            n_salts.alias("n_salts"),
-            F.zeroifnull(part_of(self.n_blocks, "id")).alias("block"),
-            self.by_id.is_hot.alias("hot"),
-        ).agg(F.collect_list(F.struct(*columns)).alias("cell"), F.every("bystander").alias("idle"))
-
-    def meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Every left and right cell of a token, with their ``tile``, unless both are passive.
-
-        Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones. The
-        keys are made non-nullable so that no side gets a null filter and both reuse one shuffle.
-        """
+            flagged = flagged.join(F.broadcast(self.large_tokens), "token", "left")
+        block, hot = part_of(self.n_blocks, "id").alias("block"), self.by_id.is_hot.alias("hot")
+        cell = F.collect_list(F.struct(*columns)).alias("cell")
+        return (
+            flagged.where(n_salts > 0)
+            .groupBy("token", "passive", "probe", n_salts.alias("n_salts"), block, hot)
+            .agg(cell, F.every("bystander").alias("idle"))
+        )
 
-        def suffixed(suffix: str) -> list[str]:
-            return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "idle", "cell")]
+    def distribute(self, met: DataFrame) -> list[DataFrame]:
+        """Send the met cells to one task per tile.
 
-        left = left.selectExpr(
-            "token", "int(passive) AS lane", "zeroifnull(block % n_salts) AS salt", *suffixed("l")
-        )
-        right = (
-            right.withColumn("lane", every_part(F.expr("if(passive, 1, 2)")))
-            .withColumn("salt", every_part(F.col("n_salts")))
-            .selectExpr("token", "lane", "salt", *suffixed("r"))
-        )
+        A tile cannot be split, so the meetings of two hot ids are returned apart and left where
+        they are. Their pairs are then pre-aggregated and shuffled in the usual way.
+        """
         low, high = "least(block_l, block_r)", "greatest(block_l, block_r)"
         tile = F.expr(f"int(({high} * ({high} + 1L) div 2 + {low}) % {self.n_tasks})")
-        met = left.join(right, ["token", "lane", "salt"]).where("NOT (idle_l AND idle_r)")
-        return met.withColumn("tile", F.zeroifnull(tile))
-
-    def distribute(self, met: DataFrame) -> list[DataFrame]:
-        """The met cells in one task per tile, and apart from them any of two hot ids."""
+        met = met.withColumn("tile", tile)
         if not self.by_id.hot_hashes:
             return [met.repartitionById(self.n_tasks, "tile")]
         tiled = met.where("NOT (hot_l AND hot_r)").repartitionById(self.n_tasks, "tile")
@@ -162,9 +163,27 @@ def _pairs_per_token(flagged: DataFrame) -> DataFrame:
     )
 
 
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left and right cell of a token, unless both are passive or both idle.
+
+    Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones.
+    """
+
+    def suffixed(suffix: str) -> list[str]:
+        return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "idle", "cell")]
+
+    key = ["token", "lane", "salt"]
+    left = left.withColumns({"lane": F.expr("int(passive)"), "salt": F.expr("block % n_salts")})
+    right = right.withColumn("lane", every_part(F.expr("if(passive, 1, 2)")))
+    right = right.withColumn("salt", every_part(F.col("n_salts")))
+    met = left.selectExpr(*key, *suffixed("l")).join(right.selectExpr(*key, *suffixed("r")), key)
+    return met.where("NOT (idle_l AND idle_r)")
+
+
 def _unpack(met: DataFrame, columns: Sequence[str]) -> DataFrame:
     for side in "lr":
-        met = met.select("*", F.inline(f"cell_{side}").alias(*(f"{c}_{side}" for c in columns)))
+        names = [f"{name}_{side}" for name in columns]
+        met = met.select("*", F.inline(f"cell_{side}").alias(*names))
     return met
 
 
