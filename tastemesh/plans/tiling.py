@@ -64,7 +64,7 @@ def pair_streams(entries: DataFrame) -> list[PairStream]:
 
     regular = cells.where("NOT probe")
     pairs = [
-        _by_id(_unpack(met, columns).where("block_l < block_r OR id_l < id_r"), columns)
+        _by_id(_unpack(met, columns).where("_across_blocks OR id_l < id_r"), columns)
         for met in tiling.distribute(_meet(regular, regular).where("block_l <= block_r"))
     ]
     probes = [None] * len(pairs)
@@ -181,6 +181,8 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _unpack(met: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per two entries of met cells. The cells' own columns make way for the entries'."""
+    met = met.selectExpr("tile", "token", "block_l != block_r _across_blocks", "cell_l", "cell_r")
     for side in "lr":
         names = [f"{name}_{side}" for name in columns]
         met = met.select("*", F.inline(f"cell_{side}").alias(*names))
