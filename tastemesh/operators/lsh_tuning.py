@@ -41,7 +41,7 @@ def lsh_band_sweep(
     agreeing, similar = concurrently(
         rows.sparkSession,
         lambda: _agreeing_links(family, hashes),
-        lambda: _similar_links(family, hashes, threshold),
+        lambda: _similar_links(family, threshold),
     )
     masks = agreeing.select("mask", pairs_in_link().alias("n_agreeing")).unionByName(
         similar.select("mask", pairs_in_link().alias("n_similar")), allowMissingColumns=True
@@ -71,12 +71,12 @@ def _agreeing_links(family: SetFamily, hashes: HashFamily) -> DataFrame:
     return between_groups.unionByName(self_links(family.sets, F.lit(-1).alias("mask")))
 
 
-def _similar_links(family: SetFamily, hashes: HashFamily, threshold: float) -> DataFrame:
+def _similar_links(family: SetFamily, threshold: float) -> DataFrame:
     """The links that reach the threshold, with their ``mask``."""
     links = materialize(family.exact_links(threshold))
-    bits = (f"if(signature_a[{k}] = signature_b[{k}], {1 << k}L, 0L)" for k in range(len(hashes)))
+    bits = "transform(signature_a, (value, k) -> if(value = signature_b[k], shiftleft(1L, k), 0L))"
     signed = with_both_ends(links, family.sets.select("id", "signature"))
-    return signed.withColumn("mask", F.expr(" + ".join(bits)))
+    return signed.withColumn("mask", F.expr(f"aggregate({bits}, 0L, (mask, bit) -> mask | bit)"))
 
 
 def lsh_recall_curve(rows: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
