@@ -7,10 +7,12 @@ table outlives any executor, lets readers prune columns, and gives the optimizer
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.filesystem import resolve
@@ -22,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SCRATCH_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
 _stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_own_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -45,20 +48,20 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute a frame now and return a scan of the result, without the lineage.
 
     The scan belongs to ``spark``, by default the frame's session. A frame that is already such a
-    scan is returned as it is. The table is removed when the enclosing ``scratch_scope`` or else
-    the application ends.
+    scan is returned as it is. The table is removed by ``release``, when the enclosing
+    ``scratch_scope`` or ``tidy`` function ends, or else with the application.
     """
     if frame in _stored:
         return frame
     spark = spark or frame.sparkSession
     path = fresh_path(spark, "scratch")
     frame.write.options(**SCRATCH_FORMAT).parquet(path)
-    if (scoped := _scoped_tables.get()) is not None:
-        scoped.append(path)
-    else:
-        filesystem, location = resolve(spark, path)
-        filesystem.deleteOnExit(location)
-    return as_stored(spark.read.schema(frame.schema).parquet(path))
+    filesystem, location = resolve(spark, path)
+    filesystem.deleteOnExit(location)
+    _hand_to_scope([path])
+    scan = as_stored(spark.read.schema(frame.schema).parquet(path))
+    _own_paths[scan] = path
+    return scan
 
 
 def as_stored(scan: DataFrame) -> DataFrame:
@@ -67,15 +70,76 @@ def as_stored(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def release(*scans: DataFrame) -> None:
+    """Remove the tables that ``materialize`` wrote for these scans. Other frames are ignored."""
+    for scan in scans:
+        if scan in _own_paths:
+            _remove(scan.sparkSession, [_own_paths.pop(scan)])
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the tables that ``materialize`` wrote inside the block."""
+    with _recording() as written:
+        try:
+            yield
+        finally:
+            _remove(spark, written)
+
+
+def tidy[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorator: of the tables that a function materializes, keep only those its result reads."""
+
+    @wraps(job)
+    def tidy_job(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with _recording() as written:
+            result = job(*args, **kwargs)
+        read = _folders_read(result) if written else set()
+        needed = {path for path in written if path.rpartition("/")[2] in read}
+        _hand_to_scope(needed)
+        _remove(result.sparkSession, set(written) - needed)
+        return result
+
+    return tidy_job
+
+
+@contextmanager
+def _recording() -> Iterator[list[str]]:
     written: list[str] = []
     token = _scoped_tables.set(written)
     try:
-        yield
+        yield written
     finally:
         _scoped_tables.reset(token)
-        for path in written:
-            filesystem, location = resolve(spark, path)
-            filesystem.delete(location, True)
+
+
+def _hand_to_scope(paths: Iterable[str]) -> None:
+    if (scoped := _scoped_tables.get()) is not None:
+        scoped.extend(paths)
+
+
+def _remove(spark: SparkSession, paths: Iterable[str]) -> None:
+    for path in paths:
+        filesystem, location = resolve(spark, path)
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+
+def _folders_read(frame: DataFrame) -> set[str]:
+    """The names of the files and folders that a frame's plan scans."""
+    plan, names = frame._jdf.queryExecution().analyzed(), set()
+    parts = [plan, *scala_items(plan.subqueriesAll())]
+    for leaf in (leaf for part in parts for leaf in scala_items(part.collectLeaves())):
+        if leaf.nodeName() == "LogicalRelation" and _is_file_relation(leaf.relation()):
+            roots = scala_items(leaf.relation().location().rootPaths())
+            names.update(root.getName() for root in roots)
+    return names
+
+
+def _is_file_relation(relation: JavaObject) -> bool:
+    return relation.getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def scala_items(sequence: JavaObject) -> list[JavaObject]:
+    """The items of a Scala sequence."""
+    return [sequence.apply(index) for index in range(sequence.size())]

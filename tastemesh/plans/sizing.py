@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.plans.lineage import scala_items
 from tastemesh.settings import PAIRS_PER_TASK, SMALL_INPUT_BYTES
 
 # A pair takes up to 400 bytes of hash tables, and Spark gives those about half of the heap.
@@ -21,8 +22,8 @@ def is_small(frame: DataFrame) -> bool:
 
     This starts no job. A source of unknown size counts as large.
     """
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    leaves = scala_items(frame._jdf.queryExecution().optimizedPlan().collectLeaves())
+    sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
     return sum(sizes) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
