@@ -1,56 +1,39 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking and pointer jumping (Liu and Tarjan, 2019)."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.plans.lineage import materialize
-from tastemesh.plans.skew import SkewedKey, with_totals
-from tastemesh.settings import HOT_KEY_ROWS
+from tastemesh.plans.lineage import materialize, release, tidy
+from tastemesh.plans.skew import SkewedKey, lookup
 
 
+@tidy
 def connected_components(links: DataFrame) -> DataFrame:
     """Map the nodes of links ``(id_a, id_b)`` to the lowest id that they are connected to.
 
     Returns ``(id, root)`` for every node but the roots themselves. Each pass about halves the
-    length of a chain, and no pass increases the number of links.
+    length of a chain, and no pass increases the number of links. The links of a hub are only
+    aggregated and joined, so they never have to meet in one task.
     """
-    edges = materialize(
-        links.where("id_a != id_b").select(
-            F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("neighbor")
-        )
+    edges = materialize(_pointing_down(links))
+    while True:
+        parents = materialize(edges.groupBy("id").agg(F.min("neighbor").alias("root")))
+        hooked = materialize(_with_parents(edges, parents))
+        if hooked.where("neighbor != root OR neighbor != next").isEmpty():
+            return parents
+        moved = hooked.selectExpr("if(neighbor = root, id, root) AS id_a", "next AS id_b")
+        previous, edges = edges, materialize(_pointing_down(moved).distinct())
+        release(previous, parents, hooked)
+
+
+def _pointing_down(links: DataFrame) -> DataFrame:
+    return links.where("id_a != id_b").select(
+        F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("neighbor")
     )
-    previous, digest = None, _digest(edges)
-    while digest != previous:
-        may_be_skewed = digest.n_edges > HOT_KEY_ROWS.get(links.sparkSession)
-        edges = materialize(_small_star(_large_star(edges, may_be_skewed), may_be_skewed))
-        previous, digest = digest, _digest(edges)
-    return edges.withColumnRenamed("neighbor", "root")
 
 
-def _digest(edges: DataFrame) -> Row:
-    checksum = F.bit_xor(F.xxhash64("id", "neighbor"))
-    return edges.agg(F.count("*").alias("n_edges"), checksum.alias("checksum")).first()
-
-
-def _with_lowest_neighbor(edges: DataFrame, may_be_skewed: bool) -> DataFrame:
-    by_node = SkewedKey.measure(edges, "id") if may_be_skewed else SkewedKey(("id",))
-    return with_totals(edges, by_node, lowest=F.min("neighbor"))
-
-
-def _large_star(edges: DataFrame, may_be_skewed: bool) -> DataFrame:
-    """Point each node's higher neighbors at the lowest node around it."""
-    both_ways = edges.union(edges.select("neighbor", "id"))
-    return (
-        _with_lowest_neighbor(both_ways, may_be_skewed)
-        .where("neighbor > id")
-        .select(F.col("neighbor").alias("id"), F.least("lowest", "id").alias("neighbor"))
-    )
-
-
-def _small_star(edges: DataFrame, may_be_skewed: bool) -> DataFrame:
-    """Point each node and its lower neighbors at the lowest of them."""
-    return (
-        _with_lowest_neighbor(edges, may_be_skewed)
-        .selectExpr("if(neighbor = lowest, id, neighbor) AS id", "lowest AS neighbor")
-        .distinct()
-    )
+def _with_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add the lowest node around each end of an edge: ``root`` above and ``next`` below."""
+    below = lookup(edges, parents.toDF("neighbor", "next"), "neighbor", "left")
+    below = below.withColumn("next", F.coalesce("next", "neighbor"))
+    return lookup(below, parents, SkewedKey.measure(edges, "id"))
