@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.lineage import materialize, release, tidy
-from tastemesh.plans.skew import SkewedKey, lookup
+from tastemesh.plans.sizing import compact
+from tastemesh.plans.skew import join_stored
 
 
 @tidy
@@ -15,14 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     length of a chain, and no pass increases the number of links. The links of a hub are only
     aggregated and joined, so they never have to meet in one task.
     """
-    edges = materialize(_pointing_down(links))
+    edges = materialize(compact(_pointing_down(links)))
     while True:
-        parents = materialize(edges.groupBy("id").agg(F.min("neighbor").alias("root")))
+        parents = materialize(compact(edges.groupBy("id").agg(F.min("neighbor").alias("root"))))
         hooked = materialize(_with_parents(edges, parents))
         if hooked.where("neighbor != root OR neighbor != next").isEmpty():
             return parents
         moved = hooked.selectExpr("if(neighbor = root, id, root) AS id_a", "next AS id_b")
-        previous, edges = edges, materialize(_pointing_down(moved).distinct())
+        previous, edges = edges, materialize(compact(_pointing_down(moved).distinct()))
         release(previous, parents, hooked)
 
 
@@ -34,6 +35,5 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 def _with_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Add the lowest node around each end of an edge: ``root`` above and ``next`` below."""
-    below = lookup(edges, parents.toDF("neighbor", "next"), "neighbor", "left")
-    below = below.withColumn("next", F.coalesce("next", "neighbor"))
-    return lookup(below, parents, SkewedKey.measure(edges, "id"))
+    below = join_stored(edges, parents.toDF("neighbor", "next"), ["neighbor"], "left")
+    return join_stored(below.withColumn("next", F.coalesce("next", "neighbor")), parents, ["id"])

@@ -51,7 +51,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     scan is returned as it is. The table is removed by ``release``, when the enclosing
     ``scratch_scope`` or ``tidy`` function ends, or else with the application.
     """
-    if frame in _stored:
+    if is_stored(frame):
         return frame
     spark = spark or frame.sparkSession
     path = fresh_path(spark, "scratch")
@@ -70,6 +70,11 @@ def as_stored(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def is_stored(frame: DataFrame) -> bool:
+    """Whether a frame merely scans files."""
+    return frame in _stored
+
+
 def release(*scans: DataFrame) -> None:
     """Remove the tables that ``materialize`` wrote for these scans. Other frames are ignored."""
     for scan in scans:

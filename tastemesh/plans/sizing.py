@@ -27,6 +27,12 @@ def is_small(frame: DataFrame) -> bool:
     return sum(sizes) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
+def compact(frame: DataFrame) -> DataFrame:
+    """If a frame's inputs are small, leave it one partition per core, to spare it tiny files."""
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(n_cores) if is_small(frame) else frame
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a stage that must not be coalesced because its output outgrows its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

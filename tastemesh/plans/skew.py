@@ -95,6 +95,13 @@ def lookup(
     return salted.join(copied, [*key.columns, "_salt"], how).drop("_salt")
 
 
+def join_stored(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """``lookup`` in a stored table. Its size is known, so a small one is broadcast instead."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, SkewedKey.measure(rows, *key), how)
+
+
 def cluster(rows: DataFrame, key: str | SkewedKey) -> DataFrame:
     """Bring the rows of each key into one partition, and those of a hot key into several.
 
