@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.joins import store
-from tastemesh.plans.skew import SkewedKey, lookup
+from tastemesh.plans.skew import join_stored
 
 # Keeps the weights finite when all documents of each path have the same evidence.
 MIN_DOCUMENT_VARIANCE = 1e-6
@@ -37,7 +37,7 @@ def with_priors(scored: DataFrame) -> DataFrame:
     groups = store(hierarchy.posteriors(paths))
     others = F.col("n") - 1, F.col("total") - F.col("evidence")
     return (
-        lookup(scored, groups, SkewedKey.measure(scored, "host", "path"))
+        join_stored(scored, groups, ["host", "path"])
         .withColumn("path_quality", hierarchy.path_mean(F.col("n"), F.col("total")))
         .withColumn("prior", hierarchy.path_mean(*others))
         .select(*scored.columns, "host_quality", "path_quality", "prior")
@@ -94,7 +94,7 @@ class Hierarchy:
         hosts = store(paths.groupBy("host").agg(*totals))
         host_mean = self.mean + self._host_uncertainty(F.col("precision")) * F.col("pull")
         uncertainty = self._host_uncertainty(F.col("precision") - precision)
-        return lookup(paths, hosts, "host").select(
+        return join_stored(paths, hosts, ["host"]).select(
             "host",
             "path",
             "n",

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import is_stored, materialize
+from tastemesh.plans.sizing import compact
 from tastemesh.plans.skew import every_part, part_of
 
 # A screen is a bitmap of at most this many 64-bit words, which bounds its broadcast.
@@ -14,11 +15,13 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(frame: DataFrame) -> DataFrame:
     """``materialize``, after which Spark frees the disk that the frame's shuffles took."""
+    if is_stored(frame):
+        return frame
     conf = frame.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        return materialize(compact(frame))
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
@@ -37,7 +40,7 @@ def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
         return F.pmod(hashed, F.lit(SCREEN_WORDS)), bit
 
     word, bit = word_and_bit([F.col(name) for name in keys.columns])
-    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmap = compact(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     word, bit = word_and_bit([F.col(f"rows.{name}").cast(kind) for name, kind in keys.dtypes])
     is_set = (F.col("screen.word") == word) & (F.col("screen.bits").bitwiseAND(bit) != 0)
     return rows.alias("rows").join(F.broadcast(bitmap.alias("screen")), is_set, how)

@@ -25,7 +25,7 @@ from tastemesh.llm.dedup.filters import DIGEST, SUMMARY_SCHEMA, Entries, Thresho
 from tastemesh.llm.dedup.one_permutation import Banding
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.lineage import release, tidy
-from tastemesh.plans.skew import SkewedKey, lookup
+from tastemesh.plans.skew import join_stored
 
 SKETCH_BITS_PER_SHINGLE = 2
 MAX_SKETCH_WORDS = 256
@@ -112,12 +112,11 @@ class _Search:
         return connected_components(bridges.union(groups))
 
     def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        by_first, by_second = SkewedKey.measure_each(pairs, "id_a", "id_b")
         n_shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         both_sizes = F.size("set_a").cast("long") + F.size("set_b")
         return store(
-            lookup(pairs, sets.toDF("id_a", "set_a"), by_first)
-            .transform(lookup, sets.toDF("id_b", "set_b"), by_second)
+            join_stored(pairs, sets.toDF("id_a", "set_a"), ["id_a"])
+            .transform(join_stored, sets.toDF("id_b", "set_b"), ["id_b"])
             .where(self.threshold.is_reached(n_shared, both_sizes))
             .select("id_a", "id_b")
         )
@@ -136,8 +135,9 @@ class _Search:
             )
             .where("n_probes > 0")
         )
-        summaries = signed.select("doc_id", "size", "sketch")
-        entries = store(lookup(members, mixed, "bucket").join(summaries, "doc_id"))
+        entries = join_stored(members, mixed, ["bucket"])
+        summaries = screened(signed.select("doc_id", "size", "sketch"), entries.select("doc_id"))
+        entries = store(join_stored(entries, store(summaries), ["doc_id"]))
         probes = entries.where("root != largest")
         cells = tiles(probes, entries, "bucket", ["doc_id"], self.documents_per_cell)
         search = partial(_pair_groups, self.threshold)
@@ -153,13 +153,13 @@ def _stars(rows: DataFrame, *key: str) -> DataFrame:
         .drop("last")
     )
     likely = store(screened(rows, centers.select(*key)))
-    stars = store(lookup(likely, centers, SkewedKey.measure(likely, *key)))
+    stars = store(join_stored(likely, centers, list(key)))
     release(centers, likely)
     return stars
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    joined = join_stored(rows, groups.withColumnRenamed("id", "doc_id"), ["doc_id"], "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 

@@ -18,7 +18,7 @@ from tastemesh.llm.vectors.collisions import CollisionTest
 from tastemesh.llm.vectors.matrices import as_matrix, is_usable, unit_rows
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.lineage import tidy
-from tastemesh.plans.skew import SkewedKey, every_part, lookup, part_of
+from tastemesh.plans.skew import every_part, join_stored, part_of
 
 # 128 bits that stand for a label and a vector. They are null for a row that links with nothing.
 DIGEST = ["digest_a", "digest_b"]
@@ -62,7 +62,7 @@ def embedding_duplicates(
         .select(*DIGEST, "n_links", F.coalesce("root", "id").alias("root"))
     )
     ids = store(rows.select("vec_id", *DIGEST))
-    return lookup(ids, linked, SkewedKey.measure(ids, *DIGEST), "left").selectExpr(
+    return join_stored(ids, linked, DIGEST, "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
@@ -75,7 +75,7 @@ def _block_pairs(distinct: DataFrame, vectors_per_block: int) -> DataFrame:
     n_blocks = F.ceil(F.count("*") / vectors_per_block).alias("n_blocks")
     labels = store(distinct.groupBy("label").agg(n_blocks))
     return (
-        lookup(distinct, labels, "label")
+        join_stored(distinct, labels, ["label"])
         .withColumn("block", part_of(F.col("n_blocks"), *DIGEST))
         .withColumn("other", every_part(F.col("n_blocks")))
         .withColumn("cell", F.expr("xxhash64(label, least(block, other), greatest(block, other))"))
