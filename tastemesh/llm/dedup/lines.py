@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import Columns, arrays, derive, map_slices
@@ -23,10 +23,10 @@ from tastemesh.llm.common.ragged import Ragged, run_starts
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.llm.common.words import split_lines, split_words
 from tastemesh.llm.dedup.filters import DIGEST, SUMMARY_SCHEMA, Threshold, summarize
-from tastemesh.llm.dedup.prefix_lists import OTHER_PLACE, PLACE, PrefixLists, as_tokens, place_ranks
+from tastemesh.llm.dedup.prefix_lists import OTHER_PLACE, PLACE, PrefixLists, place_ranks
 from tastemesh.llm.dedup.rarity import Rarity
 from tastemesh.plans.lineage import tidy
-from tastemesh.plans.skew import SkewedKey, lookup
+from tastemesh.plans.skew import join_stored
 
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -37,8 +37,8 @@ MAX_SKETCH_WORDS = 64
 # The hash of the whole text keeps apart documents that share an id.
 LINE = ["doc_id", "text_hash", "line_no"]
 
-LINE_SCHEMA = f"""doc_id long, text_hash long, line_no int, {SUMMARY_SCHEMA}, prefix array<long>,
-    prefix_size int, n_unique int, is_on_cut_list boolean, is_repeat boolean"""
+LINE_SCHEMA = f"""doc_id long, text_hash long, line_no int, {SUMMARY_SCHEMA}, prefix array<int>,
+    prefix_size int, n_unique int, has_frequent_token boolean, is_repeat boolean"""
 
 
 def dedup_lines(
@@ -98,18 +98,16 @@ def _later_matches(texts: DataFrame, lists: PrefixLists) -> DataFrame:
     """The lines that match an earlier one, some of them more than once."""
     lines = store(_summarized_lines(texts, lists))
     distinct = lines.where("NOT is_repeat AND prefix_size > 0")
-    tried = store(_verify(lists.likeliest_pairs(distinct), texts, lists.threshold))
+    findings = store(lists.first_search(distinct))
+    tried = store(_verify(findings.dropna(subset=OTHER_PLACE), texts, lists.threshold))
     matches = lines.where("is_repeat").select(LINE).union(tried.where("matched").select(LINE))
-    in_doubt = store(
-        distinct.where("is_on_cut_list")
-        .select(LINE)
-        .union(tried.where("has_more").select(LINE))
-        .join(tried.where("matched"), LINE, "left_anti")
-    )
+
+    settled = tried.groupBy(PLACE).agg(F.every("matched").alias("is_settled")).where("is_settled")
+    in_doubt = store(join_stored(findings.where("is_open"), store(settled), PLACE, "left_anti"))
     if in_doubt.isEmpty():
         return matches
-    remaining = lists.all_pairs(store(screened(distinct, in_doubt)), distinct)
-    return matches.union(_verify(remaining, texts, lists.threshold).where("matched").select(LINE))
+    remaining = store(_verify(lists.full_search(in_doubt, distinct), texts, lists.threshold))
+    return matches.union(remaining.where("matched").select(LINE))
 
 
 def _summarized_lines(texts: DataFrame, lists: PrefixLists) -> DataFrame:
@@ -123,30 +121,26 @@ def _summarized_lines(texts: DataFrame, lists: PrefixLists) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """Per later line: whether it ``matched``, and whether it ``has_more`` to be tried.
+    """Per later line: whether it ``matched`` one of its candidates.
 
     The lines are fetched from the texts again, so that their actual words are compared.
     """
-    pairs = store(candidates.groupBy(*PLACE, *OTHER_PLACE).agg(_any("has_more")))
+    pairs = store(candidates.select(*PLACE, *OTHER_PLACE).distinct())
     places = pairs.select(PLACE).union(pairs.select(OTHER_PLACE))
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = screened(texts, places.select("doc_id")).select("doc_id", "text_hash", numbered)
     lines = store(screened(lines, places).withColumn("line", F.col("line").cast("binary")))
     others = lines.select(*PLACE, "line").toDF(*OTHER_PLACE, "other_line")
     return (
-        lookup(pairs, others, SkewedKey.measure(pairs, *OTHER_PLACE))
-        .transform(lookup, lines, SkewedKey.measure(pairs, *PLACE))
-        .select(*LINE, "has_more", F.struct("line", "other_line").alias("both"))
+        join_stored(pairs, others, OTHER_PLACE)
+        .transform(join_stored, lines, PLACE)
+        .select(*LINE, F.struct("line", "other_line").alias("both"))
         .transform(derive, "both", partial(_compare, threshold), "matched boolean")
         .groupBy(*LINE)
-        .agg(_any("matched"), _any("has_more"))
+        .agg(F.bool_or("matched").alias("matched"))
     )
 
 
-def _any(name: str) -> Column:
-    return F.bool_or(name).alias(name)
-
-
 def _compare(threshold: Threshold, both: pa.StructArray) -> Columns:
     sides = ((set(line.lower().split()) for line in side.to_pylist()) for side in both.flatten())
     counts = ((len(left & right), len(left) + len(right)) for left, right in zip(*sides))
@@ -163,7 +157,7 @@ def _summarize(rarity: Broadcast, lists: PrefixLists, rows: pa.RecordBatch) -> C
 
     heads = sets.heads(lists.threshold.prefix_length(sets.lengths))
     levels = rarity.value.levels(heads.values)
-    prefixes = Ragged(as_tokens(heads.values, levels), heads.offsets).where(levels > 0)
+    prefixes = Ragged(heads.values.astype(np.int32), heads.offsets).where(levels > 0)
 
     doc_ids, hashes = (ids[numbers.rows[filled]] for ids in arrays(rows, "doc_id", "text_hash"))
     ranks = place_ranks(doc_ids, numbers.values[filled])
@@ -175,7 +169,7 @@ def _summarize(rarity: Broadcast, lists: PrefixLists, rows: pa.RecordBatch) -> C
         "prefix": prefixes.to_lists(),
         "prefix_size": prefixes.lengths,
         "n_unique": heads.lengths - prefixes.lengths,
-        "is_on_cut_list": prefixes.sum(lists.n_parts(prefixes.values) > 1) > 0,
+        "has_frequent_token": heads.sum(lists.may_be_long(levels)) > 0,
         "is_repeat": _repeats(ranks, *(summary[name] for name in DIGEST)),
     }
 

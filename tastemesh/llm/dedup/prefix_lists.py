@@ -1,7 +1,8 @@
 """Candidate pairs of lines, from one list of lines for each token of their prefixes.
 
 A line is a row of ``PLACE``, ``size``, ``sketch``, its ``prefix`` of tokens, and ``n_unique``, the
-number of still rarer words that precede the prefix and can be in no other line.
+number of still rarer words that precede the prefix and can be in no other line. A token is 32 bits
+of a word's hash, so words that share one only add candidates.
 """
 
 import math
@@ -11,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +22,23 @@ from tastemesh.llm.common.ragged import Ragged, run_starts, spans
 from tastemesh.llm.common.words import mix
 from tastemesh.llm.dedup.filters import Entries, Threshold
 from tastemesh.llm.dedup.rarity import LEVELS_PER_DOUBLING
-from tastemesh.plans.skew import SkewedKey, lookup
+from tastemesh.plans.branches import concurrently
+from tastemesh.plans.skew import join_stored
 
 PLACE = ["doc_id", "line_no"]
 OTHER_PLACE = ["other_doc_id", "other_line_no"]
-PAIR_SCHEMA = "doc_id long, line_no int, other_doc_id long, other_line_no int, has_more boolean"
+PAIR_SCHEMA = "doc_id long, line_no int, other_doc_id long, other_line_no int"
+FINDING_SCHEMA = f"{PAIR_SCHEMA}, token int, size int, position int, sketch binary, is_open boolean"
 
-# A token is this many bits of a word's hash, below the level of the word's frequency.
-HASH_BITS = 32
+# Long lists are counted in this many slots, which bounds what is collected and broadcast.
+LIST_SLOTS = 1 << 18
 
 # Entries are too small to be worth a row each. They travel in parcels of whole lists.
 ENTRIES_PER_PARCEL = 65_536
 ENTRY = np.dtype(
     [
-        ("cell", "<i8"),
+        ("token", "<i4"),
+        ("part", "<u4"),  # From 1 on a list that is cut, and 0 on one that is whole.
         ("doc_id", "<i8"),
         ("line_no", "<i4"),
         ("size", "<i4"),
@@ -43,10 +48,6 @@ ENTRY = np.dtype(
 )
 
 
-def as_tokens(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return levels.astype(np.int64) << HASH_BITS | hashes.view(np.int64) & ((1 << HASH_BITS) - 1)
-
-
 def place_ranks(doc_ids: np.ndarray, line_numbers: np.ndarray) -> np.ndarray:
     """One number per line that sorts as the lines' places do."""
     return np.unique(doc_ids, return_inverse=True)[1] << 32 | line_numbers
@@ -59,51 +60,76 @@ class PrefixLists:
     threshold: Threshold
     lines_per_cell: int
 
-    def n_parts(self, tokens: np.ndarray) -> np.ndarray:
-        """Into how many cells each token's list is cut, going by the count of its word."""
-        most_lines = np.exp2(np.arange(256) / LEVELS_PER_DOUBLING)
-        return np.ceil(most_lines / self.lines_per_cell).astype(np.uint64)[tokens >> HASH_BITS]
+    def may_be_long(self, levels: np.ndarray) -> np.ndarray:
+        """Whether words are so frequent that their lists might not fit into a cell."""
+        return levels > LEVELS_PER_DOUBLING * math.log2(self.lines_per_cell)
 
-    def likeliest_pairs(self, lines: DataFrame) -> DataFrame:
-        """Per line and list, the candidate with the closest sketch, and whether it ``has_more``.
+    def first_search(self, lines: DataFrame) -> DataFrame:
+        """Per entry on a list, the candidate with the closest sketch at ``OTHER_PLACE``.
 
-        Of a list that is cut, a line sees only its own part.
+        An entry ``is_open`` if it has further candidates, or if its list is so long that it saw
+        only one part of it. An entry that is closed without a candidate gets no row.
         """
-        n_entries = lines.agg(F.sum("prefix_size")).first()[0] or 1
-        pack = partial(self._pack, math.ceil(n_entries / ENTRIES_PER_PARCEL))
+        spark = lines.sparkSession
+        (n_entries,), n_parts = concurrently(
+            spark, lines.agg(F.sum("prefix_size")).first, lambda: self._count_parts(lines)
+        )
+        n_parcels = math.ceil((n_entries or 1) / ENTRIES_PER_PARCEL)
+        pack = partial(self._pack, spark.sparkContext.broadcast(n_parts), n_parcels)
         needed = lines.select(*PLACE, "size", "sketch", "prefix", "n_unique")
         parcels = map_slices(needed, pack, "cell long, entries binary, sketches binary")
-        return map_each_cell(parcels, self._pick_likeliest, PAIR_SCHEMA)
+        return map_each_cell(parcels, self._pick_likeliest, FINDING_SCHEMA)
 
-    def all_pairs(self, searching: DataFrame, lines: DataFrame) -> DataFrame:
-        """Every candidate among ``lines`` for each of the ``searching`` ones."""
+    def full_search(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
+        """Every candidate among ``lines`` for some entries from ``first_search``."""
         ratio = self.threshold.shared / self.threshold.total
         bounds = F.floor(F.col("size") * ratio), F.ceil(F.col("size") / ratio)
-        probes = _listed(searching, F.explode(F.sequence(*map(_size_class, bounds))))
-        members = store(screened(_listed(lines, _size_class(F.col("size"))), probes.select("list")))
+        in_reach = F.explode(F.sequence(*map(_size_class, bounds)))
+        probes = _on_sublists(entries.withColumn("size_class", in_reach))
+        listed = (
+            lines.withColumn("size_class", _size_class(F.col("size")))
+            .select("*", F.posexplode("prefix").alias("index", "token"))
+            .withColumn("position", F.col("n_unique") + F.col("index"))
+        )
+        members = store(screened(_on_sublists(listed), probes.select("list")))
         sizes = store(
-            probes.groupBy("list")
-            .agg(F.count("*").alias("n_probes"))
-            .join(members.groupBy("list").agg(F.count("*").alias("n_members")), "list")
+            probes.selectExpr("list", "1 AS n_probes", "0 AS n_members")
+            .union(members.selectExpr("list", "0", "1"))
+            .groupBy("list")
+            .agg(*(F.sum(name).alias(name) for name in ("n_probes", "n_members")))
+            .where("n_probes > 0 AND n_members > 0")
         )
-        by_list = SkewedKey.measure(members, "list")
-        sides = (lookup(side, sizes, by_list) for side in (probes, members))
+        sides = (join_stored(side, sizes, ["list"]) for side in (probes, members))
         cells = tiles(*sides, "list", PLACE, self.lines_per_cell)
         return map_cells(cells, self._pair_all, PAIR_SCHEMA)
 
-    def _pack(self, n_parcels: int, rows: pa.RecordBatch) -> Columns:
+    def _count_parts(self, lines: DataFrame) -> np.ndarray:
+        """By slot, into how many parts the lists of its tokens are cut."""
+        long_lists = (
+            lines.where("has_frequent_token")
+            .select(F.explode("prefix").alias("token"))
+            .groupBy(F.pmod("token", F.lit(LIST_SLOTS)).alias("slot"))
+            .agg(F.ceil(F.count("*") / self.lines_per_cell).alias("n_parts"))
+            .where("n_parts > 1")
+            .toArrow()
+        )
+        n_parts = np.ones(LIST_SLOTS, np.uint32)
+        n_parts[long_lists["slot"].to_numpy()] = long_lists["n_parts"].to_numpy()
+        return n_parts
+
+    def _pack(self, n_parts: Broadcast, n_parcels: int, rows: pa.RecordBatch) -> Columns:
         doc_ids, line_numbers, sizes, n_unique = arrays(rows, *PLACE, "size", "n_unique")
         tokens = Ragged.of_lists(rows["prefix"])
         draws = mix(mix(doc_ids.view(np.uint64)) + line_numbers.astype(np.uint64))
-        parts = tokens.spread(draws) % self.n_parts(tokens.values)
-        cells = tokens.values.view(np.uint64) ^ mix(parts)
-        parcels = (mix(cells) % n_parcels).astype(np.min_scalar_type(n_parcels))
+        choices = n_parts.value[tokens.values % LIST_SLOTS]
+        parts = tokens.spread(draws) % choices + (choices > 1)
+        parcels = (_cells(tokens.values, parts) % n_parcels).astype(np.min_scalar_type(n_parcels))
 
         order = np.argsort(parcels, kind="stable")
         lines, positions = tokens.rows[order], spans(n_unique, tokens.lengths)[order]
         sketches = Ragged.of_binary(rows["sketch"].take(lines), np.uint64)
-        fields = cells[order], doc_ids[lines], line_numbers[lines], sizes[lines], positions
-        entries = np.rec.fromarrays([*fields, sketches.lengths], dtype=ENTRY)
+        of_line = doc_ids[lines], line_numbers[lines], sizes[lines], positions, sketches.lengths
+        entries = np.rec.fromarrays([tokens.values[order], parts[order], *of_line], dtype=ENTRY)
         bounds = np.flatnonzero(np.append(run_starts(parcels[order]), True))
         return {
             "cell": parcels[order[bounds[:-1]]],
@@ -116,20 +142,24 @@ class PrefixLists:
         words = Ragged.of_binary(parcel["sketches"], np.uint64).values
         sketches = Ragged.of_lengths(words, records["sketch_words"]).to_binary()
         fields = {name: records[name] for name in ENTRY.names}
-        rows = pa.record_batch({**fields, "sketch": sketches})
+        cells = _cells(records["token"], records["part"])
+        rows = pa.record_batch({**fields, "sketch": sketches, "cell": cells})
 
         n_candidates = np.zeros(len(records), np.int64)
         best = np.full(len(records), np.iinfo(np.int64).max)
         for later, earlier, distance in self._candidates(rows, True, True):
             np.add.at(n_candidates, later, 1)
             np.minimum.at(best, later, distance << 32 | earlier)
-        found = np.flatnonzero(n_candidates)
-        return _pairs(rows, found, best[found] & 0xFFFFFFFF, n_candidates[found] > 1)
+        is_open = (n_candidates > 1) | (records["part"] > 0)
+        found = np.flatnonzero(is_open | (n_candidates > 0))
+        likeliest = pa.array(best[found] & 0xFFFFFFFF, mask=n_candidates[found] == 0)
+        details = {name: rows[name].take(found) for name in ("token", "size", "position", "sketch")}
+        return {**_pairs(rows, found, likeliest), **details, "is_open": is_open[found]}
 
     def _pair_all(self, rows: pa.RecordBatch) -> Iterator[Columns]:
         (is_probe,) = arrays(rows, "is_probe")
         for later, earlier, _ in self._candidates(rows, is_probe, ~is_probe):
-            yield _pairs(rows, later, earlier, np.zeros(len(later), bool))
+            yield _pairs(rows, later, earlier)
 
     def _candidates(
         self, rows: pa.RecordBatch, is_probe: np.ndarray | bool, is_member: np.ndarray | bool
@@ -143,20 +173,16 @@ def _size_class(size: Column) -> Column:
     return F.floor(2 * F.log2(size + 1))
 
 
-def _listed(lines: DataFrame, size_class: Column) -> DataFrame:
-    """An entry for each token of each line's prefix, on a list for the token and size class."""
-    entries = lines.select("*", F.posexplode("prefix").alias("index", "token"))
-    return entries.withColumn("size_class", size_class).selectExpr(
-        "xxhash64(token, size_class) AS list",
-        *PLACE,
-        "size",
-        "n_unique + index AS position",
-        "sketch",
-    )
+def _on_sublists(entries: DataFrame) -> DataFrame:
+    """Divide each token's list by size class, since only lines of about the same size can match."""
+    sublist = F.xxhash64("token", "size_class").alias("list")
+    return entries.select(sublist, *PLACE, "size", "position", "sketch")
+
+
+def _cells(tokens: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    return mix(tokens.astype(np.uint64) << 32 | parts)
 
 
-def _pairs(
-    rows: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray, has_more: np.ndarray
-) -> Columns:
-    places = [column[side] for side in (later, earlier) for column in arrays(rows, *PLACE)]
-    return {**dict(zip(PLACE + OTHER_PLACE, places)), "has_more": has_more}
+def _pairs(rows: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray | pa.Array) -> Columns:
+    places = [rows[name].take(side) for side in (later, earlier) for name in PLACE]
+    return dict(zip(PLACE + OTHER_PLACE, places))
