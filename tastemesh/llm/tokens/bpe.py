@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from functools import cached_property
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tastemesh.llm.common.batches import derive
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.backtracking import BacktrackingEncoder
-from tastemesh.llm.tokens.chunks import ChunkEncoder, encodable_texts
+from tastemesh.llm.tokens.chunks import CHUNK_START, ChunkEncoder, encodable_texts
 
 # How byte-level vocabularies split a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,7 +37,7 @@ def encode_documents(documents: DataFrame, encoder: ChunkEncoder) -> DataFrame:
     A null or empty text has no ids. No special token is added, but one that is spelled out in a
     text gets its own id.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = encoder.shared(documents.sparkSession)
     return derive(
         encodable_texts(documents),
         "text",
@@ -51,7 +52,7 @@ def decode_documents(encoded: DataFrame, codec: "ByteLevelBpe") -> DataFrame:
     Special tokens are spelled out. Null and unknown ids are skipped, a null list is the empty
     text, and bytes that do not form a character become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = codec.shared(encoded.sparkSession)
     return derive(
         encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)"),
         "ids",
@@ -69,8 +70,8 @@ class ByteLevelBpe(ChunkEncoder):
         if not _is_plain_byte_level(json.loads(self.definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
-    def encode_afresh(self, chunks: list[str]) -> list[list[int]]:
-        return [self._encode_chunk(chunk) for chunk in chunks]
+    def encode_afresh(self, chunks: Iterable[str]) -> Iterable[list[int]]:
+        return map(self._encode_chunk, chunks)
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """Copy each id's bytes out of the offset table."""
@@ -138,7 +139,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(map(model.get, UNSUPPORTED_MODEL_OPTIONS))
         and all(
             not any(map(token.get, UNSUPPORTED_TOKEN_OPTIONS))
-            and token["content"].split() == [token["content"]]
+            and not CHUNK_START.search(token["content"])
             for token in definition["added_tokens"]
         )
     )

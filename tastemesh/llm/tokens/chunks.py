@@ -1,41 +1,42 @@
 """Encoding texts chunk by chunk, so that a frequent word is encoded only once per worker.
 
-A chunk is a run of white space and the word after it. Tokenizers that split words first never merge
-a word with the white space that follows it, so the chunks' tokens are the text's tokens.
+A chunk ends where white space begins, or where a punctuation mark follows a letter. Tokenizers that
+split words first never merge across these points, so the chunks' tokens are the text's tokens.
 """
 
 import os
 import re
+import string
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.tables import texts_of
-from tastemesh.llm.common.words import SPACE, WHITE_SPACE
+from tastemesh.llm.common.words import WHITE_SPACE
+from tastemesh.llm.tokens.chunk_cache import ChunkCache
 
 ID_TYPE = np.dtype("<u4")
 
-# A full cache takes about 100 MB, and is then started anew.
-CACHED_CHUNKS = 650_000
-MAX_CACHED_LENGTH = 32
+CHUNKS_PER_CALL = 256
 
-CHUNKS_PER_CALL = 512
-
-CHUNK_START = re.compile(r"(?<=\S)(?=[ \t-\r])")
+MARKS = '!"#$%&()*+,-./:;'
+CHUNK_START = re.compile(rf"(?<=\S)(?=[ \t-\r])|(?<=[A-Za-z])(?=[{re.escape(MARKS)}])")
 
 # By length, the bytes with which a white space character can begin in UTF-8.
 SPACE_LEADS = {1: WHITE_SPACE, 2: b"\xc2", 3: b"\xe1\xe2\xe3"}
 MAY_BEGIN_SPACE = {size: np.isin(range(256), list(leads)) for size, leads in SPACE_LEADS.items()}
+IS_MARK = np.isin(range(256), list(MARKS.encode()))
+IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
 
 # A tokenizer must give this made-up text the same ids whole and in chunks.
 TRIAL_TEXT = "It's  12345 of the\ttests.\nNew (line);\n\n  'll café \r\nend "
@@ -54,12 +55,13 @@ def encodable_texts(documents: DataFrame) -> DataFrame:
 def split_chunks(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """The chunks of all texts, and the number of each text's first chunk, followed by the total."""
     data = texts.values
-    spaces = np.flatnonzero(data <= SPACE)
-    ends_word = MAY_BEGIN_SPACE[1][data[spaces]]
-    for size, may_begin_space in MAY_BEGIN_SPACE.items():
-        ends_word &= ~may_begin_space.take(data.take(spaces - size, mode="clip"))
+    places = np.flatnonzero(data <= ord(max(MARKS)))
+    here, *before = (data.take(places - back, mode="clip") for back in (0, *MAY_BEGIN_SPACE))
+    ends_word = MAY_BEGIN_SPACE[1].take(here)
+    for may_begin_space, byte in zip(MAY_BEGIN_SPACE.values(), before):
+        ends_word &= ~may_begin_space.take(byte)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ends_word
+    is_cut[places] = ends_word | IS_MARK.take(here) & IS_LETTER.take(before[0])
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data, cuts), np.searchsorted(cuts, texts.offsets)
@@ -74,14 +76,22 @@ class ChunkEncoder(ABC):
 
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
+        self._broadcasts: dict[SparkContext, Broadcast] = {}
 
     def __getstate__(self) -> dict[str, str]:
         return {"definition": self.definition}
 
     @abstractmethod
-    def encode_afresh(self, chunks: list[str]) -> list[list[int]]:
+    def encode_afresh(self, chunks: Iterable[str]) -> Iterable[list[int]]:
         """The ids of each chunk."""
 
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """Always the same broadcast, so that workers keep their cache from one step to the next."""
+        context = spark.sparkContext
+        if context not in self._broadcasts:
+            self._broadcasts[context] = context.broadcast(self)
+        return self._broadcasts[context]
+
     def encode_texts(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         chunks, first_chunks = split_chunks(Ragged.of_binary(texts))
@@ -91,29 +101,20 @@ class ChunkEncoder(ABC):
     def encode_distinct(self, chunks: Ragged) -> tuple[Ragged, np.ndarray]:
         """A row of ids for each distinct chunk, and the row that belongs to each given chunk."""
         encoded = chunks.to_binary().dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids = Ragged.of_bytes(self._packed_ids(distinct.tolist()), np.uint32)
+        ids = self._cache.get(Ragged.of_binary(encoded.dictionary), self._encode_missing)
         return ids, encoded.indices.to_numpy().astype(np.int64)
 
-    def count(self, chunks: Sequence[str]) -> int:
-        """The number of tokens in a few chunks."""
-        return sum(map(len, self._packed_ids(chunks))) // ID_TYPE.itemsize
-
-    def _packed_ids(self, chunks: Sequence[str]) -> list[bytes]:
-        found = list(map(self._cache.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > CACHED_CHUNKS:
-            self._cache.clear()
-        for group in batched(missing, CHUNKS_PER_CALL):
-            for index, ids in zip(group, self.encode_afresh([chunks[index] for index in group])):
-                found[index] = array("I", ids).tobytes()
-                if len(chunks[index]) <= MAX_CACHED_LENGTH:
-                    self._cache[chunks[index]] = found[index]
-        return found
+    def _encode_missing(self, chunks: Ragged) -> Ragged:
+        texts = chunks.to_binary().view(pa.large_string()).to_numpy(zero_copy_only=False)
+        values, offsets = [], [0]
+        for ids in self.encode_afresh(texts):
+            values += ids
+            offsets.append(len(values))
+        return Ragged(np.array(values, np.uint32), np.array(offsets))
 
     @cached_property
-    def _cache(self) -> dict[str, bytes]:
-        return {}
+    def _cache(self) -> ChunkCache:
+        return ChunkCache()
 
 
 class LibraryEncoder(ChunkEncoder):
@@ -121,13 +122,16 @@ class LibraryEncoder(ChunkEncoder):
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
-        whole, *parts = self.encode_afresh([TRIAL_TEXT, *CHUNK_START.split(TRIAL_TEXT)])
-        if whole != [token for part in parts for token in part]:
-            raise ValueError(f"the tokens of {path} depend on text across white space")
-
-    def encode_afresh(self, chunks: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = " ".join([TRIAL_TEXT, *added, TRIAL_TEXT])
+        whole, *parts = self.encode_afresh([trial, *CHUNK_START.split(trial)])
+        if whole != list(chain(*parts)):
+            raise ValueError(f"the tokens of {path} reach across the ends of words")
+
+    def encode_afresh(self, chunks: Iterable[str]) -> Iterable[list[int]]:
+        for group in batched(chunks, CHUNKS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                yield encoding.ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -5,6 +5,7 @@ so it can be applied again and again.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.common.batches import SLICE_BYTES, Columns, derive, map_partitions
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.chunks import ChunkEncoder, encodable_texts, split_chunks
-from tastemesh.llm.tokens.segment_tree import CountedText, build_trees
+from tastemesh.llm.tokens.segment_tree import CountedText, build_trees, recount
 
 TREE_SCHEMA = "n_tokens long, char_sums array<int>, token_sums array<int>"
 EDITED_SCHEMA = f"""doc_id long, text string, {TREE_SCHEMA},
@@ -35,9 +36,8 @@ def count_tokens(documents: DataFrame, encoder: ChunkEncoder) -> DataFrame:
     A null text becomes the empty text and has no tokens. Ids may be null or repeat, and texts may
     have any length.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    texts = encodable_texts(documents)
-    return derive(texts, "text", partial(_count, shared), TREE_SCHEMA, keep_source=True)
+    count = partial(_count, encoder.shared(documents.sparkSession))
+    return derive(encodable_texts(documents), "text", count, TREE_SCHEMA, keep_source=True)
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, encoder: ChunkEncoder) -> DataFrame:
@@ -52,7 +52,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, encoder: ChunkEncoder) ->
     replacement is empty. An edit without a start or without a document is ignored. Rows that share
     an id all get its edits, and rows without an id get none.
     """
-    shared = counted.sparkSession.sparkContext.broadcast(encoder)
+    shared = encoder.shared(counted.sparkSession)
     changes = edits.where("doc_id IS NOT NULL AND start IS NOT NULL").selectExpr(
         "CAST(doc_id AS long)",
         "CAST(edit_no AS long)",
@@ -82,34 +82,49 @@ def _count(encoder: Broadcast, texts: pa.Array) -> Columns:
     }
 
 
+@dataclass
+class _Revision:
+    doc_id: int | None
+    counted: CountedText
+    n_tokens_before: int
+    n_edits: int = 0
+
+
 def _replay(encoder: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each document is followed by its edits, which stream by without being collected."""
     rows = (row for batch in slices for row in _as_rows(batch))
-    done, n_chars = [], 0
+    revisions, n_chars = [], 0
     for _, group in groupby(rows, itemgetter("key", "doc_id")):
-        for edited in _edit_group(group, encoder.value):
-            done.append(edited)
-            n_chars += len(edited["text"]) + ROW_OVERHEAD
+        for revision in _revise(group):
+            revisions.append(revision)
+            n_chars += len(revision.counted.text) + ROW_OVERHEAD
             if n_chars > SLICE_BYTES:
-                yield _as_columns(done)
-                done, n_chars = [], 0
-    if done:
-        yield _as_columns(done)
+                yield _recounted(revisions, encoder.value)
+                revisions, n_chars = [], 0
+    if revisions:
+        yield _recounted(revisions, encoder.value)
 
 
-def _edit_group(rows: Iterator[dict], encoder: ChunkEncoder) -> Iterator[dict]:
-    documents: list[tuple[CountedText, dict]] = []
+def _revise(rows: Iterator[dict]) -> list[_Revision]:
+    revisions = []
     for row in rows:
         if row["text"] is not None:
             text = CountedText(row["text"], row["char_sums"].tolist(), row["token_sums"].tolist())
-            report = {"n_tokens_before": text.n_tokens, "n_edits": 0, "reencoded_chars": 0}
-            documents.append((text, {"doc_id": row["doc_id"], **report}))
+            revisions.append(_Revision(row["doc_id"], text, text.n_tokens))
             continue
-        for text, report in documents:
-            n_encoded = text.edit(row["start"], row["length"], row["replacement"], encoder)
-            report["n_edits"] += 1
-            report["reencoded_chars"] += n_encoded
-    return ({**report, **vars(text), "n_tokens": text.n_tokens} for text, report in documents)
+        for revision in revisions:
+            revision.counted.edit(row["start"], row["length"], row["replacement"])
+            revision.n_edits += 1
+    return revisions
+
+
+def _recounted(revisions: list[_Revision], encoder: ChunkEncoder) -> Columns:
+    texts = [revision.counted for revision in revisions]
+    return {
+        "reencoded_chars": recount(texts, encoder),
+        **_as_columns(revisions, "doc_id", "n_tokens_before", "n_edits"),
+        **_as_columns(texts, "text", "n_tokens", "char_sums", "token_sums"),
+    }
 
 
 def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -121,5 +136,5 @@ def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
     return (dict(zip(names, values)) for values in zip(*columns))
 
 
-def _as_columns(rows: list[dict]) -> Columns:
-    return {name: [row[name] for row in rows] for name in rows[0]}
+def _as_columns(items: list, *attributes: str) -> Columns:
+    return {name: [getattr(item, name) for item in items] for name in attributes}

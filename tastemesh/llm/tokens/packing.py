@@ -38,8 +38,7 @@ def cut_pieces(
     and its ``ids`` as little-endian unsigned 32-bit integers. Every input row counts as a document,
     whatever its id, and a null or empty text is the end token alone.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    cut = partial(_cut, shared, end_id, window)
+    cut = partial(_cut, encoder.shared(documents.sparkSession), end_id, window)
     return map_slices(encodable_texts(documents), cut, PIECE_SCHEMA)
 
 

@@ -4,10 +4,13 @@ A tree is a list in heap order: the root is at 1, the children of ``n`` are at `
 ``2n + 1``, and the second half holds the leaves. A leaf covers whole chunks, or nothing.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tastemesh.llm.common.ragged import Ragged, offsets_of, spans
 from tastemesh.llm.tokens.chunks import CHUNK_START, ChunkEncoder
@@ -29,20 +32,32 @@ def build_trees(per_chunk: np.ndarray, first_chunks: np.ndarray) -> Ragged:
     return Ragged(through - before, nodes.offsets)
 
 
+class Leaf(NamedTuple):
+    """A leaf's counts, and its text if that has changed since its tokens were counted."""
+
+    n_chars: int = 0
+    n_tokens: int = 0
+    uncounted: str = ""
+
+
 @dataclass
 class CountedText:
-    """One text and its two trees, which have the same shape."""
+    """One text and its two trees, which have the same shape.
+
+    Edits keep the character sums current. The token sums are current again after ``recount``.
+    """
 
     text: str
     char_sums: list[int]
     token_sums: list[int]
+    uncounted: dict[int, str] = field(default_factory=dict)
 
     @property
     def n_tokens(self) -> int:
         return self.token_sums[1]
 
-    def edit(self, start: int, length: int, replacement: str, encoder: ChunkEncoder) -> int:
-        """Replace a range, cut to fit the text. Returns how many characters were encoded anew."""
+    def edit(self, start: int, length: int, replacement: str) -> None:
+        """Replace a range, cut to fit the text, and note the leaves that this touches."""
         bounds = start, start + max(length, 0)
         start, end = (min(max(bound, 0), len(self.text)) for bound in bounds)
         # A border between chunks depends on the character on each side of it.
@@ -55,12 +70,11 @@ class CountedText:
         chunks, n_leaves = CHUNK_START.split(region), last - first + 1
         fits = len(chunks) <= 2 * CHUNKS_PER_LEAF * n_leaves
         segments = batched(chunks, -(-len(chunks) // n_leaves) if fits else CHUNKS_PER_LEAF)
-        leaves = [(sum(map(len, segment)), encoder.count(segment)) for segment in segments]
+        leaves = [Leaf(len(segment), 0, segment) for segment in map("".join, segments)]
         if fits:
-            self._set_leaves(first, leaves + [(0, 0)] * (n_leaves - len(leaves)))
+            self._set_leaves(first, leaves + [Leaf()] * (n_leaves - len(leaves)))
         else:
             self._reshape(first, last, leaves)
-        return len(region)
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character and where it starts; before the text, the first leaf."""
@@ -72,21 +86,40 @@ class CountedText:
                 node += 1
         return node, start
 
-    def _set_leaves(self, first: int, leaves: list[tuple[int, int]]) -> None:
-        """Overwrite consecutive leaves, and update the sums of the subtrees that hold them."""
-        for tree, counts in zip((self.char_sums, self.token_sums), zip(*leaves)):
-            low, high = first, first + len(leaves) - 1
-            tree[low : high + 1] = counts
-            while low > 1:
-                low, high = low // 2, high // 2
-                for node in range(low, high + 1):
-                    tree[node] = tree[2 * node] + tree[2 * node + 1]
-
-    def _reshape(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
+    def _set_leaves(self, first: int, leaves: list[Leaf]) -> None:
+        for node, leaf in enumerate(leaves, start=first):
+            _set_leaf(self.char_sums, node, leaf.n_chars)
+            _set_leaf(self.token_sums, node, leaf.n_tokens)
+            self.uncounted.pop(node, None)
+            if leaf.uncounted:
+                self.uncounted[node] = leaf.uncounted
+
+    def _reshape(self, first: int, last: int, leaves: list[Leaf]) -> None:
         """Put more leaves in place of a range. The other leaves move, but keep their counts."""
-        nodes = list(zip(self.char_sums, self.token_sums))
+        counts = enumerate(zip(self.char_sums, self.token_sums))
+        nodes = [Leaf(*both, self.uncounted.pop(node, "")) for node, both in counts]
         leaves = nodes[len(nodes) // 2 : first] + leaves + nodes[last + 1 :]
-        leaves = [(n_chars, n_tokens) for n_chars, n_tokens in leaves if n_chars]
+        leaves = [leaf for leaf in leaves if leaf.n_chars]
         n_leaves = 1 << (len(leaves) - 1).bit_length()
         self.char_sums, self.token_sums = [0] * (2 * n_leaves), [0] * (2 * n_leaves)
         self._set_leaves(n_leaves, leaves)
+
+
+def recount(texts: Sequence[CountedText], encoder: ChunkEncoder) -> list[int]:
+    """Encode the touched leaves of several texts at once. Returns their characters per text."""
+    n_chars = [sum(map(len, text.uncounted.values())) for text in texts]
+    segments = [segment for text in texts for segment in text.uncounted.values()]
+    counts = iter(encoder.encode_texts(pa.array(segments, pa.large_string())).lengths.tolist())
+    for text in texts:
+        for leaf, count in zip(text.uncounted, counts):
+            _set_leaf(text.token_sums, leaf, count)
+        text.uncounted.clear()
+    return n_chars
+
+
+def _set_leaf(sums: list[int], node: int, value: int) -> None:
+    """Change a leaf and the sum of each subtree that holds it."""
+    change = value - sums[node]
+    while node:
+        sums[node] += change
+        node //= 2

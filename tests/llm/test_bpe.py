@@ -9,13 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tastemesh.llm import queries
+from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.backtracking import BacktrackingEncoder
 from tastemesh.llm.tokens.bpe import ByteLevelBpe, decode_documents, encode_documents
+from tastemesh.llm.tokens.chunk_cache import ChunkCache
 from tastemesh.llm.tokens.chunks import tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, frame, ids_of
 from tests.support import assert_same_rows, by_key, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x1c", "'s", "'", "the", "ing", "0", "=", "é", "語"]
+FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x1c", "'s", "'", "the", "ing", *"0=.-é語"]
 TEXTS = st.text() | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join)
 
 
@@ -46,6 +48,15 @@ def test_backtracking_equals_merging_for_any_vocabulary(seed):
         assert [tokens[index] for index in encoder.encode(word)] == merge_by_rank(word, merges)
 
 
+@given(st.lists(st.sets(st.text("a\0", min_size=1, max_size=30)), max_size=20))
+def test_a_crowded_cache_never_answers_for_another_chunk(batches):
+    cache = ChunkCache(slot_bits=2, pool_size=150)
+    for batch in batches * 2:
+        chunks = Ragged.of_bytes([chunk.encode() for chunk in batch])
+        ids = cache.get(chunks, lambda missing: missing)
+        assert ids.to_lists().to_pylist() == chunks.to_lists().to_pylist()
+
+
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_encodes_as_the_library_does_and_decodes_to_itself(codec, byte_tokenizer, texts):
     ids = codec.encode_texts(pa.array(texts)).to_lists()

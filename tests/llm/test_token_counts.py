@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tastemesh.llm.queries import BYTE_VOCABULARY
 from tastemesh.llm.tokens.chunks import LibraryEncoder, tokenizer_file
 from tastemesh.llm.tokens.counting import apply_edits, count_tokens
-from tastemesh.llm.tokens.segment_tree import CountedText
+from tastemesh.llm.tokens.segment_tree import CountedText, recount
 from tests.llm.corpus import AWKWARD_TEXTS, documents, frame, ids_of, made_up_prose
 from tests.support import assert_same_rows, by_key, rows_of
 
@@ -24,18 +24,21 @@ def encoder():
 def test_sums_stay_exact_through_any_edits(encoder, byte_tokenizer, edits):
     counted, text = CountedText("", [0, 0], [0, 0]), ""
     for start, length, replacement in [(0, 0, "a \n" * 150), *edits]:
-        counted.edit(start, length, replacement, encoder)
+        counted.edit(start, length, replacement)
+        recount([counted], encoder)
         text = text[:start] + replacement + text[start + length :]
         assert (counted.text, counted.char_sums[1]) == (text, len(text))
         assert counted.n_tokens == len(ids_of(byte_tokenizer, text))
 
 
-@pytest.mark.parametrize("replacement", ["", "\n", " ", "ing"])
+@pytest.mark.parametrize("replacement", ["", "\n", " ", "ing", "."])
 def test_edits_at_every_border(encoder, byte_tokenizer, replacement):
     for start in range(250):
         counted = CountedText("", [0, 0], [0, 0])
-        counted.edit(0, 0, "go\n\nto " * 70, encoder)
-        counted.edit(start, start % 2, replacement, encoder)
+        counted.edit(0, 0, "go\n\nto... " * 50)
+        recount([counted], encoder)
+        counted.edit(start, start % 2, replacement)
+        recount([counted], encoder)
         assert counted.n_tokens == len(ids_of(byte_tokenizer, counted.text))
 
 
