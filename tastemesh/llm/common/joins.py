@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.lineage import is_stored, materialize
-from tastemesh.plans.sizing import compact
+from tastemesh.plans.sizing import compact, is_small
 from tastemesh.plans.skew import every_part, part_of
 
 # A screen is a bitmap of at most this many 64-bit words, which bounds its broadcast.
@@ -26,6 +26,11 @@ def store(frame: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small enough."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
 def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Without a shuffle, the rows that match one of ``keys`` in its columns, and a few more.
 

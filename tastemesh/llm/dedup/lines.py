@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import Columns, arrays, derive, map_slices
-from tastemesh.llm.common.joins import screened, store
+from tastemesh.llm.common.joins import broadcast_if_small, screened, store
 from tastemesh.llm.common.ragged import Ragged, run_starts
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.llm.common.words import split_lines, split_words
@@ -37,7 +37,7 @@ MAX_SKETCH_WORDS = 64
 # The hash of the whole text keeps apart documents that share an id.
 LINE = ["doc_id", "text_hash", "line_no"]
 
-LINE_SCHEMA = f"""doc_id long, text_hash long, line_no int, {SUMMARY_SCHEMA}, prefix array<int>,
+LINE_SCHEMA = f"""doc_id long, text_hash long, line_no int, {SUMMARY_SCHEMA}, prefix binary,
     prefix_size int, n_unique int, has_frequent_token boolean, is_repeat boolean"""
 
 
@@ -76,7 +76,7 @@ def _quoted(name: str) -> str:
 
 @tidy
 def _cleaned(texts: DataFrame, threshold: float, lines_per_cell: int) -> DataFrame:
-    """Rebuild the texts. This is the only step that shuffles all of them."""
+    """Rebuild the texts. This is the only step that may shuffle all of them."""
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     identified = texts.select("doc_id", "text_hash", "text").where("doc_id IS NOT NULL")
     later = _later_matches(identified, PrefixLists(Threshold.of(threshold), lines_per_cell))
@@ -85,7 +85,7 @@ def _cleaned(texts: DataFrame, threshold: float, lines_per_cell: int) -> DataFra
         transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]),
         '\n')""")
     return (
-        texts.join(store(removals), ["doc_id", "text_hash"], "left")
+        texts.join(broadcast_if_small(store(removals)), ["doc_id", "text_hash"], "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("text", F.when(F.isnull("removed"), F.col("text")).otherwise(remaining))
         .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
@@ -166,7 +166,7 @@ def _summarize(rarity: Broadcast, lists: PrefixLists, rows: pa.RecordBatch) -> C
         "text_hash": hashes,
         "line_no": numbers.values[filled],
         **summary,
-        "prefix": prefixes.to_lists(),
+        "prefix": prefixes.to_binary(),
         "prefix_size": prefixes.lengths,
         "n_unique": heads.lengths - prefixes.lengths,
         "has_frequent_token": heads.sum(lists.may_be_long(levels)) > 0,

@@ -17,21 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import Columns, arrays, map_cells, map_each_cell, map_slices
-from tastemesh.llm.common.joins import screened, store, tiles
+from tastemesh.llm.common.joins import store, tiles
 from tastemesh.llm.common.ragged import Ragged, run_starts, spans
 from tastemesh.llm.common.words import mix
 from tastemesh.llm.dedup.filters import Entries, Threshold
 from tastemesh.llm.dedup.rarity import LEVELS_PER_DOUBLING
 from tastemesh.plans.branches import concurrently
+from tastemesh.plans.sizing import compact
 from tastemesh.plans.skew import join_stored
 
 PLACE = ["doc_id", "line_no"]
 OTHER_PLACE = ["other_doc_id", "other_line_no"]
+LINE = [*PLACE, "size", "sketch", "prefix", "n_unique"]
 PAIR_SCHEMA = "doc_id long, line_no int, other_doc_id long, other_line_no int"
-FINDING_SCHEMA = f"{PAIR_SCHEMA}, token int, size int, position int, sketch binary, is_open boolean"
+ENTRY_SCHEMA = "token int, size int, position int, sketch binary"
+FINDING_SCHEMA = f"{PAIR_SCHEMA}, {ENTRY_SCHEMA}, is_open boolean"
 
-# Long lists are counted in this many slots, which bounds what is collected and broadcast.
-LIST_SLOTS = 1 << 18
+# Tokens are counted in this many slots, which bounds what is collected and broadcast.
+LIST_SLOTS = 1 << 20
+
+# Sizes fall into at most 64 classes.
+CLASSES_PER_DOUBLING = 2
 
 # Entries are too small to be worth a row each. They travel in parcels of whole lists.
 ENTRIES_PER_PARCEL = 65_536
@@ -76,22 +82,16 @@ class PrefixLists:
         )
         n_parcels = math.ceil((n_entries or 1) / ENTRIES_PER_PARCEL)
         pack = partial(self._pack, spark.sparkContext.broadcast(n_parts), n_parcels)
-        needed = lines.select(*PLACE, "size", "sketch", "prefix", "n_unique")
-        parcels = map_slices(needed, pack, "cell long, entries binary, sketches binary")
+        parcels = map_slices(lines.select(LINE), pack, "cell long, entries binary, sketches binary")
         return map_each_cell(parcels, self._pick_likeliest, FINDING_SCHEMA)
 
     def full_search(self, entries: DataFrame, lines: DataFrame) -> DataFrame:
         """Every candidate among ``lines`` for some entries from ``first_search``."""
         ratio = self.threshold.shared / self.threshold.total
         bounds = F.floor(F.col("size") * ratio), F.ceil(F.col("size") / ratio)
-        in_reach = F.explode(F.sequence(*map(_size_class, bounds)))
-        probes = _on_sublists(entries.withColumn("size_class", in_reach))
-        listed = (
-            lines.withColumn("size_class", _size_class(F.col("size")))
-            .select("*", F.posexplode("prefix").alias("index", "token"))
-            .withColumn("position", F.col("n_unique") + F.col("index"))
-        )
-        members = store(screened(_on_sublists(listed), probes.select("list")))
+        entries = entries.withColumn("size_class", F.explode(F.sequence(*map(_size_class, bounds))))
+        wanted = _by_slot(entries, F.expr("bit_or(shiftleft(1L, size_class))"))
+        probes, members = _on_sublists(entries), store(_on_sublists(_listed(lines, wanted)))
         sizes = store(
             probes.selectExpr("list", "1 AS n_probes", "0 AS n_members")
             .union(members.selectExpr("list", "0", "1"))
@@ -105,21 +105,13 @@ class PrefixLists:
 
     def _count_parts(self, lines: DataFrame) -> np.ndarray:
         """By slot, into how many parts the lists of its tokens are cut."""
-        long_lists = (
-            lines.where("has_frequent_token")
-            .select(F.explode("prefix").alias("token"))
-            .groupBy(F.pmod("token", F.lit(LIST_SLOTS)).alias("slot"))
-            .agg(F.ceil(F.count("*") / self.lines_per_cell).alias("n_parts"))
-            .where("n_parts > 1")
-            .toArrow()
-        )
-        n_parts = np.ones(LIST_SLOTS, np.uint32)
-        n_parts[long_lists["slot"].to_numpy()] = long_lists["n_parts"].to_numpy()
-        return n_parts
+        frequent = _listed(lines.where("has_frequent_token"))
+        n_parts = _by_slot(frequent, F.ceil(F.count("*") / self.lines_per_cell))
+        return n_parts.clip(1).astype(np.uint32)
 
     def _pack(self, n_parts: Broadcast, n_parcels: int, rows: pa.RecordBatch) -> Columns:
         doc_ids, line_numbers, sizes, n_unique = arrays(rows, *PLACE, "size", "n_unique")
-        tokens = Ragged.of_lists(rows["prefix"])
+        tokens = Ragged.of_binary(rows["prefix"], np.int32)
         draws = mix(mix(doc_ids.view(np.uint64)) + line_numbers.astype(np.uint64))
         choices = n_parts.value[tokens.values % LIST_SLOTS]
         parts = tokens.spread(draws) % choices + (choices > 1)
@@ -170,7 +162,35 @@ class PrefixLists:
 
 
 def _size_class(size: Column) -> Column:
-    return F.floor(2 * F.log2(size + 1))
+    return (CLASSES_PER_DOUBLING * F.log2(size + 0.5)).cast("int")
+
+
+def _by_slot(entries: DataFrame, aggregate: Column) -> np.ndarray:
+    totals = compact(entries.groupBy(F.pmod("token", F.lit(LIST_SLOTS))).agg(aggregate)).toArrow()
+    table = np.zeros(LIST_SLOTS, np.int64)
+    table[totals[0].to_numpy()] = totals[1].to_numpy()
+    return table
+
+
+def _listed(lines: DataFrame, wanted_classes: np.ndarray | None = None) -> DataFrame:
+    """A row for each token of each prefix, or only for the size classes that a slot's bits want."""
+    wanted = lines.sparkSession.sparkContext.broadcast(wanted_classes)
+
+    def entries(rows: pa.RecordBatch) -> Columns:
+        tokens = Ragged.of_binary(rows["prefix"], np.int32)
+        sizes, n_unique = arrays(rows, "size", "n_unique")
+        classes = tokens.spread((CLASSES_PER_DOUBLING * np.log2(sizes + 0.5)).astype(np.int64))
+        bits = -1 if wanted.value is None else wanted.value[tokens.values % LIST_SLOTS]
+        found = np.flatnonzero(bits >> classes & 1)
+        return {
+            **{name: rows[name].take(tokens.rows[found]) for name in (*PLACE, "size", "sketch")},
+            "token": tokens.values[found],
+            "position": spans(n_unique, tokens.lengths)[found],
+            "size_class": classes[found],
+        }
+
+    schema = f"doc_id long, line_no int, {ENTRY_SCHEMA}, size_class int"
+    return map_slices(lines.select(LINE), entries, schema)
 
 
 def _on_sublists(entries: DataFrame) -> DataFrame:
