@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def fixed_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root to a path, or to the first pattern in it."""
+    filesystem, location = resolve(spark, path)
+    absolute = filesystem.makeQualified(location).toUri().getPath()
+    return re.split(r"[*?\[{]", f"{absolute.rstrip('/')}/")[0].count("/") - 1
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing the folder."""
     filesystem, marker = resolve(spark, f"{folder}/{COMMIT_MARKER}")

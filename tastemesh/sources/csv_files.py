@@ -2,6 +2,7 @@
 
 A ``path`` is a file, a folder or a glob. Malformed lines give no row: they are written as a table
 to ``quarantine`` if that is given, and with ``strict`` the first raises ``MalformedLineError``.
+A ``file_name`` includes the folders that a glob matched, such as ``2023/ratings.csv``.
 """
 
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh.operators.ratings import unordered_pairs
 from tastemesh.schema import RATING_KEY
 from tastemesh.sources.lines import CsvLayout, classify_scan, good_rows, parse_scan, with_origin
-from tastemesh.sources.tables import FILES_PER_BATCH
+from tastemesh.sources.tables import FILES_PER_BATCH, file_stream
 
 RATINGS_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double")))
 USER_ITEM_CSV = CsvLayout((("user_id", "bigint"), ("item_id", "bigint")))
@@ -85,7 +86,7 @@ def read_csv(
 
 def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Every line of the files, classified."""
-    text = with_origin(spark.read.text(path, lineSep="\n"))
+    text = with_origin(spark.read.text(path, lineSep="\n"), path)
     return classify_scan(parse_scan(text, layout), layout)
 
 
@@ -93,6 +94,4 @@ def stream_csv(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files that arrive in a folder. Pass each batch to ``parse_scan``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file that is a week older than the newest one seen would be ignored.
-    return with_origin(reader.option("maxFileAge", "36500d").text(folder, lineSep="\n"))
+    return with_origin(file_stream(spark, files_per_batch).text(folder, lineSep="\n"), folder)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh.filesystem import fixed_depth
 from tastemesh.functions.parsing import parse_id, parse_rating
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.skew import lookup
@@ -50,10 +51,11 @@ class MalformedLineError(ValueError):
         self.line_no = line_no
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Name the file and the split from which each line of a text scan or stream comes."""
+def with_origin(text: DataFrame, path: str) -> DataFrame:
+    """Name the file and the split from which each line of a scan or stream of a path comes."""
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
+        F.lit(fixed_depth(text.sparkSession, path)).alias("fixed_depth"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -70,7 +72,7 @@ def classify_scan(parsed: DataFrame, layout: CsvLayout) -> DataFrame:
     A table with one row per split says how many lines come before it and what the file's first
     line is, so no task has to see a whole file.
     """
-    split = ["file_path", "split_start"]
+    split = ["file_path", "fixed_depth", "split_start"]
     parsed = materialize(parsed)
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     splits = materialize(
@@ -153,8 +155,10 @@ def _classify(parsed: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """The last part of the URI ``file_path``, in which a plus sign is not an escaped space."""
-    return F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    """The URI ``file_path`` without the folders that all files share. A plus sign is no space."""
+    shared = F.format_string("^[^:/]+:(//[^/]*)?/([^/]+/){0,%d}", "fixed_depth")
+    own = F.regexp_replace("file_path", shared, "")
+    return F.url_decode(F.replace(own, F.lit("+"), F.lit("%2B")))
 
 
 def _is_malformed() -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tastemesh import schema
 from tastemesh.filesystem import WRITE_COMMIT_MARKER, require_replaceable
@@ -31,11 +32,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same table as a stream of its files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # The file source accepts a single file only through a glob, hence the braces.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{name}}}.parquet"
-    )
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes those over a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def empty_table(spark: SparkSession, table_schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.parsing import parse_id, parse_rating
 from tastemesh.schema import PAIR_SCHEMA, REQUEST_SCHEMA
 from tastemesh.sources import csv_files, sinks
-from tastemesh.sources.lines import MalformedLineError
+from tastemesh.sources.lines import MalformedLineError, file_report
 from tests.support import assert_same_rows, by_key, rows_of, text_lines
 
 IDS = {"007": 7, "+7": 7, " \t-7\r": -7, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
@@ -56,6 +56,17 @@ def test_line_numbers_and_headers_hold_across_the_splits_of_a_file(spark, tmp_pa
     assert by_key(last) == {(1, 0): 2, (1, 1): 397, (1, 2): 398}
 
 
+def test_files_of_one_name_in_two_folders_are_kept_apart(spark, tmp_path):
+    for year, lines in ((2022, "u,i,r\n5,5,5\n1,1,2\n"), (2023, "u,i,r\n1,1,3\n")):
+        (tmp_path / str(year)).mkdir()
+        (tmp_path / f"{year}/ratings.csv").write_text(lines)
+    files = f"{tmp_path}/*/ratings.csv"
+    assert by_key(csv_files.read_last_ratings(spark, files)) == {(1, 1): 3, (5, 5): 5}
+    report = file_report(csv_files.scan_csv(spark, files, csv_files.RATINGS_CSV))
+    expected = {"2022/ratings.csv": 3, "2023/ratings.csv": 2}
+    assert by_key(report.select("file_name", "n_lines"), 1) == expected
+
+
 def test_a_file_without_a_header_keeps_its_first_line(spark, tmp_path):
     (tmp_path / "requests.csv").write_text("1,2\n+1,02,x\n3,4\n")
     requests = csv_files.read_requests(spark, f"{tmp_path}/requests.csv", header=False)

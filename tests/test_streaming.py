@@ -1,6 +1,8 @@
 """Each stream gets three batches, is stopped inside the second, resumes, and must end up right."""
 
+import os
 import statistics
+import time
 from collections import Counter
 
 import numpy as np
@@ -120,6 +122,24 @@ def test_the_last_line_wins_whatever_the_order_of_arrival(spark, tmp_path, run_w
     assert quarantined.keys() == {("b.csv", 6), ("a.csv", 3), ("a.csv", 4)}
 
 
+def test_a_file_dated_long_ago_is_read_after_a_resume(spark, odd_dir, tmp_path):
+    for part, age_in_days in enumerate((0, 30)):
+        path = tmp_path / f"rating_events.parquet/{part}.parquet"
+        odd_tables.write_rows(path, "rating_events", odd_tables.EVENTS[part::2])
+        os.utime(path, (time.time() - age_in_days * 86_400,) * 2)
+        means = streams.stream_user_means(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_matches_sql(means.toArrow(), streams_sql.STREAM_USER_MEANS_SQL, odd_dir)
+
+
+def test_one_batch_ends_as_three_do(spark, odd_dir, finished):
+    queries = [streams.stream_similar_items, streams.stream_als_refresh]
+    with running_ahead(lambda query: query(spark, odd_dir), queries) as futures:
+        pairs, factors = (future.result() for future in futures.values())
+    assert by_key(pairs) == by_key(finished(SimilarItemsJob).result())
+    in_three = finished(AlsRefreshJob).result()
+    assert by_key(factors.drop("features")) == by_key(in_three.drop("features"))
+
+
 @pytest.mark.parametrize("query", [streams.stream_similar_items, streams.stream_als_refresh])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
