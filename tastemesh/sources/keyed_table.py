@@ -15,7 +15,7 @@ from tastemesh.sources.tables import empty_table, publish_table
 
 SNAPSHOT, DELTA = "snapshot", "delta"
 
-# A commit that would leave more deltas than this to be read writes a snapshot instead.
+# A commit that leaves more deltas than this to be read also writes a snapshot beside its delta.
 MAX_DELTAS = 16
 
 
@@ -56,8 +56,9 @@ class KeyedTable:
         return self._patch(snapshot, changes)
 
     def keys_written(self, since: int) -> DataFrame:
-        """The keys in all later versions. A snapshot among them contributes every key it has."""
-        later = (self._scan(*commit) for commit in self._commits() if commit[0] > since)
+        """The keys that later versions wrote: those of their delta, or all after ``replace``."""
+        kinds = dict(sorted(self._commits(), key=lambda commit: commit[1] == DELTA))
+        later = (self._scan(version, kind) for version, kind in kinds.items() if version > since)
         scans = [empty_table(self.spark, self.schema), *later]
         return union_all(scan.select(*self.key) for scan in scans)
 
@@ -79,10 +80,9 @@ class KeyedTable:
             if deleted is not None:
                 removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
                 changes = changes.unionByName(removals, allowMissingColumns=True)
+            self._write(changes, version, DELTA)
             if len(commits) > MAX_DELTAS:
-                self.replace(version, self._patch(self.read(), changes))
-            else:
-                self._write(changes, version, DELTA)
+                self._write(self.read(version), version, SNAPSHOT)
 
     def upsert_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
         """``upsert`` the rows that are new or, in these columns, higher than the stored row."""
