@@ -68,6 +68,11 @@ class Banding:
         """The signature values of one band, counted from 0."""
         return F.slice(signature, band * self.width + 1, self.width)
 
+    def share_a_band(self, left: Column | str, right: Column | str) -> Column:
+        """Whether two signatures agree on all values of some band."""
+        bands = F.sequence(F.lit(0), F.lit(self.n_bands - 1))
+        return F.exists(bands, lambda band: self.band_key(left, band) == self.band_key(right, band))
+
     def selection_probability(self, jaccard: Column) -> Column:
         """The chance that ideal hashes put two sets of this similarity in a common bucket."""
         return 1 - F.pow(1 - F.pow(jaccard, self.width), self.n_bands)

@@ -136,19 +136,24 @@ def similar_pair_changes(
 ) -> DataFrame:
     """Pairs that are similar in either version of the ratings, and whose similarity differs.
 
-    ``change`` is ``added``, ``removed`` or ``shifted``.
+    ``change`` is ``added``, ``removed`` or ``shifted``. Only items whose raters differ between the
+    versions are searched for.
     """
     spark = before.sparkSession
+    old_sets, new_sets = map_concurrently(
+        spark, lambda rows: SetFamily.of(rows, ITEMS), [before, after]
+    )
+    in_versions = old_sets.members.union(new_sets.members).groupBy("id", "token").count()
+    touched = materialize(in_versions.where("count = 1").select("id").distinct())
 
-    def search(rows: DataFrame) -> tuple[SetFamily, DataFrame]:
-        family = SetFamily.of(rows, ITEMS)
-        return family, materialize(family.pairs(family.exact_links(threshold)))
+    def search(family: SetFamily) -> DataFrame:
+        return materialize(family.exact_pairs_of(touched, threshold))
 
     def completed(family: SetFamily, own: DataFrame, others: DataFrame, name: str) -> DataFrame:
         missing = _listed_overlaps(family.members, others.join(own, ITEM_PAIR, "left_anti"))
         return own.unionByName(missing).select(*ITEM_PAIR, F.zeroifnull("jaccard").alias(name))
 
-    (old_sets, old_pairs), (new_sets, new_pairs) = map_concurrently(spark, search, [before, after])
+    old_pairs, new_pairs = map_concurrently(spark, search, [old_sets, new_sets])
     old, new = concurrently(
         spark,
         lambda: completed(old_sets, old_pairs, new_pairs, "jaccard_before"),

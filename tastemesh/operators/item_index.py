@@ -10,10 +10,9 @@ from tastemesh.operators.lsh import SIGNATURE_SCHEMA, minhash_signatures, with_b
 from tastemesh.operators.ratings import interactions
 from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import concurrently
-from tastemesh.plans.copies import expand_links_between
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.skew import lookup
-from tastemesh.schema import ITEMS, RATING_KEY, REQUEST_SCHEMA
+from tastemesh.schema import ITEM_PAIR, ITEMS, RATING_KEY, REQUEST_SCHEMA
 from tastemesh.sources.keyed_table import KeyedTable
 
 
@@ -22,7 +21,7 @@ class ItemIndex:
     """Each known item's signature and raters.
 
     A search narrows the catalog to the items that share an LSH bucket with a searched item, and
-    runs the exact join among those. It must use the ``banding`` that the index was built with.
+    joins the searched items to those. It must use the ``banding`` that the index was built with.
     """
 
     spark: SparkSession
@@ -59,23 +58,15 @@ class ItemIndex:
         signatures = materialize(minhash_signatures(arrivals, self.banding.hashes))
         family = SetFamily.of(self._raters_near(signatures).unionByName(arrivals), ITEMS)
         new_ids = signatures.selectExpr("item_id AS id")
-        matches = expand_links_between(
-            family.exact_links(threshold),
-            family.sets.join(new_ids, "id", "left_semi"),
-            family.sets.join(new_ids, "id", "left_anti"),
-        )
+        new, old = (family.sets.join(new_ids, "id", how) for how in ("left_semi", "left_anti"))
+        matches = family.exact_pairs_between(new, old, threshold)
         return matches.selectExpr("id_a AS new_item_id", "id_b AS known_item_id", "jaccard")
 
     def pairs_of(self, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``(item_a, item_b, jaccard)``: the similar pairs with one of these distinct items."""
         signatures = self._signatures.read().join(items, "item_id", "left_semi")
         family = SetFamily.of(self._raters_near(signatures), ITEMS)
-        searched = family.sets.join(items.selectExpr("item_id AS id"), "id", "left_semi")
-        return (
-            expand_links_between(family.exact_links(threshold), searched, family.sets)
-            .selectExpr("least(id_a, id_b) AS item_a", "greatest(id_a, id_b) AS item_b", "jaccard")
-            .distinct()
-        )
+        return family.exact_pairs_of(items, threshold).select(*ITEM_PAIR, "jaccard")
 
     def _raters_near(self, signatures: DataFrame) -> DataFrame:
         """The raters of the known items that share a bucket with one of the signatures."""

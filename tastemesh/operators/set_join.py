@@ -21,9 +21,16 @@ from tastemesh.functions.sets import (
 )
 from tastemesh.operators.lsh import with_buckets
 from tastemesh.operators.ratings import as_entries, interactions
-from tastemesh.plans.copies import LINK_ENDS, expand_links, leaders, self_links, with_leaders
+from tastemesh.plans.copies import (
+    LINK_ENDS,
+    expand_links,
+    expand_links_between,
+    leaders,
+    self_links,
+    with_leaders,
+)
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import shared_tokens
+from tastemesh.plans.pairing import shared_tokens, with_both_ends
 from tastemesh.plans.ranking import row_numbers
 from tastemesh.plans.skew import SkewedKey, cluster, fan_out, lookup, with_totals
 from tastemesh.schema import Side
@@ -82,13 +89,37 @@ class SetFamily:
 
     def exact_links(self, threshold: float) -> DataFrame:
         """Every link that reaches the threshold."""
-        return self._verify(self._prefix_candidates(leaders(self.sets), threshold), threshold)
+        prefixes = self._prefixes(leaders(self.sets), threshold)
+        return self._verify(_prefix_candidates(prefixes, prefixes, threshold), threshold)
+
+    def exact_pairs_between(self, own: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+        """The pairs that reach the threshold between two selections of rows from ``sets``.
+
+        ``id_a`` is among ``own`` and ``id_b`` among ``others``. No other pair is ever formed.
+        """
+        prefixes = self._prefixes(leaders(self.sets), threshold)
+        own_prefixes, other_prefixes = (
+            materialize(lookup(prefixes, groups.distinct(), self.by_id, "left_semi"))
+            for groups in (own.selectExpr("leader AS id"), others.selectExpr("leader AS id"))
+        )
+        candidates = _prefix_candidates(own_prefixes, other_prefixes, threshold).unionByName(
+            _prefix_candidates(other_prefixes, own_prefixes, threshold)
+        )
+        return expand_links_between(self._verify(candidates, threshold), own, others)
+
+    def exact_pairs_of(self, ids: DataFrame, threshold: float) -> DataFrame:
+        """The ``pairs`` that reach the threshold and hold one of the ids in a one-column frame."""
+        searched = self.sets.join(ids.toDF("id"), "id", "left_semi")
+        ends = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
+        pairs = self.exact_pairs_between(searched, self.sets, threshold).withColumns(ends)
+        return pairs.distinct().withColumnsRenamed(self.side.pair_names)
 
     def lsh_links(self, threshold: float, banding: Banding) -> DataFrame:
         """The links that reach the threshold and share an LSH bucket. The sets must be signed.
 
         A hot token with small hash values draws unrelated sets into one bucket. The sets in such
-        crowded buckets are not paired off but go through the exact join, which misses nothing.
+        crowded buckets are not paired off but go through the prefix filter, and its pairs are then
+        checked for a common band. The result is the same either way.
         """
         placed = with_buckets(leaders(self.sets), banding).select(*SUMMARY, "bucket")
         shared = materialize(with_totals(placed, "bucket", n_sets=F.count("*")).where("n_sets > 1"))
@@ -98,12 +129,15 @@ class SetFamily:
         bucket_mates = _as_end(roomy, "a", "bucket").join(_as_end(roomy, "b", "bucket"), "bucket")
         candidates = _plausible(bucket_mates, threshold)
         if not (crowd := shared.where(is_crowded)).isEmpty():
-            in_crowd = self._prefix_candidates(crowd.select(*SUMMARY).distinct(), threshold)
-            candidates = candidates.unionByName(in_crowd)
+            prefixes = self._prefixes(crowd.select(*SUMMARY).distinct(), threshold)
+            in_crowd = materialize(_prefix_candidates(prefixes, prefixes, threshold).distinct())
+            signed = with_both_ends(in_crowd, self.sets.select("id", "signature"))
+            banded = signed.where(banding.share_a_band("signature_a", "signature_b"))
+            candidates = candidates.unionByName(banded.select(*CANDIDATE))
         return self._verify(candidates, threshold)
 
-    def _prefix_candidates(self, sets: DataFrame, threshold: float) -> DataFrame:
-        """Prefix and position filtering (Xiao, Wang, Lin and Yu, 2008).
+    def _prefixes(self, sets: DataFrame, threshold: float) -> DataFrame:
+        """The entries that prefix filtering needs (Xiao, Wang, Lin and Yu, 2008).
 
         With tokens ordered from rare to common, two similar sets must share one of the first few.
         Common tokens come last, so they pair only sets that consist of little else.
@@ -116,14 +150,7 @@ class SetFamily:
         # that two sets can share if this is the first token that they share.
         entries = row_numbers(entries, self.by_id, [F.desc("frequency"), "token"], "rest")
         entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY), self.by_id)
-
-        rest, size = F.col("rest"), F.col("size")
-        as_larger = materialize(entries.where(reaches(rest, size, threshold)))
-        as_smaller = as_larger.where(reaches(rest, 2 * size - rest, threshold))
-        met = fan_out(_as_end(as_larger, "b", "token"), _as_end(as_smaller, "a", "token"), "token")
-        most_shared = F.least("rest_a", "rest_b")
-        in_reach = reaches(most_shared, F.col("size_a") + F.col("size_b") - most_shared, threshold)
-        return _plausible(met.where(in_reach), threshold)
+        return materialize(entries.where(reaches(F.col("rest"), F.col("size"), threshold)))
 
     def _verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         counted = (
@@ -135,6 +162,16 @@ class SetFamily:
         return links.where(reaches(F.col("n_intersection"), F.col("n_union"), threshold))
 
 
+def _prefix_candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+    """Pair the prefixes of sets with those of sets at least as large, and filter by position."""
+    rest, size = F.col("rest"), F.col("size")
+    smaller = smaller.where(reaches(rest, 2 * size - rest, threshold))
+    met = fan_out(_as_end(larger, "b", "token"), _as_end(smaller, "a", "token"), "token")
+    most_shared = F.least("rest_a", "rest_b")
+    in_reach = reaches(most_shared, F.col("size_a") + F.col("size_b") - most_shared, threshold)
+    return _plausible(met.where(in_reach), threshold)
+
+
 def _as_end(entries: DataFrame, end: str, key: str) -> DataFrame:
     """Suffix all columns but the join key for one end of a pair."""
     return entries.toDF(*(name if name == key else f"{name}_{end}" for name in entries.columns))
