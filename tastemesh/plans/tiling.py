@@ -1,34 +1,47 @@
 """Forming the pairs of ids that share a token, in tasks of bounded size.
 
 A self-join on the token would give a popular token to one task and then shuffle every pair.
-Instead, ids are hashed into blocks, a token's entries are packed into one *cell* per block, and
-two cells meet in the *tile* of their two blocks. A token is thereby spread over all tiles, while
-all tokens of one pair fall into the same tile. Each tile is one task, so pairs can be aggregated
-and joined where they are unpacked, and only the cells are shuffled.
+Instead, a token's entries are packed into *cells*, which meet two at a time, in one of two ways.
+
+*Tiles* serve while the pairs fit into a hundred tasks or so. Ids are hashed into a few blocks, each
+token has a cell per block, and two cells meet in the tile of their blocks. All tokens of one pair
+fall into the same tile, so pairs are aggregated and joined where they are unpacked.
+
+With more blocks, most cells would hold a single entry. Each token then gets a *grid* of its own: a
+light token stays whole, and only a heavy one is cut into cells that meet in many tasks. Pairs are
+pre-aggregated where they are unpacked, and their partial totals are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.sizing import MAX_TASKS, pair_capacity, task_count
-from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, part_of
+from tastemesh.plans.sizing import pair_capacity, shuffle_width, task_count
+from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, lookup, part_of
 from tastemesh.settings import HOT_KEY_ROWS
 
 TILE_PAIR = ["tile", "id_a", "id_b"]
 FLAGS = ("passive", "probe", "bystander")
 
+# The kind of an entry has one bit per flag. Two entries meet if their kinds share no bit.
+N_KINDS = 1 << len(FLAGS)
+PROBE_BIT = 1 << FLAGS.index("probe")
+
 MAX_CELL_ENTRIES = 4096
 
+# Tiling copies each entry once per block, so it is used for at most this many.
+MAX_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class PairStream:
-    """All paired entries of some pairs of ids. Grouping or joining on ``TILE_PAIR`` is local.
+    """All paired entries of some pairs of ids, to be grouped or joined on ``TILE_PAIR``.
 
     A row has ``tile``, ``token``, and every other column of the entries twice: suffixed ``_a`` for
     the lower id and ``_b`` for the higher.
@@ -53,25 +66,24 @@ def pair_streams(entries: DataFrame) -> list[PairStream]:
 
     - ``passive`` entries do not meet each other.
     - ``probe`` entries do not meet each other, and their meetings are kept apart.
-    - ``bystander`` marks ids whose pairs with each other are not needed. Cells that hold nothing
-      else do not meet, so such pairs may be missing or incomplete.
+    - ``bystander`` entries do not meet each other. It marks ids whose pairs are needed only with
+      ids that are not marked.
     """
     columns = [name for name in entries.columns if name not in ("token", *FLAGS)]
     given = {name: F.coalesce(name, F.lit(False)) for name in FLAGS if name in entries.columns}
     flagged = entries.withColumns(dict.fromkeys(FLAGS, F.lit(False)) | given)
-    tiling = _Tiling.plan(flagged)
-    cells = materialize(tiling.pack(flagged, columns))
+    layout = _Tiling.plan(flagged) or _Grids()
+    cells = materialize(layout.pack(flagged, columns))
 
-    regular = cells.where("NOT probe")
     pairs = [
         _by_id(_unpack(met, columns).where("_across_blocks OR id_l < id_r"), columns)
-        for met in tiling.distribute(_meet(regular, regular).where("block_l <= block_r"))
+        for met in layout.meetings(cells, probing=False)
     ]
     probes = [None] * len(pairs)
     if "probe" in given:
-        probed = tiling.distribute(_meet(cells.where("probe"), regular))
+        probed = layout.meetings(cells, probing=True)
         probes = [_by_id(_unpack(met, columns), columns) for met in probed]
-    return list(map(PairStream, pairs, probes, [tiling.n_tasks < MAX_TASKS, False]))
+    return list(map(PairStream, pairs, probes, [isinstance(layout, _Tiling), False]))
 
 
 @dataclass(frozen=True)
@@ -90,8 +102,8 @@ class _Tiling:
     large_tokens: DataFrame | None
 
     @classmethod
-    def plan(cls, flagged: DataFrame) -> Self:
-        """Count the pairs that the entries will form, and size everything by that."""
+    def plan(cls, flagged: DataFrame) -> Self | None:
+        """Size everything by the pairs that the entries will form; ``None`` if too many."""
         spark = flagged.sparkSession
         tokens = _pairs_per_token(flagged)
         n_pairs, n_paired_tokens, largest, largest_paired = tokens.selectExpr(
@@ -103,6 +115,8 @@ class _Tiling:
         n_blocks = math.ceil(
             max(math.sqrt(2 * task_count(spark, n_pairs)), largest_paired / MAX_CELL_ENTRIES)
         )
+        if n_blocks > MAX_BLOCKS:
+            return None
 
         by_id = SkewedKey(("id",))
         if n_paired_tokens > (capacity := pair_capacity(spark)):
@@ -123,7 +137,7 @@ class _Tiling:
 
     @property
     def n_tasks(self) -> int:
-        return min(self.n_blocks * (self.n_blocks + 1) // 2, MAX_TASKS)
+        return self.n_blocks * (self.n_blocks + 1) // 2
 
     def pack(self, flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One cell per token, block and kind of entry. Large tokens without a pair get none."""
@@ -135,49 +149,105 @@ class _Tiling:
         cell = F.collect_list(F.struct(*columns)).alias("cell")
         return (
             flagged.where(n_salts > 0)
-            .groupBy("token", "passive", "probe", n_salts.alias("n_salts"), block, hot)
-            .agg(cell, F.every("bystander").alias("idle"))
+            .groupBy("token", *FLAGS, n_salts.alias("n_salts"), block, hot)
+            .agg(cell)
         )
 
-    def distribute(self, met: DataFrame) -> list[DataFrame]:
-        """Send the met cells to one task per tile.
+    def meetings(self, cells: DataFrame, probing: bool) -> list[DataFrame]:
+        """Let regular cells meet each other or the probes, in one task per tile.
 
         A tile cannot be split, so the meetings of two hot ids are returned apart and left where
         they are. Their pairs are then pre-aggregated and shuffled in the usual way.
         """
+        met = _meet(cells.where(F.col("probe") == probing), cells.where("NOT probe"))
         low, high = "least(block_l, block_r)", "greatest(block_l, block_r)"
-        tile = F.expr(f"int(({high} * ({high} + 1L) div 2 + {low}) % {self.n_tasks})")
-        met = met.withColumn("tile", tile)
+        tile = F.expr(f"int({high} * ({high} + 1) div 2 + {low})")
+        met = met.where(_is_needed(probing)).withColumn("tile", tile)
         if not self.by_id.hot_hashes:
             return [met.repartitionById(self.n_tasks, "tile")]
         tiled = met.where("NOT (hot_l AND hot_r)").repartitionById(self.n_tasks, "tile")
         return [tiled, met.where("hot_l AND hot_r")]
 
 
+class _Grids:
+    """A division of each token's entries by kind, and of a numerous kind into parts.
+
+    The ``block`` of a cell is its part times ``N_KINDS``, plus its kind.
+    """
+
+    def pack(self, flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Cells so small that the pairs of two fit a task. Tokens without a pair get none."""
+        cell_size = min(math.isqrt(pair_capacity(flagged.sparkSession)), MAX_CELL_ENTRIES)
+        n_parts = F.transform("by_kind", lambda count: F.ceil(count / cell_size))
+        grids = _pairs_per_token(flagged).where("n_pairs > 0").withColumn("_n_parts", n_parts)
+        block = part_of(F.get("_n_parts", _kind()), "id") * N_KINDS + _kind()
+        return (
+            lookup(flagged, materialize(grids.select("token", "_n_parts")), "token")
+            .groupBy("token", "probe", "_n_parts", block.alias("block"))
+            .agg(F.collect_list(F.struct(*columns)).alias("cell"))
+        )
+
+    def meetings(self, cells: DataFrame, probing: bool) -> list[DataFrame]:
+        """Let regular cells meet each other or the probes, each two under a key of their own."""
+        key = ["token", "block_l", "block_r"]
+
+        def copies(own: str, is_probe: bool, other: str, meets_probes: bool) -> DataFrame:
+            blocks = (
+                f"if(_n_parts[{kind}] = 0 OR block & {kind} != 0, array(), "
+                f"sequence({kind}, int(_n_parts[{kind}]) * {N_KINDS} - 1, {N_KINDS}))"
+                for kind in range(N_KINDS)
+                if bool(kind & PROBE_BIT) == meets_probes
+            )
+            partners = f"explode(concat({', '.join(blocks)})) AS block_{other}"
+            return (
+                cells.where(F.col("probe") == is_probe)
+                .selectExpr("token", f"block AS block_{own}", f"cell AS cell_{own}", partners)
+                .where(_is_needed(probing))
+                .repartition(shuffle_width(cells.sparkSession), *key)
+            )
+
+        met = copies("l", probing, "r", False).join(copies("r", False, "l", probing), key)
+        return [met.withColumn("tile", F.lit(0))]
+
+
+def _is_needed(probing: bool) -> Column:
+    """Regular cells would meet in both orders, of which one is enough."""
+    return F.lit(True) if probing else F.col("block_l") <= F.col("block_r")
+
+
+def _kind() -> Column:
+    return F.expr(" + ".join(f"{1 << bit} * int({name})" for bit, name in enumerate(FLAGS)))
+
+
 def _pairs_per_token(flagged: DataFrame) -> DataFrame:
-    regular, passive = "count_if(NOT probe)", "count_if(NOT probe AND passive)"
-    among = f"({regular} * ({regular} - 1D) - {passive} * ({passive} - 1D)) / 2"
-    between = f"1D * count_if(probe) * {regular} - 1D * count_if(probe AND passive) * {passive}"
-    return flagged.groupBy("token").agg(
-        F.count("*").alias("n_entries"), F.expr(f"{among} + {between}").alias("n_pairs")
+    """Each token's ``n_entries``, the same ``by_kind``, and the ``n_pairs`` that they form."""
+    among_unflagged = "by_kind[0] * (by_kind[0] - 1D) / 2"
+    kinds = combinations(range(N_KINDS), 2)
+    between = (f"1D * by_kind[{one}] * by_kind[{other}]" for one, other in kinds if not one & other)
+    by_kind = F.array(*(F.count_if(F.col("kind") == kind) for kind in range(N_KINDS)))
+    return (
+        flagged.select("token", _kind().alias("kind"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n_entries"), by_kind.alias("by_kind"))
+        .withColumn("n_pairs", F.expr(" + ".join([among_unflagged, *between])))
     )
 
 
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every left and right cell of a token, unless both are passive or both idle.
+    """Every left and right cell of a token, unless both are passive or both bystanders.
 
     Lane 0 joins active cells to all cells, and lane 1 joins passive cells to active ones.
     """
 
     def suffixed(suffix: str) -> list[str]:
-        return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "idle", "cell")]
+        return [f"{name} AS {name}_{suffix}" for name in ("block", "hot", "bystander", "cell")]
 
     key = ["token", "lane", "salt"]
     left = left.withColumns({"lane": F.expr("int(passive)"), "salt": F.expr("block % n_salts")})
     right = right.withColumn("lane", every_part(F.expr("if(passive, 1, 2)")))
     right = right.withColumn("salt", every_part(F.col("n_salts")))
     met = left.selectExpr(*key, *suffixed("l")).join(right.selectExpr(*key, *suffixed("r")), key)
-    return met.where("NOT (idle_l AND idle_r)")
+    return met.where("NOT (bystander_l AND bystander_r)")
 
 
 def _unpack(met: DataFrame, columns: Sequence[str]) -> DataFrame:
