@@ -4,20 +4,19 @@ Vector space is cut into cells by a balanced binary tree. Level ``d`` of the tre
 of length ``2**d``, in which node ``n`` has the children ``2n`` and ``2n + 1`` on the next level.
 """
 
-import sys
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Ship this module with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Equal vectors are moved apart by up to this much when they are placed, so that a large group of
 # copies is divided among cells like any other vectors.
 JITTER = 1e-7
 
+# Length counts as a further axis, stretched by this factor. Short vectors rarely have the highest
+# dot product, so cells that hold nothing else are rarely visited.
+LENGTH_WEIGHT = 5
+
 
 class Split(NamedTuple):
     """For each node of a level: vectors above ``value`` on ``axis`` go to its second child."""
@@ -40,9 +39,10 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, n_dims)
 
 
-def jittered(vectors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The vectors, each shifted by a tiny amount that its 64-bit hash decides."""
-    return vectors + (JITTER * hashes / 2.0**63)[:, None]
+def positions(vectors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The vectors and their lengths, each shifted by a tiny amount that its hash decides."""
+    lengths = LENGTH_WEIGHT * np.linalg.norm(vectors, axis=1)
+    return np.column_stack([vectors, lengths]) + (JITTER * hashes / 2.0**63)[:, None]
 
 
 def learn_splits(sample: np.ndarray, depth: int) -> list[Split]:
@@ -81,21 +81,27 @@ def promising_cells(
 
     Two bounds prune the descent: the best corner of a node's box, and, since
     ``2 p.v = |p|^2 + |v|^2 - |p - v|^2``, the box's distance from the query scaled to its length.
+    The pairs are ordered by row, and then from the highest bound down. A higher floor only cuts
+    off the end of a row's list.
     """
     norms = np.linalg.norm(queries, axis=1)
     directions = queries / np.where(norms > 0, norms, 1)[:, None]
     row, node = np.arange(len(queries)), np.zeros(len(queries), np.int32)
+    bound = np.full(len(queries), np.inf)
     for depth, level in enumerate(levels):
         if depth:
-            row, node = np.tile(row, 2), np.concatenate([2 * node, 2 * node + 1])
+            row, bound = np.tile(row, 2), np.tile(bound, 2)
+            node = np.concatenate([2 * node, 2 * node + 1])
         direction, (low, high, length) = directions[row], (part[node] for part in level)
         by_corner = np.maximum(direction * low, direction * high).sum(axis=1)
         tip = direction * length[:, None]
         gap = np.square(tip - np.clip(tip, low, high)).sum(axis=1)
         by_distance = length - gap / np.where(length > 0, 2 * length, 1)
-        keep = norms[row] * np.minimum(by_corner, by_distance) > floors[row]
-        row, node = row[keep], node[keep]
-    return row, node
+        bound = np.minimum(bound, norms[row] * np.minimum(by_corner, by_distance))
+        keep = bound > floors[row]
+        row, node, bound = row[keep], node[keep], bound[keep]
+    order = np.lexsort((node, -bound, row))
+    return row[order], node[order]
 
 
 def best_columns(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,12 +2,14 @@
 
 Targets are partitioned into cells of nearby vectors. Each query first visits the cells that are
 most likely to hold its answer. Its k-th best score there is a floor, and it then visits only the
-cells whose bounding box allows a higher score. The result is exact, apart from ties at the floor.
-The pruning suits the few dimensions of a factor model and fades with many.
+cells whose bounding box allows a higher score: the most promising ones first, in waves that raise
+the floor. The result is exact, apart from ties at the floor. The pruning suits the few dimensions
+of a factor model and fades with many.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,23 @@ from pyspark.sql import functions as F
 from tastemesh.functions import cells
 from tastemesh.functions.vectors import dot
 from tastemesh.plans.branches import concurrently
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import materialize, release
 from tastemesh.plans.ranking import top_k
 from tastemesh.plans.sizing import shuffle_width
 from tastemesh.plans.skew import every_part, lookup, part_of
 from tastemesh.settings import VECTORS_PER_CELL
+from tastemesh.shipping import ship_package
 
 # These bound what is collected and broadcast: 2**MAX_DEPTH cells, and the sample that shapes them.
 MAX_DEPTH = 14
 SAMPLE_PER_CELL = 16
 
+# A cell with more than this many times the intended vectors is scored in pieces of that size.
+CELLS_PER_PIECE = 4
+
+# A new wave starts after each of these numbers of cells, if there are many more.
+WAVE_STARTS = (4, 64, 1024)
+
 QUERIES_PER_TASK = 8192
 SCORES_PER_STEP = 1_000_000
 
@@ -50,6 +59,7 @@ def top_dot_products(
         excluded: The ``(query_id, target_id)`` pairs that must not be returned.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     targets = targets.withColumns(
         {"length": F.sqrt(dot("vector", "vector", n_dims)), "hash": F.xxhash64("target_id")}
     )
@@ -57,12 +67,15 @@ def top_dot_products(
     home = _cell_of(splits, n_dims)
     cell = F.when(F.col("length") > long_above, LONGEST_CELL).otherwise(home)
     placed = materialize(targets.select("target_id", "vector", "length", cell.alias("cell")))
+    n_pieces = F.ceil(F.count("*") / (CELLS_PER_PIECE * VECTORS_PER_CELL.get(spark)))
+    sizes = F.broadcast(materialize(placed.groupBy("cell").agg(n_pieces.alias("n_pieces"))))
+    placed = placed.join(sizes, "cell").withColumn("piece", part_of(F.col("n_pieces"), "target_id"))
     levels, barred = concurrently(
         spark,
         lambda: _bounding_boxes(placed, len(splits), n_dims),
         lambda: materialize(
-            lookup(excluded, placed.select("target_id", "cell"), "target_id")
-            .groupBy("query_id", "cell")
+            lookup(excluded, placed.select("target_id", "cell", "piece"), "target_id")
+            .groupBy("query_id", "cell", "piece")
             .agg(F.collect_list("target_id").alias("barred"))
         ),
     )
@@ -71,6 +84,7 @@ def top_dot_products(
         return top_k(found, ["query_id"], [F.desc("score"), "target_id"], k)
 
     def visit(visits: DataFrame) -> DataFrame:
+        visits = visits.join(sizes, "cell").withColumn("piece", every_part(F.col("n_pieces")))
         return _score_visits(visits, placed, barred, n_dims, k)
 
     at_home = materialize(
@@ -79,14 +93,20 @@ def top_dot_products(
         )
     )
     likely_cells = F.explode(F.array("cell", F.lit(LONGEST_CELL)))
-    first = materialize(best(visit(at_home.withColumn("cell", likely_cells))))
+    found = materialize(best(visit(at_home.withColumn("cell", likely_cells))))
 
-    floors = first.where(F.col("rank") == k).select("query_id", "score")
-    raised = at_home.join(floors, "query_id", "left").withColumn(
-        "floor", F.greatest("floor", F.col("score") + MARGIN)
-    )
-    later = visit(materialize(_further_visits(raised, levels, n_dims)))
-    return best(first.drop("rank").unionByName(later))
+    starts = [start for start in WAVE_STARTS if 4 * start < 2 ** len(splits)]
+    for wave in pairwise([0, *starts, math.inf]):
+        floors = found.where(F.col("rank") == k).select("query_id", "score")
+        raised = at_home.join(floors, "query_id", "left").withColumn(
+            "floor", F.greatest("floor", F.col("score") + MARGIN)
+        )
+        visits = materialize(_further_visits(raised, levels, n_dims, *wave))
+        if visits.isEmpty():
+            break
+        before, found = found, materialize(best(found.drop("rank").unionByName(visit(visits))))
+        release(before, visits)
+    return found
 
 
 def _learn_cells(targets: DataFrame, n_dims: int) -> tuple[list[cells.Split], float]:
@@ -98,14 +118,14 @@ def _learn_cells(targets: DataFrame, n_dims: int) -> tuple[list[cells.Split], fl
     drawn = targets.sample(min(n_sampled / n_targets, 1.0), seed=0).limit(2 * n_sampled)
     longest = targets.orderBy(F.desc("length")).limit(cell_size).agg(F.min("length"))
     sample, (shortest_long,) = concurrently(spark, drawn.toArrow, longest.first)
-    points = cells.jittered(cells.as_matrix(sample["vector"], n_dims), sample["hash"].to_numpy())
+    points = cells.positions(cells.as_matrix(sample["vector"], n_dims), sample["hash"].to_numpy())
     return cells.learn_splits(points, depth), (shortest_long or 0.0) + MARGIN
 
 
 def _cell_of(splits: list[cells.Split], n_dims: int) -> Column:
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-        points = cells.jittered(cells.as_matrix(vectors, n_dims), hashes.to_numpy())
+        points = cells.positions(cells.as_matrix(vectors, n_dims), hashes.to_numpy())
         return pa.array(cells.locate(points, splits), pa.int32())
 
     return cell_of("vector", "hash")
@@ -124,8 +144,10 @@ def _bounding_boxes(placed: DataFrame, depth: int, n_dims: int) -> list[cells.Bo
     return cells.enclose(cells.Boxes(boxes[:, :n_dims], boxes[:, n_dims:-1], boxes[:, -1]))
 
 
-def _further_visits(homes: DataFrame, levels: list[cells.Boxes], n_dims: int) -> DataFrame:
-    """Send each query to the cells, other than its home, that may beat its floor."""
+def _further_visits(
+    homes: DataFrame, levels: list[cells.Boxes], n_dims: int, first: int, stop: float
+) -> DataFrame:
+    """Send each query to a range of the cells that may beat its floor, other than its home."""
     step = max(SCORES_PER_STEP >> len(levels), 1)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,9 +156,10 @@ def _further_visits(homes: DataFrame, levels: list[cells.Boxes], n_dims: int) ->
                 part = batch.slice(start, step)
                 vectors, floors = cells.as_matrix(part["vector"], n_dims), part["floor"].to_numpy()
                 row, cell = cells.promising_cells(vectors, floors, levels)
-                elsewhere = cell != part["cell"].to_numpy()[row]
-                visitors = part.drop_columns("cell").take(row[elsewhere])
-                yield visitors.append_column("cell", pa.array(cell[elsewhere], pa.int32()))
+                turn = np.arange(len(row)) - np.searchsorted(row, row)
+                due = (first <= turn) & (turn < stop) & (cell != part["cell"].to_numpy()[row])
+                visitors = part.drop_columns("cell").take(row[due])
+                yield visitors.append_column("cell", pa.array(cell[due], pa.int32()))
 
     homes = homes.select("query_id", "vector", "floor", "cell")
     return homes.mapInArrow(route, homes.schema)
@@ -145,7 +168,7 @@ def _further_visits(homes: DataFrame, levels: list[cells.Boxes], n_dims: int) ->
 def _score_visits(
     visits: DataFrame, placed: DataFrame, barred: DataFrame, n_dims: int, k: int
 ) -> DataFrame:
-    """Score each visit against its cell. A busy cell is copied to as many tasks as it needs."""
+    """Score each visit against its piece. A busy cell is copied to as many tasks as it needs."""
 
     def score(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("target_id")
@@ -166,20 +189,22 @@ def _score_visits(
 
     n_parts = F.col("n_parts")
     demand = F.broadcast(
-        visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_parts"))
+        visits.where("piece = 0")
+        .groupBy("cell")
+        .agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_parts"))
     )
     visitors = (
-        visits.join(barred, ["query_id", "cell"], "left")
+        visits.join(barred, ["query_id", "cell", "piece"], "left")
         .join(demand, "cell")
         .withColumn("part", part_of(n_parts, "query_id"))
     )
-    residents = placed.join(demand, "cell").select(
-        F.col("cell").alias("home"), every_part(n_parts).alias("copy"), "target_id", "vector"
-    )
+    own, others = ["cell", "piece", "part"], ["home", "home_piece", "copy"]
+    copies = placed.join(demand, "cell").withColumn("part", every_part(n_parts))
+    residents = copies.select(*own, "target_id", "vector").toDF(*others, "target_id", "vector")
     width = shuffle_width(visits.sparkSession)
     return (
-        visitors.repartition(width, "cell", "part")
-        .groupBy("cell", "part")
-        .cogroup(residents.repartition(width, "home", "copy").groupBy("home", "copy"))
+        visitors.repartition(width, *own)
+        .groupBy(*own)
+        .cogroup(residents.repartition(width, *others).groupBy(*others))
         .applyInArrow(score, "query_id bigint, target_id bigint, score double")
     )

@@ -8,15 +8,17 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.plans import copies, lineage, pairing, ranking, skew, tiling
+from tastemesh.plans import copies, lineage, nearest, pairing, ranking, skew, tiling
 from tastemesh.plans.branches import concurrently
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.nearest import top_dot_products
+from tastemesh.sources.tables import empty_table
 from tests.support import assert_same_rows, by_key, rows_of
 
 
@@ -76,9 +78,9 @@ def test_fan_out_equals_a_join_and_spreads_its_output(skewed, small_side, monkey
     assert largest_partition_share(joined) < 0.55
 
 
-@pytest.mark.parametrize("pairs_per_tile", [10**6, 200, 25])
+@pytest.mark.parametrize("pairs_per_tile", [10**6, 200, 25, 4])
 def test_pair_totals_do_not_depend_on_the_tiling(spark, pairs_per_tile):
-    """With 25 pairs per tile, ids 0 and 1 share too many tokens for a tile."""
+    """At 25 pairs per tile, ids 0 and 1 share too many tokens for one. At 4, grids are used."""
     chance = random.Random(1)
     groups = {token: [0, 1, *chance.sample(range(2, 30), token % 5)] for token in range(40)}
     groups[99] = list(range(30))
@@ -103,6 +105,22 @@ def test_one_large_token_is_paired_evenly_and_its_pairs_are_not_shuffled(straine
     assert "inline(cell_l" in final_plan(totals).split("Exchange")[0]
 
 
+def test_with_hundreds_of_blocks_light_tokens_are_summed_before_the_shuffle(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(settings.PAIRS_PER_TASK.key, 100)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    monkeypatch.setattr(tiling, "task_count", lambda *_: 200_000)
+    light = session.range(2000).selectExpr("explode(sequence(0L, 4L)) AS id", "id AS token")
+    entries = light.union(session.range(100, 400).selectExpr("id", "-1 AS token"))
+
+    totals = pairing.pair_totals(entries, [F.count("*").alias("n")])
+    plan = final_plan(totals)
+    assert Counter(row.n for row in totals.collect()) == {2000: 10, 1: 300 * 299 // 2}
+    assert all(step in plan.split("Exchange")[1] for step in ("partial_count", "inline(cell_l"))
+    (stream,) = tiling.pair_streams(entries)
+    assert largest_partition_share(stream.pairs.where("token = -1")) < 0.2
+
+
 def test_a_token_that_every_id_has_forms_no_pair_once_it_is_the_anchor(spark):
     entries = spark.range(20_000).selectExpr("id", "explode(array(-1, id div 2)) AS token")
     anchored = pairing.with_anchors(entries).withColumn("passive", pairing.is_anchor())
@@ -110,10 +128,10 @@ def test_a_token_that_every_id_has_forms_no_pair_once_it_is_the_anchor(spark):
     assert stream.pairs.count() == 10_000
 
 
-def test_tokens_of_bystanders_alone_form_no_pair(spark):
+def test_two_bystanders_never_form_a_pair(spark):
     entries = spark.range(900).selectExpr("id", "id div 3 AS token", "id != 4 AS bystander")
     (stream,) = tiling.pair_streams(entries)
-    assert sorted(rows_of(stream.pairs.select("id_a", "id_b"))) == [(3, 4), (3, 5), (4, 5)]
+    assert sorted(rows_of(stream.pairs.select("id_a", "id_b"))) == [(3, 4), (4, 5)]
 
 
 def test_links_expand_to_all_copies(strained):
@@ -135,8 +153,10 @@ def test_components_of_a_long_chain_a_star_and_a_triangle(strained):
     assert by_key(roots, 1) == expected | {-1: -3, -2: -3}
 
 
-@pytest.mark.parametrize("unit_length", [False, True])
-def test_top_dot_products_equal_a_full_comparison(strained, unit_length):
+@pytest.mark.parametrize(("unit_length", "max_depth"), [(False, 14), (True, 14), (False, 1)])
+def test_top_dot_products_equal_a_full_comparison(strained, unit_length, max_depth, monkeypatch):
+    """With a depth of 1, the cells are so large that they are scored in pieces."""
+    monkeypatch.setattr(nearest, "MAX_DEPTH", max_depth)
     chance = np.random.default_rng(3)
     queries = chance.normal(size=(80, 3))
     targets = chance.normal(size=(300, 3)) * chance.lognormal(size=(300, 1))
@@ -161,6 +181,39 @@ def test_top_dot_products_equal_a_full_comparison(strained, unit_length):
         assert score == pytest.approx(scores[query, target]) == best[query, rank - 1]
 
 
+def test_scores_per_query_grow_slower_than_the_targets(spark, monkeypatch):
+    session, chance, n_scores = spark.newSession(), np.random.default_rng(5), Counter()
+    session.conf.set(settings.VECTORS_PER_CELL.key, 64)
+    score = nearest._score_visits
+
+    def counting(visits, placed, *arguments):
+        n_scores[placed.count()] += visits.join(placed, ["cell", "piece"]).count()
+        return score(visits, placed, *arguments)
+
+    def frame(n_vectors, name):
+        vectors = list(chance.normal(size=(n_vectors, 5)))
+        return session.createDataFrame(pa.table({name: range(n_vectors), "vector": vectors}))
+
+    monkeypatch.setattr(nearest, "_score_visits", counting)
+    nothing = empty_table(session, "query_id bigint, target_id bigint")
+    for n_targets in (2000, 32_000):
+        top_dot_products(frame(50, "query_id"), frame(n_targets, "target_id"), 5, 10, nothing)
+    assert n_scores[32_000] < 4 * n_scores[2000]
+
+
+def test_a_tidy_function_leaves_only_what_its_result_reads(spark):
+    tables = []
+
+    @lineage.tidy
+    def job():
+        tables.extend(lineage.materialize(spark.range(size)) for size in (2, 3, 4))
+        return tables[0].select(tables[1].agg(F.count("*")).scalar())
+
+    assert rows_of(job()) == [(3,), (3,)]
+    remains = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables]
+    assert remains == [True, True, False]
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     def files(frame):
         return [Path(urlparse(name).path) for name in frame.inputFiles()]
