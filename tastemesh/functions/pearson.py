@@ -12,10 +12,10 @@ MOMENTS = ("n_shared", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 # Predictions divide by the summed weights, so a lone weight of 1e-17 would count like 1.
 MIN_WEIGHT = 1e-9
 
-# A variance is floating-point noise, and its side constant, below this share of the sum of
-# squares. The noise grows with the number of terms.
-NOISE_FLOOR = 1e-12
-NOISE_PER_TERM = 4e-16
+# The sums give a variance to about eleven digits if it is at least this share of the mean square,
+# and if the squares lie so far inside the range of a double.
+MIN_VARIANCE_SHARE = 1e-5
+SAFE_SQUARES = "BETWEEN 1e-100 AND 1e100"
 
 
 def moment_terms(a: str, b: str) -> dict[str, Column]:
@@ -35,17 +35,52 @@ def _products(a: str, b: str) -> dict[str, str]:
     return dict(zip(MOMENTS, ("1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")))
 
 
+def is_plain(rating: str) -> Column:
+    """Whether a rating is a small number of tenths. Sums of such ratings are always good enough."""
+    return F.expr(f"abs({rating}) <= 10 AND rint({rating} * 10) / 10 = {rating}")
+
+
+def is_constant(side: str) -> Column:
+    """Whether side ``a`` or ``b`` has one value only, going by its ``min_`` and ``max_``."""
+    return F.col(f"min_{side}") == F.col(f"max_{side}")
+
+
+def is_well_conditioned(side: str, squares: str) -> Column:
+    """Whether a side's variance stands out from the rounding errors of a sum of ``squares``."""
+    noise = f"{MIN_VARIANCE_SHARE} * n_shared * {squares}"
+    return F.expr(f"{squares} {SAFE_SQUARES} AND {_spread(side)} > {noise}")
+
+
 def pearson() -> Column:
-    """The correlation that a row's ``MOMENTS`` describe, in [-1, 1]; 0 for a constant side."""
-    spread_a, spread_b = (f"(n_shared * sum_{x}{x} - sum_{x} * sum_{x})" for x in "ab")
-    noise = f"n_shared * ({NOISE_FLOOR} + {NOISE_PER_TERM} * n_shared)"
+    """The correlation that a row's ``MOMENTS`` describe, if neither side is constant."""
     covariance = "n_shared * sum_ab - sum_a * sum_b"
-    weight = f"try_divide({covariance}, sqrt({spread_a} * {spread_b}))"
-    return F.expr(f"""
-        CASE WHEN {spread_a} > {noise} * sum_aa AND {spread_b} > {noise} * sum_bb
-                  AND abs(nanvl({weight}, 0D)) >= {MIN_WEIGHT}
-             THEN greatest(-1D, least(1D, {weight}))
-             ELSE 0D END""")
+    return as_weight(F.expr(f"try_divide({covariance}, sqrt({_spread('a')} * {_spread('b')}))"))
+
+
+def rescaled_pearson(a: str, b: str) -> Column:
+    """Aggregate: the correlation of any finite ratings, given the pair's minima and maxima.
+
+    Each side is first mapped onto the range from 0 to 1, where nothing cancels or overflows.
+    """
+
+    def rescaled(rating: str, side: str) -> Column:
+        shrink = f"if(max_{side} - min_{side} < double('Infinity'), 1D, 0.5D)"
+        value, low, high = (f"{shrink} * {name}" for name in (rating, f"min_{side}", f"max_{side}"))
+        return F.expr(f"try_divide({value} - {low}, {high} - {low})")
+
+    x, y = rescaled(a, "a"), rescaled(b, "b")
+    return as_weight(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def as_weight(correlation: Column) -> Column:
+    """A correlation within [-1, 1], and 0 if it is undefined or negligible."""
+    is_telling = F.abs(F.nanvl(correlation, F.lit(0.0))) >= MIN_WEIGHT
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return F.when(is_telling, bounded).otherwise(0.0)
+
+
+def _spread(side: str) -> str:
+    return f"(n_shared * sum_{side}{side} - sum_{side} * sum_{side})"
 
 
 def weighted_mean(vote: Column) -> Column:

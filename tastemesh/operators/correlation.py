@@ -1,9 +1,22 @@
 """Pearson correlation between users or between items, over the entries that they share."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms, pearson
+from tastemesh.functions.numeric import is_finite
+from tastemesh.functions.pearson import (
+    MOMENTS,
+    is_constant,
+    is_plain,
+    is_well_conditioned,
+    moment_sums,
+    moment_terms,
+    pearson,
+    rescaled_pearson,
+)
 from tastemesh.operators.ratings import as_entries, bare_ratings
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
@@ -28,37 +41,69 @@ def co_ratings(ratings: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def with_weights(moments: DataFrame) -> DataFrame:
-    """Add the means over the shared entries, ``mean_a`` and ``mean_b``, and the ``similarity``."""
-    # The generator keeps later filters from being pushed into the formula. Each would get a copy
-    # of it, and the generated method would outgrow what the JVM compiles.
-    return moments.select(
-        "*",
-        F.expr("sum_a / n_shared AS mean_a"),
-        F.expr("sum_b / n_shared AS mean_b"),
-        F.explode(F.array(pearson())).alias("similarity"),
-    )
+@dataclass(frozen=True)
+class Weigher:
+    """Turns the moments of pairs into weights, for ratings of any size and precision.
+
+    Attributes:
+        entries: The ``(id, token, rating)`` rows that the moments were summed from.
+        are_plain: Whether no pair of them can be ill-conditioned, so that none is looked for.
+    """
+
+    entries: DataFrame
+    are_plain: bool
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> Self:
+        return cls(entries, entries.where(~is_plain("rating")).count() == 0)
+
+    def with_weights(self, moments: DataFrame) -> DataFrame:
+        """Add ``mean_a`` and ``mean_b`` over the shared entries, and the ``similarity``.
+
+        The few pairs whose sums cancel or overflow are computed again from their ratings.
+        """
+        similarity = F.when(is_constant("a") | is_constant("b"), 0.0).otherwise(pearson())
+        # The generator keeps later filters from being pushed into the formula. Each would get a
+        # copy of it, and the generated method would outgrow what the JVM compiles.
+        from_sums = [
+            *(F.expr(f"sum_{side} / n_shared AS mean_{side}") for side in "ab"),
+            F.explode(F.array(similarity)).alias("similarity"),
+        ]
+        if self.are_plain:
+            return moments.select("*", *from_sums)
+        moments = materialize(moments)
+        are_sound = _has_sound_sums("a") & _has_sound_sums("b")
+        recomputed = (
+            _shared_ratings(moments.where(~are_sound), self.entries)
+            .groupBy(*moments.columns)
+            .agg(
+                *(F.expr(f"sum(rating_{side} / n_shared) AS mean_{side}") for side in "ab"),
+                rescaled_pearson("rating_a", "rating_b").alias("similarity"),
+            )
+        )
+        return moments.where(are_sound).select("*", *from_sums).unionByName(recomputed)
 
 
 def similarities(moments: DataFrame, side: Side) -> DataFrame:
-    """Per pair, such as ``(item_a, item_b)``: ``n_shared`` and what ``with_weights`` adds."""
+    """Per pair, such as ``(item_a, item_b)``: ``n_shared``, the means and the ``similarity``."""
     columns = ["id_a", "id_b", "n_shared", "mean_a", "mean_b", "similarity"]
-    return with_weights(moments).select(columns).withColumnsRenamed(side.pair_names)
+    return moments.select(columns).withColumnsRenamed(side.pair_names)
 
 
 def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
-    """``(id_a, id_b)`` and the ``MOMENTS`` of every pair that shares ``min_shared`` entries.
+    """``(id_a, id_b)``, ``MOMENTS`` and weights of every pair that shares ``min_shared`` entries.
 
     A single shared entry says nothing about correlation. Unless such pairs are asked for, they are
     mostly never formed: the raters of an item that everybody rated are not paired through it.
     """
     entries = _stored_entries(ratings, side)
     if min_shared <= 1:
-        return pair_totals(entries, _rating_moments())
-    anchored = with_anchors(entries, "rating").where(F.col("size") >= min_shared)
-    streams = pair_streams(materialize(anchored.drop("size")).withColumn("passive", is_anchor()))
-    moments = union_all(map(anchored_moments, streams))
-    return moments.where(F.col("n_shared") >= min_shared).select("id_a", "id_b", *MOMENTS)
+        moments = pair_totals(entries, _rating_moments())
+    else:
+        anchored = with_anchors(entries, "rating").where(F.col("size") >= min_shared).drop("size")
+        streams = pair_streams(materialize(anchored).withColumn("passive", is_anchor()))
+        moments = union_all(map(anchored_moments, streams)).drop("tile", "common_a", "common_b")
+    return Weigher.of(entries).with_weights(moments.where(F.col("n_shared") >= min_shared))
 
 
 def anchored_moments(stream: PairStream, *carry: Column) -> DataFrame:
@@ -69,16 +114,29 @@ def anchored_moments(stream: PairStream, *carry: Column) -> DataFrame:
     common = (F.expr(f"if(anchor_a = anchor_b, anchor_rating_{x}, NULL) common_{x}") for x in "ab")
     paired = stream.pairs.groupBy(*TILE_PAIR, *common, *carry).agg(*_rating_moments())
     terms = moment_terms("common_a", "common_b")
-    return paired.withColumns({name: F.col(name) + terms[name] for name in MOMENTS})
+    amended = {name: F.col(name) + terms[name] for name in MOMENTS}
+    for side in "ab":
+        amended[f"min_{side}"] = F.least(f"min_{side}", f"common_{side}")
+        amended[f"max_{side}"] = F.greatest(f"max_{side}", f"common_{side}")
+    return paired.withColumns(amended)
 
 
 def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFrame:
     """``pair_moments`` for the given distinct pairs only, such as ``(item_a, item_b)``."""
     entries = _stored_entries(ratings, side)
     listed = materialize(pairs.select(*side.pair_names.values()).toDF("id_a", "id_b"))
+    moments = _shared_ratings(listed, entries).groupBy("id_a", "id_b").agg(*_rating_moments())
+    return Weigher.of(entries).with_weights(moments)
+
+
+def _shared_ratings(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     sizes = entries.groupBy("id").agg(F.count("*").alias("size"))
-    shared = shared_tokens(materialize(with_both_ends(listed, sizes)), entries)
-    return shared.groupBy("id_a", "id_b").agg(*_rating_moments())
+    return shared_tokens(materialize(with_both_ends(pairs, sizes)), entries)
+
+
+def _has_sound_sums(side: str) -> Column:
+    squares = f"sum_{side}{side}"
+    return is_constant(side) & is_finite(squares) | is_well_conditioned(side, squares)
 
 
 def _stored_entries(ratings: DataFrame, side: Side) -> DataFrame:
@@ -86,4 +144,5 @@ def _stored_entries(ratings: DataFrame, side: Side) -> DataFrame:
 
 
 def _rating_moments() -> list[Column]:
-    return moment_sums("rating_a", "rating_b")
+    extremes = (f"{end}(rating_{x}) AS {end}_{x}" for x in "ab" for end in ("min", "max"))
+    return [*moment_sums("rating_a", "rating_b"), *map(F.expr, extremes)]

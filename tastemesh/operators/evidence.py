@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.correlation import anchored_moments, with_weights
+from tastemesh.operators.correlation import Weigher, anchored_moments
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
-from tastemesh.plans.branches import union_all
+from tastemesh.plans.branches import concurrently, union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import is_anchor, with_anchors
-from tastemesh.plans.ranking import row_numbers
 from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import RATING_KEY, Side
 
 EVIDENCE_COLUMNS = [*RATING_KEY, "neighbor_id", "neighbor_mean", "similarity", "rating"]
 
 
-def find_evidence(
-    ratings: DataFrame, requests: DataFrame, side: Side, panel_size: int | None = None
-) -> DataFrame:
+def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:
     """One row of ``EVIDENCE_COLUMNS`` per distinct request and neighbor with a nonzero weight.
 
     For users, a neighbor is another rater of the requested item, and ``neighbor_mean`` is their
@@ -27,12 +24,8 @@ def find_evidence(
 
     Requests travel through the tiles as entries without a rating. The task that correlates two
     ids thus also sees where one asks for what the other has rated, and only those meetings leave
-    it. Ids without a request are mostly not paired with each other. For many small batches of
+    it. Ids without a request are never paired with each other. For many small batches of
     requests, a stored ``Neighborhood`` is cheaper.
-
-    ``panel_size`` trades exactness for a cost that is linear in the input. An item's panel is that
-    many of its most active raters, and two users meet through it only if one is on the panel or it
-    is the most popular item of both.
     """
     entries = as_entries(ratings, side, "rating").unionByName(
         as_entries(requests, side, F.lit(True).alias("probe")), allowMissingColumns=True
@@ -42,13 +35,12 @@ def find_evidence(
         .where("n_ratings > 1")
         .withColumns({"passive": is_anchor(), "bystander": F.expr("n_ratings = size")})
     )
-    if panel_size is not None:
-        order = [F.asc_nulls_first("probe"), F.desc("n_ratings"), "id"]
-        seated = row_numbers(materialize(flagged), "token", order, "seat")
-        flagged = seated.withColumn("passive", F.col("passive") | (F.col("seat") > panel_size))
-
-    streams = pair_streams(materialize(flagged.drop("size", "n_ratings", "seat")))
-    evidence = union_all(map(_weighed_meetings, streams))
+    streams, weigher = concurrently(
+        ratings.sparkSession,
+        lambda: pair_streams(materialize(flagged.drop("size", "n_ratings"))),
+        lambda: Weigher.of(as_entries(ratings, side, "rating")),
+    )
+    evidence = union_all(_weighed_meetings(stream, weigher) for stream in streams)
     names = {"id": side.id, "token": side.other}
     return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
@@ -69,7 +61,7 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
     )
 
 
-def _weighed_meetings(stream: PairStream) -> DataFrame:
+def _weighed_meetings(stream: PairStream, weigher: Weigher) -> DataFrame:
     """Attach each pair's weight to the tokens that one of the two asks for and the other rated."""
     probes = stream.probes.select(*TILE_PAIR, "token", "rating_a", "rating_b")
     probes = probes.toDF(*(f"probe_{name}" for name in probes.columns))
@@ -77,7 +69,7 @@ def _weighed_meetings(stream: PairStream) -> DataFrame:
         probes = probes.hint("shuffle_hash")
     same_pair = [F.col(name) == F.col(f"probe_{name}") for name in TILE_PAIR]
     return (
-        _weights_by_use(stream)
+        _weights_by_use(stream, weigher)
         .join(probes, [*same_pair, F.col("anchor_asker").isNull()], "left")
         .where("anchor_asker IS NOT NULL OR probe_token IS NOT NULL")
         .withColumn("a_asks", F.expr("coalesce(anchor_asker = id_a, probe_rating_a IS NULL)"))
@@ -92,7 +84,7 @@ def _weighed_meetings(stream: PairStream) -> DataFrame:
     )
 
 
-def _weights_by_use(stream: PairStream) -> DataFrame:
+def _weights_by_use(stream: PairStream, weigher: Weigher) -> DataFrame:
     """Each nonzero weight once for the pair's probes, with a null ``anchor_asker``.
 
     A request for the pair's common anchor is passive and so forms no probe. The weight is repeated
@@ -105,7 +97,7 @@ def _weights_by_use(stream: PairStream) -> DataFrame:
         F.col("anchor_probe_b"),
     )
     return (
-        with_weights(moments.where("n_shared > 1"))
+        weigher.with_weights(moments.where("n_shared > 1"))
         .where("similarity != 0")
         .selectExpr("*", "stack(3, NULL, id_a, id_b) AS anchor_asker")
         .where("""

@@ -14,18 +14,15 @@ from tastemesh.plans.skew import lookup
 from tastemesh.schema import RATING_KEY, USERS
 
 
-def predict_user_based(
-    train: DataFrame, requests: DataFrame, k: int | None = None, panel_size: int | None = None
-) -> DataFrame:
+def predict_user_based(train: DataFrame, requests: DataFrame, k: int | None = None) -> DataFrame:
     """``prediction``, ``n_neighbors`` and ``is_fallback`` for each distinct request.
 
     The prediction is ``mean(u) + sum(w * (rating - neighbor_mean)) / sum(|w|)``, unclipped, over
     all neighbors who rated the item or over the ``k`` closest. Without any, it falls back to the
-    user's mean, and for an unknown user to the mean of all ratings. A ``panel_size`` makes the
-    search for neighbors approximate; see ``find_evidence``.
+    user's mean, and for an unknown user to the mean of all ratings.
     """
     train = materialize(bare_ratings(train))
-    evidence = find_evidence(train, requests, USERS, panel_size)
+    evidence = find_evidence(train, requests, USERS)
     if k is not None:
         evidence = top_k(evidence, RATING_KEY, closest_first(), k)
     return predict_from_evidence(train, requests, evidence)

@@ -18,7 +18,7 @@ from tastemesh.operators.audience import similar_items
 from tastemesh.operators.holdout import holdout_train
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.branches import map_concurrently, union_all
-from tastemesh.plans.lineage import fresh_path, materialize
+from tastemesh.plans.lineage import fresh_path, materialize, tidy
 from tastemesh.queries import preparation
 from tastemesh.queries.inputs import load_holdout, load_ratings, load_ratings_and_requests
 from tastemesh.schema import ITEM_PAIR, ITEMS, SIDES, USERS, Side
@@ -30,23 +30,27 @@ NEIGHBORHOOD_SIZE = 20
 ITEM_WEIGHT_COLUMNS = [*ITEM_PAIR, "n_shared", "similarity"]
 
 
+@tidy
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that two items got from the same user: the evidence behind their correlation."""
     return correlation.co_ratings(load_ratings(spark, data_dir), ITEMS)
 
 
+@tidy
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of users who share at least two training items."""
     train = preparation.holdout_train(spark, data_dir)
     return correlation.similarities(correlation.pair_moments(train, USERS), USERS)
 
 
+@tidy
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two items that share a rater."""
     moments = correlation.pair_moments(load_ratings(spark, data_dir), ITEMS, min_shared=1)
     return correlation.similarities(moments, ITEMS).select(*ITEM_WEIGHT_COLUMNS)
 
 
+@tidy
 def item_similarity_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of only the items with nearly the same audience."""
     ratings = materialize(bare_ratings(load_ratings(spark, data_dir)))
@@ -54,17 +58,20 @@ def item_similarity_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.similarities(moments, ITEMS).select(*ITEM_WEIGHT_COLUMNS)
 
 
+@tidy
 def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph of correlated items, with an edge in each direction for every nonzero weight."""
     return neighborhood.neighbors(load_ratings(spark, data_dir), ITEMS)
 
 
+@tidy
 def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's full list of neighbors in training, ordered by signed similarity."""
     ranked = neighborhood.rank_neighbors(preparation.holdout_train(spark, data_dir), USERS)
     return ranked.select("user_id", "neighbor_id", "rank", "similarity", "neighbor_mean")
 
 
+@tidy
 def top_item_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each item's 20 best positively correlated neighbors as a table for serving."""
     closest = neighborhood.closest_neighbors(
@@ -76,12 +83,14 @@ def top_item_neighbors(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+@tidy
 def predict_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from all correlated users who rated the item."""
     holdout = load_holdout(spark, data_dir)
     return user_based.predict_user_based(holdout.train, holdout.requests)
 
 
+@tidy
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the user-based predictions as sorted text, and return the files' content."""
     path = f"{output or fresh_path(spark, 'export')}/predictions"
@@ -89,6 +98,7 @@ def write_predictions(spark: SparkSession, data_dir: str, output: str | None = N
     return read_results(spark, path, PREDICTIONS_CSV)
 
 
+@tidy
 def predict_user_based_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from only the 20 most similar users who rated the item."""
     holdout = load_holdout(spark, data_dir)
@@ -96,18 +106,14 @@ def predict_user_based_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.drop("is_fallback")
 
 
-def predict_user_based_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate ``predict_user_based`` by meeting neighbors through 100 raters per item."""
-    holdout = load_holdout(spark, data_dir)
-    return user_based.predict_user_based(holdout.train, holdout.requests, panel_size=100)
-
-
+@tidy
 def predict_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from the user's other ratings, weighted by item correlation."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
     return item_based.predict_item_based(ratings, requests)
 
 
+@tidy
 def predict_item_based_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the requests from only the items with nearly the same audience."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
@@ -115,6 +121,7 @@ def predict_item_based_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.drop("n_neighbors")
 
 
+@tidy
 def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that each neighborhood method can answer only with a fallback, and why."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
@@ -127,17 +134,20 @@ def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map_concurrently(spark, unanswered, SIDES))
 
 
+@tidy
 def explain_item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rated items that weigh most in each prediction: "because you rated ..."."""
     ratings, requests = load_ratings_and_requests(spark, data_dir)
     return item_based.explain_item_predictions(ratings, requests)
 
 
+@tidy
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen items for each user, from the training ratings of their 20 closest users."""
     return recommendation.recommend_user_based(preparation.holdout_train(spark, data_dir))
 
 
+@tidy
 def recommend_item_based(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -148,6 +158,7 @@ def recommend_item_based(
     )
 
 
+@tidy
 def predict_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from the mean and two offsets: the yardstick that the other methods have to beat."""
     holdout = load_holdout(spark, data_dir)

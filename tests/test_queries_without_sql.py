@@ -14,7 +14,7 @@ from tastemesh.operators.recommendation import recommend_user_based
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.queries import evaluation as evaluation_queries
 from tastemesh.queries import inputs, neighborhood, preparation, similarity
-from tastemesh.queries.evaluation_sql import PREDICTION_ERRORS_SQL, RMSE_SQL
+from tastemesh.queries.evaluation_sql import PREDICTION_ERRORS_SQL
 from tastemesh.schema import RATING_KEY
 from tastemesh.sources.csv_files import read_requests
 from tests import brute_force
@@ -104,9 +104,9 @@ def test_new_items_are_matched_to_known_ones_only(strained, odd_dir):
     assert by_key(similarity.match_new_items(strained, odd_dir)) == expected
 
 
-def test_a_panel_that_seats_everyone_is_exact(strained, odd_dir):
+def test_user_based_predictions_equal_brute_force(strained, odd_dir):
     split = inputs.load_holdout(strained, odd_dir)
-    predictions = predict_user_based(split.train, split.requests, panel_size=1000)
+    predictions = predict_user_based(split.train, split.requests)
     values = by_key(predictions.drop("n_neighbors", "is_fallback"))
     assert values == pytest.approx(brute_force.user_based(TRAIN, REQUESTED), abs=1e-8)
 
@@ -137,15 +137,6 @@ def test_a_hot_neighbor_is_read_only_as_far_as_it_matters(spark, strained):
     assert_same_rows(pruned, in_full)
 
 
-def test_capped_predictions_are_nearly_as_accurate(spark, larger_dir):
-    predictions = by_key(neighborhood.predict_user_based_capped(spark, larger_dir))
-    truth = by_key(preparation.holdout_truth(spark, larger_dir))
-    [(n_requested, _, exact_rmse, _)] = sql_rows(RMSE_SQL, larger_dir)
-    assert len(predictions) == n_requested
-    values = {pair: row[0] for pair, row in predictions.items()}
-    assert brute_force.rmse(values, truth) < 1.02 * exact_rmse
-
-
 def test_exported_pairs_read_back_exactly(spark, odd_dir):
     exported = similarity.write_similar_pairs(spark, odd_dir)
     assert by_key(exported) == brute_force.similar_items(RATED_PAIRS)

@@ -47,6 +47,14 @@ def test_every_version_stays_readable_through_compaction(spark, table, tmp_path,
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_a_commit_that_compacts_reports_only_its_own_keys(spark, table, tmp_path):
+    table.upsert(0, rows(spark, range(1000), 0))
+    for version in range(1, 18):
+        table.upsert(version, rows(spark, range(version, version + 1), 1))
+    assert list(tmp_path.glob("*17-snapshot"))
+    assert rows_of(table.keys_written(16)) == [(17,)]
+
+
 def test_a_failed_commit_is_invisible_and_a_repeated_one_is_ignored(spark, table):
     table.upsert(0, rows(spark, range(2), 0))
     with pytest.raises(Exception, match="stopped"):
@@ -98,3 +106,17 @@ def test_a_refresh_writes_only_affected_pairs_and_forgets_an_outlier(spark, tmp_
     expected = brute_force.pearson(stars[1][1:], stars[2][1:])
     assert (pair.n_shared, pair.similarity) == (3, pytest.approx(expected, abs=1e-12))
     assert by_key(spark.read.parquet(f"{tmp_path}/correlations/*1-delta")).keys() == {(1, 2)}
+
+
+def test_pairs_are_stored_only_while_they_have_two_raters(spark, tmp_path):
+    history = [(0, item, item % 5 + 1.0, None) for item in range(500)]
+    history += [(1, 1, 3.0, None), (1, 2, 1.0, None)]
+    store = RatingStore(spark, f"{tmp_path}/ratings")
+    correlations = CorrelationStore(spark, f"{tmp_path}/correlations")
+    store.initialize(spark.createDataFrame(history, HISTORY_SCHEMA))
+    correlations.catch_up(store)
+    assert spark.read.parquet(f"{tmp_path}/correlations/*-snapshot").count() == 1
+    store.merge(events(spark, (1, 1, 2, None, 1), (2, 1, 3, 5.0, 1)))
+    correlations.catch_up(store)
+    assert rows_of(correlations.similarities()) == [(1, 3, 2, 1.0)]
+    assert spark.read.parquet(f"{tmp_path}/correlations/*-delta").count() == 2
