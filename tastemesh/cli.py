@@ -30,6 +30,7 @@ JOB_ARGUMENTS = {
     "expected_pairs": {"help": "CSV files of item,item without a header"},
     "output": {"help": "folder whose result subfolders are written or replaced"},
     "threshold": {"type": float, "help": "lowest Jaccard similarity (default: %(default)s)"},
+    "iterations": {"type": int, "help": "of the factor model (default: 12, or 20 for large jobs)"},
     "strict": {"action": "store_true", "help": "stop at the first malformed line"},
 }
 

@@ -3,10 +3,15 @@
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LARGEST_FLOAT = float(np.finfo(np.float32).max)
+
+# A penalty below this share of a system's trace would be lost in rounding, leaving it singular.
+MIN_PENALTY_SHARE = 1e-13
+
 
 def dot(left: str, right: str, rank: int) -> Column:
     """The dot product in double precision, unrolled so that it stays in generated code."""
@@ -29,23 +34,29 @@ def ridge_fit(vector: str, target: str, rank: int, reg: float) -> Column:
     """Aggregate: the ``w`` that minimizes ``sum((target - w . vector)^2) + reg * n * |w|^2``.
 
     The normal equations are plain sums, so a hot group is pre-aggregated like any other. Only the
-    small systems reach Python, where they are solved a batch at a time.
+    small systems reach Python, where they are solved a batch at a time. The result is finite for
+    any targets: where they ask for more than floats can hold, it gets as close as it can.
     """
     entry = [f"double(`{vector}`[{i}])" for i in range(rank)]
     gram = ", ".join(f"sum({entry[i]} * {entry[j]})" for i in range(rank) for j in range(i, rank))
-    moment = ", ".join(f"sum({entry[i]} * `{target}`)" for i in range(rank))
+    reach = rank * LARGEST_FLOAT**2
+    wanted = f"greatest(least(`{target}`, {reach}), {-reach})"
+    moment = ", ".join(f"sum({entry[i]} * {wanted})" for i in range(rank))
     solve = _symmetric_solver(rank)
     return solve(F.expr(f"array({gram})"), F.expr(f"array({moment})"), F.count("*") * reg)
 
 
 def _symmetric_solver(rank: int) -> Callable[..., Column]:
-    @F.pandas_udf("array<float>")
-    def solve(upper: pd.Series, moment: pd.Series, penalty: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<float>")
+    def solve(upper: pa.Array, moment: pa.Array, penalty: pa.Array) -> pa.Array:
         rows, columns = np.triu_indices(rank)
         systems = np.zeros((len(upper), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = np.stack(upper)
-        systems += penalty.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(systems, np.stack(moment)[:, :, None])
-        return pd.Series(list(solutions[:, :, 0].astype(np.float32)))
+        entries = upper.flatten().to_numpy().reshape(-1, len(rows))
+        systems[:, rows, columns] = systems[:, columns, rows] = entries
+        penalties = np.maximum(penalty, MIN_PENALTY_SHARE * np.linalg.trace(systems))
+        systems += penalties[:, None, None] * np.eye(rank)
+        solutions = np.linalg.solve(systems, moment.flatten().to_numpy().reshape(-1, rank, 1))
+        finite = solutions.ravel().clip(-LARGEST_FLOAT, LARGEST_FLOAT).astype(np.float32)
+        return pa.ListArray.from_arrays(rank * np.arange(len(upper) + 1), finite)
 
     return solve

@@ -1,16 +1,25 @@
 """A restartable job that runs every prediction method on the same files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
 from tastemesh.jobs.prediction import METHODS, Inputs, read_reports, run_method
 from tastemesh.plans.branches import map_concurrently
+from tastemesh.plans.lineage import tidy
 from tastemesh.sources.tables import publish_table, single_row
 
 
+@tidy
 def compare_methods_job(
-    spark: SparkSession, ratings: str, requests: str, output: str, strict: bool = False
+    spark: SparkSession,
+    ratings: str,
+    requests: str,
+    output: str,
+    strict: bool = False,
+    iterations: int | None = None,
 ) -> DataFrame:
     """Run all four prediction methods and compare their errors.
 
@@ -21,7 +30,9 @@ def compare_methods_job(
     input_state = _file_state(spark, ratings) + _file_state(spark, requests)
 
     def receipt(method: str) -> str:
-        return input_state + _file_state(spark, f"{output}/{method}/{{predictions,report}}")
+        options = f"iterations={iterations}" if method == "model_based" else ""
+        written = _file_state(spark, f"{output}/{method}/{{predictions,report}}")
+        return input_state + written + options
 
     def is_finished(method: str) -> bool:
         folders = (f"{output}/{method}/{name}" for name in ("predictions", "report", "receipt"))
@@ -30,7 +41,7 @@ def compare_methods_job(
         return spark.read.parquet(f"{output}/{method}/receipt").first().files == receipt(method)
 
     def run(method: str) -> None:
-        run_method(method, inputs, output)
+        run_method(method, replace(inputs, iterations=iterations), output)
         publish_table(single_row(spark, {"files": receipt(method)}), f"{output}/{method}/receipt")
 
     unfinished = [method for method in METHODS if not is_finished(method)]

@@ -5,7 +5,7 @@ to ``<output>/<method>/report``.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tastemesh.operators.holdout import HoldOut, holdout_train, holdout_truth
 from tastemesh.operators.item_based import predict_item_based
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import materialize, tidy
 from tastemesh.schema import RATING_KEY
 from tastemesh.sources.csv_files import read_last_ratings, read_requests
 from tastemesh.sources.sinks import write_predictions
@@ -26,10 +26,17 @@ from tastemesh.sources.tables import publish_table
 
 @dataclass(frozen=True)
 class Inputs:
-    """The last rating of every pair in the ratings files, and the distinct requests."""
+    """What the methods work from.
+
+    Attributes:
+        ratings: The last rating of every pair in the ratings files.
+        requests: The distinct requests.
+        iterations: Those of the factor model, if they are not to follow the number of requests.
+    """
 
     ratings: DataFrame
     requests: DataFrame
+    iterations: int | None = None
 
     @classmethod
     def read(
@@ -55,7 +62,7 @@ class Inputs:
 
 
 def _model_based(inputs: Inputs) -> DataFrame:
-    return train_for_requests(inputs.holdout).predict(inputs.requests)
+    return train_for_requests(inputs.holdout, inputs.iterations).predict(inputs.requests)
 
 
 def _user_based(inputs: Inputs) -> DataFrame:
@@ -96,16 +103,24 @@ def read_reports(spark: SparkSession, output: str, methods: Sequence[str]) -> Da
     return union_all(spark.read.parquet(f"{output}/{method}/report") for method in methods)
 
 
+@tidy
 def model_based_cf_job(
-    spark: SparkSession, ratings: str, requests: str, output: str, strict: bool = False
+    spark: SparkSession,
+    ratings: str,
+    requests: str,
+    output: str,
+    strict: bool = False,
+    iterations: int | None = None,
 ) -> DataFrame:
     """Predict by matrix factorization, with the requested ratings held out.
 
     Requests whose user or item has no training rating get no prediction.
     """
-    return run_method("model_based", Inputs.read(spark, ratings, requests, output, strict), output)
+    inputs = Inputs.read(spark, ratings, requests, output, strict)
+    return run_method("model_based", replace(inputs, iterations=iterations), output)
 
 
+@tidy
 def user_based_cf_job(
     spark: SparkSession, ratings: str, requests: str, output: str, strict: bool = False
 ) -> DataFrame:
@@ -114,6 +129,7 @@ def user_based_cf_job(
     return run_method("user_based", inputs, output).drop("n_neighbors")
 
 
+@tidy
 def item_based_cf_job(
     spark: SparkSession, ratings: str, requests: str, output: str, strict: bool = False
 ) -> DataFrame:

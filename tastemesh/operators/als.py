@@ -1,70 +1,97 @@
-"""Fitting and tuning factor models with MLlib's alternating least squares."""
+"""Fitting and tuning factor models by alternating least squares."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.functions.vectors import dot
+from tastemesh.functions.vectors import dot, seeded_vector
 from tastemesh.operators.factor_model import FACTOR_SCHEMA, AlsSettings, FactorModel
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.operators.ratings import bare_ratings, degrees, of_side
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import materialize, release
 from tastemesh.plans.skew import SkewedKey, lookup, part_of
 from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS
-from tastemesh.settings import RATINGS_PER_SHARD
+from tastemesh.settings import RATINGS_PER_TASK
 from tastemesh.sources.tables import empty_table
 
-# A prime, so that the shards of one id fall into different blocks of MLlib.
 CODE_BUCKETS = 8191
 
 # MLlib's blocks hold between these numbers of ratings, and otherwise follow the number of cores.
 MIN_RATINGS_PER_BLOCK = 100_000
 MAX_RATINGS_PER_BLOCK = 30_000_000
 
+# Larger ratings can make MLlib's equations singular, or overflow its single precision.
+MAX_MLLIB_RATING = 1e4
+
+
+def alternate(train: DataFrame, settings: AlsSettings) -> Iterator[FactorModel]:
+    """The model after each iteration, which is readable until the next one is asked for.
+
+    An iteration solves for all users and then for all items, from a seeded start. The equations
+    of an id are sums over its ratings, so a hot id is solved whole without meeting in one task.
+    """
+    train = materialize(bare_ratings(train))
+    by_user, by_item = SkewedKey.measure_each(train, *RATING_KEY)
+    start = seeded_vector("id", settings.rank, settings.seed)
+    users = items = materialize(degrees(train).withColumn("features", start))
+    for count in range(1, settings.iterations + 1):
+        outdated = users, items
+        users = materialize(FactorModel(items, settings).solve(USERS, train, by_item))
+        items = materialize(FactorModel(users, settings).solve(ITEMS, train, by_user))
+        release(*outdated)
+        yield FactorModel(users.unionByName(items), replace(settings, iterations=count))
+
 
 class AlsTrainer:
-    """Training ratings in the form that MLlib needs, ready for any number of fits.
+    """Training ratings, ready for any number of fits.
 
-    MLlib takes only 32-bit ids, so every id is given a compact code. It also keeps all ratings of
-    an id in one task. An id with more than ``RATINGS_PER_SHARD`` ratings therefore gets several
-    codes that share its ratings, and is fitted as a whole again afterwards.
+    MLlib runs the same iterations as ``alternate`` several times faster, from a random start of
+    its own. It is used unless an id has more than ``RATINGS_PER_TASK`` ratings, which MLlib would
+    keep in one task, or a rating is too large for it. It takes only 32-bit ids, so every id is
+    given a compact code.
     """
 
-    def __init__(self, train: DataFrame) -> None:
+    def __init__(self, train: DataFrame, n_fits: int = 1) -> None:
         self.spark = train.sparkSession
         self.train = materialize(bare_ratings(train))
-        self.codes = materialize(self._assign_codes())
-        self.n_ratings, self.is_sharded = self.codes.selectExpr(
-            "sum(n_ratings) FILTER (WHERE side = 'user')", "any(n_shards > 1)"
-        ).first()
-        self.coded = self._encode()
+        self.codes, (self.n_ratings, largest_rating) = concurrently(
+            self.spark,
+            lambda: materialize(self._assign_codes()),
+            self.train.selectExpr("count(*)", "zeroifnull(max(abs(rating)))").first,
+        )
+        hot = self.codes.where(F.col("n_ratings") > RATINGS_PER_TASK.get(self.spark))
+        self.suits_mllib = largest_rating <= MAX_MLLIB_RATING and hot.count() == 0
+        if self.suits_mllib:
+            self.coded = materialize(self._encode()) if n_fits > 1 else self._encode()
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Fit an explicit-feedback model. Fits with equal rank and seed have the same start."""
+        if not self.n_ratings:
+            return FactorModel(empty_table(self.spark, FACTOR_SCHEMA), settings)
+        if self.suits_mllib:
+            return self._fit_with_mllib(settings)
+        *_, model = alternate(self.train, settings)
+        return model
 
     def _assign_codes(self) -> DataFrame:
         """Number the ids within hash buckets and interleave the buckets, to avoid a global sort."""
-        n_shards = F.ceil(F.col("n_ratings") / RATINGS_PER_SHARD.get(self.spark))
-        ids = degrees(self.train).withColumns(
-            {"n_shards": n_shards, "bucket": part_of(CODE_BUCKETS, "id")}
-        )
-        taken = F.sum("n_shards").over(Window.partitionBy("side", "bucket").orderBy("id"))
-        return ids.withColumn("code", (taken - n_shards) * CODE_BUCKETS + F.col("bucket"))
+        ids = degrees(self.train).withColumn("bucket", part_of(CODE_BUCKETS, "id"))
+        number = F.row_number().over(Window.partitionBy("side", "bucket").orderBy("id"))
+        return ids.withColumn("code", (number - 1) * CODE_BUCKETS + F.col("bucket"))
 
     def _encode(self) -> DataFrame:
         coded = self.train
         for side, key in zip(SIDES, SkewedKey.measure_each(self.train, *RATING_KEY)):
-            codes = of_side(self.codes, side).select(side.id, "code", "n_shards")
-            code = F.col("code") + part_of(F.col("n_shards"), side.other) * CODE_BUCKETS
-            coded = lookup(coded, codes, key).withColumn(side.name, code).drop("code", "n_shards")
+            codes = of_side(self.codes, side).select(side.id, F.col("code").alias(side.name))
+            coded = lookup(coded, codes, key)
         return coded.select(USERS.name, ITEMS.name, "rating")
 
-    def fit(self, settings: AlsSettings) -> FactorModel:
-        """Fit an explicit-feedback model. Fits with equal rank and seed have the same start."""
-        if not self.n_ratings:
-            return FactorModel(empty_table(self.spark, FACTOR_SCHEMA), settings)
+    def _fit_with_mllib(self, settings: AlsSettings) -> FactorModel:
         n_blocks = self._block_count()
         # The model is symmetric, but MLlib starts from random vectors for what it calls users.
         # Starting from the items converges sooner: the popular ones align all users at once.
@@ -82,14 +109,8 @@ class AlsTrainer:
             vectors.selectExpr(f"'{side.name}' AS side", "id AS code", "features")
             for side, vectors in ((ITEMS, fitted.userFactors), (USERS, fitted.itemFactors))
         )
-        factors = self.codes.join(by_code, ["side", "code"])
-        model = FactorModel(
-            materialize(factors.select("side", "id", "n_ratings", "features")), settings
-        )
-        if self.is_sharded:
-            for side in (USERS, ITEMS, USERS):
-                model = model.refitted(side, self.train)
-        return model
+        factors = self.codes.join(by_code, ["side", "code"]).drop("code", "bucket")
+        return FactorModel(materialize(factors), settings)
 
     def _block_count(self) -> int:
         worthwhile = math.ceil(self.n_ratings / MIN_RATINGS_PER_BLOCK)
@@ -102,9 +123,11 @@ def train_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> Factor
     return AlsTrainer(train).fit(settings)
 
 
-def train_for_requests(holdout: HoldOut) -> FactorModel:
-    """Fit the training ratings with the default settings for this number of requests."""
-    return train_als(holdout.train, AlsSettings.for_requests(holdout.requests.count()))
+def train_for_requests(holdout: HoldOut, iterations: int | None = None) -> FactorModel:
+    """Fit the training ratings, by default for as many iterations as the requests call for."""
+    if iterations is None:
+        return train_als(holdout.train, AlsSettings.for_requests(holdout.requests.count()))
+    return train_als(holdout.train, AlsSettings(iterations=iterations))
 
 
 def als_parameter_search(
@@ -112,7 +135,11 @@ def als_parameter_search(
 ) -> DataFrame:
     """Held-out and training RMSE for each rank and regularization; ``is_best`` marks the winner."""
     grid = [AlsSettings(rank, reg) for rank in ranks for reg in regs]
-    scores = _score_fits(holdout, grid)
+    spark = holdout.train.sparkSession
+    trainer, ratings = concurrently(
+        spark, lambda: AlsTrainer(holdout.train, len(grid)), lambda: _labeled_ratings(holdout)
+    )
+    scores = union_all(map_concurrently(spark, lambda one: _score(trainer.fit(one), ratings), grid))
     standing = F.struct("rmse", "rank", "reg")
     is_best = standing.eqNullSafe(scores.agg(F.min(standing)).scalar())
     return scores.select("rank", "reg", "n_scored", "rmse", "train_rmse", is_best.alias("is_best"))
@@ -123,37 +150,31 @@ def als_convergence(
     iterations: Sequence[int] = (1, 2, 4, 8, 12, 20),
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """The regularized training ``loss`` and both RMSEs after each number of iterations."""
-    trace = _score_fits(holdout, [replace(settings, iterations=count) for count in iterations])
+    """The regularized training ``loss`` and both RMSEs at several points of one fit."""
+    ratings = _labeled_ratings(holdout)
+    models = alternate(holdout.train, replace(settings, iterations=max(iterations)))
+    trace = union_all(
+        _score(model, ratings) for model in models if model.settings.iterations in iterations
+    )
     return trace.select("iterations", "n_scored", "loss", "train_rmse", "rmse")
 
 
-def _score_fits(holdout: HoldOut, candidates: Sequence[AlsSettings]) -> DataFrame:
-    """One row per candidate, with its settings and its errors."""
-    spark = holdout.train.sparkSession
-    in_training = F.col("in_training")
-    labeled = holdout.train.withColumn("in_training", F.lit(True)).unionByName(
-        holdout.truth.withColumn("in_training", F.lit(False))
-    )
-    trainer, ratings = concurrently(
-        spark, lambda: AlsTrainer(holdout.train), lambda: materialize(labeled)
-    )
+def _labeled_ratings(holdout: HoldOut) -> DataFrame:
+    train = holdout.train.withColumn("in_training", F.lit(True))
+    return materialize(train.unionByName(holdout.truth.withColumn("in_training", F.lit(False))))
 
-    def score(settings: AlsSettings) -> DataFrame:
-        user, item, rank = "user_features", "item_features", settings.rank
-        squared_error = F.pow(dot(user, item, rank) - F.col("rating"), 2)
-        penalty = settings.reg * (dot(user, user, rank) + dot(item, item, rank))
-        summary = (
-            trainer.fit(settings)
-            .with_vectors(ratings)
-            .agg(
-                *(F.lit(value).alias(name) for name, value in asdict(settings).items()),
-                F.count_if(~in_training).alias("n_scored"),
-                F.sqrt(F.avg(F.when(~in_training, squared_error))).alias("rmse"),
-                F.sqrt(F.avg(F.when(in_training, squared_error))).alias("train_rmse"),
-                F.sum(F.when(in_training, squared_error + penalty)).alias("loss"),
-            )
-        )
-        return materialize(summary)
 
-    return union_all(map_concurrently(spark, score, candidates))
+def _score(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """One row with a model's settings and its errors."""
+    in_training, settings = F.col("in_training"), model.settings
+    user, item, rank = "user_features", "item_features", settings.rank
+    squared_error = F.pow(dot(user, item, rank) - F.col("rating"), 2)
+    penalty = settings.reg * (dot(user, user, rank) + dot(item, item, rank))
+    summary = model.with_vectors(ratings).agg(
+        *(F.lit(value).alias(name) for name, value in asdict(settings).items()),
+        F.count_if(~in_training).alias("n_scored"),
+        F.sqrt(F.avg(F.when(~in_training, squared_error))).alias("rmse"),
+        F.sqrt(F.avg(F.when(in_training, squared_error))).alias("train_rmse"),
+        F.sum(F.when(in_training, squared_error + penalty)).alias("loss"),
+    )
+    return materialize(summary)

@@ -35,6 +35,10 @@ class AlsSettings:
     iterations: int = SMALL_JOB_ITERATIONS
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError(f"a fit needs at least one iteration, not {self.iterations}")
+
     @classmethod
     def for_requests(cls, n_requests: int) -> Self:
         """The default settings for a job with this many distinct requests."""
@@ -109,15 +113,16 @@ class FactorModel:
         cosine = "greatest(-1D, least(1D, score)) AS cosine"
         return nearest.selectExpr("query_id AS item_id", "rank", "target_id AS neighbor_id", cosine)
 
-    def solve(self, side: Side, ratings: DataFrame) -> DataFrame:
+    def solve(self, side: Side, ratings: DataFrame, key: SkewedKey | None = None) -> DataFrame:
         """Factors for one side's ids in ``ratings`` that best fit the other side's vectors.
 
         This is one half-step of alternating least squares. Ratings of unknown ids are ignored.
+        ``key`` names the hot ids of the other side, if they have been measured.
         """
         fixed = ITEMS if side == USERS else USERS
         fit = ridge_fit(f"{fixed.name}_features", "rating", self.settings.rank, self.settings.reg)
         return (
-            lookup(ratings, self.vectors(fixed), fixed.id)
+            lookup(ratings, self.vectors(fixed), key or fixed.id)
             .groupBy(F.lit(side.name).alias("side"), F.col(side.id).alias("id"))
             .agg(F.count("*").alias("n_ratings"), fit.alias("features"))
         )

@@ -28,8 +28,8 @@ PAIRS_PER_TASK = Setting("spark.tastemesh.pairsPerTask", 4_000_000)
 # An LSH bucket with more distinct sets than this is searched by the exact prefix join.
 CROWDED_BUCKET = Setting("spark.tastemesh.crowdedBucket", 256)
 
-# A user or item with more ratings than this is factorized in shards.
-RATINGS_PER_SHARD = Setting("spark.tastemesh.ratingsPerShard", 10_000_000)
+# In a factorization, a user or item with more ratings than this is summed up by several tasks.
+RATINGS_PER_TASK = Setting("spark.tastemesh.ratingsPerTask", 10_000_000)
 
 # Vectors in one cell of the nearest-vector search.
 VECTORS_PER_CELL = Setting("spark.tastemesh.vectorsPerCell", 512)

@@ -38,7 +38,7 @@ def strained(spark):
         settings.HOT_KEY_ROWS: 20,
         settings.PAIRS_PER_TASK: 400,
         settings.CROWDED_BUCKET: 3,
-        settings.RATINGS_PER_SHARD: 60,
+        settings.RATINGS_PER_TASK: 60,
         settings.VECTORS_PER_CELL: 8,
     }
     for setting, value in limits.items():
