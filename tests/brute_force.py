@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 
@@ -17,6 +17,17 @@ def dated_ratings(history):
     return {(user, item): (rating, time) for user, item, rating, time in usable}
 
 
+def merged_ratings(history, events):
+    """``{(user, item): rating}`` after the usable events were applied to the history."""
+    dated = dated_ratings(history).items()
+    changes = [(seconds(time), -math.inf, pair, rating) for pair, (rating, time) in dated]
+    for event_id, user, item, rating, withdrawn, time, _ in events:
+        if None not in (user, item) and (withdrawn or rating is not None and math.isfinite(rating)):
+            changes.append((seconds(time), event_id, (user, item), None if withdrawn else rating))
+    latest = dict(change[2:] for change in sorted(changes, key=lambda change: change[:2]))
+    return {pair: rating for pair, rating in latest.items() if rating is not None}
+
+
 def seconds(time):
     return -math.inf if time is None else time.timestamp()
 
@@ -92,6 +103,18 @@ def item_based(ratings, requests, only_pairs=None):
     }
 
 
+def median_errors_on_known_ids(predictions, train, truth):
+    """Those of the predictions and of the training mean, where both ids have 20 ratings."""
+    n_user, n_item = (Counter(ids) for ids in zip(*train))
+    known = [(user, item) for user, item in truth if min(n_user[user], n_item[item]) >= 20]
+    assert len(known) >= 100
+    by_mean = dict.fromkeys(known, statistics.fmean(train.values()))
+    return [
+        statistics.median(abs(guesses[pair] - truth[pair]) for pair in known)
+        for guesses in (predictions, by_mean)
+    ]
+
+
 def rmse(predictions, truth):
     shared = predictions.keys() & truth.keys()
     return math.sqrt(statistics.fmean((predictions[key] - truth[key]) ** 2 for key in shared))

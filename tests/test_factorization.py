@@ -1,20 +1,23 @@
 """Factor models, against numpy and by held-out accuracy."""
 
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
+from tastemesh.functions.vectors import seeded_vector
 from tastemesh.operators import als, blend
 from tastemesh.operators.factor_model import AlsSettings, FactorModel, ModelStore
 from tastemesh.operators.holdout import HoldOut, random_split
+from tastemesh.operators.release import Releases
 from tastemesh.plans.lineage import materialize
 from tastemesh.queries import factorization, preparation
 from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
 from tests import brute_force
 from tests.odd_tables import HISTORY, REQUESTS
-from tests.support import by_key, rows_of, running_ahead
+from tests.support import by_key, rows_of, running_ahead, sql_rows
 
 RATINGS = brute_force.current_ratings(HISTORY)
 REQUESTED = {pair for pair in REQUESTS if None not in pair}
@@ -29,7 +32,7 @@ def outputs(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, odd_dir, sample_dir, outputs):
+def result_of(spark, odd_dir, sample_dir, larger_dir, outputs):
     """Gives a query's result by name. A query that stores something does so under its name."""
     arguments = {
         "predict_als": [odd_dir, f"{outputs}/predict_als"],
@@ -41,10 +44,15 @@ def result_of(spark, odd_dir, sample_dir, outputs):
         "als_similar_items": [odd_dir],
         "als_fold_in_users": [odd_dir, f"{outputs}/als_fold_in_users"],
         "blend_predictors": [sample_dir, f"{outputs}/blend_predictors"],
+        "taste_segments_job": [sample_dir, f"{outputs}/taste_segments_job"],
+        "model_release_job": [sample_dir, f"{outputs}/model_release_job"],
+        "predict_als at scale": [larger_dir],
+        "predict_als_with_fallback at scale": [larger_dir],
+        "als_parameter_search at scale": [larger_dir],
     }
 
     def run(name):
-        return materialize(getattr(factorization, name)(spark, *arguments[name]))
+        return materialize(getattr(factorization, name.split()[0])(spark, *arguments[name]))
 
     with running_ahead(run, arguments) as futures:
         yield lambda name: futures[name].result()
@@ -64,21 +72,75 @@ def planted_split(spark):
     return HoldOut.of_split(materialize(random_split(ratings)))
 
 
+def ridge_solution(vectors, stars):
+    vectors = np.array(vectors)
+    return np.linalg.solve(vectors.T @ vectors + 0.01 * len(stars) * np.eye(5), vectors.T @ stars)
+
+
+def k_means_cost(points, seed):
+    centers = points[np.random.default_rng(seed).choice(len(points), 10, replace=False)]
+    for _ in range(30):
+        distances = np.square(points[:, None] - centers).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        centers = np.array([points[nearest == center].mean(axis=0) for center in set(nearest)])
+    return distances.min(axis=1).sum()
+
+
 def test_large_jobs_get_more_iterations():
     assert [AlsSettings.for_requests(n).iterations for n in (0, 20_256, 20_257)] == [12, 12, 20]
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
-def test_a_planted_matrix_is_recovered_with_and_without_shards(request, session):
+def test_a_planted_matrix_is_recovered_with_and_without_a_hot_id(request, session):
     split = planted_split(request.getfixturevalue(session))
     trainer = als.AlsTrainer(split.train)
-    assert trainer.is_sharded == (session == "strained")
+    assert trainer.suits_mllib == (session == "spark")
     predictions = by_key(trainer.fit(AlsSettings()).predict(split.requests))
     truth = by_key(split.truth)
     assert predictions.keys() == truth.keys()
     assert brute_force.rmse(predictions, truth) < 0.3 * statistics.pstdev(truth.values())
 
 
+def test_a_hot_id_is_solved_whole_for_exactly_the_stated_iterations(strained):
+    train = planted_split(strained).train
+    start = train.select("item_id", seeded_vector("item_id", 5, 42)).distinct()
+    ratings, vectors = by_key(train), {"item": by_key(start, 1)}
+    for own, other, position in [("user", "item", 0), ("item", "user", 1)] * 2:
+        profiles = defaultdict(list)
+        for pair, rating in ratings.items():
+            profiles[pair[position]].append((vectors[other][pair[1 - position]], rating))
+        vectors[own] = {id_: ridge_solution(*zip(*rows)) for id_, rows in profiles.items()}
+    fitted = by_key(als.train_als(train, AlsSettings(iterations=2)).factors.drop("n_ratings"))
+    assert len(fitted) == 260
+    for (side, id_), features in fitted.items():
+        assert features == pytest.approx(vectors[side][id_], abs=1e-4)
+
+
+@pytest.mark.parametrize("outlier", [1e39, -1.7e308])
+def test_an_enormous_rating_leaves_the_factors_finite(spark, outlier):
+    train = planted_split(spark).train
+    extra = spark.createDataFrame([(7, 2**40, outlier)], train.schema)
+    factors = als.train_als(train.union(extra), AlsSettings(iterations=2)).factors.collect()
+    assert len(factors) == 261
+    assert np.isfinite([row.features for row in factors]).all()
+
+
+@pytest.mark.parametrize("name", ["predict_als", "predict_als_with_fallback"])
+def test_well_known_ids_are_predicted_better_than_by_the_mean(spark, larger_dir, result_of, name):
+    predictions = by_key(result_of(f"{name} at scale").select("user_id", "item_id", "prediction"))
+    train = by_key(preparation.holdout_train(spark, larger_dir))
+    truth = by_key(preparation.holdout_truth(spark, larger_dir))
+    of_model, of_mean = brute_force.median_errors_on_known_ids(predictions, train, truth)
+    assert of_model < of_mean
+
+
+def test_the_best_parameters_beat_the_mean(spark, larger_dir, result_of):
+    mean = statistics.fmean(by_key(preparation.holdout_train(spark, larger_dir)).values())
+    warm = by_key(result_of("predict_als at scale").drop("prediction").dropna())
+    best = result_of("als_parameter_search at scale").where("is_best").first()
+    assert best.rmse < brute_force.rmse(dict.fromkeys(warm, mean), warm)
+
+
 def test_the_saved_model_scores_exactly_the_warm_requests(spark, result_of, outputs):
     scored = by_key(result_of("predict_als"))
     factors = by_key(ModelStore(spark, f"{outputs}/predict_als/model").load().factors)
@@ -164,9 +226,7 @@ def test_folding_in_adds_ridge_solutions_and_leaves_the_rest(spark, result_of, o
     assert all(after[key] == factor for key, factor in before.items())
     for user in newcomers:
         _, _, stars, tastes, vectors = zip(*(row for row in rows if row[0] == user))
-        items = np.array(vectors)
-        system = items.T @ items + 0.01 * len(stars) * np.eye(5)
-        assert tastes[0] == pytest.approx(np.linalg.solve(system, items.T @ stars), abs=1e-5)
+        assert tastes[0] == pytest.approx(ridge_solution(vectors, stars), abs=1e-5)
 
 
 def test_the_blend_applies_its_saved_mix_and_beats_the_mean(spark, sample_dir, result_of, outputs):
@@ -181,6 +241,57 @@ def test_the_blend_applies_its_saved_mix_and_beats_the_mean(spark, sample_dir, r
     assert error < brute_force.rmse(dict.fromkeys(blended, mean), truth)
 
 
-@pytest.mark.parametrize("name", ["recommend_als", "als_fold_in_users", "blend_predictors"])
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_segments_are_tight_and_ids_lie_in_the_nearest(spark, result_of, outputs, side):
+    rows = result_of("taste_segments_job").where(f"side = '{side}'").collect()
+    published = by_key(spark.read.parquet(f"{outputs}/taste_segments_job/centers"))
+    centers = np.array([published[side, segment] for segment in range(10)])
+    points = np.array([np.divide(row.features, np.linalg.norm(row.features) or 1) for row in rows])
+    distances = np.square(points[:, None] - centers).sum(axis=2)
+    assert [row.segment for row in rows] == distances.argmin(axis=1).tolist()
+    assert all(row.center == published[side, row.segment] for row in rows)
+    assert distances.min(axis=1).sum() < 1.2 * min(k_means_cost(points, n) for n in range(30))
+
+
+def test_the_better_model_on_unseen_ratings_is_released(spark, sample_dir, result_of, outputs):
+    history = sql_rows("FROM ratings", sample_dir)
+    events = sql_rows("FROM rating_events", sample_dir)
+    cutoff = max(event[6] for event in events) - timedelta(hours=168)
+    stored = brute_force.current_ratings(history)
+    trial = brute_force.merged_ratings([], [event for event in events if event[6] > cutoff])
+    merged = brute_force.merged_ratings(history, [event for event in events if event[6] <= cutoff])
+    unseen = {pair: trial[pair] for pair in trial.keys() - merged.keys() - stored.keys()}
+    rows = by_key(result_of("model_release_job"))
+    ratings, serving, candidate, promoted = (dict(zip(rows, part)) for part in zip(*rows.values()))
+    assert ratings == unseen
+
+    releases = Releases(spark, f"{outputs}/model_release_job")
+    report = releases.report().first()
+    errors = [brute_force.rmse(predictions, unseen) for predictions in (serving, candidate)]
+    assert [report.serving_rmse, report.candidate_rmse] == pytest.approx(errors)
+    assert {*promoted.values(), report.promoted} == {errors[1] < errors[0]}
+    users = by_key(releases.released().vectors(USERS), 1)
+    assert users.keys() == {user for user, _ in (merged if report.promoted else stored)}
+
+
+def test_a_model_is_not_released_before_its_trial_has_ended(spark, result_of, outputs):
+    result_of("model_release_job")
+    releases = Releases(spark, f"{outputs}/model_release_job")
+    before = releases.released()
+    for role in ("serving", "candidate"):
+        releases.models(role).save(FactorModel(before.factors.limit(1), before.settings))
+    assert by_key(releases.released().factors) == by_key(before.factors)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "recommend_als",
+        "als_fold_in_users",
+        "blend_predictors",
+        "model_release_job",
+        "taste_segments_job",
+    ],
+)
 def test_no_ratings_give_no_rows(spark, empty_dir, name):
     assert getattr(factorization, name)(spark, empty_dir).isEmpty()
