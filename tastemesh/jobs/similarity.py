@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.audience import THRESHOLD, similar_items
 from tastemesh.operators.evaluation import pair_precision_recall
 from tastemesh.plans.branches import concurrently
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import materialize, tidy
 from tastemesh.schema import ITEM_PAIR
 from tastemesh.sources.csv_files import USER_ITEM_CSV, read_csv, read_truth_pairs
 from tastemesh.sources.sinks import write_similar_pairs
 from tastemesh.sources.tables import publish_table
 
 
+@tidy
 def similar_items_job(
     spark: SparkSession,
     ratings: str,
@@ -28,6 +29,7 @@ def similar_items_job(
     return pairs
 
 
+@tidy
 def similar_items_check_job(
     spark: SparkSession,
     ratings: str,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
+from tastemesh.plans.lineage import tidy
 from tastemesh.sources.csv_files import PAIRS_CSV, RATINGS_CSV, USER_ITEM_CSV, scan_csv
 from tastemesh.sources.lines import file_report
 from tastemesh.sources.tables import publish_table
 
 
+@tidy
 def validate_files_job(
     spark: SparkSession,
     ratings: str,

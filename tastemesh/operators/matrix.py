@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.ratings import bare_ratings, degrees, interactions, of_side, with_both_ids
-from tastemesh.plans.branches import union_all
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import materialize, release
 from tastemesh.plans.ranking import ranged_row_numbers, row_numbers
-from tastemesh.plans.skew import SkewedKey, lookup
-from tastemesh.schema import ITEMS, RATING_KEY, USERS, Side
+from tastemesh.plans.skew import SkewedKey, lookup, with_totals
+from tastemesh.schema import ITEMS, RATING_KEY, Side
 
 
 def id_dictionary(history: DataFrame) -> DataFrame:
@@ -62,31 +61,18 @@ def _profile(side: Side) -> Column:
 def dense_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The largest subset in which every user and item has ``min_ratings`` ratings.
 
-    Adds their counts within it as ``n_user`` and ``n_item``. Each pass removes the ids that fall
-    short and charges their ratings to the other side. Only the counts are rewritten.
+    Adds their counts within it as ``n_user`` and ``n_item``. Each pass removes the ratings of the
+    users who fall short, then those of the items that do, and hands only the rest to the next.
     """
-    ratings = materialize(bare_ratings(ratings))
+    ratings = materialize(ratings.select(*RATING_KEY, "rating"))
     by_user, by_item = SkewedKey.measure_each(ratings, *RATING_KEY)
-    enough = F.col("n_ratings") >= min_ratings
-
-    def losses(removed: DataFrame, side: Side, key: SkewedKey, other: Side) -> DataFrame:
-        orphaned = lookup(ratings.select(*RATING_KEY), of_side(removed, side), key, "left_semi")
-        return orphaned.select(
-            F.lit(other.name).alias("side"), F.col(other.id).alias("id"), F.lit(-1).alias("change")
-        )
-
-    counts = materialize(degrees(ratings))
-    while not (removed := materialize(counts.where(~enough))).isEmpty():
-        ledger = [
-            counts.where(enough).withColumnRenamed("n_ratings", "change"),
-            losses(removed, USERS, by_user, ITEMS),
-            losses(removed, ITEMS, by_item, USERS),
-        ]
-        balance = union_all(ledger).groupBy("side", "id").agg(F.sum("change").alias("n_ratings"))
-        # An id that is already gone has only losses, so it does not come back.
-        counts = materialize(balance.where(F.col("n_ratings") > 0))
-
-    users = of_side(counts, USERS).withColumnRenamed("n_ratings", "n_user")
-    items = of_side(counts, ITEMS).withColumnRenamed("n_ratings", "n_item")
-    core = lookup(lookup(ratings, users, by_user), items, by_item)
-    return core.select(*RATING_KEY, "rating", "n_user", "n_item")
+    while True:
+        of_users = with_totals(bare_ratings(ratings), by_user, n_user=F.count("*"))
+        active = materialize(of_users.where(F.col("n_user") >= min_ratings))
+        of_items = with_totals(active, by_item, n_item=F.count("*"))
+        core = materialize(of_items.where(F.col("n_item") >= min_ratings))
+        is_stable = core.count() == active.count()
+        release(ratings, active)
+        if is_stable:
+            return core.select(*RATING_KEY, "rating", "n_user", "n_item")
+        ratings = core

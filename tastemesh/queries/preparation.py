@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.jobs.validation import validate_sources
 from tastemesh.operators import holdout, matrix, profiling, ratings
 from tastemesh.plans.branches import map_concurrently
-from tastemesh.plans.lineage import fresh_path, materialize
+from tastemesh.plans.lineage import fresh_path, materialize, tidy
 from tastemesh.queries.inputs import load_history, load_holdout, load_ratings, load_requests
 from tastemesh.schema import ITEMS, USERS
 from tastemesh.sources import csv_files
@@ -20,6 +20,7 @@ LINE_TABLES = {
 }
 
 
+@tidy
 def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count the good, header and malformed lines of each CSV file kept in the line tables.
 
@@ -33,71 +34,85 @@ def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = Fals
     return validate_sources(classified, strict)
 
 
+@tidy
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid rating per user and item: the input of every predictor."""
     return load_ratings(spark, data_dir)
 
 
+@tidy
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who rated what, whatever the value: the input of all audience comparisons."""
     return ratings.interactions(load_history(spark, data_dir))
 
 
+@tidy
 def id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense positions for users and items, for consumers that need small ids."""
     return matrix.id_dictionary(load_history(spark, data_dir))
 
 
+@tidy
 def utility_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary user-by-item matrix, one sparse row per user."""
     return matrix.utility_matrix(load_history(spark, data_dir))
 
 
+@tidy
 def holdout_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual ratings of the requested pairs, to score predictions against."""
     return holdout.holdout_truth(load_ratings(spark, data_dir), load_requests(spark, data_dir))
 
 
+@tidy
 def holdout_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of the pairs that are not requested: a training set without leaks."""
     return holdout.holdout_train(load_ratings(spark, data_dir), load_requests(spark, data_dir))
 
 
+@tidy
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as one ordered list."""
     return matrix.profiles(load_ratings(spark, data_dir), USERS)
 
 
+@tidy
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ratings as ordered blocks of 1,000, so that the most rated item fits too."""
     return matrix.profile_blocks(load_ratings(spark, data_dir), ITEMS)
 
 
+@tidy
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's training mean: the base and the fallback of user-based prediction."""
     return ratings.mean_ratings(holdout_train(spark, data_dir), USERS)
 
 
+@tidy
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the faults in the history that would break or bias a predictor."""
     return profiling.ratings_quality_report(load_history(spark, data_dir))
 
 
+@tidy
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items ranked by audience, to find hot items and popular defaults."""
     return profiling.item_rating_stats(load_ratings(spark, data_dir))
 
 
+@tidy
 def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How skewed users and items are, and how many co-rating pairs each level creates."""
     return profiling.activity_distribution(load_history(spark, data_dir))
 
 
+@tidy
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requests are cold starts, and which can be scored against an actual rating."""
     return profiling.request_coverage(load_holdout(spark, data_dir))
 
 
+@tidy
 def holdout_random_split(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -107,16 +122,19 @@ def holdout_random_split(
     return split
 
 
+@tidy
 def holdout_latest_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each user's most recent fifth as tests, to predict later taste from earlier taste."""
     return holdout.latest_split(load_ratings(spark, data_dir))
 
 
+@tidy
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings left once every user and item with fewer than five has been stripped."""
     return matrix.dense_core(load_ratings(spark, data_dir))
 
 
+@tidy
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each item's distinct raters per year and overall, from the raw history."""
     return profiling.approx_audience_sizes(load_history(spark, data_dir))

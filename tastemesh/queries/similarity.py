@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators import audience, lsh, lsh_tuning, shelves
 from tastemesh.operators.item_index import ItemIndex
-from tastemesh.plans.lineage import fresh_path, materialize
+from tastemesh.plans.lineage import fresh_path, materialize, tidy
 from tastemesh.queries.inputs import load_history
 from tastemesh.schema import ITEM_PAIR
 from tastemesh.sources import sinks
@@ -12,37 +12,44 @@ from tastemesh.sources.csv_files import SIMILAR_PAIRS_CSV, read_results
 from tastemesh.sources.tables import read_table
 
 
+@tidy
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's audience, summarized in 40 MinHash values."""
     return lsh.minhash_signatures(load_history(spark, data_dir))
 
 
+@tidy
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's bucket in each of 20 bands, with the bucket's size."""
     return lsh.lsh_bands(minhash_signatures(spark, data_dir))
 
 
+@tidy
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pairs that agree on at least one whole band."""
     return lsh.lsh_candidates(minhash_signatures(spark, data_dir))
 
 
+@tidy
 def pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact audience overlap of every two items that share a rater."""
     return audience.pair_jaccard(load_history(spark, data_dir))
 
 
+@tidy
 def listed_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact audience overlap of the pairs that editors call alike."""
     judged = read_table(spark, data_dir, "judged_pairs")
     return audience.listed_pair_jaccard(load_history(spark, data_dir), judged)
 
 
+@tidy
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with nearly the same audience, found by banded MinHash and verified exactly."""
     return audience.similar_items(load_history(spark, data_dir))
 
 
+@tidy
 def write_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the similar items as sorted text, and return the files' content."""
     path = f"{output or fresh_path(spark, 'export')}/pairs"
@@ -50,6 +57,7 @@ def write_similar_pairs(spark: SparkSession, data_dir: str, output: str | None =
     return read_results(spark, path, SIMILAR_PAIRS_CSV)
 
 
+@tidy
 def similar_items_exact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every pair with a Jaccard similarity of at least 0.5, also written as a pair file."""
     found = audience.similar_items_exact(load_history(spark, data_dir))
@@ -58,48 +66,57 @@ def similar_items_exact(spark: SparkSession, data_dir: str, output: str | None =
     return pairs
 
 
+@tidy
 def estimate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of the editors' pairs, estimated from signatures alone."""
     judged = read_table(spark, data_dir, "judged_pairs")
     return lsh.estimate_pair_jaccard(minhash_signatures(spark, data_dir), judged)
 
 
+@tidy
 def pair_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well audience similarity agrees with the editors, at thresholds from 30% to 90%."""
     judged = read_table(spark, data_dir, "judged_pairs")
     return audience.threshold_sweep(load_history(spark, data_dir), judged)
 
 
+@tidy
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate count and recall of five band layouts, to choose among them."""
     return lsh_tuning.lsh_band_sweep(load_history(spark, data_dir))
 
 
+@tidy
 def lsh_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether banding selects pairs as often as theory says, by level of similarity."""
     return lsh_tuning.lsh_recall_curve(load_history(spark, data_dir))
 
 
+@tidy
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten items with the most similar audience, for a "more like this" shelf."""
     return shelves.top_similar_items(load_history(spark, data_dir))
 
 
+@tidy
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who rated nearly the same items, such as second accounts."""
     return audience.similar_users(load_history(spark, data_dir))
 
 
+@tidy
 def identical_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of items with exactly the same raters: a compact form of their many pairs."""
     return audience.identical_audiences(load_history(spark, data_dir))
 
 
+@tidy
 def similar_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of items chained by similar audiences, such as a series with its sequels."""
     return audience.similar_item_clusters(load_history(spark, data_dir))
 
 
+@tidy
 def match_new_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Look up the feed's new items in an index of the history, which is built if it is absent."""
     index = ItemIndex(spark, f"{output or fresh_path(spark, 'matching')}/index")

@@ -5,7 +5,7 @@ Called again with the same ``output``, each resumes and reads only the files tha
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.plans.lineage import fresh_path
+from tastemesh.plans.lineage import fresh_path, tidy
 from tastemesh.queries.inputs import load_ratings
 from tastemesh.sources.tables import stream_table
 from tastemesh.streaming.models import AlsRefreshJob, ErrorMonitorJob, ScoreRequestsJob
@@ -13,12 +13,14 @@ from tastemesh.streaming.ratings import ItemActivityJob, UserMeansJob
 from tastemesh.streaming.similarity import SignaturesJob, SimilarItemsJob
 
 
+@tidy
 def stream_user_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's count and mean of feed ratings, as they arrive, change and are withdrawn."""
     job = UserMeansJob(spark, output or fresh_path(spark, "user-means"))
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 
 
+@tidy
 def stream_item_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def stream_item_activity(
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 
 
+@tidy
 def stream_minhash_signatures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -35,6 +38,7 @@ def stream_minhash_signatures(
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
 
 
+@tidy
 def stream_similar_items(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -43,6 +47,7 @@ def stream_similar_items(
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
 
 
+@tidy
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -52,6 +57,7 @@ def stream_score_requests(
     return job.catch_up(stream_table(spark, data_dir, "requests"))
 
 
+@tidy
 def stream_error_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -61,6 +67,7 @@ def stream_error_monitor(
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 
 
+@tidy
 def stream_als_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The factor model after the feed, with a new version published for each batch."""
     job = AlsRefreshJob(spark, output or fresh_path(spark, "model-refresh"))
