@@ -1,11 +1,13 @@
 """The batch jobs and the command line, from CSV files to result files."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 
 from tastemesh import cli
 from tastemesh.jobs import comparison, prediction, similarity
+from tastemesh.operators import als
 from tests import brute_force
 from tests.odd_tables import HISTORY, REQUESTS
 from tests.support import by_key, rows_of, text_lines
@@ -124,6 +126,12 @@ class TestCommandLine:
         assert "rmse_requested" in capsys.readouterr().out
         assert read_sorted_results(tmp_path / f"out/{command.replace('-', '_')}/predictions")
 
+    def test_the_iterations_can_be_chosen(self, ratings, requests, tmp_path, monkeypatch):
+        fit = Mock(wraps=als.train_als)
+        monkeypatch.setattr(als, "train_als", fit)
+        assert cli.main(["model-based", ratings, requests, str(tmp_path), "--iterations=2"]) == 0
+        assert fit.call_args.args[1].iterations == 2
+
     def test_strict_validation_fails_on_a_malformed_line(self, ratings, requests, tmp_path, capsys):
         arguments = ["validate", ratings, f"{tmp_path}/out", "--requests", requests]
         assert cli.main(arguments) == 0
