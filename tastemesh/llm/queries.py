@@ -8,7 +8,7 @@ from tastemesh.llm.classify.quality import score_quality
 from tastemesh.llm.common.tables import read_corpus_table
 from tastemesh.llm.dedup.documents import near_duplicates
 from tastemesh.llm.dedup.lines import dedup_lines
-from tastemesh.llm.tokens.bpe import ByteLevelBpe, decode_documents, encode_documents
+from tastemesh.llm.tokens.bpe import ByteLevelBpe, encode_and_decode
 from tastemesh.llm.tokens.chunks import LibraryEncoder, tokenizer_file
 from tastemesh.llm.tokens.packing import cut_pieces, pack_pieces
 from tastemesh.llm.vectors.duplicates import embedding_duplicates
@@ -57,8 +57,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     codec = ByteLevelBpe(tokenizer_file(BYTE_VOCABULARY))
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), codec)
-    return decode_documents(encoded, codec).selectExpr(
+    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), codec).selectExpr(
         "doc_id",
         "CAST(size(ids) AS long) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tastemesh.llm.common.batches import derive
+from tastemesh.llm.common.batches import Columns, derive
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.backtracking import BacktrackingEncoder
 from tastemesh.llm.tokens.chunks import CHUNK_START, ChunkEncoder, encodable_texts
@@ -62,6 +62,17 @@ def decode_documents(encoded: DataFrame, codec: "ByteLevelBpe") -> DataFrame:
     )
 
 
+def encode_and_decode(documents: DataFrame, codec: "ByteLevelBpe") -> DataFrame:
+    """``decode_documents`` after ``encode_documents``, with one worker per task instead of two."""
+    shared = codec.shared(documents.sparkSession)
+
+    def round_trip(texts: pa.Array) -> Columns:
+        ids = shared.value.encode_texts(texts).to_lists()
+        return {"ids": ids, "text": shared.value.decode(ids)}
+
+    return derive(encodable_texts(documents), "text", round_trip, "ids array<int>, text string")
+
+
 class ByteLevelBpe(ChunkEncoder):
     """A byte-level BPE vocabulary. Internally, bytes are written as Latin-1 characters."""
 
