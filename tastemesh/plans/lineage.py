@@ -35,10 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tastemesh-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    """A new local folder that goes when the application ends."""
+    folder = "file://" + tempfile.mkdtemp(prefix="tastemesh-")
+    filesystem, location = resolve(spark, folder)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
     return f"{shared_folder(spark)}/tastemesh/{label}-{uuid.uuid4().hex}"
