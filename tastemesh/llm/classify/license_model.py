@@ -31,7 +31,7 @@ TEMPERATURES = np.geomspace(0.25, 4, 33)
 REJECTED_SHARE = 0.01
 
 
-class Verdicts(NamedTuple):
+class Findings(NamedTuple):
     """The paragraphs that hold license wording, and what was found in each."""
 
     paragraphs: np.ndarray
@@ -124,7 +124,7 @@ class LicenseModel:
         model = cls(wording, classes, weights, regression.interceptVector.toArray())
         return model._calibrated(features.take(held_out), labels[held_out])
 
-    def classify(self, paragraphs: Ragged, min_similarity: float) -> Verdicts:
+    def classify(self, paragraphs: Ragged, min_similarity: float) -> Findings:
         """A predicted family stands if it is probable enough and one of its templates agrees."""
         features = self.wording.features(paragraphs)
         logits = self._logits(features)
@@ -136,7 +136,7 @@ class LicenseModel:
         similarity = (similarities * (predicted[:, None] == self.wording.families)).max(axis=1)
         stands = (probability >= self.min_probability) & (similarity >= min_similarity)
         family = np.where(stands, predicted, UNKNOWN)
-        return Verdicts(found, family, predicted, probability, similarity)
+        return Findings(found, family, predicted, probability, similarity)
 
     def _logits(self, features: Ragged) -> np.ndarray:
         return features.sum(self.weights[features.values]) + self.intercepts

@@ -34,9 +34,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Without a shuffle, the rows that match one of ``keys`` in its columns, and a few more.
 
-    With ``left_anti``, the remaining rows, none of which match. The more keys there are, the
-    more rows slip through, so an exact join has to follow.
+    With ``left_anti``, the remaining rows, none of which match. Keys from small tables are
+    broadcast as they are. Others are hashed into a bitmap, through which the more rows slip the
+    more keys there are, so an exact join has to follow.
     """
+    if is_small(keys):
+        are_equal = [F.col(f"rows.{name}") == F.col(f"screen.{name}") for name in keys.columns]
+        return rows.alias("rows").join(F.broadcast(keys.alias("screen")), are_equal, how)
 
     def word_and_bit(columns: list[Column]) -> tuple[Column, Column]:
         hashed = F.xxhash64(*columns)
@@ -54,8 +58,10 @@ def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Anti join on the columns of ``keys`` that shuffles only the rows that may match."""
     keys = store(keys)
-    doubtful = screened(rows, keys).join(keys, keys.columns, "left_anti")
-    return screened(rows, keys, "left_anti").unionByName(doubtful)
+    unmatched = screened(rows, keys, "left_anti")
+    if is_small(keys):
+        return unmatched
+    return unmatched.unionByName(screened(rows, keys).join(keys, keys.columns, "left_anti"))
 
 
 def tiles(

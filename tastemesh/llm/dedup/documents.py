@@ -24,7 +24,8 @@ from tastemesh.llm.common.words import shingles, split_words
 from tastemesh.llm.dedup.filters import DIGEST, SUMMARY_SCHEMA, Entries, Threshold, summarize
 from tastemesh.llm.dedup.one_permutation import Banding
 from tastemesh.plans.components import connected_components
-from tastemesh.plans.lineage import release, tidy
+from tastemesh.plans.lineage import tidy
+from tastemesh.plans.sizing import is_small
 from tastemesh.plans.skew import join_stored
 
 SKETCH_BITS_PER_SHINGLE = 2
@@ -152,10 +153,9 @@ def _stars(rows: DataFrame, *key: str) -> DataFrame:
         .where("center < last")
         .drop("last")
     )
-    likely = store(screened(rows, centers.select(*key)))
-    stars = store(join_stored(likely, centers, list(key)))
-    release(centers, likely)
-    return stars
+    if not is_small(centers):
+        rows = store(screened(rows, centers.select(*key)))
+    return store(join_stored(rows, centers, list(key)))
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tastemesh.llm import queries
+from tastemesh.llm.common import joins
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.words import shingles, split_words
 from tastemesh.llm.dedup.documents import drop_near_duplicates, near_duplicates
@@ -85,5 +86,13 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     assert Counter(rows_of(result.select("doc_id"))) == {(None,): 1, (1,): 2, (3,): 1, (4,): 1}
 
 
+def test_removal_through_a_crowded_bitmap_is_exact(strained, monkeypatch):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    rows = documents(strained, [(doc_id, "text") for doc_id in [None, *range(200)]])
+    kept = joins.without(rows, strained.range(0, 200, 4).toDF("doc_id"))
+    assert kept.columns == rows.columns
+    assert by_key(kept, 1).keys() == {None, *(doc_id for doc_id in range(200) if doc_id % 4)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
