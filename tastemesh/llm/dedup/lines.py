@@ -81,19 +81,23 @@ def _cleaned(texts: DataFrame, threshold: float, lines_per_cell: int) -> DataFra
     identified = texts.select("doc_id", "text_hash", "text").where("doc_id IS NOT NULL")
     later = _later_matches(identified, PrefixLists(Threshold.of(threshold), lines_per_cell))
     removals = later.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("removed"))
-    remaining = F.expr("""array_join(
-        transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]),
-        '\n')""")
+    lines = F.split("text", "\n")
+    # As the argument of a function, the lines are split once and not again for each one that stays.
+    remaining = F.transform(F.array(lines), _without_removed)[0]
     return (
         texts.join(broadcast_if_small(store(removals)), ["doc_id", "text_hash"], "left")
-        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
         .withColumn("text", F.when(F.isnull("removed"), F.col("text")).otherwise(remaining))
-        .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
         .withColumn("removed_lines", F.sort_array(F.coalesce("removed", F.array())))
         .withColumn("is_emptied", F.isnotnull("removed") & ~F.col("text").rlike(WORD))
     )
 
 
+def _without_removed(lines: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+
 def _later_matches(texts: DataFrame, lists: PrefixLists) -> DataFrame:
     """The lines that match an earlier one, some of them more than once."""
     lines = store(_summarized_lines(texts, lists))

@@ -102,6 +102,11 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     }
 
 
+def test_a_text_of_very_many_lines_is_rebuilt_in_linear_time(spark):
+    text = "\n".join(f"word{number}" for number in range(150_000))
+    assert drop_repeated_lines(documents(spark, [(1, f"{text}\nword7")])).first().text == text
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
