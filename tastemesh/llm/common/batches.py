@@ -15,6 +15,10 @@ from tastemesh.shipping import ship_package
 # Array code needs up to about 30 times its input as working memory.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Both the executor and its worker hold several copies of a batch, outside of Spark's own memory.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7_000_000
+
 type Columns = Mapping[str, Any]
 
 
@@ -25,9 +29,13 @@ def map_partitions(
 ) -> DataFrame:
     """Turn the slices of each partition into any number of batches, given as named arrays.
 
-    A slice is never empty, and holds at most ``SLICE_BYTES`` or else a single row.
+    A slice is never empty, and holds at most ``SLICE_BYTES`` or else a single row. Unless the
+    session has a limit for Arrow batches, it gets ``BATCH_BYTES`` in place of Spark's 64 MB.
     """
-    ship_package(frame.sparkSession)
+    spark = frame.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tastemesh.llm import queries
+from tastemesh.llm.common.batches import BATCH_BYTES, BATCH_BYTES_SETTING
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.backtracking import BacktrackingEncoder
 from tastemesh.llm.tokens.bpe import ByteLevelBpe, decode_documents, encode_documents
@@ -89,6 +90,15 @@ def test_empty_table(spark, codec):
     assert decode_documents(encode_documents(documents(spark, []), codec), codec).count() == 0
 
 
+@pytest.mark.parametrize("own_limit", [None, "1234567"])
+def test_arrow_batches_are_limited_unless_the_session_has_a_limit(spark, codec, own_limit):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_BYTES_SETTING, own_limit)
+    assert encode_documents(documents(session, [(1, "a")]), codec).first().ids == [64]
+    assert session.conf.get(BATCH_BYTES_SETTING) == (own_limit or str(BATCH_BYTES))
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError):
         ByteLevelBpe(tokenizer_file(queries.PACKING_VOCABULARY))
