@@ -34,12 +34,13 @@ class ItemIndex:
 
     @property
     def _raters(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/raters", REQUEST_SCHEMA, RATING_KEY)
+        return KeyedTable(self.spark, f"{self.path}/raters", REQUEST_SCHEMA, ["item_id", "user_id"])
 
     def add(self, version: int, rows: DataFrame) -> None:
         """Add ``(user_id, item_id)`` rows as a version. Adding a version again changes nothing."""
-        new_raters = interactions(rows).join(self._raters.read(), RATING_KEY, "left_anti")
-        known = self._signatures.read().withColumnRenamed("signature", "known")
+        raters = self._raters.read(wanted=rows)
+        new_raters = interactions(rows).join(raters, RATING_KEY, "left_anti")
+        known = self._signatures.read(wanted=rows).withColumnRenamed("signature", "known")
         signatures = (
             minhash_signatures(rows, self.banding.hashes)
             .join(known, "item_id", "left")
@@ -53,7 +54,7 @@ class ItemIndex:
 
     def match_new_items(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``(new_item_id, known_item_id, jaccard)`` for the items in ``rows`` that it lacks."""
-        known = self._signatures.read().select("item_id")
+        known = self._signatures.read(wanted=rows).select("item_id")
         arrivals = materialize(lookup(interactions(rows), known, "item_id", "left_anti"))
         signatures = materialize(minhash_signatures(arrivals, self.banding.hashes))
         family = SetFamily.of(self._raters_near(signatures).unionByName(arrivals), ITEMS)
@@ -64,7 +65,7 @@ class ItemIndex:
 
     def pairs_of(self, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``(item_a, item_b, jaccard)``: the similar pairs with one of these distinct items."""
-        signatures = self._signatures.read().join(items, "item_id", "left_semi")
+        signatures = self._signatures.read(wanted=items).join(items, "item_id", "left_semi")
         family = SetFamily.of(self._raters_near(signatures), ITEMS)
         return family.exact_pairs_of(items, threshold).select(*ITEM_PAIR, "jaccard")
 
@@ -74,4 +75,4 @@ class ItemIndex:
         known = with_buckets(self._signatures.read(), self.banding)
         nearby = lookup(known, probed, "bucket", "left_semi")
         items = materialize(nearby.select("item_id").distinct())
-        return lookup(self._raters.read(), items, "item_id", "left_semi")
+        return lookup(self._raters.read(wanted=items), items, "item_id", "left_semi")

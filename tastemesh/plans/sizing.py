@@ -16,15 +16,21 @@ MIN_PAIRS_PER_TASK = 500_000
 # Beyond this many tasks in a stage, tasks grow and spill instead.
 MAX_TASKS = 200_000
 
+# The size that Spark reports for a source without statistics.
+UNKNOWN_BYTES = 2**63 - 1
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all tables that a frame reads hold at most ``SMALL_INPUT_BYTES`` together.
 
-    This starts no job. A source of unknown size counts as large.
-    """
+def input_bytes(frame: DataFrame) -> int | None:
+    """The stored size of all tables that a frame reads, if it is known. This starts no job."""
     leaves = scala_items(frame._jdf.queryExecution().optimizedPlan().collectLeaves())
-    sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
-    return sum(sizes) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+    total = sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
+    return total if total < UNKNOWN_BYTES else None
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame's ``input_bytes`` are known to be at most ``SMALL_INPUT_BYTES``."""
+    size = input_bytes(frame)
+    return size is not None and size <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
 def compact(frame: DataFrame) -> DataFrame:

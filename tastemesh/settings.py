@@ -33,3 +33,6 @@ RATINGS_PER_TASK = Setting("spark.tastemesh.ratingsPerTask", 10_000_000)
 
 # Vectors in one cell of the nearest-vector search.
 VECTORS_PER_CELL = Setting("spark.tastemesh.vectorsPerCell", 512)
+
+# A snapshot of a keyed table has one folder for about this many bytes.
+BYTES_PER_BUCKET = Setting("spark.tastemesh.bytesPerBucket", 128 * 1024 * 1024)

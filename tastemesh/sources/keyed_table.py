@@ -11,6 +11,7 @@ from tastemesh.filesystem import committed_children
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import as_stored
 from tastemesh.plans.ranking import top_k
+from tastemesh.sources.buckets import read_buckets, write_buckets
 from tastemesh.sources.tables import empty_table, publish_table
 
 SNAPSHOT, DELTA = "snapshot", "delta"
@@ -27,6 +28,8 @@ class KeyedTable:
     much as its changes. It becomes visible once Spark has finished writing it and is never touched
     again. A stop therefore leaves the last version readable, and committing a version for the
     second time, as a restarted stream does, changes nothing. There must be only one writer.
+
+    A large snapshot is laid out by the first key column, so a batch reads only the part it needs.
     """
 
     spark: SparkSession
@@ -38,12 +41,15 @@ class KeyedTable:
         """The highest committed version, or -1 for a table that has none."""
         return max((version for version, _ in self._commits()), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+    def read(self, version: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest.
+
+        Given ``wanted``, a frame with the first key column, rows with other values may be skipped.
+        """
         commits = self._since_snapshot(version)
         if not commits:
             return empty_table(self.spark, self.schema)
-        snapshot = as_stored(self._scan(*commits[0]))
+        snapshot = as_stored(self._scan(*commits[0], wanted))
         deltas = [
             self._scan(number, kind).withColumn("_version", F.lit(number))
             for number, kind in commits[1:]
@@ -86,7 +92,7 @@ class KeyedTable:
 
     def upsert_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
         """``upsert`` the rows that are new or, in these columns, higher than the stored row."""
-        held = self.read().select(*self.key, F.struct(*order).alias("_held"))
+        held = self.read(wanted=rows).select(*self.key, F.struct(*order).alias("_held"))
         wins = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
         self.upsert(version, rows.join(held, list(self.key), "left").where(wins))
 
@@ -106,9 +112,13 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:012d}-{kind}"
 
-    def _scan(self, version: int, kind: str) -> DataFrame:
+    def _scan(self, version: int, kind: str, wanted: DataFrame | None = None) -> DataFrame:
         schema = self.schema if kind == SNAPSHOT else f"{self.schema}, _deleted boolean"
-        return self.spark.read.schema(schema).parquet(self._folder(version, kind))
+        scan = self.spark.read.schema(schema).parquet(self._folder(version, kind))
+        return read_buckets(scan, self.key[0], wanted) if self.key else scan
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        publish_table(rows, self._folder(version, kind))
+        if kind == SNAPSHOT and self.key:
+            write_buckets(rows, self._folder(version, kind), self.key[0])
+        else:
+            publish_table(rows, self._folder(version, kind))

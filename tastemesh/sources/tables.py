@@ -53,11 +53,17 @@ def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
-def replace_output(frame: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
+def replace_output(
+    frame: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: list[str] | None = None,
+    **options: str | bool,
+) -> None:
     """Write a folder in place of an earlier run's output, finished or not, and of nothing else."""
     require_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option(WRITE_COMMIT_MARKER, True)
-    writer.save(path, file_format, **options)
+    writer.save(path, file_format, partitionBy=partition_by, **options)
 
 
 def publish_table(frame: DataFrame, path: str) -> DataFrame:

@@ -44,7 +44,8 @@ class ScoreRequestsJob(NeighborhoodJob):
         return self._table("answers", schema, RATING_KEY)
 
     def commit(self, version: int, batch: DataFrame) -> None:
-        new = materialize(interactions(batch).join(self._answers.read(), RATING_KEY, "left_anti"))
+        answered = self._answers.read(wanted=batch)
+        new = materialize(interactions(batch).join(answered, RATING_KEY, "left_anti"))
         evidence = self._model().evidence(new)
         self._answers.upsert(version, item_based.predict_from_evidence(new, evidence))
 

@@ -53,7 +53,7 @@ class UserMeansJob(StreamingJob):
         store = RatingStore(self.spark, f"{self.path}/ratings")
         store.merge(batch, version)
         users = materialize(store.changed_pairs(version - 1).select("user_id").distinct())
-        their_ratings = lookup(store.ratings(version), users, "user_id", "left_semi")
+        their_ratings = lookup(store.ratings(version, wanted=users), users, "user_id", "left_semi")
         means = materialize(mean_ratings(their_ratings, USERS))
         self._means.upsert(version, means, deleted=users.join(means, "user_id", "left_anti"))
 

@@ -40,6 +40,7 @@ def strained(spark):
         settings.CROWDED_BUCKET: 3,
         settings.RATINGS_PER_TASK: 60,
         settings.VECTORS_PER_CELL: 8,
+        settings.BYTES_PER_BUCKET: 1000,
     }
     for setting, value in limits.items():
         session.conf.set(setting.key, value)

@@ -55,6 +55,30 @@ def test_a_commit_that_compacts_reports_only_its_own_keys(spark, table, tmp_path
     assert rows_of(table.keys_written(16)) == [(17,)]
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 1)
+    table = keyed_table.KeyedTable(strained, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.upsert(0, rows(strained, range(2000), 0))
+    table.upsert(1, rows(strained, range(7, 8), 5), deleted=rows(strained, range(8, 9), 0))
+    table.upsert_newer(2, rows(strained, range(6, 8), 2), ["value"])
+    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+
+    wanted = strained.range(6, 9).selectExpr("CAST(id AS int) AS key")
+    for version, expected in enumerate([{6: 0, 7: 0, 8: 0}, {6: 0, 7: 5}, {6: 2, 7: 5}]):
+        found, whole = by_key(table.read(version, wanted), 1), by_key(table.read(version), 1)
+        assert expected.items() <= found.items() <= whole.items()
+        assert len(found) < 600 and len(whole) == 1997 + len(expected)
+    plan = table.read(wanted=wanted)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [_bucket" in plan
+    assert table.read(wanted=wanted.limit(0)).isEmpty()
+
+
+def test_a_table_without_a_key_is_replaced_whole(strained, tmp_path):
+    table = keyed_table.KeyedTable(strained, str(tmp_path), "key bigint, value bigint", [])
+    table.replace(0, rows(strained, range(2000), 0))
+    assert table.read().count() == 2000
+
+
 def test_a_failed_commit_is_invisible_and_a_repeated_one_is_ignored(spark, table):
     table.upsert(0, rows(spark, range(2), 0))
     with pytest.raises(Exception, match="stopped"):
