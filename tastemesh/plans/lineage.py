@@ -21,7 +21,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Broadcasts are decided by file size. Snappy alone shrinks data at most about twentyfold, so a
 # small file is a small table, whereas dictionary encoding can hide any number of repetitive rows.
-SCRATCH_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+SCRATCH_FORMAT = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    # A task that writes or reads a table holds a whole row group, outside of Spark's own memory.
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
 
 _stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _own_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
