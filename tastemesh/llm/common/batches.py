@@ -26,10 +26,11 @@ def map_partitions(
     frame: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn the slices of each partition into any number of batches, given as named arrays.
 
-    A slice is never empty, and holds at most ``SLICE_BYTES`` or else a single row. Unless the
+    A slice is never empty, and holds at most ``slice_bytes`` or else a single row. Unless the
     session has a limit for Arrow batches, it gets ``BATCH_BYTES`` in place of Spark's 64 MB.
     """
     spark = frame.sparkSession
@@ -40,17 +41,22 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(part for batch in batches for part in _slices(batch)):
+        _release_freed_memory()
+        slices = (part for batch in batches for part in _slices(batch, slice_bytes))
+        for columns in transform(slices):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return frame.mapInArrow(run, schema)
 
 
 def map_slices(
-    frame: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    frame: DataFrame,
+    transform: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``map_partitions`` for a function that needs only one slice at a time."""
-    return map_partitions(frame, lambda slices: map(transform, slices), schema)
+    return map_partitions(frame, lambda slices: map(transform, slices), schema, slice_bytes)
 
 
 def derive(
@@ -106,11 +112,17 @@ def arrays(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators keep what the tasks of earlier stages freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and batch.nbytes > limit:
         half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half))
-        yield from _slices(batch.slice(half))
+        yield from _slices(batch.slice(0, half), limit)
+        yield from _slices(batch.slice(half), limit)
     elif batch.num_rows:
         yield batch
 

@@ -17,13 +17,14 @@ KEY_MASKS = (255 * np.tri(KEY_BYTES, k=-1, dtype=np.uint8)).view(np.uint64)
 class ChunkCache:
     """Each chunk has one slot, which the latest claimant keeps. It takes 96 MiB at most.
 
-    The ids lie in a pool, and the cache starts anew when that is full.
+    The ids lie in a pool of the narrowest type that holds them. The cache starts anew when that
+    is full.
     """
 
     def __init__(self, slot_bits: int = 21, pool_size: int = 1 << 23) -> None:
         self._slot_bits = slot_bits
         self._slots = np.zeros((1 << slot_bits, KEY_BYTES // 8 + 1), np.uint64)
-        self._pool = np.zeros(pool_size, np.uint32)
+        self._pool = np.zeros(pool_size, np.uint16)
         self._n_pooled = 0
 
     def get(self, chunks: Ragged, encode: Callable[[Ragged], Ragged]) -> Ragged:
@@ -49,6 +50,8 @@ class ChunkCache:
         if self._n_pooled > len(self._pool):
             self._slots[:], self._n_pooled = 0, 0
             return
+        if ids.values.max(initial=0) > np.iinfo(self._pool.dtype).max:
+            self._pool = self._pool.astype(np.uint32)
         self._pool[start : self._n_pooled] = ids.values
         places = (start + ids.offsets[:-1]) << 32 | ids.lengths
         self._slots[slots] = np.column_stack([keys, places.view(np.uint64)])

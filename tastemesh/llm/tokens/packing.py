@@ -25,6 +25,9 @@ from tastemesh.plans.skew import part_of
 
 WINDOW = 4096
 
+# A worker that encodes also holds a tokenizer and its cache, so it takes smaller slices.
+TEXT_SLICE_BYTES = 1024 * 1024
+
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACEMENT_SCHEMA = "sequence_id long, offset long"
 
@@ -39,7 +42,7 @@ def cut_pieces(
     whatever its id, and a null or empty text is the end token alone.
     """
     cut = partial(_cut, encoder.shared(documents.sparkSession), end_id, window)
-    return map_slices(encodable_texts(documents), cut, PIECE_SCHEMA)
+    return map_slices(encodable_texts(documents), cut, PIECE_SCHEMA, TEXT_SLICE_BYTES)
 
 
 def pack_pieces(

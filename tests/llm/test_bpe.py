@@ -58,6 +58,16 @@ def test_a_crowded_cache_never_answers_for_another_chunk(batches):
         assert ids.to_lists().to_pylist() == chunks.to_lists().to_pylist()
 
 
+def test_a_cache_holds_ids_of_any_width():
+    def encode(chunks):
+        return Ragged(chunks.values.astype("uint32") * 1000, chunks.offsets)
+
+    cache = ChunkCache(slot_bits=10)
+    for batch in ([b"!!"], [b"!!", b"z"], [b"z", b"!!"]):
+        ids = cache.get(Ragged.of_bytes(batch), encode).to_lists().to_pylist()
+        assert ids == [[1000 * byte for byte in chunk] for chunk in batch]
+
+
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_encodes_as_the_library_does_and_decodes_to_itself(codec, byte_tokenizer, texts):
     ids = codec.encode_texts(pa.array(texts)).to_lists()
