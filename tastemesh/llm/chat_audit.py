@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.chat import Template
+from tastemesh.llm.common.joins import screened, store
 
 
 def audit_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -11,36 +12,43 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
     under the loss mask, and ``formatted_chars``.
 
     A turn enters ``turns_sha256`` as its role and its text, each followed by a line feed. A digest
-    cannot be taken in parts, so each conversation has to fit into one row here.
+    cannot be taken in parts, so each conversation has to fit into one row here. Only those that go
+    on beyond their first block are shuffled for that.
     """
-    read = formatted.select(
+    blocks = formatted.withColumn("conv_hash", F.xxhash64("conv_id"))
+    continued = store(blocks.where("block > 0").select("conv_hash").distinct())
+    joined = (
+        _read_back(screened(blocks, continued), template)
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
+            *(_across_blocks(text).alias(text) for text in ("transcript", "learned")),
+        )
+    )
+    whole = _read_back(screened(blocks, continued, "left_anti"), template).drop("block")
+    return whole.unionByName(joined).select(
         "conv_id",
-        "block",
-        template.read_turns(F.col("formatted")).alias("turns"),
-        template.read_spans(F.col("formatted"), F.col("loss_spans")).alias("learned"),
-        F.length("formatted").alias("n_chars"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+
+
+def _read_back(blocks: DataFrame, template: Template) -> DataFrame:
+    formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return (
-        read.groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            _across_blocks(lines).alias("transcript"),
-            _across_blocks(F.col("learned")).alias("learned"),
-            F.sum("n_chars").alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2("transcript", 256).alias("turns_sha256"),
-            F.length("learned").cast("long").alias("loss_chars"),
-            F.sha2("learned", 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    return blocks.withColumn("turns", template.read_turns(formatted)).select(
+        "conv_id",
+        "block",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("learned"),
     )
 
 
-def _across_blocks(texts: Column) -> Column:
-    """Aggregate: the texts of all blocks, concatenated in order."""
-    blocks = F.collect_list(F.struct("block", F.array_join(texts, "").alias("text")))
-    return F.array_join(F.sort_array(blocks).text, "")
+def _across_blocks(text: str) -> Column:
+    """Aggregate: a text column of all blocks, concatenated in order."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("block", text)))[text], "")

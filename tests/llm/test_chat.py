@@ -116,6 +116,18 @@ def test_ties_repeats_and_null_turn_numbers(spark):
     assert by_key(audit_conversations(formatted).drop("formatted_chars"), 1) == {1: expected}
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_blocks_are_joined_whichever_of_them_exist(request, session):
+    # The turns are made up for this test.
+    numbers = {None: [0, 300], 1: [0, 1], 2: [700], 3: [None, 5, 256, 900]}
+    turns = {key: [("assistant", f"turn {n}") for n in numbers[key]] for key in numbers}
+    rows = [(key, n, *turn) for key in numbers for n, turn in zip(numbers[key], turns[key])]
+    formatted = format_conversations(messages(request.getfixturevalue(session), rows))
+    audited = audit_conversations(formatted).drop("formatted_chars").collect()
+    assert len(audited) == len(numbers)
+    assert {row[0]: row[1:] for row in audited} == {key: digests(turns[key]) for key in numbers}
+
+
 def test_empty_table_and_null_parts(spark):
     assert audit_conversations(format_conversations(messages(spark, []))).count() == 0
     message = one_message(spark, "user", text_part(F.lit("")))
