@@ -5,12 +5,15 @@ from typing import Self
 
 import numpy as np
 
-from tastemesh.llm.common.ragged import Ragged, offsets_of
 from tastemesh.llm.vectors.matrices import unit_rows
 
 CODE_BITS = 64
 ROTATION_STEPS = 30
 
+# Each byte of a code is one substring.
+N_SUBSTRINGS = CODE_BITS // 8
+SUBSTRING_VALUES = np.arange(256, dtype=np.uint8)
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -67,39 +70,38 @@ class MultiIndex:
 
     The substrings get allowances that add up to ``radius + 1``. By the pigeonhole principle, a
     code within the radius differs in fewer bits than allowed on at least one of them.
+
+    An index serves one block of codes, so a bucket is a bitmap over that block. What the probes
+    for a substring find is kept for later queries with the same substring.
     """
 
     def __init__(self, codes: np.ndarray, radius: int) -> None:
         self._codes, self._radius = codes.view(np.uint64), radius
-        # Substrings are about as long as it takes to leave a few codes in each bucket.
-        n_tables = -(-CODE_BITS // int(np.clip(np.log2(len(codes) + 1), 4, 16)))
-        bounds = np.linspace(0, CODE_BITS, n_tables + 1).astype(np.int64)
-        self._shifts, self._masks = bounds[:-1], (1 << np.diff(bounds)) - 1
-        self._bases = offsets_of(self._masks + 1)
-
-        keys = self._substrings(codes[:, None]) + self._bases[:-1]
-        entries = np.argsort(keys, axis=None) // n_tables
-        sizes = np.bincount(keys.ravel(), minlength=self._bases[-1])
-        self._buckets = Ragged.of_lengths(entries, sizes)
-
-        allowances = np.diff((radius + 1) * bounds // CODE_BITS)
-        flips = [
-            np.flatnonzero(np.bitwise_count(np.arange(mask + 1)) < allowance)
-            for mask, allowance in zip(self._masks, allowances)
+        self._tables = [
+            np.packbits(SUBSTRING_VALUES[:, None] == substrings, axis=1)
+            for substrings in _substrings(codes).T.copy()
         ]
-        self._flips = Ragged.of_lengths(np.concatenate(flips), np.array(list(map(len, flips))))
+        allowances = np.diff((radius + 1) * np.arange(N_SUBSTRINGS + 1) // N_SUBSTRINGS)
+        n_flipped = np.bitwise_count(SUBSTRING_VALUES)
+        self._flips = [SUBSTRING_VALUES[n_flipped < allowance] for allowance in allowances]
+        self._probed: dict[tuple[int, int], np.ndarray] = {}
 
     def within_radius(self, code: np.int64) -> np.ndarray:
         """The positions of the codes near one code, in ascending order."""
-        tables = self._flips.rows
-        probes = (self._substrings(code)[tables] ^ self._flips.values) + self._bases[tables]
-        is_found = np.zeros(len(self._codes), bool)
-        is_found[self._buckets.take(probes).values] = True
-        found = np.flatnonzero(is_found)
-        return found[hamming(self._codes[found], code) <= self._radius]
-
-    def _substrings(self, codes: np.ndarray | np.int64) -> np.ndarray:
-        return codes >> self._shifts & self._masks
+        probes = enumerate(_substrings(np.array([code]))[0].tolist())
+        is_found = np.bitwise_or.reduce([self._probe(*probe) for probe in probes])
+        found = np.flatnonzero(np.unpackbits(is_found).view(bool))
+        return found.compress(hamming(self._codes.take(found), code) <= self._radius)
+
+    def _probe(self, table: int, substring: int) -> np.ndarray:
+        if (table, substring) not in self._probed:
+            buckets = self._tables[table].take(substring ^ self._flips[table], axis=0)
+            self._probed[table, substring] = np.bitwise_or.reduce(buckets)
+        return self._probed[table, substring]
+
+
+def _substrings(codes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(codes).view(np.uint8).reshape(-1, N_SUBSTRINGS)
 
 
 def hamming(codes: np.ndarray, code: np.ndarray | np.int64) -> np.ndarray:
