@@ -1,16 +1,11 @@
 """Arithmetic on short vectors that are stored as arrays."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LARGEST_FLOAT = float(np.finfo(np.float32).max)
-
-# A penalty below this share of a system's trace would be lost in rounding, leaving it singular.
-MIN_PENALTY_SHARE = 1e-13
+from tastemesh.functions.ridge import Ridge
 
 
 def dot(left: str, right: str, rank: int) -> Column:
@@ -24,39 +19,31 @@ def unit(vector: str, rank: int) -> Column:
     return F.array(*(F.zeroifnull(F.try_divide(F.col(vector)[i], length)) for i in range(rank)))
 
 
-def seeded_vector(id_column: str, rank: int, seed: int) -> Column:
-    """A repeatable pseudo-random vector for an id, with entries between -1 and 1."""
-    entries = (f"float(xxhash64({seed}, {i}, `{id_column}`) / pow(2, 63))" for i in range(rank))
-    return F.expr(f"array({', '.join(entries)})")
+def seeded_vector(ids: Column | str, rank: int, seed: int) -> Column:
+    """A repeatable start for an id's factors: 1, and then pseudo-random entries within 0.1 of 0.
+
+    The common first entry lets the first half-step find each user's level of ratings at once.
+    """
+    draws = (F.xxhash64(F.lit(seed), F.lit(i), ids) * (0.1 / 2**63) for i in range(1, rank))
+    return F.array(F.lit(1.0), *draws).cast("array<float>")
 
 
-def ridge_fit(vector: str, target: str, rank: int, reg: float) -> Column:
-    """Aggregate: the ``w`` that minimizes ``sum((target - w . vector)^2) + reg * n * |w|^2``.
+def ridge_fit(vector: str, target: str, ridge: Ridge) -> Column:
+    """Aggregate: the ridge regression of a group's targets on its vectors.
 
-    The normal equations are plain sums, so a hot group is pre-aggregated like any other. Only the
-    small systems reach Python, where they are solved a batch at a time. The result is finite for
-    any targets: where they ask for more than floats can hold, it gets as close as it can.
+    The equations are plain sums, so a hot group is pre-aggregated like any other. Only the small
+    systems reach Python, where they are solved a batch at a time.
     """
+    rank = ridge.rank
     entry = [f"double(`{vector}`[{i}])" for i in range(rank)]
-    gram = ", ".join(f"sum({entry[i]} * {entry[j]})" for i in range(rank) for j in range(i, rank))
-    reach = rank * LARGEST_FLOAT**2
-    wanted = f"greatest(least(`{target}`, {reach}), {-reach})"
-    moment = ", ".join(f"sum({entry[i]} * {wanted})" for i in range(rank))
-    solve = _symmetric_solver(rank)
-    return solve(F.expr(f"array({gram})"), F.expr(f"array({moment})"), F.count("*") * reg)
-
+    gram = (f"sum({entry[i]} * {entry[j]})" for i in range(rank) for j in range(i, rank))
+    wanted = f"greatest(least(`{target}`, {ridge.reach}), {-ridge.reach})"
+    moment = (f"sum({entry[i]} * {wanted})" for i in range(rank))
 
-def _symmetric_solver(rank: int) -> Callable[..., Column]:
     @F.arrow_udf("array<float>")
-    def solve(upper: pa.Array, moment: pa.Array, penalty: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(rank)
-        systems = np.zeros((len(upper), rank, rank))
-        entries = upper.flatten().to_numpy().reshape(-1, len(rows))
-        systems[:, rows, columns] = systems[:, columns, rows] = entries
-        penalties = np.maximum(penalty, MIN_PENALTY_SHARE * np.linalg.trace(systems))
-        systems += penalties[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(systems, moment.flatten().to_numpy().reshape(-1, rank, 1))
-        finite = solutions.ravel().clip(-LARGEST_FLOAT, LARGEST_FLOAT).astype(np.float32)
-        return pa.ListArray.from_arrays(rank * np.arange(len(upper) + 1), finite)
-
-    return solve
+    def solve(equations: pa.Array) -> pa.Array:
+        solutions = ridge.solve(equations.flatten().to_numpy().reshape(len(equations), -1))
+        offsets = rank * np.arange(len(equations) + 1)
+        return pa.ListArray.from_arrays(offsets, solutions.ravel().astype(np.float32))
+
+    return solve(F.expr(f"array(double(count(*)), {', '.join([*gram, *moment])})"))

@@ -1,126 +1,55 @@
-"""Fitting and tuning factor models by alternating least squares."""
+"""Fitting and tuning factor models by alternating least squares.
 
-import math
-from collections.abc import Iterator, Sequence
+There is one solver and one start at every size. How the ratings are cut into blocks changes only
+the order in which sums are added.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.vectors import dot, seeded_vector
-from tastemesh.operators.factor_model import FACTOR_SCHEMA, AlsSettings, FactorModel
+from tastemesh.functions.vectors import dot
+from tastemesh.operators.factor_model import AlsSettings, FactorModel
 from tastemesh.operators.holdout import HoldOut
-from tastemesh.operators.ratings import bare_ratings, degrees, of_side
+from tastemesh.operators.rating_blocks import MODEL, RatingBlocks, blocked, published_factors
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
 from tastemesh.plans.lineage import materialize, release
-from tastemesh.plans.skew import SkewedKey, lookup, part_of
-from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS
-from tastemesh.settings import RATINGS_PER_TASK
-from tastemesh.sources.tables import empty_table
-
-CODE_BUCKETS = 8191
-
-# MLlib's blocks hold between these numbers of ratings, and otherwise follow the number of cores.
-MIN_RATINGS_PER_BLOCK = 100_000
-MAX_RATINGS_PER_BLOCK = 30_000_000
-
-# Larger ratings can make MLlib's equations singular, or overflow its single precision.
-MAX_MLLIB_RATING = 1e4
 
 
-def alternate(train: DataFrame, settings: AlsSettings) -> Iterator[FactorModel]:
-    """The model after each iteration, which is readable until the next one is asked for.
+def alternate(
+    blocks: RatingBlocks, settings: AlsSettings, stops: Iterable[int]
+) -> Iterator[FactorModel]:
+    """The models after some numbers of iterations; each is readable until the next is asked for.
 
-    An iteration solves for all users and then for all items, from a seeded start. The equations
-    of an id are sums over its ratings, so a hot id is solved whole without meeting in one task.
-    """
-    train = materialize(bare_ratings(train))
-    by_user, by_item = SkewedKey.measure_each(train, *RATING_KEY)
-    start = seeded_vector("id", settings.rank, settings.seed)
-    users = items = materialize(degrees(train).withColumn("features", start))
-    for count in range(1, settings.iterations + 1):
-        outdated = users, items
-        users = materialize(FactorModel(items, settings).solve(USERS, train, by_item))
-        items = materialize(FactorModel(users, settings).solve(ITEMS, train, by_user))
-        release(*outdated)
-        yield FactorModel(users.unionByName(items), replace(settings, iterations=count))
-
-
-class AlsTrainer:
-    """Training ratings, ready for any number of fits.
-
-    MLlib runs the same iterations as ``alternate`` several times faster, from a random start of
-    its own. It is used unless an id has more than ``RATINGS_PER_TASK`` ratings, which MLlib would
-    keep in one task, or a rating is too large for it. It takes only 32-bit ids, so every id is
-    given a compact code.
+    An iteration solves for all users and then for all items, and the first starts from seeded
+    item vectors. Several iterations run as one query. Their result is stored in the shared
+    folder, so the loss of an executor costs at most those few.
     """
+    vectors = stored = blocks.seeded_items(settings.rank, settings.seed)
+    stops = set(stops)
+    for count in range(1, max(stops) + 1):
+        vectors = blocks.iterate(vectors, settings.ridge, publish=count in stops)
+        if count in stops or count % blocks.iterations_per_query == 0:
+            outdated, stored = stored, materialize(vectors, blocks.spark)
+            vectors = stored.where(F.col("block") != MODEL)
+            release(outdated)
+        if count in stops:
+            yield FactorModel(published_factors(stored), replace(settings, iterations=count))
+
 
-    def __init__(self, train: DataFrame, n_fits: int = 1) -> None:
-        self.spark = train.sparkSession
-        self.train = materialize(bare_ratings(train))
-        self.codes, (self.n_ratings, largest_rating) = concurrently(
-            self.spark,
-            lambda: materialize(self._assign_codes()),
-            self.train.selectExpr("count(*)", "zeroifnull(max(abs(rating)))").first,
-        )
-        hot = self.codes.where(F.col("n_ratings") > RATINGS_PER_TASK.get(self.spark))
-        self.suits_mllib = largest_rating <= MAX_MLLIB_RATING and hot.count() == 0
-        if self.suits_mllib:
-            self.coded = materialize(self._encode()) if n_fits > 1 else self._encode()
-
-    def fit(self, settings: AlsSettings) -> FactorModel:
-        """Fit an explicit-feedback model. Fits with equal rank and seed have the same start."""
-        if not self.n_ratings:
-            return FactorModel(empty_table(self.spark, FACTOR_SCHEMA), settings)
-        if self.suits_mllib:
-            return self._fit_with_mllib(settings)
-        *_, model = alternate(self.train, settings)
-        return model
-
-    def _assign_codes(self) -> DataFrame:
-        """Number the ids within hash buckets and interleave the buckets, to avoid a global sort."""
-        ids = degrees(self.train).withColumn("bucket", part_of(CODE_BUCKETS, "id"))
-        number = F.row_number().over(Window.partitionBy("side", "bucket").orderBy("id"))
-        return ids.withColumn("code", (number - 1) * CODE_BUCKETS + F.col("bucket"))
-
-    def _encode(self) -> DataFrame:
-        coded = self.train
-        for side, key in zip(SIDES, SkewedKey.measure_each(self.train, *RATING_KEY)):
-            codes = of_side(self.codes, side).select(side.id, F.col("code").alias(side.name))
-            coded = lookup(coded, codes, key)
-        return coded.select(USERS.name, ITEMS.name, "rating")
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> FactorModel:
-        n_blocks = self._block_count()
-        # The model is symmetric, but MLlib starts from random vectors for what it calls users.
-        # Starting from the items converges sooner: the popular ones align all users at once.
-        fitted = ALS(
-            rank=settings.rank,
-            regParam=settings.reg,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            userCol=ITEMS.name,
-            itemCol=USERS.name,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-        ).fit(self.coded)
-        by_code = union_all(
-            vectors.selectExpr(f"'{side.name}' AS side", "id AS code", "features")
-            for side, vectors in ((ITEMS, fitted.userFactors), (USERS, fitted.itemFactors))
-        )
-        factors = self.codes.join(by_code, ["side", "code"]).drop("code", "bucket")
-        return FactorModel(materialize(factors), settings)
-
-    def _block_count(self) -> int:
-        worthwhile = math.ceil(self.n_ratings / MIN_RATINGS_PER_BLOCK)
-        needed = math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK)
-        return max(needed, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+def fit(blocks: RatingBlocks, settings: AlsSettings) -> FactorModel:
+    """Fit an explicit-feedback model. Any number of fits may share the blocks, also at once."""
+    (model,) = alternate(blocks, settings, [settings.iterations])
+    return model
 
 
 def train_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit one factor model."""
-    return AlsTrainer(train).fit(settings)
+    """Fit one factor model. The blocks are packed while the first iterations are being planned."""
+    with blocked(train) as blocks:
+        _, model = concurrently(blocks.spark, blocks.packed.count, lambda: fit(blocks, settings))
+    return model
 
 
 def train_for_requests(holdout: HoldOut, iterations: int | None = None) -> FactorModel:
@@ -135,11 +64,10 @@ def als_parameter_search(
 ) -> DataFrame:
     """Held-out and training RMSE for each rank and regularization; ``is_best`` marks the winner."""
     grid = [AlsSettings(rank, reg) for rank in ranks for reg in regs]
-    spark = holdout.train.sparkSession
-    trainer, ratings = concurrently(
-        spark, lambda: AlsTrainer(holdout.train, len(grid)), lambda: _labeled_ratings(holdout)
-    )
-    scores = union_all(map_concurrently(spark, lambda one: _score(trainer.fit(one), ratings), grid))
+    spark, ratings = holdout.train.sparkSession, _labeled_ratings(holdout)
+    with blocked(holdout.train) as blocks:
+        rows = map_concurrently(spark, lambda one: _score(fit(blocks, one), ratings), grid)
+    scores = union_all(rows)
     standing = F.struct("rmse", "rank", "reg")
     is_best = standing.eqNullSafe(scores.agg(F.min(standing)).scalar())
     return scores.select("rank", "reg", "n_scored", "rmse", "train_rmse", is_best.alias("is_best"))
@@ -152,10 +80,9 @@ def als_convergence(
 ) -> DataFrame:
     """The regularized training ``loss`` and both RMSEs at several points of one fit."""
     ratings = _labeled_ratings(holdout)
-    models = alternate(holdout.train, replace(settings, iterations=max(iterations)))
-    trace = union_all(
-        _score(model, ratings) for model in models if model.settings.iterations in iterations
-    )
+    with blocked(holdout.train) as blocks:
+        models = alternate(blocks, settings, iterations)
+        trace = union_all(_score(model, ratings) for model in models)
     return trace.select("iterations", "n_scored", "loss", "train_rmse", "rmse")
 
 

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.functions.ridge import Ridge
 from tastemesh.functions.vectors import dot, ridge_fit, seeded_vector, unit
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import degrees, of_side, overall_mean
@@ -14,6 +15,7 @@ from tastemesh.plans.lineage import materialize
 from tastemesh.plans.nearest import top_dot_products
 from tastemesh.plans.skew import SkewedKey, lookup
 from tastemesh.schema import ITEMS, RATING_KEY, SIDES, USERS, Side
+from tastemesh.shipping import ship_package
 from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.tables import replace_output, single_row
 
@@ -39,6 +41,11 @@ class AlsSettings:
         if self.iterations < 1:
             raise ValueError(f"a fit needs at least one iteration, not {self.iterations}")
 
+    @property
+    def ridge(self) -> Ridge:
+        """The regression that gives one id's vector."""
+        return Ridge(self.rank, self.reg)
+
     @classmethod
     def for_requests(cls, n_requests: int) -> Self:
         """The default settings for a job with this many distinct requests."""
@@ -113,16 +120,16 @@ class FactorModel:
         cosine = "greatest(-1D, least(1D, score)) AS cosine"
         return nearest.selectExpr("query_id AS item_id", "rank", "target_id AS neighbor_id", cosine)
 
-    def solve(self, side: Side, ratings: DataFrame, key: SkewedKey | None = None) -> DataFrame:
+    def solve(self, side: Side, ratings: DataFrame) -> DataFrame:
         """Factors for one side's ids in ``ratings`` that best fit the other side's vectors.
 
         This is one half-step of alternating least squares. Ratings of unknown ids are ignored.
-        ``key`` names the hot ids of the other side, if they have been measured.
         """
+        ship_package(ratings.sparkSession)
         fixed = ITEMS if side == USERS else USERS
-        fit = ridge_fit(f"{fixed.name}_features", "rating", self.settings.rank, self.settings.reg)
+        fit = ridge_fit(f"{fixed.name}_features", "rating", self.settings.ridge)
         return (
-            lookup(ratings, self.vectors(fixed), key or fixed.id)
+            lookup(ratings, self.vectors(fixed), fixed.id)
             .groupBy(F.lit(side.name).alias("side"), F.col(side.id).alias("id"))
             .agg(F.count("*").alias("n_ratings"), fit.alias("features"))
         )

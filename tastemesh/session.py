@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +32,19 @@ def build_session(
     """Start or join a session. The library also runs in any session that the caller builds."""
     settings = {**RECOMMENDED_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def without_replanning(frame: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session that has adaptive execution turned off.
+
+    A long chain of stages with fixed partitions gains nothing from being planned anew after each.
+    The original session is left alone, since other threads may be using it.
+    """
+    spark, view = frame.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    frame.createTempView(view)
+    try:
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        return session.table(view)
+    finally:
+        spark.catalog.dropTempView(view)

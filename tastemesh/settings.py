@@ -25,11 +25,12 @@ SMALL_INPUT_BYTES = Setting("spark.tastemesh.smallInputBytes", 8 * 1024 * 1024)
 # The most pairs that one task unpacks and aggregates, if its memory allows that many.
 PAIRS_PER_TASK = Setting("spark.tastemesh.pairsPerTask", 4_000_000)
 
-# An LSH bucket with more distinct sets than this is searched by the exact prefix join.
+# An LSH bucket with more distinct sets than this is searched by the exact prefix join, and the
+# sets that share a token with so many are counted in classes.
 CROWDED_BUCKET = Setting("spark.tastemesh.crowdedBucket", 256)
 
-# In a factorization, a user or item with more ratings than this is summed up by several tasks.
-RATINGS_PER_TASK = Setting("spark.tastemesh.ratingsPerTask", 10_000_000)
+# A factorization works on blocks of about this many ratings, and splits a user who has more.
+RATINGS_PER_TASK = Setting("spark.tastemesh.ratingsPerTask", 1_000_000)
 
 # Vectors in one cell of the nearest-vector search.
 VECTORS_PER_CELL = Setting("spark.tastemesh.vectorsPerCell", 512)

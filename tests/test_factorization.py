@@ -93,9 +93,7 @@ def test_large_jobs_get_more_iterations():
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_planted_matrix_is_recovered_with_and_without_a_hot_id(request, session):
     split = planted_split(request.getfixturevalue(session))
-    trainer = als.AlsTrainer(split.train)
-    assert trainer.suits_mllib == (session == "spark")
-    predictions = by_key(trainer.fit(AlsSettings()).predict(split.requests))
+    predictions = by_key(als.train_als(split.train).predict(split.requests))
     truth = by_key(split.truth)
     assert predictions.keys() == truth.keys()
     assert brute_force.rmse(predictions, truth) < 0.3 * statistics.pstdev(truth.values())
