@@ -17,6 +17,9 @@ MIN_WEIGHT = 1e-9
 MIN_VARIANCE_SHARE = 1e-5
 SAFE_SQUARES = "BETWEEN 1e-100 AND 1e100"
 
+# Ratings that span this share of their largest magnitude are as safe to sum as plain ones.
+AMPLE_RANGE_SHARE = 0.125
+
 
 def moment_terms(a: str, b: str) -> dict[str, Column]:
     """What two columns of aligned ratings add to each of ``MOMENTS``; 0 if either is null."""
@@ -51,6 +54,18 @@ def is_well_conditioned(side: str, squares: str) -> Column:
     return F.expr(f"{squares} {SAFE_SQUARES} AND {_spread(side)} > {noise}")
 
 
+def has_telling_range(side: str) -> Column:
+    """Whether a side's extremes lie so far apart that its variance survives rounding errors.
+
+    Unlike ``is_well_conditioned``, this reads no sum. It gives the same answer in whatever order
+    the ratings were added, so two passes over a pair always agree on it.
+    """
+    square = f"greatest(min_{side} * min_{side}, max_{side} * max_{side})"
+    share = f"least({2 * MIN_VARIANCE_SHARE} * n_shared, {AMPLE_RANGE_SHARE**2}D)"
+    spans = f"(max_{side} - min_{side}) * (max_{side} - min_{side}) > {share} * {square}"
+    return F.expr(f"{square} {SAFE_SQUARES} AND {spans}")
+
+
 def pearson() -> Column:
     """The correlation that a row's ``MOMENTS`` describe, if neither side is constant."""
     covariance = "n_shared * sum_ab - sum_a * sum_b"

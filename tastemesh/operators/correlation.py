@@ -1,17 +1,17 @@
 """Pearson correlation between users or between items, over the entries that they share."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import is_finite
 from tastemesh.functions.pearson import (
     MOMENTS,
+    has_telling_range,
     is_constant,
     is_plain,
-    is_well_conditioned,
     moment_sums,
     moment_terms,
     pearson,
@@ -19,10 +19,10 @@ from tastemesh.functions.pearson import (
 )
 from tastemesh.operators.ratings import as_entries, bare_ratings
 from tastemesh.plans.branches import union_all
+from tastemesh.plans.hubs import HubPairing
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import (
     is_anchor,
-    pair_totals,
     shared_tokens,
     token_pairs,
     with_anchors,
@@ -31,6 +31,8 @@ from tastemesh.plans.pairing import (
 from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import Side
 
+WEIGHED_MOMENTS = ["id_a", "id_b", *MOMENTS, "mean_a", "mean_b", "similarity"]
+
 
 def co_ratings(ratings: DataFrame, side: Side) -> DataFrame:
     """For every two ids of a side and every entry they share: ``rating_a`` and ``rating_b``."""
@@ -41,47 +43,68 @@ def co_ratings(ratings: DataFrame, side: Side) -> DataFrame:
     )
 
 
+def is_delicate() -> Column:
+    """Aggregate: whether an id has a rating with which sums might cancel or overflow."""
+    return F.bool_or(~is_plain("rating"))
+
+
 @dataclass(frozen=True)
 class Weigher:
     """Turns the moments of pairs into weights, for ratings of any size and precision.
 
+    The entries of an id carry the flag ``delicate``. A pair is *doubtful* if the shared ratings of
+    a delicate id are huge, tiny or nearly equal. All other pairs are weighed from their sums in the
+    task that adds them up. A second look at the pairs of delicate ids finds the doubtful ones,
+    which alone are stored and computed again from their ratings.
+
     Attributes:
-        entries: The ``(id, token, rating)`` rows that the moments were summed from.
-        are_plain: Whether no pair of them can be ill-conditioned, so that none is looked for.
+        entries: The ``(id, token, rating)`` rows that the moments are summed from.
+        flags: The flags that pairs have to carry; none if no id is delicate.
     """
 
     entries: DataFrame
-    are_plain: bool
+    flags: tuple[str, ...]
 
     @classmethod
     def of(cls, entries: DataFrame) -> Self:
-        return cls(entries, entries.where(~is_plain("rating")).count() == 0)
-
-    def with_weights(self, moments: DataFrame) -> DataFrame:
-        """Add ``mean_a`` and ``mean_b`` over the shared entries, and the ``similarity``.
-
-        The few pairs whose sums cancel or overflow are computed again from their ratings.
-        """
+        are_plain = entries.where(~is_plain("rating")).count() == 0
+        return cls(entries, () if are_plain else ("delicate_a", "delicate_b"))
+
+    def weigh(
+        self, streams: Sequence[PairStream], min_shared: int = 2, carry: Sequence[Column | str] = ()
+    ) -> Iterator[tuple[PairStream, DataFrame]]:
+        """Disjoint parts of the weights of anchored streams, each after a stream with its pairs."""
+
+        def moments(stream: PairStream) -> DataFrame:
+            summed = _anchored_moments(stream, *carry, *self.flags)
+            return summed.where(F.col("n_shared") >= min_shared)
+
+        for stream in streams:
+            yield stream, self.from_sums(moments(stream))
+            if self.flags:
+                delicate = stream.involving("delicate")
+                yield from ((delicate, part) for part in self.from_ratings(moments(delicate)))
+
+    def from_sums(self, moments: DataFrame) -> DataFrame:
+        """The pairs that are not doubtful, with ``mean_a``, ``mean_b`` and ``similarity``."""
+        if self.flags:
+            moments = moments.where(~_is_doubtful())
+        means = (f"if(min_{x} = max_{x}, min_{x}, sum_{x} / n_shared) AS mean_{x}" for x in "ab")
         similarity = F.when(is_constant("a") | is_constant("b"), 0.0).otherwise(pearson())
         # The generator keeps later filters from being pushed into the formula. Each would get a
         # copy of it, and the generated method would outgrow what the JVM compiles.
-        from_sums = [
-            *(F.expr(f"sum_{side} / n_shared AS mean_{side}") for side in "ab"),
-            F.explode(F.array(similarity)).alias("similarity"),
-        ]
-        if self.are_plain:
-            return moments.select("*", *from_sums)
-        moments = materialize(moments)
-        are_sound = _has_sound_sums("a") & _has_sound_sums("b")
-        recomputed = (
-            _shared_ratings(moments.where(~are_sound), self.entries)
-            .groupBy(*moments.columns)
-            .agg(
-                *(F.expr(f"sum(rating_{side} / n_shared) AS mean_{side}") for side in "ab"),
-                rescaled_pearson("rating_a", "rating_b").alias("similarity"),
-            )
-        )
-        return moments.where(are_sound).select("*", *from_sums).unionByName(recomputed)
+        generated = F.explode(F.array(similarity)).alias("similarity")
+        return moments.select("*", *map(F.expr, means), generated)
+
+    def from_ratings(self, moments: DataFrame) -> list[DataFrame]:
+        """The same for the doubtful pairs: one frame, or none if there is no such pair."""
+        doubtful = materialize(moments.where(_is_doubtful()))
+        if doubtful.isEmpty():
+            return []
+        means = (F.expr(f"sum(rating_{x} / n_shared) AS mean_{x}") for x in "ab")
+        similarity = rescaled_pearson("rating_a", "rating_b").alias("similarity")
+        shared = shared_tokens(_with_id_totals(doubtful, self.entries), self.entries)
+        return [shared.groupBy(*moments.columns).agg(*means, similarity)]
 
 
 def similarities(moments: DataFrame, side: Side) -> DataFrame:
@@ -91,22 +114,42 @@ def similarities(moments: DataFrame, side: Side) -> DataFrame:
 
 
 def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
-    """``(id_a, id_b)``, ``MOMENTS`` and weights of every pair that shares ``min_shared`` entries.
+    """The ``WEIGHED_MOMENTS`` of every pair that shares ``min_shared`` entries.
 
     A single shared entry says nothing about correlation. Unless such pairs are asked for, they are
-    mostly never formed: the raters of an item that everybody rated are not paired through it.
+    mostly never formed: the raters of an item that everybody rated are not paired through it. If
+    they are, those that share only such a hub are listed without being aggregated.
     """
     entries = _stored_entries(ratings, side)
     if min_shared <= 1:
-        moments = pair_totals(entries, _rating_moments())
+        pairing = HubPairing.of(entries, "rating", delicate=is_delicate())
+        streams, parts = pairing.streams, [_lone_weights(pairing.lone_pairs(["rating"]))]
     else:
-        anchored = with_anchors(entries, "rating").where(F.col("size") >= min_shared).drop("size")
-        streams = pair_streams(materialize(anchored).withColumn("passive", is_anchor()))
-        moments = union_all(map(anchored_moments, streams)).drop("tile", "common_a", "common_b")
-    return Weigher.of(entries).with_weights(moments.where(F.col("n_shared") >= min_shared))
+        anchored = with_anchors(entries, "rating", delicate=is_delicate())
+        anchored = materialize(anchored.where(F.col("size") >= min_shared).drop("size"))
+        streams, parts = pair_streams(anchored.withColumn("passive", is_anchor())), []
+    parts += [weights for _, weights in Weigher.of(entries).weigh(streams, min_shared)]
+    return union_all(part.select(WEIGHED_MOMENTS) for part in parts)
 
 
-def anchored_moments(stream: PairStream, *carry: Column) -> DataFrame:
+def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFrame:
+    """``pair_moments`` for the given distinct pairs only, such as ``(item_a, item_b)``."""
+    entries = _stored_entries(ratings, side)
+    weigher = Weigher.of(entries)
+    listed = materialize(pairs.select(*side.pair_names.values()).toDF("id_a", "id_b"))
+    listed = _with_id_totals(listed, entries, is_delicate().alias("delicate"))
+
+    def moments(chosen: DataFrame) -> DataFrame:
+        shared = shared_tokens(chosen, entries)
+        return shared.groupBy("id_a", "id_b", *weigher.flags).agg(*_rating_moments())
+
+    parts = [weigher.from_sums(moments(listed))]
+    if weigher.flags:
+        parts += weigher.from_ratings(moments(listed.where("delicate_a OR delicate_b")))
+    return union_all(parts).select(WEIGHED_MOMENTS)
+
+
+def _anchored_moments(stream: PairStream, *carry: Column | str) -> DataFrame:
     """The moments of pairs whose anchors were passive, with a common anchor added back.
 
     Its two ratings are kept as ``common_a`` and ``common_b``, and so are the ``carry`` values.
@@ -121,22 +164,20 @@ def anchored_moments(stream: PairStream, *carry: Column) -> DataFrame:
     return paired.withColumns(amended)
 
 
-def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFrame:
-    """``pair_moments`` for the given distinct pairs only, such as ``(item_a, item_b)``."""
-    entries = _stored_entries(ratings, side)
-    listed = materialize(pairs.select(*side.pair_names.values()).toDF("id_a", "id_b"))
-    moments = _shared_ratings(listed, entries).groupBy("id_a", "id_b").agg(*_rating_moments())
-    return Weigher.of(entries).with_weights(moments)
+def _lone_weights(pairs: DataFrame) -> DataFrame:
+    """With a single shared entry, the means are its ratings and the weight is 0."""
+    weights = {"mean_a": F.col("rating_a"), "mean_b": F.col("rating_b"), "similarity": F.lit(0.0)}
+    return pairs.withColumns(moment_terms("rating_a", "rating_b") | weights)
 
 
-def _shared_ratings(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    sizes = entries.groupBy("id").agg(F.count("*").alias("size"))
-    return shared_tokens(materialize(with_both_ends(pairs, sizes)), entries)
+def _with_id_totals(pairs: DataFrame, entries: DataFrame, *totals: Column) -> DataFrame:
+    sized = entries.groupBy("id").agg(F.count("*").alias("size"), *totals)
+    return materialize(with_both_ends(pairs, sized))
 
 
-def _has_sound_sums(side: str) -> Column:
-    squares = f"sum_{side}{side}"
-    return is_constant(side) & is_finite(squares) | is_well_conditioned(side, squares)
+def _is_doubtful() -> Column:
+    a, b = (F.col(f"delicate_{x}") & ~is_constant(x) & ~has_telling_range(x) for x in "ab")
+    return a | b
 
 
 def _stored_entries(ratings: DataFrame, side: Side) -> DataFrame:

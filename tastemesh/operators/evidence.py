@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.correlation import Weigher, anchored_moments
+from tastemesh.operators.correlation import Weigher, is_delicate
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
 from tastemesh.plans.branches import concurrently, union_all
@@ -30,8 +30,9 @@ def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFr
     entries = as_entries(ratings, side, "rating").unionByName(
         as_entries(requests, side, F.lit(True).alias("probe")), allowMissingColumns=True
     )
+    totals = {"n_ratings": F.count("rating"), "delicate": is_delicate()}
     flagged = (
-        with_anchors(entries, "rating", "probe", n_ratings=F.count("rating"))
+        with_anchors(entries, "rating", "probe", **totals)
         .where("n_ratings > 1")
         .withColumns({"passive": is_anchor(), "bystander": F.expr("n_ratings = size")})
     )
@@ -40,7 +41,9 @@ def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFr
         lambda: pair_streams(materialize(flagged.drop("size", "n_ratings"))),
         lambda: Weigher.of(as_entries(ratings, side, "rating")),
     )
-    evidence = union_all(_weighed_meetings(stream, weigher) for stream in streams)
+    anchor = F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor")
+    weighed = weigher.weigh(streams, carry=[anchor, "anchor_probe_a", "anchor_probe_b"])
+    evidence = union_all(_weighed_meetings(stream, weights) for stream, weights in weighed)
     names = {"id": side.id, "token": side.other}
     return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
@@ -61,7 +64,7 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
     )
 
 
-def _weighed_meetings(stream: PairStream, weigher: Weigher) -> DataFrame:
+def _weighed_meetings(stream: PairStream, weights: DataFrame) -> DataFrame:
     """Attach each pair's weight to the tokens that one of the two asks for and the other rated."""
     probes = stream.probes.select(*TILE_PAIR, "token", "rating_a", "rating_b")
     probes = probes.toDF(*(f"probe_{name}" for name in probes.columns))
@@ -69,7 +72,7 @@ def _weighed_meetings(stream: PairStream, weigher: Weigher) -> DataFrame:
         probes = probes.hint("shuffle_hash")
     same_pair = [F.col(name) == F.col(f"probe_{name}") for name in TILE_PAIR]
     return (
-        _weights_by_use(stream, weigher)
+        _weights_by_use(weights)
         .join(probes, [*same_pair, F.col("anchor_asker").isNull()], "left")
         .where("anchor_asker IS NOT NULL OR probe_token IS NOT NULL")
         .withColumn("a_asks", F.expr("coalesce(anchor_asker = id_a, probe_rating_a IS NULL)"))
@@ -84,21 +87,14 @@ def _weighed_meetings(stream: PairStream, weigher: Weigher) -> DataFrame:
     )
 
 
-def _weights_by_use(stream: PairStream, weigher: Weigher) -> DataFrame:
+def _weights_by_use(weights: DataFrame) -> DataFrame:
     """Each nonzero weight once for the pair's probes, with a null ``anchor_asker``.
 
     A request for the pair's common anchor is passive and so forms no probe. The weight is repeated
     for each of the two ids that makes such a request, with that id as ``anchor_asker``.
     """
-    moments = anchored_moments(
-        stream,
-        F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor"),
-        F.col("anchor_probe_a"),
-        F.col("anchor_probe_b"),
-    )
     return (
-        weigher.with_weights(moments.where("n_shared > 1"))
-        .where("similarity != 0")
+        weights.where("similarity != 0")
         .selectExpr("*", "stack(3, NULL, id_a, id_b) AS anchor_asker")
         .where("""
             anchor_asker IS NULL

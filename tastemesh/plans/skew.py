@@ -36,9 +36,12 @@ class SkewedKey:
 
     @classmethod
     def measure(cls, rows: DataFrame, *columns: str, above: int | None = None) -> Self:
+        """``count``, unless the input is so small that no key's rows can burden a task."""
+        return cls(columns) if is_small(rows) else cls.count(rows, *columns, above=above)
+
+    @classmethod
+    def count(cls, rows: DataFrame, *columns: str, above: int | None = None) -> Self:
         """Count the rows per key now, and keep the keys with more than ``above``."""
-        if is_small(rows):
-            return cls(columns)
         hot = (
             rows.groupBy(F.xxhash64(*columns).alias("key_hash"))
             .count()

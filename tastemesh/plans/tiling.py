@@ -14,11 +14,11 @@ pre-aggregated where they are unpacked, and their partial totals are shuffled.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.plans.lineage import materialize
@@ -47,14 +47,39 @@ class PairStream:
     the lower id and ``_b`` for the higher.
 
     Attributes:
-        pairs: The meetings of two regular entries.
-        probes: The meetings of a probe with a regular entry, if there are probes.
+        columns: Those of the entries in a cell.
+        met: Regular cells, two at a time.
+        probed: Cells of probes with regular cells, if there are probes.
         is_bounded: Whether a tile is small enough for a hash table that cannot spill.
+        mark: If given, a boolean column that at least one of two entries must have set.
     """
 
-    pairs: DataFrame
-    probes: DataFrame | None
+    columns: Sequence[str]
+    met: DataFrame
+    probed: DataFrame | None
     is_bounded: bool
+    mark: str | None = None
+
+    @property
+    def pairs(self) -> DataFrame:
+        """The meetings of two regular entries."""
+        pairs = self._unpack(self.met).where("_across_blocks OR id_l < id_r")
+        return _by_id(pairs, self.columns)
+
+    @property
+    def probes(self) -> DataFrame:
+        """The meetings of a probe with a regular entry."""
+        return _by_id(self._unpack(self.probed), self.columns)
+
+    def involving(self, mark: str) -> Self:
+        """Only the meetings with a marked entry. Two cells without any are not unpacked."""
+        return replace(self, mark=mark)
+
+    def _unpack(self, met: DataFrame) -> DataFrame:
+        if not (mark := self.mark):
+            return _unpack(met, self.columns)
+        met = met.where(f"array_max(cell_l.{mark}) OR array_max(cell_r.{mark})")
+        return _unpack(met, self.columns).where(f"{mark}_l OR {mark}_r")
 
 
 def pair_streams(entries: DataFrame) -> list[PairStream]:
@@ -75,15 +100,15 @@ def pair_streams(entries: DataFrame) -> list[PairStream]:
     layout = _Tiling.plan(flagged) or _Grids()
     cells = materialize(layout.pack(flagged, columns))
 
-    pairs = [
-        _by_id(_unpack(met, columns).where("_across_blocks OR id_l < id_r"), columns)
-        for met in layout.meetings(cells, probing=False)
-    ]
-    probes = [None] * len(pairs)
-    if "probe" in given:
-        probed = layout.meetings(cells, probing=True)
-        probes = [_by_id(_unpack(met, columns), columns) for met in probed]
-    return list(map(PairStream, pairs, probes, [isinstance(layout, _Tiling), False]))
+    met = layout.meetings(cells, probing=False)
+    probed = layout.meetings(cells, probing=True) if "probe" in given else [None] * len(met)
+    are_bounded = [isinstance(layout, _Tiling), False]
+    return [PairStream(columns, *parts) for parts in zip(met, probed, are_bounded)]
+
+
+def cell_size(spark: SparkSession) -> int:
+    """So many entries that the pairs of two such cells fit a task."""
+    return min(math.isqrt(pair_capacity(spark)), MAX_CELL_ENTRIES)
 
 
 @dataclass(frozen=True)
@@ -177,8 +202,8 @@ class _Grids:
 
     def pack(self, flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Cells so small that the pairs of two fit a task. Tokens without a pair get none."""
-        cell_size = min(math.isqrt(pair_capacity(flagged.sparkSession)), MAX_CELL_ENTRIES)
-        n_parts = F.transform("by_kind", lambda count: F.ceil(count / cell_size))
+        size = cell_size(flagged.sparkSession)
+        n_parts = F.transform("by_kind", lambda count: F.ceil(count / size))
         grids = _pairs_per_token(flagged).where("n_pairs > 0").withColumn("_n_parts", n_parts)
         block = part_of(F.get("_n_parts", _kind()), "id") * N_KINDS + _kind()
         return (
