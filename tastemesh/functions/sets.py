@@ -42,13 +42,14 @@ def reaches(n_intersection: Column, n_union: Column, threshold: float) -> Column
 def may_reach(threshold: float) -> Column:
     """False only for a pair of sets that cannot reach the threshold.
 
-    Reads ``size`` and ``BITMAP_WORDS`` with the suffixes ``_a`` and ``_b``. Every bit in which
-    the bitmaps differ proves a token that only one set has (Sandes, Teodoro and Melo, 2020).
+    Reads ``size``, ``BITMAP_WORDS`` and the ``n_tokens`` in the bitmap, suffixed ``_a`` and ``_b``.
+    Every bit in which the bitmaps differ proves a token that only one set has (Sandes, Teodoro and
+    Melo, 2020).
     """
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    n_a, n_b = F.col("n_tokens_a"), F.col("n_tokens_b")
     differing = F.expr(" + ".join(f"bit_count({word}_a ^ {word}_b)" for word in BITMAP_WORDS))
-    most_shared = F.least(size_a, size_b, F.shiftright(size_a + size_b - differing, 1))
-    return reaches(most_shared, size_a + size_b - most_shared, threshold)
+    most_shared = F.least(n_a, n_b, F.shiftright(n_a + n_b - differing, 1))
+    return reaches(most_shared, F.col("size_a") + F.col("size_b") - most_shared, threshold)
 
 
 def overlap_columns() -> list[Column]:

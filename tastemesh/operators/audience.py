@@ -13,15 +13,14 @@ from tastemesh.functions.minhash import DEFAULT_BANDING, Banding
 from tastemesh.functions.numeric import total
 from tastemesh.functions.sets import overlap_columns, reaches
 from tastemesh.operators.evaluation import confusion
+from tastemesh.operators.overlap_classes import OverlapClasses
 from tastemesh.operators.ratings import as_entries, interactions, unordered_pairs
 from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import concurrently, map_concurrently
-from tastemesh.plans.components import connected_components
-from tastemesh.plans.copies import pairs_in_link
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import pair_totals, shared_tokens, with_both_ends
+from tastemesh.plans.pairing import shared_tokens, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
-from tastemesh.plans.skew import lookup, with_totals
+from tastemesh.plans.skew import with_totals
 from tastemesh.schema import ITEM_PAIR, ITEMS, USERS
 
 THRESHOLD = 0.5
@@ -57,14 +56,10 @@ def similar_users(rows: DataFrame, threshold: float = THRESHOLD, min_items: int
 def pair_jaccard(rows: DataFrame) -> DataFrame:
     """The overlap of every two items that share a rater.
 
-    The result is quadratic in the number of items of the most active user.
+    The result is quadratic in the number of items of the most active user. Overlaps are computed
+    between classes of items, and the pairs are spelled out last.
     """
-    members = materialize(as_entries(interactions(rows), ITEMS))
-    entries = materialize(with_totals(members, "id", size=F.count("*")))
-    counted = pair_totals(
-        entries, [F.count("*").alias("n_intersection")], carry=["size_a", "size_b"]
-    )
-    return _item_overlaps(counted)
+    return _item_overlaps(OverlapClasses.of(rows, ITEMS).all_overlaps())
 
 
 def listed_pair_jaccard(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -98,28 +93,26 @@ def identical_audiences(rows: DataFrame) -> DataFrame:
 
 def similar_item_clusters(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(item_id, cluster_id, cluster_size)`` for items that are chained by similar audiences."""
-    family = SetFamily.of(rows, ITEMS)
-    roots = connected_components(family.exact_links(threshold)).withColumnRenamed("id", "leader")
-    labeled = materialize(
-        lookup(family.sets.select("id", "leader"), roots, "leader", "left").selectExpr(
-            "id AS item_id", "coalesce(root, leader) AS cluster_id"
-        )
-    )
-    return with_totals(labeled, "cluster_id", cluster_size=F.count("*")).where("cluster_size > 1")
+    clusters = OverlapClasses.of(rows, ITEMS).clusters(threshold)
+    labeled = materialize(clusters.toDF("item_id", "cluster_id"))
+    return with_totals(labeled, "cluster_id", cluster_size=F.count("*"))
 
 
 def threshold_sweep(
     rows: DataFrame, pairs: DataFrame, percentages: Sequence[int] = (30, 40, 50, 60, 70, 80, 90)
 ) -> DataFrame:
-    """Per Jaccard threshold: precision and recall of the similar pairs against listed pairs."""
-    family = SetFamily.of(rows, ITEMS)
-    links, listed = concurrently(
+    """Per Jaccard threshold: precision and recall of the similar pairs against listed pairs.
+
+    Only the listed pairs are scored one by one. The similar ones are counted by classes.
+    """
+    members = materialize(interactions(rows))
+    found, listed = concurrently(
         rows.sparkSession,
-        lambda: family.exact_links(min(percentages) / 100),
-        lambda: _listed_overlaps(family.members, pairs),
+        lambda: OverlapClasses.of(members, ITEMS).pair_counts(min(percentages) / 100),
+        lambda: _listed_overlaps(as_entries(members, ITEMS), pairs),
     )
     n_intersection, n_union = F.col("n_intersection"), F.col("n_union")
-    tallies = links.select(n_intersection, n_union, pairs_in_link().alias("found")).unionByName(
+    tallies = found.withColumnRenamed("n_pairs", "found").unionByName(
         listed.select(n_intersection, n_union, F.lit(1).alias("listed")), allowMissingColumns=True
     )
 

@@ -11,7 +11,7 @@ from tastemesh.functions.minhash import (
     agreement,
 )
 from tastemesh.operators.ratings import unordered_pairs, with_both_ids
-from tastemesh.plans.copies import expand_links, leaders, self_links, with_leaders
+from tastemesh.plans.copies import expand_dense_links, leaders, self_links, with_leaders
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, with_both_ends
 from tastemesh.plans.skew import SkewedKey, cluster, every_part, with_totals
@@ -45,7 +45,7 @@ def lsh_candidates(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) ->
         carry=["n_copies_a", "n_copies_b"],
     )
     links = between_groups.unionByName(self_links(grouped, F.lit(banding.n_bands).alias("n_bands")))
-    return expand_links(links, grouped).withColumnsRenamed(ITEMS.pair_names)
+    return expand_dense_links(links, grouped).withColumnsRenamed(ITEMS.pair_names)
 
 
 def with_bands(signed: DataFrame, banding: Banding) -> DataFrame:

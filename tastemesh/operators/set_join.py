@@ -36,7 +36,7 @@ from tastemesh.plans.skew import SkewedKey, cluster, fan_out, lookup, with_total
 from tastemesh.schema import Side
 from tastemesh.settings import CROWDED_BUCKET
 
-SUMMARY = ["id", "size", "n_copies", *BITMAP_WORDS]
+SUMMARY = ["id", "size", "n_tokens", "n_copies", *BITMAP_WORDS]
 PAIR_FACTS = ["size_a", "size_b", "n_copies_a", "n_copies_b"]
 CANDIDATE = ["id_a", "id_b", *PAIR_FACTS]
 
@@ -50,9 +50,11 @@ class SetFamily:
 
     Attributes:
         side: Whose sets these are.
-        members: One ``(id, token)`` row per element.
+        members: One ``(id, token)`` row per element. Elements that are left out of it still count
+            in a set's size, as if no other set had them.
         by_id: The sets that are too large for one task.
-        sets: One row per set: ``size``, bitmap, ``leader``, ``n_copies`` and any ``signature``.
+        sets: One row per set: ``size``, ``leader``, ``n_copies``, any ``signature``, and the
+            bitmap and number ``n_tokens`` of its members.
     """
 
     side: Side
@@ -71,8 +73,8 @@ class SetFamily:
         if hashes:
             summary.append(hashes.signature("token").alias("signature"))
         summaries = members.groupBy("id").agg(*summary).where(F.col("size") >= min_size)
-        sets = materialize(with_leaders(summaries, "fingerprint").drop("fingerprint"))
-        return cls(side, members, by_id, sets)
+        sets = with_leaders(summaries, "fingerprint").withColumn("n_tokens", F.col("size"))
+        return cls(side, members, by_id, materialize(sets.drop("fingerprint")))
 
     def pairs(self, links: DataFrame) -> DataFrame:
         """All pairs behind the links, under this side's names such as ``item_a < item_b``."""
@@ -84,12 +86,15 @@ class SetFamily:
 
     def self_overlaps(self) -> DataFrame:
         """The links within groups, with ``size_a``, ``size_b`` and ``n_intersection``."""
-        sizes = (F.col("size").alias(name) for name in ("size_a", "size_b", "n_intersection"))
-        return self_links(self.sets, *sizes)
+        sizes = (F.col("size").alias(name) for name in ("size_a", "size_b"))
+        return self_links(self.sets, *sizes, F.col("n_tokens").alias("n_intersection"))
 
-    def exact_links(self, threshold: float) -> DataFrame:
-        """Every link that reaches the threshold."""
-        prefixes = self._prefixes(leaders(self.sets), threshold)
+    def exact_links(self, threshold: float, max_frequency: int | None = None) -> DataFrame:
+        """Every link that reaches the threshold.
+
+        With ``max_frequency``, two groups must also share a token that at most so many groups have.
+        """
+        prefixes = self._prefixes(leaders(self.sets), threshold, max_frequency)
         return self._verify(_prefix_candidates(prefixes, prefixes, threshold), threshold)
 
     def exact_pairs_between(self, own: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
@@ -136,7 +141,9 @@ class SetFamily:
             candidates = candidates.unionByName(banded.select(*CANDIDATE))
         return self._verify(candidates, threshold)
 
-    def _prefixes(self, sets: DataFrame, threshold: float) -> DataFrame:
+    def _prefixes(
+        self, sets: DataFrame, threshold: float, max_frequency: int | None = None
+    ) -> DataFrame:
         """The entries that prefix filtering needs (Xiao, Wang, Lin and Yu, 2008).
 
         With tokens ordered from rare to common, two similar sets must share one of the first few.
@@ -149,6 +156,8 @@ class SetFamily:
         # An entry's ``rest`` counts it and the more common tokens of its set. That is the most
         # that two sets can share if this is the first token that they share.
         entries = row_numbers(entries, self.by_id, [F.desc("frequency"), "token"], "rest")
+        if max_frequency is not None:
+            entries = entries.where(F.col("frequency") <= max_frequency)
         entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY), self.by_id)
         return materialize(entries.where(reaches(F.col("rest"), F.col("size"), threshold)))
 

@@ -13,8 +13,8 @@ from tastemesh.plans.skew import every_part, part_of, with_totals
 
 LINK_ENDS = ["id_a", "id_b", "n_copies_a", "n_copies_b"]
 
-# A group is expanded in parts of about this many copies, each under a join key of its own.
-COPIES_PER_PART = 64
+# A group is packed into rows of about this many copies, each under a join key of its own.
+COPIES_PER_PART = 256
 
 
 def with_leaders(rows: DataFrame, identity: str) -> DataFrame:
@@ -49,6 +49,16 @@ def expand_links(links: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def expand_dense_links(links: DataFrame, rows: DataFrame) -> DataFrame:
+    """``expand_links`` for links so numerous that forming them twice beats shuffling them.
+
+    Those between two groups without copies are pairs already, and stay where they were formed.
+    """
+    is_pair = F.expr("n_copies_a = 1 AND n_copies_b = 1")
+    pairs = links.where(is_pair).drop("n_copies_a", "n_copies_b")
+    return expand_links(links.where(~is_pair), rows).unionByName(pairs)
+
+
 def expand_links_between(links: DataFrame, rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
     """``expand_links`` for the pairs with ``id_a`` in one subset and ``id_b`` in another."""
     values = [name for name in links.columns if name not in LINK_ENDS]
@@ -63,19 +73,19 @@ def expand_links_between(links: DataFrame, rows_a: DataFrame, rows_b: DataFrame)
 
 
 def _join_copies(links: DataFrame, rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
+    """Attach the copies of both ends as arrays, which are unpacked only after the last shuffle."""
+
     def n_parts(n_copies: str) -> Column:
         return F.ceil(F.col(n_copies) / COPIES_PER_PART)
 
     for end, rows in (("a", rows_a), ("b", rows_b)):
-        copies = rows.select(
-            F.col("leader").alias(f"id_{end}"),
-            part_of(n_parts("n_copies"), "id").alias("_part"),
-            F.col("id").alias(f"copy_{end}"),
-        )
+        copies = rows.groupBy(
+            F.col("leader").alias(f"id_{end}"), part_of(n_parts("n_copies"), "id").alias("_part")
+        ).agg(F.collect_list("id").alias(f"copy_{end}"))
         links = (
             links.withColumn("_part", every_part(n_parts(f"n_copies_{end}")))
             .repartition(shuffle_width(links.sparkSession), f"id_{end}", "_part")
             .join(copies, [f"id_{end}", "_part"])
             .drop("_part")
         )
-    return links
+    return links.withColumn("copy_a", F.explode("copy_a")).withColumn("copy_b", F.explode("copy_b"))
