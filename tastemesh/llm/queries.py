@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.llm.classify.importance import HashedNgrams, resample
 from tastemesh.llm.classify.licenses import scan_licenses, train_license_model
 from tastemesh.llm.classify.quality import score_quality
 from tastemesh.llm.common.tables import read_corpus_table
 from tastemesh.llm.dedup.documents import near_duplicates
 from tastemesh.llm.dedup.lines import dedup_lines
+from tastemesh.llm.dedup.passages import dedup_passages
 from tastemesh.llm.tokens.bpe import ByteLevelBpe, encode_and_decode
 from tastemesh.llm.tokens.chunks import LibraryEncoder, tokenizer_file
 from tastemesh.llm.tokens.packing import cut_pieces, pack_pieces
@@ -82,6 +84,45 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(*tables, **SITE)
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by single words, and its rank in a drawn tenth."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(*tables, share=0.1, features=HashedNgrams(max_words=1)).drop("n_words")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return dedup_passages(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+DEDUPLICATED_PASSAGES_SQL = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(octet_length(bytes))) AS start,
+        unnest(list_transform(range(octet_length(bytes)), lambda i: bytes[i + 1:i + 50])) AS bytes
+    FROM texts
+), judged AS (
+    SELECT doc_id, start, hex(bytes[1:1]) AS byte,
+        octet_length(bytes) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY bytes) AS is_repeat
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(is_repeat) OVER (in_text ROWS 49 PRECEDING) AS goes,
+        bool_or(is_repeat) OVER (in_text ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS previous_goes
+    FROM judged WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)
+)
+SELECT doc_id, count(start) AS n_bytes, count(*) FILTER (goes) AS n_removed,
+    count(*) FILTER (goes AND previous_goes IS NOT TRUE) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY start) FILTER (NOT goes), ''))) kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
 NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
