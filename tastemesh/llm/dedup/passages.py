@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import Columns, arrays, map_cells, map_slices
-from tastemesh.llm.common.joins import broadcast_if_small, store
+from tastemesh.llm.common.joins import store
 from tastemesh.llm.common.ragged import Ragged, offsets_of, portions, run_starts
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.llm.dedup.burrows_wheeler import least_among_equal
@@ -69,7 +69,7 @@ def dedup_passages(
     pieces = _pieces(texts, min_bytes, cell_bytes // max(COPIES_PER_CELL, 2 * min_bytes) + 1)
     found = union_all(_repeated_spans(pieces, min_bytes, cell_bytes))
     repeats = F.collect_set(F.struct("start", "n_repeated")).alias("repeats")
-    removals = broadcast_if_small(store(found.groupBy(*TEXT_KEY).agg(repeats)))
+    removals = found.groupBy(*TEXT_KEY).agg(repeats)
     return map_slices(texts.join(removals, TEXT_KEY, "left"), _remove, RESULT_SCHEMA)
 
 
