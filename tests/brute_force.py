@@ -50,6 +50,15 @@ def similar_items(pairs, threshold=0.5):
     return {pair: value for pair, value in scored.items() if value >= threshold}
 
 
+def components(links):
+    """For each linked node, the lowest one that it is connected to."""
+    groups = {node: {node} for link in links for node in link}
+    for left, right in links:
+        merged = groups[left] | groups[right]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def pearson(xs, ys):
     if len(set(xs)) < 2 or len(set(ys)) < 2:
         return 0.0

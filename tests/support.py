@@ -4,8 +4,13 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pyarrow.parquet as pq
+
+from tastemesh.plans import lineage
+from tastemesh.plans.lineage import scala_items
 
 
 @contextmanager
@@ -59,6 +64,30 @@ def assert_same_rows(actual, expected):
     assert differing == []
 
 
+def scratch_rows(action):
+    """The rows of all intermediate tables that a function writes."""
+    with lineage._recording() as written:
+        action()
+    files = [file for path in written for file in Path(urlparse(path).path).glob("part-*")]
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def plan_rows(frame):
+    """Run a frame, and count its ``result`` rows and the ``aggregated`` and ``shuffled`` ones."""
+    execution, totals = frame._jdf.queryExecution(), {"aggregated": 0, "shuffled": 0}
+    totals["result"] = execution.toRdd().count()
+    pending = [execution.executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        pending += [node.plan()] if name.endswith("QueryStage") else scala_items(node.children())
+        if name.endswith("Aggregate"):
+            totals["aggregated"] += node.metrics().apply("numOutputRows").value()
+        elif name == "Exchange":
+            totals["shuffled"] += node.metrics().apply("shuffleRecordsWritten").value()
+    return totals
+
+
 def text_lines(folder):
     """The lines of a folder's part files, in the order of their names."""
     parts = sorted(Path(folder).glob("part-*"))

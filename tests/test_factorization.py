@@ -45,7 +45,7 @@ def result_of(spark, odd_dir, sample_dir, larger_dir, outputs):
         "als_fold_in_users": [odd_dir, f"{outputs}/als_fold_in_users"],
         "blend_predictors": [sample_dir, f"{outputs}/blend_predictors"],
         "taste_segments_job": [sample_dir, f"{outputs}/taste_segments_job"],
-        "model_release_job": [sample_dir, f"{outputs}/model_release_job"],
+        "model_release_job": [larger_dir, f"{outputs}/model_release_job"],
         "predict_als at scale": [larger_dir],
         "predict_als_with_fallback at scale": [larger_dir],
         "als_parameter_search at scale": [larger_dir],
@@ -86,6 +86,21 @@ def k_means_cost(points, seed):
     return distances.min(axis=1).sum()
 
 
+def assert_answers_by_model_or_means(predictions, train, truth):
+    """An unknown id gives the other id's mean, and known ones beat the mean of all ratings."""
+    users, items = (set(ids) for ids in zip(*train))
+    warm = [(user, item) for user, item in truth if user in users and item in items]
+    for user, item in truth.keys() - warm:
+        related = [rating for (u, i), rating in train.items() if u == user or i == item]
+        assert predictions[user, item] == pytest.approx(statistics.fmean(related or train.values()))
+    by_mean = dict.fromkeys(warm, statistics.fmean(train.values()))
+    of_model, of_mean = (
+        statistics.median(abs(guesses[pair] - truth[pair]) for pair in warm)
+        for guesses in (predictions, by_mean)
+    )
+    assert len(warm) < len(truth) and of_model < of_mean
+
+
 def test_large_jobs_get_more_iterations():
     assert [AlsSettings.for_requests(n).iterations for n in (0, 20_256, 20_257)] == [12, 12, 20]
 
@@ -251,9 +266,16 @@ def test_segments_are_tight_and_ids_lie_in_the_nearest(spark, result_of, outputs
     assert distances.min(axis=1).sum() < 1.2 * min(k_means_cost(points, n) for n in range(30))
 
 
-def test_the_better_model_on_unseen_ratings_is_released(spark, sample_dir, result_of, outputs):
-    history = sql_rows("FROM ratings", sample_dir)
-    events = sql_rows("FROM rating_events", sample_dir)
+def test_the_segmented_vectors_fit_the_ratings(sample_dir, result_of):
+    factors = by_key(result_of("taste_segments_job").select("side", "id", "features"))
+    ratings = brute_force.current_ratings(sql_rows("FROM ratings", sample_dir))
+    fitted = {(u, i): np.dot(factors["user", u], factors["item", i]) for u, i in ratings}
+    assert brute_force.rmse(fitted, ratings) < 0.7 * statistics.pstdev(ratings.values())
+
+
+def test_the_better_model_on_unseen_ratings_is_released(spark, larger_dir, result_of, outputs):
+    history = sql_rows("FROM ratings", larger_dir)
+    events = sql_rows("FROM rating_events", larger_dir)
     cutoff = max(event[6] for event in events) - timedelta(hours=168)
     stored = brute_force.current_ratings(history)
     trial = brute_force.merged_ratings([], [event for event in events if event[6] > cutoff])
@@ -263,6 +285,9 @@ def test_the_better_model_on_unseen_ratings_is_released(spark, sample_dir, resul
     ratings, serving, candidate, promoted = (dict(zip(rows, part)) for part in zip(*rows.values()))
     assert ratings == unseen
 
+    for predictions, train in ((serving, stored), (candidate, merged)):
+        assert_answers_by_model_or_means(predictions, train, unseen)
+
     releases = Releases(spark, f"{outputs}/model_release_job")
     report = releases.report().first()
     errors = [brute_force.rmse(predictions, unseen) for predictions in (serving, candidate)]

@@ -134,7 +134,8 @@ def test_two_bystanders_never_form_a_pair(spark):
     assert sorted(rows_of(stream.pairs.select("id_a", "id_b"))) == [(3, 4), (4, 5)]
 
 
-def test_links_expand_to_all_copies(strained):
+def test_links_expand_to_all_copies(strained, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_PART", 64)
     things = strained.range(203).selectExpr("id", "if(id < 200, 0, id div 2) AS content")
     grouped = copies.with_leaders(things, "content")
     between = strained.createDataFrame([(0, 200, 200, 2)], copies.LINK_ENDS)
