@@ -14,6 +14,18 @@ from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup, with_
 from tastemesh.plans.tiling import TILE_PAIR, pair_streams
 
 
+def popular_tokens(entries: DataFrame, limit: int) -> DataFrame:
+    """``(place, token)``: so many of the tokens with the most entries, numbered from 0."""
+    return (
+        entries.groupBy("token")
+        .count()
+        .orderBy(F.desc("count"), "token")
+        .limit(limit)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("chart"))
+        .select(F.posexplode("chart.token").alias("place", "token"))
+    )
+
+
 def with_anchors(entries: DataFrame, *carried: str, **totals: Column) -> DataFrame:
     """Add each id's ``size`` and its ``anchor``: its most popular token, if it has a popular one.
 
@@ -24,20 +36,12 @@ def with_anchors(entries: DataFrame, *carried: str, **totals: Column) -> DataFra
     Each ``carried`` column's non-null value at the anchor is added as ``anchor_<column>``, and
     ``totals`` are further aggregates over an id's entries.
     """
-    popular = (
-        entries.groupBy("token")
-        .count()
-        .orderBy(F.desc("count"), "token")
-        .limit(MAX_HOT_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("chart"))
-        .select(F.posexplode("chart.token").alias("place", "token"))
-    )
     at_anchor = {
         f"anchor_{name}": F.expr(f"min_by({name}, 2 * place + int({name} IS NULL))")
         for name in carried
     }
     return with_totals(
-        entries.join(F.broadcast(popular), "token", "left"),
+        entries.join(F.broadcast(popular_tokens(entries, MAX_HOT_KEYS)), "token", "left"),
         SkewedKey.measure(entries, "id"),
         size=F.count("*"),
         anchor=F.min_by("token", "place"),

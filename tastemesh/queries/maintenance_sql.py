@@ -36,3 +36,26 @@ SELECT item_a, item_b,
 FROM compared
 WHERE jaccard_before <> jaccard_after AND greatest(jaccard_before, jaccard_after) >= 0.5
 """
+
+MERGE_ACCOUNTS_JOB_SQL = f"""
+WITH RECURSIVE {RATED},
+active AS (SELECT * FROM rated QUALIFY count(*) OVER (PARTITION BY user_id) >= 10),
+{overlaps("alike", "active", "user", "item")}, {correlations("weights", "active", "user", "item")},
+links AS (
+    SELECT user_id, neighbor_id FROM weights JOIN alike
+        ON user_a = least(user_id, neighbor_id) AND user_b = greatest(user_id, neighbor_id)
+    WHERE n_shared >= 10 AND jaccard >= 0.5 AND round(similarity, 9) >= 0.5
+),
+reached AS (
+    SELECT user_id, user_id AS origin FROM rated
+    UNION SELECT neighbor_id, origin FROM reached JOIN links USING (user_id)
+),
+accounts AS (
+    SELECT user_id, min(origin) AS account_id, count(*) OVER (PARTITION BY min(origin)) AS n_users
+    FROM reached GROUP BY 1
+)
+SELECT account_id, item_id, rating, rated_at, user_id, n_users
+FROM rated JOIN accounts USING (user_id)
+QUALIFY row_number() OVER (
+    PARTITION BY account_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC, user_id) = 1
+"""

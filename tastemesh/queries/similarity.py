@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import audience, lsh, lsh_tuning, shelves
+from tastemesh.operators import audience, lsh, lsh_tuning, rules, shelves
 from tastemesh.operators.item_index import ItemIndex
 from tastemesh.plans.lineage import fresh_path, materialize, tidy
 from tastemesh.queries.inputs import load_history
 from tastemesh.schema import ITEM_PAIR
 from tastemesh.sources import sinks
 from tastemesh.sources.csv_files import SIMILAR_PAIRS_CSV, read_results
-from tastemesh.sources.tables import read_table
+from tastemesh.sources.tables import publish_table, read_table
 
 
 @tidy
@@ -123,3 +123,12 @@ def match_new_items(spark: SparkSession, data_dir: str, output: str | None = Non
     index.add(0, load_history(spark, data_dir))
     events = read_table(spark, data_dir, "rating_events")
     return index.match_new_items(events.where("NOT withdrawn"))
+
+
+@tidy
+def association_rules_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish all rules "most who rated this item, or these two, also rated that one"."""
+    found = rules.association_rules(load_history(spark, data_dir))
+    return publish_table(found, f"{output or fresh_path(spark, 'associations')}/rules")

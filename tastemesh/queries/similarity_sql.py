@@ -68,7 +68,6 @@ SELECT item_a, item_b, count(user_id) FILTER (n_items = 2) AS n_intersection,
 FROM raters GROUP BY 1, 2
 """
 
-# Holds as long as no bucket is crowded. The search of crowded buckets may find further true pairs.
 SIMILAR_ITEMS_SQL = f"""
 WITH {INTERACTIONS}, {OVERLAPS}, {candidates(20)}
 SELECT * FROM item_overlaps SEMI JOIN candidates USING (item_a, item_b) WHERE jaccard >= 0.5
@@ -164,3 +163,24 @@ reached AS (
 SELECT item_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY 1
 """
+
+ASSOCIATION_RULES_JOB_SQL = f"""
+WITH {INTERACTIONS},
+frequent AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n_raters
+    FROM interactions QUALIFY n_raters >= 10
+),
+conditions AS (
+    SELECT user_id, a.item_id AS item_a, b.item_id AS item_b,
+           count(*) OVER (PARTITION BY a.item_id, b.item_id) AS n_condition
+    FROM frequent a JOIN frequent b USING (user_id)
+    WHERE a.item_id <= b.item_id QUALIFY n_condition >= 10
+)
+SELECT item_a, item_b, item_id AS then_item, n_condition, count(*) AS support,
+       support / n_condition AS confidence,
+       confidence / (n_raters / (SELECT count(DISTINCT user_id) FROM interactions)) AS lift
+FROM conditions JOIN frequent USING (user_id)
+WHERE item_id NOT IN (item_a, item_b)
+GROUP BY item_a, item_b, item_id, n_condition, n_raters
+HAVING support >= 10 AND confidence >= 0.5
+"""
