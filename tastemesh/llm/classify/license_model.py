@@ -4,7 +4,7 @@ import random
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import cycle, islice
+from itertools import cycle, islice, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tastemesh.llm.classify import license_templates
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.words import AT_PUNCTUATION, shingles, split_words
+from tastemesh.plans.branches import map_concurrently
 
 NONE, UNKNOWN = "none", "unknown"
 
@@ -24,8 +25,11 @@ EXAMPLES_PER_CLASS = 250
 SCATTERED_PER_CLASS = 40
 WORD_DROPOUT = 0.08
 MAX_PROSE_RESEMBLANCE = 0.5
-HELD_OUT_SHARE = 0.2
-TEMPERATURES = np.geomspace(0.25, 4, 33)
+
+# A trial fit leaves out this share of the families, and of the other families' wordings.
+HELD_OUT_SHARE = 0.15
+TEMPERATURES = np.geomspace(0.25, 4, 17)
+UNKNOWN_OFFSETS = np.linspace(0, 1, 5)
 
 # The share of true notices that may be called unknown for lack of confidence.
 REJECTED_SHARE = 0.01
@@ -39,6 +43,13 @@ class Findings(NamedTuple):
     predicted: np.ndarray
     probability: np.ndarray
     similarity: np.ndarray
+    evidence: np.ndarray
+
+
+class _Example(NamedTuple):
+    name: str
+    text: str
+    source: str
 
 
 @dataclass(frozen=True)
@@ -53,6 +64,8 @@ class Wording:
     def of(cls, templates: list[tuple[str, str]]) -> Self:
         families, texts = zip(*templates)
         known = [*texts, *license_templates.unknown_notices(), *license_templates.LOOKALIKES]
+        known += [*license_templates.denials(), license_templates.LEGAL_WORDS]
+        known += [mark for marks in license_templates.MARKS.values() for mark in marks]
         hashes = np.concatenate([grams.values for grams in _ngrams(as_paragraphs(known))])
         return cls(np.unique(hashes), np.array(families), texts)
 
@@ -67,9 +80,41 @@ class Wording:
         return Ragged.of_sets(np.concatenate(rows), np.concatenate(features), len(paragraphs))
 
     def similarities(self, features: Ragged) -> np.ndarray:
-        """By paragraph and template, the share of the template that the paragraph contains."""
-        shares = [self._shares[row].sum(axis=0) for row in features]
-        return np.reshape(shares, (len(features), len(self.texts))).astype(float).round(4)
+        """By paragraph and template, the share of the template that the paragraph contains.
+
+        It is 0 if the template has a mark of its family and the paragraph has none.
+        """
+        shares = np.zeros((len(features), len(self.texts)))
+        is_unmarked = ~self._marks.any(axis=0)
+        for share, row in zip(shares, features):
+            share[:] = self._shares[row].sum(axis=0) * (is_unmarked | self._marks[row].any(axis=0))
+        return shares.round(4)
+
+    def sounds_legal(self, features: Ragged) -> np.ndarray:
+        """Whether each paragraph has one of the ``LEGAL_WORDS``."""
+        legal = self._positions(license_templates.LEGAL_WORDS.split())
+        return features.sum(np.isin(features.values, legal)) > 0
+
+    @cached_property
+    def n_words(self) -> np.ndarray:
+        """The length of each template."""
+        return np.array([len(text.split()) for text in self.texts])
+
+    def _positions(self, phrases: Iterable[str]) -> np.ndarray:
+        """Those in the vocabulary of phrases of one or two words."""
+        words, pairs = _ngrams(as_paragraphs(phrases))
+        firsts = words.values[words.offsets[:-1]]
+        return np.searchsorted(self.vocabulary, np.where(words.lengths > 1, pairs.values, firsts))
+
+    @cached_property
+    def _marks(self) -> np.ndarray:
+        """By n-gram and template, whether it is a mark that the template asks for."""
+        marks = np.zeros(self._shares.shape, bool)
+        for column, family in enumerate(self.families):
+            if family in license_templates.MARKS:
+                own = self._positions(license_templates.MARKS[family])
+                marks[own, column] = self._shares[own, column].any()
+        return marks
 
     @cached_property
     def _shares(self) -> np.ndarray:
@@ -101,62 +146,81 @@ class LicenseModel:
         templates: list[tuple[str, str]] | None = None,
         seed: int = 42,
     ) -> Self:
-        """Fit to damaged ``(family, text)`` templates, and calibrate on a held-out part of them.
+        """Fit to damaged ``(family, text)`` templates, such as the paragraphs of whole licenses.
 
-        ``prose`` are ordinary paragraphs. Those that resemble a template are left out.
+        ``prose`` are ordinary paragraphs. Those that resemble a template are left out. The model
+        is calibrated by a trial fit, on wordings and on whole families that the trial never saw.
         """
-        wording = Wording.of(templates or license_templates.templates())
-        classes = np.array([NONE, UNKNOWN, *dict.fromkeys(wording.families)])
-        names, texts = zip(*_examples(wording, prose, random.Random(seed)))
-        labels = np.array([classes.tolist().index(name) for name in names])
-        features = wording.features(as_paragraphs(texts))
-        held_out, training = np.split(np.arange(len(labels)), [int(HELD_OUT_SHARE * len(labels))])
-
-        size = len(wording.vocabulary)
-        rows = [
-            (float(label), SparseVector(size, present, np.ones(len(present))))
-            for label, present in zip(labels[training], features.take(training))
-        ]
-        regression = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-        ).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
-        weights = regression.coefficientMatrix.toArray().T.astype(np.float32, order="C")
-        model = cls(wording, classes, weights, regression.interceptVector.toArray())
-        return model._calibrated(features.take(held_out), labels[held_out])
+        wording, rng = Wording.of(templates or license_templates.templates()), random.Random(seed)
+        examples = _examples(wording, prose, rng)
+        seen, unseen = _hold_out(examples, rng)
+        trial, model = map_concurrently(
+            spark, lambda rows: cls._fitted(spark, wording, rows), [seen, examples]
+        )
+        temperature, offset = trial._likeliest_scaling(unseen)
+        least = trial._scaled(temperature, offset)._least_confidence(unseen)
+        return replace(model._scaled(temperature, offset), min_probability=least)
 
     def classify(self, paragraphs: Ragged, min_similarity: float) -> Findings:
         """A predicted family stands if it is probable enough and one of its templates agrees."""
         features = self.wording.features(paragraphs)
         logits = self._logits(features)
         found = np.flatnonzero(logits.argmax(axis=1))
-        probabilities = _softmax(logits[found])
+        features, probabilities = features.take(found), _softmax(logits[found])
         predicted = self.classes[probabilities.argmax(axis=1)]
         probability = probabilities.max(axis=1)
-        similarities = self.wording.similarities(features.take(found))
-        similarity = (similarities * (predicted[:, None] == self.wording.families)).max(axis=1)
+        shares = self.wording.similarities(features) * (predicted[:, None] == self.wording.families)
+        similarity = shares.max(axis=1)
         stands = (probability >= self.min_probability) & (similarity >= min_similarity)
+        evidence = (shares * (shares >= min_similarity) * self.wording.n_words).max(axis=1) * stands
         family = np.where(stands, predicted, UNKNOWN)
-        return Findings(found, family, predicted, probability, similarity)
+        is_notice = stands | self.wording.sounds_legal(features)
+        columns = found, family, predicted, probability, similarity, evidence
+        return Findings(*(column[is_notice] for column in columns))
+
+    @classmethod
+    def _fitted(cls, spark: SparkSession, wording: Wording, examples: list[_Example]) -> Self:
+        families = {example.name for example in examples} - {NONE, UNKNOWN}
+        classes, size = [NONE, UNKNOWN, *sorted(families)], len(wording.vocabulary)
+        features = wording.features(as_paragraphs(example.text for example in examples))
+        rows = [
+            (float(classes.index(example.name)), SparseVector(size, present, np.ones(len(present))))
+            for example, present in zip(examples, features)
+        ]
+        regression = LogisticRegression(
+            family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+        ).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
+        weights = regression.coefficientMatrix.toArray().T.astype(np.float32, order="C")
+        return cls(wording, np.array(classes), weights, regression.interceptVector.toArray())
 
     def _logits(self, features: Ragged) -> np.ndarray:
         return features.sum(self.weights[features.values]) + self.intercepts
 
-    def _calibrated(self, features: Ragged, labels: np.ndarray) -> Self:
-        """Scale by the likeliest temperature, then set the confidence that a family needs."""
-        logits, rows = self._logits(features), np.arange(len(labels))
-
-        def true_probabilities(temperature: float) -> np.ndarray:
-            return _softmax(logits / temperature)[rows, labels]
-
-        temperature = max(TEMPERATURES, key=lambda value: np.log(true_probabilities(value)).sum())
-        is_recognized = (labels > 1) & (logits.argmax(axis=1) == labels)
-        confidences = true_probabilities(temperature)[is_recognized]
-        return replace(
-            self,
-            weights=self.weights / np.float32(temperature),
-            intercepts=self.intercepts / temperature,
-            min_probability=np.quantile(confidences, REJECTED_SHARE),
-        )
+    def _judged(self, examples: list[_Example]) -> tuple[np.ndarray, np.ndarray]:
+        """The examples' logits and right classes. A family that the model lacks is unknown."""
+        numbers = {name: number for number, name in enumerate(self.classes)}
+        features = self.wording.features(as_paragraphs(example.text for example in examples))
+        return self._logits(features), np.array([numbers.get(row.name, 1) for row in examples])
+
+    def _likeliest_scaling(self, examples: list[_Example]) -> tuple[float, float]:
+        """The temperature, and the bonus of the unknown class, that explain the examples best."""
+        logits, labels = self._judged(examples)
+
+        def likelihood(scaling: tuple[float, float]) -> float:
+            scaled = logits / scaling[0] + scaling[1] * (self.classes == UNKNOWN)
+            return np.log(_softmax(scaled)[np.arange(len(labels)), labels]).sum()
+
+        return max(product(TEMPERATURES, UNKNOWN_OFFSETS), key=likelihood)
+
+    def _scaled(self, temperature: float, offset: float) -> Self:
+        intercepts = self.intercepts / temperature + offset * (self.classes == UNKNOWN)
+        return replace(self, weights=self.weights / np.float32(temperature), intercepts=intercepts)
+
+    def _least_confidence(self, examples: list[_Example]) -> float:
+        logits, labels = self._judged(examples)
+        recognized = logits[(labels > 1) & (logits.argmax(axis=1) == labels)]
+        confidences = _softmax(recognized).max(axis=1)
+        return np.quantile(confidences, REJECTED_SHARE) if len(confidences) else 0.0
 
 
 def as_paragraphs(texts: Iterable[str]) -> Ragged:
@@ -173,26 +237,41 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _examples(wording: Wording, prose: list[str], rng: random.Random) -> list[tuple[str, str]]:
-    """Labelled paragraphs in random order. Wordings lose words, and half are set amid prose.
+def _examples(wording: Wording, prose: list[str], rng: random.Random) -> list[_Example]:
+    """Labelled paragraphs. Wordings lose words, and most are set amid prose or other clauses.
 
     The words of a template declare nothing if they stand apart, so that is taught as well.
     """
     resemblance = wording.similarities(wording.features(as_paragraphs(prose))).max(axis=1)
     prose = [text for text, share in zip(prose, resemblance) if share < MAX_PROSE_RESEMBLANCE]
     sources = {NONE: license_templates.LOOKALIKES, UNKNOWN: license_templates.unknown_notices()}
-    for family, text in zip(wording.families, wording.texts):
+    for family, text in zip(wording.families.tolist(), wording.texts):
         sources.setdefault(family, []).append(text)
 
-    examples = [(NONE, text) for text in prose]
-    for texts in sources.values():
-        scattered = (" apart ".join(text.split()) for text in cycle(texts))
-        examples += [(NONE, text) for text in islice(scattered, SCATTERED_PER_CLASS)]
+    examples = [_Example(NONE, text, text) for text in [*prose, *license_templates.denials() * 2]]
     for name, texts in sources.items():
+        for text in islice(cycle(texts), SCATTERED_PER_CLASS):
+            examples.append(_Example(NONE, " apart ".join(text.split()), text))
+        contexts = [[""], prose or [""]]
+        if name not in (NONE, license_templates.RESERVATION):
+            contexts.append([*license_templates.CLAUSES, *license_templates.RESERVATIONS * 2])
         for text in islice(cycle(texts), max(EXAMPLES_PER_CLASS, 2 * len(texts))):
             dropout = rng.random() if name == NONE else WORD_DROPOUT
             words = [word for word in text.split() if rng.random() > dropout]
-            context = [rng.choice(prose)] if prose and rng.random() < 0.5 else []
-            examples.append((name, " ".join(context + words)))
-    rng.shuffle(examples)
+            context = rng.choice(rng.choice(contexts))
+            examples.append(_Example(name, " ".join([context, *words]), text))
     return examples
+
+
+def _hold_out(examples: list[_Example], rng: random.Random) -> list[list[_Example]]:
+    """The examples to learn from, and those of some other families and wordings."""
+
+    def some(values: set[str]) -> set[str]:
+        return set(rng.sample(sorted(values), round(HELD_OUT_SHARE * len(values))))
+
+    families = some({example.name for example in examples} - {NONE, UNKNOWN})
+    sources = some({example.source for example in examples})
+    parts = [[], []]
+    for example in examples:
+        parts[example.name in families or example.source in sources].append(example)
+    return parts

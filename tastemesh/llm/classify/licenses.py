@@ -6,33 +6,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.classify.license_model import NONE, UNKNOWN, LicenseModel
+from tastemesh.llm.classify.license_templates import RESERVATION
 from tastemesh.llm.common.batches import Columns, derive
 from tastemesh.llm.common.joins import bounded_sample
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.llm.common.words import split_lines
 
-# A line of at most this many bytes that does not end a sentence is taken to be wrapped.
-WRAP_WIDTH = 100
-PARAGRAPH_END = r"""[.!?]["')]*\s*$|^[\s#*/;-]*$"""
+# Any other line is taken to be wrapped, however long it is.
+PARAGRAPH_END = r"""[.!?]["')]*\s*$|^[\s#*/;=-]*$"""
 
-# Longer lines are not used as training examples, which bounds the sample's bytes.
-MAX_EXAMPLE_CHARS = 5000
+# So many words of a family's templates leave no doubt that a document declares it.
+AMPLE_EVIDENCE = 24.0
 
-NOTICES_SCHEMA = """notices array<struct<
-    line_no int, family string, predicted string, probability double, similarity double>>"""
+NOTICES_SCHEMA = """notices array<struct<line_no int, family string, predicted string,
+    probability double, similarity double, evidence double>>"""
 
 
-def train_license_model(documents: DataFrame, max_examples: int = 2000) -> LicenseModel:
-    """Train against one line each from at most ``max_examples`` documents, as ordinary prose."""
+def train_license_model(
+    documents: DataFrame, max_examples: int = 2000, max_example_chars: int = 5000
+) -> LicenseModel:
+    """Train against one line each from at most ``max_examples`` documents, as ordinary prose.
+
+    A drawn line with more than ``max_example_chars`` is skipped, which bounds the sample's bytes.
+    """
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod(F.xxhash64("doc_id"), F.array_size(lines)).cast("int"))
     examples = texts_of(documents).select("doc_id", F.make_valid_utf8(line).alias("line"))
-    short = F.when(F.length("line") <= MAX_EXAMPLE_CHARS, F.col("line"))
+    short = F.when(F.length("line") <= max_example_chars, F.col("line"))
     sample = bounded_sample(examples.withColumn("line", short), max_examples, "doc_id")
     prose = [row.line for row in sample.collect() if row.line]
     return LicenseModel.train(documents.sparkSession, prose)
@@ -43,27 +48,27 @@ def scan_licenses(
 ) -> DataFrame:
     """Classify all paragraphs, and confirm each predicted family against its templates.
 
-    Returns a row per input row: ``doc_id``, the sorted ``families`` that were confirmed, the best
-    confirmed one as ``license`` (or else ``unknown`` or ``none``), and the ``notices``. A notice
-    has its first ``line_no``, the ``predicted`` class, its calibrated ``probability``, the
-    ``similarity`` of the class's closest template, and the ``family``, which is ``unknown`` unless
-    both are high enough. Equally good notices rank by line.
+    Returns a row per input row: ``doc_id``, its ``license``, the sorted ``families`` that were
+    confirmed, and the ``notices``. A notice has its first ``line_no``, the ``predicted`` class, its
+    calibrated ``probability``, the ``similarity`` of the class's closest template, and the
+    ``family``, which is ``unknown`` unless both are high enough. Its ``evidence`` counts the words
+    of the longest template that confirms it.
+
+    The ``license`` is the family with the most evidence over all notices, and of several with
+    ample or equal evidence the first. A reservation of rights usually heads a grant, so it gives
+    ``proprietary`` only if there is no other notice. The last resorts are ``unknown`` and ``none``.
 
-    A paragraph is a line, or a run of wrapped lines. A null or empty text has no notices. Ids may
-    be null or repeat, and texts may have any length.
+    A paragraph ends with a line that is blank or ends a sentence. A null or empty text has no
+    notices. Ids may be null or repeat, and texts may have any length. Other columns are dropped,
+    and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scan = partial(_scan, shared, min_similarity)
-    confirmed = F.filter("notices", lambda notice: notice.family != UNKNOWN)
-    ranked = F.transform(
-        confirmed,
-        lambda notice: F.struct(-notice.similarity, notice.line_no, notice.family.alias("family")),
-    )
-    fallback = F.when(F.size("notices") > 0, UNKNOWN).otherwise(NONE)
+    named = F.array_distinct("notices.family")
     return derive(texts_of(documents), "text", scan, NOTICES_SCHEMA).select(
         "doc_id",
-        F.coalesce(F.array_min(ranked).family, fallback).alias("license"),
-        F.sort_array(F.array_distinct(confirmed.family)).alias("families"),
+        F.coalesce(F.array_min(F.transform(named, _standing)).family, F.lit(NONE)).alias("license"),
+        F.sort_array(F.array_remove(named, UNKNOWN)).alias("families"),
         "notices",
     )
 
@@ -71,13 +76,19 @@ def scan_licenses(
 def split_paragraphs(texts: Ragged) -> tuple[Ragged, Ragged]:
     """The paragraphs of all texts, and for each text the first line numbers of its paragraphs."""
     lines, numbers = split_lines(texts)
-    is_last = lines.lengths > WRAP_WIDTH
-    short = np.flatnonzero(~is_last)
-    is_last[short] = pc.match_substring_regex(lines.take(short).to_binary(), PARAGRAPH_END)
+    is_last = np.asarray(pc.match_substring_regex(lines.to_binary(), PARAGRAPH_END))
     is_first = np.roll(is_last, 1) | (numbers.values == 0)
     return lines.merge(np.flatnonzero(np.append(is_first, True))), numbers.where(is_first)
 
 
+def _standing(family: Column) -> Column:
+    """A key that is least for the family that a document's notices speak for most."""
+    own = F.filter("notices", lambda notice: notice.family == family)
+    evidence = F.aggregate(own.evidence, F.lit(0.0), lambda total, more: total + more)
+    weakness = -F.least(evidence, F.lit(AMPLE_EVIDENCE))
+    return F.struct(family == RESERVATION, weakness, own[0].line_no, family.alias("family"))
+
+
 def _scan(model: Broadcast, min_similarity: float, texts: pa.Array) -> Columns:
     paragraphs, line_numbers = split_paragraphs(Ragged.of_binary(texts))
     fields = model.value.classify(paragraphs, min_similarity)._asdict()

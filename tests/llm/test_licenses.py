@@ -1,10 +1,18 @@
 """The notices here are made up for the tests, in wordings that the model was not trained on."""
 
 import random
+import re
+import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tastemesh.llm import queries
+from tastemesh.llm.classify import license_templates
+from tastemesh.llm.classify.license_model import LicenseModel
 from tastemesh.llm.classify.licenses import scan_licenses, train_license_model
 from tests.llm.corpus import AWKWARD_TEXTS, documents, made_up_prose
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows
@@ -26,10 +34,24 @@ HELD_OUT = {
     "This work is licensed under the Pebble Sharing License.": "unknown",
     "Released under the Willow Public License, version 3.": "unknown",
     "He went to MIT to study the history of the Apache.": "none",
+    "This project is not licensed under the MIT License.": "none",
     "The album was released under a different title.": "none",
     "Human rights belong to all, and tables can be reserved.": "none",
 }
 
+# Where many systems keep the full texts of licenses.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+FAMILIES_BY_FILE = {
+    "Apache-2.0": "Apache",
+    "Artistic": "Artistic",
+    "BSD": "BSD",
+    "CC0-1.0": "public-domain",
+    "GFDL-1.3": "GFDL",
+    **{f"GPL-{version}": "GPL" for version in (1, 2, 3)},
+    **{f"LGPL-{version}": "LGPL" for version in (2, 2.1, 3)},
+    **{f"MPL-{version}": "MPL" for version in (1.1, 2.0)},
+}
+
 STORED_NOTICES_SQL = """
 SELECT doc_id, coalesce(list(family ORDER BY family) FILTER (contains(text, wording)), [])
 FROM documents, (VALUES
@@ -53,6 +75,64 @@ def test_held_out_notices_amid_prose(spark, model):
     assert dict(zip(HELD_OUT, (row.license for row in sorted(scanned.collect())))) == HELD_OUT
 
 
+def licenses_of(spark, model, texts):
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))), model)
+    return [row.license for row in sorted(scanned.collect())]
+
+
+def header(family):
+    passages = license_templates.PASSAGES[family]
+    return " ".join(["Copyright 2020 Example. All rights reserved.", *passages[:3]])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no license texts")
+def test_whole_licenses(spark, model):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in FAMILIES_BY_FILE]
+    assert dict(zip(FAMILIES_BY_FILE, licenses_of(spark, model, texts))) == FAMILIES_BY_FILE
+
+
+def test_a_grant_outranks_a_reservation_at_every_line_width(spark, model):
+    cases = [(name, n) for name in ("GPL", "LGPL", "AGPL", "BSD", "MIT") for n in range(40, 201)]
+    found = licenses_of(spark, model, [textwrap.fill(header(name), n) for name, n in cases])
+    assert [case for case, family in zip(cases, found) if family != case[0]] == []
+
+
+def test_families_that_were_left_out_are_unknown(spark):
+    rng, left_out = random.Random(4), ("BSD", "AGPL", "MPL", "GFDL", "zlib")
+    known = [template for template in license_templates.templates() if template[0] not in left_out]
+    model = LicenseModel.train(spark, [made_up_prose(rng, 3) for _ in range(300)], known)
+    assert licenses_of(spark, model, map(header, left_out)) == ["unknown"] * len(left_out)
+
+
+def test_notices_equal_those_of_a_plain_version(spark, model):
+    def grams(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return {*words, *map(" ".join, pairwise(words))}
+
+    templates = [(family, grams(text)) for family, text in license_templates.templates()]
+    n_families = Counter(gram for _, gram in {(name, g) for name, own in templates for g in own})
+    wordings = [*license_templates.unknown_notices(), *license_templates.LOOKALIKES]
+    wordings += [*license_templates.denials(), license_templates.LEGAL_WORDS]
+    vocabulary = sorted(set(n_families).union(*map(grams, wordings)))
+    weights = dict(zip(vocabulary, model.weights[model.wording._positions(vocabulary)]))
+
+    def similarity(family, template, present):
+        marks = {mark.lower() for mark in license_templates.MARKS.get(family, ())}
+        parts = template & present, template
+        shared, whole = (sum(n_families[gram] ** -0.5 for gram in part) for part in parts)
+        return shared / whole if marks & present or not marks & template else 0
+
+    texts = [text for text, family in HELD_OUT.items() if family != "none"]
+    for row in scan_licenses(documents(spark, list(enumerate(texts))), model).collect():
+        present, (notice,) = grams(texts[row.doc_id]), row.notices
+        powers = np.exp(model.intercepts + sum(weights.get(gram, 0) for gram in present))
+        name = model.classes[powers.argmax()]
+        shares = [similarity(name, own, present) for family, own in templates if family == name]
+        assert notice.predicted == name
+        assert notice.probability == pytest.approx(powers.max() / powers.sum(), abs=1e-4)
+        assert notice.similarity == pytest.approx(max(shares, default=0), abs=1e-4)
+
+
 def test_prose_has_no_notices(spark, model):
     rng = random.Random(3)
     rows = list(enumerate([made_up_prose(rng, 12) for _ in range(300)] + AWKWARD_TEXTS))
