@@ -1,23 +1,29 @@
 """Scoring the quality of documents from their own text and from the site that they come from.
 
-A random forest over the shape of the text gives each document's evidence. By Bayes' rule, the base
-rate of the training labels is then exchanged for the prior of the document's host and path.
+A random forest over the shape and the words of a text gives its evidence, as far as the text is
+spelled like the good ones. By Bayes' rule, the base rate of the training labels is then exchanged
+for the prior of the document's host and path.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.llm.classify.diction import N_FOLDS, Diction
 from tastemesh.llm.classify.shrinkage import with_priors
 from tastemesh.llm.classify.text_shape import measure_shapes
-from tastemesh.llm.common.batches import Columns, derive
+from tastemesh.llm.common.batches import Columns, map_slices
 from tastemesh.llm.common.joins import bounded_sample, store, without
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.plans.lineage import tidy
+from tastemesh.plans.skew import part_of
 
 FOREST = {"numTrees": 32, "maxDepth": 7, "maxBins": 64, "minInstancesPerNode": 2, "seed": 42}
 
@@ -25,6 +31,13 @@ FOREST = {"numTrees": 32, "maxDepth": 7, "maxBins": 64, "minInstancesPerNode": 2
 EVIDENCE_MARGIN = 0.001
 PRIOR_MARGIN = 0.05
 
+# The log-odds that a text is no random noise, before any of its letters is seen.
+SPELLING_PRIOR = 7.0
+
+MEASURED_SCHEMA = (
+    "doc_id long, host long, path long, is_blank boolean, spelling double, shape array<float>"
+)
+
 
 def url_site(url: Column) -> tuple[Column, Column]:
     """The host, without ``www.``, and the first folder of a URL. Both are null for a bad URL."""
@@ -50,13 +63,15 @@ def score_quality(
 
     A null or blank text has a score of 0. A null host or path is a group of its own. Ids may be
     null or repeat, and texts may have any length. Unless both classes are among the labelled
-    documents, nothing can be learned, and every text with words is taken to be good.
+    documents, nothing can be learned, and every text with words is taken to be good. Other columns
+    are dropped, and no rows give no rows.
     """
     site = (F.xxhash64(level).alias(name) for name, level in (("host", host), ("path", path)))
-    shapes = store(
-        derive(texts_of(documents, *site), "text", _measure, "is_blank boolean, shape array<float>")
-    )
-    judged, base_rate = _classify(shapes, labels, max_training_rows)
+    texts = texts_of(documents, *site).withColumn("fold", part_of(N_FOLDS, "doc_id"))
+    sample = F.broadcast(_training_labels(texts, labels, max_training_rows))
+    diction = texts.sparkSession.sparkContext.broadcast(Diction.learn(texts.join(sample, "doc_id")))
+    shapes = store(map_slices(texts, partial(_measure, diction), MEASURED_SCHEMA))
+    judged, base_rate = _classify(shapes, sample, max_training_rows)
     evidence = F.when(F.col("is_blank"), 0.0).otherwise(F.col("evidence")).alias("evidence")
     scored = with_priors(store(judged.select("doc_id", "host", "path", "is_blank", evidence)))
 
@@ -65,7 +80,7 @@ def score_quality(
         + _logit(F.col("prior"), PRIOR_MARGIN)
         - _logit(F.lit(base_rate), PRIOR_MARGIN)
     )
-    score = F.when(F.col("is_blank"), 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
+    score = F.when(F.col("is_blank"), 0.0).otherwise(_probability(log_odds))
     decision = score.alias("score"), (score >= threshold).alias("kept")
     return scored.select("doc_id", "evidence", "host_quality", "path_quality", *decision)
 
@@ -86,19 +101,30 @@ def drop_low_quality(
     return without(documents, scores.where("NOT kept").select("doc_id"))
 
 
-def _measure(texts: pa.Array) -> Columns:
-    measures = measure_shapes(Ragged.of_binary(texts))
+def _training_labels(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    known = labels.selectExpr("CAST(doc_id AS long)", "CAST(quality AS double) AS label")
+    usable = known.where("label IN (0, 1)").join(texts, "doc_id", "left_semi")
+    usable = store(usable.selectExpr("doc_id", "int(label) AS label"))
+    return store(bounded_sample(usable, max_rows, "doc_id"))
+
+
+def _measure(diction: Broadcast, rows: pa.RecordBatch) -> Columns:
+    texts = Ragged.of_binary(rows["text"])
+    measures = measure_shapes(texts)
+    measures["word_choice"] = diction.value.word_choice(texts, rows["fold"].to_numpy())
     matrix = np.column_stack(list(measures.values())).astype(np.float32)
-    shapes = Ragged(matrix.ravel(), np.arange(len(texts) + 1) * len(measures))
-    return {"is_blank": measures["n_words"] == 0, "shape": shapes.to_lists()}
+    return {
+        **{name: rows[name] for name in ("doc_id", "host", "path")},
+        "is_blank": measures["n_words"] == 0,
+        "spelling": diction.value.spelling(texts),
+        "shape": Ragged(matrix.ravel(), np.arange(len(texts) + 1) * len(measures)).to_lists(),
+    }
 
 
 def _classify(shapes: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, float]:
     """Add the ``evidence``, a probability that presumes the returned share of good documents."""
-    known = labels.selectExpr("CAST(doc_id AS long)", "CAST(quality AS double) AS label")
-    labelled = shapes.where("NOT is_blank").join(known.where("label IN (0, 1)"), "doc_id")
-    labelled = store(labelled.select("doc_id", "label", "shape"))
-    sample = store(bounded_sample(labelled, max_rows, "doc_id")).coalesce(1)
+    labelled = shapes.where("NOT is_blank").select("doc_id", "shape").join(labels, "doc_id")
+    sample = store(labelled.orderBy(*labelled.columns).limit(max_rows)).coalesce(1)
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return shapes.withColumn("evidence", F.lit(1.0)), 0.5
@@ -106,7 +132,13 @@ def _classify(shapes: DataFrame, labels: DataFrame, max_rows: int) -> tuple[Data
     features = array_to_vector(F.col("shape"))
     forest = RandomForestClassifier(**FOREST).fit(sample.withColumn("features", features))
     judged = forest.transform(shapes.withColumn("features", features))
-    return judged.withColumn("evidence", vector_to_array(F.col("probability"))[1]), base_rate
+    is_no_noise = _probability(SPELLING_PRIOR + F.col("spelling"))
+    evidence = vector_to_array(F.col("probability"))[1] * is_no_noise
+    return judged.withColumn("evidence", evidence), base_rate
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _logit(probability: Column, margin: float) -> Column:

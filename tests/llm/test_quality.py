@@ -1,4 +1,6 @@
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from tastemesh.llm.classify.quality import drop_low_quality, score_quality, url_
 from tastemesh.llm.classify.shrinkage import Hierarchy, with_priors
 from tastemesh.llm.common.tables import read_corpus_table
 from tests.llm.corpus import AWKWARD_TEXTS, frame, made_up_junk, made_up_prose
-from tests.support import by_key, rows_of
+from tests.support import by_key, rows_of, sql_rows
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 LABEL_SCHEMA = "doc_id long, quality int"
@@ -104,3 +106,50 @@ def test_held_out_accuracy(spark, larger_dir):
     held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = by_key(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))), 1)
     assert kept[1] > 0.98 and kept[0] < 0.2
+
+
+def test_good_texts_with_scrambled_letters_are_rejected(spark, larger_dir):
+    rng, sql = random.Random(4), "SELECT doc_id, text, source, lang FROM documents"
+    good = sql_rows(f"{sql} JOIN labels USING (doc_id) WHERE quality = 1 ORDER BY 1", larger_dir)
+    # Deliberately corrupted copies that keep the shape of their originals.
+    scrambled = [
+        (-1 - doc_id, re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), text), *site)
+        for doc_id, text, *site in good[:100]
+    ]
+    documents = frame(spark, sql_rows(sql, larger_dir) + scrambled, SCHEMA)
+    labels = read_corpus_table(spark, larger_dir, "labels")
+    scores = score_quality(documents, labels, **queries.SITE)
+    kept = by_key(scores.select("doc_id", "kept"), 1)
+    assert sum(kept[row[0]] for row in scrambled) <= 2
+    assert sum(not kept[row[0]] for row in good) <= 2
+
+
+def test_words_tell_apart_texts_of_one_shape(spark):
+    rng, words = random.Random(5), [["spam", "maps", "amps"], ["pams", "samp", "masp"]]
+    rows = [(n, " ".join(rng.choices(words[n % 2], k=30)), None, None) for n in range(200)]
+    rows += [(n, " ".join(words[0] + words[1] * 9), None, None) for n in range(201, 300, 2)]
+    labels = frame(spark, [(row[0], row[0] % 2) for row in rows[50:]], LABEL_SCHEMA)
+    scores = score_quality(frame(spark, rows, SCHEMA), labels, "source", "lang")
+    assert all(row.kept == row.doc_id % 2 for row in scores.collect())
+
+
+def test_query_equals_the_posteriors_of_a_dense_gaussian_model(spark, sample_dir, monkeypatch):
+    levels = Hierarchy(mean=0.8, host_variance=0.02, path_variance=0.01, document_variance=0.1)
+    monkeypatch.setattr(Hierarchy, "estimate", lambda _: levels)
+    found = queries.document_quality(spark, sample_dir).orderBy("doc_id").toPandas()
+    sites = sql_rows("SELECT source, lang FROM documents ORDER BY doc_id", sample_dir)
+    hosts, paths = np.array(sites).T
+    by_host = levels.host_variance * (hosts[:, None] == hosts)
+    by_path = by_host + levels.path_variance * (by_host > 0) * (paths[:, None] == paths)
+    precision = np.linalg.pinv(by_path + levels.document_variance * np.eye(len(found)))
+    pulls = precision @ (found.evidence - levels.mean)
+    assert found.host_quality.to_numpy() == pytest.approx(levels.mean + by_host @ pulls)
+    assert found.path_quality.to_numpy() == pytest.approx(levels.mean + by_path @ pulls)
+
+    def odds(probability, margin):
+        return 1 / (1 / np.clip(probability, margin, 1 - margin) - 1)
+
+    [(base_rate,)] = sql_rows("SELECT avg(quality) FROM labels", sample_dir)
+    without_itself = found.evidence - pulls / precision.diagonal()
+    combined = odds(found.evidence, 0.001) * odds(without_itself, 0.05) / odds(base_rate, 0.05)
+    assert found.score.to_numpy() == pytest.approx((combined / (1 + combined)).to_numpy())
