@@ -5,6 +5,9 @@
    edges than the buckets have members, and they connect nearly every group.
 3. A star misses two similar members that both differ from its center. So in buckets that still
    span several groups, members of different groups are compared too, first by their sketches.
+4. Pages from one template crowd a bucket, and no sketch tells them from near copies. There, the
+   shingles that only one page has are counted first. They bound its overlap with any other, so
+   the positional filter rules such pages out before a pair of them is formed.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,9 @@ from tastemesh.plans.skew import join_stored
 SKETCH_BITS_PER_SHINGLE = 2
 MAX_SKETCH_WORDS = 256
 
+# A bucket is crowded if more members than this lie outside its largest group.
+MAX_ROOMY_PROBES = 32
+
 SPOKE = ["center AS id_a", "doc_id AS id_b"]
 
 
@@ -52,7 +58,8 @@ def near_duplicates(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none, links
     with nothing and is kept. So is a row without an id, whose ``component_id`` is null. Rows that
-    share an id are one node with the links of all their texts. Texts may have any length.
+    share an id are one node with the links of all their texts. Texts may have any length. Other
+    columns are dropped, and no rows give no rows.
     """
     texts = texts_of(documents)
     signed = store(
@@ -106,7 +113,7 @@ class _Search:
         links = copies.selectExpr(*SPOKE).union(self._confirmed(spokes, sets))
         groups = connected_components(links)
 
-        untried = self._across_groups(_with_groups(members.drop("center"), groups), signed)
+        untried = self._across_groups(_with_groups(members.drop("center"), groups), signed, sets)
         bridges = self._confirmed(store(untried.subtract(spokes)), sets)
         if bridges.isEmpty():
             return groups
@@ -122,7 +129,7 @@ class _Search:
             .select("id_a", "id_b")
         )
 
-    def _across_groups(self, members: DataFrame, signed: DataFrame) -> DataFrame:
+    def _across_groups(self, members: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
         """Candidates within buckets. Those outside a bucket's largest group do the searching."""
         members = store(members)
         mixed = store(
@@ -139,11 +146,40 @@ class _Search:
         entries = join_stored(members, mixed, ["bucket"])
         summaries = screened(signed.select("doc_id", "size", "sketch"), entries.select("doc_id"))
         entries = store(join_stored(entries, store(summaries), ["doc_id"]))
+        entries = self._within_reach(entries, sets)
         probes = entries.where("root != largest")
         cells = tiles(probes, entries, "bucket", ["doc_id"], self.documents_per_cell)
         search = partial(_pair_groups, self.threshold)
         return map_cells(cells.drop("largest"), search, "id_a long, id_b long")
 
+    def _within_reach(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
+        """Add ``n_private``, and drop the entries that even their bucket's smallest can't match."""
+        is_crowded = F.col("n_probes") > MAX_ROOMY_PROBES
+        roomy, crowded = entries.where(~is_crowded), entries.where(is_crowded)
+        roomy = roomy.withColumn("n_private", F.lit(0))
+        smallest = store(crowded.groupBy("bucket").agg(F.min("size").alias("smallest")))
+        if smallest.isEmpty():
+            return roomy
+        crowd = join_stored(sets, store(crowded.select("doc_id").distinct()), ["doc_id"])
+        counted = join_stored(crowded, _private_counts(crowd), ["doc_id"])
+        size = F.col("size").cast("long")
+        may_link = self.threshold.is_reached(size - F.col("n_private"), size + F.col("smallest"))
+        in_reach = join_stored(counted, smallest, ["bucket"]).where(may_link).drop("smallest")
+        return roomy.unionByName(in_reach)
+
+
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``n_private`` shingles that no other row has; 0 if the id repeats."""
+    private = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_sets"))
+        .where("n_sets = 1")
+    )
+    tallies = sets.selectExpr("doc_id", "true is_set").union(private.selectExpr("doc_id", "false"))
+    n_private = F.expr("if(count_if(is_set) = 1, count_if(NOT is_set), 0) AS n_private")
+    return store(tallies.groupBy("doc_id").agg(n_private))
+
 
 def _stars(rows: DataFrame, *key: str) -> DataFrame:
     """The rows that share their key with another document, and the smallest id as ``center``."""
@@ -182,8 +218,8 @@ def _list_shingles(shingle_words: int, texts: pa.Array) -> Columns:
 
 
 def _pair_groups(threshold: Threshold, rows: pa.RecordBatch) -> Iterator[Columns]:
-    ids, roots, is_probe = arrays(rows, "doc_id", "root", "is_probe")
-    candidates = Entries.of(rows, threshold).candidates(
+    ids, roots, is_probe, n_private = arrays(rows, "doc_id", "root", "is_probe", "n_private")
+    candidates = Entries.of(rows, threshold, position=n_private).candidates(
         is_probe, ~is_probe, lambda probe, member: roots[probe] != roots[member]
     )
     for probe, member, _ in candidates:

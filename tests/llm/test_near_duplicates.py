@@ -9,7 +9,7 @@ from tastemesh.llm import queries
 from tastemesh.llm.common import joins
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.words import shingles, split_words
-from tastemesh.llm.dedup.documents import drop_near_duplicates, near_duplicates
+from tastemesh.llm.dedup.documents import _Search, drop_near_duplicates, near_duplicates
 from tastemesh.llm.dedup.one_permutation import Banding
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_matches_sql, by_key, rows_of
+from tests.test_hard_inputs import recording
 
 
 def shingle_set(text, width):
@@ -63,6 +64,25 @@ def test_no_pair_in_a_bucket_is_lost_to_the_stars(strained):
     assert by_key(result, 1) == brute_force(rows, 4, lambda a, b: buckets[a] == buckets[b])
 
 
+def test_pages_from_one_template_are_not_paired_off(spark, monkeypatch):
+    def page(number, n_own=26):
+        own = (f"p{number}w{at}" for at in range(n_own))
+        return " ".join([*(f"common{at}" for at in range(200)), *own])
+
+    n_pairs = recording(monkeypatch, _Search, "_confirmed", lambda *call: call[2].count())
+    rows = [(number, page(number)) for number in range(1000)] + [(1000, page(700, 27))]
+    groups = by_key(near_duplicates(documents(spark, rows), 4).select("doc_id", "component_id"), 1)
+    assert groups == {doc_id: doc_id for doc_id in range(1000)} | {1000: 700}
+    assert n_pairs[1] < 3 * len(rows)
+
+
+def test_no_link_is_lost_if_every_bucket_counts_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr("tastemesh.llm.dedup.documents.MAX_ROOMY_PROBES", 0)
+    rows, banding = drifting_copies(3), Banding(bands=8, rows_per_band=1)
+    found = near_duplicates(documents(spark, rows), banding=banding)
+    assert by_key(found, 1) == brute_force(rows, 5)
+
+
 @pytest.mark.parametrize("size", [4, 40, 4000])
 def test_signatures_agree_as_often_as_the_sets_overlap(size):
     pool = np.random.default_rng(size).integers(0, 2**64, (200, size), np.uint64)
