@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh.plans.ranking import row_numbers
+
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
 PART_FIELDS = {
@@ -187,40 +189,45 @@ def format_conversations(
 ) -> DataFrame:
     """Flatten messages into marked-up text, with one shuffle.
 
-    Returns a row per ``conv_id`` and ``block`` of turn numbers, so that an endless conversation
-    does not end up in one row. Its blocks, in order, concatenate to the whole. A row has the
+    Returns a row per ``conv_id``, ``block`` of turn numbers and ``part``. Parts beyond 0 take the
+    overflow of null, negative or equal numbers, so no row has more than ``turns_per_block`` turns.
+    In that order, the rows of a conversation concatenate to the whole. A row has the
     ``formatted`` text, the ``loss_spans`` ``(start, length)`` over the texts of ``loss_roles``,
     the ``attachments`` ``(start, turn, type, uri, n_tokens)`` in order of their placeholders, and
     their total ``attachment_tokens``. Positions count code points from 0.
 
     Null roles, texts, parts and part lists are empty. Null turn numbers come first, ties go by
     role and then by content, and a repeated row is a turn of its own. Rows without a ``conv_id``
-    form one conversation. Texts may have any length.
+    form one conversation. Texts may have any length. Other columns are dropped, and no rows give
+    no rows.
     """
-    block = Window.partitionBy("conv_id", "block")
+    block = F.expr(f"greatest(CAST(turn AS long), 0) div {turns_per_block} AS block")
     turns = messages.select(
-        F.col("conv_id").cast("long"),
-        F.expr(f"greatest(CAST(turn AS long), 0) div {turns_per_block}").alias("block"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id"), block).alias("stretch"),
         F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce("parts", F.array()).alias("parts"),
-    ).withColumn("turn_order", F.row_number().over(block.orderBy("turn", "role", "parts")))
+    )
+    turns = row_numbers(turns, "stretch", ["turn", "role", "parts"], "turn_order")
+    turns = turns.withColumn("part", F.expr(f"(turn_order - 1) div {turns_per_block}"))
 
     flattened = _segments(template, expansion, F.col("role").isin(*loss_roles))
-    so_far = block.orderBy("turn_order", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("stretch", "part").orderBy("turn_order", "pos")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     segments = (
-        turns.select("conv_id", "block", "turn", "turn_order", F.posexplode(flattened))
-        .select("conv_id", "block", "turn", "turn_order", "pos", "col.*")
+        turns.select("stretch", "part", "turn", "turn_order", F.posexplode(flattened))
+        .select("stretch", "part", "turn", "turn_order", "pos", "col.*")
         .withColumn("length", F.length("text"))
         .withColumn("start", (F.sum("length").over(so_far) - F.col("length")).cast("int"))
     )
     attachments = _in_order(F.isnotnull("n_tokens"), "turn", "type", "uri", "n_tokens")
-    return segments.groupBy("conv_id", "block").agg(
+    rows = segments.groupBy("stretch", "part").agg(
         F.array_join(_in_order(F.lit(True), "text").text, "").alias("formatted"),
         _in_order(F.col("has_loss"), "length").alias("loss_spans"),
         attachments.alias("attachments"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("attachment_tokens"),
     )
+    return rows.select("stretch.*", *rows.columns[1:])
 
 
 def _segments(template: Template, expansion: PartVisitor, is_learned: Column) -> Column:

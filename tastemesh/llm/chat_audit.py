@@ -16,7 +16,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
     on beyond their first block are shuffled for that.
     """
     blocks = formatted.withColumn("conv_hash", F.xxhash64("conv_id"))
-    continued = store(blocks.where("block > 0").select("conv_hash").distinct())
+    continued = store(blocks.where("block > 0 OR part > 0").select("conv_hash").distinct())
     joined = (
         _read_back(screened(blocks, continued), template)
         .groupBy("conv_id")
@@ -25,7 +25,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
             *(_across_blocks(text).alias(text) for text in ("transcript", "learned")),
         )
     )
-    whole = _read_back(screened(blocks, continued, "left_anti"), template).drop("block")
+    whole = _read_back(screened(blocks, continued, "left_anti"), template).drop("place")
     return whole.unionByName(joined).select(
         "conv_id",
         "n_turns",
@@ -41,7 +41,7 @@ def _read_back(blocks: DataFrame, template: Template) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return blocks.withColumn("turns", template.read_turns(formatted)).select(
         "conv_id",
-        "block",
+        F.struct("block", "part").alias("place"),
         F.size("turns").cast("long").alias("n_turns"),
         F.length(formatted).cast("long").alias("formatted_chars"),
         F.array_join(lines, "").alias("transcript"),
@@ -51,4 +51,4 @@ def _read_back(blocks: DataFrame, template: Template) -> DataFrame:
 
 def _across_blocks(text: str) -> Column:
     """Aggregate: a text column of all blocks, concatenated in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct("block", text)))[text], "")
+    return F.array_join(F.sort_array(F.collect_list(F.struct("place", text)))[text], "")

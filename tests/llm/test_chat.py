@@ -128,6 +128,17 @@ def test_blocks_are_joined_whichever_of_them_exist(request, session):
     assert {row[0]: row[1:] for row in audited} == {key: digests(turns[key]) for key in numbers}
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_turns_without_numbers_fill_many_rows(request, session):
+    # The turns are made up for this test.
+    turns = [("assistant", f"turn {n // 2:04}") for n in range(5000)]
+    rows = [(None, None, *turn) for turn in turns]
+    formatted = format_conversations(messages(request.getfixturevalue(session), rows))
+    assert formatted.count() == 20
+    audited = audit_conversations(formatted).drop("formatted_chars")
+    assert by_key(audited, 1) == {None: digests(turns)}
+
+
 def test_empty_table_and_null_parts(spark):
     assert audit_conversations(format_conversations(messages(spark, []))).count() == 0
     message = one_message(spark, "user", text_part(F.lit("")))
