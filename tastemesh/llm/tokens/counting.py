@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import SLICE_BYTES, Columns, derive, map_partitions
+from tastemesh.llm.common.joins import screened, store
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.tokens.chunks import ChunkEncoder, encodable_texts, split_chunks
 from tastemesh.llm.tokens.segment_tree import CountedText, build_trees, recount
 
+COUNTED_COLUMNS = ["doc_id", "text", "n_tokens", "char_sums", "token_sums"]
 TREE_SCHEMA = "n_tokens long, char_sums array<int>, token_sums array<int>"
 EDITED_SCHEMA = f"""doc_id long, text string, {TREE_SCHEMA},
     n_tokens_before long, n_edits long, reencoded_chars long"""
@@ -34,7 +36,7 @@ def count_tokens(documents: DataFrame, encoder: ChunkEncoder) -> DataFrame:
     ``token_sums``.
 
     A null text becomes the empty text and has no tokens. Ids may be null or repeat, and texts may
-    have any length.
+    have any length. Other columns are dropped, and no rows give no rows.
     """
     count = partial(_count, encoder.shared(documents.sparkSession))
     return derive(encodable_texts(documents), "text", count, TREE_SCHEMA, keep_source=True)
@@ -51,7 +53,21 @@ def apply_edits(counted: DataFrame, edits: DataFrame, encoder: ChunkEncoder) ->
     repeated edit is applied again. A range is cut to fit the text. A null length is 0 and a null
     replacement is empty. An edit without a start or without a document is ignored. Rows that share
     an id all get its edits, and rows without an id get none.
+
+    Rows without edits pass through in the JVM, unshuffled. Both inputs are read more than once.
     """
+    touched = store(edits.selectExpr("CAST(doc_id AS long)").distinct())
+    untouched = screened(counted, touched, "left_anti").selectExpr(
+        *COUNTED_COLUMNS,
+        "n_tokens AS n_tokens_before",
+        "0L AS n_edits",
+        "0L AS reencoded_chars",
+    )
+    return replay_edits(screened(counted, touched), edits, encoder).unionByName(untouched)
+
+
+def replay_edits(counted: DataFrame, edits: DataFrame, encoder: ChunkEncoder) -> DataFrame:
+    """``apply_edits`` in one pass that shuffles all rows, for edits to nearly every document."""
     shared = encoder.shared(counted.sparkSession)
     changes = edits.where("doc_id IS NOT NULL AND start IS NOT NULL").selectExpr(
         "CAST(doc_id AS long)",

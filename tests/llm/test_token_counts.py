@@ -4,12 +4,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastemesh.llm.common.joins import store
 from tastemesh.llm.queries import BYTE_VOCABULARY
 from tastemesh.llm.tokens.chunks import LibraryEncoder, tokenizer_file
 from tastemesh.llm.tokens.counting import apply_edits, count_tokens
 from tastemesh.llm.tokens.segment_tree import CountedText, recount
 from tests.llm.corpus import AWKWARD_TEXTS, documents, frame, ids_of, made_up_prose
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, plan_rows, rows_of
 
 EDIT_SCHEMA = "doc_id long, edit_no long, start long, length long, replacement string"
 REPLACEMENTS = ["", " ", "\n", "  ", " ", "'s", "x", "é🙂", "<|endoftext|>", "a b " * 70]
@@ -71,6 +72,13 @@ def test_a_small_edit_encodes_little_of_a_long_text(spark, encoder):
     assert edited.reencoded_chars < 400
 
 
+def test_one_edit_shuffles_one_document(spark, encoder):
+    counted = store(count_tokens(documents(spark, [(n, "a word") for n in range(500)]), encoder))
+    edits = store(frame(spark, [(7, 1, 0, 1, "Just a")], EDIT_SCHEMA))
+    rows = plan_rows(apply_edits(counted, edits, encoder))
+    assert (rows["result"], rows["shuffled"]) == (500, 2)
+
+
 def test_odd_documents_and_edits(spark, encoder):
     counted = count_tokens(documents(spark, [(None, "z"), (1, "a"), (1, "a"), (2, "abc")]), encoder)
     edits = [
