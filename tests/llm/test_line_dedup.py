@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tastemesh.llm import queries
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.words import split_lines, split_words
 from tastemesh.llm.dedup import lines as line_dedup
 from tastemesh.llm.dedup.lines import dedup_lines, drop_repeated_lines
 from tests.llm.corpus import AWKWARD_TEXTS, altered, are_similar, documents, made_up_words, words_of
-from tests.support import by_key, rows_of
+from tests.support import by_key, rows_of, sql_rows
 
 
 def brute_force(rows, threshold):
@@ -114,3 +115,9 @@ def test_empty_table(spark):
 def test_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError):
         dedup_lines(documents(spark, []), threshold=0)
+
+
+def test_query_equals_brute_force(spark, sample_dir):
+    expected = brute_force(sql_rows("SELECT doc_id, text FROM documents", sample_dir), 0.8)
+    assert any(removed for *_, removed in expected.values())
+    assert by_key(queries.deduplicated_lines(spark, sample_dir), 1) == expected

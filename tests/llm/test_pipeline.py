@@ -51,3 +51,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, texts, wor
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {})).count() == 0
+
+
+def test_a_whole_run_with_a_very_long_text_and_repeated_rows(spark, tmp_path, texts):
+    rng = random.Random(2)
+    long_text = "\n".join(made_up_prose(rng, 4).replace("\n", " ") for _ in range(3000))
+    folder = write_tables(spark, tmp_path, texts | {301: long_text})
+    repeats = frame(spark, [(5, texts[5], None, "site2", None)] * 2, SCHEMA)
+    repeats.write.mode("append").parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, folder).drop("ids").collect()
+    assert {piece.doc_id for piece in pieces} == {*range(100), 301}
+    of_long_text = [piece for piece in pieces if piece.doc_id == 301]
+    assert sum(piece.length for piece in of_long_text) == of_long_text[0].doc_tokens > 100_000
+    assert max(piece.offset + piece.length for piece in pieces) == 4096
