@@ -1,8 +1,9 @@
 """From raw documents to packed training windows: filter, deduplicate, tokenize and pack.
 
 Each stage reads all that the one before it kept. All but the last return the columns that they
-were given. Null and blank texts go in the first stage, and later stages would let them pass; the
-operators' docstrings define the other odd cases.
+were given, except that the second sets ``n_chars`` anew. The first drops rows by id, among them
+null and blank texts; a row without an id passes it. Later stages let blank texts pass. Texts may
+have any length, and no rows give no rows. The operators' docstrings define ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
