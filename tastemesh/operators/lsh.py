@@ -11,7 +11,13 @@ from tastemesh.functions.minhash import (
     agreement,
 )
 from tastemesh.operators.ratings import unordered_pairs, with_both_ids
-from tastemesh.plans.copies import expand_dense_links, leaders, self_links, with_leaders
+from tastemesh.plans.copies import (
+    expand_dense_links,
+    large_groups_only,
+    leaders,
+    self_links,
+    with_leaders,
+)
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, with_both_ends
 from tastemesh.plans.skew import SkewedKey, cluster, every_part, with_totals
@@ -38,7 +44,7 @@ def lsh_bands(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> Data
 def lsh_candidates(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """``(item_a, item_b, n_bands)`` for every pair that shares a bucket, however large."""
     signed = materialize(signatures).withColumnRenamed("item_id", "id")
-    grouped = materialize(with_leaders(signed, "signature"))
+    grouped = materialize(large_groups_only(with_leaders(signed, "signature")))
     between_groups = pair_totals(
         bucket_entries(leaders(grouped), banding, "n_copies").drop("band"),
         [F.count("*").cast("int").alias("n_bands")],

@@ -11,7 +11,7 @@ searched as usual, and take the place of what the coarse links say about them. N
 paired off.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.sets import bitmap, fingerprint, overlap_columns, reaches
 from tastemesh.operators.ratings import as_entries, interactions
-from tastemesh.operators.set_join import CANDIDATE, SetFamily
+from tastemesh.operators.set_join import CANDIDATE, PAIR_FACTS, SetFamily
 from tastemesh.plans.branches import concurrently, union_all
 from tastemesh.plans.components import connected_components
-from tastemesh.plans.copies import LINK_ENDS, expand_dense_links, leaders, pairs_in_link
+from tastemesh.plans.copies import (
+    LINK_ENDS,
+    expand_dense_links,
+    large_groups_only,
+    leaders,
+    pairs_in_link,
+)
 from tastemesh.plans.hubs import HubPairing
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import shared_tokens, with_both_ends
@@ -62,23 +68,17 @@ class OverlapClasses:
 
     def all_overlaps(self) -> DataFrame:
         """``size_a``, ``size_b`` and ``n_intersection`` of every two sets that share a token."""
-        members = self.family.leader_members("size", "n_copies").withColumnRenamed("size", "whole")
-        pairing = HubPairing.of(materialize(members))
-        facts = [f"{name}_{end}" for name in ("whole", "n_copies") for end in "ab"]
+        family = replace(self.family, sets=large_groups_only(self.family.sets))
+        pairing = HubPairing.of(materialize(family.leader_members("size", "n_copies")))
         anchors = F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")
         counted = (
-            stream.pairs.groupBy(*TILE_PAIR, *facts, anchors)
+            stream.pairs.groupBy(*TILE_PAIR, *PAIR_FACTS, anchors)
             .count()
-            .selectExpr("id_a", "id_b", *facts, "count + n_anchors AS n_intersection")
+            .selectExpr(*CANDIDATE, "count + n_anchors AS n_intersection")
             for stream in pairing.streams
         )
-        lone = pairing.lone_pairs(["whole", "n_copies"]).withColumn("n_intersection", F.lit(1))
-        links = (
-            union_all([*counted, lone])
-            .withColumnsRenamed({"whole_a": "size_a", "whole_b": "size_b"})
-            .unionByName(self.family.self_overlaps())
-        )
-        return expand_dense_links(links, self.family.sets)
+        lone = pairing.lone_pairs(["size", "n_copies"]).withColumn("n_intersection", F.lit(1))
+        return expand_dense_links(union_all([*counted, lone, family.self_overlaps()]), family.sets)
 
     def pair_counts(self, threshold: float) -> DataFrame:
         """By ``n_intersection`` and ``n_union``: the ``n_pairs`` that reach a similarity."""

@@ -16,12 +16,23 @@ LINK_ENDS = ["id_a", "id_b", "n_copies_a", "n_copies_b"]
 # A group is packed into rows of about this many copies, each under a join key of its own.
 COPIES_PER_PART = 256
 
+# Where all pairs are wanted, pairing fewer copies one by one is cheaper than shuffling their links.
+MIN_DENSE_COPIES = 16
+
 
 def with_leaders(rows: DataFrame, identity: str) -> DataFrame:
     """Add the ``leader`` and the ``n_copies`` of the ids that are equal in a column."""
     return with_totals(rows, identity, leader=F.min("id"), n_copies=F.count("*"))
 
 
+def large_groups_only(rows: DataFrame) -> DataFrame:
+    """The same rows, with the members of small groups as groups of their own."""
+    is_small = F.col("n_copies") < MIN_DENSE_COPIES
+    leader = F.when(is_small, F.col("id")).otherwise(F.col("leader"))
+    n_copies = F.when(is_small, 1).otherwise(F.col("n_copies"))
+    return rows.withColumns({"leader": leader, "n_copies": n_copies})
+
+
 def leaders(rows: DataFrame) -> DataFrame:
     """One row per group."""
     return rows.where(F.col("id") == F.col("leader"))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import is_anchor, with_anchors
+from tastemesh.plans.pairing import is_anchor
 from tastemesh.plans.ranking import row_numbers
 from tastemesh.plans.sizing import shuffle_width
-from tastemesh.plans.skew import SkewedKey, every_part
+from tastemesh.plans.skew import SkewedKey, every_part, with_totals
 from tastemesh.plans.tiling import PairStream, cell_size, pair_streams
 from tastemesh.settings import HOT_KEY_ROWS
 
@@ -30,8 +30,8 @@ class HubPairing:
     """Every pair with a common token is either in one of the ``streams`` or a lone pair.
 
     Attributes:
-        entries: As from ``with_anchors``, but only hubs are anchors. A hub's entries have a
-            ``slot``, which counts from 0 in id order.
+        entries: As from ``with_anchors``, but an id's anchor is its largest hub. A hub's entries
+            have a ``slot``, which counts from 0 in id order.
         streams: The pairs that share more than their anchor, without their meeting at it.
         has_hubs: Whether there is any hub.
     """
@@ -45,17 +45,14 @@ class HubPairing:
         """Pair stored entries. A hub forms more than ``HOT_KEY_ROWS`` pairs."""
         most_ids = math.isqrt(2 * HOT_KEY_ROWS.get(entries.sparkSession))
         hubs = SkewedKey.count(entries, "token", above=most_ids)
-        slotted = (
-            row_numbers(entries.where(hubs.is_hot), "token", ["id"], "slot")
-            .withColumn("slot", F.col("slot") - 1)
-            .unionByName(entries.where(~hubs.is_hot), allowMissingColumns=True)
-        )
-        anchored = materialize(
-            with_anchors(materialize(slotted), "slot", *carried, **totals)
-            .withColumn("anchor", F.expr("if(anchor_slot IS NULL, NULL, anchor)"))
-            .withColumn("passive", is_anchor())
-            .drop("size")
+        at_hubs = row_numbers(entries.where(hubs.is_hot), "token", ["id"], "slot")
+        slotted = at_hubs.withColumns({"slot": F.col("slot") - 1, "place": hubs.place}).unionByName(
+            entries.where(~hubs.is_hot), allowMissingColumns=True
         )
+        totals |= {f"anchor_{name}": F.min_by(name, "place") for name in ("slot", *carried)}
+        by_id = SkewedKey.measure(entries, "id")
+        anchored = with_totals(slotted, by_id, anchor=F.min_by("token", "place"), **totals)
+        anchored = materialize(anchored.drop("place").withColumn("passive", is_anchor()))
         return cls(anchored, pair_streams(anchored.drop("slot")), bool(hubs.hot_hashes))
 
     def lone_pairs(self, columns: Sequence[str]) -> DataFrame:

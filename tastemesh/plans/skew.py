@@ -71,6 +71,12 @@ class SkewedKey:
         columns = ", ".join(f"`{name}`" for name in self.columns)
         return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.hot_hashes))})")
 
+    @property
+    def place(self) -> Column:
+        """The place of a hot value by its frequency, from 1."""
+        hashes = F.expr(f"array({', '.join(f'{value}L' for value in self.hot_hashes)})")
+        return F.array_position(hashes.cast("array<bigint>"), F.xxhash64(*self.columns))
+
 
 def part_of(n_parts: Column | int, *columns: str) -> Column:
     """A row's part, from 0 to ``n_parts - 1``; the same when a lost task is repeated."""

@@ -10,6 +10,7 @@ from tastemesh import settings
 from tastemesh.operators import audience, correlation
 from tastemesh.operators.overlap_classes import OverlapClasses
 from tastemesh.operators.user_based import predict_user_based
+from tastemesh.plans import copies
 from tastemesh.schema import ITEMS, PAIR_SCHEMA, REQUEST_SCHEMA, USERS
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, plan_rows, rows_of, scratch_rows
@@ -57,7 +58,8 @@ def touchy(spark):
     return session
 
 
-def test_overlaps_under_several_hubs(touchy):
+def test_overlaps_under_several_hubs(touchy, monkeypatch):
+    monkeypatch.setattr(copies, "MIN_DENSE_COPIES", 3)
     found = audience.pair_jaccard(ratings_frame(touchy, TANGLED))
     assert by_key(found.drop("jaccard")) == OVERLAPS
 
@@ -106,7 +108,7 @@ def test_pairs_that_share_only_a_hub_are_not_aggregated_shuffled_or_stored(spark
     assert scratch_rows(correlate) < 30_000
 
 
-@pytest.mark.parametrize(("items_per_fan", "most_rows"), [(1, 1000), (30, 10_000)])
+@pytest.mark.parametrize(("items_per_fan", "most_rows"), [(1, 1000), (30, 10_000), (2, 30_000)])
 def test_the_shuffled_overlaps_follow_the_classes(spark, items_per_fan, most_rows):
     rows = plan_rows(audience.pair_jaccard(hot_catalog(spark, 1500, items_per_fan)))
     assert rows["result"] == 1500 * 1499 // 2
