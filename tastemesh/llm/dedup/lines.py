@@ -54,7 +54,8 @@ def dedup_lines(
 
     Lines without words stay. A null text stays null and has no lines. A row without an id takes no
     part and stays as it is. Rows that share an id do not precede each other at the same line
-    number, so repeated rows get equal results. Lines and texts may have any length.
+    number, so repeated rows get equal results. Lines and texts may have any length. Other columns
+    are dropped, and no rows give no rows.
     """
     cleaned = _cleaned(texts_of(documents), threshold, lines_per_cell)
     return cleaned.select("doc_id", "text", "n_lines", "removed_lines")

@@ -35,7 +35,7 @@ def encode_documents(documents: DataFrame, encoder: ChunkEncoder) -> DataFrame:
     """A row of ``doc_id`` and ``ids`` per input row, whatever its id and however long its text.
 
     A null or empty text has no ids. No special token is added, but one that is spelled out in a
-    text gets its own id.
+    text gets its own id. Other columns are dropped, and no rows give no rows.
     """
     shared = encoder.shared(documents.sparkSession)
     return derive(

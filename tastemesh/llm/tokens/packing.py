@@ -39,7 +39,8 @@ def cut_pieces(
 
     Returns ``doc_id``, the piece's ``start`` and ``length`` among the document's ``doc_tokens``,
     and its ``ids`` as little-endian unsigned 32-bit integers. Every input row counts as a document,
-    whatever its id, and a null or empty text is the end token alone.
+    whatever its id, and a null or empty text is the end token alone. Other columns are dropped, and
+    no rows give no rows.
     """
     cut = partial(_cut, encoder.shared(documents.sparkSession), end_id, window)
     return map_slices(encodable_texts(documents), cut, PIECE_SCHEMA, TEXT_SLICE_BYTES)
@@ -52,7 +53,8 @@ def pack_pieces(
 
     Longest first, a piece goes into the open window of its shard that it fills best. Pieces of
     equal length go in the order of ``doc_id`` and ``start``. Offsets are gapless from 0. Sequence
-    ids are unique, but not consecutive. A ``length`` outside 1 to ``window`` is an error.
+    ids are unique, but not consecutive. A ``length`` outside 1 to ``window`` is an error. No pieces
+    give no rows.
     """
     placement = StructType.fromDDL(PLACEMENT_SCHEMA)
     pieces = store(pieces.drop(*placement.names))

@@ -41,6 +41,7 @@ def embedding_duplicates(
     A row links with nothing if its id, label or vector is null, or if the vector is zero or has
     null or non-finite components. Shorter vectors are padded with zeros. Repeated rows link with
     each other. Different vectors that share an id are linked separately, but may join two groups.
+    Other columns are dropped, and no rows give no rows.
     """
     is_linkable = is_usable() & F.isnotnull("label")
     hashes = {name: F.xxhash64(F.lit(name), "label", "embedding") for name in DIGEST}

@@ -36,8 +36,8 @@ def nearest_neighbors(
     own id, and it gets fewer than ``k`` only if there are no more.
 
     Rows take no part if their id or vector is null, or if the vector is zero or has null or
-    non-finite components. Shorter vectors are padded with zeros. Of rows that share an id, only
-    the lexicographically smallest vector counts.
+    non-finite components. Shorter vectors are padded with zeros. Of rows that share an id, only the
+    lexicographically smallest vector counts. Other columns are dropped, and no rows give no rows.
     """
     index = HashIndex.build(embeddings)
     coded = index.encode_queries(queries)
