@@ -134,7 +134,8 @@ def blocked(train: DataFrame) -> Iterator[RatingBlocks]:
     is_split = SkewedKey.measure(train, USERS.id, above=block_size).is_hot
     n_ratings, n_split = train.agg(F.count("*"), F.count_if(is_split)).first()
 
-    n_busy = min(n_ratings // MIN_RATINGS_PER_TASK + 1, n_cores)
+    # Spark does not take two single partitions as matching, and would shuffle the blocks anew.
+    n_busy = max(min(n_ratings // MIN_RATINGS_PER_TASK + 1, n_cores), 2)
     n_shards = max(math.ceil(n_ratings / RATINGS_PER_SHARD), n_busy)
     n_whole = max(math.ceil((n_ratings - n_split) / block_size), n_busy)
     split_blocks = range(n_whole, n_whole + math.ceil(n_split / block_size))

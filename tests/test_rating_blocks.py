@@ -1,5 +1,7 @@
 """However the ratings are cut into blocks, the same model comes out, and they move only once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,6 @@ from tastemesh import settings
 from tastemesh.operators import als, rating_blocks
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.rating_blocks import blocked
-from tastemesh.plans.lineage import materialize
 from tastemesh.schema import REQUEST_SCHEMA
 from tests.support import by_key
 
@@ -35,18 +36,18 @@ def assert_same_factors(actual, expected):
 
 
 @pytest.fixture(scope="module")
-def in_one_block(spark):
+def in_large_blocks(spark):
     return by_key(als.train_als(skewed_ratings(spark, 10_000_000)).factors)
 
 
 @pytest.mark.parametrize(("ratings_per_task", "splits_the_user"), [(60, True), (500, False)])
 def test_the_block_size_does_not_change_the_model(
-    spark, monkeypatch, in_one_block, ratings_per_task, splits_the_user
+    spark, monkeypatch, in_large_blocks, ratings_per_task, splits_the_user
 ):
     monkeypatch.setattr(rating_blocks, "RATINGS_PER_SHARD", 500)
     with blocked(skewed_ratings(spark, ratings_per_task)) as blocks:
         assert bool(blocks.split_blocks) == splits_the_user and blocks.n_shards == 3
-        assert_same_factors(by_key(als.fit(blocks, AlsSettings()).factors), in_one_block)
+        assert_same_factors(by_key(als.fit(blocks, AlsSettings()).factors), in_large_blocks)
 
 
 def test_no_block_holds_a_hot_user_or_a_hot_item_whole(spark):
@@ -57,22 +58,24 @@ def test_no_block_holds_a_hot_user_or_a_hot_item_whole(spark):
     assert max(sizes) < 150
 
 
-def test_an_iteration_shuffles_vectors_and_equations_but_no_ratings(spark):
-    with blocked(skewed_ratings(spark, 500)) as blocks:
-        start = materialize(blocks.seeded_items(5, 42))
-        after = blocks.iterate(start, AlsSettings().ridge, publish=False)
-        plan = after._jdf.queryExecution().executedPlan().toString().splitlines()
-    meeting = next(number for number, line in enumerate(plan) if "CoGroups" in line)
-    assert "InMemoryTableScan" in plan[meeting + 1]
+@pytest.mark.parametrize("ratings_per_task", [500, 10_000_000])
+def test_iterations_shuffle_vectors_and_equations_but_no_ratings(spark, ratings_per_task):
+    with blocked(skewed_ratings(spark, ratings_per_task)) as blocks:
+        vectors = blocks.seeded_items(5, 42)
+        for _ in range(4):
+            vectors = blocks.iterate(vectors, AlsSettings().ridge, publish=False)
+        plan = vectors._jdf.queryExecution().executedPlan().toString().splitlines()
+    ratings_sides = [below for line, below in pairwise(plan) if "CoGroups" in line]
+    assert ["InMemoryTableScan" in line for line in ratings_sides] == [True] * 4
 
 
-def test_a_traced_fit_is_the_saved_one_even_if_its_blocks_are_lost(spark, in_one_block):
+def test_a_traced_fit_is_the_saved_one_even_if_its_blocks_are_lost(spark, in_large_blocks):
     with blocked(skewed_ratings(spark, 500)) as blocks:
         for model in als.alternate(blocks, AlsSettings(), [1, 4, 12]):
             factors = by_key(model.factors)
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-    assert_same_factors(factors, in_one_block)
+    assert_same_factors(factors, in_large_blocks)
 
 
 def test_a_fit_leaves_the_session_as_it_was(spark):
