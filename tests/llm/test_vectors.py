@@ -129,3 +129,13 @@ def test_queries_against_brute_force(spark, larger_dir):
     neighbors = queries.embedding_neighbors(spark, larger_dir)
     query_ids = [key for key in ids if key % 20 == 0]
     assert recall_of(neighbors, dict(zip(ids, vectors)), query_ids, 20) >= 0.9
+
+
+def test_the_duplicates_query_finds_planted_links(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    vectors = np.tile(rng.normal(size=(100, 32)), (3, 1)) + rng.normal(0, 0.08, (300, 32))
+    ids, labels = list(range(300)), [key % 2 for key in range(300)]
+    table = frame(spark, list(zip(ids, vectors.tolist(), labels)), SCHEMA)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    duplicates = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert by_key(duplicates, 1) == {key: (2, key % 100, key < 100) for key in ids}
