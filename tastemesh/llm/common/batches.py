@@ -99,12 +99,13 @@ def map_each_cell(
     frame: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str | StructType
 ) -> DataFrame:
     """``map_cells`` for cells that are large enough to deserve a call each."""
+    return map_cells(frame, lambda cells: map(transform, split_cells(cells)), schema)
 
-    def run(cells: pa.RecordBatch) -> Iterator[Columns]:
-        _, starts, sizes = np.unique(cells["cell"], return_index=True, return_counts=True)
-        return (transform(cells.slice(start, size)) for start, size in zip(starts, sizes))
 
-    return map_cells(frame, run, schema)
+def split_cells(cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The single cells of a batch that ``map_cells`` provides."""
+    _, starts, sizes = np.unique(cells["cell"], return_index=True, return_counts=True)
+    return (cells.slice(start, size) for start, size in zip(starts, sizes))
 
 
 def arrays(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.plans.lineage import is_stored, materialize
 from tastemesh.plans.sizing import compact, is_small
-from tastemesh.plans.skew import every_part, part_of
+from tastemesh.plans.skew import every_part, join_stored, part_of
 
 # A screen is a bitmap of at most this many 64-bit words, which bounds its broadcast.
 SCREEN_WORDS = 1 << 20
@@ -88,6 +88,27 @@ def tiles(
     )
 
 
+def counted_tiles(
+    probes: DataFrame, members: DataFrame, group: str, identity: list[str], side: int
+) -> DataFrame:
+    """``tiles`` of groups that are counted here. Both frames are read more than once.
+
+    A group without probes or without members gets no cell. Columns that a frame lacks are null.
+    """
+    probes, members = (
+        own.unionByName(other.limit(0), allowMissingColumns=True)
+        for own, other in ((probes, members), (members, probes))
+    )
+    kinds = probes.selectExpr(group, "true AS is_probe").union(members.selectExpr(group, "false"))
+    sizes = store(
+        kinds.groupBy(group)
+        .agg(F.expr("count_if(is_probe) n_probes"), F.expr("count_if(NOT is_probe) n_members"))
+        .where("n_probes > 0 AND n_members > 0")
+    )
+    sides = (join_stored(rows, sizes, [group]) for rows in (probes, members))
+    return tiles(*sides, group, identity, side)
+
+
 def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     """At most ``limit`` rows, chosen and ordered by a hash, whatever the partitioning.
 

@@ -1,19 +1,17 @@
-"""Learned 64-bit codes (Gong and Lazebnik, 2011) and their multi-index (Norouzi et al., 2012)."""
+"""Learned binary codes (Gong and Lazebnik, 2011). A code is a row of 64-bit words."""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
 from tastemesh.llm.vectors.matrices import unit_rows
 
-CODE_BITS = 64
+CODE_BITS = 128
+CODE_WORDS = CODE_BITS // 64
 ROTATION_STEPS = 30
 
-# Each byte of a code is one substring.
-N_SUBSTRINGS = CODE_BITS // 8
-SUBSTRING_VALUES = np.arange(256, dtype=np.uint8)
-
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -53,7 +51,7 @@ class Quantizer:
         return self._codes(np.pad(unit_rows(queries)[:, : self.width], [(0, 0), (0, 1)]))
 
     def _codes(self, points: np.ndarray) -> np.ndarray:
-        return np.packbits((points - self.center) @ self.projection > 0).view(np.int64)
+        return np.packbits((points - self.center) @ self.projection > 0, axis=1).view(np.uint64)
 
 
 def _lifted(points: np.ndarray) -> np.ndarray:
@@ -65,44 +63,18 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-class MultiIndex:
-    """Finds every code within a Hamming ``radius``, with one table for each substring.
+def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The number of bits in which codes differ, row by row."""
+    counts = np.bitwise_count(left ^ right)
+    return sum(counts[..., word] for word in range(CODE_WORDS))
 
-    The substrings get allowances that add up to ``radius + 1``. By the pigeonhole principle, a
-    code within the radius differs in fewer bits than allowed on at least one of them.
 
-    An index serves one block of codes, so a bucket is a bitmap over that block. What the probes
-    for a substring find is kept for later queries with the same substring.
-    """
+def to_column(codes: np.ndarray) -> pa.ListArray:
+    """Codes as a column of type ``array<long>``."""
+    offsets = np.arange(len(codes) + 1, dtype=np.int32) * CODE_WORDS
+    return pa.ListArray.from_arrays(offsets, codes.view(np.int64).ravel())
+
 
-    def __init__(self, codes: np.ndarray, radius: int) -> None:
-        self._codes, self._radius = codes.view(np.uint64), radius
-        self._tables = [
-            np.packbits(SUBSTRING_VALUES[:, None] == substrings, axis=1)
-            for substrings in _substrings(codes).T.copy()
-        ]
-        allowances = np.diff((radius + 1) * np.arange(N_SUBSTRINGS + 1) // N_SUBSTRINGS)
-        n_flipped = np.bitwise_count(SUBSTRING_VALUES)
-        self._flips = [SUBSTRING_VALUES[n_flipped < allowance] for allowance in allowances]
-        self._probed: dict[tuple[int, int], np.ndarray] = {}
-
-    def within_radius(self, code: np.int64) -> np.ndarray:
-        """The positions of the codes near one code, in ascending order."""
-        probes = enumerate(_substrings(np.array([code]))[0].tolist())
-        is_found = np.bitwise_or.reduce([self._probe(*probe) for probe in probes])
-        found = np.flatnonzero(np.unpackbits(is_found).view(bool))
-        return found.compress(hamming(self._codes.take(found), code) <= self._radius)
-
-    def _probe(self, table: int, substring: int) -> np.ndarray:
-        if (table, substring) not in self._probed:
-            buckets = self._tables[table].take(substring ^ self._flips[table], axis=0)
-            self._probed[table, substring] = np.bitwise_or.reduce(buckets)
-        return self._probed[table, substring]
-
-
-def _substrings(codes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(codes).view(np.uint8).reshape(-1, N_SUBSTRINGS)
-
-
-def hamming(codes: np.ndarray, code: np.ndarray | np.int64) -> np.ndarray:
-    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64))
+def from_column(codes: pa.ListArray) -> np.ndarray:
+    """The reverse of ``to_column``."""
+    return codes.flatten().to_numpy().view(np.uint64).reshape(-1, CODE_WORDS)

@@ -1,29 +1,38 @@
 """Approximate nearest neighbors by inner product, through multi-index hashing.
 
-Every vector gets a binary code. Blocks of queries meet blocks of the index in cells, where the
-codes within a Hamming radius are retrieved and their vectors are ranked exactly. The radius is
-chosen by measuring recall against brute force.
+Every vector gets a binary code, and the vectors are stored in *pages* in the order of their codes.
+A search first joins the queries' codes to the multi-index, which gives the positions within a
+Hamming radius. A query's vector then visits only the pages of those, where they are ranked exactly.
+The radius is chosen by measuring recall against brute force.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.llm.common.batches import Columns, arrays, derive, map_each_cell
-from tastemesh.llm.common.joins import bounded_sample, store, tiles
-from tastemesh.llm.vectors.binary_codes import CODE_BITS, MultiIndex, Quantizer, hamming
+from tastemesh.llm.common.batches import Columns, derive, map_each_cell, map_slices
+from tastemesh.llm.common.joins import bounded_sample, broadcast_if_small, counted_tiles, store
+from tastemesh.llm.vectors.binary_codes import CODE_BITS, Quantizer, from_column, hamming, to_column
 from tastemesh.llm.vectors.matrices import as_matrix, is_usable
+from tastemesh.llm.vectors.multi_index import MultiIndex
+from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import tidy
+from tastemesh.plans.ranking import ranged_row_numbers
 
 HIT_SCHEMA = "query_id long, vec_id long, score double, distance int"
 
+# A query that found too little is asked again, with a radius half as large again plus this.
+WIDENING_BITS = 8
+
 
 @tidy
 def nearest_neighbors(
@@ -39,10 +48,10 @@ def nearest_neighbors(
     non-finite components. Shorter vectors are padded with zeros. Of rows that share an id, only the
     lexicographically smallest vector counts. Other columns are dropped, and no rows give no rows.
     """
-    index = HashIndex.build(embeddings)
+    index = HashIndex.build(embeddings, k)
     coded = index.encode_queries(queries)
-    radius = index.calibrate(coded, k, recall).radius
-    return index.search(coded, k, radius).select("query_id", "rank", "vec_id", "score")
+    radius = index.calibrate(coded, recall).radius
+    return index.search(coded, radius).select("query_id", "rank", "vec_id", "score")
 
 
 class Calibration(NamedTuple):
@@ -54,16 +63,34 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class HashIndex:
-    """All usable vectors with their codes. ``rows_per_block`` has no effect on any result."""
+    """Stored tables that serve any number of searches for ``k`` neighbors, at any radius.
+
+    Attributes:
+        entries: All usable vectors, with their ``code`` and their ``position`` from 0.
+        postings: The positions as ``tables`` lists them. Equal vectors tie, so those after the
+            first ``k + 1`` of them could never be returned, and are represented by these.
+        rows_per_page: It has no effect on any result.
+    """
 
+    k: int
     quantizer: Quantizer
+    tables: MultiIndex
     entries: DataFrame
-    n_entries: int
-    rows_per_block: int = 8192
+    postings: DataFrame
+    rows_per_page: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, max_training_rows: int = 10_000, seed: int = 42) -> Self:
-        """Learn the codes from a sample of at most ``max_training_rows``, and encode every row."""
+    def build(
+        cls,
+        embeddings: DataFrame,
+        k: int,
+        max_training_rows: int = 10_000,
+        rows_per_page: int = 8192,
+        seed: int = 42,
+    ) -> Self:
+        """Learn the codes from a sample of at most ``max_training_rows``, and index every row."""
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
         vectors = store(_usable(embeddings))
         norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
         n_vectors, width, max_norm = vectors.select(
@@ -75,53 +102,64 @@ class HashIndex:
             min(max_norm or 1.0, sys.float_info.max),
             seed,
         )
-        return cls(quantizer, _coded(vectors, quantizer.vector_codes, quantizer.width), n_vectors)
+        coded = _coded(vectors, quantizer.vector_codes, quantizer.width)
+        entries = store(_in_code_order(coded))
+        tables = MultiIndex.for_size(n_vectors, 2 * rows_per_page)
+        postings = store(tables.postings(_first_copies(entries, k + 1)))
+        return cls(k, quantizer, tables, entries.drop("digest"), postings, rows_per_page)
 
     def encode_queries(self, queries: DataFrame) -> DataFrame:
         """The usable queries in the form that the other methods take."""
         return store(_coded(_usable(queries), self.quantizer.query_codes, self.quantizer.width))
 
-    def calibrate(
-        self, queries: DataFrame, k: int, recall: float, max_queries: int = 256
-    ) -> Calibration:
-        """The smallest radius that reaches ``recall`` for a sample of queries against all rows."""
+    def calibrate(self, queries: DataFrame, recall: float, max_queries: int = 256) -> Calibration:
+        """The smallest radius that reaches ``recall`` for a sample of queries against all rows.
+
+        The sample is handed to the tasks that scan the entries, so no vector is shuffled.
+        """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-        truth = self.brute_force(store(bounded_sample(queries, max_queries, "vec_id")), k)
+        sample = bounded_sample(queries, max_queries, "vec_id").toArrow().combine_chunks()
         counts = np.zeros(CODE_BITS + 1)
-        for distance, count in truth.groupBy("distance").count().collect():
-            counts[distance] = count
+        for asked in filter(len, sample.to_batches()):
+            hits = map_slices(self.entries, partial(_rank_all, self.k, asked), HIT_SCHEMA)
+            for distance, count in self._best(hits).groupBy("distance").count().collect():
+                counts[distance] += count
         if not counts.any():
-            return Calibration(0, 1.0)
+            return Calibration(CODE_BITS, 1.0)
         recalls = np.cumsum(counts) / counts.sum()
         radius = int(np.searchsorted(recalls, recall))
         return Calibration(radius, float(recalls[radius]))
 
-    def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
-        """The best ``k`` within the radius. A query with fewer is searched at the full radius."""
-        found = store(self._best(queries, k, radius))
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        short = store(queries.join(served, "vec_id", "left_anti"))
-        if short.isEmpty():
-            return found
-        complete = found.join(short.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
-        return complete.unionByName(self._best(short, k, CODE_BITS))
-
-    def brute_force(self, queries: DataFrame, k: int) -> DataFrame:
-        """The true best ``k``, each with the Hamming ``distance`` of its code."""
-        return self._best(queries, k, None)
-
-    def _best(self, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
-        sizes = {
-            "everything": F.lit(0),
-            "n_probes": F.lit(max(queries.count(), 1)),
-            "n_members": F.lit(max(self.n_entries, 1)),
-        }
-        sides = queries.withColumns(sizes), self.entries.withColumns(sizes)
-        cells = tiles(*sides, "everything", ["vec_id"], self.rows_per_block)
-        hits = map_each_cell(cells, partial(_search_cell, k, radius), HIT_SCHEMA)
+    def search(self, queries: DataFrame, radius: int) -> DataFrame:
+        """The best ``k`` within the radius, which is widened for queries that find fewer."""
+        answers = []
+        while True:
+            found = store(self._best_within(queries, radius))
+            served = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+            queries = store(queries.join(served, "vec_id", "left_anti"))
+            if radius >= CODE_BITS or queries.isEmpty():
+                return union_all([*answers, found])
+            answers.append(found.join(queries.selectExpr("vec_id query_id"), "query_id", "anti"))
+            radius = min(radius + radius // 2 + WIDENING_BITS, CODE_BITS)
+
+    def candidates(self, queries: DataFrame, radius: int) -> DataFrame:
+        """For each query's ``vec_id`` and ``page``: the ``slots`` there within the radius."""
+        asked = queries.withColumnRenamed("vec_id", "id")
+        found = self.tables.within_radius(self.postings, asked, radius, self.rows_per_page)
+        slots = F.flatten(F.collect_list("slots")).alias("slots")
+        return found.groupBy(F.col("id").alias("vec_id"), "page").agg(slots)
+
+    def _best_within(self, queries: DataFrame, radius: int) -> DataFrame:
+        visits = store(self.candidates(queries, radius)).join(broadcast_if_small(queries), "vec_id")
+        paged = self.entries.withColumn("page", F.expr(f"position div {self.rows_per_page}"))
+        cells = counted_tiles(visits, paged, "page", ["vec_id"], self.rows_per_page)
+        return self._best(map_each_cell(cells, partial(_rank_page, self.k), HIT_SCHEMA))
+
+    def _best(self, hits: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return hits.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+        ranked = hits.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= self.k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -133,39 +171,65 @@ def _coded(vectors: DataFrame, encode: Callable[[np.ndarray], np.ndarray], width
     return derive(
         vectors,
         "embedding",
-        lambda embeddings: {"code": encode(as_matrix(embeddings, width))},
-        "code long",
+        lambda embeddings: {"code": to_column(encode(as_matrix(embeddings, width)))},
+        "code array<long>",
         keep_source=True,
     )
 
 
-def _search_cell(k: int, radius: int | None, rows: pa.RecordBatch) -> Columns:
-    """Each query's best ``k`` in one block of the index, which is sorted first, by id."""
-    rows = rows.sort_by([("is_probe", "ascending"), ("vec_id", "ascending")])
-    ids, codes, is_probe = arrays(rows, "vec_id", "code", "is_probe")
-    vectors, block = as_matrix(rows["embedding"]), np.flatnonzero(~is_probe)
-    index = None if radius is None else MultiIndex(codes[block], radius)
+def _in_code_order(coded: DataFrame) -> DataFrame:
+    """Number the vectors by code. Equal ones share a ``digest``, and follow each other by id."""
+    digested = coded.withColumn("digest", F.xxhash64("embedding"))
+    numbered = ranged_row_numbers(digested, [], ["code", "digest", "vec_id"], "position")
+    return numbered.withColumn("position", F.col("position").cast("long") - 1)
+
+
+def _first_copies(entries: DataFrame, limit: int) -> DataFrame:
+    """The position, as ``id``, and the ``code`` of the first copies of each vector."""
+    first, count = F.min("position"), F.least(F.count("*"), F.lit(limit))
+    copies = entries.groupBy("code", "digest").agg(F.sequence(first, first + count - 1).alias("id"))
+    return copies.withColumn("id", F.explode("id"))
+
+
+def _rank_all(k: int, queries: pa.RecordBatch, entries: pa.RecordBatch) -> Columns:
+    return _rank(k, queries, entries, repeat(np.arange(len(entries))))
+
+
+def _rank_page(k: int, cell: pa.RecordBatch) -> Columns:
+    """A cell has one whole page, and some of the queries that found codes in it."""
+    queries = cell.filter(cell["is_probe"])
+    page = cell.filter(pc.invert(cell["is_probe"])).sort_by("position")
+    return _rank(k, queries, page, queries["slots"].to_numpy(zero_copy_only=False))
+
+
+def _rank(
+    k: int, queries: pa.RecordBatch, entries: pa.RecordBatch, candidates: Iterable[np.ndarray]
+) -> Columns:
+    """Each query's best ``k`` among its candidates, which are row numbers of the entries."""
+    query_ids, ids = (rows["vec_id"].to_numpy() for rows in (queries, entries))
+    vectors = as_matrix(entries["embedding"])
+    asked = as_matrix(queries["embedding"], vectors.shape[1])[:, : vectors.shape[1]]
 
-    hits = np.full((len(ids), min(k, len(block))), -1)
+    hits = np.full((len(queries), min(k, len(entries))), -1)
     scores = np.zeros(hits.shape)
-    for query in np.flatnonzero(is_probe):
-        near = index.within_radius(codes[query]) if index else block
-        near = near[ids[near] != ids[query]]
+    for query, near in zip(range(len(queries)), candidates):
+        near = near[ids[near] != query_ids[query]]
         # Unlike a matrix product, this gives equal vectors the same score wherever they stand.
-        products = np.einsum("ij,j->i", vectors.take(near, axis=0), vectors[query])
-        best = _largest(products, k)
+        products = np.einsum("ij,j->i", vectors.take(near, axis=0), asked[query])
+        best = _largest(products, ids[near], k)
         hits[query, : len(best)], scores[query, : len(best)] = near[best], products[best]
-    queries, found = np.nonzero(hits >= 0)[0], hits[hits >= 0]
+    asking, found = np.nonzero(hits >= 0)[0], hits[hits >= 0]
+    codes = from_column(queries["code"])[asking], from_column(entries["code"])[found]
     return {
-        "query_id": ids[queries],
+        "query_id": query_ids[asking],
         "vec_id": ids[found],
         "score": scores[hits >= 0],
-        "distance": hamming(codes[found], codes[queries]),
+        "distance": hamming(*codes),
     }
 
 
-def _largest(scores: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the ``k`` largest scores, the earlier one of a tie first."""
+def _largest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the ``k`` largest scores, the smaller id of a tie first."""
     floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
     contenders = np.flatnonzero(~(scores < floor))
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]

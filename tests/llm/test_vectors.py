@@ -1,15 +1,15 @@
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tastemesh.llm import queries
-from tastemesh.llm.vectors.binary_codes import MultiIndex, hamming
+from tastemesh.llm.vectors.binary_codes import CODE_BITS
 from tastemesh.llm.vectors.collisions import CollisionTest
 from tastemesh.llm.vectors.duplicates import embedding_duplicates
 from tastemesh.llm.vectors.matrices import unit_rows
+from tastemesh.llm.vectors.multi_index import MultiIndex
 from tastemesh.llm.vectors.neighbors import HashIndex, nearest_neighbors
 from tests.llm.corpus import components, frame
 from tests.support import assert_same_rows, by_key, rows_of
@@ -83,28 +83,49 @@ def test_duplicates_among_repeated_rows_and_ragged_vectors(spark):
     }
 
 
-@pytest.mark.parametrize("n_codes", [0, 3, 300, 70_000])
-@pytest.mark.parametrize("radius", [0, 1, 7, 20, 29, 64])
-def test_probing_finds_every_code_within_the_radius(n_codes, radius):
+def embedded(spark, vectors):
+    return frame(spark, [(key, row.tolist(), 0) for key, row in enumerate(vectors)], SCHEMA)
+
+
+@pytest.mark.parametrize(
+    ("radius", "width", "shard_bits"),
+    [(0, 32, 9), (1, 8, 8), (7, 16, 5), (20, 32, 6), (29, 16, 0), (55, 8, 2), (CODE_BITS, 16, 1)],
+)
+def test_probing_finds_every_code_within_the_radius_once(spark, radius, width, shard_bits):
     rng = np.random.default_rng(radius)
-    query = rng.integers(-(2**63), 2**63)
-    codes = query ^ np.packbits(rng.random((n_codes, 64)) < rng.random((n_codes, 1))).view(np.int64)
-    found = MultiIndex(codes, radius).within_radius(query)
-    assert found.tolist() == np.flatnonzero(hamming(codes, query) <= radius).tolist()
-
-
-def test_neighbors_by_inner_product_whatever_the_blocks(spark):
-    vectors = dict(enumerate(clustered(3, 1500, 1.0)))
-    embeddings = frame(spark, [(key, row.tolist(), 0) for key, row in vectors.items()], SCHEMA)
-    index = HashIndex.build(embeddings, max_training_rows=500)
-    coded = index.encode_queries(embeddings.where("vec_id % 10 = 0"))
-    calibration = index.calibrate(coded, 10, 0.95, max_queries=60)
-    hits = index.search(coded, 10, calibration.radius)
-    result = hits.select("query_id", "rank", "vec_id", "score")
-    assert calibration.recall >= 0.95 and calibration.radius < 32
-    assert recall_of(result, vectors, range(0, 1500, 10), 10) >= 0.9
-    in_blocks = replace(index, rows_per_block=100).search(coded, 10, calibration.radius)
-    assert by_key(in_blocks.select(result.columns)) == by_key(result)
+    bits = rng.random((600, CODE_BITS)) < rng.random((600, 1)) ** 2
+    bits ^= rng.random(CODE_BITS) < 0.5
+    words = np.packbits(bits, axis=1).view(np.int64).tolist()
+    codes = frame(spark, list(enumerate(words)), "id long, code array<long>")
+    tables = MultiIndex(width, shard_bits, rows_per_cell=40)
+    found = tables.within_radius(tables.postings(codes), codes.where("id < 60"), radius, 50)
+    pairs = [[key, 50 * page + slot] for key, page, slots in found.collect() for slot in slots]
+    assert sorted(pairs) == np.argwhere((bits[:60, None] != bits).sum(axis=2) <= radius).tolist()
+
+
+def test_neighbors_by_inner_product_whatever_the_pages(spark, strained):
+    vectors = clustered(3, 1500, 1.0)
+
+    def search(session, rows_per_page):
+        embeddings = embedded(session, vectors)
+        index = HashIndex.build(embeddings, 10, 500, rows_per_page)
+        coded = index.encode_queries(embeddings.where("vec_id % 10 = 0"))
+        calibration = index.calibrate(coded, 0.95, max_queries=60)
+        assert calibration.recall >= 0.95 and calibration.radius < CODE_BITS / 2
+        return index.search(coded, calibration.radius).select("query_id", "rank", "vec_id", "score")
+
+    result = search(spark, 8192)
+    assert recall_of(result, dict(enumerate(vectors)), range(0, 1500, 10), 10) >= 0.9
+    assert by_key(search(strained, 100)) == by_key(result)
+
+
+def test_many_copies_are_probed_as_few_and_a_narrow_radius_is_widened(spark):
+    vectors = np.float32([[9, 9]] * 500 + [[1, 0], [0, 1], [-1, -2]])
+    index = HashIndex.build(embedded(spark, vectors), 3)
+    assert index.postings.count() == (4 + 3) * index.tables.n_tables
+    coded = index.encode_queries(embedded(spark, vectors).where("vec_id IN (1, 400, 502)"))
+    found = index.search(coded, 56).select("query_id", "rank", "vec_id", "score")
+    assert recall_of(found, dict(enumerate(vectors)), [1, 400, 502], 3) == 1
 
 
 def test_neighbors_among_odd_rows(spark):
