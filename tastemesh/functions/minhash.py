@@ -1,6 +1,7 @@
 """MinHash signatures (Broder, 1997) and the bands of locality-sensitive hashing."""
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 PRIME = 2**31 - 1
 
+# A mask has a bit for each of so many leading positions of a signature, or is ``EVERY_POSITION``.
+MASK_BITS = 63
+EVERY_POSITION = -1
+
 
 @dataclass(frozen=True)
 class HashFamily:
@@ -38,6 +43,10 @@ class HashFamily:
     def __len__(self) -> int:
         return len(self.coefficients)
 
+    def values_of(self, ids: Sequence[int]) -> list[list[int]]:
+        """For each hash: its values for a few ids."""
+        return [[(a * x + b) % self.modulus for x in ids] for a, b in self.coefficients]
+
     def signature(self, column: str) -> Column:
         """Aggregate: each hash's minimum over an id column. Exact for every 64-bit id."""
         m = self.modulus
@@ -64,6 +73,17 @@ class Banding:
         """Signature values per band."""
         return len(self.hashes) // self.n_bands
 
+    @property
+    def band_masks(self) -> list[int]:
+        """The positions of each band that fits into a mask."""
+        n_fitting = min(self.n_bands, MASK_BITS // self.width)
+        return [(2**self.width - 1) << band * self.width for band in range(n_fitting)]
+
+    def selects(self, mask: str) -> Column:
+        """Whether a mask of agreeing positions covers some whole band."""
+        covered = (f"({mask} & {run}L) = {run}L" for run in [EVERY_POSITION, *self.band_masks])
+        return F.expr(f"{mask} != 0 AND ({' OR '.join(covered)})")
+
     def band_key(self, signature: Column | str, band: Column) -> Column:
         """The signature values of one band, counted from 0."""
         return F.slice(signature, band * self.width + 1, self.width)

@@ -46,7 +46,7 @@ def lsh_candidates(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) ->
     signed = materialize(signatures).withColumnRenamed("item_id", "id")
     grouped = materialize(large_groups_only(with_leaders(signed, "signature")))
     between_groups = pair_totals(
-        bucket_entries(leaders(grouped), banding, "n_copies").drop("band"),
+        bucket_entries(with_bands(leaders(grouped), banding), "n_copies").drop("band"),
         [F.count("*").cast("int").alias("n_bands")],
         carry=["n_copies_a", "n_copies_b"],
     )
@@ -66,10 +66,9 @@ def with_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     return hashed.drop("signature", "band", "band_key")
 
 
-def bucket_entries(signed: DataFrame, banding: Banding, *columns: str) -> DataFrame:
-    """An entry with ``id`` and ``band`` for each bucket that an id shares with another."""
-    token = "band || string(band_key) AS token"
-    entries = with_bands(signed, banding).selectExpr("id", "band", token, *columns)
+def bucket_entries(banded: DataFrame, *columns: str) -> DataFrame:
+    """An entry with ``id`` and ``band`` for each row of ``with_bands`` that shares its bucket."""
+    entries = banded.selectExpr("id", "band", "band || string(band_key) AS token", *columns)
     shared = with_totals(entries, "token", n_ids=F.count("*")).where("n_ids > 1")
     return materialize(shared.drop("n_ids"))
 

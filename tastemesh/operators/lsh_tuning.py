@@ -1,6 +1,7 @@
 """Reports for choosing LSH settings.
 
-They count pairs without listing them, and a group of equal audiences takes part only once.
+They count pairs without listing them. A group of equal audiences takes part only once, and the
+items of the most active users are not paired through those users (see ``hub_signatures``).
 """
 
 from collections.abc import Sequence
@@ -8,21 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.minhash import DEFAULT_BANDING, DEFAULT_HASHES, Banding, HashFamily
+from tastemesh.functions.minhash import (
+    DEFAULT_BANDING,
+    DEFAULT_HASHES,
+    EVERY_POSITION,
+    MASK_BITS,
+    Banding,
+    HashFamily,
+)
 from tastemesh.functions.numeric import total
-from tastemesh.functions.sets import overlap_columns
 from tastemesh.operators.audience import THRESHOLD
-from tastemesh.operators.lsh import bucket_entries
+from tastemesh.operators.hub_signatures import (
+    OVERLAP,
+    PLANES,
+    HubSignatures,
+    corrections,
+    hub_agreement,
+    n_selected,
+    owned_positions,
+)
 from tastemesh.operators.set_join import PAIR_FACTS, SetFamily
 from tastemesh.plans.branches import concurrently
-from tastemesh.plans.copies import LINK_ENDS, leaders, pairs_in_link, self_links
+from tastemesh.plans.copies import pairs_in_link, self_links
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_totals, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
 from tastemesh.schema import ITEMS
 
-MAX_MASK_BITS = 63
-
 
 def lsh_band_sweep(
     rows: DataFrame,
@@ -34,41 +47,54 @@ def lsh_band_sweep(
 
     A mask of the positions at which a pair's signatures agree decides all layouts at once.
     """
-    if len(hashes) > MAX_MASK_BITS:
-        raise ValueError(f"a band sweep takes at most {MAX_MASK_BITS} hashes")
-    layouts = [Banding(hashes, n_bands) for n_bands in band_counts]
+    if len(hashes) > MASK_BITS:
+        raise ValueError(f"a band sweep takes at most {MASK_BITS} hashes")
+    layouts = [Banding(hashes, n_bands) for n_bands in dict.fromkeys(band_counts)]
     family = SetFamily.of(rows, ITEMS, hashes=hashes)
-    agreeing, similar = concurrently(
+    candidates, similar = concurrently(
         rows.sparkSession,
-        lambda: _agreeing_links(family, hashes),
+        lambda: _candidate_tallies(HubSignatures.of(family, hashes), layouts),
         lambda: _similar_links(family, threshold),
     )
-    masks = agreeing.select("mask", pairs_in_link().alias("n_agreeing")).unionByName(
+    counts = candidates.unionByName(
         similar.select("mask", pairs_in_link().alias("n_similar")), allowMissingColumns=True
     )
 
     def row(layout: Banding) -> dict[str, Column]:
-        runs = ((2**layout.width - 1) << band * layout.width for band in range(layout.n_bands))
-        selected = F.expr(" OR ".join(f"(mask & {run}L) = {run}L" for run in runs))
         return {
             "bands": F.lit(layout.n_bands),
-            "n_candidates": total(F.when(selected, F.col("n_agreeing"))),
+            "n_candidates": total(n_selected(layout)),
             "n_true": total("n_similar"),
-            "n_found": total(F.when(selected, F.col("n_similar"))),
+            "n_found": total(F.when(layout.selects("mask"), F.col("n_similar"))),
         }
 
-    sweep = aggregate_rows(masks, map(row, layouts))
+    sweep = aggregate_rows(counts, map(row, layouts))
     return sweep.withColumn("pair_recall", F.try_divide("n_found", "n_true"))
 
 
-def _agreeing_links(family: SetFamily, hashes: HashFamily) -> DataFrame:
-    """The links whose signatures agree anywhere, with their ``mask``."""
-    between_groups = pair_totals(
-        bucket_entries(leaders(family.sets), Banding(hashes, len(hashes)), "n_copies"),
-        [F.expr("bit_or(shiftleft(1L, band_a)) AS mask")],
-        carry=["n_copies_a", "n_copies_b"],
+def _candidate_tallies(signed: HubSignatures, layouts: Sequence[Banding]) -> DataFrame:
+    """Tallies, without overlaps, of the pairs whose signatures agree anywhere."""
+    hashes = layouts[0].hashes
+
+    def other_links() -> DataFrame:
+        return pair_totals(
+            signed.other_buckets(Banding(hashes, len(hashes)), "n_copies"),
+            [F.expr("bit_or(shiftleft(1L, band_a)) AS mask")],
+            carry=["n_copies_a", "n_copies_b", hub_agreement().alias("hub_mask")],
+        ).withColumn("mask", F.expr("mask | hub_mask"))
+
+    between_groups, by_hubs = concurrently(
+        signed.sets.sparkSession, other_links, lambda: signed.tallies(layouts, by_overlap=False)
+    )
+    links = between_groups.unionByName(self_links(signed.sets, *_own_masks())).withColumns(
+        dict.fromkeys(["size_a", "size_b", "n_intersection", "n_hubs"], F.lit(0))
     )
-    return between_groups.unionByName(self_links(family.sets, F.lit(-1).alias("mask")))
+    return by_hubs.unionByName(corrections(links, layouts))
+
+
+def _own_masks() -> list[Column]:
+    """The masks of a link from a group to itself."""
+    return [F.lit(EVERY_POSITION).alias("mask"), owned_positions().alias("hub_mask")]
 
 
 def _similar_links(family: SetFamily, threshold: float) -> DataFrame:
@@ -80,33 +106,51 @@ def _similar_links(family: SetFamily, threshold: float) -> DataFrame:
 
 
 def lsh_recall_curve(rows: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
-    """Per tenth of Jaccard similarity: the ``observed`` and ``expected`` share of candidates.
-
-    Raters and buckets are paired as two kinds of token, so one pass gives each pair's overlap and
-    tells whether it is a candidate.
-    """
-    family = SetFamily.of(rows, ITEMS, hashes=banding.hashes)
-    raters = family.leader_members("size", "n_copies").withColumn("token", F.expr("string(token)"))
-    buckets = bucket_entries(leaders(family.sets), banding, "size", "n_copies")
-    between_groups = pair_totals(
-        buckets.unionByName(materialize(raters), allowMissingColumns=True),
-        [F.expr("count_if(band_a IS NULL) AS n_intersection"), F.count("band_a").alias("n_bands")],
-        carry=PAIR_FACTS,
+    """Per tenth of Jaccard similarity: the ``observed`` and ``expected`` share of candidates."""
+    signed = HubSignatures.of(SetFamily.of(rows, ITEMS, hashes=banding.hashes), banding.hashes)
+    by_hubs, corrected = concurrently(
+        rows.sparkSession,
+        lambda: signed.tallies([banding], by_overlap=True),
+        lambda: corrections(_overlapping_links(signed, banding), [banding]),
     )
-    within_groups = family.self_overlaps().withColumn("n_bands", F.lit(banding.n_bands))
-
-    weight = pairs_in_link()
-    n_pairs, n_candidates = F.sum(weight), total(F.when(F.col("n_bands") > 0, weight))
-    expected = F.sum(weight * banding.selection_probability(F.col("jaccard")))
+    n_pairs, n_candidates = F.sum("n_pairs"), F.sum(n_selected(banding))
+    chance = banding.selection_probability(F.expr("n_intersection / n_union"))
     return (
-        between_groups.where("n_intersection > 0")
-        .unionByName(within_groups)
-        .select(*LINK_ENDS, "n_bands", *overlap_columns())
+        by_hubs.unionByName(corrected)
+        .where("n_intersection > 0")
+        .groupBy(OVERLAP)
+        .agg(n_pairs.alias("n_pairs"), n_candidates.alias(n_selected(banding)))
+        .where("n_pairs > 0")
         .groupBy(F.expr("int(10 * n_intersection div n_union) AS level"))
         .agg(
             n_pairs.alias("n_pairs"),
             n_candidates.alias("n_candidates"),
             (n_candidates / n_pairs).alias("observed"),
-            (expected / n_pairs).alias("expected"),
+            (F.sum(F.col("n_pairs") * chance) / n_pairs).alias("expected"),
         )
     )
+
+
+def _overlapping_links(signed: HubSignatures, banding: Banding) -> DataFrame:
+    """The links that share a rater or a bucket apart from the hubs, as ``corrections`` takes them.
+
+    Raters and buckets are paired as two kinds of token, so one pass gives each pair's overlap and
+    tells whether it is a candidate. The ``mask`` is right only in that respect.
+    """
+    facts = ["size", "n_copies", "hubs"]
+    raters = signed.other_members(*facts, *PLANES).withColumn("token", F.expr("string(token)"))
+    buckets = signed.other_buckets(banding, *facts)
+    by_hubs = [F.expr("bit_count(hubs_a & hubs_b) AS n_hubs"), hub_agreement().alias("hub_mask")]
+    between_groups = pair_totals(
+        buckets.unionByName(materialize(raters), allowMissingColumns=True),
+        [F.expr("count_if(band_a IS NULL) AS n_others"), F.count("band_a").alias("n_bands")],
+        carry=[*PAIR_FACTS, *by_hubs],
+    ).withColumns(
+        {
+            "n_intersection": F.expr("n_others + n_hubs"),
+            "mask": F.expr(f"if(n_bands > 0, {EVERY_POSITION}, hub_mask)"),
+        }
+    )
+    sizes = (F.col("size").alias(name) for name in ("size_a", "size_b", "n_intersection"))
+    within_groups = self_links(signed.sets, *sizes, F.expr("bit_count(hubs) n_hubs"), *_own_masks())
+    return between_groups.select(within_groups.columns).union(within_groups)

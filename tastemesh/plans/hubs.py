@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
@@ -25,6 +25,11 @@ from tastemesh.plans.tiling import PairStream, cell_size, pair_streams
 from tastemesh.settings import HOT_KEY_ROWS
 
 
+def most_ids_below_hub(spark: SparkSession) -> int:
+    """A token with more ids than this forms more than ``HOT_KEY_ROWS`` pairs, and is a hub."""
+    return math.isqrt(2 * HOT_KEY_ROWS.get(spark))
+
+
 @dataclass(frozen=True)
 class HubPairing:
     """Every pair with a common token is either in one of the ``streams`` or a lone pair.
@@ -42,9 +47,8 @@ class HubPairing:
 
     @classmethod
     def of(cls, entries: DataFrame, *carried: str, **totals: Column) -> Self:
-        """Pair stored entries. A hub forms more than ``HOT_KEY_ROWS`` pairs."""
-        most_ids = math.isqrt(2 * HOT_KEY_ROWS.get(entries.sparkSession))
-        hubs = SkewedKey.count(entries, "token", above=most_ids)
+        """Pair stored entries."""
+        hubs = SkewedKey.count(entries, "token", above=most_ids_below_hub(entries.sparkSession))
         at_hubs = row_numbers(entries.where(hubs.is_hot), "token", ["id"], "slot")
         slotted = at_hubs.withColumns({"slot": F.col("slot") - 1, "place": hubs.place}).unionByName(
             entries.where(~hubs.is_hot), allowMissingColumns=True

@@ -29,6 +29,9 @@ PAIRS_PER_TASK = Setting("spark.tastemesh.pairsPerTask", 4_000_000)
 # sets that share a token with so many are counted in classes.
 CROWDED_BUCKET = Setting("spark.tastemesh.crowdedBucket", 256)
 
+# The LSH reports count the items of very active users in bitmaps of about this many classes.
+CLASSES_PER_BITMAP = Setting("spark.tastemesh.classesPerBitmap", 8192)
+
 # A factorization works on blocks of about this many ratings, and splits a user who has more.
 RATINGS_PER_TASK = Setting("spark.tastemesh.ratingsPerTask", 1_000_000)
 

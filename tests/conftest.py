@@ -38,6 +38,7 @@ def strained(spark):
         settings.HOT_KEY_ROWS: 20,
         settings.PAIRS_PER_TASK: 400,
         settings.CROWDED_BUCKET: 3,
+        settings.CLASSES_PER_BITMAP: 5,
         settings.RATINGS_PER_TASK: 60,
         settings.VECTORS_PER_CELL: 8,
         settings.BYTES_PER_BUCKET: 1000,
