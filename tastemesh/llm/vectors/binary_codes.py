@@ -65,7 +65,12 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The number of bits in which codes differ, row by row."""
-    counts = np.bitwise_count(left ^ right)
+    return n_set_bits(left ^ right)
+
+
+def n_set_bits(codes: np.ndarray) -> np.ndarray:
+    """The number of ones in each code."""
+    counts = np.bitwise_count(codes)
     return sum(counts[..., word] for word in range(CODE_WORDS))
 
 

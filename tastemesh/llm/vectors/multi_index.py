@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame
 from tastemesh.llm.common.batches import Columns, arrays, map_cells, map_partitions, split_cells
 from tastemesh.llm.common.joins import counted_tiles, store
 from tastemesh.llm.common.ragged import run_starts
-from tastemesh.llm.vectors.binary_codes import CODE_BITS, from_column, hamming, to_column
+from tastemesh.llm.vectors.binary_codes import CODE_BITS, from_column, n_set_bits, to_column
 
 SUBSTRING_WIDTHS = (8, 16, 32)
 
 PLACED_SCHEMA = "table byte, shard long, id long, code array<long>"
 FOUND_SCHEMA = "id long, page long, slots array<int>"
 
-# These bound a task's working memory.
 PROBES_PER_BATCH = 1 << 16
-COMPARISONS_PER_STEP = 1 << 20
+
+# The arrays of so few stay in the processor's cache.
+COMPARISONS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -112,9 +113,10 @@ class MultiIndex:
             table = cell["table"][0].as_py()
             listed, queries = codes[~is_probe], np.flatnonzero(is_probe)
             pages, slots = np.divmod(ids[~is_probe], page_size)
+            buckets = self.substrings(listed)[:, table].copy()
             step = max(COMPARISONS_PER_STEP // max(len(listed), 1), 1)
             for some in (queries[at : at + step] for at in range(0, len(queries), step)):
-                asking, found = self._probe(table, radius, codes[some], listed)
+                asking, found = self._probe(table, radius, codes[some], listed, buckets)
                 if len(found):
                     starts = np.flatnonzero(run_starts(asking, pages[found]))
                     offsets = np.append(starts, len(found)).astype(np.int32)
@@ -125,19 +127,18 @@ class MultiIndex:
                     }
 
     def _probe(
-        self, table: int, radius: int, queries: np.ndarray, listed: np.ndarray
+        self, table: int, radius: int, queries: np.ndarray, listed: np.ndarray, buckets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs within the radius that this table finds, and no table before it."""
         allowances = self.allowances(radius)
-        asked, buckets = (self.substrings(codes)[:, table].copy() for codes in (queries, listed))
-        is_probed = np.bitwise_count(asked[:, None] ^ buckets) < allowances[table]
-        asking = np.arange(len(queries)).repeat(np.count_nonzero(is_probed, axis=1))
-        found = np.flatnonzero(is_probed) - asking * len(listed)
-        ends = queries.take(asking, axis=0), listed.take(found, axis=0)
-        near = np.flatnonzero(hamming(*ends) <= radius)
-
-        differences = self.substrings(ends[0].take(near, axis=0) ^ ends[1].take(near, axis=0))
-        is_new = np.ones(len(near), bool)
-        for earlier in range(table):
-            is_new &= np.bitwise_count(differences[:, earlier]) >= allowances[earlier]
-        return asking[near[is_new]], found[near[is_new]]
+        distances = np.bitwise_count(self.substrings(queries)[:, [table]] ^ buckets)
+        probed = np.flatnonzero(distances < allowances[table])
+        row_starts = np.arange(len(queries) + 1) * len(listed)
+        counts = np.diff(probed.searchsorted(row_starts))
+        differences = listed.take(probed - row_starts[:-1].repeat(counts), axis=0)
+        differences ^= queries.repeat(counts, axis=0)
+        near = np.flatnonzero(n_set_bits(differences) <= radius)
+
+        earlier = self.substrings(differences.take(near, axis=0))[:, :table].T.copy()
+        is_new = (np.bitwise_count(earlier) >= allowances[:table, None]).all(axis=0)
+        return np.divmod(probed[near[is_new]], max(len(listed), 1))
