@@ -6,6 +6,7 @@ Hamming radius. A query's vector then visits only the pages of those, where they
 The radius is chosen by measuring recall against brute force.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ from tastemesh.plans.ranking import ranged_row_numbers
 
 HIT_SCHEMA = "query_id long, vec_id long, score double, distance int"
 
+# A small table gets a page for each core, but none of fewer rows than this.
+MIN_PAGE_ROWS = 1024
+
 # A query that found too little is asked again, with a radius half as large again plus this.
 WIDENING_BITS = 8
 
@@ -85,7 +89,7 @@ class HashIndex:
         embeddings: DataFrame,
         k: int,
         max_training_rows: int = 10_000,
-        rows_per_page: int = 8192,
+        max_page_rows: int = 8192,
         seed: int = 42,
     ) -> Self:
         """Learn the codes from a sample of at most ``max_training_rows``, and index every row."""
@@ -104,8 +108,10 @@ class HashIndex:
         )
         coded = _coded(vectors, quantizer.vector_codes, quantizer.width)
         entries = store(_in_code_order(coded))
-        tables = MultiIndex.for_size(n_vectors, 2 * rows_per_page)
+        tables = MultiIndex.for_size(n_vectors, 2 * max_page_rows)
         postings = store(tables.postings(_first_copies(entries, k + 1)))
+        n_cores = embeddings.sparkSession.sparkContext.defaultParallelism
+        rows_per_page = min(max(math.ceil(n_vectors / n_cores), MIN_PAGE_ROWS), max_page_rows)
         return cls(k, quantizer, tables, entries.drop("digest"), postings, rows_per_page)
 
     def encode_queries(self, queries: DataFrame) -> DataFrame:
