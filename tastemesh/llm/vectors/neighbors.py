@@ -121,21 +121,22 @@ class HashIndex:
     def calibrate(self, queries: DataFrame, recall: float, max_queries: int = 256) -> Calibration:
         """The smallest radius that reaches ``recall`` for a sample of queries against all rows.
 
+        It has to do so by two standard errors, since a query tends to miss many neighbors or none.
         The sample is handed to the tasks that scan the entries, so no vector is shuffled.
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
         sample = bounded_sample(queries, max_queries, "vec_id").toArrow().combine_chunks()
-        counts = np.zeros(CODE_BITS + 1)
+        radii, recalls = np.arange(CODE_BITS + 1), []
         for asked in filter(len, sample.to_batches()):
             hits = map_slices(self.entries, partial(_rank_all, self.k, asked), HIT_SCHEMA)
-            for distance, count in self._best(hits).groupBy("distance").count().collect():
-                counts[distance] += count
-        if not counts.any():
+            truth = self._best(hits).groupBy("query_id").agg(F.collect_list("distance")).collect()
+            recalls += [(distances <= radii[:, None]).mean(axis=1) for _, distances in truth]
+        if not recalls:
             return Calibration(CODE_BITS, 1.0)
-        recalls = np.cumsum(counts) / counts.sum()
-        radius = int(np.searchsorted(recalls, recall))
-        return Calibration(radius, float(recalls[radius]))
+        means, errors = np.mean(recalls, axis=0), np.std(recalls, axis=0) / math.sqrt(len(recalls))
+        radius = int(np.argmax(means - 2 * errors >= recall))
+        return Calibration(radius, float(means[radius]))
 
     def search(self, queries: DataFrame, radius: int) -> DataFrame:
         """The best ``k`` within the radius, which is widened for queries that find fewer."""

@@ -12,7 +12,7 @@ from tastemesh.llm.vectors.matrices import unit_rows
 from tastemesh.llm.vectors.multi_index import MultiIndex
 from tastemesh.llm.vectors.neighbors import HashIndex, nearest_neighbors
 from tests.llm.corpus import components, frame
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, plan_rows, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
@@ -106,9 +106,9 @@ def test_probing_finds_every_code_within_the_radius_once(spark, radius, width, s
 def test_neighbors_by_inner_product_whatever_the_pages(spark, strained):
     vectors = clustered(3, 1500, 1.0)
 
-    def search(session, rows_per_page):
+    def search(session, max_page_rows):
         embeddings = embedded(session, vectors)
-        index = HashIndex.build(embeddings, 10, 500, rows_per_page)
+        index = HashIndex.build(embeddings, 10, 500, max_page_rows)
         coded = index.encode_queries(embeddings.where("vec_id % 10 = 0"))
         calibration = index.calibrate(coded, 0.95, max_queries=60)
         assert calibration.recall >= 0.95 and calibration.radius < CODE_BITS / 2
@@ -128,6 +128,20 @@ def test_many_copies_are_probed_as_few_and_a_narrow_radius_is_widened(spark):
     assert recall_of(found, dict(enumerate(vectors)), [1, 400, 502], 3) == 1
 
 
+def test_at_one_radius_the_work_for_clustered_vectors_grows_about_linearly(spark):
+    def work(n_clusters):
+        rng = np.random.default_rng(n_clusters)
+        centers = unit_rows(rng.standard_normal((n_clusters, 64))).repeat(40, axis=0)
+        embeddings = embedded(spark, unit_rows(rng.normal(centers, 0.01)))
+        index = HashIndex.build(embeddings, 10, max_page_rows=64)
+        coded = index.encode_queries(embeddings.where("vec_id % 20 = 0"))
+        visits = plan_rows(index.candidates(coded, radius=5))
+        assert visits["result"] < 3 * coded.count()
+        return visits["shuffled"]
+
+    assert work(400) < 5 * work(100)
+
+
 def test_neighbors_among_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (None, [9.0]), (3, [2.0]), (2, [2.0, 5.0])]
     rows += [(1, [-1.0, 0.0, 4.0]), *enumerate(UNUSABLE, start=20)]
