@@ -28,7 +28,9 @@ SUBSTRING_WIDTHS = (8, 16, 32)
 PLACED_SCHEMA = "table byte, shard long, id long, code array<long>"
 FOUND_SCHEMA = "id long, page long, slots array<int>"
 
+# These bound the batches that a task hands back.
 PROBES_PER_BATCH = 1 << 16
+COMPARISONS_PER_BATCH = 1 << 22
 
 # The arrays of so few stay in the processor's cache.
 COMPARISONS_PER_STEP = 1 << 17
@@ -113,10 +115,9 @@ class MultiIndex:
             table = cell["table"][0].as_py()
             listed, queries = codes[~is_probe], np.flatnonzero(is_probe)
             pages, slots = np.divmod(ids[~is_probe], page_size)
-            buckets = self.substrings(listed)[:, table].copy()
-            step = max(COMPARISONS_PER_STEP // max(len(listed), 1), 1)
+            step = max(COMPARISONS_PER_BATCH // max(len(listed), 1), 1)
             for some in (queries[at : at + step] for at in range(0, len(queries), step)):
-                asking, found = self._probe(table, radius, codes[some], listed, buckets)
+                asking, found = self._probe(table, radius, codes[some], listed)
                 if len(found):
                     starts = np.flatnonzero(run_starts(asking, pages[found]))
                     offsets = np.append(starts, len(found)).astype(np.int32)
@@ -127,18 +128,23 @@ class MultiIndex:
                     }
 
     def _probe(
-        self, table: int, radius: int, queries: np.ndarray, listed: np.ndarray, buckets: np.ndarray
+        self, table: int, radius: int, queries: np.ndarray, listed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs within the radius that this table finds, and no table before it."""
-        allowances = self.allowances(radius)
-        distances = np.bitwise_count(self.substrings(queries)[:, [table]] ^ buckets)
-        probed = np.flatnonzero(distances < allowances[table])
-        row_starts = np.arange(len(queries) + 1) * len(listed)
-        counts = np.diff(probed.searchsorted(row_starts))
-        differences = listed.take(probed - row_starts[:-1].repeat(counts), axis=0)
-        differences ^= queries.repeat(counts, axis=0)
-        near = np.flatnonzero(n_set_bits(differences) <= radius)
-
-        earlier = self.substrings(differences.take(near, axis=0))[:, :table].T.copy()
-        is_new = (np.bitwise_count(earlier) >= allowances[:table, None]).all(axis=0)
-        return np.divmod(probed[near[is_new]], max(len(listed), 1))
+        allowances, buckets = self.allowances(radius), self.substrings(listed)[:, table].copy()
+        n_listed, found = max(len(listed), 1), []
+        step = max(COMPARISONS_PER_STEP // n_listed, 1)
+        for first in range(0, len(queries), step):
+            some = queries[first : first + step]
+            distances = np.bitwise_count(self.substrings(some)[:, table, None] ^ buckets)
+            probed = np.flatnonzero(distances < allowances[table])
+            row_starts = np.arange(len(some) + 1) * n_listed
+            counts = np.diff(probed.searchsorted(row_starts))
+            differences = listed.take(probed - row_starts[:-1].repeat(counts), axis=0)
+            differences ^= some.repeat(counts, axis=0)
+            near = np.flatnonzero(n_set_bits(differences) <= radius)
+
+            earlier = self.substrings(differences.take(near, axis=0))[:, :table].T.copy()
+            is_new = (np.bitwise_count(earlier) >= allowances[:table, None]).all(axis=0)
+            found.append(first * n_listed + probed[near[is_new]])
+        return np.divmod(np.concatenate(found), n_listed)
