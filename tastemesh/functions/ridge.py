@@ -1,6 +1,9 @@
 """Many small ridge regressions at once, by normal equations that can be added up in parts."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -9,13 +12,35 @@ LARGEST_FLOAT = float(np.finfo(np.float32).max)
 # A penalty below this share of a system's trace would be lost in rounding, leaving it singular.
 MIN_PENALTY_SHARE = 1e-13
 
+# The systems that are solved at once have about this many entries, whatever the rank.
+ENTRIES_PER_STEP = 1 << 21
+
+
+class Parts(NamedTuple):
+    """Contributions to numbered groups: ``values[:, k]`` belongs to the group ``groups[k]``."""
+
+    groups: np.ndarray
+    values: np.ndarray
+
+    def take(self, positions: np.ndarray) -> Self:
+        return type(self)(self.groups[positions], self.values.take(positions, axis=1))
+
+    def in_order(self) -> Self:
+        return self.take(np.argsort(self.groups, kind="stable"))
+
+    def between(self, low: int, high: int) -> Self:
+        """Of parts in order, those of a range of groups, which is numbered anew from 0."""
+        some = slice(*self.groups.searchsorted([low, high]))
+        return type(self)(self.groups[some] - low, self.values[:, some])
+
 
 @dataclass(frozen=True)
 class Ridge:
     """Finds the ``w`` that minimizes ``sum((target - w . vector)^2) + reg * n * |w|^2``.
 
-    The *equations* of a group are one row of sums over its ``n`` observations: their count, the
-    upper triangle of ``vector * vector'``, and ``target * vector``.
+    An *observation* is a vector followed by its target. The *equations* of a group are one row of
+    sums over its ``n`` observations: their count, the upper triangle of ``vector * vector'``, and
+    ``target * vector``.
     """
 
     rank: int
@@ -26,16 +51,40 @@ class Ridge:
         """The largest product of two stored vectors. Targets are clipped to it."""
         return self.rank * LARGEST_FLOAT**2
 
-    def equations(
-        self, groups: np.ndarray, vectors: np.ndarray, picks: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
-        """A row per group number, where observation ``k`` has the vector ``vectors[picks[k]]``."""
-        entries = [column[picks] for column in np.ascontiguousarray(vectors.T)]
+    @property
+    def width(self) -> int:
+        """The numbers in a row of equations."""
+        return (self.rank + 1) * (self.rank + 2) // 2
+
+    @property
+    def most_unsummed(self) -> int:
+        """So many observations, each with an id, take no more room than their equations."""
+        return (self.width + 1) // (self.rank + 2)
+
+    def equations(self, observed: Parts, n_groups: int) -> np.ndarray:
+        """A row for each group, from observations in any order."""
+        *entries, targets = observed.values
         targets = targets.clip(-self.reach, self.reach)
         factors = [(entries[i], entries[j]) for i, j in zip(*np.triu_indices(self.rank))]
         factors += [(entry, targets) for entry in entries]
-        sums = (np.bincount(groups, left * right) for left, right in factors)
-        return np.column_stack([np.bincount(groups), *sums])
+        terms = chain([np.ones_like(targets)], (left * right for left, right in factors))
+        return _totals(observed.groups, terms, n_groups)
+
+    def fit(self, n_groups: int, observed: Parts, summed: Parts | None = None) -> np.ndarray:
+        """A row for each group: its ``n``, followed by its ``w``.
+
+        A group may have both observations and partial equations; each kind is in order. Memory
+        grows with the rank and not with its square, because the groups are solved in steps.
+        """
+        fitted = np.empty((n_groups, 1 + self.rank))
+        step = ENTRIES_PER_STEP // self.rank**2 + 1
+        for low in range(0, n_groups, step):
+            high = min(low + step, n_groups)
+            equations = self.equations(observed.between(low, high), high - low)
+            if summed is not None:
+                equations += _totals(*summed.between(low, high), high - low)
+            fitted[low:high, 0], fitted[low:high, 1:] = equations[:, 0], self.solve(equations)
+        return fitted
 
     def solve(self, equations: np.ndarray) -> np.ndarray:
         """A ``w`` per row of equations, as close to the solution as finite floats get."""
@@ -47,3 +96,7 @@ class Ridge:
         systems += penalties[:, None, None] * np.eye(self.rank)
         solutions = np.linalg.solve(systems, equations[:, -self.rank :, None])
         return solutions[:, :, 0].clip(-LARGEST_FLOAT, LARGEST_FLOAT)
+
+
+def _totals(groups: np.ndarray, terms: Iterable[np.ndarray], n_groups: int) -> np.ndarray:
+    return np.array([np.bincount(groups, term, n_groups) for term in terms], np.float64).T

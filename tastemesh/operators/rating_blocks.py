@@ -5,10 +5,16 @@ items, solves its users, and sends its part of each item's normal equations to t
 The shard adds up the parts, solves them, and answers the blocks that it heard from. An item thus
 costs one row of sums per block, however many ratings it has.
 
+In a large catalog, a block has only one or two ratings of most of its items. Their row of sums,
+which grows with the square of the rank, would be larger than the raters' vectors and ratings
+themselves. The block then sends these observations, and the shard does the summing.
+
 A user with too many ratings for one block is *split*: these ratings fill blocks of their own, and
 the user is solved by a shard in the same way, before the items are.
 
 A *message* has a ``side``, a ``shard``, a ``block``, some ``ids`` and a row of ``values`` per id.
+Its rows are all of one kind: vectors, observations or equations. Arrays travel as bytes, which
+Spark copies whole, whereas it converts a list to and from Arrow number by number.
 """
 
 import math
@@ -24,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemesh.functions.ridge import Ridge
+from tastemesh.functions.ridge import Parts, Ridge
 from tastemesh.functions.vectors import seeded_vector
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.lineage import materialize
@@ -32,27 +38,36 @@ from tastemesh.plans.skew import SkewedKey, part_of
 from tastemesh.schema import ITEMS, USERS
 from tastemesh.session import without_replanning
 from tastemesh.settings import RATINGS_PER_TASK
-from tastemesh.shipping import ship_package
-
-BLOCK_SCHEMA = (
-    "block int, user_ids array<bigint>, item_ids array<bigint>, "
-    "users array<int>, items array<int>, ratings array<double>"
+from tastemesh.shipping import settle_worker, ship_package
+
+BLOCK_ARRAYS = {
+    "user_ids": np.int64,
+    "item_ids": np.int64,
+    "users": np.int32,
+    "items": np.int32,
+    "ratings": np.float64,
+}
+BLOCK_SCHEMA = ", ".join(
+    ["block int", *(f"{name} binary" for name in BLOCK_ARRAYS), "item_list array<bigint>"]
 )
 MESSAGE_SCHEMA = pa.schema(
     {
         "side": pa.string(),
         "shard": pa.int32(),
         "block": pa.int32(),
-        "ids": pa.list_(pa.int64()),
-        "values": pa.list_(pa.float64()),
+        "ids": pa.binary(),
+        "values": pa.binary(),
+        "factor": pa.struct(
+            {"id": pa.int64(), "n_ratings": pa.int64(), "features": pa.list_(pa.float32())}
+        ),
     }
 )
 
-# Messages to this block are the fitted model: an id each, with its count of ratings and its vector.
+# Messages to this block are the fitted model. Each has one ``factor`` instead of ids and values.
 MODEL = -1
 
-# Fewer ratings than this are not worth a task of their own.
-MIN_RATINGS_PER_TASK = 50_000
+# Fewer ratings than this take less time to solve than a task takes to start.
+MIN_RATINGS_PER_TASK = 100_000
 
 # A shard gets at most one row of equations for each of about this many ratings.
 RATINGS_PER_SHARD = 1_000_000
@@ -85,14 +100,10 @@ class RatingBlocks:
 
     def seeded_items(self, rank: int, seed: int) -> DataFrame:
         """The messages that give each block the starting vectors of its items."""
-        vectors = F.transform("item_ids", lambda item: seeded_vector(item, rank, seed))
-        return self.packed.select(
-            F.lit(ITEMS.name).alias("side"),
-            F.lit(0).alias("shard"),
-            F.col("block").alias("block"),
-            F.col("item_ids").alias("ids"),
-            F.flatten(vectors).cast("array<double>").alias("values"),
-        )
+        vectors = F.transform("item_list", lambda item: seeded_vector(item, rank, seed))
+        values = F.flatten(vectors).cast("array<double>").alias("values")
+        seeded = self.packed.select("block", F.col("item_list").alias("ids"), values)
+        return seeded.mapInArrow(_address_vectors, from_arrow_schema(MESSAGE_SCHEMA))
 
     def iterate(self, item_vectors: DataFrame, ridge: Ridge, publish: bool) -> DataFrame:
         """The item vectors one iteration later, and with ``publish`` the whole ``MODEL`` too."""
@@ -114,7 +125,8 @@ class RatingBlocks:
         schema = from_arrow_schema(MESSAGE_SCHEMA)
         delivered = vectors.repartitionById(self.n_tasks, "block").groupBy("block")
         return (
-            blocks.groupBy("block")
+            blocks.drop("item_list")
+            .groupBy("block")
             .cogroup(delivered)
             .applyInArrow(lambda block, inbox: summing(_Block.of(block), inbox), schema)
             .repartitionById(self.n_shards, "shard")
@@ -136,7 +148,7 @@ def blocked(train: DataFrame) -> Iterator[RatingBlocks]:
 
     # Spark does not take two single partitions as matching, and would shuffle the blocks anew.
     n_busy = max(min(n_ratings // MIN_RATINGS_PER_TASK + 1, n_cores), 2)
-    n_shards = max(math.ceil(n_ratings / RATINGS_PER_SHARD), n_busy)
+    n_shards = max(math.ceil(n_ratings / RATINGS_PER_SHARD), n_busy // 2, 2)
     n_whole = max(math.ceil((n_ratings - n_split) / block_size), n_busy)
     split_blocks = range(n_whole, n_whole + math.ceil(n_split / block_size))
     n_tasks = min(split_blocks.stop, max(n_shards, n_cores))
@@ -160,12 +172,7 @@ def blocked(train: DataFrame) -> Iterator[RatingBlocks]:
 
 def published_factors(messages: DataFrame) -> DataFrame:
     """The ``side``, ``id``, ``n_ratings`` and ``features`` in the messages to the ``MODEL``."""
-    return messages.where(F.col("block") == MODEL).selectExpr(
-        "side",
-        "ids[0] AS id",
-        "bigint(values[0]) AS n_ratings",
-        "CAST(slice(values, 2, size(values) - 1) AS array<float>) AS features",
-    )
+    return messages.where(F.col("block") == MODEL).select("side", "factor.*")
 
 
 class _Block(NamedTuple):
@@ -180,13 +187,20 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, row: pa.Table) -> Self:
-        return cls(row["block"][0].as_py(), *(_flat(row[name]) for name in cls._fields[1:]))
+        arrays = {name: _joined(row[name], kind) for name, kind in BLOCK_ARRAYS.items()}
+        return cls(row["block"][0].as_py(), **arrays)
+
+    def by_user(self, item_vectors: np.ndarray) -> Parts:
+        """The users' observations, in order."""
+        return self._observations(self.users, item_vectors, self.items)
 
-    def user_equations(self, ridge: Ridge, item_vectors: np.ndarray) -> np.ndarray:
-        return ridge.equations(self.users.astype(np.intp), item_vectors, self.items, self.ratings)
+    def by_item(self, user_vectors: np.ndarray) -> Parts:
+        """The items' observations, in no order."""
+        return self._observations(self.items, user_vectors, self.users)
 
-    def item_equations(self, ridge: Ridge, user_vectors: np.ndarray) -> np.ndarray:
-        return ridge.equations(self.items.astype(np.intp), user_vectors, self.users, self.ratings)
+    def _observations(self, groups: np.ndarray, vectors: np.ndarray, picks: np.ndarray) -> Parts:
+        values = np.vstack([vectors.T.take(picks, axis=1), self.ratings])
+        return Parts(groups.astype(np.intp), values)
 
 
 @dataclass(frozen=True)
@@ -199,41 +213,59 @@ class _Step:
 
     def sum_users(self, block: _Block, inbox: pa.Table) -> pa.Table:
         """A block's part of the equations of split users."""
-        equations = block.user_equations(self.ridge, _by_id(inbox))
-        return self._to_shards(USERS.name, block.block, block.user_ids, equations)
+        return self._report(USERS.name, block.block, block.user_ids, block.by_user(_by_id(inbox)))
 
     def sum_items(self, block: _Block, inbox: pa.Table) -> pa.Table:
         """A block's part of the items' equations. Users that it was not sent, it solves first."""
         vectors, outbox = _by_id(inbox), []
         if inbox["side"][0].as_py() == ITEMS.name:
-            equations = block.user_equations(self.ridge, vectors)
-            vectors = self.ridge.solve(equations)
+            observed = block.by_user(vectors)
+            vectors = self.ridge.fit(len(block.user_ids), observed)[:, 1:]
             if self.publish:
-                outbox.append(self._to_shards(USERS.name, MODEL, block.user_ids, equations))
-        equations = block.item_equations(self.ridge, vectors)
-        outbox.append(self._to_shards(ITEMS.name, block.block, block.item_ids, equations))
+                outbox.append(self._report(USERS.name, MODEL, block.user_ids, observed))
+        outbox.append(self._report(ITEMS.name, block.block, block.item_ids, block.by_item(vectors)))
         return pa.concat_tables(outbox)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the parts of each id's equations, and answer each part with the solution."""
+        """Add up the parts of each id's equations, and answer each sender with the solution."""
         inbox = pa.Table.from_batches(batches, MESSAGE_SCHEMA)
         for side in inbox["side"].unique():
             yield from self._solve(inbox.filter(pc.equal(inbox["side"], side))).to_batches()
+        settle_worker()
 
     def _solve(self, inbox: pa.Table) -> pa.Table:
         side, shard = (inbox[name][0].as_py() for name in ("side", "shard"))
-        asked, parts = _unpack(inbox)
-        ids, owners = np.unique(asked, return_inverse=True)
-        equations = np.column_stack([np.bincount(owners, column) for column in parts.T])
-        vectors = self.ridge.solve(equations)
+        sizes, n_values = _lengths(inbox["ids"]), _lengths(inbox["values"])
+        ids, owners = np.unique(_joined(inbox["ids"], np.int64), return_inverse=True)
+
+        def parts(width: int) -> Parts:
+            of_kind = n_values // sizes == width
+            values = _joined(inbox["values"].filter(of_kind), np.float64).reshape(-1, width)
+            return Parts(owners[of_kind.repeat(sizes)], values.T).in_order()
 
-        senders, sizes = inbox["block"].to_numpy(), pc.list_value_length(inbox["ids"]).to_numpy()
-        outbox = []
+        fitted = self.ridge.fit(len(ids), parts(self.ridge.rank + 1), parts(self.ridge.width))
+        senders, outbox = inbox["block"].to_numpy().astype(np.int64), []
         if senders[0] != MODEL:
-            outbox.append(_messages(side, shard, senders, sizes, asked, vectors[owners]))
+            asked = np.sort(senders.repeat(sizes) * len(ids) + owners)
+            senders, owners = np.divmod(asked[np.diff(asked, prepend=-1) > 0], len(ids))
+            blocks, sizes = np.unique(senders, return_counts=True)
+            outbox.append(_messages(side, shard, blocks, sizes, ids[owners], fitted[owners, 1:]))
         if self.publish:
-            counted = np.column_stack([equations[:, 0], vectors])
-            outbox.append(_messages(side, shard, MODEL, np.ones_like(ids), ids, counted))
+            outbox.append(_model_messages(side, shard, ids, fitted))
+        return pa.concat_tables(outbox)
+
+    def _report(self, side: str, sender: int, ids: np.ndarray, observed: Parts) -> pa.Table:
+        """For each id, its observations or their equations, whichever take less room."""
+        is_summed = np.bincount(observed.groups) > self.ridge.most_unsummed
+        few = observed.take(np.flatnonzero(~is_summed[observed.groups]))
+        # Pooling the few in group 0 is faster than copying all other observations.
+        pooled = observed._replace(groups=(is_summed * is_summed.cumsum())[observed.groups])
+        equations = self.ridge.equations(pooled, 1 + is_summed.sum())[1:]
+        outbox = [
+            self._to_shards(side, sender, ids[few.groups], few.values.T),
+            self._to_shards(side, sender, ids[is_summed], equations),
+        ]
+        settle_worker()
         return pa.concat_tables(outbox)
 
     def _to_shards(self, side: str, sender: int, ids: np.ndarray, rows: np.ndarray) -> pa.Table:
@@ -248,9 +280,17 @@ def _pack(ratings: pa.Table) -> pa.Table:
     item_ids, items = np.unique(ratings[ITEMS.id].cast(pa.int64()), return_inverse=True)
     order = np.lexsort((items, users))
     stars = ratings["rating"].cast(pa.float64()).to_numpy()
-    arrays = user_ids, item_ids, np.int32(users[order]), np.int32(items[order]), stars[order]
-    lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in arrays)
-    return pa.table([ratings["block"][:1], *lists], names=_Block._fields)
+    arrays = user_ids, item_ids, users[order], items[order], stars[order]
+    cells = ([array.astype(kind).tobytes()] for array, kind in zip(arrays, BLOCK_ARRAYS.values()))
+    return pa.table([ratings["block"][:1], *cells, [item_ids]], [*_Block._fields, "item_list"])
+
+
+def _address_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        ids, values = (blocks[name].flatten().to_numpy() for name in ("ids", "values"))
+        numbers, sizes = blocks["block"].to_numpy(), blocks["ids"].value_lengths().to_numpy()
+        vectors = values.reshape(len(ids), -1)
+        yield from _messages(ITEMS.name, 0, numbers, sizes, ids, vectors).to_batches()
 
 
 def _scrambled(ids: np.ndarray) -> np.ndarray:
@@ -267,27 +307,49 @@ def _messages(
     values: np.ndarray,
 ) -> pa.Table:
     """Consecutive ids and their rows of values, as messages of the given sizes."""
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    return pa.table(
-        {
-            "side": pa.repeat(side, len(sizes)),
-            "shard": np.full(len(sizes), shards, np.int32),
-            "block": np.full(len(sizes), blocks, np.int32),
-            "ids": pa.ListArray.from_arrays(offsets, ids),
-            "values": pa.ListArray.from_arrays(offsets * values.shape[1], values.ravel()),
-        }
-    )
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    payload = {"ids": _cut(ids, bounds), "values": _cut(values, bounds * values.shape[1])}
+    return _addressed(side, shards, blocks, len(sizes), payload)
 
 
-def _unpack(inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids = _flat(inbox["ids"])
-    return ids, _flat(inbox["values"]).reshape(len(ids), -1)
+def _model_messages(side: str, shard: int, ids: np.ndarray, fitted: np.ndarray) -> pa.Table:
+    counts, vectors = fitted[:, 0].astype(np.int64), fitted[:, 1:].astype(np.float32)
+    features = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
+    factors = pa.record_batch({"id": ids, "n_ratings": counts, "features": features})
+    return _addressed(side, shard, MODEL, len(ids), {"factor": factors.to_struct_array()})
+
+
+def _addressed(
+    side: str,
+    shards: np.ndarray | int,
+    blocks: np.ndarray | int,
+    n_messages: int,
+    payload: dict[str, pa.Array],
+) -> pa.Table:
+    blank = {field.name: pa.nulls(n_messages, field.type) for field in MESSAGE_SCHEMA}
+    address = {
+        "side": pa.repeat(side, n_messages),
+        "shard": np.full(n_messages, shards, np.int32),
+        "block": np.full(n_messages, blocks, np.int32),
+    }
+    return pa.table(blank | address | payload).cast(MESSAGE_SCHEMA)
 
 
 def _by_id(inbox: pa.Table) -> np.ndarray:
-    ids, values = _unpack(inbox)
-    return values[np.argsort(ids)]
+    ids = _joined(inbox["ids"], np.int64)
+    return _joined(inbox["values"], np.float64).reshape(len(ids), -1)[np.argsort(ids)]
+
+
+def _cut(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the numbers between each two bounds."""
+    buffers = map(pa.py_buffer, [bounds * numbers.itemsize, numbers.ravel()])
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *buffers])
+
+
+def _joined(cells: pa.ChunkedArray, kind: type[np.number]) -> np.ndarray:
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells), kind)
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _lengths(cells: pa.ChunkedArray) -> np.ndarray:
+    """How many ids or values each message has; both take eight bytes."""
+    return pc.binary_length(cells).to_numpy() // 8

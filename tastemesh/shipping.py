@@ -1,8 +1,10 @@
-"""Making this package importable in the executors' Python workers."""
+"""Preparing the executors' Python workers for this package."""
 
+import gc
 import io
 import weakref
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -35,6 +37,17 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@cache
+def settle_worker() -> None:
+    """Once per worker, exempt the modules that it has loaded from garbage collection.
+
+    Spark runs a full collection after every task. Walking through numpy, pandas and Arrow takes
+    longer than a short task does, and the next stage waits for it.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _zipped_sources() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.functions import ridge
+from tastemesh.functions.ridge import Parts, Ridge
+from tastemesh.functions.vectors import seeded_vector
 from tastemesh.operators import als, rating_blocks
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.rating_blocks import blocked
 from tastemesh.schema import REQUEST_SCHEMA
-from tests.support import by_key
+from tests.support import by_key, rows_of
 
 HOT_USER, HOT_ITEM = -(2**63), 2**63 - 1
 
@@ -50,10 +53,62 @@ def test_the_block_size_does_not_change_the_model(
         assert_same_factors(by_key(als.fit(blocks, AlsSettings()).factors), in_large_blocks)
 
 
+def plain_ridge(vectors, targets, reg):
+    penalty = reg * len(targets) * np.eye(vectors.shape[1])
+    return np.linalg.solve(vectors.T @ vectors + penalty, vectors.T @ targets)
+
+
+def plain_half_step(ratings, other_vectors, reg):
+    grouped = {}
+    for own, other, rating in ratings:
+        grouped.setdefault(own, []).append((other_vectors[other], rating))
+    return {own: plain_ridge(*map(np.array, zip(*seen)), reg) for own, seen in grouped.items()}
+
+
+@pytest.mark.parametrize(("rank", "ratings_per_task"), [(1, 500), (5, 500), (40, 200)])
+def test_a_fit_equals_one_that_solves_each_id_on_its_own(spark, rank, ratings_per_task):
+    ratings, chosen = skewed_ratings(spark, ratings_per_task), AlsSettings(rank, iterations=3)
+    seeded = ratings.select("item_id", seeded_vector(F.col("item_id"), rank, chosen.seed))
+    items, by_user = dict(rows_of(seeded)), rows_of(ratings)
+    by_item = [(item, user, rating) for user, item, rating in by_user]
+    for _ in range(chosen.iterations):
+        users = plain_half_step(by_user, items, chosen.reg)
+        items = plain_half_step(by_item, users, chosen.reg)
+    assert by_key(als.train_als(ratings, chosen).factors.drop("n_ratings")) == {
+        (side, own): pytest.approx(vector.tolist(), abs=1e-5)
+        for side, vectors in (("user", users), ("item", items))
+        for own, vector in vectors.items()
+    }
+
+
+def test_groups_are_solved_in_steps_from_any_mix_of_observations_and_equations(monkeypatch):
+    monkeypatch.setattr(ridge, "ENTRIES_PER_STEP", 50)
+    chance, solver = np.random.default_rng(3), Ridge(rank=3, reg=0.1)
+    groups = np.repeat(np.arange(40), chance.integers(1, 6, 40))
+    observed = Parts(groups, chance.normal(size=(4, len(groups))))
+    is_summed = chance.random(len(groups)) < 0.5
+    equations = solver.equations(observed.take(np.flatnonzero(is_summed)), 40)
+    unsummed = observed.take(np.flatnonzero(~is_summed))
+    fitted = solver.fit(40, unsummed, Parts(np.arange(40), equations.T))
+    for group, (n_observations, *vector) in enumerate(fitted):
+        rows = observed.values.T[groups == group]
+        assert n_observations == len(rows)
+        assert vector == pytest.approx(plain_ridge(rows[:, :3], rows[:, 3], solver.reg))
+
+
+def test_a_block_sends_the_smaller_of_an_ids_observations_and_equations():
+    step = rating_blocks._Step(Ridge(rank=5, reg=0.1), n_shards=1, publish=False)
+    groups = np.repeat([0, 1, 2, 3], [1, 3, 4, 1000])
+    sent = step._report("item", 0, np.arange(10, 14), Parts(groups, np.ones((6, len(groups)))))
+    ids = [np.frombuffer(cell, np.int64).tolist() for cell in sent["ids"].to_pylist()]
+    assert ids == [[10, 11, 11, 11], [12, 13]]
+    assert [len(cell) // 8 for cell in sent["values"].to_pylist()] == [4 * 6, 2 * 21]
+
+
 def test_no_block_holds_a_hot_user_or_a_hot_item_whole(spark):
     ratings = skewed_ratings(spark, 60)
     with blocked(ratings) as blocks:
-        sizes = [size for (size,) in blocks.packed.select(F.size("ratings")).collect()]
+        sizes = [size for (size,) in blocks.packed.select(F.length("ratings") / 8).collect()]
     assert sum(sizes) == ratings.count()
     assert max(sizes) < 150
 
