@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.llm.common.positions import has_positions, join_in_place
 from tastemesh.plans.lineage import is_stored, materialize
 from tastemesh.plans.sizing import compact, is_small
 from tastemesh.plans.skew import every_part, join_stored, part_of
@@ -10,6 +11,9 @@ from tastemesh.plans.skew import every_part, join_stored, part_of
 # A screen is a bitmap of at most this many 64-bit words, which bounds its broadcast.
 SCREEN_WORDS = 1 << 20
 
+# With this many keys to a word, 3% of the other rows slip through a screen.
+MAX_KEYS_PER_WORD = 2
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,12 +36,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Without a shuffle, the rows that match one of ``keys`` in its columns, and a few more.
+    """The rows that match one of ``keys`` in its columns, and a few more. No row is shuffled.
 
     With ``left_anti``, the remaining rows, none of which match. Keys from small tables are
     broadcast as they are. Others are hashed into a bitmap, through which the more rows slip the
-    more keys there are, so an exact join has to follow.
+    more keys there are, so an exact join has to follow. If the keys would crowd the bitmap, rows
+    that come straight from Parquet files are picked by their positions instead.
     """
+    if _needs_positions(rows, keys):
+        return join_in_place(rows, keys, how)
     if is_small(keys):
         are_equal = [F.col(f"rows.{name}") == F.col(f"screen.{name}") for name in keys.columns]
         return rows.alias("rows").join(F.broadcast(keys.alias("screen")), are_equal, how)
@@ -58,12 +65,19 @@ def screened(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Anti join on the columns of ``keys`` that shuffles only the rows that may match."""
     keys = store(keys)
+    if _needs_positions(rows, keys):
+        return join_in_place(rows, keys, "left_anti")
     unmatched = screened(rows, keys, "left_anti")
     if is_small(keys):
         return unmatched
     return unmatched.unionByName(screened(rows, keys).join(keys, keys.columns, "left_anti"))
 
 
+def _needs_positions(rows: DataFrame, keys: DataFrame) -> bool:
+    is_possible = not is_small(keys) and has_positions(rows)
+    return is_possible and keys.count() > MAX_KEYS_PER_WORD * SCREEN_WORDS
+
+
 def tiles(
     probes: DataFrame, members: DataFrame, group: str, identity: list[str], side: int
 ) -> DataFrame:
