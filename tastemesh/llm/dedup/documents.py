@@ -8,6 +8,8 @@
 4. Pages from one template crowd a bucket, and no sketch tells them from near copies. There, the
    shingles that only one page has are counted first. They bound its overlap with any other, so
    the positional filter rules such pages out before a pair of them is formed.
+5. The candidates that remain in crowded buckets are not listed either. They only join documents
+   into *tangles*. A tangle's full sets meet in cells, which report at most one link per group.
 """
 
 from collections.abc import Iterator
@@ -16,16 +18,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.common.batches import Columns, arrays, derive, map_cells
+from tastemesh.llm.common.batches import Columns, arrays, derive, map_cells, map_each_cell
+from tastemesh.llm.common.groups import LINK_SCHEMA, spanning_links
 from tastemesh.llm.common.joins import screened, store, tiles, without
 from tastemesh.llm.common.ragged import Ragged, run_starts
 from tastemesh.llm.common.tables import texts_of
 from tastemesh.llm.common.words import shingles, split_words
 from tastemesh.llm.dedup.filters import DIGEST, SUMMARY_SCHEMA, Entries, Threshold, summarize
 from tastemesh.llm.dedup.one_permutation import Banding
+from tastemesh.llm.dedup.overlaps import overlap_matrix
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.lineage import tidy
 from tastemesh.plans.sizing import is_small
@@ -37,6 +41,9 @@ MAX_SKETCH_WORDS = 256
 # A bucket is crowded if more members than this lie outside its largest group.
 MAX_ROOMY_PROBES = 32
 
+# In a cell of full sets, a document counts once for each so many of its shingles.
+SHINGLES_PER_SEAT = 256
+
 SPOKE = ["center AS id_a", "doc_id AS id_b"]
 
 
@@ -113,8 +120,14 @@ class _Search:
         links = copies.selectExpr(*SPOKE).union(self._confirmed(spokes, sets))
         groups = connected_components(links)
 
-        untried = self._across_groups(_with_groups(members.drop("center"), groups), signed, sets)
+        entries = _in_mixed_buckets(store(_with_groups(members.drop("center"), groups)), signed)
+        is_crowded = F.col("n_probes") > MAX_ROOMY_PROBES
+        roomy, crowded = entries.where(~is_crowded), entries.where(is_crowded)
+        cells = self._cells(roomy.withColumn("n_private", F.lit(0)), "bucket")
+        untried = map_cells(cells, partial(_list_candidates, self.threshold), LINK_SCHEMA)
         bridges = self._confirmed(store(untried.subtract(spokes)), sets)
+        if not crowded.isEmpty():
+            bridges = bridges.union(self._crowded_bridges(crowded, groups, sets))
         if bridges.isEmpty():
             return groups
         return connected_components(bridges.union(groups))
@@ -129,43 +142,57 @@ class _Search:
             .select("id_a", "id_b")
         )
 
-    def _across_groups(self, members: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
-        """Candidates within buckets. Those outside a bucket's largest group do the searching."""
-        members = store(members)
-        mixed = store(
-            members.groupBy("bucket", "root")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                F.max_by("root", F.struct("count", "root")).alias("largest"),
-                F.sum("count").alias("n_members"),
-                (F.sum("count") - F.max("count")).alias("n_probes"),
-            )
-            .where("n_probes > 0")
-        )
-        entries = join_stored(members, mixed, ["bucket"])
-        summaries = screened(signed.select("doc_id", "size", "sketch"), entries.select("doc_id"))
-        entries = store(join_stored(entries, store(summaries), ["doc_id"]))
-        entries = self._within_reach(entries, sets)
-        probes = entries.where("root != largest")
-        cells = tiles(probes, entries, "bucket", ["doc_id"], self.documents_per_cell)
-        search = partial(_pair_groups, self.threshold)
-        return map_cells(cells.drop("largest"), search, "id_a long, id_b long")
+    def _crowded_bridges(self, crowded: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+        """Confirmed links that connect the groups of crowded buckets as all their links would."""
+        cells = self._cells(self._within_reach(crowded, sets), "bucket")
+        suspected = store(map_cells(cells, partial(_span_candidates, self.threshold), LINK_SCHEMA))
+        if suspected.isEmpty():
+            return suspected
+        ends = F.explode(F.array("id", "root")).alias("doc_id")
+        tangles = connected_components(suspected).select(ends, F.col("root").alias("tangle"))
+        tangles = store(_with_groups(tangles.distinct(), groups))
+        tangled = store(join_stored(sets, tangles, ["doc_id"]))
+        n_seats = F.ceil(F.size("shingles") / SHINGLES_PER_SEAT)
+        sized = _in_mixed(tangled, "tangle", F.least(n_seats, F.lit(self.documents_per_cell)))
+        cells = self._cells(sized, "tangle")
+        return store(map_each_cell(cells, partial(_span_groups, self.threshold), LINK_SCHEMA))
 
     def _within_reach(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
         """Add ``n_private``, and drop the entries that even their bucket's smallest can't match."""
-        is_crowded = F.col("n_probes") > MAX_ROOMY_PROBES
-        roomy, crowded = entries.where(~is_crowded), entries.where(is_crowded)
-        roomy = roomy.withColumn("n_private", F.lit(0))
-        smallest = store(crowded.groupBy("bucket").agg(F.min("size").alias("smallest")))
-        if smallest.isEmpty():
-            return roomy
-        crowd = join_stored(sets, store(crowded.select("doc_id").distinct()), ["doc_id"])
-        counted = join_stored(crowded, _private_counts(crowd), ["doc_id"])
+        smallest = store(entries.groupBy("bucket").agg(F.min("size").alias("smallest")))
+        crowd = join_stored(sets, store(entries.select("doc_id").distinct()), ["doc_id"])
+        counted = join_stored(entries, _private_counts(crowd), ["doc_id"])
         size = F.col("size").cast("long")
         may_link = self.threshold.is_reached(size - F.col("n_private"), size + F.col("smallest"))
-        in_reach = join_stored(counted, smallest, ["bucket"]).where(may_link).drop("smallest")
-        return roomy.unionByName(in_reach)
+        return join_stored(counted, smallest, ["bucket"]).where(may_link).drop("smallest")
+
+    def _cells(self, members: DataFrame, key: str) -> DataFrame:
+        """Those outside the ``largest`` group of a bucket or tangle do the searching."""
+        probes = members.where("root != largest")
+        return tiles(probes, members, key, ["doc_id"], self.documents_per_cell).drop("largest")
+
+
+def _in_mixed(members: DataFrame, key: str, weight: Column) -> DataFrame:
+    """The members whose key spans several groups, with its ``largest`` and its weighted sizes."""
+    mixed = store(
+        members.groupBy(key, "root")
+        .agg(F.sum(weight).alias("count"))
+        .groupBy(key)
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.sum("count").alias("n_members"),
+            (F.sum("count") - F.max("count")).alias("n_probes"),
+        )
+        .where("n_probes > 0")
+    )
+    return join_stored(members, mixed, [key])
+
+
+def _in_mixed_buckets(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with their ``size`` and ``sketch``."""
+    entries = _in_mixed(members, "bucket", F.lit(1))
+    summaries = screened(signed.select("doc_id", "size", "sketch"), entries.select("doc_id"))
+    return store(join_stored(entries, store(summaries), ["doc_id"]))
 
 
 def _private_counts(sets: DataFrame) -> DataFrame:
@@ -217,11 +244,34 @@ def _list_shingles(shingle_words: int, texts: pa.Array) -> Columns:
     return {"shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
 
 
-def _pair_groups(threshold: Threshold, rows: pa.RecordBatch) -> Iterator[Columns]:
-    ids, roots, is_probe, n_private = arrays(rows, "doc_id", "root", "is_probe", "n_private")
+def _candidates(
+    threshold: Threshold, rows: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Probes and members of different groups that their sketches do not rule out."""
+    roots, is_probe, n_private = arrays(rows, "root", "is_probe", "n_private")
     candidates = Entries.of(rows, threshold, position=n_private).candidates(
         is_probe, ~is_probe, lambda probe, member: roots[probe] != roots[member]
     )
-    for probe, member, _ in candidates:
+    return ((probe, member) for probe, member, _ in candidates)
+
+
+def _list_candidates(threshold: Threshold, rows: pa.RecordBatch) -> Iterator[Columns]:
+    (ids,) = arrays(rows, "doc_id")
+    for probe, member in _candidates(threshold, rows):
         ends = ids[probe], ids[member]
         yield {"id_a": np.minimum(*ends), "id_b": np.maximum(*ends)}
+
+
+def _span_candidates(threshold: Threshold, rows: pa.RecordBatch) -> Iterator[Columns]:
+    yield spanning_links(*arrays(rows, "doc_id"), _candidates(threshold, rows))
+
+
+def _span_groups(threshold: Threshold, cell: pa.RecordBatch) -> Columns:
+    """Links between the roots of groups, confirmed on the full sets of one cell."""
+    roots, is_probe = arrays(cell, "root", "is_probe")
+    sets = Ragged.of_lists(cell["shingles"])
+    probes, members = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    n_shared = overlap_matrix(sets.take(probes), sets.take(members)).astype(np.int64)
+    both_sizes = sets.lengths[probes, None] + sets.lengths[members]
+    probe, member = np.nonzero(threshold.is_reached(n_shared, both_sizes))
+    return spanning_links(roots, [(probes[probe], members[member])])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.common.batches import Columns, arrays, map_each_cell
+from tastemesh.llm.common.groups import unite
 from tastemesh.llm.common.joins import store
 from tastemesh.llm.vectors.collisions import CollisionTest
 from tastemesh.llm.vectors.matrices import as_matrix, is_usable, unit_rows
@@ -96,7 +97,7 @@ def _search_cell(test: CollisionTest, rows: pa.RecordBatch) -> Columns:
         queries, partners = left[queries], right[partners]
         np.add.at(n_links, queries, n_copies[partners])
         np.add.at(n_links, partners, n_copies[queries])
-        roots = _unite(roots, queries, partners)
+        roots = unite(roots, queries, partners)
     linked = np.flatnonzero(n_links)
     return {
         **{name: rows[name].take(linked) for name in DIGEST},
@@ -104,13 +105,3 @@ def _search_cell(test: CollisionTest, rows: pa.RecordBatch) -> Columns:
         "id_a": ids[roots[linked]],
         "id_b": ids[linked],
     }
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the groups at the ends of each link. Every row points at the first of its group."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots

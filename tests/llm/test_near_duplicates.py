@@ -1,14 +1,17 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tastemesh.llm import queries
-from tastemesh.llm.common import joins
+from tastemesh.llm.common import batches, joins
 from tastemesh.llm.common.ragged import Ragged
 from tastemesh.llm.common.words import shingles, split_words
+from tastemesh.llm.dedup import documents as near_dedup
+from tastemesh.llm.dedup import overlaps
 from tastemesh.llm.dedup.documents import _Search, drop_near_duplicates, near_duplicates
 from tastemesh.llm.dedup.one_permutation import Banding
 from tests.llm.corpus import (
@@ -76,6 +79,50 @@ def test_pages_from_one_template_are_not_paired_off(spark, monkeypatch):
     assert n_pairs[1] < 3 * len(rows)
 
 
+def test_cells_report_a_few_rows_per_page_if_every_differing_word_recurs(spark, monkeypatch):
+    def page(number):
+        own = (f"p{number // 2}w{at}" for at in range(26 + number % 2))
+        return " ".join([*(f"common{at}" for at in range(200)), *own])
+
+    def reported(n_pages):
+        n_rows = []
+        with monkeypatch.context() as patch:
+            for name in ("map_cells", "map_each_cell"):
+                patch.setattr(near_dedup, name, partial(counting, getattr(batches, name), n_rows))
+            found = near_duplicates(documents(spark, [(n, page(n)) for n in range(n_pages)]), 4)
+        groups = by_key(found.select("doc_id", "component_id"), 1)
+        assert groups == {number: number - number % 2 for number in range(n_pages)}
+        return sum(n_rows)
+
+    def counting(mapper, n_rows, *arguments):
+        result = joins.store(mapper(*arguments))
+        n_rows.append(result.count())
+        return result
+
+    assert reported(500) < 10 * 500 and reported(1000) < 10 * 1000
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(0, 3), (3, 0), (1, 1), (70, 90)])
+def test_overlaps_of_common_and_rare_elements_add_up(monkeypatch, n_left, n_right):
+    monkeypatch.setattr(overlaps, "ENTRIES_PER_STEP", 500)
+    rng = random.Random(n_left)
+    sides = [
+        [{int(5000 ** rng.random()) - 9 for _ in range(rng.randrange(80))} for _ in range(n_sets)]
+        for n_sets in (n_left, n_right)
+    ]
+    arrays = ([np.array([*one], np.int64).tobytes() for one in side] for side in sides)
+    found = overlaps.overlap_matrix(*(Ragged.of_bytes(side, np.int64) for side in arrays))
+    assert found.tolist() == [[len(left & right) for right in sides[1]] for left in sides[0]]
+
+
+def test_stored_documents_are_picked_by_position_if_screens_are_crowded(strained, monkeypatch):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    rows = drifting_copies(4)
+    kept = drop_near_duplicates(joins.store(documents(strained, rows))).select("doc_id", "text")
+    groups = brute_force(rows, 5)
+    assert by_key(kept, 1) == {doc_id: text for doc_id, text in rows if groups[doc_id][2]}
+
+
 def test_no_link_is_lost_if_every_bucket_counts_as_crowded(spark, monkeypatch):
     monkeypatch.setattr("tastemesh.llm.dedup.documents.MAX_ROOMY_PROBES", 0)
     rows, banding = drifting_copies(3), Banding(bands=8, rows_per_band=1)
