@@ -42,8 +42,12 @@ def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFr
         lambda: Weigher.of(as_entries(ratings, side, "rating")),
     )
     anchor = F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor")
-    weighed = weigher.weigh(streams, carry=[anchor, "anchor_probe_a", "anchor_probe_b"])
-    evidence = union_all(_weighed_meetings(stream, weights) for stream, weights in weighed)
+
+    def evidence_in(wave: PairStream) -> DataFrame:
+        weighed = weigher.weigh([wave], carry=[anchor, "anchor_probe_a", "anchor_probe_b"])
+        return union_all(_weighed_meetings(stream, weights) for stream, weights in weighed)
+
+    evidence = union_all(stream.in_waves(evidence_in) for stream in streams)
     names = {"id": side.id, "token": side.other}
     return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
@@ -70,7 +74,8 @@ def _weighed_meetings(stream: PairStream, weights: DataFrame) -> DataFrame:
     probes = probes.toDF(*(f"probe_{name}" for name in probes.columns))
     if stream.is_bounded:
         probes = probes.hint("shuffle_hash")
-    same_pair = [F.col(name) == F.col(f"probe_{name}") for name in TILE_PAIR]
+    # A sort is fastest if its first key varies, and a task holds a single tile.
+    same_pair = [F.col(name) == F.col(f"probe_{name}") for name in reversed(TILE_PAIR)]
     return (
         _weights_by_use(weights)
         .join(probes, [*same_pair, F.col("anchor_asker").isNull()], "left")

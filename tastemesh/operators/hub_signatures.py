@@ -28,8 +28,8 @@ from tastemesh.functions.numeric import pairs_among
 from tastemesh.operators.lsh import bucket_entries, with_bands
 from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.copies import leaders, pairs_in_link
-from tastemesh.plans.hubs import most_ids_below_hub
 from tastemesh.plans.lineage import materialize
+from tastemesh.plans.pairing import most_ids_below_hub
 from tastemesh.plans.sizing import shuffle_width
 from tastemesh.plans.skew import every_part, lookup, part_of
 from tastemesh.settings import CLASSES_PER_BITMAP

@@ -7,27 +7,20 @@ usual, and are struck off the hub's list. The remaining *lone* pairs are spelled
 that delivers them, and pass through no aggregate, shuffle or table.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import is_anchor
+from tastemesh.plans.pairing import is_anchor, most_ids_below_hub
 from tastemesh.plans.ranking import row_numbers
 from tastemesh.plans.sizing import shuffle_width
 from tastemesh.plans.skew import SkewedKey, every_part, with_totals
 from tastemesh.plans.tiling import PairStream, cell_size, pair_streams
-from tastemesh.settings import HOT_KEY_ROWS
-
-
-def most_ids_below_hub(spark: SparkSession) -> int:
-    """A token with more ids than this forms more than ``HOT_KEY_ROWS`` pairs, and is a hub."""
-    return math.isqrt(2 * HOT_KEY_ROWS.get(spark))
 
 
 @dataclass(frozen=True)

@@ -4,21 +4,29 @@ All functions take *entries*: one row per ``id`` and ``token``, with any further
 pair, each column appears twice, suffixed ``_a`` for the lower id and ``_b`` for the higher.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup, with_totals
 from tastemesh.plans.tiling import TILE_PAIR, pair_streams
+from tastemesh.settings import HOT_KEY_ROWS
 
 
-def popular_tokens(entries: DataFrame, limit: int) -> DataFrame:
-    """``(place, token)``: so many of the tokens with the most entries, numbered from 0."""
+def most_ids_below_hub(spark: SparkSession) -> int:
+    """A token with more ids than this forms more than ``HOT_KEY_ROWS`` pairs, and is a hub."""
+    return math.isqrt(2 * HOT_KEY_ROWS.get(spark))
+
+
+def popular_tokens(entries: DataFrame, limit: int, above: int = 0) -> DataFrame:
+    """``(place, token)``, from 0: so many of the tokens with the most entries, if ``above``."""
     return (
         entries.groupBy("token")
         .count()
+        .where(F.col("count") > above)
         .orderBy(F.desc("count"), "token")
         .limit(limit)
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("chart"))
@@ -27,11 +35,12 @@ def popular_tokens(entries: DataFrame, limit: int) -> DataFrame:
 
 
 def with_anchors(entries: DataFrame, *carried: str, **totals: Column) -> DataFrame:
-    """Add each id's ``size`` and its ``anchor``: its most popular token, if it has a popular one.
+    """Add each id's ``size`` and its ``anchor``: its most popular token, if that is a hub.
 
     Two ids that share several tokens share at least one that anchors neither. A search that needs
     two shared tokens can therefore make anchors passive, which leaves the most popular token of
     all without any pair, and read a common anchor off the pairs that it finds through the others.
+    A lighter token would spare few pairs, and as an anchor it would have to travel with all.
 
     Each ``carried`` column's non-null value at the anchor is added as ``anchor_<column>``, and
     ``totals`` are further aggregates over an id's entries.
@@ -40,8 +49,9 @@ def with_anchors(entries: DataFrame, *carried: str, **totals: Column) -> DataFra
         f"anchor_{name}": F.expr(f"min_by({name}, 2 * place + int({name} IS NULL))")
         for name in carried
     }
+    hubs = popular_tokens(entries, MAX_HOT_KEYS, most_ids_below_hub(entries.sparkSession))
     return with_totals(
-        entries.join(F.broadcast(popular_tokens(entries, MAX_HOT_KEYS)), "token", "left"),
+        entries.join(F.broadcast(hubs), "token", "left"),
         SkewedKey.measure(entries, "id"),
         size=F.count("*"),
         anchor=F.min_by("token", "place"),
@@ -57,7 +67,7 @@ def is_anchor() -> Column:
 
 def token_pairs(entries: DataFrame) -> DataFrame:
     """One row for each token and each two ids that have it."""
-    return union_all(stream.pairs for stream in pair_streams(entries)).drop("tile")
+    return union_all(stream.pairs for stream in pair_streams(entries, gather=False)).drop("tile")
 
 
 def pair_totals(

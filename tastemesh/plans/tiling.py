@@ -8,23 +8,26 @@ token has a cell per block, and two cells meet in the tile of their blocks. All
 fall into the same tile, so pairs are aggregated and joined where they are unpacked.
 
 With more blocks, most cells would hold a single entry. Each token then gets a *grid* of its own: a
-light token stays whole, and only a heavy one is cut into cells that meet in many tasks. Pairs are
-pre-aggregated where they are unpacked, and their partial totals are shuffled.
+light token stays whole, and only a heavy one is cut into cells that meet in many tasks. Among many
+ids, a task hardly sees a pair twice, so partial totals would take a wide row for every meeting.
+Each entry therefore takes a packed list of its partners to the *stripe* of its id. Like a tile, a
+stripe has all tokens of its pairs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.sizing import pair_capacity, shuffle_width, task_count
 from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, every_part, lookup, part_of
-from tastemesh.settings import HOT_KEY_ROWS
+from tastemesh.settings import HOT_KEY_ROWS, PAIRS_PER_WAVE
 
 TILE_PAIR = ["tile", "id_a", "id_b"]
 FLAGS = ("passive", "probe", "bystander")
@@ -38,6 +41,12 @@ MAX_CELL_ENTRIES = 4096
 # Tiling copies each entry once per block, so it is used for at most this many.
 MAX_BLOCKS = 16
 
+# Packed partners are so much smaller than totals that one task can hold those of this many stripes.
+STRIPES_PER_SENDER = 4
+
+# Each wave reads all cells, so beyond this many, the waves grow instead.
+MAX_WAVES = 8
+
 
 @dataclass(frozen=True)
 class PairStream:
@@ -51,6 +60,7 @@ class PairStream:
         met: Regular cells, two at a time.
         probed: Cells of probes with regular cells, if there are probes.
         is_bounded: Whether a tile is small enough for a hash table that cannot spill.
+        n_waves: The parts into which ``in_waves`` cuts the stream.
         mark: If given, a boolean column that at least one of two entries must have set.
     """
 
@@ -58,31 +68,49 @@ class PairStream:
     met: DataFrame
     probed: DataFrame | None
     is_bounded: bool
+    n_waves: int
     mark: str | None = None
 
     @property
     def pairs(self) -> DataFrame:
         """The meetings of two regular entries."""
-        pairs = self._unpack(self.met).where("_across_blocks OR id_l < id_r")
+        pairs = self._unpack(self.met, self.columns).where("_across_blocks OR id_l < id_r")
         return _by_id(pairs, self.columns)
 
     @property
     def probes(self) -> DataFrame:
         """The meetings of a probe with a regular entry."""
-        return _by_id(self._unpack(self.probed), self.columns)
+        columns = _fields(self.probed, "cell_l")
+        return _by_id(self._unpack(self.probed, columns), columns)
+
+    def in_waves(self, compute: Callable[[Self], DataFrame]) -> DataFrame:
+        """Apply a function that treats each pair on its own and returns far fewer rows.
+
+        With many pairs, its result is stored for a part of the stripes at a time, so that the
+        disks never hold the partners of all.
+        """
+
+        def wave(number: int) -> Self:
+            is_due = F.col("tile") % self.n_waves == number
+            probed = None if self.probed is None else self.probed.where(is_due)
+            return replace(self, met=self.met.where(is_due), probed=probed, n_waves=1)
+
+        if self.n_waves == 1:
+            return compute(self)
+        return union_all(materialize(compute(wave(number))) for number in range(self.n_waves))
 
     def involving(self, mark: str) -> Self:
         """Only the meetings with a marked entry. Two cells without any are not unpacked."""
         return replace(self, mark=mark)
 
-    def _unpack(self, met: DataFrame) -> DataFrame:
+    def _unpack(self, met: DataFrame, columns: Sequence[str]) -> DataFrame:
         if not (mark := self.mark):
-            return _unpack(met, self.columns)
+            return _unpack(met, columns)
         met = met.where(f"array_max(cell_l.{mark}) OR array_max(cell_r.{mark})")
-        return _unpack(met, self.columns).where(f"{mark}_l OR {mark}_r")
+        return _unpack(met, columns).where(f"{mark}_l OR {mark}_r")
 
 
-def pair_streams(entries: DataFrame) -> list[PairStream]:
+def pair_streams(entries: DataFrame, gather: bool = True) -> list[PairStream]:
     """Pair the entries of each token. No pair of ids occurs in more than one of the streams.
 
     ``entries`` holds at most one regular entry and one probe per ``id`` and ``token``. It is read
@@ -90,20 +118,28 @@ def pair_streams(entries: DataFrame) -> list[PairStream]:
     counts as false, restrict the meetings:
 
     - ``passive`` entries do not meet each other.
-    - ``probe`` entries do not meet each other, and their meetings are kept apart.
+    - ``probe`` entries do not meet each other, and their meetings are kept apart. These go without
+      the ``anchor`` columns, which the meetings of regular entries already bring to each pair.
     - ``bystander`` entries do not meet each other. It marks ids whose pairs are needed only with
       ids that are not marked.
+
+    Meetings that will not be grouped by pair need no stripes, and can do without ``gather``.
     """
-    columns = [name for name in entries.columns if name not in ("token", *FLAGS)]
+    columns = ["id", *(name for name in entries.columns if name not in ("id", "token", *FLAGS))]
     given = {name: F.coalesce(name, F.lit(False)) for name in FLAGS if name in entries.columns}
     flagged = entries.withColumns(dict.fromkeys(FLAGS, F.lit(False)) | given)
-    layout = _Tiling.plan(flagged) or _Grids()
+    load = _Load.of(flagged)
+    layout = _Tiling.plan(flagged, load) or (gather and _Stripes.plan(flagged, load)) or _Grids()
     cells = materialize(layout.pack(flagged, columns))
 
     met = layout.meetings(cells, probing=False)
-    probed = layout.meetings(cells, probing=True) if "probe" in given else [None] * len(met)
+    probed = [None] * len(met)
+    if "probe" in given:
+        anchors = (name for name in columns if name.startswith("anchor"))
+        probed = layout.meetings(_without(cells, *anchors), probing=True)
     are_bounded = [isinstance(layout, _Tiling), False]
-    return [PairStream(columns, *parts) for parts in zip(met, probed, are_bounded)]
+    n_waves = [layout.n_waves if isinstance(layout, _Stripes) else 1, 1]
+    return [PairStream(columns, *parts) for parts in zip(met, probed, are_bounded, n_waves)]
 
 
 def cell_size(spark: SparkSession) -> int:
@@ -111,6 +147,25 @@ def cell_size(spark: SparkSession) -> int:
     return min(math.isqrt(pair_capacity(spark)), MAX_CELL_ENTRIES)
 
 
+class _Load(NamedTuple):
+    """The pairs of some entries, and the most entries of any token and of one that forms pairs."""
+
+    n_pairs: float
+    n_paired_tokens: int
+    largest: int
+    largest_paired: int
+
+    @classmethod
+    def of(cls, flagged: DataFrame) -> Self:
+        totals = _pairs_per_token(flagged).selectExpr(
+            "zeroifnull(sum(n_pairs))",
+            "count_if(n_pairs > 0)",
+            "zeroifnull(max(n_entries))",
+            "zeroifnull(max(n_entries) FILTER (WHERE n_pairs > 0))",
+        )
+        return cls(*totals.first())
+
+
 @dataclass(frozen=True)
 class _Tiling:
     """A division of ids into blocks.
@@ -127,16 +182,10 @@ class _Tiling:
     large_tokens: DataFrame | None
 
     @classmethod
-    def plan(cls, flagged: DataFrame) -> Self | None:
+    def plan(cls, flagged: DataFrame, load: _Load) -> Self | None:
         """Size everything by the pairs that the entries will form; ``None`` if too many."""
         spark = flagged.sparkSession
-        tokens = _pairs_per_token(flagged)
-        n_pairs, n_paired_tokens, largest, largest_paired = tokens.selectExpr(
-            "zeroifnull(sum(n_pairs))",
-            "count_if(n_pairs > 0)",
-            "zeroifnull(max(n_entries))",
-            "zeroifnull(max(n_entries) FILTER (WHERE n_pairs > 0))",
-        ).first()
+        n_pairs, n_paired_tokens, largest, largest_paired = load
         n_blocks = math.ceil(
             max(math.sqrt(2 * task_count(spark, n_pairs)), largest_paired / MAX_CELL_ENTRIES)
         )
@@ -153,7 +202,8 @@ class _Tiling:
             return cls(n_blocks, by_id, None)
         n_salts = f"least(ceil(n_entries / {entries_per_salt}D), {n_blocks})"
         large_tokens = (
-            tokens.where(F.col("n_entries") > entries_per_salt)
+            _pairs_per_token(flagged)
+            .where(F.col("n_entries") > entries_per_salt)
             .orderBy(F.desc("n_entries"), "token")
             .limit(MAX_HOT_KEYS)
             .selectExpr("token", f"if(n_pairs > 0, {n_salts}, 0) AS n_salts")
@@ -209,11 +259,14 @@ class _Grids:
         return (
             lookup(flagged, materialize(grids.select("token", "_n_parts")), "token")
             .groupBy("token", "probe", "_n_parts", block.alias("block"))
-            .agg(F.collect_list(F.struct(*columns)).alias("cell"))
+            .agg(self._cell(columns).alias("cell"))
         )
 
     def meetings(self, cells: DataFrame, probing: bool) -> list[DataFrame]:
-        """Let regular cells meet each other or the probes, each two under a key of their own."""
+        """Let regular cells meet each other or the probes, each two under a key of their own.
+
+        A cell that meets itself travels only once.
+        """
         key = ["token", "block_l", "block_r"]
 
         def copies(own: str, is_probe: bool, other: str, meets_probes: bool) -> DataFrame:
@@ -228,11 +281,118 @@ class _Grids:
                 cells.where(F.col("probe") == is_probe)
                 .selectExpr("token", f"block AS block_{own}", f"cell AS cell_{own}", partners)
                 .where(_is_needed(probing))
-                .repartition(shuffle_width(cells.sparkSession), *key)
+                .repartition(self._n_tasks(cells.sparkSession), *key)
+            )
+
+        others = copies("r", False, "l", probing).where("block_l != block_r")
+        met = (
+            copies("l", probing, "r", False)
+            .join(others, key, "left")
+            .where("block_l = block_r OR cell_r IS NOT NULL")
+        )
+        return [met.withColumns({"cell_r": F.coalesce("cell_r", "cell_l"), "tile": F.lit(0)})]
+
+    def _cell(self, columns: Sequence[str]) -> Column:
+        return F.collect_list(F.struct(*columns))
+
+    def _n_tasks(self, spark: SparkSession) -> int:
+        return shuffle_width(spark)
+
+
+@dataclass(frozen=True)
+class _Stripes(_Grids):
+    """Grids whose meetings are gathered in the stripe of the earlier of their two ids.
+
+    Attributes:
+        n_stripes: Enough for stripes that fit a task.
+        n_waves: Enough for waves of ``PAIRS_PER_WAVE``.
+        by_id: The ids with too many tokens for one stripe. They count as later than all others.
+    """
+
+    n_stripes: int
+    n_waves: int
+    by_id: SkewedKey
+
+    @classmethod
+    def plan(cls, flagged: DataFrame, load: _Load) -> Self | None:
+        """``None`` if there are fewer ids than stripes. Their pairs recur, and add up in grids."""
+        spark = flagged.sparkSession
+        n_stripes = task_count(spark, load.n_pairs)
+        if flagged.agg(F.approx_count_distinct("id")).first()[0] < n_stripes:
+            return None
+        n_waves = min(int(load.n_pairs) // PAIRS_PER_WAVE.get(spark) + 1, MAX_WAVES)
+        return cls(n_stripes, n_waves, SkewedKey.measure(flagged, "id"))
+
+    def meetings(self, cells: DataFrame, probing: bool) -> list[DataFrame]:
+        """The meetings by stripe, and apart from them those of two hot ids, which stay in grids."""
+        _, *columns = _fields(cells, "cell")
+        (met,) = super().meetings(cells, probing)
+        striped = self._gather(met, columns)
+        if len(self.by_id.hot_hashes) < 2:
+            return [striped]
+        hot = cells.withColumn("cell", F.expr("filter(cell, entry -> entry._hot)"))
+        return [striped, *super().meetings(_without(hot.where("size(cell) > 0"), "_hot"), probing)]
+
+    def _gather(self, met: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Send each entry to its stripe, with the later entries of the cell that it meets.
+
+        These travel as one array per column, which compresses well and lets unused columns be
+        pruned.
+        """
+        lists = [f"_partners_{name}" for name in columns]
+        sides = "if(block_l = block_r, array(true), array(true, false))"
+        n_earlier = """if(is_alone, place + 1,
+            size(filter(slice(_partners_id, 1, n_cool), partner -> partner <= entry.id)))"""
+        turns = met.selectExpr("*", f"explode({sides}) AS is_left").selectExpr(
+            "token",
+            "block_l = block_r AS is_alone",
+            "if(is_left, cell_l, cell_r) AS own",
+            "if(is_left, cell_r, cell_l) AS other",
+        )
+        entries = turns.selectExpr(
+            "token",
+            "is_alone",
+            "own",
+            "size(array_remove(other._hot, true)) AS n_cool",
+            *(f"other.{name} AS {packed}" for name, packed in zip(columns, lists)),
+        ).select("*", F.posexplode("own").alias("place", "entry"))
+        sent = (
+            entries.where("NOT entry._hot")
+            # The generator keeps the count from being repeated for the filter and for each list.
+            .selectExpr("token", "entry", *lists, f"stack(1, {n_earlier}) AS n_earlier")
+            .where("n_earlier < size(_partners_id)")
+            .select(
+                part_of(self.n_stripes, "entry.id").alias("tile"),
+                "token",
+                *(f"entry.{name}" for name in columns),
+                *(F.expr(f"slice({x}, n_earlier + 1, size({x}) - n_earlier) {x}") for x in lists),
             )
+        )
+        partners = (F.col(packed).alias(name) for name, packed in zip(columns, lists))
+        return sent.repartitionById(self.n_stripes, "tile").select(
+            "tile",
+            "token",
+            F.lit(0).alias("block_l"),
+            F.lit(1).alias("block_r"),
+            F.array(F.struct(*columns)).alias("cell_l"),
+            F.arrays_zip(*partners).alias("cell_r"),
+        )
+
+    def _cell(self, columns: Sequence[str]) -> Column:
+        return F.sort_array(F.collect_list(F.struct(self.by_id.is_hot.alias("_hot"), *columns)))
+
+    def _n_tasks(self, spark: SparkSession) -> int:
+        return max(shuffle_width(spark), self.n_stripes // STRIPES_PER_SENDER)
+
+
+def _fields(cells: DataFrame, cell: str) -> list[str]:
+    return cells.schema[cell].dataType.elementType.names
+
 
-        met = copies("l", probing, "r", False).join(copies("r", False, "l", probing), key)
-        return [met.withColumn("tile", F.lit(0))]
+def _without(cells: DataFrame, *fields: str) -> DataFrame:
+    if not fields:
+        return cells
+    return cells.withColumn("cell", F.transform("cell", lambda entry: entry.dropFields(*fields)))
 
 
 def _is_needed(probing: bool) -> Column:
