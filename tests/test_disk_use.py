@@ -1,12 +1,17 @@
 """Long jobs give their disk back as they go. Rows are made up."""
 
+import threading
 import time
 from pathlib import Path
 
+import pytest
+
 from tastemesh import settings
 from tastemesh.operators import als
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.plans import lineage
+from tastemesh.plans.branches import map_sparingly
+from tastemesh.queries.catalog import find_queries
 from tests.support import by_key
 from tests.test_hard_inputs import recording
 from tests.test_rating_blocks import skewed_ratings
@@ -35,3 +40,36 @@ def test_a_fit_over_many_ratings_runs_few_iterations_per_query(spark, monkeypatc
     queries = recording(monkeypatch, als, "materialize", lambda *_: None)
     assert by_key(als.train_als(ratings, chosen).factors) == at_once
     assert len(queries) == 2
+
+
+def test_heavy_branches_take_turns_unless_their_input_is_small(spark, strained):
+    def threads(session):
+        return set(map_sparingly(session.range(10), lambda _: threading.get_ident(), range(3)))
+
+    assert threads(strained) == {threading.get_ident()}
+    assert threading.get_ident() not in threads(spark)
+
+
+def started_branches(monkeypatch, step, job):
+    """How often a job begins a step that fails: once, if its branches take turns."""
+    started = []
+
+    def fail(*arguments):
+        started.append(arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(f"tastemesh.{step}", fail)
+    with pytest.raises(InterruptedError):
+        job()
+    return len(started)
+
+
+HEAVY_STEPS = {
+    "als_parameter_search": "operators.als.fit",
+}
+
+
+@pytest.mark.parametrize("name", HEAVY_STEPS)
+def test_a_large_query_runs_one_heavy_step_at_a_time(strained, odd_dir, monkeypatch, name):
+    query = find_queries()[name]
+    assert started_branches(monkeypatch, HEAVY_STEPS[name], lambda: query(strained, odd_dir)) == 1
