@@ -66,6 +66,7 @@ def started_branches(monkeypatch, step, job):
 
 HEAVY_STEPS = {
     "als_parameter_search": "operators.als.fit",
+    "model_release_job": "operators.release.train_als",
 }
 
 
