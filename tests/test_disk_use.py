@@ -67,6 +67,8 @@ def started_branches(monkeypatch, step, job):
 HEAVY_STEPS = {
     "als_parameter_search": "operators.als.fit",
     "model_release_job": "operators.release.train_als",
+    "temporal_backtest": "operators.experiments.user_based_errors",
+    "cross_validate_user_based": "operators.experiments.user_based_errors",
 }
 
 
