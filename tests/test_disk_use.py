@@ -69,6 +69,7 @@ HEAVY_STEPS = {
     "model_release_job": "operators.release.train_als",
     "temporal_backtest": "operators.experiments.user_based_errors",
     "cross_validate_user_based": "operators.experiments.user_based_errors",
+    "item_cf_leakage": "operators.experiments.predict_item_based",
 }
 
 
