@@ -70,6 +70,7 @@ HEAVY_STEPS = {
     "temporal_backtest": "operators.experiments.user_based_errors",
     "cross_validate_user_based": "operators.experiments.user_based_errors",
     "item_cf_leakage": "operators.experiments.predict_item_based",
+    "prediction_intervals_job": "operators.intervals.stratified_predictions",
 }
 
 
