@@ -17,7 +17,7 @@ from tastemesh.operators import (
 from tastemesh.operators.audience import similar_items
 from tastemesh.operators.holdout import holdout_train
 from tastemesh.operators.ratings import bare_ratings
-from tastemesh.plans.branches import map_concurrently, union_all
+from tastemesh.plans.branches import map_sparingly, union_all
 from tastemesh.plans.lineage import fresh_path, materialize, tidy
 from tastemesh.queries import preparation
 from tastemesh.queries.inputs import load_holdout, load_ratings, load_ratings_and_requests
@@ -129,9 +129,9 @@ def unpredictable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def unanswered(side: Side) -> DataFrame:
         pairs = evidence.unpredictable_pairs(visible[side], requests, side)
-        return pairs.selectExpr(f"'{side.name}_based' AS method", "*")
+        return materialize(pairs.selectExpr(f"'{side.name}_based' AS method", "*"))
 
-    return union_all(map_concurrently(spark, unanswered, SIDES))
+    return union_all(map_sparingly(ratings, tidy(unanswered), SIDES))
 
 
 @tidy

@@ -71,6 +71,7 @@ HEAVY_STEPS = {
     "cross_validate_user_based": "operators.experiments.user_based_errors",
     "item_cf_leakage": "operators.experiments.predict_item_based",
     "prediction_intervals_job": "operators.intervals.stratified_predictions",
+    "unpredictable_pairs": "operators.evidence.find_evidence",
 }
 
 
