@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
 from tastemesh.jobs.prediction import METHODS, Inputs, read_reports, run_method
-from tastemesh.plans.branches import map_concurrently
+from tastemesh.plans.branches import map_sparingly
 from tastemesh.plans.lineage import tidy
 from tastemesh.sources.tables import publish_table, single_row
 
@@ -47,7 +47,7 @@ def compare_methods_job(
     unfinished = [method for method in METHODS if not is_finished(method)]
     if unfinished or strict:
         inputs = Inputs.read(spark, ratings, requests, output, strict)
-        map_concurrently(spark, run, unfinished)
+        map_sparingly(inputs.ratings, run, unfinished)
     return publish_table(read_reports(spark, output, list(METHODS)), f"{output}/report")
 
 

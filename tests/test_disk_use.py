@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tastemesh import settings
+from tastemesh.jobs.comparison import compare_methods_job
 from tastemesh.operators import als
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.plans import lineage
@@ -79,3 +80,11 @@ HEAVY_STEPS = {
 def test_a_large_query_runs_one_heavy_step_at_a_time(strained, odd_dir, monkeypatch, name):
     query = find_queries()[name]
     assert started_branches(monkeypatch, HEAVY_STEPS[name], lambda: query(strained, odd_dir)) == 1
+
+
+def test_a_large_comparison_runs_one_method_at_a_time(strained, tmp_path, monkeypatch):
+    (tmp_path / "ratings.csv").write_text("user,item,rating\n1,2,3.5\n")
+    (tmp_path / "requests.csv").write_text("user,item\n1,2\n")
+    paths = [str(tmp_path / name) for name in ("ratings.csv", "requests.csv", "out")]
+    step = "jobs.comparison.run_method"
+    assert started_branches(monkeypatch, step, lambda: compare_methods_job(strained, *paths)) == 1
