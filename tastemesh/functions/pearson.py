@@ -4,6 +4,7 @@ Spark's ``corr`` is not used: it raises on a constant side, where a neighbor wei
 and its state cannot be stored and amended. The sums are exact for half-star ratings.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ MIN_WEIGHT = 1e-9
 # The sums give a variance to about eleven digits if it is at least this share of the mean square,
 # and if the squares lie so far inside the range of a double.
 MIN_VARIANCE_SHARE = 1e-5
-SAFE_SQUARES = "BETWEEN 1e-100 AND 1e100"
+MIN_SQUARE, MAX_SQUARE = 1e-100, 1e100
+SAFE_SQUARES = f"BETWEEN {MIN_SQUARE} AND {MAX_SQUARE}"
 
 # Ratings that span this share of their largest magnitude are as safe to sum as plain ones.
 AMPLE_RANGE_SHARE = 0.125
@@ -94,6 +96,57 @@ def as_weight(correlation: Column) -> Column:
     return F.when(is_telling, bounded).otherwise(0.0)
 
 
+@np.errstate(all="ignore")
+def weigh_arrays(pair: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``MOMENTS``, means and ``similarity`` of pairs, from all their aligned ratings.
+
+    The pairs are numbered from 0, without gaps. Those in which a side is neither constant nor
+    ``has_telling_range`` are weighed as by ``rescaled_pearson``.
+    """
+    n = np.bincount(pair)
+
+    def total(terms: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.bincount(pair[chosen], terms, len(n)).astype(np.float64, copy=False)
+
+    sum_a, sum_b, sum_aa, sum_bb, sum_ab = sums = [*map(total, (a, b, a * a, b * b, a * b))]
+    spreads = (n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b)
+    correlation, means = (n * sum_ab - sum_a * sum_b) / np.sqrt(spreads), [sum_a / n, sum_b / n]
+
+    ranges = [_extremes(pair, ratings, len(n)) for ratings in (a, b)]
+    doubtful = _is_narrow(*ranges[0], n) | _is_narrow(*ranges[1], n)
+    if doubtful.any():
+        chosen, centered = np.flatnonzero(doubtful[pair]), []
+        for ratings, extremes, mean in zip((a[chosen], b[chosen]), ranges, means):
+            low, high = (extreme[pair[chosen]] for extreme in extremes)
+            shrink = np.where(np.isfinite(high - low), 1, 0.5)
+            rescaled = (shrink * ratings - shrink * low) / (shrink * high - shrink * low)
+            centered.append(rescaled - (total(rescaled, chosen) / n)[pair[chosen]])
+            np.copyto(mean, total(ratings / n[pair[chosen]], chosen), where=doubtful)
+        x, y = centered
+        exact = total(x * y, chosen) / np.sqrt(total(x * x, chosen) * total(y * y, chosen))
+        np.copyto(correlation, exact, where=doubtful)
+
+    is_telling, weights = np.abs(correlation) >= MIN_WEIGHT, dict(zip(MOMENTS, [n, *sums]))
+    for side, (low, high), mean in zip("ab", ranges, means):
+        weights[f"mean_{side}"] = np.where(low == high, low, mean)
+        is_telling &= low != high
+    return weights | {"similarity": np.where(is_telling, correlation.clip(-1, 1), 0.0)}
+
+
+def _extremes(pair: np.ndarray, ratings: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    low, high = np.full(n_pairs, np.inf), np.full(n_pairs, -np.inf)
+    np.minimum.at(low, pair, ratings)
+    np.maximum.at(high, pair, ratings)
+    return low, high
+
+
+def _is_narrow(low: np.ndarray, high: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
+    square = np.maximum(low * low, high * high)
+    share = np.minimum(2 * MIN_VARIANCE_SHARE * n_shared, AMPLE_RANGE_SHARE**2)
+    is_safe = (square >= MIN_SQUARE) & (square <= MAX_SQUARE)
+    return (low != high) & ~(is_safe & (np.square(high - low) > share * square))
+
+
 def _spread(side: str) -> str:
     return f"(n_shared * sum_{side}{side} - sum_{side} * sum_{side})"
 

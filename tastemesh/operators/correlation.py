@@ -4,9 +4,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.meetings import Columns, Meetings
 from tastemesh.functions.pearson import (
     MOMENTS,
     has_telling_range,
@@ -16,11 +19,13 @@ from tastemesh.functions.pearson import (
     moment_terms,
     pearson,
     rescaled_pearson,
+    weigh_arrays,
 )
 from tastemesh.operators.ratings import as_entries, bare_ratings
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.hubs import HubPairing
 from tastemesh.plans.lineage import materialize
+from tastemesh.plans.packed_tiles import PackedTiles
 from tastemesh.plans.pairing import (
     is_anchor,
     shared_tokens,
@@ -118,16 +123,21 @@ def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFra
 
     A single shared entry says nothing about correlation. Unless such pairs are asked for, they are
     mostly never formed: the raters of an item that everybody rated are not paired through it. If
-    they are, those that share only such a hub are listed without being aggregated.
+    they are, those that share only such a hub are listed without being shuffled.
     """
     entries = _stored_entries(ratings, side)
     if min_shared <= 1:
+        if tiles := packed_ratings(entries):
+            return _packed_weights(tiles, min_shared)
         pairing = HubPairing.of(entries, "rating", delicate=is_delicate())
         streams, parts = pairing.streams, [_lone_weights(pairing.lone_pairs(["rating"]))]
     else:
         anchored = with_anchors(entries, "rating", delicate=is_delicate())
         anchored = materialize(anchored.where(F.col("size") >= min_shared).drop("size"))
-        streams, parts = pair_streams(anchored.withColumn("passive", is_anchor())), []
+        anchored = anchored.withColumn("passive", is_anchor())
+        if tiles := packed_ratings(anchored):
+            return _packed_weights(tiles, min_shared)
+        streams, parts = pair_streams(anchored), []
     parts += [weights for _, weights in Weigher.of(entries).weigh(streams, min_shared)]
     return union_all(part.select(WEIGHED_MOMENTS) for part in parts)
 
@@ -149,6 +159,36 @@ def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFram
     return union_all(parts).select(WEIGHED_MOMENTS)
 
 
+def weigh_meetings(entries: Columns, met: Meetings, min_shared: int) -> tuple[np.ndarray, Columns]:
+    """In a packed tile: the pairs that share ``min_shared`` ratings, and their ``WEIGHED_MOMENTS``.
+
+    Probes count for nothing, and a common anchor is added back.
+    """
+    pair, a, b = met.pair, entries["rating"][met.a], entries["rating"][met.b]
+    if "anchor" in entries:
+        common = np.flatnonzero(entries["anchor"][met.pair_a] == entries["anchor"][met.pair_b])
+        pair = np.append(pair, common)
+        a = np.append(a, entries["anchor_rating"][met.pair_a[common]])
+        b = np.append(b, entries["anchor_rating"][met.pair_b[common]])
+    is_rated = ~(np.isnan(a) | np.isnan(b))
+    is_kept = np.bincount(pair[is_rated], minlength=len(met.pair_a)) >= max(min_shared, 1)
+    kept, used = np.flatnonzero(is_kept), np.flatnonzero(is_rated & is_kept[pair])
+    ids = {"id_a": entries["id"][met.pair_a[kept]], "id_b": entries["id"][met.pair_b[kept]]}
+    return kept, ids | weigh_arrays((is_kept.cumsum() - 1)[pair[used]], a[used], b[used])
+
+
+def packed_ratings(entries: DataFrame) -> PackedTiles | None:
+    """The ``PackedTiles``, if any, whose meetings ``weigh_meetings`` takes."""
+    is_double = dict(entries.dtypes)["rating"] == "double"
+    return PackedTiles.plan(entries.drop("delicate")) if is_double else None
+
+
+def _packed_weights(tiles: PackedTiles, min_shared: int) -> DataFrame:
+    integers = dict.fromkeys(["id_a", "id_b", "n_shared"], pa.int64())
+    schema = pa.schema(dict.fromkeys(WEIGHED_MOMENTS, pa.float64()) | integers)
+    return tiles.map(lambda entries, met: weigh_meetings(entries, met, min_shared)[1], schema)
+
+
 def _anchored_moments(stream: PairStream, *carry: Column | str) -> DataFrame:
     """The moments of pairs whose anchors were passive, with a common anchor added back.
 

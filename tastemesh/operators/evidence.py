@@ -1,9 +1,12 @@
 """The neighbors that have a say in each request, found without storing any correlation."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.correlation import Weigher, is_delicate
+from tastemesh.functions.meetings import Columns, Meetings
+from tastemesh.operators.correlation import Weigher, is_delicate, packed_ratings, weigh_meetings
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
 from tastemesh.plans.branches import concurrently, union_all
@@ -13,6 +16,10 @@ from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import RATING_KEY, Side
 
 EVIDENCE_COLUMNS = [*RATING_KEY, "neighbor_id", "neighbor_mean", "similarity", "rating"]
+TILE_EVIDENCE = pa.schema(
+    dict.fromkeys(["id", "token", "neighbor_id"], pa.int64())
+    | dict.fromkeys(["neighbor_mean", "similarity", "rating"], pa.float64())
+)
 
 
 def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:
@@ -31,23 +38,16 @@ def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFr
         as_entries(requests, side, F.lit(True).alias("probe")), allowMissingColumns=True
     )
     totals = {"n_ratings": F.count("rating"), "delicate": is_delicate()}
-    flagged = (
+    flagged = materialize(
         with_anchors(entries, "rating", "probe", **totals)
         .where("n_ratings > 1")
         .withColumns({"passive": is_anchor(), "bystander": F.expr("n_ratings = size")})
+        .drop("size", "n_ratings")
     )
-    streams, weigher = concurrently(
-        ratings.sparkSession,
-        lambda: pair_streams(materialize(flagged.drop("size", "n_ratings"))),
-        lambda: Weigher.of(as_entries(ratings, side, "rating")),
-    )
-    anchor = F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor")
-
-    def evidence_in(wave: PairStream) -> DataFrame:
-        weighed = weigher.weigh([wave], carry=[anchor, "anchor_probe_a", "anchor_probe_b"])
-        return union_all(_weighed_meetings(stream, weights) for stream, weights in weighed)
-
-    evidence = union_all(stream.in_waves(evidence_in) for stream in streams)
+    if tiles := packed_ratings(flagged.withColumn("asked", F.expr("if(probe, token, NULL)"))):
+        evidence = tiles.map(_evidence_in_tile, TILE_EVIDENCE)
+    else:
+        evidence = _evidence_in_streams(flagged, as_entries(ratings, side, "rating"))
     names = {"id": side.id, "token": side.other}
     return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
 
@@ -68,6 +68,50 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
     )
 
 
+def _evidence_in_tile(entries: Columns, met: Meetings) -> Columns:
+    """Attach each pair's weight to its probes, and to any request for its common anchor."""
+    pairs, weights = weigh_meetings(entries, met, min_shared=2)
+    telling = np.flatnonzero(weights["similarity"])
+    row_of_pair = np.full(len(met.pair_a), -1)
+    row_of_pair[pairs[telling]] = telling
+    weighed = np.flatnonzero(row_of_pair[met.pair] >= 0)
+    rows, at_tokens = row_of_pair[met.pair[weighed]], {"a": met.a[weighed], "b": met.b[weighed]}
+    ends = {"a": met.pair_a[pairs[telling]], "b": met.pair_b[pairs[telling]]}
+    is_common = entries["anchor"][ends["a"]] == entries["anchor"][ends["b"]]
+
+    found = []
+    for asker, neighbor in ("ab", "ba"):
+        at_anchor = is_common & entries["anchor_probe"][ends[asker]]
+        for row, entry, asks, token, rating in (
+            (rows, at_tokens, np.isnan(entries["rating"][at_tokens[asker]]), "asked", "rating"),
+            (telling, ends, at_anchor, "anchor", "anchor_rating"),
+        ):
+            used = np.flatnonzero(asks & ~np.isnan(entries[rating][entry[neighbor]]))
+            evidence = {
+                "id": weights[f"id_{asker}"][row[used]],
+                "token": entries[token][entry[asker][used]],
+                "neighbor_id": weights[f"id_{neighbor}"][row[used]],
+                "neighbor_mean": weights[f"mean_{neighbor}"][row[used]],
+                "similarity": weights["similarity"][row[used]],
+                "rating": entries[rating][entry[neighbor][used]],
+            }
+            found.append(evidence)
+    return {name: np.concatenate([part[name] for part in found]) for name in TILE_EVIDENCE.names}
+
+
+def _evidence_in_streams(flagged: DataFrame, rated: DataFrame) -> DataFrame:
+    streams, weigher = concurrently(
+        flagged.sparkSession, lambda: pair_streams(flagged), lambda: Weigher.of(rated)
+    )
+    anchor = F.expr("if(anchor_a = anchor_b, anchor_a, NULL) AS anchor")
+
+    def evidence_in(wave: PairStream) -> DataFrame:
+        weighed = weigher.weigh([wave], carry=[anchor, "anchor_probe_a", "anchor_probe_b"])
+        return union_all(_weighed_meetings(stream, weights) for stream, weights in weighed)
+
+    return union_all(stream.in_waves(evidence_in) for stream in streams)
+
+
 def _weighed_meetings(stream: PairStream, weights: DataFrame) -> DataFrame:
     """Attach each pair's weight to the tokens that one of the two asks for and the other rated."""
     probes = stream.probes.select(*TILE_PAIR, "token", "rating_a", "rating_b")
