@@ -31,7 +31,8 @@ from tastemesh.plans.copies import (
 )
 from tastemesh.plans.hubs import HubPairing
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import shared_tokens, with_both_ends
+from tastemesh.plans.packed_tiles import PackedTiles
+from tastemesh.plans.pairing import counts_in_tiles, shared_tokens, with_both_ends
 from tastemesh.plans.skew import SkewedKey, cluster, lookup, with_totals
 from tastemesh.plans.tiling import TILE_PAIR
 from tastemesh.schema import Side
@@ -69,16 +70,9 @@ class OverlapClasses:
     def all_overlaps(self) -> DataFrame:
         """``size_a``, ``size_b`` and ``n_intersection`` of every two sets that share a token."""
         family = replace(self.family, sets=large_groups_only(self.family.sets))
-        pairing = HubPairing.of(materialize(family.leader_members("size", "n_copies")))
-        anchors = F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")
-        counted = (
-            stream.pairs.groupBy(*TILE_PAIR, *PAIR_FACTS, anchors)
-            .count()
-            .selectExpr(*CANDIDATE, "count + n_anchors AS n_intersection")
-            for stream in pairing.streams
-        )
-        lone = pairing.lone_pairs(["size", "n_copies"]).withColumn("n_intersection", F.lit(1))
-        return expand_dense_links(union_all([*counted, lone, family.self_overlaps()]), family.sets)
+        entries = materialize(family.leader_members("size", "n_copies"))
+        links = union_all([_overlaps(entries), family.self_overlaps()])
+        return expand_dense_links(links, family.sets)
 
     def pair_counts(self, threshold: float) -> DataFrame:
         """By ``n_intersection`` and ``n_union``: the ``n_pairs`` that reach a similarity."""
@@ -132,6 +126,22 @@ class OverlapClasses:
         return _Links(fine, *crowded)
 
 
+def _overlaps(entries: DataFrame) -> DataFrame:
+    """The ``n_intersection`` of every two ids that share a token, with their ``PAIR_FACTS``."""
+    if tiles := PackedTiles.plan(entries):
+        return counts_in_tiles(tiles).selectExpr(*CANDIDATE, "count AS n_intersection")
+    pairing = HubPairing.of(entries)
+    anchors = F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")
+    counted = (
+        stream.pairs.groupBy(*TILE_PAIR, *PAIR_FACTS, anchors)
+        .count()
+        .selectExpr(*CANDIDATE, "count + n_anchors AS n_intersection")
+        for stream in pairing.streams
+    )
+    lone = pairing.lone_pairs(["size", "n_copies"]).withColumn("n_intersection", F.lit(1))
+    return union_all([*counted, lone])
+
+
 def _more_frequent(members: DataFrame, frequency: int) -> DataFrame:
     """The members whose token is in more than so many sets."""
     counted = with_totals(members, "token", frequency=F.count("*"))

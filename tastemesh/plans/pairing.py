@@ -7,10 +7,14 @@ pair, each column appears twice, suffixed ``_a`` for the lower id and ``_b`` for
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.functions.meetings import Columns, Meetings
 from tastemesh.plans.branches import union_all
+from tastemesh.plans.packed_tiles import PackedTiles
 from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup, with_totals
 from tastemesh.plans.tiling import TILE_PAIR, pair_streams
 from tastemesh.settings import HOT_KEY_ROWS
@@ -93,6 +97,35 @@ def pair_totals(
     )
 
 
+def pair_counts(
+    entries: DataFrame, carry: Sequence[Column | str] = (), are_sorted: bool = False
+) -> DataFrame:
+    """``pair_totals`` with the ``count`` of each pair's tokens, in packed tiles if there are many.
+
+    A token counts once, or as much as its entries' ``worth``. All other columns but the flags have
+    to be the same throughout an id. ``are_sorted`` is as in ``PackedTiles.plan``.
+    """
+    if tiles := PackedTiles.plan(entries, are_sorted):
+        return counts_in_tiles(tiles).select("id_a", "id_b", *carry, "count")
+    count = F.sum("worth_a") if "worth" in entries.columns else F.count("*")
+    return pair_totals(entries, [count.alias("count")], carry=carry)
+
+
+def counts_in_tiles(tiles: PackedTiles) -> DataFrame:
+    """The ``count`` of ``pair_counts``, with all columns of both ids."""
+    facts = [name for name in tiles.types if name != "worth"]
+
+    def count(entries: Columns, met: Meetings) -> Columns:
+        counts = np.zeros(len(met.pair_a), np.int64)
+        np.add.at(counts, met.pair, entries["worth"][met.a] if "worth" in entries else 1)
+        ends = {"a": met.pair_a, "b": met.pair_b}
+        columns = {f"{name}_{end}": entries[name][ends[end]] for name in facts for end in ends}
+        return columns | {"count": counts}
+
+    types = {f"{x}_{end}": pa.from_numpy_dtype(tiles.types[x]) for x in facts for end in "ab"}
+    return tiles.map(count, pa.schema(types | {"count": pa.int64()}))
+
+
 def with_both_ends(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of a table keyed by ``id`` for both ``id_a`` and ``id_b``."""
     for end, key in zip("ab", SkewedKey.measure_each(pairs, "id_a", "id_b")):
