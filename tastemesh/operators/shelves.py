@@ -8,7 +8,7 @@ from tastemesh.operators.set_join import SetFamily
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.copies import leaders
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import is_anchor, pair_totals, with_anchors
+from tastemesh.plans.pairing import is_anchor, pair_counts, with_anchors
 from tastemesh.plans.ranking import top_k
 from tastemesh.plans.skew import lookup
 from tastemesh.schema import ITEMS
@@ -41,14 +41,11 @@ def _best(links: DataFrame, k: int) -> DataFrame:
 
 def _through_other_raters(entries: DataFrame) -> DataFrame:
     """Links in both directions between the items that share more than a common anchor."""
-    counted = pair_totals(
-        entries,
-        [F.count("*").alias("n_paired")],
-        carry=["size_a", "size_b", F.expr("if(anchor_a = anchor_b, 1, 0) AS n_anchors")],
-        passive=is_anchor(),
-    )
+    flagged = entries.withColumns({"passive": is_anchor(), "anchored": F.isnotnull("anchor")})
+    anchors = F.expr("if(anchored_a AND anchored_b AND anchor_a = anchor_b, 1, 0) AS n_anchors")
+    counted = pair_counts(flagged, ["size_a", "size_b", anchors], are_sorted=True)
     return (
-        counted.withColumn("n_intersection", F.expr("n_paired + n_anchors"))
+        counted.withColumn("n_intersection", F.expr("count + n_anchors"))
         .select("id_a", "id_b", *overlap_columns())
         .selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, neighbor_id)", "jaccard")
     )
