@@ -32,10 +32,13 @@ from tastemesh.operators.set_join import PAIR_FACTS, SetFamily
 from tastemesh.plans.branches import concurrently
 from tastemesh.plans.copies import pairs_in_link, self_links
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import pair_totals, with_both_ends
+from tastemesh.plans.pairing import pair_counts, with_both_ends
 from tastemesh.plans.reports import aggregate_rows
 from tastemesh.schema import ITEMS
 
+# In a pair's count, common buckets take the bits from this one on, and common raters those below.
+BUCKET_BIT = 40
+
 
 def lsh_band_sweep(
     rows: DataFrame,
@@ -77,11 +80,12 @@ def _candidate_tallies(signed: HubSignatures, layouts: Sequence[Banding]) -> Dat
     hashes = layouts[0].hashes
 
     def other_links() -> DataFrame:
-        return pair_totals(
-            signed.other_buckets(Banding(hashes, len(hashes)), "n_copies"),
-            [F.expr("bit_or(shiftleft(1L, band_a)) AS mask")],
-            carry=["n_copies_a", "n_copies_b", hub_agreement().alias("hub_mask")],
-        ).withColumn("mask", F.expr("mask | hub_mask"))
+        buckets = signed.other_buckets(Banding(hashes, len(hashes)), "n_copies")
+        counted = pair_counts(
+            buckets.withColumn("worth", F.expr("shiftleft(1L, band)")).drop("band"),
+            ["n_copies_a", "n_copies_b", hub_agreement().alias("hub_mask")],
+        )
+        return counted.withColumn("mask", F.expr("count | hub_mask")).drop("count")
 
     between_groups, by_hubs = concurrently(
         signed.sets.sparkSession, other_links, lambda: signed.tallies(layouts, by_overlap=False)
@@ -141,14 +145,15 @@ def _overlapping_links(signed: HubSignatures, banding: Banding) -> DataFrame:
     raters = signed.other_members(*facts, *PLANES).withColumn("token", F.expr("string(token)"))
     buckets = signed.other_buckets(banding, *facts)
     by_hubs = [F.expr("bit_count(hubs_a & hubs_b) AS n_hubs"), hub_agreement().alias("hub_mask")]
-    between_groups = pair_totals(
-        buckets.unionByName(materialize(raters), allowMissingColumns=True),
-        [F.expr("count_if(band_a IS NULL) AS n_others"), F.count("band_a").alias("n_bands")],
-        carry=[*PAIR_FACTS, *by_hubs],
-    ).withColumns(
+    entries = (
+        buckets.unionByName(materialize(raters), allowMissingColumns=True)
+        .withColumn("worth", F.expr(f"if(band IS NULL, 1L, {1 << BUCKET_BIT}L)"))
+        .drop("band")
+    )
+    between_groups = pair_counts(entries, [*PAIR_FACTS, *by_hubs]).withColumns(
         {
-            "n_intersection": F.expr("n_others + n_hubs"),
-            "mask": F.expr(f"if(n_bands > 0, {EVERY_POSITION}, hub_mask)"),
+            "n_intersection": F.expr(f"count % {1 << BUCKET_BIT}L + n_hubs"),
+            "mask": F.expr(f"if(count >= {1 << BUCKET_BIT}L, {EVERY_POSITION}, hub_mask)"),
         }
     )
     sizes = (F.col("size").alias(name) for name in ("size_a", "size_b", "n_intersection"))
