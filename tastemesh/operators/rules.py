@@ -6,17 +6,18 @@ the most active users are therefore never expanded into their pairs and triples.
 a bit ``mask`` of those who rated it instead, and the common bits of a set complete its support.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.sets import reaches
 from tastemesh.operators.ratings import as_entries, interactions
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.pairing import pair_totals, popular_tokens, shared_tokens
+from tastemesh.plans.pairing import pair_counts, pair_totals, popular_tokens, shared_tokens
 from tastemesh.plans.skew import join_stored, lookup
 from tastemesh.schema import ITEM_PAIR, ITEMS
 
 MASK_BITS = 64
+COMMON_MASK = "mask_a & mask_b AS mask"
 
 
 def association_rules(
@@ -57,7 +58,7 @@ def association_rules(
 
 
 def _pairs(entries: DataFrame) -> DataFrame:
-    return _supports(entries, "size_a", "size_b")
+    return _supports(pair_counts(entries, ["size_a", "size_b", F.expr(COMMON_MASK)]))
 
 
 def _triples(entries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -71,13 +72,12 @@ def _triples(entries: DataFrame, pairs: DataFrame) -> DataFrame:
         f"struct(if({a_is_rarer}, id_a, id_b) AS rarest, token AS user_id) AS token",
         "mask",
     )
-    return _supports(materialize(partners), F.col("token.rarest").alias("rarest"))
+    carry = [F.col("token.rarest").alias("rarest"), F.expr(COMMON_MASK)]
+    return _supports(pair_totals(materialize(partners), [F.count("*").alias("count")], carry=carry))
 
 
-def _supports(entries: DataFrame, *carry: Column | str) -> DataFrame:
-    common = F.expr("mask_a & mask_b AS mask")
-    counted = pair_totals(entries, [F.count("*").alias("support")], carry=[*carry, common])
-    return counted.withColumn("support", F.col("support") + F.bit_count("mask"))
+def _supports(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("support", F.col("count") + F.bit_count("mask")).drop("count")
 
 
 def _rules_from_one(pairs: DataFrame) -> DataFrame:
