@@ -16,11 +16,12 @@ from tastemesh.functions.numeric import comparable, rounded, total
 from tastemesh.functions.pearson import weighted_mean
 from tastemesh.operators.neighborhood import closest_neighbors
 from tastemesh.operators.ratings import bare_ratings, mean_ratings
-from tastemesh.plans.branches import map_concurrently
+from tastemesh.plans.branches import map_concurrently, union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.ranking import row_numbers, top_k
 from tastemesh.plans.sizing import task_count
 from tastemesh.plans.skew import fan_out, lookup, part_of
+from tastemesh.plans.tiling import wave_count
 from tastemesh.schema import ITEMS, RATING_KEY, USERS
 from tastemesh.settings import HOT_KEY_ROWS
 
@@ -87,7 +88,8 @@ class _Ballot:
 
         Offers travel to their users as packed lists, so the votes are unpacked, summed and cut
         down to ``k`` in one task without being shuffled. The catalog is divided into as many slices
-        as keep the lists and the votes of the most active user small.
+        as keep the lists and the votes of the most active user small. With many votes, the users
+        take turns in waves, so that the disks never hold the lists of all.
         """
         spark = self.ratings.sparkSession
         n_slices = math.ceil(self.most_ratings / MAX_RATINGS_PER_SLICE)
@@ -99,21 +101,39 @@ class _Ballot:
         demand = sources.groupBy("source").count().join(packs, "source")
         (n_votes,) = demand.agg(total(F.col("count") * F.size("offers"))).first()
 
-        delivered = fan_out(sources, packs, "source")
-        if more_votes is not None:
-            packed_votes = more_votes.groupBy(*sources.columns, item_slice).agg(packed_offers)
-            delivered = delivered.unionByName(packed_votes)
         seen = self.ratings.select("user_id", item_slice, F.expr("array(struct(item_id)) offers"))
-        scored = (
-            delivered.unionByName(seen, allowMissingColumns=True)
-            .repartition(task_count(spark, n_votes + self.n_ratings), "user_id", "slice")
-            .select("*", F.inline("offers"))
-            .groupBy("user_id", "slice", "item_id")
-            .agg(weighted_mean(vote).alias("score"), F.expr("every(source IS NOT NULL) AS unseen"))
-            .where("unseen")
-        )
-        best = top_k(scored, ["user_id"], [comparable(F.col("score")).desc(), "item_id"], k)
-        return best.select(*RATING_KEY, "rank", rounded("score").alias("score"))
+        n_waves = wave_count(spark, n_votes)
+
+        def best_in(wave: int) -> DataFrame:
+            is_due = part_of(n_waves, "user_id") == wave
+            delivered = fan_out(sources.where(is_due), packs, "source")
+            if more_votes is not None:
+                packed_votes = more_votes.where(is_due).groupBy(*sources.columns, item_slice)
+                delivered = delivered.unionByName(packed_votes.agg(packed_offers))
+            lists = delivered.unionByName(seen.where(is_due), allowMissingColumns=True)
+            is_unseen = F.expr("every(source IS NOT NULL) AS unseen")
+            scored = (
+                _unpacked_by_user(lists, task_count(spark, (n_votes + self.n_ratings) / n_waves))
+                .groupBy("user_id", "slice", "item_id")
+                .agg(weighted_mean(vote).alias("score"), is_unseen)
+                .where("unseen")
+            )
+            best = top_k(scored, ["user_id"], [comparable(F.col("score")).desc(), "item_id"], k)
+            return best.select(*RATING_KEY, "rank", rounded("score").alias("score"))
+
+        if n_waves == 1:
+            return best_in(0)
+        return union_all(materialize(best_in(wave)) for wave in range(n_waves))
+
+
+def _unpacked_by_user(lists: DataFrame, n_tasks: int) -> DataFrame:
+    """One row per offer. The lists are shuffled as one array per field, which takes less room."""
+    kept, fields = lists.drop("offers").columns, lists.schema["offers"].dataType.elementType.names
+    return (
+        lists.select(*kept, *(F.col(f"offers.{name}").alias(name) for name in fields))
+        .repartition(n_tasks, "user_id", "slice")
+        .select(*kept, F.inline(F.arrays_zip(*fields)))
+    )
 
 
 def _with_depth(sources: DataFrame, users: DataFrame, k: int) -> DataFrame:

@@ -146,6 +146,11 @@ def cell_size(spark: SparkSession) -> int:
     return min(math.isqrt(pair_capacity(spark)), MAX_CELL_ENTRIES)
 
 
+def wave_count(spark: SparkSession, n_pairs: float) -> int:
+    """Enough waves for ``PAIRS_PER_WAVE`` each, up to ``MAX_WAVES``."""
+    return min(int(n_pairs) // PAIRS_PER_WAVE.get(spark) + 1, MAX_WAVES)
+
+
 class _Load(NamedTuple):
     """The pairs of some entries, and the most entries of any token and of one that forms pairs."""
 
@@ -319,8 +324,7 @@ class _Stripes(_Grids):
         n_stripes = task_count(spark, load.n_pairs)
         if flagged.agg(F.approx_count_distinct("id")).first()[0] < n_stripes:
             return None
-        n_waves = min(int(load.n_pairs) // PAIRS_PER_WAVE.get(spark) + 1, MAX_WAVES)
-        return cls(n_stripes, n_waves, SkewedKey.measure(flagged, "id"))
+        return cls(n_stripes, wave_count(spark, load.n_pairs), SkewedKey.measure(flagged, "id"))
 
     def meetings(self, cells: DataFrame, probing: bool) -> list[DataFrame]:
         """The meetings by stripe, and apart from them those of two hot ids, which stay in grids."""
