@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.sizing import input_bytes
+from tastemesh.plans.skew import part_of
 from tastemesh.settings import BYTES_PER_BUCKET
 from tastemesh.sources.tables import replace_output
 
@@ -15,9 +16,12 @@ N_BUCKETS, BUCKET = "_n_buckets", "_bucket"
 # Beyond this many folders, buckets grow instead.
 MAX_BUCKETS = 65_536
 
+# A task sorts the rows that it writes, and these take many times their stored size in memory.
+PARTS_PER_BUCKET = 8
+
 
 def write_buckets(rows: DataFrame, path: str, column: str) -> None:
-    """Write a bucket for every ``BYTES_PER_BUCKET`` of input, a hot one by several tasks.
+    """Write a bucket for every ``BYTES_PER_BUCKET`` of input, in parts; a hot one in more.
 
     An input that fills only one, or whose size is unknown, becomes a plain table.
     """
@@ -27,7 +31,8 @@ def write_buckets(rows: DataFrame, path: str, column: str) -> None:
         replace_output(rows, path, "parquet")
         return
     layout = {N_BUCKETS: F.lit(n_buckets), BUCKET: _bucket(F.col(column), n_buckets)}
-    dealt = rows.withColumns(layout).hint("rebalance", BUCKET)
+    parted = rows.withColumns(layout | {"_part": part_of(PARTS_PER_BUCKET, *rows.columns)})
+    dealt = parted.hint("rebalance", BUCKET, "_part").drop("_part")
     replace_output(dealt, path, "parquet", partition_by=list(layout))
 
 
