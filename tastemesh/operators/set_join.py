@@ -4,6 +4,7 @@ A set is an item's raters or a user's items. Both joins compare only one of each
 sets, discard most candidates by size and bitmap, and count the overlap of the rest exactly.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -113,10 +114,21 @@ class SetFamily:
         return expand_links_between(self._verify(candidates, threshold), own, others)
 
     def exact_pairs_of(self, ids: DataFrame, threshold: float) -> DataFrame:
-        """The ``pairs`` that reach the threshold and hold one of the ids in a one-column frame."""
+        """The ``pairs`` that reach the threshold and hold one of the ids in a one-column frame.
+
+        Two sets meet in one order only, also if both are searched for.
+        """
         searched = self.sets.join(ids.toDF("id"), "id", "left_semi")
+        groups = searched.selectExpr("leader AS id", "true AS is_searched").distinct()
+        marked = leaders(self.sets).join(groups, "id", "left")
+        prefixes = self._prefixes(marked, threshold, carry=["is_searched"])
+        own, others = prefixes.where("is_searched"), prefixes.where("is_searched IS NULL")
+        candidates = _prefix_candidates(own, prefixes, threshold).unionByName(
+            _prefix_candidates(others, own, threshold)
+        )
+        links = self._verify(candidates, threshold)
         ends = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
-        pairs = self.exact_pairs_between(searched, self.sets, threshold).withColumns(ends)
+        pairs = expand_links_between(links, searched, self.sets).withColumns(ends)
         return pairs.distinct().withColumnsRenamed(self.side.pair_names)
 
     def lsh_links(self, threshold: float, banding: Banding) -> DataFrame:
@@ -142,7 +154,11 @@ class SetFamily:
         return self._verify(candidates, threshold)
 
     def _prefixes(
-        self, sets: DataFrame, threshold: float, max_frequency: int | None = None
+        self,
+        sets: DataFrame,
+        threshold: float,
+        max_frequency: int | None = None,
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """The entries that prefix filtering needs (Xiao, Wang, Lin and Yu, 2008).
 
@@ -158,7 +174,7 @@ class SetFamily:
         entries = row_numbers(entries, self.by_id, [F.desc("frequency"), "token"], "rest")
         if max_frequency is not None:
             entries = entries.where(F.col("frequency") <= max_frequency)
-        entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY), self.by_id)
+        entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY, *carry), self.by_id)
         return materialize(entries.where(reaches(F.col("rest"), F.col("size"), threshold)))
 
     def _verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
