@@ -65,10 +65,16 @@ class ItemIndex:
 
     def pairs_of(self, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``(item_a, item_b, jaccard)``: the similar pairs with one of these distinct items."""
-        signatures = self._signatures.read(wanted=items).join(items, "item_id", "left_semi")
-        family = SetFamily.of(self._raters_near(signatures), ITEMS)
+        family = SetFamily.of(self._raters_around(items), ITEMS)
         return family.exact_pairs_of(items, threshold).select(*ITEM_PAIR, "jaccard")
 
+    def _raters_around(self, items: DataFrame) -> DataFrame:
+        """``_raters_near`` some known items. If these are all, there is nothing to narrow."""
+        if self._signatures.read().join(items, "item_id", "left_anti").isEmpty():
+            return self._raters.read()
+        signatures = self._signatures.read(wanted=items).join(items, "item_id", "left_semi")
+        return self._raters_near(signatures)
+
     def _raters_near(self, signatures: DataFrame) -> DataFrame:
         """The raters of the known items that share a bucket with one of the signatures."""
         probed = with_buckets(signatures, self.banding).select("bucket").distinct()
