@@ -259,7 +259,7 @@ class _Grids:
         size = cell_size(flagged.sparkSession)
         n_parts = F.transform("by_kind", lambda count: F.ceil(count / size))
         grids = pairs_per_token(flagged).where("n_pairs > 0").withColumn("_n_parts", n_parts)
-        block = part_of(F.get("_n_parts", entry_kind()), "id") * N_KINDS + _kind()
+        block = part_of(F.get("_n_parts", entry_kind()), "id") * N_KINDS + entry_kind()
         return (
             lookup(flagged, materialize(grids.select("token", "_n_parts")), "token")
             .groupBy("token", "probe", "_n_parts", block.alias("block"))
