@@ -7,6 +7,9 @@ from urllib.parse import urlparse
 from tastemesh import settings
 from tastemesh.operators import als
 from tastemesh.operators.factor_model import AlsSettings
+from tastemesh.operators.holdout import HoldOut
+from tastemesh.plans.lineage import materialize
+from tastemesh.schema import REQUEST_SCHEMA
 from tests.support import by_key
 from tests.test_hard_inputs import ratings_frame, recording
 from tests.test_hot_users import with_stars
@@ -31,3 +34,17 @@ def test_a_fit_stores_an_items_vector_once_for_all_blocks(spark, monkeypatch):
     sizes = recording(monkeypatch, als, "materialize", lambda scan, *_: stored_bytes(scan))
     assert by_key(als.train_als(ratings, chosen).factors) == at_once
     assert sizes[0] < 2 * n_items * chosen.rank * 8
+
+
+def stored_inputs(session, ratings=RATINGS, requests=REQUESTS):
+    asked = session.createDataFrame(requests, REQUEST_SCHEMA)
+    return materialize(ratings_frame(session, ratings)), materialize(asked)
+
+
+def test_held_out_ratings_are_not_computed_a_second_time(spark):
+    held_out = PAIRS[300:320]
+    ratings, requests = stored_inputs(spark, requests=[*held_out, *PAIRS[290:310], (None, 1)])
+    holdout = HoldOut.of_requests(ratings, requests)
+    assert by_key(holdout.truth) == {pair: RATINGS[pair] for pair in held_out}
+    assert by_key(holdout.train) == {pair: RATINGS[pair] for pair in PAIRS[320:]}
+    assert not set(holdout.truth.inputFiles()) & set(ratings.inputFiles())
