@@ -10,7 +10,6 @@ from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.reports import aggregate_rows
-from tastemesh.plans.skew import lookup
 from tastemesh.schema import ITEM_PAIR, RATING_KEY
 
 # Labels of the buckets of absolute error, in stars.
@@ -98,10 +97,16 @@ def error_by_user_activity(
 ) -> DataFrame:
     """Errors by ``min_ratings``: the highest level that the user's training count reaches, or 0."""
     reached = (F.when(F.col("count") >= level, level) for level in levels)
+    by_user = errors.groupBy("user_id").agg(
+        *error_measures("n_scored", "n_fallback", "squared_sum")
+    )
     return (
-        lookup(materialize(errors), train.groupBy("user_id").count(), "user_id", "left")
+        by_user.join(train.groupBy("user_id").count(), "user_id", "left")
         .groupBy(F.greatest(F.lit(0), *reached).alias("min_ratings"))
-        .agg(*error_measures("n_scored", "n_fallback", "rmse"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_scored", "n_fallback")),
+            F.sqrt(F.try_divide(F.sum("squared_sum"), F.sum("n_scored"))).alias("rmse"),
+        )
     )
 
 

@@ -5,12 +5,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from tastemesh import settings
-from tastemesh.operators import als
+from tastemesh.operators import als, evaluation
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.lineage import materialize
 from tastemesh.schema import REQUEST_SCHEMA
-from tests.support import by_key
+from tests.support import by_key, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
 from tests.test_hot_users import with_stars
 
@@ -48,3 +48,17 @@ def test_held_out_ratings_are_not_computed_a_second_time(spark):
     assert by_key(holdout.truth) == {pair: RATINGS[pair] for pair in held_out}
     assert by_key(holdout.train) == {pair: RATINGS[pair] for pair in PAIRS[320:]}
     assert not set(holdout.truth.inputFiles()) & set(ratings.inputFiles())
+
+
+def test_errors_are_summed_by_user_without_being_stored(spark):
+    errors = spark.createDataFrame(
+        [(1, 1.0, 1.0, False), (1, 7.0, 49.0, True), (2, 5.0, 25.0, False), (3, 2.0, 4.0, True)],
+        "user_id bigint, abs_error double, squared_error double, is_fallback boolean",
+    )
+    train, report = ratings_frame(spark, {(1, 1): 3.0, (2, 1): 4.0}), {}
+
+    def summarize():
+        report.update(by_key(evaluation.error_by_user_activity(errors, train), 1))
+
+    assert scratch_rows(summarize) == 0
+    assert report == {0: (1, 1, 2.0), 1: (3, 1, 5.0)}
