@@ -3,10 +3,12 @@
 A tile of ``plans.tiling`` holds all its pairs in a hash table, so a large input needs so many tasks
 that nearly every meeting of two entries travels on its own. A *packed* tile holds only its entries,
 as arrays, and forms their pairs a few ids at a time. Its two blocks of ids can thus have millions
-of entries each, and an entry travels once per block in which its token has a partner.
+of entries each.
 
-Spark first brings the entries of each token together. From there they go to their tiles in
-*parcels*: rows with the compressed columns of some entries of one block.
+Usually a tile needs a good part of its two blocks, and reads them whole (``plans.shared_blocks``).
+Otherwise an entry travels once per block in which its token has a partner. Spark then first brings
+the entries of each token together. From there they go to their tiles in *parcels*: rows with the
+compressed columns of some entries of one block.
 """
 
 import math
@@ -22,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemesh.functions.meetings import Columns, Meetings, meet, numbered, restore, squeeze
+from tastemesh.functions.columns import Columns, scrambled
+from tastemesh.functions.meetings import Meetings, meet, numbered, restore, squeeze
+from tastemesh.plans.shared_blocks import share_blocks, unpack_blocks
 from tastemesh.plans.sizing import input_bytes, task_count
-from tastemesh.plans.skew import SkewedKey, part_of
+from tastemesh.plans.skew import SkewedKey
 from tastemesh.plans.tiling import FLAGS, entry_kind, pairs_per_token, with_all_flags
 from tastemesh.settings import ENTRIES_PER_BLOCK, PACKED_INPUT_BYTES
 from tastemesh.shipping import settle_worker, ship_package
@@ -42,6 +46,14 @@ WHOLE_TOKEN_SHARE = 0.125
 
 SENDERS_PER_BLOCK = 2
 
+# Tiles read whole blocks if they need at least this share of the entries, on average.
+MIN_NEEDED_SHARE = 0.125
+
+# They do not if one id has the entries of more than this many blocks.
+MAX_PIECES = 12
+
+Compute = Callable[[Columns, Meetings], Columns]
+
 
 @dataclass(frozen=True)
 class PackedTiles:
@@ -50,10 +62,12 @@ class PackedTiles:
     Attributes:
         parcels: One partition per tile.
         types: The array type of each column that travels with an entry.
+        are_shared: Whether the parcels are whole blocks.
     """
 
     parcels: DataFrame
     types: dict[str, type[np.generic]]
+    are_shared: bool
 
     @classmethod
     def plan(cls, entries: DataFrame, are_sorted: bool = False) -> Self | None:
@@ -71,7 +85,7 @@ class PackedTiles:
             return None
 
         flagged, block_size = with_all_flags(entries), ENTRIES_PER_BLOCK.get(spark)
-        if dict(entries.dtypes)["token"] not in ARRAY_TYPES:
+        if (token_type := dict(entries.dtypes)["token"]) not in ARRAY_TYPES:
             flagged = flagged.withColumn("token", F.col("token").cast("string"))
         is_large = f"n_entries > {math.ceil(block_size * WHOLE_TOKEN_SHARE)}"
         load = pairs_per_token(flagged).selectExpr(
@@ -80,58 +94,74 @@ class PackedTiles:
             f"zeroifnull(sum(n_entries) FILTER (WHERE n_pairs > 0 OR NOT {is_large}))",
             f"collect_list(token) FILTER (WHERE {is_large} AND n_pairs > 0)",
             f"collect_list(token) FILTER (WHERE {is_large} AND n_pairs = 0)",
+            f"zeroifnull(sum(least(2 * n_pairs, n_entries * {MAX_BLOCKS})))",
         )
-        n_pairs, n_paired, n_sent, scattered, idle = load.first()
+        n_pairs, n_paired, n_sent, scattered, idle, most_copies = load.first()
         n_tasks = task_count(spark, n_pairs if are_sorted else n_pairs / TASKS_PER_TILE)
         n_blocks = math.ceil(max(math.sqrt(2 * n_tasks), n_paired / block_size))
         if n_blocks > MAX_BLOCKS:
             return None
+        by_id = SkewedKey(("id",))
         if n_paired > 2 * block_size:
-            if len(SkewedKey.count(entries, "id", above=block_size).hot_hashes) > 1:
+            by_id = SkewedKey.count(entries, "id", above=block_size)
+            if len(by_id.hot_hashes) > 1:
                 return None
 
         integers = [name for name, kind in carried.items() if kind in ("bigint", "int")]
-        place = F.array_position(F.lit(scattered), F.col("token")) if scattered else F.lit(0)
-        n_senders = max(math.ceil(SENDERS_PER_BLOCK * n_sent / block_size), n_blocks)
         types = {name: ARRAY_TYPES[kind] for name, kind in carried.items()}
         schema = pa.schema(
             dict.fromkeys(["tile", "side", "n_entries"], pa.int32())
             | {f"packed_{name}": pa.binary() for name in ("token", "kind", *types)}
         )
-        ship_package(spark)
-        parcels = (
+        sent = (
             flagged.where(~F.col("token").isin(idle))
             .fillna(0, integers)
             .fillna(False)
-            .select(
-                "token",
-                *carried,
-                entry_kind().cast("tinyint").alias("kind"),
-                part_of(n_blocks, "id").alias("block"),
-                place.alias("place"),
-            )
+            .select("token", *carried, entry_kind().cast("tinyint").alias("kind"))
+        )
+        ship_package(spark)
+        if token_type == "bigint" and most_copies >= MIN_NEEDED_SHARE * n_blocks * n_sent:
+            n_pieces = math.ceil(sent.where(by_id.is_hot).count() / block_size)
+            if n_pieces <= MAX_PIECES and n_sent <= 2 * n_blocks * block_size:
+                marked = sent.withColumn("hot", by_id.is_hot)
+                return cls(share_blocks(marked, n_blocks, n_pieces, schema), types, True)
+
+        place = F.array_position(F.lit(scattered), F.col("token")) if scattered else F.lit(0)
+        n_senders = max(math.ceil(SENDERS_PER_BLOCK * n_sent / block_size), n_blocks)
+        addressed = (
+            sent.withColumn("place", place)
             .repartition(n_senders, "token", F.when(F.col("place") > 0, F.col("id")))
             .mapInArrow(partial(_send, n_blocks, schema), from_arrow_schema(schema))
+            .repartitionById(_tile_of(n_blocks, 0), "tile")
         )
-        return cls(parcels.repartitionById(_tile_of(n_blocks, 0), "tile"), types)
+        return cls(addressed, types, False)
 
-    def map(self, compute: Callable[[Columns, Meetings], Columns], schema: pa.Schema) -> DataFrame:
+    def map(self, compute: Compute, schema: pa.Schema) -> DataFrame:
         """The rows that a function makes of a tile's entries and of each step of their meetings."""
-        types = {"token": np.int64, "kind": np.int8, **self.types}
+        steps = self._steps(compute)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in steps(batches):
+                yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
+
+        return self.parcels.mapInArrow(run, from_arrow_schema(schema))
+
+    def _steps(self, compute: Compute) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]:
+        types = {"token": np.int64, "kind": np.int8, **self.types}
+        unpack = unpack_blocks if self.are_shared else _unpack
+
+        def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             tiles = {}
             for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
                 tiles.setdefault(parcel["tile"], []).append(parcel)
-            for parcels in tiles.values():
-                entries, sides = _unpack(parcels, types)
+            for received in tiles.values():
+                entries, sides = unpack(received, types)
                 right = np.flatnonzero(sides > 0) if sides.any() else None
                 for met in meet(entries, np.flatnonzero(sides <= 0), right):
-                    columns = compute(entries, met)
-                    yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
+                    yield compute(entries, met)
             settle_worker()
 
-        return self.parcels.mapInArrow(run, from_arrow_schema(schema))
+        return steps
 
 
 def _tile_of(block: int, partner: int) -> int:
@@ -150,9 +180,10 @@ def _send(
         return
     rows = pa.Table.from_batches(received)
     tokens = numbered(rows["token"].combine_chunks()).astype(np.int64)
-    order = np.argsort(rows["block"].to_numpy().astype(np.int64) << 32 | tokens)
+    blocks = scrambled(rows["id"].to_numpy()) % n_blocks
+    order = np.argsort(blocks << 32 | tokens)
     columns = {name: rows[name].to_numpy()[order] for name in rows.column_names if name != "token"}
-    tokens, blocks, places = tokens[order], columns.pop("block"), columns.pop("place")
+    tokens, blocks, places = tokens[order], blocks[order], columns.pop("place")
     serials = np.where(places > 0, -places, TaskContext.get().partitionId() << 32 | tokens)
     bounds = blocks.searchsorted(np.arange(n_blocks + 1))
 

@@ -1,6 +1,9 @@
 """Large jobs store and shuffle little, and return the same rows. Rows are made up."""
 
 import random
+import uuid
+from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,10 +12,12 @@ from tastemesh.operators import als, evaluation
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.lineage import materialize
+from tastemesh.plans.pairing import pair_counts
 from tastemesh.schema import REQUEST_SCHEMA
 from tests.support import by_key, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
 from tests.test_hot_users import with_stars
+from tests.test_packed_tiles import packing_session
 
 N_USERS, N_ITEMS = 120, 90
 PAIRS = random.Random(5).sample([(u, i) for u in range(N_USERS) for i in range(N_ITEMS)], 3000)
@@ -62,3 +67,41 @@ def test_errors_are_summed_by_user_without_being_stored(spark):
 
     assert scratch_rows(summarize) == 0
     assert report == {0: (1, 1, 2.0), 1: (3, 1, 5.0)}
+
+
+def shuffled(session, action):
+    """A function's result, and the rows and the bytes that its jobs shuffled."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [store.lastStageAttempt(stage) for stage in known]
+    n_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return result, n_rows, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_more_blocks_do_not_multiply_the_entries_on_disk(spark):
+    def count_pairs(entries_per_block):
+        session = packing_session(spark, entries_per_block)
+        entries = session.range(200_000, numPartitions=1).where("hash(id) % 2 = 0")
+        pairs = pair_counts(entries.selectExpr("id % 40 AS id", "id div 40 AS token"))
+        return shuffled(session, lambda: by_key(pairs))
+
+    (expected, _, in_two), (counts, _, in_eight) = count_pairs(60_000), count_pairs(13_000)
+    assert len(counts) == 40 * 39 // 2 and counts == expected
+    assert 0 < in_eight < 1.5 * in_two
+
+
+def test_an_id_with_several_blocks_of_entries_meets_all_others(spark):
+    tokens = [-(2**63), *range(900), 2**63 - 1]
+    holders = {token: sorted({-1, token % 7, 7 + token % 11}) for token in tokens} | {950: [30, 31]}
+    rows = [(holder, token) for token, ids in holders.items() for holder in ids]
+    entries = packing_session(spark, 500).createDataFrame(rows, "id bigint, token bigint")
+    expected = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    assert by_key(pair_counts(materialize(entries))) == expected
