@@ -1,29 +1,41 @@
 """The neighbors that have a say in each request, found without storing any correlation."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.meetings import Columns, Meetings
+from tastemesh.functions.columns import Columns, ordered
+from tastemesh.functions.meetings import Meetings
 from tastemesh.operators.correlation import Weigher, is_delicate, packed_ratings, weigh_meetings
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
 from tastemesh.plans.branches import concurrently, union_all
 from tastemesh.plans.lineage import materialize
+from tastemesh.plans.packed_tiles import PackedTiles
 from tastemesh.plans.pairing import is_anchor, with_anchors
+from tastemesh.plans.parcels import lots
 from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import RATING_KEY, Side
 
-EVIDENCE_COLUMNS = [*RATING_KEY, "neighbor_id", "neighbor_mean", "similarity", "rating"]
+NEIGHBOR_FACTS = ("neighbor_id", "neighbor_mean", "similarity", "rating")
+EVIDENCE_COLUMNS = [*RATING_KEY, *NEIGHBOR_FACTS]
+TILE_REQUEST = ("id", "token")
 TILE_EVIDENCE = pa.schema(
     dict.fromkeys(["id", "token", "neighbor_id"], pa.int64())
     | dict.fromkeys(["neighbor_mean", "similarity", "rating"], pa.float64())
 )
 
 
-def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:
-    """One row of ``EVIDENCE_COLUMNS`` per distinct request and neighbor with a nonzero weight.
+def find_evidence(
+    ratings: DataFrame,
+    requests: DataFrame,
+    side: Side,
+    facts: Sequence[str] = NEIGHBOR_FACTS,
+) -> DataFrame:
+    """One row with the wanted ``facts`` per distinct request and neighbor with a nonzero weight.
 
     For users, a neighbor is another rater of the requested item, and ``neighbor_mean`` is their
     mean over the items that they share with the user. For items, it is another item that the user
@@ -45,11 +57,11 @@ def find_evidence(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFr
         .drop("size", "n_ratings")
     )
     if tiles := packed_ratings(flagged.withColumn("asked", F.expr("if(probe, token, NULL)"))):
-        evidence = tiles.map(_evidence_in_tile, TILE_EVIDENCE)
+        evidence = _evidence_by_request(tiles, facts)
     else:
         evidence = _evidence_in_streams(flagged, as_entries(ratings, side, "rating"))
     names = {"id": side.id, "token": side.other}
-    return evidence.withColumnsRenamed(names).select(EVIDENCE_COLUMNS)
+    return evidence.withColumnsRenamed(names).select(*RATING_KEY, *facts)
 
 
 def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:
@@ -60,7 +72,7 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
         .when(F.col("n_item") == 0, "unknown_item")
         .otherwise("no_neighbor")
     )
-    answered = find_evidence(ratings, requests, side).select(*RATING_KEY).distinct()
+    answered = find_evidence(ratings, requests, side, ()).distinct()
     return (
         with_training_stats(requests, ratings)
         .join(answered, RATING_KEY, "left_anti")
@@ -68,6 +80,16 @@ def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) ->
     )
 
 
+def _evidence_by_request(tiles: PackedTiles, facts: Sequence[str]) -> DataFrame:
+    """A request's evidence ends in one task, so totals over it are not shuffled once per tile."""
+    schema = pa.schema(TILE_EVIDENCE.field(name) for name in (*TILE_REQUEST, *facts))
+
+    def wanted(rows: Columns) -> Columns:
+        return ordered({name: rows[name] for name in schema.names}, rows["id"], rows["token"])
+
+    return tiles.gather(_evidence_in_tile, TILE_REQUEST, wanted, lots, schema)
+
+
 def _evidence_in_tile(entries: Columns, met: Meetings) -> Columns:
     """Attach each pair's weight to its probes, and to any request for its common anchor."""
     pairs, weights = weigh_meetings(entries, met, min_shared=2)

@@ -13,6 +13,8 @@ from tastemesh.plans.ranking import top_k
 from tastemesh.plans.skew import lookup
 from tastemesh.schema import RATING_KEY, USERS
 
+VOTE_FACTS = ("neighbor_mean", "similarity", "rating")
+
 
 def predict_user_based(train: DataFrame, requests: DataFrame, k: int | None = None) -> DataFrame:
     """``prediction``, ``n_neighbors`` and ``is_fallback`` for each distinct request.
@@ -22,9 +24,10 @@ def predict_user_based(train: DataFrame, requests: DataFrame, k: int | None = No
     user's mean, and for an unknown user to the mean of all ratings.
     """
     train = materialize(bare_ratings(train))
-    evidence = find_evidence(train, requests, USERS)
-    if k is not None:
-        evidence = top_k(evidence, RATING_KEY, closest_first(), k)
+    if k is None:
+        evidence = find_evidence(train, requests, USERS, VOTE_FACTS)
+    else:
+        evidence = top_k(find_evidence(train, requests, USERS), RATING_KEY, closest_first(), k)
     return predict_from_evidence(train, requests, evidence)
 
 

@@ -12,7 +12,7 @@ compressed columns of some entries of one block.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.functions.columns import Columns, scrambled
 from tastemesh.functions.meetings import Meetings, meet, numbered, restore, squeeze
+from tastemesh.plans.parcels import PARCEL_SCHEMA, lots, parcels_of, receive
 from tastemesh.plans.shared_blocks import share_blocks, unpack_blocks
 from tastemesh.plans.sizing import input_bytes, task_count
 from tastemesh.plans.skew import SkewedKey
@@ -46,6 +47,9 @@ WHOLE_TOKEN_SHARE = 0.125
 
 SENDERS_PER_BLOCK = 2
 
+# Gathered rows are held as arrays, so a task takes those of as many pairs as this many other tasks.
+TASKS_PER_GROUP = 2
+
 # Tiles read whole blocks if they need at least this share of the entries, on average.
 MIN_NEEDED_SHARE = 0.125
 
@@ -63,11 +67,15 @@ class PackedTiles:
         parcels: One partition per tile.
         types: The array type of each column that travels with an entry.
         are_shared: Whether the parcels are whole blocks.
+        n_blocks: The blocks into which the ids are hashed.
+        n_pairs: The meetings of two entries.
     """
 
     parcels: DataFrame
     types: dict[str, type[np.generic]]
     are_shared: bool
+    n_blocks: int
+    n_pairs: float
 
     @classmethod
     def plan(cls, entries: DataFrame, are_sorted: bool = False) -> Self | None:
@@ -124,7 +132,8 @@ class PackedTiles:
             n_pieces = math.ceil(sent.where(by_id.is_hot).count() / block_size)
             if n_pieces <= MAX_PIECES and n_sent <= 2 * n_blocks * block_size:
                 marked = sent.withColumn("hot", by_id.is_hot)
-                return cls(share_blocks(marked, n_blocks, n_pieces, schema), types, True)
+                shared = share_blocks(marked, n_blocks, n_pieces, schema)
+                return cls(shared, types, True, n_blocks, n_pairs)
 
         place = F.array_position(F.lit(scattered), F.col("token")) if scattered else F.lit(0)
         n_senders = max(math.ceil(SENDERS_PER_BLOCK * n_sent / block_size), n_blocks)
@@ -134,7 +143,7 @@ class PackedTiles:
             .mapInArrow(partial(_send, n_blocks, schema), from_arrow_schema(schema))
             .repartitionById(_tile_of(n_blocks, 0), "tile")
         )
-        return cls(addressed, types, False)
+        return cls(addressed, types, False, n_blocks, n_pairs)
 
     def map(self, compute: Compute, schema: pa.Schema) -> DataFrame:
         """The rows that a function makes of a tile's entries and of each step of their meetings."""
@@ -146,6 +155,35 @@ class PackedTiles:
 
         return self.parcels.mapInArrow(run, from_arrow_schema(schema))
 
+    def gather(
+        self,
+        compute: Compute,
+        key: Sequence[str],
+        prepare: Callable[[Columns], Columns],
+        finish: Callable[[Iterator[Columns]], Iterable[Columns]],
+        schema: pa.Schema,
+    ) -> DataFrame:
+        """Bring the rows that ``map`` would give together by key, in ``plans.parcels``.
+
+        The key begins with one of a pair's ids. Each block has groups of its own, so a tile sends
+        only a few large parcels. It applies ``prepare`` to each lot, and a group is given to
+        ``finish`` as in ``receive``.
+        """
+        steps, n_blocks = self._steps(compute), self.n_blocks
+        n_tasks = task_count(self.parcels.sparkSession, self.n_pairs / TASKS_PER_GROUP)
+        per_block = math.ceil(n_tasks / n_blocks)
+
+        def address(rows: Columns) -> np.ndarray:
+            place, block = np.divmod(scrambled(rows[key[0]]), n_blocks)
+            place += sum(scrambled(rows[name]) for name in key[1:])
+            return block * per_block + place % per_block
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (parcels_of(prepare(lot), address) for lot in lots(steps(batches)))
+
+        sent = self.parcels.mapInArrow(run, from_arrow_schema(PARCEL_SCHEMA))
+        return receive(sent, n_blocks * per_block, finish, schema)
+
     def _steps(self, compute: Compute) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]:
         types = {"token": np.int64, "kind": np.int8, **self.types}
         unpack = unpack_blocks if self.are_shared else _unpack

@@ -7,13 +7,16 @@ from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from tastemesh import settings
-from tastemesh.operators import als, evaluation
+from tastemesh.operators import als, evaluation, user_based
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
 from tastemesh.schema import REQUEST_SCHEMA
+from tests import brute_force
 from tests.support import by_key, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
 from tests.test_hot_users import with_stars
@@ -105,3 +108,11 @@ def test_an_id_with_several_blocks_of_entries_meets_all_others(spark):
     entries = packing_session(spark, 500).createDataFrame(rows, "id bigint, token bigint")
     expected = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     assert by_key(pair_counts(materialize(entries))) == expected
+
+
+def test_the_votes_of_users_are_not_shuffled_once_per_tile(spark):
+    session = packing_session(spark)
+    predicted = user_based.predict_user_based(*stored_inputs(session))
+    rows, n_rows, _ = shuffled(session, lambda: by_key(predicted.select(predicted.columns[:3])))
+    assert rows == pytest.approx(brute_force.user_based(RATINGS, REQUESTS), abs=1e-8)
+    assert 0 < n_rows < 6 * len(REQUESTS)
