@@ -10,12 +10,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemesh import settings
-from tastemesh.operators import als, evaluation, user_based
+from tastemesh.operators import als, evaluation, item_based, user_based
+from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
-from tastemesh.schema import REQUEST_SCHEMA
+from tastemesh.schema import ITEMS, REQUEST_SCHEMA
 from tests import brute_force
 from tests.support import by_key, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
@@ -116,3 +117,17 @@ def test_the_votes_of_users_are_not_shuffled_once_per_tile(spark):
     rows, n_rows, _ = shuffled(session, lambda: by_key(predicted.select(predicted.columns[:3])))
     assert rows == pytest.approx(brute_force.user_based(RATINGS, REQUESTS), abs=1e-8)
     assert 0 < n_rows < 6 * len(REQUESTS)
+
+
+def test_the_votes_of_items_travel_without_the_facts_that_they_do_not_use(spark):
+    session = packing_session(spark, 2000)
+    ratings, requests = stored_inputs(session)
+
+    def measured(predicted):
+        return shuffled(session, lambda: by_key(predicted.select(predicted.columns[:3])))
+
+    everything = find_evidence(ratings, requests, ITEMS)
+    _, _, with_all_facts = measured(item_based.predict_from_evidence(requests, everything))
+    rows, _, n_bytes = measured(item_based.predict_item_based(ratings, requests))
+    assert rows == pytest.approx(brute_force.item_based(RATINGS, REQUESTS), abs=1e-8)
+    assert 0 < n_bytes < 0.95 * with_all_facts
