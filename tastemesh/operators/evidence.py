@@ -1,22 +1,30 @@
 """The neighbors that have a say in each request, found without storing any correlation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.columns import Columns, ordered
+from tastemesh.functions.columns import Columns, ordered, ranked
 from tastemesh.functions.meetings import Meetings
-from tastemesh.operators.correlation import Weigher, is_delicate, packed_ratings, weigh_meetings
+from tastemesh.operators.correlation import (
+    Weigher,
+    closest_first,
+    is_delicate,
+    packed_ratings,
+    weigh_meetings,
+)
 from tastemesh.operators.profiling import with_training_stats
 from tastemesh.operators.ratings import as_entries
 from tastemesh.plans.branches import concurrently, union_all
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.packed_tiles import PackedTiles
 from tastemesh.plans.pairing import is_anchor, with_anchors
-from tastemesh.plans.parcels import lots
+from tastemesh.plans.parcels import at_once, lots
+from tastemesh.plans.ranking import top_k
 from tastemesh.plans.tiling import TILE_PAIR, PairStream, pair_streams
 from tastemesh.schema import RATING_KEY, Side
 
@@ -29,17 +37,41 @@ TILE_EVIDENCE = pa.schema(
 )
 
 
+class Selection(NamedTuple):
+    """A choice among the neighbors of each request, stated for a frame and for arrays alike.
+
+    Attributes:
+        of_frame: Takes the evidence, under ``RATING_KEY``.
+        of_arrays: Takes the evidence of some requests, under ``TILE_REQUEST``.
+        added: The columns that both add.
+    """
+
+    of_frame: Callable[[DataFrame], DataFrame]
+    of_arrays: Callable[[Columns], Columns]
+    added: dict[str, pa.DataType]
+
+
+def closest(k: int) -> Selection:
+    """The ``k`` closest neighbors, with their ``rank``."""
+    return Selection(
+        lambda evidence: top_k(evidence, RATING_KEY, closest_first(), k),
+        lambda evidence: ranked(evidence, TILE_REQUEST, evidence["similarity"], k),
+        {"rank": pa.int32()},
+    )
+
+
 def find_evidence(
     ratings: DataFrame,
     requests: DataFrame,
     side: Side,
     facts: Sequence[str] = NEIGHBOR_FACTS,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """One row with the wanted ``facts`` per distinct request and neighbor with a nonzero weight.
 
     For users, a neighbor is another rater of the requested item, and ``neighbor_mean`` is their
     mean over the items that they share with the user. For items, it is another item that the user
-    rated. Both inputs should be cheap to read again.
+    rated. A ``selection`` keeps only some of them. Both inputs should be cheap to read again.
 
     Requests travel through the tiles as entries without a rating. The task that correlates two
     ids thus also sees where one asks for what the other has rated, and only those meetings leave
@@ -56,12 +88,19 @@ def find_evidence(
         .withColumns({"passive": is_anchor(), "bystander": F.expr("n_ratings = size")})
         .drop("size", "n_ratings")
     )
-    if tiles := packed_ratings(flagged.withColumn("asked", F.expr("if(probe, token, NULL)"))):
-        evidence = _evidence_by_request(tiles, facts)
-    else:
-        evidence = _evidence_in_streams(flagged, as_entries(ratings, side, "rating"))
     names = {"id": side.id, "token": side.other}
-    return evidence.withColumnsRenamed(names).select(*RATING_KEY, *facts)
+    carried = list(dict.fromkeys(["neighbor_id", "similarity", *facts])) if selection else facts
+    tiles = packed_ratings(flagged.withColumn("asked", F.expr("if(probe, token, NULL)")))
+    if tiles and selection:
+        evidence = _selected_evidence(tiles, carried, selection).withColumnsRenamed(names)
+    else:
+        if tiles:
+            found = _evidence_by_request(tiles, carried)
+        else:
+            found = _evidence_in_streams(flagged, as_entries(ratings, side, "rating"))
+        found = found.withColumnsRenamed(names).select(*RATING_KEY, *carried)
+        evidence = selection.of_frame(found) if selection else found
+    return evidence.select(*RATING_KEY, *facts, *(selection.added if selection else ()))
 
 
 def unpredictable_pairs(ratings: DataFrame, requests: DataFrame, side: Side) -> DataFrame:
@@ -90,6 +129,17 @@ def _evidence_by_request(tiles: PackedTiles, facts: Sequence[str]) -> DataFrame:
     return tiles.gather(_evidence_in_tile, TILE_REQUEST, wanted, lots, schema)
 
 
+def _selected_evidence(tiles: PackedTiles, facts: Sequence[str], selection: Selection) -> DataFrame:
+    sent = pa.schema(TILE_EVIDENCE.field(name) for name in (*TILE_REQUEST, *facts))
+    select, schema = selection.of_arrays, pa.schema([*sent, *selection.added.items()])
+
+    def wanted(rows: Columns) -> Columns:
+        rows = select(rows)
+        return {name: rows[name] for name in sent.names}
+
+    return tiles.gather(_evidence_in_tile, TILE_REQUEST, wanted, at_once(select), schema)
+
+
 def _evidence_in_tile(entries: Columns, met: Meetings) -> Columns:
     """Attach each pair's weight to its probes, and to any request for its common anchor."""
     pairs, weights = weigh_meetings(entries, met, min_shared=2)

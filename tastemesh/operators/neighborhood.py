@@ -3,12 +3,16 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
-from tastemesh.functions.numeric import comparable
-from tastemesh.operators.correlation import listed_moments, pair_moments, similarities
+from tastemesh.operators.correlation import (
+    closest_first,
+    listed_moments,
+    pair_moments,
+    similarities,
+)
 from tastemesh.operators.evidence import EVIDENCE_COLUMNS
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.branches import union_all
@@ -19,11 +23,6 @@ from tastemesh.schema import RATING_KEY, Side
 from tastemesh.sources.tables import publish_table
 
 
-def closest_first() -> list[Column]:
-    """The order of neighbors: by signed similarity, descending, with ties by lower id."""
-    return [comparable(F.col("similarity")).desc(), F.col("neighbor_id")]
-
-
 def neighbors(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
     """Each id's neighbors: the ids of the same side with which its correlation is not zero.
 

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import rounded
 from tastemesh.functions.pearson import weighted_mean
-from tastemesh.operators.evidence import find_evidence
-from tastemesh.operators.neighborhood import closest_first
+from tastemesh.operators.evidence import closest, find_evidence
 from tastemesh.operators.ratings import bare_ratings, mean_ratings, overall_mean
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.ranking import top_k
 from tastemesh.plans.skew import lookup
 from tastemesh.schema import RATING_KEY, USERS
 
@@ -24,10 +22,7 @@ def predict_user_based(train: DataFrame, requests: DataFrame, k: int | None = No
     user's mean, and for an unknown user to the mean of all ratings.
     """
     train = materialize(bare_ratings(train))
-    if k is None:
-        evidence = find_evidence(train, requests, USERS, VOTE_FACTS)
-    else:
-        evidence = top_k(find_evidence(train, requests, USERS), RATING_KEY, closest_first(), k)
+    evidence = find_evidence(train, requests, USERS, VOTE_FACTS, None if k is None else closest(k))
     return predict_from_evidence(train, requests, evidence)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.operators import als, evaluation, item_based, user_based
@@ -18,7 +19,7 @@ from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
 from tastemesh.schema import ITEMS, REQUEST_SCHEMA
 from tests import brute_force
-from tests.support import by_key, scratch_rows
+from tests.support import assert_same_rows, by_key, rows_of, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
 from tests.test_hot_users import with_stars
 from tests.test_packed_tiles import packing_session
@@ -131,3 +132,19 @@ def test_the_votes_of_items_travel_without_the_facts_that_they_do_not_use(spark)
     rows, _, n_bytes = measured(item_based.predict_item_based(ratings, requests))
     assert rows == pytest.approx(brute_force.item_based(RATINGS, REQUESTS), abs=1e-8)
     assert 0 < n_bytes < 0.95 * with_all_facts
+
+
+def assert_ranked_without_a_window(spark, monkeypatch, compute):
+    """Packed tiles give the rows of the plan for small inputs, and sort no neighbors as rows."""
+    plain = compute(*stored_inputs(spark))
+    expected = rows_of(plain)
+    numberings = recording(monkeypatch, F, "row_number", lambda *_: None)
+    packed = compute(*stored_inputs(packing_session(spark, 1000)))
+    assert expected and not numberings and packed.dtypes == plain.dtypes
+    assert_same_rows(rows_of(packed), expected)
+
+
+def test_the_closest_voters_are_chosen_from_parcels(spark, monkeypatch):
+    assert_ranked_without_a_window(
+        spark, monkeypatch, lambda *inputs: user_based.predict_user_based(*inputs, k=3)
+    )
