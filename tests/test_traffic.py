@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.operators import als, evaluation, item_based, user_based
+from tastemesh.operators import als, evaluation, experiments, item_based, user_based
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
@@ -148,3 +148,11 @@ def test_the_closest_voters_are_chosen_from_parcels(spark, monkeypatch):
     assert_ranked_without_a_window(
         spark, monkeypatch, lambda *inputs: user_based.predict_user_based(*inputs, k=3)
     )
+
+
+def test_a_sweep_ranks_its_voters_from_parcels(spark, monkeypatch):
+    def sweep(train, requests):
+        holdout = HoldOut(requests, train, requests.withColumn("rating", F.lit(3.0)))
+        return experiments.neighborhood_size_sweep(holdout, (2, 5))
+
+    assert_ranked_without_a_window(spark, monkeypatch, sweep)
