@@ -156,3 +156,15 @@ def test_a_sweep_ranks_its_voters_from_parcels(spark, monkeypatch):
         return experiments.neighborhood_size_sweep(holdout, (2, 5))
 
     assert_ranked_without_a_window(spark, monkeypatch, sweep)
+
+
+def test_explanations_are_chosen_from_parcels(spark, monkeypatch):
+    assert_ranked_without_a_window(spark, monkeypatch, item_based.explain_item_predictions)
+
+
+def test_explanations_for_very_active_users_are_the_same(spark):
+    session = packing_session(spark, 2000)
+    expected = rows_of(item_based.explain_item_predictions(*stored_inputs(session)))
+    session.conf.set(settings.HOT_KEY_ROWS.key, 20)
+    explained = item_based.explain_item_predictions(*stored_inputs(session))
+    assert_same_rows(rows_of(explained), expected)
