@@ -131,21 +131,46 @@ def pair_moments(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFra
     mostly never formed: the raters of an item that everybody rated are not paired through it. If
     they are, those that share only such a hub are listed without being shuffled.
     """
-    entries = _stored_entries(ratings, side)
-    if min_shared <= 1:
-        if tiles := packed_ratings(entries):
-            return _packed_weights(tiles, min_shared)
-        pairing = HubPairing.of(entries, "rating", delicate=is_delicate())
-        streams, parts = pairing.streams, [_lone_weights(pairing.lone_pairs(["rating"]))]
-    else:
-        anchored = with_anchors(entries, "rating", delicate=is_delicate())
-        anchored = materialize(anchored.where(F.col("size") >= min_shared).drop("size"))
-        anchored = anchored.withColumn("passive", is_anchor())
-        if tiles := packed_ratings(anchored):
-            return _packed_weights(tiles, min_shared)
-        streams, parts = pair_streams(anchored), []
-    parts += [weights for _, weights in Weigher.of(entries).weigh(streams, min_shared)]
-    return union_all(part.select(WEIGHED_MOMENTS) for part in parts)
+    return Correlations.of(ratings, side, min_shared).moments()
+
+
+@dataclass(frozen=True)
+class Correlations:
+    """Ratings that are ready to be paired.
+
+    Attributes:
+        entries: The stored ``(id, token, rating)`` rows.
+        paired: Those that take part, with their anchors if they need any.
+        min_shared: The entries that a pair has to share.
+        tiles: The packed tiles in which they meet, if any.
+    """
+
+    entries: DataFrame
+    paired: DataFrame
+    min_shared: int
+    tiles: PackedTiles | None
+
+    @classmethod
+    def of(cls, ratings: DataFrame, side: Side, min_shared: int = 2) -> Self:
+        paired = entries = _stored_entries(ratings, side)
+        if min_shared > 1:
+            anchored = with_anchors(entries, "rating", delicate=is_delicate())
+            anchored = materialize(anchored.where(F.col("size") >= min_shared).drop("size"))
+            paired = anchored.withColumn("passive", is_anchor())
+        return cls(entries, paired, min_shared, packed_ratings(paired))
+
+    def moments(self) -> DataFrame:
+        """The ``pair_moments``."""
+        if self.tiles:
+            return _packed_weights(self.tiles, self.min_shared)
+        if self.min_shared <= 1:
+            pairing = HubPairing.of(self.entries, "rating", delicate=is_delicate())
+            streams, parts = pairing.streams, [_lone_weights(pairing.lone_pairs(["rating"]))]
+        else:
+            streams, parts = pair_streams(self.paired), []
+        weighed = Weigher.of(self.entries).weigh(streams, self.min_shared)
+        parts += [weights for _, weights in weighed]
+        return union_all(part.select(WEIGHED_MOMENTS) for part in parts)
 
 
 def listed_moments(ratings: DataFrame, side: Side, pairs: DataFrame) -> DataFrame:

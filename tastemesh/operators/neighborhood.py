@@ -3,20 +3,27 @@
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.filesystem import is_committed
+from tastemesh.functions.columns import Columns, ordered, ranked, stacked
+from tastemesh.functions.meetings import Meetings
 from tastemesh.operators.correlation import (
+    Correlations,
     closest_first,
     listed_moments,
     pair_moments,
     similarities,
+    weigh_meetings,
 )
 from tastemesh.operators.evidence import EVIDENCE_COLUMNS
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import as_stored, materialize
+from tastemesh.plans.parcels import at_once
 from tastemesh.plans.ranking import row_numbers, top_k
 from tastemesh.plans.skew import SkewedKey, fan_out, lookup
 from tastemesh.schema import RATING_KEY, Side
@@ -34,7 +41,10 @@ def neighbors(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
 
 def rank_neighbors(ratings: DataFrame, side: Side) -> DataFrame:
     """All ``neighbors``, numbered by ``rank`` from the closest."""
-    weights = materialize(_weights(pair_moments(ratings, side), side))
+    correlations = Correlations.of(ratings, side)
+    if correlations.tiles and not SkewedKey.measure(correlations.paired, "id").hot_hashes:
+        return _ranked_in_groups(correlations, side)
+    weights = materialize(_weights(correlations.moments(), side))
     return row_numbers(_both_ways(weights, side), side.id, closest_first(), "rank")
 
 
@@ -44,6 +54,29 @@ def closest_neighbors(ratings: DataFrame, side: Side, k: int, min_shared: int =
     return top_k(positive, [side.id], closest_first(), k)
 
 
+def _ranked_in_groups(correlations: Correlations, side: Side, k: int | None = None) -> DataFrame:
+    """Rank all neighbors, or the ``k`` closest positive ones, as they come out of packed tiles."""
+    min_shared = correlations.min_shared
+    sent = {side.id: pa.int64(), "neighbor_id": pa.int64(), "neighbor_mean": pa.float64()}
+    sent |= {"similarity": pa.float64(), "n_shared": pa.int64()}
+
+    def edges(entries: Columns, met: Meetings) -> Columns:
+        _, pairs = weigh_meetings(entries, met, min_shared)
+        kept = np.flatnonzero(pairs["similarity"] if k is None else pairs["similarity"] > 0)
+        ways = ([f"id_{a}", f"id_{b}", f"mean_{b}", *list(sent)[3:]] for a, b in ("ab", "ba"))
+        return stacked([{new: pairs[old][kept] for new, old in zip(sent, way)} for way in ways])
+
+    def rank(rows: Columns) -> Columns:
+        return ranked(rows, [side.id], rows["similarity"], k)
+
+    def wanted(rows: Columns) -> Columns:
+        rows = ordered(rows, rows[side.id]) if k is None else rank(rows)
+        return {name: rows[name] for name in sent}
+
+    schema = pa.schema(sent | {"rank": pa.int64() if k is None else pa.int32()})
+    return correlations.tiles.gather(edges, [side.id], wanted, at_once(rank), schema)
+
+
 def _weights(moments: DataFrame, side: Side) -> DataFrame:
     return similarities(moments, side).where("similarity != 0")
 

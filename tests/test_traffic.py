@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.operators import als, evaluation, experiments, item_based, user_based
+from tastemesh.operators import als, evaluation, experiments, item_based, neighborhood, user_based
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
-from tastemesh.schema import ITEMS, REQUEST_SCHEMA
+from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, rows_of, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
@@ -168,3 +168,9 @@ def test_explanations_for_very_active_users_are_the_same(spark):
     session.conf.set(settings.HOT_KEY_ROWS.key, 20)
     explained = item_based.explain_item_predictions(*stored_inputs(session))
     assert_same_rows(rows_of(explained), expected)
+
+
+def test_all_neighbors_are_ranked_from_parcels(spark, monkeypatch):
+    assert_ranked_without_a_window(
+        spark, monkeypatch, lambda ratings, _: neighborhood.rank_neighbors(ratings, USERS)
+    )
