@@ -50,7 +50,10 @@ def rank_neighbors(ratings: DataFrame, side: Side) -> DataFrame:
 
 def closest_neighbors(ratings: DataFrame, side: Side, k: int, min_shared: int = 2) -> DataFrame:
     """Up to ``k`` positively correlated ``neighbors`` of each id, with their ``rank``."""
-    positive = neighbors(ratings, side, min_shared).where("similarity > 0")
+    correlations = Correlations.of(ratings, side, min_shared)
+    if correlations.tiles:
+        return _ranked_in_groups(correlations, side, k)
+    positive = _both_ways(_weights(correlations.moments(), side), side).where("similarity > 0")
     return top_k(positive, [side.id], closest_first(), k)
 
 

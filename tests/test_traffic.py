@@ -174,3 +174,9 @@ def test_all_neighbors_are_ranked_from_parcels(spark, monkeypatch):
     assert_ranked_without_a_window(
         spark, monkeypatch, lambda ratings, _: neighborhood.rank_neighbors(ratings, USERS)
     )
+
+
+def test_the_closest_neighbors_are_chosen_from_parcels(spark, monkeypatch):
+    assert_ranked_without_a_window(
+        spark, monkeypatch, lambda ratings, _: neighborhood.closest_neighbors(ratings, USERS, 4)
+    )
