@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.jobs.prediction import Inputs, run_method
 from tastemesh.operators import als, evaluation, experiments, item_based, neighborhood, user_based
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
@@ -180,3 +181,15 @@ def test_the_closest_neighbors_are_chosen_from_parcels(spark, monkeypatch):
     assert_ranked_without_a_window(
         spark, monkeypatch, lambda ratings, _: neighborhood.closest_neighbors(ratings, USERS, 4)
     )
+
+
+def predicted_without_copies(spark, monkeypatch, method, output):
+    """What a job predicts in packed tiles, if it cannot send each tile a copy of its entries."""
+    monkeypatch.delattr("tastemesh.plans.packed_tiles._send")
+    inputs = Inputs(*stored_inputs(packing_session(spark, 2000)))
+    return by_key(run_method(method, inputs, str(output)).drop("n_neighbors", "is_fallback"))
+
+
+def test_the_user_based_job_writes_each_block_once(spark, monkeypatch, tmp_path):
+    rows = predicted_without_copies(spark, monkeypatch, "user_based", tmp_path)
+    assert rows == pytest.approx(brute_force.user_based(RATINGS, REQUESTS), abs=1e-8)
