@@ -30,7 +30,6 @@ from tastemesh.schema import RATING_KEY, Side
 from tastemesh.settings import HOT_KEY_ROWS
 
 NEIGHBOR_FACTS = ("neighbor_id", "neighbor_mean", "similarity", "rating")
-EVIDENCE_COLUMNS = [*RATING_KEY, *NEIGHBOR_FACTS]
 TILE_REQUEST = ("id", "token")
 TILE_EVIDENCE = pa.schema(
     dict.fromkeys(["id", "token", "neighbor_id"], pa.int64())

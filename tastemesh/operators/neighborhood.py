@@ -1,5 +1,6 @@
 """Lists of correlated neighbors, and a stored model that serves requests from them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,16 +20,22 @@ from tastemesh.operators.correlation import (
     similarities,
     weigh_meetings,
 )
-from tastemesh.operators.evidence import EVIDENCE_COLUMNS
+from tastemesh.operators.evidence import NEIGHBOR_FACTS
 from tastemesh.operators.ratings import bare_ratings
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.lineage import as_stored, materialize
-from tastemesh.plans.parcels import at_once
+from tastemesh.plans.parcels import at_once, join_rows
 from tastemesh.plans.ranking import row_numbers, top_k
-from tastemesh.plans.skew import SkewedKey, fan_out, lookup
+from tastemesh.plans.sizing import input_bytes, task_count
+from tastemesh.plans.skew import MAX_HOT_KEYS, SkewedKey, fan_out, lookup
 from tastemesh.schema import RATING_KEY, Side
+from tastemesh.settings import HOT_KEY_ROWS, PACKED_INPUT_BYTES
 from tastemesh.sources.tables import publish_table
 
+# Among many requests, a rating list of up to this length is walked even if it is the longer one.
+# Few requests are then left for which the neighbor lists would have to be shuffled as rows.
+SHORT_LIST = 1024
+
 
 def neighbors(ratings: DataFrame, side: Side, min_shared: int = 2) -> DataFrame:
     """Each id's neighbors: the ids of the same side with which its correlation is not zero.
@@ -131,7 +138,7 @@ class Neighborhood:
         tables = (spark.read.parquet(f"{path}/{name}") for name in ("ratings", "weights"))
         return cls(side, *map(as_stored, tables))
 
-    def evidence(self, requests: DataFrame) -> DataFrame:
+    def evidence(self, requests: DataFrame, facts: Sequence[str] = NEIGHBOR_FACTS) -> DataFrame:
         """``find_evidence`` for distinct requests, from the stored weights.
 
         A request's evidence is the intersection of a neighbor list and a rating list. Each request
@@ -142,8 +149,11 @@ class Neighborhood:
         a, b = self.side.pair_names.values()
         rated = self.ratings.withColumnRenamed(own, "neighbor_id")
         edges = _both_ways(self.weights, self.side)
-        routed = self._route(requests, edges)
+        if self._repays_parcels(requests):
+            return self._evidence_in_parcels(requests, rated, edges, facts)
 
+        sized = self._with_lengths(requests, _lengths(edges, own, "n_edges"))
+        routed = materialize(sized.selectExpr(*RATING_KEY, "n_ratings <= n_edges AS few_ratings"))
         along_ratings = (
             fan_out(routed.where("few_ratings").drop("few_ratings"), rated, other)
             .withColumns({a: F.least(own, "neighbor_id"), b: F.greatest(own, "neighbor_id")})
@@ -153,13 +163,45 @@ class Neighborhood:
         along_edges = fan_out(routed.where("NOT few_ratings").drop("few_ratings"), edges, own).join(
             rated, ["neighbor_id", other]
         )
-        return union_all(path.select(EVIDENCE_COLUMNS) for path in (along_ratings, along_edges))
-
-    def _route(self, requests: DataFrame, edges: DataFrame) -> DataFrame:
-        """The requests for which both lists exist, and whether the rating list is the shorter."""
-        own, other = self.side.id, self.side.other
-        by_own, by_other = SkewedKey.measure_each(requests, own, other)
-        n_edges = edges.groupBy(own).agg(F.count("*").alias("n_edges"))
-        n_ratings = self.ratings.groupBy(other).agg(F.count("*").alias("n_ratings"))
-        sized = lookup(lookup(requests, n_edges, by_own), n_ratings, by_other)
-        return materialize(sized.selectExpr(*RATING_KEY, "n_ratings <= n_edges AS few_ratings"))
+        return union_all(path.select(*RATING_KEY, *facts) for path in (along_ratings, along_edges))
+
+    def _repays_parcels(self, requests: DataFrame) -> bool:
+        """Whether requests are many, and the neighbor lists take more room than the ratings."""
+        frames = requests, self.ratings, self.weights
+        asked, rated, weighed = (input_bytes(frame) or 0 for frame in frames)
+        are_numbers = [kind for _, kind in self.ratings.dtypes] == ["bigint", "bigint", "double"]
+        are_many = asked > PACKED_INPUT_BYTES.get(requests.sparkSession)
+        return are_numbers and are_many and weighed > rated
+
+    def _evidence_in_parcels(
+        self, requests: DataFrame, rated: DataFrame, edges: DataFrame, facts: Sequence[str]
+    ) -> DataFrame:
+        """Let rating lists and neighbor lists meet, compressed, in the task of the asking id."""
+        spark, own, other = requests.sparkSession, self.side.id, self.side.other
+        edges = edges.drop("n_shared", *({"neighbor_mean", "similarity"} - set(facts)))
+        requests = requests.select(*(F.col(name).cast("bigint") for name in RATING_KEY))
+        n_edges = materialize(_lengths(edges, own, "n_edges"))
+        sized = materialize(self._with_lengths(requests, n_edges))
+        few_ratings = F.col("n_ratings") <= F.greatest("n_edges", F.lit(SHORT_LIST))
+
+        lists = sized.where(few_ratings).select(own, "n_ratings").union(n_edges)
+        loads = materialize(lists.groupBy(own).agg(F.sum("n_ratings").alias("n_rows")))
+        heavy = loads.where(F.col("n_rows") > HOT_KEY_ROWS.get(spark)).orderBy(F.desc("n_rows"))
+        hot = [row[own] for row in heavy.take(MAX_HOT_KEYS)]
+        n_groups = task_count(spark, loads.agg(F.sum("n_rows")).first()[0] or 0)
+
+        walked = fan_out(sized.where(few_ratings).select(*RATING_KEY), rated, other)
+        along_ratings = join_rows(walked, edges, [own, "neighbor_id"], hot, n_groups)
+        others = materialize(sized.where(~few_ratings).select(*RATING_KEY))
+        along_edges = fan_out(others, edges, own).join(rated, ["neighbor_id", other])
+        return union_all(path.select(*RATING_KEY, *facts) for path in (along_ratings, along_edges))
+
+    def _with_lengths(self, requests: DataFrame, n_edges: DataFrame) -> DataFrame:
+        """The requests for which both lists exist, with ``n_edges`` and ``n_ratings``."""
+        by_own, by_other = SkewedKey.measure_each(requests, self.side.id, self.side.other)
+        n_ratings = _lengths(self.ratings, self.side.other, "n_ratings")
+        return lookup(lookup(requests, n_edges, by_own), n_ratings, by_other)
+
+
+def _lengths(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias(name))

@@ -4,14 +4,14 @@ Spark shuffles such a row in about twenty bytes. Here a task takes a *lot* of it
 wraps those of each *group* into one parcel, in which a row takes about five. A group is one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tastemesh.functions.columns import Columns, columns_of, stacked, take, unwrap, wrap
+from tastemesh.functions.columns import Columns, columns_of, scrambled, stacked, take, unwrap, wrap
 from tastemesh.shipping import settle_worker, ship_package
 
 PARCEL_SCHEMA = pa.schema({"group": pa.int32(), "parcel": pa.binary()})
@@ -84,3 +84,28 @@ def at_once(finish: Callable[[Columns], Columns]) -> Callable[[Iterator[Columns]
         return [finish(whole)]
 
     return apply
+
+
+def join_rows(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: Sequence[int], n_groups: int
+) -> DataFrame:
+    """An inner join on two 64-bit ids, for frames without nulls that differ in their columns.
+
+    Rows with the same first id end in the same task, unless it is one of the ``hot`` ones.
+    """
+    first, second = key = list(key)
+    names, schema = rows.columns, to_arrow_schema(rows.join(table, key).schema)
+
+    def address(lot: Columns) -> np.ndarray:
+        salts = np.where(np.isin(lot[first], np.array(hot, np.int64)), scrambled(lot[second]), 0)
+        return (scrambled(lot[first]) + salts) % n_groups
+
+    def match(parts: Iterator[Columns]) -> Iterator[Columns]:
+        left, right = [], []
+        for part in parts:
+            (left if list(part) == names else right).append(pa.table(part))
+        if left and right:
+            left, right = pa.concat_tables(left), pa.concat_tables(right)
+            yield columns_of(left.join(right, key, join_type="inner", use_threads=False))
+
+    return receive(send(rows, address).union(send(table, address)), n_groups, match, schema)

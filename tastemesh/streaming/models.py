@@ -46,7 +46,7 @@ class ScoreRequestsJob(NeighborhoodJob):
     def commit(self, version: int, batch: DataFrame) -> None:
         answered = self._answers.read(wanted=batch)
         new = materialize(interactions(batch).join(answered, RATING_KEY, "left_anti"))
-        evidence = self._model().evidence(new)
+        evidence = self._model().evidence(new, item_based.VOTE_FACTS)
         self._answers.upsert(version, item_based.predict_from_evidence(new, evidence))
 
     def result(self) -> DataFrame:

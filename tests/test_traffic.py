@@ -193,3 +193,18 @@ def predicted_without_copies(spark, monkeypatch, method, output):
 def test_the_user_based_job_writes_each_block_once(spark, monkeypatch, tmp_path):
     rows = predicted_without_copies(spark, monkeypatch, "user_based", tmp_path)
     assert rows == pytest.approx(brute_force.user_based(RATINGS, REQUESTS), abs=1e-8)
+
+
+@pytest.mark.parametrize("side", [ITEMS, USERS], ids=["items", "users"])
+def test_a_stored_model_answers_many_requests_from_parcels(spark, monkeypatch, tmp_path, side):
+    monkeypatch.setattr(neighborhood, "SHORT_LIST", 2, raising=False)
+    session = packing_session(spark, 2000)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 170)
+    apart = {(-1, -1): 1.0, (-1, -2): 2.0, (-2, -1): 4.0, (-2, -2): 5.0, (0, -2): 3.0, (-2, 0): 2.0}
+    ratings, requests = stored_inputs(session, RATINGS | apart, [*PAIRS[:900], (0, -1), (-1, 0)])
+    model = neighborhood.Neighborhood.build(ratings, side, str(tmp_path))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    evidence = model.evidence(requests)
+    rows, n_rows, _ = shuffled(session, lambda: rows_of(evidence))
+    assert_same_rows(rows, rows_of(find_evidence(ratings, requests, side)))
+    assert 0 < n_rows < len(rows) / 2
