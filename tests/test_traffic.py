@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.jobs.prediction import Inputs, run_method
 from tastemesh.operators import als, evaluation, experiments, item_based, neighborhood, user_based
+from tastemesh.operators.correlation import pair_moments
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
@@ -208,3 +209,11 @@ def test_a_stored_model_answers_many_requests_from_parcels(spark, monkeypatch, t
     rows, n_rows, _ = shuffled(session, lambda: rows_of(evidence))
     assert_same_rows(rows, rows_of(find_evidence(ratings, requests, side)))
     assert 0 < n_rows < len(rows) / 2
+
+
+def test_all_item_pairs_are_weighed_without_shuffling_a_row_per_rating(spark):
+    session = packing_session(spark, 1000)
+    moments = pair_moments(stored_inputs(session)[0], ITEMS, min_shared=1)
+    rows, n_rows, _ = shuffled(session, lambda: rows_of(moments))
+    assert_same_rows(rows, rows_of(pair_moments(ratings_frame(spark, RATINGS), ITEMS, 1)))
+    assert 0 < n_rows < len(RATINGS) / 10
