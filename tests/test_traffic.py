@@ -17,6 +17,7 @@ from tastemesh.operators.correlation import pair_moments
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
+from tastemesh.operators.rating_blocks import blocked
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
 from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
@@ -217,3 +218,16 @@ def test_all_item_pairs_are_weighed_without_shuffling_a_row_per_rating(spark):
     rows, n_rows, _ = shuffled(session, lambda: rows_of(moments))
     assert_same_rows(rows, rows_of(pair_moments(ratings_frame(spark, RATINGS), ITEMS, 1)))
     assert 0 < n_rows < len(RATINGS) / 10
+
+
+def test_solved_users_are_published_as_vectors_and_not_as_equations(spark):
+    n_users, chosen = 3000, AlsSettings()
+    ratings = spark.range(10 * n_users).selectExpr(
+        "id div 10 AS user_id", "id % 10 * 20 + pmod(hash(id), 20) AS item_id", "id % 7D AS rating"
+    )
+    with blocked(ratings) as blocks:
+        blocks.packed.count()
+        seeded = blocks.seeded_items(chosen.rank, chosen.seed)
+        results = (blocks.iterate(seeded, chosen.ridge, publish) for publish in (False, True))
+        plain, published = (shuffled(spark, result.count)[2] for result in results)
+    assert 0 < published - plain < n_users * (chosen.rank + 2) * 8
