@@ -17,7 +17,7 @@ from tastemesh.functions.pearson import weighted_mean
 from tastemesh.operators.neighborhood import closest_neighbors
 from tastemesh.operators.ratings import bare_ratings, mean_ratings
 from tastemesh.plans.branches import map_concurrently, union_all
-from tastemesh.plans.lineage import materialize
+from tastemesh.plans.lineage import as_stored, materialize
 from tastemesh.plans.ranking import row_numbers, top_k
 from tastemesh.plans.sizing import task_count
 from tastemesh.plans.skew import fan_out, lookup, part_of
@@ -55,7 +55,7 @@ def recommend_user_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20)
 def recommend_item_based(ratings: DataFrame, k: int = 10, n_neighbors: int = 20) -> DataFrame:
     """Score the closest neighbors of a user's items as item-based prediction would."""
     ballot = _Ballot.of(ratings)
-    sources = ballot.ratings.withColumnRenamed("item_id", "source")
+    sources = as_stored(ballot.ratings.withColumnRenamed("item_id", "source"))
     offers = closest_neighbors(ballot.ratings, ITEMS, n_neighbors, MIN_SHARED_RATERS).selectExpr(
         "item_id AS source", "neighbor_id AS item_id", "similarity"
     )
@@ -103,6 +103,7 @@ class _Ballot:
 
         seen = self.ratings.select("user_id", item_slice, F.expr("array(struct(item_id)) offers"))
         n_waves = wave_count(spark, n_votes)
+        n_tasks = task_count(spark, (n_votes + self.n_ratings) / n_waves)
 
         def best_in(wave: int) -> DataFrame:
             is_due = part_of(n_waves, "user_id") == wave
@@ -113,7 +114,7 @@ class _Ballot:
             lists = delivered.unionByName(seen.where(is_due), allowMissingColumns=True)
             is_unseen = F.expr("every(source IS NOT NULL) AS unseen")
             scored = (
-                _unpacked_by_user(lists, task_count(spark, (n_votes + self.n_ratings) / n_waves))
+                _unpacked_by_user(lists, n_tasks, n_slices)
                 .groupBy("user_id", "slice", "item_id")
                 .agg(weighted_mean(vote).alias("score"), is_unseen)
                 .where("unseen")
@@ -126,12 +127,16 @@ class _Ballot:
         return union_all(materialize(best_in(wave)) for wave in range(n_waves))
 
 
-def _unpacked_by_user(lists: DataFrame, n_tasks: int) -> DataFrame:
-    """One row per offer. The lists are shuffled as one array per field, which takes less room."""
+def _unpacked_by_user(lists: DataFrame, n_tasks: int, n_slices: int) -> DataFrame:
+    """One row per offer. The lists are shuffled as one array per field, which takes less room.
+
+    With a single slice, Spark is left to see that each user is whole, and ranks without a shuffle.
+    """
+    key = ["user_id", "slice"] if n_slices > 1 else ["user_id"]
     kept, fields = lists.drop("offers").columns, lists.schema["offers"].dataType.elementType.names
     return (
         lists.select(*kept, *(F.col(f"offers.{name}").alias(name) for name in fields))
-        .repartition(n_tasks, "user_id", "slice")
+        .repartition(n_tasks, *key)
         .select(*kept, F.inline(F.arrays_zip(*fields)))
     )
 

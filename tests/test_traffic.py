@@ -18,6 +18,7 @@ from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
 from tastemesh.operators.holdout import HoldOut
 from tastemesh.operators.rating_blocks import blocked
+from tastemesh.operators.recommendation import recommend_item_based
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
 from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
@@ -242,3 +243,11 @@ def test_ratings_are_stored_with_anchors_only_if_hubs_form_most_pairs(spark, has
     n_stored = scratch_rows(lambda: found.extend(rows_of(neighborhood.neighbors(ratings, ITEMS))))
     assert bool(n_stored) == has_hub
     assert_same_rows(found, rows_of(neighborhood.neighbors(ratings_frame(spark, given), ITEMS)))
+
+
+def test_recommending_from_items_stores_no_second_copy_of_the_ratings(spark):
+    session = packing_session(spark, 2000)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 5000)
+    (ratings, _), found = stored_inputs(session), []
+    assert scratch_rows(lambda: found.extend(rows_of(recommend_item_based(ratings)))) <= N_ITEMS
+    assert_same_rows(found, rows_of(recommend_item_based(ratings_frame(spark, RATINGS))))
