@@ -251,3 +251,9 @@ def test_recommending_from_items_stores_no_second_copy_of_the_ratings(spark):
     (ratings, _), found = stored_inputs(session), []
     assert scratch_rows(lambda: found.extend(rows_of(recommend_item_based(ratings)))) <= N_ITEMS
     assert_same_rows(found, rows_of(recommend_item_based(ratings_frame(spark, RATINGS))))
+
+
+def test_well_supported_item_neighbors_are_chosen_from_parcels(spark, monkeypatch):
+    assert_ranked_without_a_window(
+        spark, monkeypatch, lambda ratings, _: neighborhood.closest_neighbors(ratings, ITEMS, 4, 5)
+    )
