@@ -257,3 +257,9 @@ def test_well_supported_item_neighbors_are_chosen_from_parcels(spark, monkeypatc
     assert_ranked_without_a_window(
         spark, monkeypatch, lambda ratings, _: neighborhood.closest_neighbors(ratings, ITEMS, 4, 5)
     )
+
+
+def test_a_finished_fit_stores_nothing_but_its_factors(spark):
+    ratings, _ = stored_inputs(spark)
+    n_stored = scratch_rows(lambda: als.train_als(ratings, AlsSettings(iterations=1)))
+    assert n_stored == N_USERS + N_ITEMS
