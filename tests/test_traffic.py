@@ -263,3 +263,8 @@ def test_a_finished_fit_stores_nothing_but_its_factors(spark):
     ratings, _ = stored_inputs(spark)
     n_stored = scratch_rows(lambda: als.train_als(ratings, AlsSettings(iterations=1)))
     assert n_stored == N_USERS + N_ITEMS
+
+
+def test_the_item_based_job_writes_each_block_once(spark, monkeypatch, tmp_path):
+    rows = predicted_without_copies(spark, monkeypatch, "item_based", tmp_path)
+    assert rows == pytest.approx(brute_force.item_based(RATINGS, REQUESTS), abs=1e-8)
