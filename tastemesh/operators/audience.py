@@ -105,11 +105,11 @@ def threshold_sweep(
 
     Only the listed pairs are scored one by one. The similar ones are counted by classes.
     """
-    members = materialize(interactions(rows))
+    members = as_entries(materialize(interactions(rows)), ITEMS)
     found, listed = concurrently(
         rows.sparkSession,
-        lambda: OverlapClasses.of(members, ITEMS).pair_counts(min(percentages) / 100),
-        lambda: _listed_overlaps(as_entries(members, ITEMS), pairs),
+        lambda: OverlapClasses.of_members(members, ITEMS).pair_counts(min(percentages) / 100),
+        lambda: _listed_overlaps(members, pairs),
     )
     n_intersection, n_union = F.col("n_intersection"), F.col("n_union")
     tallies = found.withColumnRenamed("n_pairs", "found").unionByName(

@@ -62,7 +62,11 @@ class OverlapClasses:
     @classmethod
     def of(cls, rows: DataFrame, side: Side) -> Self:
         """Classify the sets in any rows with ``user_id`` and ``item_id``."""
-        members = materialize(as_entries(interactions(rows), side))
+        return cls.of_members(materialize(as_entries(interactions(rows), side)), side)
+
+    @classmethod
+    def of_members(cls, members: DataFrame, side: Side) -> Self:
+        """Classify the sets in distinct ``(id, token)`` rows that are cheap to read again."""
         sizes = members.groupBy("id").agg(F.count("*").alias("size"), F.lit(1).alias("weight"))
         by_id = SkewedKey.measure(members, "id")
         return cls(_classified(side, _more_frequent(members, 1), by_id, sizes))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.jobs.prediction import Inputs, run_method
 from tastemesh.operators import als, evaluation, experiments, item_based, neighborhood, user_based
+from tastemesh.operators.audience import threshold_sweep
 from tastemesh.operators.correlation import pair_moments
 from tastemesh.operators.evidence import find_evidence
 from tastemesh.operators.factor_model import AlsSettings
@@ -21,7 +22,7 @@ from tastemesh.operators.rating_blocks import blocked
 from tastemesh.operators.recommendation import recommend_item_based
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import pair_counts
-from tastemesh.schema import ITEMS, REQUEST_SCHEMA, USERS
+from tastemesh.schema import ITEMS, PAIR_SCHEMA, REQUEST_SCHEMA, USERS
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, rows_of, scratch_rows
 from tests.test_hard_inputs import ratings_frame, recording
@@ -268,3 +269,10 @@ def test_a_finished_fit_stores_nothing_but_its_factors(spark):
 def test_the_item_based_job_writes_each_block_once(spark, monkeypatch, tmp_path):
     rows = predicted_without_copies(spark, monkeypatch, "item_based", tmp_path)
     assert rows == pytest.approx(brute_force.item_based(RATINGS, REQUESTS), abs=1e-8)
+
+
+def test_a_threshold_sweep_removes_repeated_ratings_only_once(spark, monkeypatch):
+    monkeypatch.delattr("tastemesh.operators.overlap_classes.interactions")
+    rows = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (1, 8), (3, 9)], REQUEST_SCHEMA)
+    listed = spark.createDataFrame([(8, 7), (8, 9)], PAIR_SCHEMA)
+    assert rows_of(threshold_sweep(rows, listed, [50])) == [(50, 1, 0, 1, 1.0, 0.5)]
