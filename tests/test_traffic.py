@@ -276,3 +276,10 @@ def test_a_threshold_sweep_removes_repeated_ratings_only_once(spark, monkeypatch
     rows = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (1, 8), (3, 9)], REQUEST_SCHEMA)
     listed = spark.createDataFrame([(8, 7), (8, 9)], PAIR_SCHEMA)
     assert rows_of(threshold_sweep(rows, listed, [50])) == [(50, 1, 0, 1, 1.0, 0.5)]
+
+
+def test_votes_are_gathered_for_items_with_32_bit_ids(spark):
+    narrow = F.col("item_id").cast("int")
+    inputs = (rows.withColumn("item_id", narrow) for rows in stored_inputs(packing_session(spark)))
+    predicted = user_based.predict_user_based(*inputs).drop("n_neighbors", "is_fallback")
+    assert by_key(predicted) == pytest.approx(brute_force.user_based(RATINGS, REQUESTS), abs=1e-8)
