@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.als import train_for_requests
 from tastemesh.operators.audience import similar_items
 from tastemesh.operators.evaluation import error_report, prediction_errors
-from tastemesh.operators.holdout import HoldOut, holdout_train, holdout_truth
+from tastemesh.operators.holdout import HoldOut, holdout_train, holdout_truth, requested_split
 from tastemesh.operators.item_based import predict_item_based
+from tastemesh.operators.ratings import bare_ratings
 from tastemesh.operators.user_based import predict_user_based
 from tastemesh.plans.branches import concurrently, map_concurrently, union_all
-from tastemesh.plans.lineage import materialize, tidy
+from tastemesh.plans.lineage import as_stored, materialize, tidy
 from tastemesh.schema import RATING_KEY
 from tastemesh.sources.csv_files import read_last_ratings, read_requests
 from tastemesh.sources.sinks import write_predictions
@@ -32,28 +33,36 @@ class Inputs:
         ratings: The last rating of every pair in the ratings files.
         requests: The distinct requests.
         iterations: Those of the factor model, if they are not to follow the number of requests.
+        split: The stored ``requested_split`` of the ratings, if there is one.
     """
 
     ratings: DataFrame
     requests: DataFrame
     iterations: int | None = None
+    split: DataFrame | None = None
 
     @classmethod
     def read(
         cls, spark: SparkSession, ratings: str, requests: str, output: str, strict: bool
     ) -> Self:
+        """The shuffle that finds each pair's last rating also tells whether it is requested."""
+
         def last_ratings() -> DataFrame:
             quarantine = f"{output}/quarantine/ratings"
-            return materialize(read_last_ratings(spark, ratings, quarantine, strict))
+            return read_last_ratings(spark, ratings, quarantine, strict)
 
         def distinct_requests() -> DataFrame:
             counted = read_requests(spark, requests, f"{output}/quarantine/requests", strict)
             return materialize(counted.select(*RATING_KEY))
 
-        return cls(*concurrently(spark, last_ratings, distinct_requests))
+        rated, asked = concurrently(spark, last_ratings, distinct_requests)
+        split = materialize(requested_split(rated, asked))
+        return cls(as_stored(bare_ratings(split)), asked, split=split)
 
     @property
     def holdout(self) -> HoldOut:
+        if self.split is not None:
+            return HoldOut.of_stored(self.requests, self.split)
         return HoldOut(
             self.requests,
             holdout_train(self.ratings, self.requests),
