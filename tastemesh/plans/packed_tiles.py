@@ -119,7 +119,7 @@ class PackedTiles:
             return None
         by_id = SkewedKey(("id",))
         if n_paired > 2 * block_size:
-            by_id = SkewedKey.count(entries, "id", above=block_size)
+            by_id = SkewedKey.sift(entries, "id", above=block_size)
             if len(by_id.hot_hashes) > 1:
                 return None
 
