@@ -26,10 +26,10 @@ from tastemesh.operators.ratings import as_entries, bare_ratings
 from tastemesh.plans.branches import union_all
 from tastemesh.plans.hubs import HubPairing
 from tastemesh.plans.lineage import materialize
-from tastemesh.plans.packed_tiles import PackedTiles, are_worth_packing
+from tastemesh.plans.packed_tiles import PackedTiles
 from tastemesh.plans.pairing import (
-    hubs_form_most_pairs,
     is_anchor,
+    most_ids_below_hub,
     shared_tokens,
     token_pairs,
     with_anchors,
@@ -155,9 +155,9 @@ class Correlations:
     def of(cls, ratings: DataFrame, side: Side, min_shared: int = 2) -> Self:
         paired = entries = _stored_entries(ratings, side)
         if min_shared > 1:
-            if are_worth_packing(entries) and not hubs_form_most_pairs(entries):
-                if tiles := packed_ratings(entries):
-                    return cls(entries, entries, min_shared, tiles)
+            # Anchors take a pass over all entries, which only pays if hubs form most pairs.
+            if tiles := packed_ratings(entries, most_ids_below_hub(entries.sparkSession)):
+                return cls(entries, entries, min_shared, tiles)
             anchored = with_anchors(entries, "rating", delicate=is_delicate())
             anchored = materialize(anchored.where(F.col("size") >= min_shared).drop("size"))
             paired = anchored.withColumn("passive", is_anchor())
@@ -212,10 +212,10 @@ def weigh_meetings(entries: Columns, met: Meetings, min_shared: int) -> tuple[np
     return kept, ids | weigh_arrays((is_kept.cumsum() - 1)[pair[used]], a[used], b[used])
 
 
-def packed_ratings(entries: DataFrame) -> PackedTiles | None:
+def packed_ratings(entries: DataFrame, hubs_above: int | None = None) -> PackedTiles | None:
     """The ``PackedTiles``, if any, whose meetings ``weigh_meetings`` takes."""
     is_double = dict(entries.dtypes)["rating"] == "double"
-    return PackedTiles.plan(entries.drop("delicate")) if is_double else None
+    return PackedTiles.plan(entries.drop("delicate"), hubs_above=hubs_above) if is_double else None
 
 
 def _packed_weights(tiles: PackedTiles, min_shared: int) -> DataFrame:

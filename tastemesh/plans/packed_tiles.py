@@ -85,13 +85,16 @@ class PackedTiles:
     largest: int
 
     @classmethod
-    def plan(cls, entries: DataFrame, are_sorted: bool = False) -> Self | None:
+    def plan(
+        cls, entries: DataFrame, are_sorted: bool = False, hubs_above: int | None = None
+    ) -> Self | None:
         """Pack entries such as ``pair_streams`` takes, or return ``None`` where that does better.
 
         It does for few entries, for columns that are not numbers, beyond ``MAX_BLOCKS``, and if two
         ids may share more tokens than a block holds. A null arrives as NaN, 0 or false.
 
         If the pairs ``are_sorted`` afterwards, a tile gets no more of them than a task can hold.
+        Given ``hubs_above``, it also declines if tokens with more entries form most of the pairs.
         """
         spark = entries.sparkSession
         carried = dict(entries.drop("token", *FLAGS).dtypes)
@@ -103,6 +106,7 @@ class PackedTiles:
         if (token_type := dict(entries.dtypes)["token"]) not in ARRAY_TYPES:
             flagged = flagged.withColumn("token", F.col("token").cast("string"))
         is_large = f"n_entries > {math.ceil(block_size * WHOLE_TOKEN_SHARE)}"
+        is_hub = "false" if hubs_above is None else f"n_entries > {hubs_above}"
         load = pairs_per_token(flagged).selectExpr(
             "zeroifnull(sum(n_pairs))",
             "zeroifnull(sum(n_entries) FILTER (WHERE n_pairs > 0))",
@@ -111,11 +115,12 @@ class PackedTiles:
             f"collect_list(token) FILTER (WHERE {is_large} AND n_pairs = 0)",
             f"zeroifnull(sum(least(2 * n_pairs, n_entries * {MAX_BLOCKS})))",
             "zeroifnull(max(n_entries))",
+            f"zeroifnull(sum(n_pairs) FILTER (WHERE {is_hub}))",
         )
-        n_pairs, n_paired, n_sent, scattered, idle, most_copies, largest = load.first()
+        n_pairs, n_paired, n_sent, scattered, idle, most_copies, largest, at_hubs = load.first()
         n_tasks = task_count(spark, n_pairs if are_sorted else n_pairs / TASKS_PER_TILE)
         n_blocks = math.ceil(max(math.sqrt(2 * n_tasks), n_paired / block_size))
-        if n_blocks > MAX_BLOCKS:
+        if n_blocks > MAX_BLOCKS or 2 * at_hubs > n_pairs:
             return None
         by_id = SkewedKey(("id",))
         if n_paired > 2 * block_size:

@@ -25,13 +25,6 @@ def most_ids_below_hub(spark: SparkSession) -> int:
     return math.isqrt(2 * HOT_KEY_ROWS.get(spark))
 
 
-def hubs_form_most_pairs(entries: DataFrame) -> bool:
-    """Whether anchors could spare enough pairs to repay a pass over all entries."""
-    size, most = F.col("count").cast("double"), most_ids_below_hub(entries.sparkSession)
-    surplus = F.sum(F.when(size > most, 1).otherwise(-1) * size * (size - 1))
-    return (entries.groupBy("token").count().agg(surplus).first()[0] or 0) > 0
-
-
 def popular_tokens(entries: DataFrame, limit: int, above: int = 0) -> DataFrame:
     """``(place, token)``, from 0: so many of the tokens with the most entries, if ``above``."""
     return (
