@@ -116,8 +116,14 @@ class Neighborhood:
 
     @classmethod
     def of_pairs(cls, ratings: DataFrame, side: Side, pairs: DataFrame) -> Self:
-        """Correlate only the given pairs, such as the result of ``similar_items``."""
+        """Correlate only the given pairs, such as the result of ``similar_items``.
+
+        An id that is in no pair is nobody's neighbor, so the model does not keep its ratings.
+        """
+        pairs = materialize(pairs.select(*side.pair_names.values()))
+        listed = pairs.select(F.explode(F.array(*pairs.columns)).alias(side.id)).distinct()
         ratings = materialize(bare_ratings(ratings))
+        ratings = materialize(bare_ratings(lookup(ratings, listed, side.id, "left_semi")))
         return cls(side, ratings, materialize(_weights(listed_moments(ratings, side, pairs), side)))
 
     @classmethod
