@@ -27,11 +27,11 @@ from tastemesh.functions.minhash import MASK_BITS, Banding, HashFamily
 from tastemesh.functions.numeric import pairs_among
 from tastemesh.operators.lsh import bucket_entries, with_bands
 from tastemesh.operators.set_join import SetFamily
-from tastemesh.plans.copies import leaders, pairs_in_link
+from tastemesh.plans.copies import leaders
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import most_ids_below_hub
 from tastemesh.plans.sizing import shuffle_width
-from tastemesh.plans.skew import every_part, lookup, part_of
+from tastemesh.plans.skew import MAX_HOT_KEYS, every_part, join_stored, lookup, part_of
 from tastemesh.settings import CLASSES_PER_BITMAP
 from tastemesh.shipping import ship_package
 
@@ -63,9 +63,10 @@ class HubSignatures:
     def of(cls, family: SetFamily, hashes: HashFamily) -> Self:
         """Find the hubs of a family that was signed with these hashes."""
         members = family.leader_members()
-        frequent = members.groupBy("token").count()
-        frequent = frequent.where(F.col("count") > most_ids_below_hub(members.sparkSession))
-        hubs = tuple(row.token for row in frequent.orderBy(F.desc("count"), "token").take(MAX_HUBS))
+        # A hub among the leaders is one among all sets, which can be counted without a join.
+        if len(suspects := _frequent_tokens(family.members, MAX_HOT_KEYS)) < MAX_HOT_KEYS:
+            members = members.where(f"token IN ({_listed(suspects)})")
+        hubs = _frequent_tokens(members, MAX_HUBS)
 
         place = F.array_position(_longs(hubs), F.col("token")).cast("int") - 1
         masks = (
@@ -73,7 +74,8 @@ class HubSignatures:
             .groupBy("id")
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place)).alias("hubs"))
         )
-        sets = leaders(family.sets).join(masks, "id", "left").fillna({"hubs": 0})
+        sets = join_stored(leaders(family.sets), materialize(masks), ["id"], "left")
+        sets = sets.fillna({"hubs": 0})
         kept = ["id", "leader", "size", "n_copies", "signature", "hubs"]
         return cls(family, hubs, materialize(sets.select(*kept, *_planes(hubs, hashes))))
 
@@ -131,7 +133,7 @@ def corrections(links: DataFrame, layouts: Sequence[Banding]) -> DataFrame:
     """Tallies that add some links as they are, and take back what the hubs' tallies say of them.
 
     A link has ``size_a`` and ``size_b``, its true ``n_intersection`` and ``mask``, and the parts
-    ``n_hubs`` and ``hub_mask`` of these that are due to hubs.
+    ``n_hubs`` and ``hub_mask`` of these that are due to hubs. It stands for ``n_pairs`` pairs.
     """
 
     def version(shared: str, mask: str, sign: int) -> Column:
@@ -139,7 +141,7 @@ def corrections(links: DataFrame, layouts: Sequence[Banding]) -> DataFrame:
             F.col(shared).cast("long").alias("n_intersection"),
             F.expr(f"bigint(size_a + size_b - {shared}) AS n_union"),
             F.col(mask).cast("long").alias("mask"),
-            (sign * pairs_in_link()).alias("n_pairs"),
+            (sign * F.col("n_pairs")).alias("n_pairs"),
         )
 
     both = F.array(version("n_intersection", "mask", 1), version("n_hubs", "hub_mask", -1))
@@ -153,19 +155,34 @@ def _as_tallies(masked: DataFrame, layouts: Sequence[Banding]) -> DataFrame:
     return masked.select(*OVERLAP, "n_pairs", *(selected(x).alias(n_selected(x)) for x in layouts))
 
 
+def _frequent_tokens(members: DataFrame, limit: int) -> tuple[int, ...]:
+    counts = members.groupBy("token").count()
+    frequent = counts.where(F.col("count") > most_ids_below_hub(members.sparkSession))
+    return tuple(row.token for row in frequent.orderBy(F.desc("count"), "token").take(limit))
+
+
+def _listed(values: Sequence[int]) -> str:
+    """The right side of an ``IN``."""
+    return ", ".join(f"{value}L" for value in values) or "NULL"
+
+
 def _longs(values: Sequence[int]) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)")
 
 
 def _planes(hubs: Sequence[int], hashes: HashFamily) -> Iterator[Column]:
-    by_position = F.array(*(_longs(values) for values in hashes.values_of(hubs)))
+    hub_values = hashes.values_of(hubs)
+    by_position = F.array(*map(_longs, hub_values))
     numbers = F.slice(F.zip_with(by_position, "signature", F.array_position), 1, MASK_BITS)
 
     def plane(bit: int) -> Column:
         bits = F.transform(numbers, lambda number: F.getbit(number, F.lit(bit)))
         return F.aggregate(F.reverse(bits), F.lit(0).cast("long"), lambda mask, x: 2 * mask + x)
 
-    return (plane(bit).alias(name) for bit, name in enumerate(PLANES))
+    # Spark interprets the functions above, so a compiled test first rules out most signatures.
+    is_held = (f"signature[{k}] IN ({_listed(values)})" for k, values in enumerate(hub_values))
+    has_hub = F.expr(f"array_contains(array({', '.join(is_held)}), true)")
+    return (F.when(has_hub, plane(bit)).otherwise(0).alias(name) for bit, name in enumerate(PLANES))
 
 
 def _between_classes(classes: DataFrame, layouts: Sequence[Banding]) -> DataFrame:

@@ -18,6 +18,7 @@ from tastemesh.functions.minhash import (
     HashFamily,
 )
 from tastemesh.functions.numeric import total
+from tastemesh.operators.agreements import agreements
 from tastemesh.operators.audience import THRESHOLD
 from tastemesh.operators.hub_signatures import (
     OVERLAP,
@@ -77,20 +78,13 @@ def lsh_band_sweep(
 
 def _candidate_tallies(signed: HubSignatures, layouts: Sequence[Banding]) -> DataFrame:
     """Tallies, without overlaps, of the pairs whose signatures agree anywhere."""
-    hashes = layouts[0].hashes
-
-    def other_links() -> DataFrame:
-        buckets = signed.other_buckets(Banding(hashes, len(hashes)), "n_copies")
-        counted = pair_counts(
-            buckets.withColumn("worth", F.expr("shiftleft(1L, band)")).drop("band"),
-            ["n_copies_a", "n_copies_b", hub_agreement().alias("hub_mask")],
-        )
-        return counted.withColumn("mask", F.expr("count | hub_mask")).drop("count")
-
     between_groups, by_hubs = concurrently(
-        signed.sets.sparkSession, other_links, lambda: signed.tallies(layouts, by_overlap=False)
+        signed.sets.sparkSession,
+        lambda: agreements(signed, layouts[0].hashes),
+        lambda: signed.tallies(layouts, by_overlap=False),
     )
-    links = between_groups.unionByName(self_links(signed.sets, *_own_masks())).withColumns(
+    within_groups = self_links(signed.sets, *_own_masks()).withColumn("n_pairs", pairs_in_link())
+    links = between_groups.union(within_groups.select(between_groups.columns)).withColumns(
         dict.fromkeys(["size_a", "size_b", "n_intersection", "n_hubs"], F.lit(0))
     )
     return by_hubs.unionByName(corrections(links, layouts))
@@ -158,4 +152,5 @@ def _overlapping_links(signed: HubSignatures, banding: Banding) -> DataFrame:
     )
     sizes = (F.col("size").alias(name) for name in ("size_a", "size_b", "n_intersection"))
     within_groups = self_links(signed.sets, *sizes, F.expr("bit_count(hubs) n_hubs"), *_own_masks())
-    return between_groups.select(within_groups.columns).union(within_groups)
+    links = between_groups.select(within_groups.columns).union(within_groups)
+    return links.withColumn("n_pairs", pairs_in_link())

@@ -6,6 +6,7 @@ sets, discard most candidates by size and bitmap, and count the overlap of the r
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tastemesh.functions.sets import (
     reaches,
 )
 from tastemesh.operators.lsh import with_buckets
-from tastemesh.operators.ratings import as_entries, interactions
+from tastemesh.operators.ratings import as_entries, with_both_ids
 from tastemesh.plans.copies import (
     LINK_ENDS,
     expand_links,
@@ -33,7 +34,8 @@ from tastemesh.plans.copies import (
 from tastemesh.plans.lineage import materialize
 from tastemesh.plans.pairing import shared_tokens, with_both_ends
 from tastemesh.plans.ranking import row_numbers
-from tastemesh.plans.skew import SkewedKey, cluster, fan_out, lookup, with_totals
+from tastemesh.plans.sizing import is_small
+from tastemesh.plans.skew import SkewedKey, cluster_distinct, fan_out, lookup, with_totals
 from tastemesh.schema import Side
 from tastemesh.settings import CROWDED_BUCKET
 
@@ -69,7 +71,7 @@ class SetFamily:
     ) -> Self:
         """Gather the sets in any rows with ``user_id`` and ``item_id``, signed if given hashes."""
         by_id = SkewedKey.measure(as_entries(rows, side), "id")
-        members = materialize(cluster(as_entries(interactions(rows), side), by_id))
+        members = materialize(cluster_distinct(as_entries(with_both_ids(rows), side), by_id))
         summary = [F.count("*").alias("size"), fingerprint("token"), *bitmap("token")]
         if hashes:
             summary.append(hashes.signature("token").alias("signature"))
@@ -166,20 +168,38 @@ class SetFamily:
         Common tokens come last, so they pair only sets that consist of little else.
         """
         by_token = SkewedKey.measure(self.members, "token")
-        entries = lookup(self.members, sets.select("id"), self.by_id, "left_semi")
+        members, by_id = self.members, self.by_id
+        if max_frequency is None and self._are_hot_sets_peerless(sets, threshold):
+            members, by_id = members.where(~by_id.is_hot), SkewedKey(by_id.columns)
+        entries = lookup(members, sets.select("id"), by_id, "left_semi")
         # Tokens of only one set would come first and can match nothing.
         entries = with_totals(entries, by_token, frequency=F.count("*")).where("frequency > 1")
         # An entry's ``rest`` counts it and the more common tokens of its set. That is the most
         # that two sets can share if this is the first token that they share.
-        entries = row_numbers(entries, self.by_id, [F.desc("frequency"), "token"], "rest")
+        entries = row_numbers(entries, by_id, [F.desc("frequency"), "token"], "rest")
         if max_frequency is not None:
             entries = entries.where(F.col("frequency") <= max_frequency)
-        entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY, *carry), self.by_id)
+        entries = lookup(entries.drop("frequency"), sets.select(*SUMMARY, *carry), by_id)
         return materialize(entries.where(reaches(F.col("rest"), F.col("size"), threshold)))
 
+    def _are_hot_sets_peerless(self, sets: DataFrame, threshold: float) -> bool:
+        """Whether there are hot sets, and their sizes alone rule out all their pairs."""
+        if not self.by_id.hot_hashes:
+            return False
+        is_hot, size = self.by_id.is_hot, F.col("size")
+        sizes = sets.agg(F.max(F.when(~is_hot, size)), F.collect_list(F.when(is_hot, size)))
+        largest_other, hot = sizes.first()
+        steps = pairwise([largest_other or 0, *sorted(hot)])
+        return not any(reaches(smaller, larger, threshold) for smaller, larger in steps)
+
     def _verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
+        candidates, members = materialize(candidates.distinct()), self.members
+        if not is_small(members):
+            # Counting shuffles the members several times, and most sets are in no pair.
+            paired = candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+            members = materialize(lookup(members, paired, self.by_id, "left_semi"))
         counted = (
-            shared_tokens(materialize(candidates.distinct()), self.members)
+            shared_tokens(candidates, members)
             .groupBy(*CANDIDATE)
             .agg(F.count("*").alias("n_intersection"))
         )
